@@ -83,9 +83,9 @@ def enclosing_box(boxes: Sequence[Box]) -> Box:
     return Box(min(wests), min(souths), max(easts), max(norths))
 
 
-def _unit_interval(value: Column) -> Column:
-    """Cut rounding noise off a squared sine. Unlike `least` alone, this keeps a null."""
-    return F.when(value.isNotNull(), F.least(F.abs(value), F.lit(1.0)))
+def _central_angle(haversine: Column) -> Column:
+    """The angle with this haversine. Rounding can lift it above 1 for opposite points."""
+    return F.nanvl(F.asin(F.sqrt(F.abs(haversine))) * 2, F.lit(math.pi))
 
 
 def _sin_squared(angle: Column) -> Column:
@@ -95,10 +95,9 @@ def _sin_squared(angle: Column) -> Column:
 def haversine_m(lon1: Value, lat1: Value, lon2: Value, lat2: Value) -> Column:
     """The great-circle distance in metres; null if any coordinate is."""
     lon1, lat1, lon2, lat2 = map(column, (lon1, lat1, lon2, lat2))
-    along = _sin_squared(F.radians(lat2 - lat1) * 0.5)
-    across = _sin_squared(F.radians(lon2 - lon1) * 0.5)
+    along, across = (_sin_squared(d * math.radians(0.5)) for d in (lat2 - lat1, lon2 - lon1))
     haversine = along + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * across
-    return F.asin(F.sqrt(_unit_interval(haversine))) * (2 * EARTH_RADIUS_M)
+    return _central_angle(haversine) * EARTH_RADIUS_M
 
 
 def geodesic_m(lon1: Value, lat1: Value, lon2: Value, lat2: Value) -> Column:
@@ -117,11 +116,11 @@ def geodesic_m(lon1: Value, lat1: Value, lon2: Value, lat2: Value) -> Column:
 
     middle, apart = _sin_squared((reduced1 + reduced2) * 0.5), _sin_squared(difference * 0.5)
     across = _sin_squared(F.radians(lon2 - lon1) * 0.5)
-    haversine = _unit_interval(apart + F.cos(reduced1) * F.cos(reduced2) * across)
-    angle = F.asin(F.sqrt(haversine)) * 2
+    haversine = apart + F.cos(reduced1) * F.cos(reduced2) * across
+    angle = _central_angle(haversine)
 
     def share(part: Column, whole: Column) -> Column:
-        return F.least(F.try_divide(part, whole), F.lit(1.0))
+        return F.least(F.abs(F.try_divide(part, whole)), F.lit(1.0))
 
     far_term = (angle - F.sin(angle)) * share(middle * (1 - apart), 1 - haversine)
     near_term = (angle + F.sin(angle)) * share((1 - middle) * apart, haversine)
@@ -152,7 +151,7 @@ def cell(degrees: Value, cells_per_degree: int) -> Column:
 
 def cell_id(x: Value, y: Value) -> Column:
     """A grid cell as one 64-bit number; `cell_x` and `cell_y` take it apart."""
-    return F.shiftleft(column(x).cast("bigint"), 32) + column(y) + 2**31
+    return F.shiftleft(column(x).cast("bigint"), 32) + (column(y) + 2**31)
 
 
 def cell_x(packed: Value) -> Column:

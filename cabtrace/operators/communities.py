@@ -64,30 +64,34 @@ def _improve(graph: DataFrame) -> DataFrame | None:
     if not links:
         return None
     blocks = math.ceil(links / max_rows_per_key(graph.sparkSession))
-    labels = _strengths(graph).withColumn("community", F.col("node"))
+    placed = _strengths(graph).selectExpr("node", "node AS community", "strength AS volume")
+    if blocks == 1:
+        # No other block moves meanwhile, so every move is a gain and one sweep finds them all.
+        labels = _sweep(graph, placed, total, blocks, seed=0)
+        return None if labels.where("community != node").isEmpty() else labels
+
     best, best_modularity = None, _modularity(graph, total)
-    # A single block sees every move at once, so a second sweep would find nothing.
-    for sweep in range(1 if blocks == 1 else _MAX_SWEEPS):
-        labels = materialize(_sweep(graph, labels, total, blocks, sweep), "community-labels")
+    for sweep in range(_MAX_SWEEPS):
+        labels = _sweep(graph, placed, total, blocks, seed=sweep)
         modularity = _modularity(_relabel(_relabel(graph, "node", labels), "other", labels), total)
         if modularity >= best_modularity + _MIN_GAIN:
             best, best_modularity = labels, modularity
         elif sweep > 0:
             break
+        volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
+        placed = labels.join(volumes, "community").select(placed.columns)
     return best
 
 
-def _sweep(graph: DataFrame, labels: DataFrame, total: int, blocks: int, seed: int) -> DataFrame:
-    volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
-    placed = labels.join(volumes, "community").select("node", "community", "volume")
-    return (
+def _sweep(graph: DataFrame, placed: DataFrame, total: int, blocks: int, seed: int) -> DataFrame:
+    """New labels, given each `node` with its `community` and that community's `volume`."""
+    labels = (
         graph.join(placed, "node")
         .join(placed.toDF("other", "other_community", "other_volume"), "other")
         .groupBy(F.expr(f"pmod(xxhash64(node, {seed}), {blocks})"))
-        .applyInPandas(
-            partial(_move_nodes, total), "node bigint, strength bigint, community bigint"
-        )
+        .applyInPandas(partial(_move_nodes, total), "node long, strength long, community long")
     )
+    return materialize(labels, "community-labels")
 
 
 def _move_nodes(total: int, links: pd.DataFrame) -> pd.DataFrame:

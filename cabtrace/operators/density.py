@@ -4,6 +4,9 @@ In a busy area each place has a fixed share of all rows as neighbours, so pairin
 Instead, places are summed into cubes with a weight and a bounding box. Two boxes usually show that
 all of their places are neighbours, or none. Only the cubes that this leaves in doubt are cut finer,
 and single places are compared only once little is left.
+
+A `top` cube is so small that all of its places are neighbours. Each further level cuts a cube into
+4 × 4 × 4, and a place's `path` holds the number of its part at every level, coarsest first.
 """
 
 import math
@@ -14,19 +17,17 @@ from pyspark.sql import functions as F
 
 from cabtrace.functions.geo import chord_m, space_position
 from cabtrace.operators.components import connected_components
-from cabtrace.operators.relational import union_all
+from cabtrace.operators.relational import spread, union_all
 from cabtrace.operators.skew import lookup_join
 from cabtrace.session import max_rows_per_key
 from cabtrace.sources.scratch import materialize
 
 _AXES = "xyz"
 _PLACE = ["longitude", "latitude"]
-
-# Each level's cubes are a quarter as wide as the last one's. The final level is the places.
-_PLACES = 7
+_FINEST_LEVEL = 6
 
 # Comparing single places is affordable at this many comparisons per place.
-_COMPARISONS_PER_PLACE = 50
+_COMPARISONS_PER_PLACE = 200
 
 
 def dense_clusters(places: DataFrame, radius_m: float, min_weight: int) -> DataFrame:
@@ -36,121 +37,136 @@ def dense_clusters(places: DataFrame, radius_m: float, min_weight: int) -> DataF
     `min_weight`. Dense places that a chain of such steps joins share a cluster.
     """
     grid = _Grid(chord_m(radius_m))
-    places = materialize(places.withColumns(dict(zip(_AXES, space_position()))), "places")
+    places = materialize(grid.locate(places), "places")
     dense = materialize(_dense_places(grid, places, min_weight), "dense-places")
-    clusters = connected_components(_touching_cubes(grid, dense)).toDF("cube", "cluster")
-    in_cubes = dense.withColumn("cube", grid.cube_id(0))
-    return lookup_join(in_cubes, clusters, ["cube"], _PLACE).select(*_PLACE, "cluster")
-
-
-def _dense_places(grid: "_Grid", places: DataFrame, min_weight: int) -> DataFrame:
-    found = []
-
-    def settle(pairs: DataFrame, level: int) -> DataFrame:
-        cube = Window.partitionBy("a.cube")
-        sure_weight = F.sum(F.expr("if(all_near, b.weight, 0)")).over(cube)
-        pairs = materialize(
-            pairs.withColumns(
-                {
-                    "known": F.col("known") + sure_weight,
-                    "possible": F.col("known") + F.sum("b.weight").over(cube),
-                }
-            ).where(f"possible >= {min_weight}"),
-            "density-pairs",
-        )
-        dense_cubes = pairs.where(f"known >= {min_weight}").select("a.cube").distinct()
-        in_cubes = places.withColumn("cube", grid.cube_id(level))
-        found.append(lookup_join(in_cubes, dense_cubes, ["cube"], _PLACE, "left_semi").drop("cube"))
-        return pairs.where(f"known < {min_weight} AND NOT all_near").select("a", "b", "known")
-
-    grid.refine(places, grid.neighbours(places).withColumn("known", F.lit(0)), settle)
-    return union_all(found)
+    clusters = connected_components(_touching_cubes(grid, dense)).toDF("top", "cluster")
+    return lookup_join(dense, clusters, ["top"], _PLACE).select(*_PLACE, "cluster")
 
 
-def _touching_cubes(grid: "_Grid", places: DataFrame) -> DataFrame:
-    """Links (`a`, `b`) between top cubes that hold neighbours. A cube is linked to itself."""
-    found = []
-
-    def settle(pairs: DataFrame, level: int) -> DataFrame:
-        touch = F.bool_or("some_near").over(Window.partitionBy("top_a", "top_b"))
-        pairs = materialize(pairs.withColumn("touch", touch), "touching-pairs")
-        found.append(pairs.where("touch").selectExpr("top_a AS a", "top_b AS b"))
-        return pairs.where("NOT touch").select("a", "b", "top_a", "top_b")
-
-    pairs = grid.neighbours(places).selectExpr("*", "a.cube AS top_a", "b.cube AS top_b")
-    grid.refine(places, pairs.where("top_a <= top_b"), settle)
-    return union_all(found).distinct()
+def _part(level: int, path: str = "path") -> str:
+    """With `top`, this names a place's cube at a level."""
+    return f"shiftright({path}, {6 * (_FINEST_LEVEL - level)})"
 
 
 class _Grid:
-    """Nested cubes in space. All places of one top cube are neighbours of each other."""
+    """Pairs of cubes are rows of a_top, a_part, b_top, b_part and the weight `known` near a."""
 
     def __init__(self, reach: float):
         self.reach = reach
         self.top_width = reach / math.sqrt(3) * 0.999
 
-    def cube_id(self, level: int) -> Column:
-        """Top cubes are few enough to be named by a hash, which makes them graph nodes."""
-        if level == _PLACES:
-            return F.struct(*_PLACE)
-        numbers = [f"floor({axis} / {self.top_width}D * {4**level})" for axis in _AXES]
-        return F.expr(f"{'struct' if level else 'xxhash64'}({', '.join(numbers)})")
-
-    def cubes(self, places: DataFrame, level: int, parent_level: int) -> DataFrame:
-        """Per cube, its `parent` and a `box`: id, weight, place count, bounds and one member."""
-        bounds = [
-            F.expr(f"{bound}({axis}) AS {axis}_{bound}") for axis in _AXES for bound in ("min", "max")
+    def locate(self, places: DataFrame) -> DataFrame:
+        parts = [
+            f"(floor({axis} / {self.top_width}D * {4**level}) & 3)"
+            f" * {4**n * 64 ** (_FINEST_LEVEL - level)}"
+            for level in range(1, _FINEST_LEVEL + 1)
+            for n, axis in enumerate(_AXES)
         ]
-        member = [F.first(axis).alias(axis) for axis in _AXES]
-        summary = places.groupBy(
-            self.cube_id(parent_level).alias("parent"), self.cube_id(level).alias("cube")
-        ).agg(F.expr("sum(weight) AS weight"), F.expr("count(*) AS places"), *bounds, *member)
-        return summary.select("parent", F.struct(*summary.columns[1:]).alias("box"))
-
-    def neighbours(self, places: DataFrame) -> DataFrame:
-        """Pairs (`a`, `b`) of top cubes that may hold neighbours: at most 125 for each cube."""
-        boxes = self.cubes(places, 0, 0)
-        around = boxes.selectExpr("box AS a")
+        top = ", ".join(f"floor({axis} / {self.top_width}D)" for axis in _AXES)
+        in_space = places.withColumns(dict(zip(_AXES, space_position())))
+        return in_space.selectExpr("*", f"xxhash64({top}) AS top", f"{' + '.join(parts)} AS path")
+
+    def undecided_neighbours(
+        self, places: DataFrame, settle: Callable[[DataFrame, int], DataFrame]
+    ) -> DataFrame:
+        """The neighbouring places `a` and `b` of the pairs of cubes that `settle` leaves open.
+
+        `settle` gets the compared pairs of one level, and returns those to look into further.
+        """
+        size = max(places.count(), max_rows_per_key(places.sparkSession))
+        cubes = self._adjacent_top_cubes(places)
+        for level in range(_FINEST_LEVEL + 1):
+            pairs = settle(self._compare(cubes, level), level)
+            comparisons = pairs.selectExpr("coalesce(sum(comparisons), 0)").first()[0]
+            if level == _FINEST_LEVEL or comparisons <= _COMPARISONS_PER_PLACE * size:
+                break
+            finer = materialize(self._cubes(places, level + 1), "finer-cubes")
+            cubes = self._contents(pairs, finer, level)
+        return self._contents(pairs, places, level).where(self._within_reach("a.{0} - b.{0}"))
+
+    def _within_reach(self, difference: str) -> str:
+        squares = " + ".join(f"pow({difference.format(axis)}, 2)" for axis in _AXES)
+        return f"{squares} <= {self.reach**2}D"
+
+    def _cubes(self, places: DataFrame, level: int) -> DataFrame:
+        """Per cube: its weight, number of places, bounds, and the position of one of its places."""
+        summary = [
+            "sum(weight) AS weight",
+            "count(*) AS places",
+            *[f"first({name}) AS {name}" for name in ("path", *_AXES)],
+            *[f"{end}({axis}) AS {axis}_{end}" for axis in _AXES for end in ("min", "max")],
+        ]
+        cube = ["top", F.expr(f"{_part(level)} AS part")]
+        return places.groupBy(cube).agg(*map(F.expr, summary))
+
+    def _adjacent_top_cubes(self, places: DataFrame) -> DataFrame:
+        """Top cubes `a` and `b` that may hold neighbours: at most 125 pairs for each cube."""
+        cubes = self._cubes(places, 0)
+        around = spread(cubes, "top").alias("a")
         for axis in _AXES:
-            lowest = f"floor((a.{axis}_min - {self.reach}D) / {self.top_width}D)"
-            highest = f"floor((a.{axis}_max + {self.reach}D) / {self.top_width}D)"
-            around = around.selectExpr("*", f"explode(sequence({lowest}, {highest})) AS {axis}")
-        around = around.selectExpr("a", "xxhash64(x, y, z) AS parent")
-        return around.join(boxes, "parent").selectExpr("a", "box AS b")
+            lowest = f"floor(({axis}_min - {self.reach}D) / {self.top_width}D)"
+            highest = f"floor(({axis}_max + {self.reach}D) / {self.top_width}D)"
+            around = around.selectExpr("*", f"explode(sequence({lowest}, {highest})) AS near_{axis}")
+        adjacent = F.expr("b.top = xxhash64(near_x, near_y, near_z)")
+        return around.join(cubes.alias("b"), adjacent).selectExpr("*", "0L AS known")
+
+    def _compare(self, cubes: DataFrame, level: int) -> DataFrame:
+        """Drop cubes too far apart; mark where all places are near, and where some surely are."""
+        gap = "greatest(a.{0}_min - b.{0}_max, b.{0}_min - a.{0}_max, 0)"
+        span = "greatest(a.{0}_max - b.{0}_min, b.{0}_max - a.{0}_min)"
+        return cubes.where(self._within_reach(gap)).selectExpr(
+            *[f"{side}.top AS {side}_top" for side in "ab"],
+            *[f"{_part(level, f'{side}.path')} AS {side}_part" for side in "ab"],
+            "known",
+            "b.weight AS b_weight",
+            "double(a.places) * b.places AS comparisons",
+            f"{self._within_reach(span)} AS all_near",
+            f"{self._within_reach('a.{0} - b.{0}')} AS some_near",
+        )
 
-    def compare(self, pairs: DataFrame) -> DataFrame:
-        """Drop pairs too far apart; mark those whose places are `all_near` or surely `some_near`."""
+    def _contents(self, pairs: DataFrame, contents: DataFrame, level: int) -> DataFrame:
+        """Each pair's finer cubes or places: those of its first cube as `a`, the others as `b`."""
+        pairs = spread(pairs, "a_top", "a_part")
+        for side in "ab":
+            inside = f"{side}.top = {side}_top AND {_part(level, f'{side}.path')} = {side}_part"
+            pairs = pairs.join(contents.alias(side), F.expr(inside))
+        return pairs
 
-        def within_reach(difference: str) -> str:
-            squares = " + ".join(f"pow({difference.format(axis)}, 2)" for axis in _AXES)
-            return f"{squares} <= {self.reach**2}D"
 
-        gap = "greatest(a.{0}_min - b.{0}_max, b.{0}_min - a.{0}_max, 0)"
-        span = "greatest(a.{0}_max - b.{0}_min, b.{0}_max - a.{0}_min)"
-        return pairs.where(within_reach(gap)).selectExpr(
-            "*", f"{within_reach(span)} AS all_near", f"{within_reach('a.{0} - b.{0}')} AS some_near"
+def _dense_places(grid: _Grid, places: DataFrame, min_weight: int) -> DataFrame:
+    found, cube = [], ["a_top", "a_part"]
+
+    def known_plus(weight: str) -> Column:
+        return F.col("known") + F.sum(F.expr(weight)).over(Window.partitionBy(cube))
+
+    def settle(pairs: DataFrame, level: int) -> DataFrame:
+        bounded = pairs.withColumns(
+            {"known": known_plus("if(all_near, b_weight, 0)"), "possible": known_plus("b_weight")}
         )
+        pairs = materialize(bounded.where(f"possible >= {min_weight}"), "density-pairs")
+        dense_cubes = pairs.where(f"known >= {min_weight}").select(cube).distinct()
+        in_cubes = places.selectExpr("*", "top AS a_top", f"{_part(level)} AS a_part")
+        found.append(lookup_join(in_cubes, dense_cubes, cube, _PLACE, "left_semi"))
+        return pairs.where(f"known < {min_weight} AND NOT all_near")
+
+    counted = (
+        grid.undecided_neighbours(places, settle)
+        .groupBy("known", *[f"a.{name}" for name in places.columns])
+        .agg(F.sum("b.weight").alias("nearby"))
+    )
+    found.append(counted.where(f"known + nearby >= {min_weight}"))
+    return union_all(dense.select(places.columns) for dense in found)
+
+
+def _touching_cubes(grid: _Grid, places: DataFrame) -> DataFrame:
+    """Links (`a`, `b`) between top cubes that hold neighbours. A cube is linked to itself."""
+    found = []
+
+    def settle(pairs: DataFrame, level: int) -> DataFrame:
+        touch = F.bool_or("some_near").over(Window.partitionBy("a_top", "b_top"))
+        pairs = materialize(pairs.where("a_top <= b_top").withColumn("touch", touch), "cube-pairs")
+        found.append(pairs.where("touch"))
+        return pairs.where("NOT touch")
 
-    def refine(
-        self, places: DataFrame, pairs: DataFrame, settle: Callable[[DataFrame, int], DataFrame]
-    ) -> None:
-        """Hand compared pairs to `settle`, and cut finer the ones it returns, until none is left."""
-        budget = _COMPARISONS_PER_PLACE * max(places.count(), max_rows_per_key(places.sparkSession))
-        level = 0
-        while True:
-            pairs = settle(self.compare(pairs), level)
-            if level == _PLACES:
-                return
-            comparisons = pairs.selectExpr("sum(double(a.places) * b.places)").first()[0]
-            if not comparisons:
-                return
-            finer = _PLACES if comparisons <= budget else level + 1
-            children = materialize(self.cubes(places, finer, level), "finer-cubes")
-            for side in "ab":
-                pairs = (
-                    pairs.withColumn("parent", F.col(f"{side}.cube"))
-                    .drop(side)
-                    .join(children.withColumnRenamed("box", side), "parent")
-                    .drop("parent")
-                )
-            level = finer
+    found.append(grid.undecided_neighbours(places, settle))
+    return union_all(pairs.selectExpr("a_top AS a", "b_top AS b") for pairs in found).distinct()

@@ -1,4 +1,9 @@
-"""Exact medians of groups of any size."""
+"""Exact medians of groups of any size.
+
+Spark's `median` holds a group's distinct values in one task's memory. Where a group is too large
+for that, histograms first narrow down the range that holds its middle. They are plain counts, so
+each task sums its own rows before the shuffle, and only the few values left in the range are sorted.
+"""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -6,46 +11,75 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabtrace.operators.ordered import order_block
-from cabtrace.operators.skew import large_keys
+from cabtrace.operators.skew import hot_keys, large_keys, lookup_join
 from cabtrace.session import max_rows_per_key
+from cabtrace.sources.scratch import materialize
+
+_BINS = 64
+
+# The places, from 0, of the one or two middle values of a group.
+_LOWER, _UPPER = "((total - 1) div 2)", "(total div 2)"
 
 
 def group_medians(rows: DataFrame, by: Sequence[str], medians: Mapping[str, str]) -> DataFrame:
     """One row per group; `medians` maps each output column to the column it is the median of.
 
-    An even count gives the mean of the middle two. Spark's `median` holds a group's distinct values
-    in one task's memory, so it is used only while all groups are small. Keys and values must not be
-    null. `rows` is scanned several times and should be a stored or materialized table.
+    An even count gives the mean of the middle two. Keys must not be null and values must be finite.
+    `rows` is scanned several times and should be a stored or materialized table.
     """
+    by = list(by)
     if large_keys(rows, by, max_rows_per_key(rows.sparkSession)).isEmpty():
-        return rows.groupBy(*by).agg(*[F.median(of).alias(name) for name, of in medians.items()])
-    columns = [_median_in_blocks(rows, by, of, name) for name, of in medians.items()]
-    return reduce(lambda left, right: left.join(right, list(by)), columns)
+        return rows.groupBy(by).agg(*[F.median(of).alias(name) for name, of in medians.items()])
+    hot = hot_keys(rows, by)
+    columns = [
+        _by_narrowing(rows.select(*by, F.col(of).alias("value")), by, hot).toDF(*by, name)
+        for name, of in medians.items()
+    ]
+    return reduce(lambda left, right: left.join(right, by), columns)
 
 
-def _median_in_blocks(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
-    """Count each group per block of values, then rank only the blocks that hold its middle."""
-    counts = (
-        rows.groupBy(*by, value)
-        .agg(F.count("*").alias("_n"))
-        .withColumn("_block", order_block(rows, [*by, value]))
-    )
-    holds_middle = "_through >= (_total + 1) div 2 AND _through - _n <= _total div 2"
-    group = Window.partitionBy(*by)
-    middle_blocks = (
-        counts.groupBy(*by, "_block")
-        .agg(F.sum("_n").alias("_n"))
-        .withColumn("_total", F.sum("_n").over(group))
-        .withColumn("_through", F.sum("_n").over(group.orderBy("_block")))
-        .where(holds_middle)
-        .select(*by, "_block", "_total", F.expr("_through - _n AS _before"))
+def _by_narrowing(rows: DataFrame, by: list[str], hot: list[int]) -> DataFrame:
+    """Each group's middle lies among the `inside` values from `low` to `high`; `below` are lower."""
+
+    def values_inside(ranges: DataFrame) -> DataFrame:
+        placed = lookup_join(rows, ranges.where("low < high"), by, ["value"], hot=hot)
+        return placed.where("value BETWEEN low AND high")
+
+    summary = ["count(*) AS inside", "min(value) AS low", "max(value) AS high"]
+    whole = rows.groupBy(by).agg(*map(F.expr, ["count(*) AS total", "0L AS below", *summary]))
+    ranges = materialize(whole, "median-ranges")
+    too_wide = f"low < high AND inside > {max_rows_per_key(rows.sparkSession)}"
+    while not ranges.where(too_wide).isEmpty():
+        bins = (
+            values_inside(ranges)
+            .groupBy(*by, "total", "below", F.expr(f"floor((value - low) / (high - low) * {_BINS})"))
+            .agg(*map(F.expr, summary))
+        )
+        narrower = _middle_bins(bins, by).unionByName(ranges.where("low = high"))
+        ranges = materialize(narrower, "median-ranges")
+
+    middle = f"(sorted[int({_LOWER} - below)] + sorted[int({_UPPER} - below)]) / 2"
+    return (
+        values_inside(ranges)
+        .groupBy(*by, "total", "below")
+        .agg(F.expr("sort_array(collect_list(value)) AS sorted"))
+        .selectExpr(*by, middle)
+        .union(ranges.where("low = high").select(*by, "low"))
     )
-    in_block = Window.partitionBy(*by, "_block").orderBy(value)
+
+
+def _middle_bins(bins: DataFrame, by: list[str]) -> DataFrame:
+    """Each group's bin with the middle values. If they lie in two bins, their mean is known."""
+    earlier = F.sum("inside").over(Window.partitionBy(by).orderBy("low")) - F.col("inside")
+    between_bins = "(min(high) + max(low)) / 2"
     return (
-        counts.join(middle_blocks, [*by, "_block"])
-        .withColumn("_through", F.col("_before") + F.sum("_n").over(in_block))
-        .where(holds_middle)
-        .groupBy(*by)
-        .agg(F.avg(value).alias(name))
+        bins.withColumn("below", F.col("below") + earlier)
+        .where(f"below <= {_UPPER} AND below + inside > {_LOWER}")
+        .groupBy(*by, "total")
+        .agg(
+            F.expr("min(below) AS below"),
+            F.expr("sum(inside) AS inside"),
+            F.expr(f"if(count(*) = 1, min(low), {between_bins}) AS low"),
+            F.expr(f"if(count(*) = 1, max(high), {between_bins}) AS high"),
+        )
     )

@@ -22,26 +22,25 @@ _SAMPLED_PER_BLOCK = 16
 _LOWEST_BIGINT = -(2**63)
 
 
-def order_block(rows: DataFrame, order: Sequence[str]) -> Column:
-    """A block number that never falls along `order`, with about equally many rows per block.
+def _in_blocks(rows: DataFrame, order: Sequence[str], cut_from: DataFrame) -> DataFrame:
+    """Add `_block`, a number that never falls along `order`, with about as many rows for each.
 
     As in Spark's own range partitioning, the cut points come from a sample of bounded size. They
-    are fixed in the expression, so a task that is run again computes the same blocks.
+    are fixed in the plan, so a task that is run again computes the same blocks.
     """
-    keys = rows.select(*order)
+    keys = cut_from.select(*order)
     blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_BLOCKS)
     fraction = min(1.0, blocks * _SAMPLED_PER_BLOCK / max(keys.count(), 1))
-    sample = sorted(keys.sample(fraction, seed=1).collect())
-    cuts = list(dict.fromkeys(sample[:: max(1, len(sample) // blocks)]))
+    sample = sorted(set(keys.sample(fraction, seed=1).collect()))
+    cuts = sample[:: len(sample) // blocks + 1][1:]
 
+    # A binary search, with one projection per halving so that it stays in generated code.
     cut_points = array_literal([cut.asDict() for cut in cuts], keys.schema)
-    halves = array_literal([2**n for n in reversed(range(len(cuts).bit_length()))], T.IntegerType())
-
-    def search(passed: Column, half: Column) -> Column:
-        further = passed + half
-        return F.when(F.get(cut_points, further - 1) <= F.struct(*order), further).otherwise(passed)
-
-    return F.aggregate(halves, F.lit(0), search)
+    blocked = rows.withColumns({"_cuts": cut_points, "_block": F.lit(0)})
+    for half in (2**bit for bit in reversed(range(len(cuts).bit_length()))):
+        is_past = f"get(_cuts, _block + {half - 1}) <= struct({', '.join(order)})"
+        blocked = blocked.withColumn("_block", F.expr(f"_block + if({is_past}, {half}, 0)"))
+    return blocked.drop("_cuts")
 
 
 def running_total(rows: DataFrame, order: Sequence[str], value: Value, name: str) -> DataFrame:
@@ -69,7 +68,7 @@ def _running(
     merge_columns: Callable[[Column, Column], Column],
     neutral: int,
 ) -> DataFrame:
-    blocked = rows.withColumn("_block", order_block(rows, order))
+    blocked = _in_blocks(rows, order, rows)
     total = aggregate(column(value))
     by_block = dict(blocked.groupBy("_block").agg(total).collect())
     totals = [by_block.get(block, neutral) for block in range(max(by_block, default=0))]
@@ -92,10 +91,10 @@ def with_next(
     The blocks are cut from `cut_from`, a table with the same keys that is cheaper to scan than
     `rows`. Only the first and last row of each block meet in a window over the whole group.
     """
-    block = order_block(rows if cut_from is None else cut_from, [*by, *order])
+    blocked = _in_blocks(rows, [*by, *order], rows if cut_from is None else cut_from)
     following = F.lead(F.struct(*values))
     in_block = Window.partitionBy("_block", *by).orderBy(*order)
-    linked = rows.withColumn("_block", block).withColumns(
+    linked = blocked.withColumns(
         {"next": following.over(in_block), "_place": F.row_number().over(in_block)}
     )
     block_ends = (

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cabtrace.sources.scratch import materialize
 
-_STEPS_PER_CHECKPOINT = 6
-_RESCALED_CHECKPOINTS = 4
+_STEPS_PER_CHECKPOINT = 5
+_RESCALED_CHECKPOINTS = 12
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -34,31 +34,40 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         F.expr("max(leak) AS leak"),
     ]
 
-    visits = nodes.selectExpr("node AS source", "double(1 + arrivals) AS visits")
+    state = nodes.selectExpr("node AS target", "double(1 + arrivals) AS visits")
+    scale = nodes.selectExpr(f"count(*) / sum((1 + arrivals) * {_leak(damping)})").first()[0]
     for checkpoints in count(1):
+        state = state.withColumn("visits", F.col("visits") * scale)
         for _ in range(_STEPS_PER_CHECKPOINT):
-            step = terms.join(visits, "source").groupBy("target").agg(*summed)
-            visits = step.selectExpr("target AS source", "visits")
-        state = materialize(step, "rank-state")
-        change, total, balance = state.selectExpr(
-            "max(abs(visits - previous))", "sum(visits)", "count(*) / sum(visits * leak)"
+            # Each step leaves the visits partitioned by node, ready for the next one's join.
+            visits = state.selectExpr("target AS source", "visits").hint("shuffle_hash")
+            state = terms.join(visits, "source").groupBy("target").agg(*summed)
+        state = materialize(state, "rank-state")
+        misfit, total, balance = state.selectExpr(
+            "greatest(max(visits - previous), 0) - least(min(visits - previous), 0)",
+            "sum(visits)",
+            "count(*) / sum(visits * leak)",
         ).first()
-        if change is None or change <= tolerance / 2.1:
+        if misfit <= tolerance / (1 + tolerance):
             break
         # In the limit as many walkers jump away as arrive by jumping. Restoring that balance
         # removes the slowest part of the error; plain steps then make sure of convergence.
         scale = balance if checkpoints <= _RESCALED_CHECKPOINTS else 1.0
-        visits = state.select(F.col("target").alias("source"), (F.col("visits") * scale).alias("visits"))
 
     scores = state.select(F.col("target").alias("node"), (F.col("visits") / total).alias("score"))
     return nodes.join(scores, "node")
 
 
+def _leak(damping: float) -> str:
+    """The chance that the walker leaves a node by jumping."""
+    return f"if(departures > 0, 1 - {damping}D, 1)"
+
+
 def _equation_terms(links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
     """The terms of visits[target] = Σ (constant + factor × visits[source]).
 
     Links from a node to itself are solved for beforehand, as they would converge most slowly. Each
-    node has one term of its own, with its constant and the `leak`: the chance of a jump from it.
+    node has one term of its own, with its constant and its `leak`.
     """
     passed = links.join(nodes.selectExpr("node AS source", "departures"), "source").selectExpr(
         "source", "target", f"{damping}D * weight / departures AS share"
@@ -69,7 +78,7 @@ def _equation_terms(links: DataFrame, nodes: DataFrame, damping: float) -> DataF
         "node AS target",
         f"1 / (1 - coalesce({damping}D * weight / departures, 0)) AS constant",
         "0D AS factor",
-        f"if(departures > 0, 1 - {damping}D, 1) AS leak",
+        f"{_leak(damping)} AS leak",
     )
     incoming = (
         passed.where("source != target")

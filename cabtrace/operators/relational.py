@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabtrace.session import shuffle_partitions
+
 
 def _sort_columns(order: Sequence[str]) -> list[Column]:
     return [F.desc_nulls_last(key[1:]) if key.startswith("-") else F.asc(key) for key in order]
@@ -30,6 +32,14 @@ def top_per_group(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> D
     return rows.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def spread(rows: DataFrame, *by: str) -> DataFrame:
+    """Deal rows out to all shuffle partitions before a step that multiplies them.
+
+    Spark sizes tasks by the bytes they read, and would leave a small table to a single one.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), F.xxhash64(*by))
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda whole, part: whole.unionByName(part), parts)
 

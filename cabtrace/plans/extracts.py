@@ -1,4 +1,8 @@
-"""Selections from the store. Each filter reaches the Parquet scan before any table is joined."""
+"""Selections from the store. Each filter reaches the Parquet scan before any table is joined.
+
+The points of an area are materialized before they meet the paths. Spark then knows how few they
+are, and can broadcast them instead of shuffling the largest table.
+"""
 
 from datetime import datetime
 
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cabtrace.functions.geo import CENTRE_BOX, TOWN_CENTRE, Box, Place, box_around, haversine_m
 from cabtrace.functions.times import utc_time
+from cabtrace.sources.scratch import materialize
 from cabtrace.store import Store
 
 
@@ -16,17 +21,18 @@ def _fix_time() -> Column:
 
 def fixes_in_box(store: Store, box: Box = CENTRE_BOX) -> DataFrame:
     """The fixes inside a box, its bounds included."""
-    fixes = store.fixes_at(store.points.where(box.contains()))
+    fixes = store.fixes_at(materialize(store.points.where(box.contains()), "area-points"))
     return fixes.select("trip_id", "idx", "taxi_id", "longitude", "latitude")
 
 
 def points_in_radius(store: Store, centre: Place, radius_m: float) -> DataFrame:
     """The points at most `radius_m` from `centre`, with their distance_m."""
-    return (
+    points = (
         store.points.where(box_around(centre, radius_m).contains())
         .withColumn("distance_m", haversine_m(*centre, "longitude", "latitude"))
         .where(F.col("distance_m") <= radius_m)
     )
+    return materialize(points, "area-points")
 
 
 def fixes_in_radius(store: Store, centre: Place = TOWN_CENTRE, radius_m: float = 100) -> DataFrame:

@@ -9,7 +9,7 @@ from cabtrace.functions import polyline
 from cabtrace.functions.columns import digest
 from cabtrace.functions.times import DAY_S, HOUR_S, fix_epoch, is_holiday, utc_date, utc_time
 from cabtrace.operators.ordered import running_max
-from cabtrace.operators.relational import top_k
+from cabtrace.operators.relational import spread, top_k
 from cabtrace.operators.tracks import MIN_VALID_FIXES, record_fixes
 from cabtrace.schemas import RECORD_FIELDS
 
@@ -115,18 +115,15 @@ def first_missing_trajectory(raw: DataFrame) -> DataFrame:
 
 def preview_trips(raw: DataFrame, n: int = 10) -> DataFrame:
     """The first `n` records. Here, unlike in the analyses, the last fix too lasts 15 seconds."""
-    return (
-        top_k(raw, ["record_no"], n)
-        .withColumn("n_fixes", polyline.readable_fix_count())
-        .select(
-            "record_no",
-            "original_trip_id",
-            "call_type",
-            "taxi_id",
-            utc_time("start_epoch").alias("start_time"),
-            utc_time(fix_epoch(idx="n_fixes")).alias("end_time"),
-            "n_fixes",
-        )
+    n_fixes = polyline.readable_fix_count()
+    return top_k(raw, ["record_no"], n).select(
+        "record_no",
+        "original_trip_id",
+        "call_type",
+        "taxi_id",
+        utc_time("start_epoch").alias("start_time"),
+        utc_time(fix_epoch(idx=n_fixes)).alias("end_time"),
+        n_fixes.alias("n_fixes"),
     )
 
 
@@ -135,12 +132,12 @@ def start_time_density(raw: DataFrame, grid_size: int = 200) -> DataFrame:
 
     Starts are counted per second first, so the work of the kernel is bounded by the calendar.
     """
-    n, spread, first, last = raw.selectExpr(
+    n, deviation, first, last = raw.selectExpr(
         "count(*)", "stddev_samp(start_epoch)", "min(start_epoch)", "max(start_epoch)"
     ).first()
     if first == last:
         return raw.limit(0).selectExpr("0 AS grid_no", "0D AS at_epoch", "0D AS density_per_day")
-    bandwidth = spread * n**-0.2
+    bandwidth = deviation * n**-0.2
     lowest, highest = first - 3 * bandwidth, last + 3 * bandwidth
     at_epoch = F.col("grid_no") * ((highest - lowest) / (grid_size - 1)) + lowest
     kernel = F.exp(F.pow((at_epoch - F.col("start_epoch")) / bandwidth, 2) * -0.5)
@@ -148,6 +145,7 @@ def start_time_density(raw: DataFrame, grid_size: int = 200) -> DataFrame:
     return (
         raw.groupBy("start_epoch")
         .agg(F.count("*").alias("starts"))
+        .transform(spread, "start_epoch")
         .selectExpr("*", f"explode(sequence(0, {grid_size - 1})) AS grid_no")
         .groupBy("grid_no")
         .agg(

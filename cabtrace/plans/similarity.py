@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cabtrace.functions import polyline
 from cabtrace.functions.geo import Place, box_around, enclosing_box, haversine_m
 from cabtrace.operators.ordered import with_next
-from cabtrace.operators.relational import top_k
+from cabtrace.operators.relational import spread, top_k
 from cabtrace.operators.shapes import hausdorff_m
 from cabtrace.operators.skew import lookup_join
 from cabtrace.operators.tracks import valid_trips, with_track
@@ -42,12 +42,13 @@ def similar_trip_search(
     candidates = with_track(raw.where(F.col("record_no") != example_no), min_fixes=1).drop("track")
 
     def nearest(trips: DataFrame) -> DataFrame:
-        measured = trips.select("record_no", hausdorff_m(polyline.parse(), track).alias("exact_m"))
-        rounded = measured.selectExpr("record_no", "bigint(round(exact_m)) AS hausdorff_m")
-        return top_k(rounded, ["hausdorff_m", "record_no"], k)
+        distance = F.round(hausdorff_m(polyline.parse(), track)).cast("bigint")
+        measured = trips.select("record_no", distance.alias("hausdorff_m"))
+        return top_k(measured, ["hausdorff_m", "record_no"], k)
 
     likely = candidates.withColumn("ends_apart_m", _ends_apart_m(track[0], track[-1]))
-    seeds = nearest(top_k(likely, ["ends_apart_m", "record_no"], k * _SEEDS_PER_MATCH)).collect()
+    likeliest = top_k(likely, ["ends_apart_m", "record_no"], k * _SEEDS_PER_MATCH)
+    seeds = nearest(materialize(likeliest, "likely-matches")).collect()
     if len(seeds) == k:
         candidates = candidates.where(_ends_within_reach(track, seeds[-1].hausdorff_m + 1))
     return (
@@ -124,15 +125,17 @@ def approx_similar_routes(
 
 def _candidate_pairs(routes: DataFrame, orderings: int) -> DataFrame:
     """The distinct pairs (`a`, `b`) of routes that are neighbours in some ordering."""
-    parts = [
-        f"shiftleft(array_min(transform(cells, cell -> xxhash64(cell, ordering * {_SIGNATURE_HASHES} + {n})))"
-        f" & {2**_BITS_PER_HASH - 1}, {n * _BITS_PER_HASH})"
+    min_hashes = [
+        f"(min(xxhash64(cell, ordering * {_SIGNATURE_HASHES} + {n})) & {2**_BITS_PER_HASH - 1})"
+        f" << {n * _BITS_PER_HASH}"
         for n in range(_SIGNATURE_HASHES)
     ]
     signatures = materialize(
-        routes.selectExpr("*", f"explode(sequence(1, {orderings})) AS ordering").selectExpr(
-            "ordering", f"{' | '.join(parts)} AS signature", "route_no"
-        ),
+        spread(routes, "route_no")
+        .selectExpr("route_no", "explode(cells) AS cell")
+        .selectExpr("*", f"explode(sequence(1, {orderings})) AS ordering")
+        .groupBy("route_no", "ordering")
+        .agg(F.expr(" | ".join(f"({bits})" for bits in min_hashes)).alias("signature")),
         "signatures",
     )
     return (
@@ -147,7 +150,7 @@ def _nearest_routes(routes: DataFrame, pairs: DataFrame, min_similarity: float)
     """Per route_no, the `best` (similarity, record_no) among its pairs' trips of another id."""
 
     def offer(seeker: str, found: str) -> str:
-        return f"""{seeker}.route_no,
+        return f"""{seeker}.route_no, jaccard,
             CASE WHEN {found}.low_id != {seeker}.low_id THEN {found}.low_record
                  WHEN {found}.high_id != {seeker}.low_id THEN {found}.high_record END"""
 
@@ -155,12 +158,10 @@ def _nearest_routes(routes: DataFrame, pairs: DataFrame, min_similarity: float)
         pairs.join(routes.alias("x"), F.expr("a = x.route_no"))
         .join(routes.alias("y"), F.expr("b = y.route_no"))
         .withColumn("shared", F.expr("size(array_intersect(x.cells, y.cells))"))
-        .selectExpr(
-            "shared / (size(x.cells) + size(y.cells) - shared) AS similarity",
-            f"stack(2, {offer('x', 'y')}, {offer('y', 'x')}) AS (route_no, record_no)",
-        )
-        .where("record_no IS NOT NULL")
+        .withColumn("jaccard", F.expr("shared / (size(x.cells) + size(y.cells) - shared)"))
+        .selectExpr(f"stack(2, {offer('x', 'y')}, {offer('y', 'x')})")
+        .toDF("route_no", "similarity", "record_no")
+        .where(f"record_no IS NOT NULL AND similarity >= {min_similarity}D")
         .groupBy("route_no")
         .agg(F.expr("max((similarity, record_no)) AS best"))
-        .where(F.col("best.similarity") >= min_similarity)
     )

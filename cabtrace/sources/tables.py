@@ -25,6 +25,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def scan_splits(table: DataFrame) -> int:
+    """The number of tasks that reading a table takes."""
+    return table.rdd.getNumPartitions()
+
+
 def read_for_parsing(spark: SparkSession, folder: str) -> DataFrame:
     """`raw_trips` for a job that parses whole tracks.
 
@@ -33,7 +38,7 @@ def read_for_parsing(spark: SparkSession, folder: str) -> DataFrame:
     """
     raw = read_table(spark, folder, "raw_trips")
     cores = spark.sparkContext.defaultParallelism
-    return raw.repartition(cores, "record_no") if raw.rdd.getNumPartitions() * 2 <= cores else raw
+    return raw.repartition(cores, "record_no") if scan_splits(raw) * 2 <= cores else raw
 
 
 def write_table(rows: DataFrame, folder: str, name: str, mode: str) -> None:

@@ -11,9 +11,10 @@ from cabtrace.functions.times import utc_date
 from cabtrace.jobs.normalize import refusal_reason
 from cabtrace.operators.relational import top_per_group
 from cabtrace.schemas import RECORD_FIELDS
-from cabtrace.sources.files import make_folder
+from cabtrace.session import shuffle_partitions
+from cabtrace.sources.files import make_folder, matching_paths
 from cabtrace.sources.tables import side_by_side
-from cabtrace.streaming.base import TripStreamJob, occurring
+from cabtrace.streaming.base import TripStreamJob
 
 
 class IngestTrips(TripStreamJob):
@@ -36,27 +37,31 @@ class IngestTrips(TripStreamJob):
     def save_batch(self, rows: DataFrame, batch_id: int) -> None:
         records = top_per_group(rows, ["digest"], ["record_no"]).persist()
         try:
-            batch_dates = occurring(records, "start_date") | F.isnull("start_date")
-
-            def absent(table: str, condition: str) -> DataFrame:
-                stored = self._read(table, "digest binary").where(batch_dates)
-                return records.where(condition).join(stored, "digest", "left_anti")
-
-            trips = (
-                absent("trips", "refusal IS NULL")
-                .withColumns({"n_fixes": polyline.fix_count(), "track": polyline.parse()})
-                .drop("polyline", "refusal")
-                .hint("rebalance", "start_date")
-            )
-            refused = absent("quarantine", "refusal IS NOT NULL").hint("rebalance")
-            appends = [
-                partial(trips.write.parquet, f"{self.folder}/trips", "append", "start_date"),
-                partial(refused.write.parquet, f"{self.folder}/quarantine", "append"),
-            ]
+            accepted, refused = records.where("refusal IS NULL"), records.where("refusal IS NOT NULL")
+            dates = {str(row[0]) for row in accepted.select("start_date").distinct().collect()}
+            appends = [partial(self._store, accepted, dates), partial(self._quarantine, refused)]
             side_by_side(self.spark, appends)
         finally:
             records.unpersist()
 
+    def _store(self, records: DataFrame, dates: set[str]) -> None:
+        table = f"{self.folder}/trips"
+        folders = matching_paths(self.spark, f"{table}/start_date=*")
+        if same_dates := [folder for folder in folders if folder.rpartition("=")[2] in dates]:
+            stored = self.spark.read.schema("digest binary").parquet(*same_dates)
+            records = records.join(stored, "digest", "left_anti")
+        # Ranges give each date few files, yet let several tasks share a busy one.
+        trips = (
+            records.repartitionByRange(shuffle_partitions(self.spark), "start_date", "record_no")
+            .withColumns({"n_fixes": polyline.fix_count(), "track": polyline.parse()})
+            .drop("polyline", "refusal")
+        )
+        trips.write.parquet(table, mode="append", partitionBy="start_date")
+
+    def _quarantine(self, records: DataFrame) -> None:
+        absent = records.join(self._read("quarantine", "digest binary"), "digest", "left_anti")
+        absent.hint("rebalance").write.parquet(f"{self.folder}/quarantine", mode="append")
+
     def _read(self, table: str, columns: str) -> DataFrame:
         folder = f"{self.folder}/{table}"
         make_folder(self.spark, folder)

@@ -5,10 +5,9 @@ A job's tables go to `out_dir`, by default a new folder under the cluster's chec
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabtrace.session import shuffle_partitions
 from cabtrace.sources.files import matching_paths
 from cabtrace.sources.scratch import scratch_folder
-from cabtrace.sources.tables import read_table
+from cabtrace.sources.tables import read_table, scan_splits
 from cabtrace.streaming.alerts import LandmarkAlerts, TaxiEncounters
 from cabtrace.streaming.base import TripStreamJob, read_trip_stream
 from cabtrace.streaming.boards import LatestTrips, StandDemand, TaxiStatus
@@ -23,9 +22,9 @@ def _backfill(job: TripStreamJob, data_dir: str, batches: int = 3) -> DataFrame:
     as files of consecutive record numbers in the job's own inbox.
     """
     spark, inbox = job.spark, f"{job.folder}/inbox"
-    files_per_batch = shuffle_partitions(spark)
+    raw = read_table(spark, data_dir, "raw_trips")
+    files_per_batch = max(1, scan_splits(raw))
     if not matching_paths(spark, f"{inbox}/_SUCCESS"):
-        raw = read_table(spark, data_dir, "raw_trips")
         files = raw.repartitionByRange(batches * files_per_batch, "record_no")
         files.write.mode("overwrite").parquet(inbox)
     return job.catch_up(read_trip_stream(spark, inbox, files_per_batch))

@@ -1,8 +1,10 @@
 """Building small tables, and comparing results."""
 
+import io
 import json
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cabtrace.functions.geo import TOWN_CENTRE
+from cabtrace.functions.sql import DELIVERY
 from cabtrace.schemas import SCHEMAS
 from cabtrace.sources.tables import small_table
 
@@ -117,3 +120,21 @@ def assert_as_stated(result: DataFrame, statement: str, folder: str, ordered: bo
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in stated.types]
         assert result.dtypes == list(zip(stated.columns, types))
         assert_rows(result, stated.fetchall(), ordered)
+
+
+def delivered(folder: str, statement: str) -> list[tuple]:
+    """The rows of a SELECT over a folder's parsed `records`, `record_fixes` and `routes`."""
+    with connect(folder) as database:
+        return database.sql(f"WITH {DELIVERY} {statement}").fetchall()
+
+
+def tracks_of(folder: str) -> dict[int, list[list[float]]]:
+    """The non-empty tracks of a folder's raw_trips by record_no, parsed without Spark."""
+    return dict(delivered(folder, "SELECT record_no, track FROM records WHERE n > 0"))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue()
