@@ -144,10 +144,8 @@ def merge_staged_fixes(staged: DataFrame, folder: str) -> None:
 
     def merge() -> None:
         known = fixes.where("known")
-        lowest, highest = known.selectExpr("min(trip_id)", "max(trip_id)").first()
-        stored = store.paths.where(F.col("trip_id").between(lowest, highest))
-        paths = build_paths(known.join(stored, key, "left_anti"), _add_points(known, store))
-        write_table(paths, folder, "trip_paths", "append")
+        absent = known.join(store.paths_around(known), key, "left_anti")
+        write_table(build_paths(absent, _add_points(known, store)), folder, "trip_paths", "append")
 
     side_by_side(store.spark, [merge, quarantine])
 

@@ -56,13 +56,13 @@ def line_crossings(raw: DataFrame, plane: Plane = TOWN_PLANE) -> DataFrame:
             "idx",
             *[f"fix.a[{n}] AS {axis}" for n, axis in enumerate("xy")],
             *[f"fix.b[{n}] - fix.a[{n}] AS d{axis}" for n, axis in enumerate("xy")],
-            *[f"fix.c[{n}] - fix.b[{n}] AS next_d{axis}" for n, axis in enumerate("xy")],
+            *[f"fix.c[{n}] - fix.b[{n}] AS d{axis}2" for n, axis in enumerate("xy")],
         )
-        .where(F.hypot("dx", "dy").between(*_STEP_RANGE_M))
+        .where(F.expr("sqrt(dx * dx + dy * dy)").between(*_STEP_RANGE_M))
         .withColumn("direction", F.expr("int(pmod(rint(atan2(dy, dx) / pi() * 4), 4))"))
     )
-    bend = math.cos(math.radians(_MAX_BEND_DEGREES))
-    first_line, last_line = "ceil(least(begin, begin + lines))", "ceil(greatest(begin, begin + lines)) - 1"
+    slope = math.tan(math.radians(_MAX_BEND_DEGREES))
+    first, end = "ceil(least(begin, begin + lines))", "ceil(greatest(begin, begin + lines))"
     return (
         steps.selectExpr(
             "record_no",
@@ -72,10 +72,9 @@ def line_crossings(raw: DataFrame, plane: Plane = TOWN_PLANE) -> DataFrame:
             f"(dx * {_COS} + dy * {_SIN}) / {LINE_SPACING_M} AS lines",
             f"y * {_COS} - x * {_SIN} AS side",
             f"dy * {_COS} - dx * {_SIN} AS drift",
-            f"dx * next_dx + dy * next_dy > {bend}D * hypot(dx, dy) * hypot(next_dx, next_dy) AS straight",
+            f"abs(dx * dy2 - dy * dx2) < {slope}D * (dx * dx2 + dy * dy2) AS straight",
         )
-        .where(f"{first_line} <= {last_line}")
-        .selectExpr("*", f"explode(sequence({first_line}, {last_line})) AS line")
+        .selectExpr("*", f"explode(if({first} < {end}, sequence({first}, {end} - 1), NULL)) line")
         .selectExpr(
             "record_no",
             "idx + (line - begin) / lines AS progress",

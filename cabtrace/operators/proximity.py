@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabtrace.functions.columns import Value, column
 from cabtrace.functions.geo import EARTH_RADIUS_M, haversine_m, space_position
-from cabtrace.operators.skew import large_keys
+from cabtrace.operators.skew import weighted_sample
 from cabtrace.session import max_rows_per_key
 from cabtrace.sources.scratch import materialize
 
@@ -45,49 +45,70 @@ def reached_cells(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:
     Joined with `home_cell` rows, every pair within reach meets exactly once.
     """
     names = [f"_axis{n}" for n in range(len(axes))]
-    for name, axis in zip(names, axes, strict=True):
-        reach, width = column(axis.reach), column(axis.width)
-        lowest, highest = F.floor((axis.value - reach) / width), F.floor((axis.value + reach) / width)
-        rows = rows.withColumn(name, F.explode(F.sequence(lowest, highest)))
+    rows = rows.withColumns({name: axis.value for name, axis in zip(names, axes)})
+    for name, axis in zip(names, axes):
+        value, reach, width = F.col(name), column(axis.reach), column(axis.width)
+        numbers = F.sequence(F.floor((value - reach) / width), F.floor((value + reach) / width))
+        rows = rows.withColumn(name, F.explode(numbers))
     return rows.withColumn("_cell", F.xxhash64(*names)).drop(*names)
 
 
 def grid_join(left: DataFrame, right: DataFrame, axes: Sequence[Axis], test: Column) -> DataFrame:
-    """The pairs of a `left` row, aliased `a`, and a `right` row, aliased `b`, that pass `test`.
+    """The pairs of a `left` row `a` and a `right` row `b` of different taxis that pass `test`.
 
-    `test` must imply that the rows are within reach on every axis. Both sides are scanned more than
-    once and should be stored or materialized tables.
+    `test` must imply that the rows are within reach on every axis. Equal rows may count as one.
+    `right` includes the rows of `left`; it is scanned twice and should be stored or materialized.
     """
     at_home, reaching = home_cell(left, axes), reached_cells(right, axes)
-    # The work in a cell is the square of its rows, so it is a problem long before its bytes are.
-    rows_per_part = math.isqrt(max_rows_per_key(left.sparkSession) * 20)
-    crowded = large_keys(at_home, ["_cell"], rows_per_part)
+    crowded = _crowded_cells(right, axes)
     if not crowded.isEmpty():
-        parts = crowded.select("_cell", F.expr(f"ceil(estimated_rows / {rows_per_part}) AS _parts"))
-        parts = materialize(parts, "crowded-cells")
-        at_home = _into_parts(at_home, parts, F.pmod(F.xxhash64(*left.columns), F.col("_parts")))
-        reaching = _into_parts(reaching, parts, F.expr("explode(sequence(0L, _parts - 1))"))
-    return at_home.alias("a").join(reaching.alias("b"), F.expr("a._cell = b._cell") & test)
+        # A crowded cell is cut into two sets of parts. The first shares out all left rows and gets
+        # copies of the right rows but the main taxi's. The second shares out those and gets copies
+        # of the other taxis' left rows. So the main taxi is never copied, and never meets itself.
+        crowded = materialize(crowded, "crowded-cells")
+        first_set, second_set = "sequence(0L, _parts - 1)", "sequence(_parts, 2 * _parts - 1)"
+        at_home = _into_parts(at_home, crowded, "array(_own)", f"array_append({second_set}, _own)")
+        reaching = _into_parts(reaching, crowded, "array(_parts + _own)", first_set)
+    meet = F.expr("a._cell = b._cell AND a.taxi_id != b.taxi_id")
+    return at_home.alias("a").join(reaching.alias("b"), meet & test)
+
+
+def _crowded_cells(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:
+    """The cells that need several `_parts`, each with the `_main_taxi` that has most rows in it."""
+    # The work in a cell is the square of its rows, so it is a problem long before its bytes are.
+    rows_per_part = math.isqrt(max_rows_per_key(rows.sparkSession) * 20)
+    return (
+        reached_cells(weighted_sample(rows, rows_per_part), axes)
+        .groupBy("_cell", "taxi_id")
+        .agg(F.expr("sum(stands_for) AS rows"))
+        .groupBy("_cell")
+        .agg(
+            F.expr(f"ceil(sum(rows) / {rows_per_part}) AS _parts"),
+            F.expr("max_by(taxi_id, rows) AS _main_taxi"),
+        )
+        .where("_parts > 1")
+    )
 
 
-def _into_parts(rows: DataFrame, parts: DataFrame, part: Column) -> DataFrame:
-    """Replace each crowded cell with its `part`, or parts, for the row."""
-    return (
-        rows.join(parts, "_cell", "left")
-        .fillna({"_parts": 1})
-        .withColumn("_part", part)
+def _into_parts(rows: DataFrame, crowded: DataFrame, of_main: str, of_others: str) -> DataFrame:
+    """Move the distinct rows of crowded cells to the parts that one of two SQL arrays lists."""
+    moved = (
+        rows.join(crowded, "_cell")
+        .distinct()
+        .withColumn("_own", F.pmod(F.xxhash64(*rows.columns), F.col("_parts")))
+        .withColumn("_part", F.expr(f"explode(if(taxi_id = _main_taxi, {of_main}, {of_others}))"))
         .withColumn("_cell", F.xxhash64("_cell", "_part"))
-        .drop("_parts", "_part")
     )
+    return rows.join(crowded, "_cell", "left_anti").unionByName(moved.select(rows.columns))
 
 
 def proximity_join(
     left: DataFrame, right: DataFrame, radius_m: float, within_s: int, condition: str
 ) -> DataFrame:
-    """The pairs of fixes `a` and `b` that are at most `radius_m` and `within_s` seconds apart.
+    """A `grid_join` of fixes `a` and `b` that are at most `radius_m` and `within_s` seconds apart.
 
-    Fixes have a longitude, a latitude and a fix_epoch. `condition` is SQL over `a` and `b`, such as
-    "a.taxi_id < b.taxi_id", and is checked before the distance is computed.
+    Fixes have a taxi_id, a longitude, a latitude and a fix_epoch. `condition` is SQL over `a` and
+    `b`, such as "a.taxi_id < b.taxi_id", and is checked before the distance is computed.
     """
     reach_m = radius_m + _SLACK_M
     axes = [Axis(value, reach_m, reach_m * CELL_REACHES) for value in space_position()]

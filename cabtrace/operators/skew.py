@@ -15,15 +15,16 @@ from cabtrace.session import max_rows_per_key, shuffle_partitions
 _SAMPLED_AT_THRESHOLD = 50
 
 
+def weighted_sample(rows: DataFrame, key_rows: int) -> DataFrame:
+    """Enough rows to show any key of `key_rows` rows, each with the number that it `stands_for`."""
+    fraction = min(1.0, _SAMPLED_AT_THRESHOLD / key_rows)
+    return rows.sample(fraction, seed=1).withColumn("stands_for", F.lit(1 / fraction))
+
+
 def large_keys(rows: DataFrame, key: Sequence[str], more_than: int) -> DataFrame:
-    """The keys that hold about `more_than` rows or more, each with its `estimated_rows`."""
-    fraction = min(1.0, _SAMPLED_AT_THRESHOLD / more_than)
-    return (
-        rows.sample(fraction, seed=1)
-        .groupBy(*key)
-        .agg((F.count("*") / fraction).alias("estimated_rows"))
-        .where(f"estimated_rows > {more_than}")
-    )
+    """The keys that hold about `more_than` rows or more."""
+    sizes = weighted_sample(rows, more_than).groupBy(*key).agg(F.sum("stands_for").alias("size"))
+    return sizes.where(f"size > {more_than}").drop("size")
 
 
 def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:

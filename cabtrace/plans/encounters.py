@@ -35,7 +35,7 @@ def close_pairs_by_start(
     # A trip that no other taxi started with cannot be in a pair, so its track is never joined.
     candidates = lookup_join(trips, shared, ["bucket"], ["trip_id"], "left_semi")
     seen = store.fixes(candidates).select("bucket", "taxi_id", "longitude", "latitude")
-    seen = materialize(seen.distinct(), "bucket-fixes")
+    seen = materialize(seen, "bucket-fixes")
 
     reach = radius_deg * 1.000001 + 1e-12
     axes = [Axis(F.col(name), reach, reach * CELL_REACHES) for name in ("longitude", "latitude")]
@@ -45,9 +45,9 @@ def close_pairs_by_start(
 
 
 def _meetings(store: Store, radius_m: float, within_s: int) -> DataFrame:
-    """Pairs of sightings of two taxis. Repeated trips are merged first: they would multiply."""
+    """The pairs of fixes `a` and `b` in which a taxi meets one with a higher id."""
     seen = store.fixes().select("taxi_id", "fix_epoch", "longitude", "latitude")
-    seen = materialize(seen.distinct(), "sightings")
+    seen = materialize(seen, "sightings")
     return proximity_join(seen, seen, radius_m, within_s, "a.taxi_id < b.taxi_id")
 
 
@@ -102,10 +102,9 @@ def convoy_trips(
     """
     fixes = store.fixes().select("trip_id", "idx", "taxi_id", "fix_epoch", "longitude", "latitude")
     fixes = materialize(fixes, "convoy-fixes")
-    other_taxi = "a.trip_id < b.trip_id AND a.taxi_id != b.taxi_id"
     pair = ["trip_a", "trip_b"]
     accompanied = (
-        proximity_join(fixes, fixes, radius_m, within_s, other_taxi)
+        proximity_join(fixes, fixes, radius_m, within_s, "a.trip_id < b.trip_id")
         .selectExpr(
             "a.trip_id AS trip_a",
             "b.trip_id AS trip_b",

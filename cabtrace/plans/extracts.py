@@ -52,15 +52,19 @@ def trips_in_id_range(store: Store, lowest: int, highest: int) -> DataFrame:
     return store.trips.where(F.col("trip_id").between(lowest, highest))
 
 
-def resolve_fixes(store: Store, trips: DataFrame | None = None) -> DataFrame:
-    """The full tracks of `trips`, by default of all, as one timed row per fix."""
-    fixes = store.fixes(trips)
+def _as_tracks(fixes: DataFrame) -> DataFrame:
     return fixes.select("trip_id", "idx", "taxi_id", _fix_time(), "longitude", "latitude")
 
 
+def resolve_fixes(store: Store) -> DataFrame:
+    """All stored tracks, as one timed row per fix."""
+    return _as_tracks(store.fixes())
+
+
 def fixes_in_period(store: Store, start: datetime, end: datetime) -> DataFrame:
     """The full tracks of the trips that start in a period, also where they run past its end."""
-    return resolve_fixes(store, trips_in_period(store, start, end))
+    trips = trips_in_period(store, start, end)
+    return _as_tracks(store.fixes(trips, store.paths_around(trips)))
 
 
 def trip_endpoints(store: Store) -> DataFrame:

@@ -84,12 +84,11 @@ def nearest_landmark(raw: DataFrame, landmarks: DataFrame) -> DataFrame:
         ),
         "drop-offs",
     )
-    targets = watched_circles(landmarks).selectExpr(
-        "longitude", "latitude", "(landmark_id, landmark_name) AS landmark"
-    )
-    nearest = nearest_join(drop_offs, "record_no", targets, "landmark")
-    return drop_offs.join(nearest, "record_no", "left").select(
-        "record_no", "landmark.*", "distance_m"
+    nearest = nearest_join(drop_offs, "record_no", watched_circles(landmarks), "landmark_id")
+    return (
+        drop_offs.join(nearest, "record_no", "left")
+        .join(landmarks, "landmark_id", "left")
+        .select("record_no", "landmark_id", "landmark_name", "distance_m")
     )
 
 

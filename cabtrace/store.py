@@ -145,9 +145,19 @@ class Store:
             .select("trip_id", "taxi_id", "start_epoch", fix_epoch(idx="last_idx").alias("end_epoch"))
         )
 
-    def fixes(self, trips: DataFrame | None = None) -> DataFrame:
+    def paths_around(self, trips: DataFrame) -> DataFrame:
+        """The path rows from the lowest to the highest trip_id of `trips`.
+
+        Ids follow load order and path files are sorted by them, so for the trips of one period or
+        one load this skips most of the table unread.
+        """
+        lowest, highest = trips.selectExpr("min(trip_id)", "max(trip_id)").first()
+        return self.paths.where(F.col("trip_id").between(lowest, highest))
+
+    def fixes(self, trips: DataFrame | None = None, paths: DataFrame | None = None) -> DataFrame:
         """The fixes of some trips, by default all, with trip and point columns and fix_epoch."""
-        of_trips = self.paths.join(self.timed_trips(trips), "trip_id")
+        paths = self.paths if paths is None else paths
+        of_trips = paths.join(self.timed_trips(trips), "trip_id")
         return self.attach_points(of_trips.withColumn("fix_epoch", fix_epoch()))
 
     def fixes_at(self, points: DataFrame) -> DataFrame:

@@ -77,21 +77,36 @@ def test_medians_of_large_small_tied_and_lopsided_groups(cramped, chance):
     assert medians == {group: statistics.median(values) for group, values in groups.items()}
 
 
+FIXES = "n bigint, taxi_id bigint, fix_epoch bigint, longitude double, latitude double"
+
+
 def test_proximity_join_finds_each_close_pair_once_also_in_a_crowded_cell(cramped, chance):
-    scattered = [at(chance.uniform(0, 90), chance.uniform(0, 90)) for _ in range(700)]
-    places = [*ACROSS_THE_DATE_LINE, *ACROSS_THE_POLE, *[at()] * 60, *scattered]
-    fixes = [(n, chance.randrange(-30, 30) * (n > 63), *place) for n, place in enumerate(places)]
-    table = small_table(cramped, fixes, "n int, fix_epoch bigint, longitude double, latitude double")
+    edges = [(n, 0, *place) for n, place in enumerate(ACROSS_THE_DATE_LINE + ACROSS_THE_POLE)]
+    crowd = [(chance.choice([7, 7, 7, n]), 0, *at()) for n in range(90)]
+    scattered = [
+        (n % 9, chance.randrange(-30, 30), *at(chance.uniform(0, 90), chance.uniform(0, 190)))
+        for n in range(700)
+    ]
+    fixes = [(n, *fix) for n, fix in enumerate(edges + crowd + scattered)]
+    table = small_table(cramped, fixes, FIXES)
     pairs = proximity_join(table, table, 5, 5, "a.n < b.n").selectExpr("a.n AS a", "b.n AS b")
     expected = [
         (a[0], b[0])
         for a, b in combinations(fixes, 2)
-        if abs(a[1] - b[1]) <= 5 and metres(a[2:], b[2:]) <= 5
+        if a[1] != b[1] and abs(a[2] - b[2]) <= 5 and metres(a[3:], b[3:]) <= 5
     ]
     assert {(0, 1), (2, 3)} < set(expected)
     assert_rows(pairs, expected)
 
 
+def test_a_taxi_with_very_many_fixes_in_one_spot_is_not_paired_with_itself(spark):
+    # Comparing all of these fixes with each other would take hours.
+    fixes = spark.range(500_000).selectExpr(
+        "id", "least(id, 1) AS taxi_id", "0 AS fix_epoch", "-8.6D AS longitude", "41.1D AS latitude"
+    )
+    assert proximity_join(fixes, fixes, 5, 5, "true").count() == 2 * 499_999
+
+
 def scattered_places(chance: random.Random, count: int) -> list[tuple]:
     """Numbered places, half of them in town and half anywhere on the globe."""
     in_town = [at(chance.gauss(0, 2_000), chance.gauss(0, 2_000)) for _ in range(count // 2)]
