@@ -106,6 +106,12 @@ def _delete(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return audit.size_changes(store, maintain.delete_cascade(store, requests, args.out))
 
 
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a store to a new folder without orphaned rows and unused points."""
+    store = Store(spark, args.store)
+    return audit.size_changes(store, maintain.repair_store(store, args.out))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job on the Parquet files that arrive in a folder."""
     watched = [_parquet(spark, args.landmarks, "landmarks")] if args.landmarks else []
@@ -154,6 +160,7 @@ def _parser() -> argparse.ArgumentParser:
         (_profile, "source out --parquet --multi-line --format"),
         (_report, "store out --only --format"),
         (_delete, "source store out"),
+        (_repair, "store out"),
         (_stream, "job source out --every --landmarks"),
         (_query, "name tables --out --format"),
     ):

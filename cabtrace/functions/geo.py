@@ -12,6 +12,9 @@ from cabtrace.functions.columns import Value, column
 EARTH_RADIUS_M = 6_371_000.0
 METRES_PER_DEGREE = 111_195.0
 
+# Seven decimals of a degree are about a centimetre.
+COORDINATE_DECIMALS = 7
+
 # The WGS-84 ellipsoid.
 EQUATORIAL_RADIUS_M = 6_378_137.0
 FLATTENING = 1 / 298.257223563
@@ -56,6 +59,8 @@ class Plane(NamedTuple):
         return column(north) / METRES_PER_DEGREE + self.origin.latitude
 
 
+GLOBE = Box(west=-180, south=-90, east=180, north=90)
+
 # The town's central landmark, the blocks around it, and the map centred on it.
 TOWN_CENTRE = Place(-8.62911, 41.15794)
 CENTRE_BOX = Box(west=-8.63061, south=41.15694, east=-8.62761, north=41.15894)
@@ -144,6 +149,11 @@ def chord_m(distance_m: float) -> float:
     return 2 * EARTH_RADIUS_M * math.sin(min(distance_m / (2 * EARTH_RADIUS_M), math.pi / 2))
 
 
+def as_decimal(degrees: Value, decimals: int) -> Column:
+    """A coordinate as an exact decimal; null if it has more than three digits before the point."""
+    return column(degrees).try_cast(f"decimal({decimals + 3},{decimals})")
+
+
 def cell(degrees: Value, cells_per_degree: int) -> Column:
     """The number of the grid column or row that holds a longitude or latitude."""
     return F.floor(column(degrees) * cells_per_degree).try_cast("int")

@@ -29,7 +29,8 @@ def hundredths(numerator: str, denominator: str) -> str:
 
 
 def well_formed(text: str) -> str:
-    pairs = r"\s*\[\s*(\[[-+.0-9eE\s]+,[-+.0-9eE\s]+\]\s*(,\s*\[[-+.0-9eE\s]+,[-+.0-9eE\s]+\]\s*)*)?\]\s*"
+    pair = r"\[[-+.0-9eE\s]+,[-+.0-9eE\s]+\]\s*"
+    pairs = rf"\s*\[\s*({pair}(,\s*{pair})*)?\]\s*"
     no_dangling_comma = rf"NOT regexp_matches({text}, ',\s*\]')"
     checks = f"json_valid({text}) AND regexp_full_match({text}, '{pairs}') AND {no_dangling_comma}"
     return f"coalesce({checks}, false)"
@@ -108,7 +109,8 @@ measured AS (
     FROM typed_trips JOIN ends USING (trip_id) WHERE start_lon IS NOT NULL AND end_lon IS NOT NULL
 ),
 spans AS (
-    SELECT trip_id, taxi_id, epoch(start_time)::BIGINT AS began, began + 15 * last_idx::BIGINT AS ended
+    SELECT trip_id, taxi_id, epoch(start_time)::BIGINT AS began,
+           began + 15 * last_idx::BIGINT AS ended
     FROM trips JOIN bounds USING (trip_id)
 ),
 gaps AS (

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cabtrace.functions import polyline
 from cabtrace.functions.fields import first_character, first_problem, to_flag, to_integer
+from cabtrace.functions.geo import COORDINATE_DECIMALS, as_decimal
 from cabtrace.jobs.normalize import build_paths, build_points, trip_tables
 from cabtrace.operators.ordered import number_rows
 from cabtrace.operators.tracks import track_fixes
@@ -20,8 +21,6 @@ from cabtrace.sources.scratch import materialize
 from cabtrace.sources.tables import read_table, side_by_side, small_table, write_table, write_tables
 from cabtrace.store import Store
 
-COORDINATE_DECIMALS = 7
-
 _REFUSED_COLUMNS = ["line_no", "file_name", "line_text", "problem"]
 
 
@@ -64,7 +63,8 @@ def _refused(judged: DataFrame) -> DataFrame:
 
 def _typed(judged: DataFrame, **repairs: Column) -> DataFrame:
     numbers = {name: to_integer(name) for name in INTEGER_FIELDS}
-    typed = judged.withColumns({**numbers, "missing_data": to_flag(F.trim("missing_data")), **repairs})
+    flag = to_flag(F.trim("missing_data"))
+    typed = judged.withColumns({**numbers, "missing_data": flag, **repairs})
     return typed.where("problem IS NULL").select("line_no", *RECORD_FIELDS)
 
 
@@ -112,6 +112,7 @@ def rebuild_store(lines: DataFrame, folder: str, decimals: int = COORDINATE_DECI
     spark = lines.sparkSession
     staged = stage_lines(lines, folder)
     is_trip = "original_trip_id IS NOT NULL AND taxi_id IS NOT NULL AND start_epoch IS NOT NULL"
+    not_trips = staged.where(f"NOT ({is_trip})")
     numbered = number_rows(staged.where(is_trip), ["line_no"], "trip_id")
     batch = materialize(
         numbered.withColumn("track", polyline.parse(decimals=decimals)).drop("polyline"), "rebuild"
@@ -131,21 +132,21 @@ def rebuild_store(lines: DataFrame, folder: str, decimals: int = COORDINATE_DECI
         [
             replace_tracks,
             partial(write_tables, tables, folder, "overwrite"),
-            partial(save_result, staged.where(f"NOT ({is_trip})"), f"{folder}/quarantine", "not_trips"),
+            partial(save_result, not_trips, f"{folder}/quarantine", "not_trips"),
         ],
     )
     return Store(spark, folder)
 
 
 def point_usage(store: Store, decimals: int = COORDINATE_DECIMALS) -> DataFrame:
-    """Every fix with its coordinate as a decimal and the number of path rows that share its point."""
+    """Every fix with its coordinate as a decimal and the number of path rows at its point."""
     uses = store.paths.groupBy("point_id").agg(F.count("*").alias("point_uses"))
-    return store.fixes_at(store.points.join(uses, "point_id")).selectExpr(
+    return store.fixes_at(store.points.join(uses, "point_id")).select(
         "trip_id",
         "idx",
         "original_trip_id",
         "taxi_id",
-        f"try_cast(longitude AS decimal({decimals + 3},{decimals})) AS longitude",
-        f"try_cast(latitude AS decimal({decimals + 3},{decimals})) AS latitude",
+        as_decimal("longitude", decimals).alias("longitude"),
+        as_decimal("latitude", decimals).alias("latitude"),
         "point_uses",
     )

@@ -43,7 +43,9 @@ def create_store(spark: SparkSession, folder: str) -> Store:
     return Store(spark, folder)
 
 
-def load_csv(spark: SparkSession, source: str, folder: str, multi_line: bool = False) -> LoadedBatch:
+def load_csv(
+    spark: SparkSession, source: str, folder: str, multi_line: bool = False
+) -> LoadedBatch:
     """Load the CSV files at `source` as one batch into the store in `folder`."""
     return load_batch(read_trips_csv(spark, source, multi_line), folder)
 
@@ -73,7 +75,8 @@ def load_batch(records: DataFrame, folder: str) -> LoadedBatch:
 
 def _fingerprint(records: DataFrame) -> str:
     """A name for the batch that depends on its records, but not on their files or partitions."""
-    record_hash = F.xxhash64(F.to_json(F.struct("record_no", *RECORD_FIELDS)))
+    # The hash passes over nulls, so it is also told where they are.
+    record_hash = F.xxhash64("record_no", *RECORD_FIELDS, *map(F.isnull, RECORD_FIELDS))
     summary = F.concat_ws(":", F.count("*"), F.sum(record_hash.cast("decimal(28,0)")))
     return records.agg(F.substring(F.sha2(summary, 256), 1, 32)).first()[0]
 
@@ -89,7 +92,10 @@ def _stage(records: DataFrame, first_trip_id: int) -> DataFrame:
     """The batch, checked, numbered and parsed once for all tables. Only refused text is kept."""
     accepted = F.isnull("refusal")
     parsed = assign_trip_ids(records, first_trip_id).withColumns(
-        {"track": F.when(accepted, polyline.parse()), "polyline": F.when(~accepted, F.col("polyline"))}
+        {
+            "track": F.when(accepted, polyline.parse()),
+            "polyline": F.when(~accepted, F.col("polyline")),
+        }
     )
     return materialize(parsed, "staged-batch")
 
@@ -130,8 +136,8 @@ def _add_points(fixes: DataFrame, store: Store) -> DataFrame:
 def merge_staged_fixes(staged: DataFrame, folder: str) -> None:
     """Finish a load from its staged fixes (trip_id, idx, latitude, longitude).
 
-    Absent points and path rows are added; a stored path row wins over a staged one. Fixes of unknown
-    trips go to `<folder>/quarantine/staged_fixes`. A second run adds nothing.
+    Absent points and path rows are added; a stored path row wins over a staged one. Fixes of
+    unknown trips go to `<folder>/quarantine/staged_fixes`. A second run adds nothing.
     """
     store = Store(staged.sparkSession, folder)
     key = STORE_KEYS["trip_paths"]
@@ -151,14 +157,11 @@ def merge_staged_fixes(staged: DataFrame, folder: str) -> None:
 
 
 def loaded_trips(store: Store) -> DataFrame:
-    """What a load left for each trip: its row, origins, numbers of fixes and points, and its end."""
-    tracks = (
-        store.paths.groupBy("trip_id")
-        .agg(
-            F.expr("count(*) AS n_fixes"),
-            F.expr("count(DISTINCT point_id) AS n_points"),
-            F.expr("max_by(point_id, idx) AS point_id"),
-        )
+    """What a load left for each trip: its row, origins, counts of fixes and points, and end."""
+    tracks = store.paths.groupBy("trip_id").agg(
+        F.expr("count(*) AS n_fixes"),
+        F.expr("bigint(size(collect_set(point_id))) AS n_points"),
+        F.expr("max_by(point_id, idx) AS point_id"),
     )
     ends = store.attach_points(tracks, how="left").selectExpr(
         "trip_id", "n_fixes", "n_points", "longitude AS end_lon", "latitude AS end_lat"

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from cabtrace.functions.fields import call_type
 from cabtrace.functions.times import month_label
+from cabtrace.jobs.normalize import by_trip
 from cabtrace.operators.tracks import MIN_VALID_FIXES, valid_trips
 from cabtrace.schemas import STORE_KEYS
 from cabtrace.sources.csv import write_trips_csv
 from cabtrace.sources.results import save_result
-from cabtrace.sources.tables import write_tables
+from cabtrace.sources.tables import write_table, write_tables
 from cabtrace.store import Store
 
 
@@ -40,6 +41,25 @@ def delete_cascade(store: Store, requests: DataFrame, folder: str) -> Store:
     return Store(store.spark, folder)
 
 
+def repair_store(store: Store, folder: str) -> Store:
+    """Write the store to another folder without rows that name a lost trip or point.
+
+    Points that no path uses any more go too. The copy has no foreign key left to break.
+    """
+    known_trips = store.trips.select("trip_id")
+    tables = {
+        name: store.table(name).join(known_trips, "trip_id", "left_semi")
+        for name in ("trip_paths", "origin_calls", "origin_stands")
+    }
+    tables["trip_paths"] = by_trip(store.attach_points(tables["trip_paths"], how="left_semi"))
+    write_tables({"trips": store.trips, **tables, **store.logs()}, folder, "overwrite")
+
+    repaired = Store(store.spark, folder)
+    used_points = store.points.join(repaired.paths.select("point_id").distinct(), "point_id")
+    write_table(used_points, folder, "gps_points", "overwrite")
+    return repaired
+
+
 def nested_trips(store: Store) -> DataFrame:
     """One record per trip, with its origins and its track as two lists in idx order."""
     tracks = (

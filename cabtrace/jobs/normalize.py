@@ -83,13 +83,14 @@ def absent_points(fixes: DataFrame, store: Store) -> DataFrame:
 
 
 def build_paths(fixes: DataFrame, points: DataFrame) -> DataFrame:
-    """Path rows for fixes (trip_id, idx, longitude, latitude) whose coordinates are all in `points`.
+    """Path rows for fixes (trip_id, idx, longitude, latitude) whose coordinates are in `points`."""
+    return by_trip(lookup_join(fixes, points, COORDINATE, spread_by=["trip_id", "idx"]))
 
-    The rows of a trip end up side by side, so later summaries per trip shrink before they shuffle.
-    """
+
+def by_trip(paths: DataFrame) -> DataFrame:
+    """Path rows laid out for writing: trip by trip, so that summaries shrink before a shuffle."""
     return (
-        lookup_join(fixes, points, COORDINATE, spread_by=["trip_id", "idx"])
-        .select("trip_id", "point_id", "idx")
+        paths.select("trip_id", "point_id", "idx")
         .repartition(F.expr(f"trip_id div {_TRIPS_PER_RUN}"))
         .sortWithinPartitions("trip_id", "idx")
     )

@@ -55,7 +55,9 @@ def append_trip_batch(spark: SparkSession, data_dir: str, out_dir: str | None =
     return audit.size_changes(before, Store(spark, folder))
 
 
-def resume_stopped_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def resume_stopped_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge the staged fixes into a copy of the store, and list the staged trips' path rows."""
     before, folder = Store(spark, data_dir), out_dir or scratch_folder(spark, "store")
     maintain.copy_store(before, folder, ["trips", "gps_points", "trip_paths"])
@@ -74,14 +76,14 @@ def resume_stopped_load(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def validate_csv_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The lines of the CSV exports that would stop a strict load, each with its first problem."""
-    lines = read_table(spark, data_dir, "trip_csv_lines")
+    lines = read_for_parsing(spark, data_dir, "trip_csv_lines")
     refused = csv_exports.validate_lines(lines, out_dir or scratch_folder(spark, "validation"))
     return refused.drop("line_text")
 
 
 def stage_csv_lenient(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The CSV exports as a typed staging table, with their fields repaired."""
-    lines = read_table(spark, data_dir, "trip_csv_lines")
+    lines = read_for_parsing(spark, data_dir, "trip_csv_lines")
     return csv_exports.stage_lines(lines, out_dir or scratch_folder(spark, "staging"))
 
 
@@ -89,7 +91,7 @@ def rebuild_store_from_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Rebuild a store from the CSV exports, and list its fixes."""
-    lines = read_table(spark, data_dir, "trip_csv_lines")
+    lines = read_for_parsing(spark, data_dir, "trip_csv_lines")
     store = csv_exports.rebuild_store(lines, out_dir or scratch_folder(spark, "store"))
     return csv_exports.point_usage(store)
 
@@ -100,7 +102,9 @@ def write_clean_csv(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return maintain.write_clean_csv(raw, out_dir or scratch_folder(spark, "export"))
 
 
-def export_nested_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_nested_trips(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The store as one record per trip, saved by month."""
     folder = out_dir or scratch_folder(spark, "export")
     return maintain.export_nested_trips(Store(spark, data_dir), folder)
@@ -115,6 +119,13 @@ def delete_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     )
 
 
+def repair_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copy the store without orphaned rows and unused points, and compare the tables' sizes."""
+    before = Store(spark, data_dir)
+    after = maintain.repair_store(before, out_dir or scratch_folder(spark, "store"))
+    return audit.size_changes(before, after).drop("max_trip_id")
+
+
 def profile_raw_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the delivery's profile, and return its headline figures."""
     raw = read_table(spark, data_dir, "raw_trips")
@@ -161,7 +172,9 @@ def taxi_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _saved("taxi_totals", spark, data_dir, out_dir)
 
 
-def trips_near_landmark(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def trips_near_landmark(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The trips that passed within 100 m of the central landmark."""
     return _saved("trips_near_landmark", spark, data_dir, out_dir)
 

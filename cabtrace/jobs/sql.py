@@ -102,7 +102,8 @@ SELECT count(*) AS records, count(DISTINCT original_trip_id) AS distinct_trip_id
        count(*) FILTER (missing_data) AS flagged_trips,
        count(*) FILTER ({on_holiday("start_time")}) AS holiday_trips,
        (SELECT count(origin_call)
-        FROM (SELECT origin_call FROM raw_trips GROUP BY 1 HAVING count(*) > 50)) AS frequent_callers,
+        FROM (SELECT origin_call FROM raw_trips GROUP BY 1 HAVING count(*) > 50)
+       ) AS frequent_callers,
        count(*) FILTER (NOT readable) AS unreadable_polylines,
        count(*) FILTER (readable AND n < 3) AS short_trips,
        min(start_time) AS first_start, max(start_time) AS last_start
@@ -163,7 +164,8 @@ added AS (
     UNION ALL SELECT 'origin_calls', trip_id FROM batch WHERE origin_call IS NOT NULL
     UNION ALL SELECT 'origin_stands', trip_id FROM batch WHERE origin_stand IS NOT NULL
     UNION ALL SELECT 'gps_points', NULL FROM (
-        SELECT longitude, latitude FROM batch_fixes EXCEPT SELECT longitude, latitude FROM gps_points)
+        SELECT longitude, latitude FROM batch_fixes
+        EXCEPT SELECT longitude, latitude FROM gps_points)
 )
 SELECT s.table_name, "rows" AS rows_before, "rows" + count(a.table_name) AS rows_after,
        greatest(s.max_trip_id, max(trip_id)) AS max_trip_id
@@ -188,6 +190,16 @@ SELECT table_name, "rows" AS rows_before, count(name) AS rows_deleted,
        "rows" - count(name) AS rows_after
 FROM sizes LEFT JOIN deleted ON name = table_name GROUP BY table_name, "rows" """
 
+SIZES_AFTER_REPAIR = f"""
+WITH {STORE}, sizes AS ({TABLE_SIZES})
+SELECT table_name, "rows" AS rows_before,
+       CASE table_name WHEN 'trips' THEN "rows"
+            WHEN 'gps_points' THEN (SELECT count(DISTINCT point_id) FROM fixes)
+            WHEN 'trip_paths' THEN (SELECT count(*) FROM fixes)
+            WHEN 'origin_calls' THEN (SELECT count(caller_id) FROM typed_trips)
+            ELSE (SELECT count(stand_id) FROM typed_trips) END AS rows_after
+FROM sizes"""
+
 NESTED_TRIPS = f"""
 WITH {STORE},
 tracks AS (
@@ -204,7 +216,8 @@ WITH staged AS (SELECT DISTINCT * FROM staged_fixes SEMI JOIN trips USING (trip_
 SELECT trip_id, idx, longitude, latitude, false AS added
 FROM trip_paths SEMI JOIN staged USING (trip_id) LEFT JOIN gps_points USING (point_id)
 UNION ALL
-SELECT trip_id, idx, longitude, latitude, true FROM staged ANTI JOIN trip_paths USING (trip_id, idx)"""
+SELECT trip_id, idx, longitude, latitude, true
+FROM staged ANTI JOIN trip_paths USING (trip_id, idx)"""
 
 _NINE_FIELDS = "^" + ",".join(['("(?:[^"]|"")*"|[^,"]*)'] * 9) + "$"
 
@@ -247,7 +260,8 @@ SELECT line_no, {_integer("f[1]")} AS original_trip_id, nullif(left(f[2], 1), ''
        {_integer("f[3]")} AS origin_call, {_integer("f[4]")} AS origin_stand,
        {_integer("f[5]")} AS taxi_id, {_integer("f[6]")} AS start_epoch,
        nullif(left(f[7], 1), '') AS day_type,
-       CASE lower(trim(f[8], ' ')) WHEN 'true' THEN true WHEN 'false' THEN false END AS missing_data,
+       CASE lower(trim(f[8], ' ')) WHEN 'true' THEN true WHEN 'false' THEN false
+       END AS missing_data,
        CASE WHEN {well_formed("f[9]")} THEN f[9] ELSE '[]' END AS polyline
 FROM lines WHERE nine"""
 
@@ -262,7 +276,8 @@ rounded AS (
     SELECT trip_id, idx::INT AS idx, original_trip_id, taxi_id,
            split_part(pair, ',', 1)::DECIMAL(10, 7) AS longitude,
            split_part(pair, ',', 2)::DECIMAL(10, 7) AS latitude
-    FROM (SELECT * EXCLUDE (pairs, polyline), unnest(range(len(pairs))) AS idx, unnest(pairs) AS pair
+    FROM (SELECT * EXCLUDE (pairs, polyline),
+                 unnest(range(len(pairs))) AS idx, unnest(pairs) AS pair
           FROM numbered)
 )
 SELECT *, count(*) OVER (PARTITION BY longitude, latitude) AS point_uses FROM rounded"""

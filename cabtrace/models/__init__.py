@@ -1 +1 @@
-"""Models learnt from trips. Each has a `fit` on history and a method that applies it to any trips."""
+"""Models learnt from trips. Each has a `fit` on history and a method that applies it."""

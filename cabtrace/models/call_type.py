@@ -19,7 +19,7 @@ _CELL_WIDTHS_M = (16, 48, 160, 1_000)
 def trip_starts(raw: DataFrame) -> DataFrame:
     """record_no, start_epoch, start_lon, start_lat and known_type of each trip with a fix.
 
-    known_type is the reported letter, trimmed and in upper case, or null if it is none of the three.
+    known_type is the reported letter, trimmed and in upper case, or null if it is not a type.
     """
     letter = F.upper(F.trim("call_type"))
     known_type = F.when(letter.isin(*CALL_TYPE_LETTERS), letter).alias("known_type")

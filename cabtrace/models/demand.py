@@ -27,7 +27,8 @@ def slot_counts(raw: DataFrame) -> DataFrame:
 
 def all_slots(counts: DataFrame, first: date, end: date) -> DataFrame:
     """`slot_counts` from `first` until the day before `end`, with the empty slots as 0."""
-    return _calendar(counts.sparkSession, first, end).join(counts, SLOT, "left").fillna({"trips": 0})
+    calendar = _calendar(counts.sparkSession, first, end)
+    return calendar.join(counts, SLOT, "left").fillna({"trips": 0})
 
 
 def _calendar(spark: SparkSession, first: date, end: date) -> DataFrame:
@@ -71,8 +72,8 @@ class DemandModel:
 
         pattern = mean_of("weekday") * F.try_divide(mean_of("call_type"), mean_of())
         sums = materialize(sums.repartition("time_band").withColumn("pattern", pattern), "demand")
-        level = sums.selectExpr("try_divide(sum(recent_trips), sum(recent_days * pattern))").scalar()
-        rate = (F.col("pattern") * level).alias("forecast_trips")
+        level = sums.selectExpr("try_divide(sum(recent_trips), sum(recent_days * pattern))")
+        rate = (F.col("pattern") * level.scalar()).alias("forecast_trips")
         return cls(sums.select("call_type", "weekday", "time_band", rate))
 
     def forecast(self, slots: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The models as one-call queries over a folder of tables: learn from earlier trips, apply to later."""
+"""The models as one-call queries over a folder of tables."""
 
 from datetime import date
 from functools import partial
@@ -58,7 +58,8 @@ def forecast_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """A month of trips per call type and six-hour band, forecast from the time before it."""
     counts = materialize(slot_counts(read_table(spark, data_dir, "raw_trips")), "slot-counts")
     model = DemandModel.fit(counts, end=FORECAST_MONTH[0])
-    return model.forecast(all_slots(counts, *FORECAST_MONTH)).withColumnRenamed("trips", "actual_trips")
+    forecast = model.forecast(all_slots(counts, *FORECAST_MONTH))
+    return forecast.withColumnRenamed("trips", "actual_trips")
 
 
 def infer_call_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +71,8 @@ def infer_call_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pick-up in the service area with the nearest of 16 learnt dispatch zones."""
-    starts = materialize(pickups(read_table(spark, data_dir, "raw_trips")).drop("taxi_id"), "pickups")
-    served = in_service_area(starts, SERVICE_RADIUS_M)
+    starts = pickups(read_table(spark, data_dir, "raw_trips")).drop("taxi_id")
+    served = in_service_area(materialize(starts, "pickups"), SERVICE_RADIUS_M)
     return ZoneModel.fit(served).assign(served)
 
 

@@ -18,12 +18,18 @@ from cabtrace.functions.times import DAY_S, FIX_INTERVAL_S, duration_s, utc_time
 from cabtrace.operators.tracks import MIN_VALID_FIXES, with_ends
 from cabtrace.sources.scratch import materialize
 
+_AXES = ("east", "north")
+
 
 def _fit_weights(examples: DataFrame) -> tuple[float, ...]:
     """Coefficients for rows with an array of `features`, a `label` and a `weight`."""
     # A trace of ridge keeps the equations solvable where features are constant or collinear.
     regression = LinearRegression(
-        weightCol="weight", solver="normal", fitIntercept=False, regParam=1e-6, standardization=False
+        weightCol="weight",
+        solver="normal",
+        fitIntercept=False,
+        regParam=1e-6,
+        standardization=False,
     )
     model = regression.fit(examples.withColumn("features", array_to_vector("features")))
     return tuple(model.coefficients.toArray().tolist())
@@ -65,15 +71,16 @@ class DestinationModel:
         trips = materialize(trips, "destination-examples")
         if trips.isEmpty():
             return model
-        axes = "stack(2, east_features, east_to_go, north_features, north_to_go) AS (features, label)"
+        per_axis = F.expr("stack(2, east_features, east_to_go, north_features, north_to_go)")
         for _ in range(cls._REFITS):
-            error = F.hypot(*[model._to_go(axis) - F.col(f"{axis}_to_go") for axis in ("east", "north")])
-            examples = trips.select(F.expr(axes), (1_000 / (error + 100)).alias("weight"))
+            error = F.hypot(*[model._to_go(axis) - F.col(f"{axis}_to_go") for axis in _AXES])
+            weight = 1_000 / (error + 100)
+            examples = trips.select(per_axis.alias("features", "label"), weight.alias("weight"))
             model = cls(_fit_weights(examples), plane)
         return model
 
     def predict(self, trips: DataFrame) -> DataFrame:
-        """Add pred_lon and pred_lat to trips whose well-formed polyline has `SEEN_FIXES` or more."""
+        """Add pred_lon and pred_lat to trips with a readable polyline of `SEEN_FIXES` or more."""
         return self._with_features(trips).select(
             *trips.columns,
             self.plane.longitude(F.col("east") + self._to_go("east")).alias("pred_lon"),
@@ -85,7 +92,7 @@ class DestinationModel:
         return _weighted_sum(self.coefficients, features)
 
     def _with_features(self, trips: DataFrame) -> DataFrame:
-        """Add the last seen position and one feature array per axis; both share the coefficients."""
+        """Add the last seen position, and a feature array per axis for the shared coefficients."""
         seen = F.transform(
             polyline.parse(polyline.first_fixes(self.SEEN_FIXES)),
             lambda fix: F.struct(
@@ -93,15 +100,17 @@ class DestinationModel:
             ),
         )
 
+        def component(axis: str, idx: int | None, longest_m: int) -> str:
+            moved = {a: a if idx is None else f"({a} - seen[{idx}].{a})" for a in _AXES}
+            length = f"hypot({moved['east']}, {moved['north']})"
+            return f"{moved[axis]} / greatest({length}, {longest_m})"
+
         def features(axis: str) -> str:
-            vectors = []
-            for idx, longest in self._VECTORS:
-                moved = {a: a if idx is None else f"({a} - seen[{idx}].{a})" for a in ("east", "north")}
-                length = f"hypot({moved['east']}, {moved['north']})"
-                vectors.append(f"{moved[axis]} / greatest({length}, {longest})")
-            # The town is not round, so each axis has its own offset and pull to the centre.
-            own = [f"{term} * {int(axis == a)}" for a in ("east", "north") for term in ("1D", vectors[0])]
-            return f"array({', '.join([*own, *vectors[1:]])}) AS {axis}_features"
+            position, *movements = (component(axis, *vector) for vector in self._VECTORS)
+            # A town has a long and a short side, so each axis has its own offset and pull inwards.
+            own, other = ["1D", position], ["0D", "0D"]
+            by_axis = own + other if axis == "east" else other + own
+            return f"array({', '.join(by_axis + movements)}) AS {axis}_features"
 
         last = f"seen[{self.SEEN_FIXES - 1}]"
         return (

@@ -2,8 +2,8 @@
 
 The map is ruled with parallel *lines* across each of four directions of travel. A taxi that drives
 along a street crosses each line once, so along a line the crossings pile up where the streets are.
-Each pile is a *node*, nodes that line up form a *street*, and turns between streets are *junctions*.
-All learning happens on counts per stretch of line, a table that the map bounds.
+Each pile is a *node*, nodes that line up form a *street*, and turns between streets are
+*junctions*. All learning happens on counts per stretch of line, a table that the map bounds.
 """
 
 import math
@@ -40,8 +40,8 @@ _NORTH = f"line * {LINE_SPACING_M} * {_SIN} + across * {_COS}"
 def line_crossings(raw: DataFrame, plane: Plane = TOWN_PLANE) -> DataFrame:
     """Where each trip's steps cross the lines of their direction.
 
-    `progress` orders a trip's crossings, and `across` and `bin` are the place along the line. A step
-    is `straight` if the next one keeps its heading; the others may be cutting a corner.
+    `progress` orders a trip's crossings, and `across` and `bin` are the place along the line. A
+    step is `straight` if the next one keeps its heading; the others may be cutting a corner.
     """
     on_plane = F.transform("track", lambda fix: F.array(plane.east(fix[0]), plane.north(fix[1])))
     triples = F.arrays_zip(
@@ -97,11 +97,12 @@ class RoadNetwork:
     def fit(cls, crossings: DataFrame, min_passes: int, plane: Plane = TOWN_PLANE) -> "RoadNetwork":
         """Learn from `line_crossings`. A node needs `min_passes` of them from straight steps."""
         nodes = materialize(_piles(crossings.where("straight"), min_passes), "road-nodes")
-        # A street has about one node per line, so the map bounds this window.
+        # A street has at most one node per line, so the map bounds this window.
         street = Window.partitionBy("component")
         nodes = (
             nodes.join(connected_components(_segments(nodes)), "node")
-            .withColumns({"street_id": F.min("node").over(street), "size": F.count("*").over(street)})
+            .withColumn("street_id", F.min("node").over(street))
+            .withColumn("size", F.count("*").over(street))
             .where(f"size >= {_MIN_STREET_NODES}")
             .select(*_LINE, "bin", "across", "passes", "street_id")
         )
@@ -126,9 +127,8 @@ class RoadNetwork:
 
         A leg has the street_id and where the trip `entered` and `left` the street.
         """
-        catchments = self.nodes.selectExpr(
-            *_LINE, "street_id", f"explode(sequence(bin - {_CATCH_BINS}, bin + {_CATCH_BINS})) AS bin"
-        )
+        caught = f"explode(sequence(bin - {_CATCH_BINS}, bin + {_CATCH_BINS})) AS bin"
+        catchments = self.nodes.selectExpr(*_LINE, "street_id", caught)
         hit = f"(progress, street_id, {_EAST} AS east, {_NORTH} AS north)"
         legs = """
             transform(runs, run -> (
@@ -147,9 +147,11 @@ class RoadNetwork:
         )
 
     def junctions(self, matched: DataFrame, min_turns: int = 2) -> DataFrame:
-        """The graph's directed links: from_street, to_street, their `turns`, and where they meet."""
+        """The graph's directed links: from_street, to_street, their `turns` and their place."""
         turns = """
-            transform(slice(legs, 2, size(legs)), (leg, i) -> (legs[i].left AS a, leg.entered AS b))"""
+            transform(slice(legs, 2, size(legs)), (leg, i) -> (
+                legs[i].left AS a, leg.entered AS b
+            ))"""
         return (
             matched.selectExpr(f"inline({turns})")
             .where(f"hypot(a.east - b.east, a.north - b.north) <= {_MAX_TURN_M}")
@@ -174,7 +176,8 @@ class RoadNetwork:
 def _piles(crossings: DataFrame, min_passes: int) -> DataFrame:
     """The bins that, with their neighbours, hold more crossings than any other bin nearby."""
     along = Window.partitionBy(*_LINE).orderBy("bin")
-    beside, nearby = along.rangeBetween(-1, 1), along.rangeBetween(-2 * _CATCH_BINS, 2 * _CATCH_BINS)
+    beside = along.rangeBetween(-1, 1)
+    nearby = along.rangeBetween(-2 * _CATCH_BINS, 2 * _CATCH_BINS)
     height = F.struct("passes", "own", "bin")
     return (
         crossings.groupBy(*_LINE, "bin")
@@ -189,15 +192,21 @@ def _piles(crossings: DataFrame, min_passes: int) -> DataFrame:
 
 
 def _segments(nodes: DataFrame) -> DataFrame:
-    """Links (`a`, `b`) from each node to the best aligned node on the next line, or the one after."""
+    """Links (`a`, `b`) to the best aligned node on the next line, or else on the one after.
+
+    Where two nodes lead to the same one, the busier keeps the link. A street is thus a plain chain.
+    """
     reach = math.ceil(LINE_SPACING_M * math.tan(math.pi / 8) / BIN_M)
-    ahead = nodes.selectExpr(
-        "node AS a", "direction", "line AS from_line", "bin AS from_bin", "explode(array(1, 2)) AS gap"
-    ).selectExpr(
-        "*", "from_line + gap AS line", f"explode(sequence(from_bin - {reach}, from_bin + {reach})) AS bin"
+    ahead = (
+        nodes.withColumn("gap", F.expr("explode(array(1, 2))"))
+        .withColumn("aside", F.expr(f"explode(sequence(-{reach}, {reach}))"))
+        .withColumns({"line": F.expr("line + gap"), "bin": F.expr("bin + aside")})
+        .withColumnRenamed("node", "a")
     )
     return (
-        ahead.join(nodes, [*_LINE, "bin"])
-        .groupBy("a")
-        .agg(F.expr("min_by(node, (gap, abs(bin - from_bin), bin)) AS b"))
+        ahead.join(nodes.select(*_LINE, "bin", "node"), [*_LINE, "bin"])
+        .groupBy("a", "passes")
+        .agg(F.expr("min_by(node, (gap, abs(aside), aside)) AS b"))
+        .groupBy("b")
+        .agg(F.expr("max_by(a, (passes, a)) AS a"))
     )

@@ -29,7 +29,10 @@ _MIN_SPREAD = 0.05
 
 def route_shapes(raw: DataFrame, cells_per_degree: int = 256) -> DataFrame:
     """What the model needs of each valid trip: its lengths, duration and moves between cells."""
-    moves = "transform(slice(cells, 2, size(cells)), (cell, i) -> (cells[i] AS source, cell AS target))"
+    moves = """
+        transform(slice(cells, 2, size(cells)), (cell, i) -> (
+            cells[i] AS source, cell AS target
+        ))"""
     return (
         with_track(raw, MIN_VALID_FIXES)
         .withColumns(
@@ -80,7 +83,7 @@ class RouteModel:
 
 
 def score_unusual_routes(raw: DataFrame) -> DataFrame:
-    """Every valid trip with a `score`, its `unusual_rank` from 1, and the `reason` that weighs most.
+    """Every valid trip with a `score`, its `unusual_rank` from 1, and the main `reason`.
 
     Each of `SIGNS` is measured in spreads above the median of all trips. Both come from quartiles,
     so the outliers sought do not shift the yardstick. The score is the root of the summed squares;

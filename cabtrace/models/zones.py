@@ -29,15 +29,14 @@ class ZoneModel:
         """Learn `zones` centres, fewer only if there are fewer distinct pick-ups.
 
         The iterations run over weighted cells, whose number the map bounds, not over the trips. The
-        cells are summed exactly and sorted, so the centres don't depend on how the input is laid out.
+        cells are summed exactly and sorted, so the layout of the input cannot change the centres.
         """
+        mean = array_to_vector(F.array(_exact_mean("east"), _exact_mean("north")))
         cells = (
             _on_plane(pickups, plane)
-            .groupBy(F.expr(f"floor(east / {_CELL_M}) AS x"), F.expr(f"floor(north / {_CELL_M}) AS y"))
-            .agg(
-                F.count("*").alias("weight"),
-                array_to_vector(F.array(_exact_mean("east"), _exact_mean("north"))).alias("features"),
-            )
+            .selectExpr("*", f"floor(east / {_CELL_M}) AS x", f"floor(north / {_CELL_M}) AS y")
+            .groupBy("x", "y")
+            .agg(F.count("*").alias("weight"), mean.alias("features"))
             .repartition(_TRAINING_PARTITIONS, "x", "y")
             .sortWithinPartitions("x", "y")
             .persist()
@@ -47,7 +46,8 @@ class ZoneModel:
                 k_means = KMeans(k=zones, weightCol="weight", seed=1, tol=_CELL_M / 2, maxIter=30)
                 centres = k_means.fit(cells).clusterCenters()
             else:
-                centres = [row.features for row in top_k(cells, ["-weight", "x", "y"], zones).collect()]
+                heaviest = top_k(cells, ["-weight", "x", "y"], zones)
+                centres = [row.features for row in heaviest.collect()]
         finally:
             cells.unpersist()
         model = cls(tuple(sorted((float(east), float(north)) for east, north in centres)), plane)
@@ -88,7 +88,7 @@ class ZoneModel:
 
 
 def in_service_area(pickups: DataFrame, radius_m: float, plane: Plane = TOWN_PLANE) -> DataFrame:
-    """The pick-ups at most `radius_m` from the origin of the map; the rest are faulty coordinates."""
+    """The pick-ups at most `radius_m` from the map's origin; the rest are faulty coordinates."""
     return pickups.where(F.hypot(plane.east("longitude"), plane.north("latitude")) <= radius_m)
 
 

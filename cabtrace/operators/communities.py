@@ -7,7 +7,6 @@ modularity, then shrinks each community to a node and starts over on that smalle
 
 import math
 from collections import defaultdict
-from functools import partial
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -85,22 +84,26 @@ def _improve(graph: DataFrame) -> DataFrame | None:
 
 def _sweep(graph: DataFrame, placed: DataFrame, total: int, blocks: int, seed: int) -> DataFrame:
     """New labels, given each `node` with its `community` and that community's `volume`."""
+
+    def move_nodes(links: pd.DataFrame) -> pd.DataFrame:
+        return _move_nodes(links, total)
+
     labels = (
         graph.join(placed, "node")
         .join(placed.toDF("other", "other_community", "other_volume"), "other")
         .groupBy(F.expr(f"pmod(xxhash64(node, {seed}), {blocks})"))
-        .applyInPandas(partial(_move_nodes, total), "node long, strength long, community long")
+        .applyInPandas(move_nodes, "node bigint, strength bigint, community bigint")
     )
     return materialize(labels, "community-labels")
 
 
-def _move_nodes(total: int, links: pd.DataFrame) -> pd.DataFrame:
+def _move_nodes(links: pd.DataFrame, total: int) -> pd.DataFrame:
     """Move one block's nodes, one at a time, until none can raise the modularity."""
     community, volume = {}, {}
     strength, neighbours = defaultdict(int), defaultdict(list)
     for link in links.itertuples():
-        community[link.node], volume[link.community] = link.community, link.volume
-        community[link.other], volume[link.other_community] = link.other_community, link.other_volume
+        community |= {link.node: link.community, link.other: link.other_community}
+        volume |= {link.community: link.volume, link.other_community: link.other_volume}
         strength[link.node] += link.weight
         if link.other != link.node:
             neighbours[link.node].append((link.other, link.weight))

@@ -30,11 +30,11 @@ def _label(links: DataFrame, within: list[str], depth: int) -> DataFrame:
     schema = links.selectExpr(*within, "a AS node", "a AS root").schema
     chunk_rows = 5 * max_rows_per_key(links.sparkSession)
     merge = partial(_merge_in_chunks, within=within, chunk_rows=chunk_rows, seed=depth)
+    # Sorted links fall into the same chunks when a lost task is run again.
+    merged_locally = links.sortWithinPartitions(links.columns).mapInPandas(merge, schema)
     # A node has at most one row per chunk here, however many links it has.
     lowest_root = F.min("root").over(Window.partitionBy(*within, "node"))
-    roots = materialize(
-        links.mapInPandas(merge, schema).withColumn("component", lowest_root), "component-roots"
-    )
+    roots = materialize(merged_locally.withColumn("component", lowest_root), "component-roots")
     labels = roots.select(*within, "node", "component").distinct()
     disputed = roots.where("root != component").selectExpr(*within, "root AS a", "component AS b")
     if disputed.isEmpty():
@@ -64,7 +64,8 @@ def _merge(links: pd.DataFrame, within: list[str], seed: int) -> pd.DataFrame:
     ends = pd.concat([links[within].assign(node=links[end]) for end in "ab"], ignore_index=True)
     # Roots are picked in a new pseudo-random order at each depth. Picking the lowest id would
     # shorten a chain of consecutive ids by only one node at a time.
-    ends["order"] = pd.util.hash_array(pd.util.hash_array(ends["node"].to_numpy()) ^ np.uint64(seed))
+    hashed = pd.util.hash_array(ends["node"].to_numpy())
+    ends["order"] = pd.util.hash_array(hashed ^ np.uint64(seed))
     places = ends.groupby(["order", *within, "node"]).ngroup().to_numpy()
     nodes = ends.iloc[np.unique(places, return_index=True)[1]].drop(columns="order")
 

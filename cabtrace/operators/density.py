@@ -106,7 +106,8 @@ class _Grid:
         for axis in _AXES:
             lowest = f"floor(({axis}_min - {self.reach}D) / {self.top_width}D)"
             highest = f"floor(({axis}_max + {self.reach}D) / {self.top_width}D)"
-            around = around.selectExpr("*", f"explode(sequence({lowest}, {highest})) AS near_{axis}")
+            numbers = F.expr(f"sequence({lowest}, {highest})")
+            around = around.withColumn(f"near_{axis}", F.explode(numbers))
         adjacent = F.expr("b.top = xxhash64(near_x, near_y, near_z)")
         return around.join(cubes.alias("b"), adjacent).selectExpr("*", "0L AS known")
 

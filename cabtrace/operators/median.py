@@ -2,7 +2,7 @@
 
 Spark's `median` holds a group's distinct values in one task's memory. Where a group is too large
 for that, histograms first narrow down the range that holds its middle. They are plain counts, so
-each task sums its own rows before the shuffle, and only the few values left in the range are sorted.
+each task sums its own rows before the shuffle. Only the few values left in the range are sorted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -39,7 +39,7 @@ def group_medians(rows: DataFrame, by: Sequence[str], medians: Mapping[str, str]
 
 
 def _by_narrowing(rows: DataFrame, by: list[str], hot: list[int]) -> DataFrame:
-    """Each group's middle lies among the `inside` values from `low` to `high`; `below` are lower."""
+    """A group's middle is among the `inside` values from `low` to `high`; `below` lie lower."""
 
     def values_inside(ranges: DataFrame) -> DataFrame:
         placed = lookup_join(rows, ranges.where("low < high"), by, ["value"], hot=hot)
@@ -52,7 +52,8 @@ def _by_narrowing(rows: DataFrame, by: list[str], hot: list[int]) -> DataFrame:
     while not ranges.where(too_wide).isEmpty():
         bins = (
             values_inside(ranges)
-            .groupBy(*by, "total", "below", F.expr(f"floor((value - low) / (high - low) * {_BINS})"))
+            .withColumn("bin", F.expr(f"floor((value - low) / (high - low) * {_BINS})"))
+            .groupBy(*by, "total", "below", "bin")
             .agg(*map(F.expr, summary))
         )
         narrower = _middle_bins(bins, by).unionByName(ranges.where("low = high"))

@@ -12,7 +12,7 @@ _RESCALED_CHECKPOINTS = 12
 
 
 def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """`node`, `departures`, `arrivals` and `score` for distinct links (`source`, `target`, `weight`).
+    """Each `node`'s departures, arrivals and score, for distinct links (source, target, weight).
 
     The score is the long-run share of time that a walker spends at the node, who follows a link
     with probability `damping` and otherwise, or at a dead end, jumps to any node.
@@ -83,6 +83,8 @@ def _equation_terms(links: DataFrame, nodes: DataFrame, damping: float) -> DataF
     incoming = (
         passed.where("source != target")
         .join(own.select("target", "constant"), "target")
-        .selectExpr("source", "target", "0D AS constant", "share * constant AS factor", "0D AS leak")
+        .selectExpr(
+            "source", "target", "0D AS constant", "share * constant AS factor", "0D AS leak"
+        )
     )
     return own.unionByName(incoming)

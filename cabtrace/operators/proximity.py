@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabtrace.functions.columns import Value, column
 from cabtrace.functions.geo import EARTH_RADIUS_M, haversine_m, space_position
-from cabtrace.operators.skew import weighted_sample
+from cabtrace.operators.skew import lookup_join, weighted_sample
 from cabtrace.session import max_rows_per_key
 from cabtrace.sources.scratch import materialize
 
@@ -173,9 +173,9 @@ def nearest_join(spots: DataFrame, spot_id: str, targets: DataFrame, target_id:
         .agg(*[F.min_by(name, target_id).alias(f"_{name}") for name in place])
     )
     bound = F.min(haversine_m("_longitude", "_latitude", *place)) + _SLACK_M
+    in_cubes = _at_levels(spots.select(spot_id, *place), levels)
     searches = (
-        _at_levels(spots.select(spot_id, *place), levels)
-        .join(witnesses, ["_level", "_cell"])
+        lookup_join(in_cubes, witnesses, ["_level", "_cell"], [spot_id])
         .groupBy(spot_id)
         .agg(*[F.first(name).alias(name) for name in place], bound.alias("radius_m"))
     )

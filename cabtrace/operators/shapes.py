@@ -14,7 +14,7 @@ _PAIRS_AT_ONCE = 1_000_000
 
 
 def _unpack(tracks: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """All fixes of flattened tracks as rows of (longitude, latitude), and where each track begins."""
+    """The fixes of flattened tracks as (longitude, latitude) rows, and where each track begins."""
     offsets = tracks.offsets.to_numpy()
     return tracks.flatten().to_numpy().reshape(-1, 2), (offsets - offsets[0]) // 2
 
@@ -67,7 +67,7 @@ def _unit_vectors(fixes: np.ndarray) -> np.ndarray:
 
 
 def hausdorff_m(track: Column | str, example: Sequence[Sequence[float]]) -> Column:
-    """The largest distance from a fix of a non-empty track or the example to the other's nearest."""
+    """The furthest that a fix of a non-empty track, or of the example, is from the other."""
     model = _unit_vectors(np.unique(np.array(example, dtype=float), axis=0))
     # Measured from a fix of the example, squared chords keep their precision over short distances.
     origin = model[0].copy()

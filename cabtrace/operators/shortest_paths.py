@@ -19,8 +19,8 @@ from cabtrace.sources.scratch import materialize
 def least_costs(links: DataFrame, origins: DataFrame, tile_cells: int = 32) -> DataFrame:
     """`cell` and `cost` for every cell that can be reached from one of the `origins`' cells.
 
-    `links` has a `source` and a `target` cell id and a `cost` that is not negative. A task holds the
-    links that leave `tile_cells` × `tile_cells` cells.
+    `links` has a `source` and a `target` cell id and a `cost` that is not negative. A task holds
+    the links that leave `tile_cells` × `tile_cells` cells.
     """
 
     def tile(cell: str) -> Column:
@@ -41,7 +41,7 @@ def least_costs(links: DataFrame, origins: DataFrame, tile_cells: int = 32) -> D
         best = materialize(
             best.unionByName(reached)
             .groupBy("cell")
-            .agg(F.expr("min(cost) AS cost"), F.expr("min_by(spread, (cost, NOT spread)) AS spread")),
+            .agg(F.min("cost").alias("cost"), F.expr("min_by(spread, (cost, NOT spread)) spread")),
             "least-costs",
         )
     return best.select("cell", "cost")

@@ -86,8 +86,9 @@ def dataset_extent(store: Store) -> DataFrame:
 def id_range_progress(store: Store, range_size: int = 10_000) -> DataFrame:
     """What the store holds per range of trip ids. Many trips without a path mark a stopped load."""
     lowest = store.trips.selectExpr("min(trip_id)").scalar()
+    range_lo = F.col("trip_id") - (F.col("trip_id") - lowest) % range_size
     return (
-        store.trips.withColumn("range_lo", F.col("trip_id") - (F.col("trip_id") - lowest) % range_size)
+        store.trips.withColumn("range_lo", range_lo)
         .join(store.path_bounds(), "trip_id", "left")
         .groupBy("range_lo")
         .agg(

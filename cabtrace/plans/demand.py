@@ -20,7 +20,7 @@ LOCAL_ZONE = "Europe/Lisbon"
 
 
 def local_calendar(raw: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
-    """Each start on the clocks of `zone`. The offset tells the two passes of a repeated hour apart."""
+    """Each start on the clocks of `zone`. The offset tells the passes of a repeated hour apart."""
     return raw.withColumn("local_start", wall_clock("start_epoch", zone)).select(
         "record_no",
         "local_start",
@@ -33,7 +33,7 @@ def local_calendar(raw: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
 
 
 def demand_cube(store: Store) -> DataFrame:
-    """Trips and active taxis by month, weekday (1 is Monday) and call type; subtotals read 'all'."""
+    """Trips and active taxis by month, weekday (1 is Monday) and call type, with 'all' totals."""
     labels = {
         "start_month": month_label("start_time"),
         "start_weekday": F.expr("string(weekday(start_time) + 1)"),
@@ -73,7 +73,8 @@ def caller_retention(store: Store, raw: DataFrame) -> DataFrame:
     months_later = "(year(month) - year(cohort)) * 12 + month(month) - month(cohort)"
     cohorts = (
         monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("caller_id")))
-        .groupBy(month_label("cohort").alias("cohort_month"), F.expr(f"{months_later} AS months_later"))
+        .withColumns({"cohort_month": month_label("cohort"), "months_later": F.expr(months_later)})
+        .groupBy("cohort_month", "months_later")
         .agg(F.expr("sum(calls) AS calls"), F.expr("count(*) AS active_callers"))
     )
     # Every caller is active in the cohort's own month, so that month has the most.

@@ -1,6 +1,6 @@
 """Taxis that came close to each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrace.functions.geo import haversine_m
@@ -16,8 +16,9 @@ MEETING_RADIUS_M = 5.0
 MEETING_WITHIN_S = 5
 
 
-def _distinct_taxi_pairs(pairs: DataFrame, *also) -> DataFrame:
-    return pairs.select(*also, F.expr("a.taxi_id AS taxi_a"), F.expr("b.taxi_id AS taxi_b")).distinct()
+def _distinct_taxi_pairs(pairs: DataFrame, *also: Column) -> DataFrame:
+    taxis = [F.col(f"{side}.taxi_id").alias(f"taxi_{side}") for side in "ab"]
+    return pairs.select(*also, *taxis).distinct()
 
 
 def close_pairs_by_start(
@@ -44,13 +45,26 @@ def close_pairs_by_start(
     return _distinct_taxi_pairs(grid_join(seen, seen, [*axes, Axis(F.col("bucket"), 0, 1)], close))
 
 
-def _meetings(store: Store, radius_m: float, within_s: int) -> DataFrame:
+def _meetings(store: Store, radius_m: float, within_s: int, *keep: str) -> DataFrame:
     """The pairs of fixes `a` and `b` in which a taxi meets one with a higher id."""
-    seen = store.fixes().select("taxi_id", "fix_epoch", "longitude", "latitude")
+    seen = store.fixes().select("taxi_id", "fix_epoch", "longitude", "latitude", *keep)
     seen = materialize(seen, "sightings")
     return proximity_join(seen, seen, radius_m, within_s, "a.taxi_id < b.taxi_id")
 
 
+def close_fixes(
+    store: Store, radius_m: float = MEETING_RADIUS_M, within_s: int = MEETING_WITHIN_S
+) -> DataFrame:
+    """The evidence behind `taxi_encounters`: each close pair of fixes, and how close it is."""
+    return _meetings(store, radius_m, within_s, "trip_id", "idx").select(
+        *[F.col(f"{side}.taxi_id").alias(f"taxi_{side}") for side in "ab"],
+        *[F.col(f"{side}.trip_id").alias(f"trip_{side}") for side in "ab"],
+        *[F.col(f"{side}.idx").alias(f"idx_{side}") for side in "ab"],
+        F.expr("abs(a.fix_epoch - b.fix_epoch) AS apart_s"),
+        haversine_m("a.longitude", "a.latitude", "b.longitude", "b.latitude").alias("distance_m"),
+    )
+
+
 def taxi_encounters(
     store: Store, radius_m: float = MEETING_RADIUS_M, within_s: int = MEETING_WITHIN_S
 ) -> DataFrame:
@@ -117,14 +131,16 @@ def convoy_trips(
         .repartition(*pair)
         .distinct()
     )
-    ends = [pick(name, "idx") for pick in (F.min_by, F.max_by) for name in ("longitude", "latitude")]
+    start = F.min_by("longitude", "idx"), F.min_by("latitude", "idx")
+    end = F.max_by("longitude", "idx"), F.max_by("latitude", "idx")
+    is_convoy = (F.count("*") >= min_fixes) & (haversine_m(*start, *end) >= min_distance_m)
     return (
         with_run(accompanied, pair)
         .groupBy(*pair, "taxi_a", "taxi_b", "run")
         .agg(
             F.expr("min(idx) AS first_idx"),
             F.expr("max(idx) AS last_idx"),
-            ((F.count("*") >= min_fixes) & (haversine_m(*ends) >= min_distance_m)).alias("is_convoy"),
+            is_convoy.alias("is_convoy"),
         )
         .where("is_convoy")
         .select(*pair, "first_idx", "last_idx", "taxi_a", "taxi_b")

@@ -59,7 +59,11 @@ def landmark_visits(store: Store, landmarks: DataFrame) -> DataFrame:
         .groupBy(*trip_at_landmark, "run")
         .agg(F.expr("count(*) AS fixes"))
         .groupBy(trip_at_landmark)
-        .agg(F.expr("sum(fixes) AS fixes"), F.expr("count(*) AS visits"), F.expr("max(fixes) AS most"))
+        .agg(
+            F.expr("sum(fixes) AS fixes"),
+            F.expr("count(*) AS visits"),
+            F.expr("max(fixes) AS most"),
+        )
     )
     visited = (
         per_trip.join(store.trips, "trip_id")

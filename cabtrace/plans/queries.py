@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabtrace.operators import tracks as track_views
 from cabtrace.plans import (
     audit,
     demand,
@@ -70,6 +71,11 @@ def empty_running(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.empty_running(_raw(spark, data_dir))
 
 
+def shared_taxi_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence, per taxi id, that several vehicles use it."""
+    return schedule.shared_taxi_ids(_raw(spark, data_dir))
+
+
 def fixes_in_box(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fixes in the blocks around the central landmark."""
     return extracts.fixes_in_box(Store(spark, data_dir))
@@ -101,6 +107,11 @@ def attach_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.attach_origins(store.trips)
 
 
+def path_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of path rows of each trip id, with the idx and point of the first and last."""
+    return Store(spark, data_dir).path_bounds()
+
+
 def trip_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored trip's fix count, index bounds, and first and last coordinate."""
     return extracts.trip_endpoints(Store(spark, data_dir))
@@ -143,6 +154,11 @@ def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.pickup_hotspots(_raw(spark, data_dir))
 
 
+def proximity_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pair of fixes of different taxis within 5 m and 5 seconds of each other."""
+    return encounters.close_fixes(Store(spark, data_dir))
+
+
 def encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taxis that chains of close encounters linked on one day."""
     return encounters.encounter_groups(Store(spark, data_dir))
@@ -228,6 +244,11 @@ def caller_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.caller_retention(Store(spark, data_dir), _raw(spark, data_dir))
 
 
+def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered records that have a readable track of at least three fixes."""
+    return track_views.valid_trips(_raw(spark, data_dir))
+
+
 def parse_polylines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record's parsed track, its fix count and its ends."""
     return tracks.parse_polylines(read_for_parsing(spark, data_dir))
@@ -238,6 +259,11 @@ def explode_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.explode_fixes(read_for_parsing(spark, data_dir))
 
 
+def quantize_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered fix with its coordinate rounded to seven decimals."""
+    return tracks.quantize_coordinates(read_for_parsing(spark, data_dir))
+
+
 def trip_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered trip's duration, end time, straight distance and driven distance."""
     return tracks.trip_metrics(read_for_parsing(spark, data_dir))
@@ -260,6 +286,11 @@ def fill_trajectory_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracks.fill_trajectory_gaps(_raw(spark, data_dir))
 
 
+def missing_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the missing-data flag agrees with the holes in the tracks."""
+    return tracks.missing_flag_audit(read_for_parsing(spark, data_dir))
+
+
 def trip_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and for how long taxis stood still during trips."""
     return tracks.trip_stops(read_for_parsing(spark, data_dir))

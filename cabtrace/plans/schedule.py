@@ -11,6 +11,7 @@ from cabtrace.functions.columns import rounded_ratio
 from cabtrace.functions.geo import haversine_m
 from cabtrace.functions.times import (
     DAY_S,
+    FIX_INTERVAL_S,
     HOUR_S,
     duration_s,
     plus_seconds,
@@ -20,7 +21,7 @@ from cabtrace.functions.times import (
 )
 from cabtrace.operators.ordered import with_next
 from cabtrace.operators.relational import top_k
-from cabtrace.operators.tracks import straight_m, with_ends
+from cabtrace.operators.tracks import MAX_STEP_M, straight_m, with_ends
 from cabtrace.sources.scratch import materialize
 from cabtrace.store import Store
 
@@ -89,7 +90,7 @@ def _trip_pieces(store: Store, period_s: int) -> DataFrame:
 
 
 def taxi_daily_utilisation(store: Store) -> DataFrame:
-    """The seconds that each taxi was occupied per day and over seven days, overlaps counted once."""
+    """The seconds each taxi was occupied per day and over seven days, overlaps counted once."""
     # One row per starting second, so a taxi's day has at most 86,400 of them.
     starts = (
         _trip_pieces(store, DAY_S)
@@ -120,7 +121,7 @@ def taxi_daily_utilisation(store: Store) -> DataFrame:
 
 
 def taxi_shifts(store: Store, break_s: int = 4 * HOUR_S) -> DataFrame:
-    """Each taxi's shifts. One begins with a trip that starts over `break_s` after all earlier ends."""
+    """Each taxi's shifts. A trip opens one if it starts over `break_s` after all earlier ends."""
     # Trips that start within one slot of `break_s` are always in the same shift.
     slots = (
         store.trip_spans()
@@ -194,23 +195,52 @@ def fleet_snapshots(store: Store, max_age_hours: int = 2) -> DataFrame:
     )
 
 
-def empty_running(raw: DataFrame, max_wait_s: int = HOUR_S) -> DataFrame:
-    """Per taxi: the km from drop-offs to next pick-ups within `max_wait_s`, and its hired km."""
+def _transfers(raw: DataFrame) -> DataFrame:
+    """Each trip with a fix, with wait_s and transfer_m from its end to the taxi's next start."""
     order = ["start_epoch", "record_no"]
     trips = with_ends(raw, min_fixes=1).select(
         "taxi_id", *order, "n_fixes", "start_lon", "start_lat", "end_lon", "end_lat"
     )
-    linked = with_next(
-        materialize(trips, "trip-ends"), ["taxi_id"], order, ["start_epoch", "start_lon", "start_lat"]
+    next_start = ["start_epoch", "start_lon", "start_lat"]
+    return with_next(materialize(trips, "trip-ends"), ["taxi_id"], order, next_start).withColumns(
+        {
+            "wait_s": F.expr("next.start_epoch - start_epoch") - duration_s(),
+            "transfer_m": haversine_m("end_lon", "end_lat", "next.start_lon", "next.start_lat"),
+        }
     )
-    wait_s = F.expr("next.start_epoch - start_epoch") - duration_s()
-    transfer_m = haversine_m("end_lon", "end_lat", "next.start_lon", "next.start_lat")
+
+
+def empty_running(raw: DataFrame, max_wait_s: int = HOUR_S) -> DataFrame:
+    """Per taxi: the km from drop-offs to next pick-ups within `max_wait_s`, and its hired km."""
+    empty_m = F.when(F.col("wait_s").between(0, max_wait_s), F.col("transfer_m"))
     return (
-        linked.withColumn("transfer_m", F.when(wait_s.between(0, max_wait_s), transfer_m))
+        _transfers(raw)
+        .withColumn("empty_m", empty_m)
         .groupBy("taxi_id")
         .agg(
-            F.expr("count(transfer_m) AS transfers"),
-            F.expr("coalesce(sum(transfer_m), 0) / 1000 AS empty_km"),
+            F.expr("count(empty_m) AS transfers"),
+            F.expr("coalesce(sum(empty_m), 0) / 1000 AS empty_km"),
             (F.sum(straight_m()) / 1000).alias("hired_km"),
         )
     )
+
+
+def shared_taxi_ids(raw: DataFrame) -> DataFrame:
+    """Per taxi id, the evidence that several vehicles use it, which would spoil its idle times.
+
+    An overlap is a trip that starts before the last one has ended; a resent record does that too.
+    A conflict is a start that no single vehicle could have reached from the last start in time.
+    """
+    moved_m = haversine_m("start_lon", "start_lat", "next.start_lon", "next.start_lat")
+    steps = F.expr(f"(next.start_epoch - start_epoch) / {FIX_INTERVAL_S} + 1")
+    return (
+        _transfers(raw)
+        .withColumn("conflict", moved_m > steps * MAX_STEP_M)
+        .groupBy("taxi_id")
+        .agg(
+            F.expr("count(*) AS trips"),
+            F.expr("count_if(wait_s < 0) AS overlapping"),
+            F.expr("count_if(conflict) AS conflicts"),
+            F.expr("count_if(conflict) / count(*) AS conflict_share"),
+        )
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrace.functions import polyline
-from cabtrace.functions.geo import Place, box_around, enclosing_box, haversine_m
+from cabtrace.functions.geo import GLOBE, Place, box_around, enclosing_box, haversine_m
 from cabtrace.operators.ordered import with_next
 from cabtrace.operators.relational import spread, top_k
 from cabtrace.operators.shapes import hausdorff_m
@@ -23,7 +23,7 @@ _BITS_PER_HASH = 8
 def similar_trip_search(
     raw: DataFrame, example_record_no: int | None = None, k: int = 20, min_example_fixes: int = 20
 ) -> DataFrame:
-    """The `k` trips nearest to an example by Hausdorff distance in whole metres. The search is exact.
+    """Exactly the `k` trips nearest to an example, by Hausdorff distance in whole metres.
 
     The example is by default the first trip with `min_example_fixes` fixes. Trips whose ends lie
     near its ends are measured first; the k-th best of them is a distance that no match exceeds. A
@@ -53,7 +53,8 @@ def similar_trip_search(
         candidates = candidates.where(_ends_within_reach(track, seeds[-1].hausdorff_m + 1))
     return (
         nearest(candidates)
-        .selectExpr("posexplode(array_sort(collect_list((hausdorff_m, record_no)))) AS (place, match)")
+        .agg(F.expr("array_sort(collect_list((hausdorff_m, record_no))) AS matches"))
+        .selectExpr("posexplode(matches) AS (place, match)")
         .selectExpr(
             "match.record_no",
             "place + 1 AS match_rank",
@@ -75,8 +76,12 @@ def _ends_apart_m(first: list[float], last: list[float]) -> Column:
 def _ends_within_reach(track: list[list[float]], reach_m: float) -> Column:
     """False only for trips with an end that is over `reach_m` from every fix of `track`."""
     box = enclosing_box([box_around(Place(*fix), reach_m) for fix in track])
-    off_the_map = F.expr("abs(start_lon) > 180 OR abs(start_lat) > 90 OR abs(end_lon) > 180 OR abs(end_lat) > 90")
-    return (box.contains("start_lon", "start_lat") & box.contains("end_lon", "end_lat")) | off_the_map
+
+    def may_be_near(longitude: str, latitude: str) -> Column:
+        # A coordinate out of range wraps around the globe, so no box can rule it out.
+        return box.contains(longitude, latitude) | ~GLOBE.contains(longitude, latitude)
+
+    return may_be_near("start_lon", "start_lat") & may_be_near("end_lon", "end_lat")
 
 
 def approx_similar_routes(
@@ -84,7 +89,7 @@ def approx_similar_routes(
     cells_per_degree: int = 256,
     min_cells: int = 5,
     min_similarity: float = 0.6,
-    orderings: int = 16,
+    orderings: int = 10,
 ) -> DataFrame:
     """For every trip, a trip with another original id whose set of cells is nearly the same.
 

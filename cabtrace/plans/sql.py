@@ -50,7 +50,8 @@ marked AS (
     FROM spans
 ),
 numbered AS (
-    SELECT *, sum(opens::INT) OVER (PARTITION BY taxi_id ORDER BY began, trip_id) AS shift FROM marked
+    SELECT *, sum(opens::INT) OVER (PARTITION BY taxi_id ORDER BY began, trip_id) AS shift
+    FROM marked
 )
 SELECT taxi_id, shift::BIGINT AS shift_no, {utc("min(began)")} AS shift_start,
        {utc("max(done)")} AS shift_end, count(*) AS trips, sum(done - began)::BIGINT AS trip_s
@@ -65,7 +66,9 @@ FROM counted GROUP BY 1"""
 
 FLEET_SNAPSHOTS = f"""
 WITH {STORE},
-offered AS (SELECT *, (floor(fix_epoch / 3600)::BIGINT + unnest(range(3))) * 3600 AS shot FROM fixes)
+offered AS (
+    SELECT *, (floor(fix_epoch / 3600)::BIGINT + unnest(range(3))) * 3600 AS shot FROM fixes
+)
 SELECT taxi_id, {utc("shot")} AS snapshot_time, trip_id, longitude, latitude,
        shot - fix_epoch AS age_s
 FROM offered WHERE age_s BETWEEN 0 AND 7199
@@ -84,6 +87,19 @@ SELECT taxi_id, count(*) FILTER (transfer) AS transfers,
        sum({END_TO_END_M}) / 1000 AS hired_km
 FROM linked GROUP BY 1"""
 
+SHARED_TAXI_IDS = f"""
+WITH {DELIVERY},
+linked AS (
+    SELECT *, lead(start_lon) OVER w AS next_lon, lead(start_lat) OVER w AS next_lat,
+           lead(start_epoch) OVER w - start_epoch AS elapsed
+    FROM records WHERE n > 0 WINDOW w AS (PARTITION BY taxi_id ORDER BY start_epoch, record_no)
+)
+SELECT taxi_id, count(*) AS trips, count(*) FILTER (elapsed < duration_s) AS overlapping,
+       count(*) FILTER ({metres("start_lon", "start_lat", "next_lon", "next_lat")}
+                        > 50 * (elapsed + 15)) AS conflicts,
+       conflicts / count(*) AS conflict_share
+FROM linked GROUP BY 1"""
+
 FIXES_IN_BOX = f"""
 WITH {STORE}
 SELECT trip_id, idx, taxi_id, longitude, latitude FROM fixes
@@ -104,11 +120,20 @@ FIXES_IN_PERIOD = f"{STORED_FIXES} WHERE strftime(start_time, '%Y-%m') = '2022-1
 
 TRIPS_WITH_ORIGINS = f"WITH {STORE} SELECT * EXCLUDE (call_type) FROM typed_trips"
 
+PATH_BOUNDS = """
+SELECT trip_id, count(*) AS n_fixes, min(idx) AS first_idx, max(idx) AS last_idx,
+       first(point_id ORDER BY idx) AS first_point, last(point_id ORDER BY idx) AS last_point
+FROM trip_paths GROUP BY 1"""
+
 TRIP_ENDPOINTS = f"WITH {STORE} SELECT * FROM ends"
 
 _RULES = [
     *(
-        (table, "not_null", f"count(*) FILTER ({' IS NULL OR '.join(SCHEMAS[table].names)} IS NULL)")
+        (
+            table,
+            "not_null",
+            f"count(*) FILTER ({' IS NULL OR '.join(SCHEMAS[table].names)} IS NULL)",
+        )
         for table in STORE_KEYS
     ),
     *(
@@ -117,7 +142,11 @@ _RULES = [
     ),
     ("gps_points", "unique_coordinate", "count(*) - count(DISTINCT row(latitude, longitude))"),
     *(
-        (table, "trip_exists", "count(*) - count(*) FILTER (trip_id IN (SELECT trip_id FROM trips))")
+        (
+            table,
+            "trip_exists",
+            "count(*) - count(*) FILTER (trip_id IN (SELECT trip_id FROM trips))",
+        )
         for table in ("trip_paths", "origin_calls", "origin_stands")
     ),
     (
@@ -141,7 +170,8 @@ FROM trips"""
 ID_RANGE_PROGRESS = f"""
 WITH {STORE},
 placed AS (
-    SELECT *, min(trip_id) OVER () AS lowest, lowest + (trip_id - lowest) // 10000 * 10000 AS range_lo
+    SELECT *, min(trip_id) OVER () AS lowest,
+           lowest + (trip_id - lowest) // 10000 * 10000 AS range_lo
     FROM trips JOIN bounds USING (trip_id)
 )
 SELECT range_lo, range_lo + 9999 AS range_hi,
@@ -208,6 +238,13 @@ SELECT hotspot_id, count(*) AS pickups, count(DISTINCT taxi_id) AS taxis,
 FROM (SELECT node AS record_no, min(label) AS hotspot_id FROM reach GROUP BY 1)
 JOIN pickups USING (record_no) GROUP BY 1"""
 
+CLOSE_FIXES = f"""
+WITH {STORE}
+SELECT a.taxi_id AS taxi_a, b.taxi_id AS taxi_b, a.trip_id AS trip_a, b.trip_id AS trip_b,
+       a.idx AS idx_a, b.idx AS idx_b, abs(a.fix_epoch - b.fix_epoch) AS apart_s,
+       {apart("a", "b")} AS distance_m
+FROM {fixes_within("fixes", 5, 5)} WHERE a.taxi_id < b.taxi_id"""
+
 ENCOUNTER_GROUPS = f"""
 WITH RECURSIVE {STORE},
 met AS (
@@ -258,7 +295,8 @@ FROM raw_trips GROUP BY 1"""
 DAY_TYPE_COUNTS = "SELECT day_type, count(*) AS trips FROM raw_trips GROUP BY 1"
 
 HOLIDAY_COUNTS = f"""
-SELECT {on_holiday(utc("start_epoch"))} AS is_holiday, count(*) AS trips FROM raw_trips GROUP BY 1"""
+SELECT {on_holiday(utc("start_epoch"))} AS is_holiday, count(*) AS trips
+FROM raw_trips GROUP BY 1"""
 
 FREQUENT_CALLERS = """
 SELECT origin_call AS caller_id, count(origin_call) AS trips
@@ -343,6 +381,10 @@ SELECT cohort_month, date_diff('month', joined, start_time)::INT AS months_later
        active_callers / cohort_size AS retention
 FROM calls JOIN callers USING (caller_id) GROUP BY 1, 2, cohort_size"""
 
+VALID_TRIPS = f"""
+WITH {DELIVERY}
+SELECT * FROM raw_trips WHERE record_no IN (SELECT record_no FROM records WHERE n >= 3)"""
+
 PARSED_POLYLINES = f"""
 WITH {DELIVERY}
 SELECT record_no, n AS n_fixes, start_lon, start_lat, end_lon, end_lat,
@@ -354,14 +396,19 @@ WITH {DELIVERY}
 SELECT record_no, idx, taxi_id, {utc("fix_epoch")} AS fix_time, longitude, latitude
 FROM record_fixes"""
 
+ROUNDED_FIXES = f"""
+WITH {DELIVERY}
+SELECT record_no, idx, longitude::VARCHAR::DECIMAL(10, 7) AS longitude,
+       latitude::VARCHAR::DECIMAL(10, 7) AS latitude
+FROM record_fixes"""
+
 TRIP_METRICS = f"""
 WITH {DELIVERY}
 SELECT record_no, n AS n_fixes, duration_s, start_time,
        {utc("start_epoch + duration_s")} AS end_time, {END_TO_END_M} AS distance_m, route_m
 FROM records LEFT JOIN routes USING (record_no)"""
 
-GPS_SPIKES = f"""
-WITH {DELIVERY},
+_SPIKES = f"""
 spikes AS (
     SELECT b.record_no, b.idx
     FROM steps a JOIN steps b ON b.record_no = a.record_no AND b.idx = a.idx + 1
@@ -372,7 +419,21 @@ kept AS (
     SELECT *, lead(longitude) OVER w AS next_lon, lead(latitude) OVER w AS next_lat
     FROM record_fixes ANTI JOIN spikes USING (record_no, idx)
     WINDOW w AS (PARTITION BY record_no ORDER BY idx)
+)"""
+
+HOLES_BY_FLAG = f"""
+WITH {DELIVERY}, {_SPIKES},
+holes AS (
+    SELECT record_no, {metres("longitude", "latitude", "next_lon", "next_lat")} AS hole_m
+    FROM kept WHERE hole_m > 500 AND hole_m <= 20000
 )
+SELECT missing_data, count(DISTINCT record_no) AS trips,
+       count(DISTINCT holes.record_no) AS trips_with_hole, count(hole_m) AS holes,
+       max(hole_m) AS longest_hole_m
+FROM records LEFT JOIN holes USING (record_no) WHERE n > 0 GROUP BY 1"""
+
+GPS_SPIKES = f"""
+WITH {DELIVERY}, {_SPIKES}
 SELECT record_no, n AS n_fixes, coalesce(places, []) AS spike_idx, route_m AS raw_m, clean_m
 FROM records JOIN routes USING (record_no)
 JOIN (SELECT record_no,
@@ -414,7 +475,8 @@ FROM steps WHERE step_m <= 750 GROUP BY 1, 2, 3"""
 
 _CELL_ENTRIES = """
 entries AS (
-    SELECT record_no, taxi_id, idx, floor(longitude * 256)::INT AS x, floor(latitude * 256)::INT AS y
+    SELECT record_no, taxi_id, idx,
+           floor(longitude * 256)::INT AS x, floor(latitude * 256)::INT AS y
     FROM record_fixes
     QUALIFY [x, y] IS DISTINCT FROM lag([x, y]) OVER (PARTITION BY record_no ORDER BY idx)
 )"""
@@ -446,7 +508,8 @@ FROM journeys GROUP BY 1, 2, 3, 4"""
 
 DETOUR_TRIPS = f"""
 WITH {DELIVERY}, {_JOURNEYS}
-SELECT record_no, taxi_id, count(*) OVER flow AS peers, route_m, median(route_m) OVER flow AS usual_m
+SELECT record_no, taxi_id, count(*) OVER flow AS peers, route_m,
+       median(route_m) OVER flow AS usual_m
 FROM journeys JOIN routes USING (record_no)
 WINDOW flow AS (PARTITION BY origin_x, origin_y, dest_x, dest_y)
 QUALIFY peers >= 5 AND route_m > 2 * usual_m"""

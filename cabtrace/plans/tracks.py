@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cabtrace.functions import polyline
 from cabtrace.functions.columns import array_sum, equal_runs
-from cabtrace.functions.geo import geodesic_m
+from cabtrace.functions.geo import COORDINATE_DECIMALS, as_decimal, geodesic_m
 from cabtrace.functions.times import FIX_INTERVAL_S, duration_s, fix_epoch, utc_time
 from cabtrace.operators.shapes import simplified_idx
 from cabtrace.operators.tracks import (
@@ -16,10 +16,16 @@ from cabtrace.operators.tracks import (
     record_fixes,
     record_steps,
     straight_m,
+    track_fixes,
+    valid_trips,
     with_ends,
     with_track,
 )
 
+# A step longer than the first is a hole in the track; one longer than the second is a faulty fix.
+MIN_HOLE_M = 500.0
+MAX_HOLE_M = 20_000.0
+
 
 def parse_polylines(raw: DataFrame) -> DataFrame:
     """Each record's fix count, ends and coordinate lists. An unreadable polyline has no fixes."""
@@ -37,9 +43,16 @@ def parse_polylines(raw: DataFrame) -> DataFrame:
 
 def explode_fixes(raw: DataFrame) -> DataFrame:
     """One timed row per fix."""
-    return record_fixes(raw, ["record_no", "taxi_id", "start_epoch"]).select(
-        "record_no", "idx", "taxi_id", utc_time(fix_epoch()).alias("fix_time"), "longitude", "latitude"
-    )
+    fixes = record_fixes(raw, ["record_no", "taxi_id", "start_epoch"])
+    fix_time = utc_time(fix_epoch()).alias("fix_time")
+    return fixes.select("record_no", "idx", "taxi_id", fix_time, "longitude", "latitude")
+
+
+def quantize_coordinates(raw: DataFrame, decimals: int = COORDINATE_DECIMALS) -> DataFrame:
+    """Every fix with its coordinate rounded as a rebuild of the store would round it."""
+    rounded = valid_trips(raw, min_fixes=1).withColumn("track", polyline.parse(decimals=decimals))
+    exact = {name: as_decimal(name, decimals) for name in ("longitude", "latitude")}
+    return track_fixes(rounded, ["record_no"]).withColumns(exact)
 
 
 def trip_metrics(raw: DataFrame) -> DataFrame:
@@ -61,50 +74,55 @@ def endpoint_geodesic(raw: DataFrame) -> DataFrame:
     return with_ends(raw).select("record_no", distance.alias("geodesic_m"))
 
 
-def remove_gps_spikes(raw: DataFrame, spike_m: float = MAX_STEP_M) -> DataFrame:
-    """Each track without its spikes, and its length before and after.
-
-    A spike is over `spike_m` from both neighbours, which are within `spike_m` of each other. The
-    column `fixes` holds the rest, each with its original idx so that it keeps its time.
-    """
-    track, steps, spikes = F.col("track"), F.col("steps"), F.col("spike_idx")
+def _with_spikes(raw: DataFrame, spike_m: float) -> DataFrame:
+    """The trips with a fix, their `track`, its `steps` in metres, and its spikes' places."""
+    track, steps = F.col("track"), F.col("steps")
 
     def spike_after(step: Column, idx: Column) -> Column:
-        returns = polyline.fix_distance_m(track[idx], track[idx + 2]) <= spike_m
         leaves = (step > spike_m) & (F.get(steps, idx + 1) > spike_m)
+        returns = polyline.fix_distance_m(track[idx], track[idx + 2]) <= spike_m
         return F.when(leaves, F.when(returns, idx + 1))
 
-    clean_track = F.filter(track, lambda _, idx: ~F.array_contains(spikes, idx))
-    numbered = "transform(track, (fix, idx) -> (idx AS idx, fix[0] AS longitude, fix[1] AS latitude))"
     return (
         with_track(raw, min_fixes=1)
         .withColumn("steps", polyline.step_lengths_m())
-        .withColumns(
-            {"spike_idx": F.array_compact(F.transform(steps, spike_after)), "raw_m": array_sum(steps)}
-        )
+        .withColumn("spike_idx", F.array_compact(F.transform(steps, spike_after)))
+    )
+
+
+def _without_spikes(fixes: str = "track") -> Column:
+    return F.expr(f"filter({fixes}, (fix, idx) -> NOT array_contains(spike_idx, idx))")
+
+
+def remove_gps_spikes(raw: DataFrame, spike_m: float = MAX_STEP_M) -> DataFrame:
+    """Each track without its spikes, and its length before and after.
+
+    A spike is over `spike_m` from both neighbours, which are within `spike_m` of each other. The
+    column `fixes` holds the rest, each with its original idx so that it keeps its time.
+    """
+    numbered = "transform(track, (fix, i) -> (i AS idx, fix[0] AS longitude, fix[1] AS latitude))"
+    clean_track = F.when(F.size("spike_idx") > 0, _without_spikes())
+    return (
+        _with_spikes(raw, spike_m)
+        .withColumns({"raw_m": array_sum("steps"), "clean_track": clean_track})
         .select(
             "record_no",
             "n_fixes",
             "spike_idx",
             "raw_m",
-            F.when(F.size(spikes) > 0, _driven_m(clean_track)).otherwise(F.col("raw_m")).alias("clean_m"),
-            F.expr(f"filter({numbered}, fix -> NOT array_contains(spike_idx, fix.idx)) AS fixes"),
+            F.coalesce(polyline.route_m("clean_track"), "raw_m").alias("clean_m"),
+            _without_spikes(numbered).alias("fixes"),
         )
     )
 
 
-def _driven_m(track: Column) -> Column:
-    """`route_m` of a computed track. The one-element array makes Spark compute it only once."""
-    return F.transform(F.array(track), lambda fixes: polyline.route_m(fixes))[0]
-
-
 def fill_trajectory_gaps(
-    raw: DataFrame, min_hole_m: float = 500, max_hole_m: float = 20_000, spacing_m: float = 250
+    raw: DataFrame,
+    min_hole_m: float = MIN_HOLE_M,
+    max_hole_m: float = MAX_HOLE_M,
+    spacing_m: float = 250,
 ) -> DataFrame:
-    """Stand-in fixes, at most `spacing_m` apart, across the holes of trips that lost data.
-
-    A jump over `max_hole_m` is a faulty coordinate rather than a hole, and is left alone.
-    """
+    """Stand-in fixes, at most `spacing_m` apart, across the holes of trips that lost data."""
     step_m = F.col("step_m")
     return (
         record_steps(raw.where("missing_data"), ["record_no"])
@@ -121,6 +139,28 @@ def fill_trajectory_gaps(
     )
 
 
+def missing_flag_audit(raw: DataFrame) -> DataFrame:
+    """Per value of missing_data: how many tracks have holes, to show if the flag can be trusted.
+
+    Spikes are removed first, as each would look like two holes.
+    """
+    holes = F.filter(
+        polyline.step_lengths_m(), lambda step: (step > MIN_HOLE_M) & (step <= MAX_HOLE_M)
+    )
+    return (
+        _with_spikes(raw, MAX_STEP_M)
+        .select("missing_data", _without_spikes().alias("track"))
+        .select("missing_data", holes.alias("holes"))
+        .groupBy("missing_data")
+        .agg(
+            F.expr("count(*) AS trips"),
+            F.expr("count_if(size(holes) > 0) AS trips_with_hole"),
+            F.expr("sum(size(holes)) AS holes"),
+            F.expr("max(array_max(holes)) AS longest_hole_m"),
+        )
+    )
+
+
 def trip_stops(raw: DataFrame, slow_m: float = 15, min_steps: int = 4) -> DataFrame:
     """Where and for how long taxis stood: runs of at least `min_steps` steps under `slow_m`."""
     stops = f"""
@@ -134,7 +174,7 @@ def trip_stops(raw: DataFrame, slow_m: float = 15, min_steps: int = 4) -> DataFr
         )"""
 
     def mean(coordinate: int) -> Column:
-        return F.expr(f"aggregate(fixes, 0D, (total, fix) -> total + fix[{coordinate}]) / size(fixes)")
+        return array_sum(F.transform("fixes", lambda fix: fix[coordinate])) / F.size("fixes")
 
     return (
         with_track(raw, min_fixes=min_steps + 1)

@@ -61,7 +61,7 @@ def speed_map(raw: DataFrame, cells_per_degree: int = 256) -> DataFrame:
 def frequent_corridors(
     raw: DataFrame, cells_per_degree: int = 256, length: int = 4, min_share: float = 0.005
 ) -> DataFrame:
-    """Sequences of `length` cells that at least two trips, and `min_share` of all, drive through."""
+    """Sequences of `length` cells that at least two trips, and `min_share` of all, pass through."""
     needed = max(2, math.ceil(Fraction(str(min_share)) * raw.count()))
     names = [f"cell{n}" for n in range(length)]
     cells = ", ".join(f"route[i + {n}] AS {name}" for n, name in enumerate(names))
@@ -70,7 +70,7 @@ def frequent_corridors(
     return (
         with_track(raw, min_fixes=length)
         .withColumn("cells", polyline.track_cells(cells_per_degree))
-        .selectExpr("taxi_id", "filter(cells, (cell, i) -> NOT cell <=> get(cells, i - 1)) AS route")
+        .selectExpr("taxi_id", "filter(cells, (c, i) -> NOT c <=> get(cells, i - 1)) AS route")
         .selectExpr("taxi_id", f"inline(array_distinct({stretches}))")
         .groupBy(names)
         .agg(F.expr("count(*) AS trips"), F.expr("count(DISTINCT taxi_id) AS taxis"))

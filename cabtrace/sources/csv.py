@@ -34,18 +34,19 @@ def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
         .options(columnNameOfCorruptRecord="unreadable_line", **options)
         .csv(path)
     )
-    text = _number_in_file_order(scan).toDF("record_no", *RECORD_FIELDS, "unreadable_line")
+    text = scan.withColumnsRenamed({header: name for name, header in CSV_HEADER.items()})
 
     numbers = {name: to_integer(name) for name in INTEGER_FIELDS}
     bad_number = reduce(or_, [F.isnotnull(name) & F.isnull(n) for name, n in numbers.items()])
     line = F.when(bad_number, F.to_csv(F.struct(*RECORD_FIELDS), CSV_DIALECT))
-    return text.withColumns(
+    typed = text.withColumns(
         {
             **numbers,
             "missing_data": to_flag("missing_data"),
             "unreadable_line": F.coalesce("unreadable_line", line),
         }
     )
+    return _number_in_file_order(typed).withColumnRenamed("row_no", "record_no")
 
 
 def write_trips_csv(records: DataFrame, out_dir: str, name: str) -> DataFrame:

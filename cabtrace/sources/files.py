@@ -24,3 +24,14 @@ def full_uri(spark: SparkSession, path: str) -> str:
     """A path with its scheme and root, in a form that can be compared with others."""
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toUri().toString()
+
+
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def discard_at_exit(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder, which this application has made, when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from cabtrace.sources.files import full_uri
+from cabtrace.sources.files import full_uri, matching_paths
 
-# RFC 4180 with nothing trimmed. Spark's own defaults escape with a backslash and trim on writing.
+# RFC 4180. Spark's own defaults escape with a backslash, trim on writing and drop NUL characters.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -35,6 +36,14 @@ def require_apart(rows: DataFrame, folder: str) -> None:
             raise ValueError(f"{folder} holds input of this job and cannot take its output.")
 
 
+def _require_only_output(spark: SparkSession, folder: str) -> None:
+    """Refuse to replace a folder that holds anything but what Spark writes."""
+    for path in matching_paths(spark, f"{folder}/*"):
+        name = path.rpartition("/")[2]
+        if not (name.startswith(("part-", "_", ".")) or "=" in name):
+            raise ValueError(f"{folder} holds {name}, which is not part of an earlier result.")
+
+
 def save_result(
     rows: DataFrame,
     out_dir: str,
@@ -48,6 +57,7 @@ def save_result(
     """
     folder = f"{out_dir.rstrip('/')}/{name}"
     require_apart(rows, folder)
+    _require_only_output(rows.sparkSession, folder)
     options = FORMAT_OPTIONS[file_format]
     writer = rows.write.format(file_format).options(partitionOverwriteMode="static", **options)
     writer.save(folder, mode="overwrite", partitionBy=list(partition_by) or None)

@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabtrace.sources.files import discard_at_exit
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -26,12 +28,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once and return them as a table without lineage.
+    """Compute `rows` once and return them as a table without lineage, which lasts for this run.
 
     Unlike a cached or checkpointed DataFrame, a Parquet table tells Spark its size, so later joins
     pick their strategy from it, and scans of it read only the columns they use.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    discard_at_exit(spark, folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -1,4 +1,4 @@
-"""Parquet tables with declared schemas. Table `name` of a folder lies at `<folder>/<name>.parquet`."""
+"""Parquet tables with declared schemas. A folder's table `name` is `<folder>/<name>.parquet`."""
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -8,14 +8,20 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from cabtrace.schemas import SCHEMAS
+from cabtrace.sources.files import size_in_bytes
 from cabtrace.sources.results import require_apart
 
 Outcome = TypeVar("Outcome")
 
+# By default, Spark cuts files into splits between these sizes.
+SMALLEST_SPLIT_BYTES = 4 << 20
+LARGEST_SPLIT_BYTES = 128 << 20
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -25,20 +31,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
 
-def scan_splits(table: DataFrame) -> int:
-    """The number of tasks that reading a table takes."""
-    return table.rdd.getNumPartitions()
-
-
-def read_for_parsing(spark: SparkSession, folder: str) -> DataFrame:
-    """`raw_trips` for a job that parses whole tracks.
+def read_for_parsing(spark: SparkSession, folder: str, name: str = "raw_trips") -> DataFrame:
+    """A table of text for a job that parses all of it.
 
-    Parsing costs far more than reading, so a delivery with fewer splits than the cluster has cores
-    is first dealt out to all of them. A larger one is not shuffled.
+    Parsing costs far more than reading, so a table too small for Spark to split among half of the
+    cores is first dealt out to all of them. A larger one is not shuffled.
     """
-    raw = read_table(spark, folder, "raw_trips")
-    cores = spark.sparkContext.defaultParallelism
-    return raw.repartition(cores, "record_no") if scan_splits(raw) * 2 <= cores else raw
+    table, cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    if size_in_bytes(spark, table_path(folder, name)) < SMALLEST_SPLIT_BYTES * cores / 2:
+        return table.repartition(cores, F.xxhash64(table.columns[0]))
+    return table
 
 
 def write_table(rows: DataFrame, folder: str, name: str, mode: str) -> None:

@@ -43,7 +43,9 @@ class Store:
             return self._kept[name]
 
     def _view(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        return self._once(name, lambda: materialize(build(), name) if self._share_views else build())
+        if self._share_views:
+            return self._once(name, lambda: materialize(build(), name))
+        return build()
 
     def table(self, name: str) -> DataFrame:
         return self._once(name, lambda: read_table(self.spark, self.folder, name))
@@ -142,7 +144,8 @@ class Store:
         return (
             self.timed_trips()
             .join(self.path_bounds(), "trip_id", "left")
-            .select("trip_id", "taxi_id", "start_epoch", fix_epoch(idx="last_idx").alias("end_epoch"))
+            .withColumn("end_epoch", fix_epoch(idx="last_idx"))
+            .select("trip_id", "taxi_id", "start_epoch", "end_epoch")
         )
 
     def paths_around(self, trips: DataFrame) -> DataFrame:

@@ -69,8 +69,8 @@ class TaxiEncounters(TripStreamJob):
         self.fixes = AppendTable(
             spark,
             f"{self.folder}/fixes",
-            "record_no bigint, taxi_id bigint, fix_epoch bigint, longitude double, latitude double, "
-            "day bigint, arrived_in bigint",
+            "record_no bigint, taxi_id bigint, fix_epoch bigint, "
+            "longitude double, latitude double, day bigint, arrived_in bigint",
         )
         self.encounters = AppendTable(
             spark,

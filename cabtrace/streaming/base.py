@@ -13,7 +13,7 @@ _MAX_LISTED = 1_000
 
 
 def read_trip_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1_000) -> DataFrame:
-    """The records of the Parquet files that arrive in the folder `inbox`, shaped like `raw_trips`."""
+    """The records, shaped like `raw_trips`, of the Parquet files that arrive in `inbox`."""
     reader = spark.readStream.schema(SCHEMAS["raw_trips"])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
@@ -44,14 +44,14 @@ class TripStreamJob(ABC):
 
     @abstractmethod
     def save_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Write one batch. Spark repeats the last batch after a stop, so this must be idempotent."""
+        """Write one batch, idempotently: after a stop, Spark repeats the last one."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's present result, read from its tables."""
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Process what has arrived and stop, or keep running with a batch `every` '1 minute', say."""
+        """Process what has arrived and stop, or run on with a batch `every` '1 minute', say."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
             self.transform(records)

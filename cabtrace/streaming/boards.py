@@ -58,7 +58,9 @@ class StandDemand(Board):
     """Departures per stand in windows of an hour that begin at every quarter hour."""
 
     key = ("stand_id", "window_start")
-    schema = "stand_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, departures bigint"
+    schema = (
+        "stand_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, departures bigint"
+    )
 
     def transform(self, records: DataFrame) -> DataFrame:
         return (

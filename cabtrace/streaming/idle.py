@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cabtrace.functions.times import DAY_S, duration_s, time_bucket
 from cabtrace.operators.ordered import with_next
+from cabtrace.operators.skew import lookup_join
 from cabtrace.operators.tracks import with_fix_count
 from cabtrace.streaming.base import TripStreamJob, occurring
 from cabtrace.streaming.tables import AppendTable, UpsertTable
@@ -47,8 +48,11 @@ class IdleTime(TripStreamJob):
     def save_batch(self, rows: DataFrame, batch_id: int) -> None:
         arrived = self.spans.write(rows.sortWithinPartitions("day"), batch_id)
         same_days = self.spans.read().where(occurring(arrived, "day"))
-        touched = same_days.join(arrived.select(_TAXI_DAY).distinct(), _TAXI_DAY, "left_semi")
-        linked = with_next(touched, _TAXI_DAY, ["start_epoch", "record_no"], ["start_epoch"], same_days)
+        changed = arrived.select(_TAXI_DAY).distinct()
+        touched = lookup_join(same_days, changed, _TAXI_DAY, ["record_no"], "left_semi")
+        linked = with_next(
+            touched, _TAXI_DAY, ["start_epoch", "record_no"], ["start_epoch"], cut_from=same_days
+        )
         days = (
             linked.withColumn("gap_s", F.expr("next.start_epoch - end_epoch"))
             .groupBy(_TAXI_DAY)
@@ -65,9 +69,10 @@ class IdleTime(TripStreamJob):
         self.days.write(days, batch_id)
 
     def result(self) -> DataFrame:
-        """Per taxi with two trips or more: its idle periods, and the known gaps' mean and maximum."""
+        """Per taxi with two trips or more: its idle periods, and its mean and longest known gap."""
         next_start = F.lead("first_start").over(Window.partitionBy("taxi_id").orderBy("day"))
-        mean = "try_divide(sum(idle_s + coalesce(overnight_s, 0)), sum(known_gaps) + count(overnight_s))"
+        idle_s = "sum(idle_s + coalesce(overnight_s, 0))"
+        mean = f"try_divide({idle_s}, sum(known_gaps) + count(overnight_s))"
         return (
             self.days.read()
             .withColumn("overnight_s", next_start - F.col("last_end"))

@@ -21,8 +21,8 @@ class IngestTrips(TripStreamJob):
     """Appends each distinct record once: to `trips` with its parsed track, or to `quarantine`.
 
     A record is stored with a digest of its fields, and a batch adds only the digests that its
-    start dates' folders lack. That one rule drops resent records, however late, and makes a repeated
-    batch harmless, with no streaming state that would grow for ever.
+    start dates' folders lack. That one rule drops resent records, however late, and makes a
+    repeated batch harmless, with no streaming state that would grow for ever.
     """
 
     def transform(self, records: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ class IngestTrips(TripStreamJob):
     def save_batch(self, rows: DataFrame, batch_id: int) -> None:
         records = top_per_group(rows, ["digest"], ["record_no"]).persist()
         try:
-            accepted, refused = records.where("refusal IS NULL"), records.where("refusal IS NOT NULL")
+            accepted = records.where("refusal IS NULL")
+            refused = records.where("refusal IS NOT NULL")
             dates = {str(row[0]) for row in accepted.select("start_date").distinct().collect()}
             appends = [partial(self._store, accepted, dates), partial(self._quarantine, refused)]
             side_by_side(self.spark, appends)

@@ -5,14 +5,20 @@ A job's tables go to `out_dir`, by default a new folder under the cluster's chec
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabtrace.sources.files import matching_paths
+from cabtrace.sources.files import matching_paths, size_in_bytes
 from cabtrace.sources.scratch import scratch_folder
-from cabtrace.sources.tables import read_table, scan_splits
+from cabtrace.sources.tables import (
+    LARGEST_SPLIT_BYTES,
+    SMALLEST_SPLIT_BYTES,
+    read_table,
+    table_path,
+)
 from cabtrace.streaming.alerts import LandmarkAlerts, TaxiEncounters
 from cabtrace.streaming.base import TripStreamJob, read_trip_stream
 from cabtrace.streaming.boards import LatestTrips, StandDemand, TaxiStatus
 from cabtrace.streaming.idle import IdleTime
 from cabtrace.streaming.ingest import IngestTrips
+from cabtrace.streaming.tables import MARK_SUCCESS
 
 
 def _backfill(job: TripStreamJob, data_dir: str, batches: int = 3) -> DataFrame:
@@ -22,11 +28,13 @@ def _backfill(job: TripStreamJob, data_dir: str, batches: int = 3) -> DataFrame:
     as files of consecutive record numbers in the job's own inbox.
     """
     spark, inbox = job.spark, f"{job.folder}/inbox"
-    raw = read_table(spark, data_dir, "raw_trips")
-    files_per_batch = max(1, scan_splits(raw))
+    size = size_in_bytes(spark, table_path(data_dir, "raw_trips"))
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // SMALLEST_SPLIT_BYTES + 1)
+    files_per_batch = max(busy_cores, size // (batches * LARGEST_SPLIT_BYTES))
     if not matching_paths(spark, f"{inbox}/_SUCCESS"):
+        raw = read_table(spark, data_dir, "raw_trips")
         files = raw.repartitionByRange(batches * files_per_batch, "record_no")
-        files.write.mode("overwrite").parquet(inbox)
+        files.write.options(**MARK_SUCCESS).parquet(inbox, mode="overwrite")
     return job.catch_up(read_trip_stream(spark, inbox, files_per_batch))
 
 
@@ -34,17 +42,23 @@ def _folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or scratch_folder(spark, "stream")
 
 
-def stream_ingest_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_ingest_trips(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Load arriving trips exactly once, and count the stored and quarantined ones per date."""
     return _backfill(IngestTrips(spark, _folder(spark, out_dir)), data_dir)
 
 
-def stream_upsert_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_upsert_trips(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """The latest version of every trip."""
     return _backfill(LatestTrips(spark, _folder(spark, out_dir)), data_dir)
 
 
-def stream_stand_demand(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_stand_demand(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Departures per stand over a sliding hour."""
     return _backfill(StandDemand(spark, _folder(spark, out_dir)), data_dir)
 

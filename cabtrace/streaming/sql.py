@@ -1,4 +1,4 @@
-"""What the streaming jobs hold once every record has arrived, stated in DuckDB SQL for the tests."""
+"""What the streaming jobs hold once all records have arrived, in DuckDB SQL for the tests."""
 
 from cabtrace.functions.sql import DELIVERY, END_TO_END_M, WATCHED, apart, fixes_within, utc
 

@@ -9,6 +9,9 @@ from cabtrace.operators.relational import top_per_group
 from cabtrace.sources.files import matching_paths
 from cabtrace.sources.tables import small_table
 
+# A folder counts once it has its _SUCCESS file, which some clusters leave out unless asked.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 class AppendTable:
     """Rows that batches add. A repeated batch replaces its own rows, and no others."""
@@ -21,7 +24,7 @@ class AppendTable:
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Save a batch's rows, and read them back."""
         folder = f"{self.folder}/batch_id={batch_id}"
-        rows.write.mode("overwrite").parquet(folder)
+        rows.write.options(**MARK_SUCCESS).parquet(folder, mode="overwrite")
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def read(self) -> DataFrame:

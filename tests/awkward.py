@@ -1,8 +1,9 @@
-"""Small tables full of odd rows. All of it, the corrupted text included, is made up for the tests."""
+"""Small tables full of odd rows. All of it, corrupted text included, is made up for the tests."""
 
 import random
 from datetime import datetime, timedelta
 
+from cabtrace.schemas import CSV_HEADER
 from tests.helpers import at, record
 
 MALFORMED_POLYLINES = [
@@ -151,7 +152,7 @@ def store_rows() -> dict[str, list[tuple]]:
 
 
 def csv_rows() -> list[tuple]:
-    header = "TRIP_ID,CALL_TYPE,ORIGIN_CALL,ORIGIN_STAND,TAXI_ID,TIMESTAMP,DAY_TYPE,MISSING_DATA,POLYLINE"
+    header = ",".join(CSV_HEADER.values())
     good = ["1372636800000000001", "A", "", "", "7", "1372636800", "A", "False", '"[[-8.6,41.1]]"']
     numbers = ["", '""', " 1", "-1", "007", "+1", "1.0", "1.00", "1.5", "1e3", "NA", "١", "9" * 19]
     variants = {

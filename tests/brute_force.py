@@ -7,7 +7,7 @@ import numpy as np
 
 
 def vincenty_m(start: list[float], end: list[float]) -> float:
-    """Vincenty's iterative distance on WGS-84, good to under a millimetre unless nearly antipodal."""
+    """Vincenty's iterative distance on WGS-84, good to a millimetre unless nearly antipodal."""
     a, f = 6_378_137.0, 1 / 298.257223563
     b = a * (1 - f)
     u1, u2 = (math.atan((1 - f) * math.tan(math.radians(lat))) for lat in (start[1], end[1]))
@@ -46,7 +46,8 @@ def douglas_peucker(xy: np.ndarray, first: int, last: int, tolerance: float) ->
     if distances.max(initial=0) <= tolerance:
         return {first, last}
     middle = first + 1 + int(distances.argmax())
-    return douglas_peucker(xy, first, middle, tolerance) | douglas_peucker(xy, middle, last, tolerance)
+    halves = [douglas_peucker(xy, *ends, tolerance) for ends in ((first, middle), (middle, last))]
+    return set.union(*halves)
 
 
 def page_rank(links: Counter) -> dict:

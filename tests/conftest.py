@@ -9,6 +9,9 @@ from cabtrace.session import MAX_ROWS_PER_KEY
 
 pytest.register_assert_rewrite("tests.helpers")
 
+# The tests run many tiny jobs, for which the JVM's optimising compiler only costs time.
+QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -22,9 +25,7 @@ def spark() -> SparkSession:
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.driver.memory", "6g")
-        .config(
-            "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        )
+        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

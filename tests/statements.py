@@ -20,6 +20,7 @@ STATED = {
     jobs.write_clean_csv: jobs_sql.CLEAN_RECORDS,
     jobs.export_nested_trips: jobs_sql.NESTED_TRIPS,
     jobs.delete_cascade: jobs_sql.SIZES_AFTER_DELETE,
+    jobs.repair_store: jobs_sql.SIZES_AFTER_REPAIR,
     jobs.profile_raw_trips: jobs_sql.DELIVERY_HEADLINES,
     jobs.run_fleet_report: jobs_sql.FLEET_REPORT_SIZES,
     jobs.dataset_counts: jobs_sql.DATASET_COUNTS,
@@ -43,12 +44,14 @@ STATED = {
     plans.fleet_concurrency: plans_sql.FLEET_CONCURRENCY,
     plans.fleet_snapshots: plans_sql.FLEET_SNAPSHOTS,
     plans.empty_running: plans_sql.EMPTY_RUNNING,
+    plans.shared_taxi_ids: plans_sql.SHARED_TAXI_IDS,
     plans.fixes_in_box: plans_sql.FIXES_IN_BOX,
     plans.fixes_in_radius: plans_sql.FIXES_IN_RADIUS,
     plans.trips_in_period: plans_sql.TRIPS_IN_PERIOD,
     plans.fixes_in_period: plans_sql.FIXES_IN_PERIOD,
     plans.resolve_fixes: plans_sql.STORED_FIXES,
     plans.attach_origins: plans_sql.TRIPS_WITH_ORIGINS,
+    plans.path_bounds: plans_sql.PATH_BOUNDS,
     plans.trip_endpoints: plans_sql.TRIP_ENDPOINTS,
     plans.check_store_constraints: plans_sql.CONSTRAINT_VIOLATIONS,
     plans.dataset_extent: plans_sql.DATASET_EXTENT,
@@ -57,6 +60,7 @@ STATED = {
     plans.nearest_landmark: plans_sql.NEAREST_LANDMARK,
     plans.stand_profile: plans_sql.STAND_PROFILE,
     plans.pickup_hotspots: plans_sql.PICKUP_HOTSPOTS,
+    plans.proximity_join: plans_sql.CLOSE_FIXES,
     plans.encounter_groups: plans_sql.ENCOUNTER_GROUPS,
     plans.convoy_trips: plans_sql.CONVOY_TRIPS,
     plans.column_profile: plans_sql.COLUMN_PROFILE,
@@ -74,11 +78,14 @@ STATED = {
     plans.local_calendar: plans_sql.LOCAL_CALENDAR,
     plans.demand_cube: plans_sql.DEMAND_CUBE,
     plans.caller_retention: plans_sql.CALLER_RETENTION,
+    plans.valid_trips: plans_sql.VALID_TRIPS,
     plans.parse_polylines: plans_sql.PARSED_POLYLINES,
     plans.explode_fixes: plans_sql.DELIVERED_FIXES,
+    plans.quantize_coordinates: plans_sql.ROUNDED_FIXES,
     plans.trip_metrics: plans_sql.TRIP_METRICS,
     plans.remove_gps_spikes: plans_sql.GPS_SPIKES,
     plans.fill_trajectory_gaps: plans_sql.GAP_FILLS,
+    plans.missing_flag_audit: plans_sql.HOLES_BY_FLAG,
     plans.trip_stops: plans_sql.TRIP_STOPS,
     plans.speed_map: plans_sql.SPEED_MAP,
     plans.frequent_corridors: plans_sql.FREQUENT_CORRIDORS,

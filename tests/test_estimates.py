@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -49,7 +50,8 @@ def test_simplified_tracks_keep_their_shape_with_few_fixes(spark, folder):
     for record_no, n_fixes, kept in simplified:
         xy = brute_force.on_plane(tracks[record_no])
         assert kept == sorted({0, *kept, n_fixes - 1})
-        assert all(brute_force.off_segment(xy, *ends).max(initial=0) <= 20 for ends in zip(kept, kept[1:]))
+        for ends in pairwise(kept):
+            assert brute_force.off_segment(xy, *ends).max(initial=0) <= 20
         kept_here += len(kept)
         kept_by_recursion += len(brute_force.douglas_peucker(xy, 0, n_fixes - 1, 20))
     assert kept_here <= kept_by_recursion * 1.01
@@ -66,9 +68,10 @@ def test_cell_flow_rank(spark, folder):
 
 
 def test_flow_districts_rival_louvain_and_repeat(spark, folder):
-    links = Counter({link: trips for link, trips in flows(folder, 128).items() if link[0] != link[1]})
+    links = Counter({link: n for link, n in flows(folder, 128).items() if link[0] != link[1]})
     districts = rows_of(queries.flow_districts(spark, folder))
-    assert {row[:2]: row[2] for row in districts} == Counter(c for link in links.elements() for c in link)
+    strengths = Counter(cell for link in links.elements() for cell in link)
+    assert {row[:2]: row[2] for row in districts} == strengths
     reached = brute_force.modularity(links, {row[:2]: row[3] for row in districts})
     assert reached >= brute_force.modularity(links, brute_force.louvain(links)) - 0.05
     reshuffled = read_table(spark, folder, "raw_trips").repartition(3, "start_epoch")

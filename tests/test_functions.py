@@ -100,7 +100,8 @@ def test_haversine_distance(evaluate):
 def test_geodesic_is_within_a_thousandth_of_a_percent(evaluate):
     chance, rows = random.Random(4), [(0, 0, 90, 0), (0, -60, 0, 70), (5, 90, 80, 10)]
     for _ in range(3_000):
-        lon, lat, span = chance.uniform(-180, 180), chance.uniform(-89, 89), 10 ** chance.uniform(-5, 2.3)
+        lon, lat = chance.uniform(-180, 180), chance.uniform(-89, 89)
+        span = 10 ** chance.uniform(-5, 2.3)
         other_lat = min(90, max(-90, lat + chance.uniform(-span, span)))
         rows.append((lon, lat, lon + chance.uniform(-span, span), other_lat))
     rows = [row for row in rows if metres(row[:2], row[2:]) < 15_050_000]
@@ -147,7 +148,8 @@ def test_wall_clock_shows_the_repeated_autumn_hour_twice(evaluate):
 
 
 def test_bands_and_holidays(evaluate):
-    moments = [datetime(2023, 12, 24, 5, 59, 59), datetime(2023, 12, 26, 6), datetime(1999, 1, 1, 23)]
+    texts = ["2023-12-24 05:59:59", "2023-12-26 06:00:00", "1999-01-01 23:00:00"]
+    moments = [datetime.fromisoformat(text) for text in texts]
     assert evaluate(times.time_band("t"), "t timestamp_ntz", moments) == [0, 1, 3]
     assert evaluate(times.is_holiday("t"), "t timestamp_ntz", moments) == [True, False, True]
 

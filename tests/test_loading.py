@@ -39,6 +39,10 @@ def contents(spark, folder) -> list[tuple]:
     return sorted(rows_of(maintain.nested_trips(store)))
 
 
+def track_of(nested_trip: tuple) -> list[list[float]]:
+    return [list(fix) for fix in zip(*nested_trip[-2:])]
+
+
 def data_files(folder: Path) -> set[Path]:
     return set(folder.rglob("part-*"))
 
@@ -51,7 +55,7 @@ def loaded_at_once(spark, tmp_path_factory) -> list[tuple]:
 
 
 def test_a_load_keeps_every_fix_and_numbers_trips_in_order(loaded_at_once):
-    tracks = {trip[0]: [list(fix) for fix in zip(*trip[-2:])] for trip in loaded_at_once}
+    tracks = {trip[0]: track_of(trip) for trip in loaded_at_once}
     assert tracks == {
         1: [at(), at(), at(50)],
         2: [],
@@ -71,7 +75,8 @@ def test_two_batches_equal_one_and_a_repeat_adds_nothing(spark, tmp_path, loaded
     assert_rows(refused, [(*FIRST_BATCH[1], "polyline"), (*FIRST_BATCH[3], "missing_data")])
 
     files = data_files(tmp_path)
-    assert load.load_batch(raw_trips(spark, FIRST_BATCH[::-1]).repartition(3), str(tmp_path)).repeated
+    reshuffled = raw_trips(spark, FIRST_BATCH[::-1]).repartition(3)
+    assert load.load_batch(reshuffled, str(tmp_path)).repeated
     assert data_files(tmp_path) == files
 
 
@@ -98,8 +103,9 @@ def test_a_stopped_load_is_completed_with_its_own_ids(
 
 def test_a_load_with_a_hot_coordinate(cramped, tmp_path):
     tracks = [[at()] * 20 + [at(n, 5)] for n in range(30)]
-    load.load_batch(raw_trips(cramped, [record(*trip) for trip in enumerate(tracks)]), str(tmp_path))
-    assert [[list(fix) for fix in zip(*trip[-2:])] for trip in contents(cramped, tmp_path)] == tracks
+    records = [record(*trip) for trip in enumerate(tracks)]
+    load.load_batch(raw_trips(cramped, records), str(tmp_path))
+    assert [track_of(trip) for trip in contents(cramped, tmp_path)] == tracks
 
 
 def test_csv_records_are_numbered_across_files_and_splits(spark, tmp_path):
@@ -118,7 +124,12 @@ def test_csv_records_are_numbered_across_files_and_splits(spark, tmp_path):
 
 
 def test_unreadable_csv_records_are_quarantined_with_their_text(spark, tmp_path):
-    lines = ["1,A,,,7,100,A,False,[]", "2,A,,,7,100", "3,A,NA,,7,100,A,False,[]", "4,A,,,,1,A,True,[]"]
+    lines = [
+        "1,A,,,7,100,A,False,[]",
+        "2,A,,,7,100",
+        "3,A,NA,,7,100,A,False,[]",
+        "4,A,,,,100,A,True,[]",
+    ]
     (tmp_path / "trips.csv").write_text("\n".join([HEADER, *lines]))
     batch = load.load_csv(spark, str(tmp_path / "trips.csv"), str(tmp_path / "store"))
     refused = spark.read.parquet(str(tmp_path / "store" / "quarantine" / batch.batch_id))
@@ -134,7 +145,7 @@ def odd_text(chance: random.Random, letters: str) -> str:
 
 
 def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
-    chance, letters = random.Random(8), "a ,\"'\\#\t\n\ré😀"
+    chance, letters = random.Random(8), "a ,\"'\\#\t\n\r\x00\x85﻿é😀"
     records = [
         record(n, odd_text(chance, letters), call_type=odd_text(chance, letters), missing_data=None)
         for n in range(2_000)
@@ -144,12 +155,13 @@ def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
 
 
 def test_lines_are_split_as_python_splits_csv(spark):
-    chance, letters = random.Random(9), "a ,\"'\\#\té"
+    chance, letters = random.Random(9), "a ,\"'\\#\t\r\x00\x85﻿é"
     rows = [[odd_text(chance, letters) for _ in RECORD_FIELDS] for _ in range(2_000)]
     text = io.StringIO()
     for row in rows:
         csv.writer(text, quoting=chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])).writerow(row)
-    lines = [(n, "a.csv", line) for n, line in enumerate([HEADER, *text.getvalue().splitlines()])]
+    written = [HEADER, *text.getvalue().split("\r\n")[:-1]]
+    lines = [(n, "a.csv", line) for n, line in enumerate(written)]
     split = split_lines(small_table(spark, lines, SCHEMAS["trip_csv_lines"]))
     assert_rows(split.select(RECORD_FIELDS), [[field or None for field in row] for row in rows])
 

@@ -1,4 +1,4 @@
-"""The models: accuracy on held-out trips, no peeking at the answer, and patterns planted for them."""
+"""The models: accuracy on held-out trips, no peeking at the answer, and planted patterns."""
 
 import random
 from collections import Counter
@@ -54,8 +54,8 @@ def test_durations_beat_the_usual_duration(spark, small_dir):
 
 def test_forecast_beats_each_types_mean(spark, data_root):
     folder = str(data_root / "sf0.1")
-    letter = "CASE WHEN origin_call NOTNULL THEN 'A' WHEN origin_stand NOTNULL THEN 'B' ELSE 'C' END"
-    trips = delivered(folder, f"SELECT {letter}, start_time::DATE, hour(start_time) // 6 FROM records")
+    slot = "if(origin_call NOTNULL, 'A', if(origin_stand NOTNULL, 'B', 'C')), start_time::DATE"
+    trips = delivered(folder, f"SELECT {slot}, hour(start_time) // 6 FROM records")
     history = [trip for trip in trips if trip[1] < date(2024, 2, 1)]
     slots = 4 * (date(2024, 2, 1) - min(trip[1] for trip in history)).days
     per_type, per_slot = Counter(trip[0] for trip in history), Counter(trips)

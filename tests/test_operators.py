@@ -33,7 +33,8 @@ def chance() -> random.Random:
 def test_rows_are_numbered_in_order_across_blocks(cramped, chance):
     keys = chance.sample(range(-(10**12), 10**12), 2_000) + [2**63 - 1, -(2**63)]
     rows = small_table(cramped, [(key,) for key in keys], "k bigint")
-    assert_rows(number_rows(rows, ["k"], "n"), [(k, n) for n, k in enumerate(sorted(keys), start=1)])
+    expected = [(key, n) for n, key in enumerate(sorted(keys), start=1)]
+    assert_rows(number_rows(rows, ["k"], "n"), expected)
 
 
 def test_running_maximum_carries_across_blocks(cramped, chance):
@@ -60,7 +61,8 @@ def test_salted_join_equals_a_plain_one(cramped, chance, how):
     facts = small_table(cramped, list(enumerate(keys)), "n int, k bigint")
     lookup = small_table(cramped, [(1, -1), *((k, k) for k in range(1, 300, 2))], "k bigint, v int")
     assert len(hot_keys(facts, ["k"])) == 3
-    assert_rows(lookup_join(facts, lookup, ["k"], ["n"], how), rows_of(facts.join(lookup, "k", how)))
+    salted = lookup_join(facts, lookup, ["k"], ["n"], how)
+    assert_rows(salted, rows_of(facts.join(lookup, "k", how)))
 
 
 def test_medians_of_large_small_tied_and_lopsided_groups(cramped, chance):

@@ -83,3 +83,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     lines = capsys.readouterr().out.splitlines()
     assert len(lines) == len(cli.QUERIES) and all(line.endswith(".") for line in lines)
+
+
+def test_a_folder_with_other_files_is_not_replaced(spark, tiny_dir, tmp_path):
+    notes = tmp_path / "top_taxis" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("kept by hand")
+    with pytest.raises(reports.ReportError):
+        reports.run_fleet_report(spark, tiny_dir, str(tmp_path), ["top_taxis"])
+    assert notes.exists()

@@ -37,7 +37,8 @@ def comparisons(request, spark, tiny_dir, tmp_path_factory) -> Iterator[dict[tup
         folder = folders[tables]
         assert_as_stated(query(spark, folder), STATED[query], folder, query in ORDERED)
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    items = [item for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in items]
     pool = ThreadPoolExecutor(max_workers=6)
     yield {(case["query"], case["tables"]): pool.submit(compare, **case) for case in selected}
     pool.shutdown(cancel_futures=True)

@@ -63,7 +63,8 @@ def test_upserts_across_snapshots_and_repeated_batches(spark, tmp_path):
         table.write(small_table(spark, list(changes.items()), table.schema), batch_id)
         expected |= changes
         assert_rows(table.read(), expected.items())
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch_id=3", "batch_id=4"}
+    folders_read = {path.split("/")[-2] for path in table.read().inputFiles()}
+    assert folders_read == {"batch_id=3", "batch_id=4"}
 
 
 def test_a_half_written_batch_is_not_read(spark, tmp_path):
