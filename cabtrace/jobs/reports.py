@@ -75,6 +75,7 @@ PROFILE = {
     "headline_figures": profile.headline_figures,
     "start_time_density": profile.start_time_density,
     "column_profile": profile.column_profile,
+    "first_records": profile.first_records,
     "preview_trips": profile.preview_trips,
     "call_type_counts": profile.call_type_counts,
     "day_type_counts": profile.day_type_counts,

@@ -1,6 +1,6 @@
 """Ordering and set operations that several jobs share.
 
-An *order* is a list of column names; a leading '-' sorts that column descending, nulls last.
+An *order* is a list of column names; a leading '-' sorts that column descending. Nulls are last.
 """
 
 from collections.abc import Iterable, Sequence
@@ -13,7 +13,10 @@ from cabtrace.session import shuffle_partitions
 
 
 def _sort_columns(order: Sequence[str]) -> list[Column]:
-    return [F.desc_nulls_last(key[1:]) if key.startswith("-") else F.asc(key) for key in order]
+    return [
+        F.desc_nulls_last(key[1:]) if key.startswith("-") else F.asc_nulls_last(key)
+        for key in order
+    ]
 
 
 def sort_result(rows: DataFrame, order: Sequence[str]) -> DataFrame:

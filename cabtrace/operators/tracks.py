@@ -36,11 +36,15 @@ def with_fix_count(raw: DataFrame, min_fixes: int = 0) -> DataFrame:
     return readable.withColumn("n_fixes", polyline.fix_count())
 
 
+def end_columns() -> dict[str, Column]:
+    """Both ends of the polyline, by name. They mean nothing for a malformed one."""
+    names = ("start_lon", "start_lat", "end_lon", "end_lat")
+    return dict(zip(names, (*polyline.first_fix(), *polyline.last_fix()), strict=True))
+
+
 def with_ends(raw: DataFrame, min_fixes: int = 0) -> DataFrame:
     """`with_fix_count`, plus start_lon, start_lat, end_lon and end_lat (null without fixes)."""
-    ends = (*polyline.first_fix(), *polyline.last_fix())
-    names = ("start_lon", "start_lat", "end_lon", "end_lat")
-    return with_fix_count(raw, min_fixes).withColumns(dict(zip(names, ends, strict=True)))
+    return with_fix_count(raw, min_fixes).withColumns(end_columns())
 
 
 def with_track(raw: DataFrame, min_fixes: int = 0) -> DataFrame:

@@ -7,52 +7,70 @@ from cabtrace.operators.relational import union_all
 from cabtrace.schemas import COORDINATE, STORE_KEYS
 from cabtrace.store import Store
 
-# Foreign keys: the table, the rule's name, the column, and the table that must hold its value.
-FOREIGN_KEYS = (
-    ("trip_paths", "trip_exists", "trip_id", "trips"),
-    ("trip_paths", "point_exists", "point_id", "gps_points"),
-    ("origin_calls", "trip_exists", "trip_id", "trips"),
-    ("origin_stands", "trip_exists", "trip_id", "trips"),
-)
+# Per foreign key: the name of its rule, the table that it points to, and the tables that use it.
+FOREIGN_KEYS = {
+    "trip_id": ("trip_exists", "trips", ("trip_paths", "origin_calls", "origin_stands")),
+    "point_id": ("point_exists", "gps_points", ("trip_paths",)),
+}
 
 
 def check_store_constraints(store: Store) -> DataFrame:
     """One row per table and rule, with the rows checked and the number that break it."""
-    checks = []
-    for name, key in STORE_KEYS.items():
-        checks.append((name, "not_null", _rows_with_nulls(store.table(name))))
-        checks.append((name, "primary_key", _repeated_keys(store.table(name), key)))
-    checks.append(("gps_points", "unique_coordinate", _repeated_keys(store.points, COORDINATE)))
-    for name, rule, key, parent in FOREIGN_KEYS:
-        checks.append((name, rule, _orphans(store.table(name), key, store.table(parent))))
     return union_all(
-        counts.selectExpr(
-            f"'{name}' AS table_name",
-            f"'{rule}' AS rule_name",
-            "coalesce(sum(checked), 0) AS rows_checked",
-            "coalesce(sum(broken), 0) AS violations",
-        )
-        for name, rule, counts in checks
+        [
+            *(_null_check(name, table) for name, table in store.tables().items()),
+            *(_id_checks(store, key) for key in FOREIGN_KEYS),
+            _path_key_check(store.paths),
+            _coordinate_check(store.points),
+        ]
     )
 
 
-def _rows_with_nulls(table: DataFrame) -> DataFrame:
-    any_null = " OR ".join(f"{name} IS NULL" for name in table.columns)
-    return table.selectExpr("1 AS checked", f"int({any_null}) AS broken")
+def _totals(counts: DataFrame, *rules: tuple[str, str, str, str]) -> DataFrame:
+    """One row per (table, rule, checked, broken), where the last two are SQL to sum up."""
+    rows = ", ".join(
+        f"('{table}' AS table_name, '{rule}' AS rule_name,"
+        f" coalesce(sum({checked}), 0) AS rows_checked, coalesce(sum({broken}), 0) AS violations)"
+        for table, rule, checked, broken in rules
+    )
+    return counts.selectExpr(f"inline(array({rows}))")
 
 
-def _repeated_keys(table: DataFrame, key: list[str]) -> DataFrame:
-    return table.groupBy(key).agg(F.expr("count(*) AS checked"), F.expr("count(*) - 1 AS broken"))
+def _null_check(name: str, table: DataFrame) -> DataFrame:
+    any_null = " OR ".join(f"{column} IS NULL" for column in table.columns)
+    return _totals(table, (name, "not_null", "1", f"int({any_null})"))
 
 
-def _orphans(table: DataFrame, key: str, parent: DataFrame) -> DataFrame:
-    """Counted in one aggregation over both tables: no join for a hot or repeated key to upset."""
-    children = table.selectExpr(key, "1 AS uses", "false AS exists")
-    return (
-        children.unionByName(parent.selectExpr(key, "0 AS uses", f"{key} IS NOT NULL AS exists"))
+def _id_checks(store: Store, key: str) -> DataFrame:
+    """All rules about one id, from each table's count per id: one shuffle, and no join to skew."""
+    rule, parent, children = FOREIGN_KEYS[key]
+    tables = [parent, *children]
+    counts = (
+        union_all(store.table(name).select(key, F.lit(name).alias("source")) for name in tables)
         .groupBy(key)
-        .agg(F.expr("sum(uses) AS checked"), F.expr("if(bool_or(exists), 0, sum(uses)) AS broken"))
+        .agg(*[F.expr(f"count_if(source = '{name}') AS {name}") for name in tables])
     )
+    unique = [
+        (name, "primary_key", name, f"greatest({name} - 1, 0)")
+        for name in tables
+        if STORE_KEYS[name] == [key]
+    ]
+    is_lost = f"{parent} = 0 OR {key} IS NULL"
+    exists = [(name, rule, name, f"if({is_lost}, {name}, 0)") for name in children]
+    return _totals(counts, *unique, *exists)
+
+
+def _path_key_check(paths: DataFrame) -> DataFrame:
+    """Each 64 places of a trip are gathered as bits, which shuffles about one row per trip."""
+    words = paths.groupBy("trip_id", F.expr("idx >> 6")).agg(
+        F.expr("count(*) AS rows"), F.expr("bit_or(1L << coalesce(idx & 63, 0)) AS taken")
+    )
+    return _totals(words, ("trip_paths", "primary_key", "rows", "rows - bit_count(taken)"))
+
+
+def _coordinate_check(points: DataFrame) -> DataFrame:
+    counts = points.groupBy(COORDINATE).agg(F.expr("count(*) AS rows"))
+    return _totals(counts, ("gps_points", "unique_coordinate", "rows", "rows - 1"))
 
 
 def table_sizes(store: Store) -> DataFrame:

@@ -110,13 +110,18 @@ def missing_data_trips(raw: DataFrame) -> DataFrame:
 
 def first_missing_trajectory(raw: DataFrame) -> DataFrame:
     """The track of the first record with lost fixes, for plotting; no rows if it has none."""
-    return record_fixes(top_k(missing_data_trips(raw), ["record_no"], 1), ["record_no"])
+    return record_fixes(first_records(missing_data_trips(raw), 1), ["record_no"])
+
+
+def first_records(raw: DataFrame, n: int = 10) -> DataFrame:
+    """The first `n` records as they were delivered."""
+    return top_k(raw, ["record_no"], n)
 
 
 def preview_trips(raw: DataFrame, n: int = 10) -> DataFrame:
-    """The first `n` records. Here, unlike in the analyses, the last fix too lasts 15 seconds."""
+    """The first `n` records, timed. Here, unlike in the analyses, the last fix too lasts 15 s."""
     n_fixes = polyline.readable_fix_count()
-    return top_k(raw, ["record_no"], n).select(
+    return first_records(raw, n).select(
         "record_no",
         "original_trip_id",
         "call_type",

@@ -174,10 +174,16 @@ def fleet_concurrency(store: Store) -> DataFrame:
 
 def fleet_snapshots(store: Store, max_age_hours: int = 2) -> DataFrame:
     """Each taxi's latest fix as of every full hour, while it is younger than `max_age_hours`."""
+    # Within a trip no two fixes tie, so its latest in each hour is found without sorting them.
     latest_per_hour = (
         store.fixes()
-        .groupBy("taxi_id", F.expr(f"ceil(fix_epoch / {HOUR_S}) AS next_hour"))
-        .agg(F.expr("max((fix_epoch, trip_id, longitude, latitude)) AS fix"))
+        .groupBy("taxi_id", "trip_id", F.expr(f"ceil(fix_epoch / {HOUR_S}) AS next_hour"))
+        .agg(
+            F.expr("max(fix_epoch) AS fix_epoch"),
+            F.expr("max_by(longitude, fix_epoch) AS longitude"),
+            F.expr("max_by(latitude, fix_epoch) AS latitude"),
+        )
+        .withColumn("fix", F.struct("fix_epoch", "trip_id", "longitude", "latitude"))
     )
     shown_at = f"explode(sequence(next_hour, next_hour + {max_age_hours - 1})) AS hour_no"
     return (

@@ -9,7 +9,7 @@ from cabtrace.operators.ordered import with_next
 from cabtrace.operators.relational import spread, top_k
 from cabtrace.operators.shapes import hausdorff_m
 from cabtrace.operators.skew import lookup_join
-from cabtrace.operators.tracks import valid_trips, with_track
+from cabtrace.operators.tracks import end_columns, valid_trips, with_track
 from cabtrace.sources.scratch import materialize
 
 # How many likely matches are measured, per wanted match, to bound the search.
@@ -39,11 +39,12 @@ def similar_trip_search(
             "record_no", "0 AS match_rank", "0L AS hausdorff_m", "0L AS example_record_no"
         )
     example_no, track = example
-    candidates = with_track(raw.where(F.col("record_no") != example_no), min_fixes=1).drop("track")
+    candidates = raw.where(F.col("record_no") != example_no).withColumns(end_columns())
 
     def nearest(trips: DataFrame) -> DataFrame:
         distance = F.round(hausdorff_m(polyline.parse(), track)).cast("bigint")
-        measured = trips.select("record_no", distance.alias("hausdorff_m"))
+        readable = valid_trips(trips, min_fixes=1)
+        measured = readable.select("record_no", distance.alias("hausdorff_m"))
         return top_k(measured, ["hausdorff_m", "record_no"], k)
 
     likely = candidates.withColumn("ends_apart_m", _ends_apart_m(track[0], track[-1]))

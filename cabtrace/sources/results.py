@@ -30,6 +30,8 @@ FORMAT_OPTIONS = {
 
 def require_apart(rows: DataFrame, folder: str) -> None:
     """Refuse to replace a folder that `rows` are read from."""
+    if not matching_paths(rows.sparkSession, folder):
+        return
     target = urlparse(full_uri(rows.sparkSession, folder))
     for source in map(urlparse, rows.inputFiles()):
         if source[:2] == target[:2] and f"{source.path}/".startswith(f"{target.path}/"):

@@ -102,7 +102,8 @@ class Store:
     def path_ends(self) -> DataFrame:
         """`path_bounds` with start_lon, start_lat, end_lon and end_lat, null for a missing point.
 
-        Only two rows per trip meet the point table, and they meet it in a single join.
+        Only two rows per trip meet the point table, in a single join. They are the much smaller
+        side, so they are hashed and the points need not be sorted.
         """
         return self._view("path-ends", self._path_ends)
 
@@ -112,7 +113,7 @@ class Store:
             *bounds, "posexplode(array(first_point, last_point)) AS (side, point_id)"
         )
         return (
-            self.attach_points(ends, how="left")
+            self.attach_points(ends.hint("shuffle_hash"), how="left")
             .groupBy("trip_id")
             .agg(
                 *[F.expr(f"max({name}) AS {name}") for name in bounds[1:]],

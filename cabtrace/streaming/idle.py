@@ -14,11 +14,11 @@ _TAXI_DAY = ["taxi_id", "day"]
 
 
 class IdleTime(TripStreamJob):
-    """The gaps between each taxi's consecutive trips, summed up per taxi and day.
+    """The gaps between each taxi's consecutive trips, summed up in the table `figures`.
 
     A late trip splits a gap that was already counted, and a maximum cannot be taken back. So the
     table `spans` keeps every trip's start and end, and a batch works out anew the rows of `days`
-    that it touches. The gaps from one day to the next are added when the figures are read.
+    that it touches. From those and the gaps between the days, it corrects its taxis' figures.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,6 +35,13 @@ class IdleTime(TripStreamJob):
             "known_gaps bigint, negative_gaps bigint, idle_s bigint, max_idle_s bigint",
             _TAXI_DAY,
         )
+        self.figures = UpsertTable(
+            spark,
+            f"{self.folder}/figures",
+            "taxi_id bigint, idle_periods bigint, negative_gaps bigint, "
+            "avg_idle_s double, max_idle_s bigint",
+            ["taxi_id"],
+        )
 
     def transform(self, records: DataFrame) -> DataFrame:
         return with_fix_count(records).select(
@@ -50,38 +57,43 @@ class IdleTime(TripStreamJob):
         same_days = self.spans.read().where(occurring(arrived, "day"))
         changed = arrived.select(_TAXI_DAY).distinct()
         touched = lookup_join(same_days, changed, _TAXI_DAY, ["record_no"], "left_semi")
-        linked = with_next(
-            touched, _TAXI_DAY, ["start_epoch", "record_no"], ["start_epoch"], cut_from=same_days
-        )
-        days = (
-            linked.withColumn("gap_s", F.expr("next.start_epoch - end_epoch"))
-            .groupBy(_TAXI_DAY)
-            .agg(
-                F.expr("count(*) AS trips"),
-                F.expr("min(start_epoch) AS first_start"),
-                F.expr("max(end_epoch) FILTER (WHERE next IS NULL) AS last_end"),
-                F.expr("count(gap_s) AS known_gaps"),
-                F.expr("count_if(gap_s < 0) AS negative_gaps"),
-                F.expr("coalesce(sum(gap_s), 0) AS idle_s"),
-                F.expr("max(gap_s) AS max_idle_s"),
-            )
-        )
-        self.days.write(days, batch_id)
+        self.days.write(_per_day(touched, cut_from=same_days), batch_id)
+        days = self.days.read().join(changed.select("taxi_id").distinct(), "taxi_id", "left_semi")
+        self.figures.write(_per_taxi(days), batch_id)
 
     def result(self) -> DataFrame:
         """Per taxi with two trips or more: its idle periods, and its mean and longest known gap."""
-        next_start = F.lead("first_start").over(Window.partitionBy("taxi_id").orderBy("day"))
-        idle_s = "sum(idle_s + coalesce(overnight_s, 0))"
-        mean = f"try_divide({idle_s}, sum(known_gaps) + count(overnight_s))"
-        return (
-            self.days.read()
-            .withColumn("overnight_s", next_start - F.col("last_end"))
-            .groupBy("taxi_id")
-            .agg(
-                F.expr("sum(trips) - 1 AS idle_periods"),
-                F.expr("sum(negative_gaps) + count_if(overnight_s < 0) AS negative_gaps"),
-                F.expr(f"{mean} AS avg_idle_s"),
-                F.expr("max(greatest(max_idle_s, overnight_s)) AS max_idle_s"),
-            )
-            .where("idle_periods > 0")
+        return self.figures.read()
+
+
+def _per_day(spans: DataFrame, cut_from: DataFrame) -> DataFrame:
+    return (
+        with_next(spans, _TAXI_DAY, ["start_epoch", "record_no"], ["start_epoch"], cut_from)
+        .withColumn("gap_s", F.expr("next.start_epoch - end_epoch"))
+        .groupBy(_TAXI_DAY)
+        .agg(
+            F.expr("count(*) AS trips"),
+            F.expr("min(start_epoch) AS first_start"),
+            F.expr("max(end_epoch) FILTER (WHERE next IS NULL) AS last_end"),
+            F.expr("count(gap_s) AS known_gaps"),
+            F.expr("count_if(gap_s < 0) AS negative_gaps"),
+            F.expr("coalesce(sum(gap_s), 0) AS idle_s"),
+            F.expr("max(gap_s) AS max_idle_s"),
+        )
+    )
+
+
+def _per_taxi(days: DataFrame) -> DataFrame:
+    next_start = F.lead("first_start").over(Window.partitionBy("taxi_id").orderBy("day"))
+    idle_s = "sum(idle_s + coalesce(overnight_s, 0))"
+    return (
+        days.withColumn("overnight_s", next_start - F.col("last_end"))
+        .groupBy("taxi_id")
+        .agg(
+            F.expr("sum(trips) - 1 AS idle_periods"),
+            F.expr("sum(negative_gaps) + count_if(overnight_s < 0) AS negative_gaps"),
+            F.expr(f"try_divide({idle_s}, sum(known_gaps) + count(overnight_s)) AS avg_idle_s"),
+            F.expr("max(greatest(max_idle_s, overnight_s)) AS max_idle_s"),
         )
+        .where("idle_periods > 0")
+    )
