@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 
@@ -180,6 +181,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     if args.command == "stream" and (args.job == "landmark-alerts") != bool(args.landmarks):
         parser.error("--landmarks goes with the job landmark-alerts, which needs it")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cabtrace").setLevel(logging.INFO)
     try:
         summary = args.run(get_session(), args)
     except (csv_exports.RefusedLinesError, reports.ReportError) as error:

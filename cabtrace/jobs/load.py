@@ -6,6 +6,7 @@ A batch is known by a fingerprint of its records. Its range of trip ids goes int
 same load again: it finds its ids and adds only the rows that are absent. One writer at a time.
 """
 
+import logging
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,6 +25,8 @@ from cabtrace.sources.scratch import materialize
 from cabtrace.sources.tables import read_table, side_by_side, small_table, table_path, write_table
 from cabtrace.store import Store
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadedBatch:
@@ -66,10 +69,11 @@ def load_batch(records: DataFrame, folder: str) -> LoadedBatch:
     staged = _stage(records, first_trip_id)
     trips, refused = staged.selectExpr("count(trip_id)", "count(refusal)").first()
     batch = LoadedBatch(batch_id, first_trip_id, trips, refused)
+    log.info("%s %s", "Resuming" if entries else "Loading", batch)
     if not entries:
-        _log(store, batch, complete=False)
+        _record(store, batch, complete=False)
     _write_batch(staged, store, batch, resuming=bool(entries))
-    _log(store, batch, complete=True)
+    _record(store, batch, complete=True)
     return batch
 
 
@@ -100,7 +104,7 @@ def _stage(records: DataFrame, first_trip_id: int) -> DataFrame:
     return materialize(parsed, "staged-batch")
 
 
-def _log(store: Store, batch: LoadedBatch, complete: bool) -> None:
+def _record(store: Store, batch: LoadedBatch, complete: bool) -> None:
     entry = (batch.batch_id, batch.first_trip_id, batch.trips, batch.refused, complete)
     rows = small_table(store.spark, [entry], SCHEMAS["load_log"])
     write_table(rows, store.folder, "load_log", "append")

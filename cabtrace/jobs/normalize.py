@@ -16,6 +16,9 @@ from cabtrace.store import Store
 # Path rows are written in runs of this many consecutive trips.
 _TRIPS_PER_RUN = 1024
 
+# Enough lanes of new points that hashing them to tasks comes out even.
+_LANES_PER_PARTITION = 16
+
 
 def refusal_reason(records: DataFrame) -> Column:
     """Why a record cannot become a trip: the first field at fault, or null if it can."""
@@ -43,7 +46,10 @@ def assign_trip_ids(records: DataFrame, first_trip_id: int = 1) -> DataFrame:
 
 
 def trip_tables(batch: DataFrame) -> dict[str, DataFrame]:
-    """The rows of trips, origin_calls and origin_stands for records that have a trip_id."""
+    """The rows of trips, origin_calls and origin_stands for records that have a trip_id.
+
+    The store allows no nulls, so a blank day type is stored as '' and an unknown flag as false.
+    """
     return {
         "trips": batch.select(
             "trip_id",
@@ -51,7 +57,7 @@ def trip_tables(batch: DataFrame) -> dict[str, DataFrame]:
             "taxi_id",
             utc_time("start_epoch").alias("start_time"),
             F.expr("coalesce(day_type, '') AS day_type"),
-            "missing_data",
+            F.expr("coalesce(missing_data, false) AS missing_data"),
         ),
         "origin_calls": batch.selectExpr("trip_id", "origin_call AS caller_id").dropna(),
         "origin_stands": batch.selectExpr("trip_id", "origin_stand AS stand_id").dropna(),
@@ -65,10 +71,11 @@ def build_points(coordinates: DataFrame, after_id: int = 0) -> DataFrame:
     tasks, leaves few ids unused, and gives the same ids when a task is run again. Each lane is
     sorted by latitude, which lets searches for an area skip most of a file.
     """
-    lanes = shuffle_partitions(coordinates.sparkSession) * 4
-    lane = F.pmod(F.xxhash64(*COORDINATE), F.lit(lanes))
-    turn = F.row_number().over(Window.partitionBy(lane).orderBy(COORDINATE)).cast("bigint") - 1
-    return coordinates.select((turn * lanes + lane + after_id + 1).alias("point_id"), *COORDINATE)
+    lanes = shuffle_partitions(coordinates.sparkSession) * _LANES_PER_PARTITION
+    turn = F.row_number().over(Window.partitionBy("lane").orderBy(COORDINATE)).cast("bigint") - 1
+    in_lanes = coordinates.withColumn("lane", F.pmod(F.xxhash64(*COORDINATE), F.lit(lanes)))
+    point_id = turn * lanes + F.col("lane") + (after_id + 1)
+    return in_lanes.select(point_id.alias("point_id"), *COORDINATE)
 
 
 def absent_points(fixes: DataFrame, store: Store) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reports: sets of analyses that are run together, each saved in a folder of its name."""
 
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
@@ -12,6 +13,8 @@ from cabtrace.sources.results import save_result
 from cabtrace.sources.tables import side_by_side
 from cabtrace.store import Store
 
+log = logging.getLogger(__name__)
+
 
 class Analysis(NamedTuple):
     compute: Callable[[Store], DataFrame]
@@ -101,13 +104,14 @@ def _save_all(
 ) -> dict[str, DataFrame]:
     """Run every save to its end, then name those that failed."""
 
-    def attempt(save: Callable[[], DataFrame]) -> DataFrame | Exception:
+    def attempt(name: str) -> DataFrame | Exception:
         try:
-            return save()
+            return saves[name]()
         except Exception as error:
+            log.error("%s failed: %s", name, error)
             return error
 
-    outcomes = dict(zip(saves, side_by_side(spark, [partial(attempt, s) for s in saves.values()])))
+    outcomes = dict(zip(saves, side_by_side(spark, [partial(attempt, name) for name in saves])))
     failures = {name: error for name, error in outcomes.items() if isinstance(error, Exception)}
     if failures:
         raise ReportError(failures) from next(iter(failures.values()))

@@ -20,6 +20,9 @@ from cabtrace.sources.scratch import materialize
 
 _AXES = ("east", "north")
 
+# A fix further out than this is a faulty coordinate.
+_MAP_EDGE_M = 1_000_000
+
 
 def _fit_weights(examples: DataFrame) -> tuple[float, ...]:
     """Coefficients for rows with an array of `features`, a `label` and a `weight`."""
@@ -35,6 +38,10 @@ def _fit_weights(examples: DataFrame) -> tuple[float, ...]:
     return tuple(model.coefficients.toArray().tolist())
 
 
+def _on_map(metres: Column) -> Column:
+    return F.greatest(F.least(metres, F.lit(_MAP_EDGE_M)), F.lit(-_MAP_EDGE_M))
+
+
 def _weighted_sum(coefficients: Sequence[float], features: Sequence[str]) -> Column:
     return F.expr(" + ".join(["0D", *(f"{c!r}D * ({f})" for c, f in zip(coefficients, features))]))
 
@@ -68,7 +75,8 @@ class DestinationModel:
             (plane.east("end_lon") - F.col("east")).alias("east_to_go"),
             (plane.north("end_lat") - F.col("north")).alias("north_to_go"),
         )
-        trips = materialize(trips, "destination-examples")
+        in_town = f"hypot(east_to_go, north_to_go) < {_MAP_EDGE_M}"
+        trips = materialize(trips, "destination-examples").where(in_town)
         if trips.isEmpty():
             return model
         per_axis = F.expr("stack(2, east_features, east_to_go, north_features, north_to_go)")
@@ -96,7 +104,8 @@ class DestinationModel:
         seen = F.transform(
             polyline.parse(polyline.first_fixes(self.SEEN_FIXES)),
             lambda fix: F.struct(
-                self.plane.east(fix[0]).alias("east"), self.plane.north(fix[1]).alias("north")
+                _on_map(self.plane.east(fix[0])).alias("east"),
+                _on_map(self.plane.north(fix[1])).alias("north"),
             ),
         )
 

@@ -16,9 +16,8 @@ from pyspark.sql import types as T
 from cabtrace.functions.columns import Value, array_literal, column
 from cabtrace.session import shuffle_partitions
 
-_BLOCKS_PER_PARTITION = 4
-_MAX_BLOCKS = 50_000
-_SAMPLED_PER_BLOCK = 16
+_SAMPLED_PER_BLOCK = 100
+_MAX_SAMPLED = 500_000
 _LOWEST_BIGINT = -(2**63)
 
 
@@ -29,8 +28,8 @@ def _in_blocks(rows: DataFrame, order: Sequence[str], cut_from: DataFrame) -> Da
     are fixed in the plan, so a task that is run again computes the same blocks.
     """
     keys = cut_from.select(*order)
-    blocks = min(_BLOCKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), _MAX_BLOCKS)
-    fraction = min(1.0, blocks * _SAMPLED_PER_BLOCK / max(keys.count(), 1))
+    blocks = shuffle_partitions(rows.sparkSession)
+    fraction = min(1.0, min(blocks * _SAMPLED_PER_BLOCK, _MAX_SAMPLED) / max(keys.count(), 1))
     sample = sorted(set(keys.sample(fraction, seed=1).collect()))
     cuts = sample[:: len(sample) // blocks + 1][1:]
 
@@ -43,6 +42,10 @@ def _in_blocks(rows: DataFrame, order: Sequence[str], cut_from: DataFrame) -> Da
     return blocked.drop("_cuts")
 
 
+def _task_per_block(blocked: DataFrame) -> DataFrame:
+    return blocked.repartitionById(shuffle_partitions(blocked.sparkSession), "_block")
+
+
 def running_total(rows: DataFrame, order: Sequence[str], value: Value, name: str) -> DataFrame:
     """Add `name`: the sum of an integer `value` over this row and all before it."""
     return _running(rows, order, value, name, F.sum, add, add, 0)
@@ -76,7 +79,7 @@ def _running(
 
     so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     running = merge_columns(carried[F.col("_block")], total.over(so_far))
-    return blocked.withColumn(name, running).drop("_block")
+    return _task_per_block(blocked).withColumn(name, running).drop("_block")
 
 
 def with_next(
@@ -94,7 +97,7 @@ def with_next(
     blocked = _in_blocks(rows, [*by, *order], rows if cut_from is None else cut_from)
     following = F.lead(F.struct(*values))
     in_block = Window.partitionBy("_block", *by).orderBy(*order)
-    linked = blocked.withColumns(
+    linked = _task_per_block(blocked).withColumns(
         {"next": following.over(in_block), "_place": F.row_number().over(in_block)}
     )
     block_ends = (

@@ -1,31 +1,26 @@
 """Session defaults, and the settings that size the library's work."""
 
-from pyspark import SparkConf
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 MAX_ROWS_PER_KEY = "spark.cabtrace.maxRowsPerKey"
 
-# Applied by `get_session` wherever the cluster or the command line sets nothing.
-DEFAULTS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # No record is ever too late, so streaming state has to outgrow the executors' heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def get_session(app_name: str = "cabtrace") -> SparkSession:
     """The active session, or a new one. Master, memory and partitions come from spark-submit."""
     spark = SparkSession.builder.appName(app_name).getOrCreate()
-    submitted: SparkConf = spark.sparkContext.getConf()
-    for key, value in DEFAULTS.items():
-        if not submitted.contains(key):
-            spark.conf.set(key, value)
+    set_defaults(spark, {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"})
     return spark
 
 
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply the settings for which neither the cluster nor the user has chosen a value."""
+    for key, value in settings.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks a shuffle is meant to feed."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1,5 +1,6 @@
 """Saved results: each lies in a folder of its own name, and a new run replaces the last."""
 
+import logging
 from collections.abc import Sequence
 from urllib.parse import urlparse
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabtrace.sources.files import full_uri, matching_paths
 
+log = logging.getLogger(__name__)
+
 # RFC 4180. Spark's own defaults escape with a backslash, trim on writing and drop NUL characters.
 CSV_DIALECT = {
     "escape": '"',
@@ -63,5 +66,6 @@ def save_result(
     options = FORMAT_OPTIONS[file_format]
     writer = rows.write.format(file_format).options(partitionOverwriteMode="static", **options)
     writer.save(folder, mode="overwrite", partitionBy=list(partition_by) or None)
+    log.info("Saved %s", folder)
     saved = rows.sparkSession.read.load(folder, file_format, rows.schema, **options)
     return saved.select(rows.columns) if partition_by else saved

@@ -1,5 +1,6 @@
 """Parquet tables with declared schemas. A folder's table `name` is `<folder>/<name>.parquet`."""
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -16,6 +17,8 @@ from cabtrace.schemas import SCHEMAS
 from cabtrace.sources.files import size_in_bytes
 from cabtrace.sources.results import require_apart
 
+log = logging.getLogger(__name__)
+
 Outcome = TypeVar("Outcome")
 
 # By default, Spark cuts files into splits between these sizes.
@@ -49,6 +52,7 @@ def write_table(rows: DataFrame, folder: str, name: str, mode: str) -> None:
     if mode == "overwrite":
         require_apart(rows, path)
     rows.select(SCHEMAS[name].names).write.mode(mode).parquet(path)
+    log.info("Wrote %s (%s)", path, mode)
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str, mode: str) -> None:

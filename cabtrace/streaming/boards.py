@@ -10,9 +10,18 @@ from pyspark.sql import functions as F
 from cabtrace.functions import polyline
 from cabtrace.functions.times import HOUR_S, duration_s, utc_time
 from cabtrace.operators.tracks import straight_m, with_ends
+from cabtrace.session import set_defaults
 from cabtrace.streaming.base import TripStreamJob
 from cabtrace.streaming.tables import UpsertTable
 
+# No key ever expires, so the state has to be able to outgrow the executors' heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class Board(TripStreamJob):
     """A streaming aggregation with the columns `schema`, kept by `key` in the table `board`."""
@@ -23,6 +32,7 @@ class Board(TripStreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        set_defaults(spark, STATE_ON_DISK)
         self.table = UpsertTable(spark, f"{self.folder}/board", self.schema, self.key)
 
     def save_batch(self, rows: DataFrame, batch_id: int) -> None:

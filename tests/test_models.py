@@ -171,7 +171,8 @@ def test_a_planted_street_plan_is_recovered(spark, tmp_path):
     ],
 )
 def test_odd_or_missing_training_data_still_gives_finite_answers(spark, tmp_path, query, tables):
-    odd = awkward.raw_rows()
+    wild = [record(5_000 + n, [at()] * n + [[1e300, -1e300]] + [at()] * (15 - n)) for n in (0, 15)]
+    odd = awkward.raw_rows() + wild
     later = [(-1_000 - n, *row[1:6], 1_707_000_000, *row[7:]) for n, row in enumerate(odd)]
     records = {"awkward": odd + later, "unseen": later, "empty": []}[tables]
     rows = rows_of(query(spark, write_folder(tmp_path, raw_trips=records)).drop("known_type"))

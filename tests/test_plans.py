@@ -79,7 +79,7 @@ def test_a_taxis_trips_are_shuffled_by_block_and_only_once(store):
     gaps = schedule.idle_gaps(store)
     gaps.collect()
     final_plan = plan_of(gaps).split("== Initial Plan ==")[0]
-    assert len(re.findall(r"- Exchange hashpartitioning\(_block", final_plan)) == 1
+    assert len(re.findall(r"- Exchange \S+\(_block", final_plan)) == 1
     assert "ReusedExchange" in final_plan
 
 
