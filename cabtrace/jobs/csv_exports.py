@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from cabtrace.functions import polyline
 from cabtrace.functions.fields import first_character, first_problem, to_flag, to_integer
 from cabtrace.functions.geo import COORDINATE_DECIMALS, as_decimal
-from cabtrace.jobs.normalize import build_paths, build_points, trip_tables
+from cabtrace.jobs.normalize import batch_fixes, build_paths, build_points, trip_tables
 from cabtrace.operators.ordered import number_rows
-from cabtrace.operators.tracks import track_fixes
 from cabtrace.schemas import COORDINATE, RECORD_FIELDS, SCHEMAS
 from cabtrace.sources.csv import INTEGER_FIELDS, split_lines
 from cabtrace.sources.results import save_result
@@ -119,7 +118,7 @@ def rebuild_store(lines: DataFrame, folder: str, decimals: int = COORDINATE_DECI
     )
 
     def replace_tracks() -> None:
-        fixes = track_fixes(batch, ["trip_id"])
+        fixes = batch_fixes(batch)
         points = build_points(fixes.select(COORDINATE).distinct())
         write_table(points, folder, "gps_points", "overwrite")
         paths = build_paths(fixes, read_table(spark, folder, "gps_points"))

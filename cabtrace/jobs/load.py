@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrace.functions import polyline
-from cabtrace.jobs.normalize import absent_points, assign_trip_ids, build_paths, trip_tables
+from cabtrace.jobs.normalize import (
+    absent_points,
+    assign_trip_ids,
+    batch_fixes,
+    build_paths,
+    trip_tables,
+)
 from cabtrace.operators.relational import absent_rows, union_all
-from cabtrace.operators.tracks import track_fixes
 from cabtrace.schemas import RECORD_FIELDS, SCHEMAS, STORE_KEYS
 from cabtrace.sources.csv import read_trips_csv
 from cabtrace.sources.files import make_folder
@@ -120,7 +125,7 @@ def _write_batch(staged: DataFrame, store: Store, batch: LoadedBatch, resuming:
         write_table(rows, store.folder, name, "append")
 
     def append_tracks() -> None:
-        fixes = track_fixes(accepted, ["trip_id"])
+        fixes = batch_fixes(accepted)
         append("trip_paths", build_paths(fixes, _add_points(fixes, store)))
 
     def quarantine() -> None:

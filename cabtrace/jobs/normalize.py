@@ -9,6 +9,7 @@ from cabtrace.functions.times import utc_time
 from cabtrace.operators.ordered import running_total
 from cabtrace.operators.relational import absent_rows, union_all
 from cabtrace.operators.skew import lookup_join
+from cabtrace.operators.tracks import track_fixes
 from cabtrace.schemas import COORDINATE
 from cabtrace.session import shuffle_partitions
 from cabtrace.store import Store
@@ -64,6 +65,12 @@ def trip_tables(batch: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def batch_fixes(batch: DataFrame) -> DataFrame:
+    """trip_id, idx, longitude and latitude for records that have a trip_id and a track."""
+    # Spark takes the fixes to be no larger than their compressed tracks, and might broadcast them.
+    return track_fixes(batch, ["trip_id"]).hint("merge")
+
+
 def build_points(coordinates: DataFrame, after_id: int = 0) -> DataFrame:
     """Give each of the distinct coordinates its own point_id above `after_id`.
 

@@ -141,7 +141,7 @@ class RoadNetwork:
                 F.expr("count(street_id) / count(*) AS matched_share"),
                 F.expr(f"sort_array(collect_list(if(street_id IS NULL, NULL, {hit}))) AS hits"),
             )
-            .withColumn("streets", F.col("hits.street_id"))
+            .withColumn("streets", F.transform("hits", lambda each: each["street_id"]))
             .withColumn("runs", equal_runs("streets"))
             .selectExpr("record_no", "matched_share", f"{legs} AS legs")
         )

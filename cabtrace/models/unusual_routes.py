@@ -9,7 +9,7 @@ from cabtrace.functions import polyline
 from cabtrace.functions.columns import array_sum
 from cabtrace.functions.times import duration_s
 from cabtrace.operators.ordered import number_rows
-from cabtrace.operators.skew import lookup_join
+from cabtrace.operators.skew import hot_keys, lookup_join
 from cabtrace.operators.tracks import MIN_VALID_FIXES, straight_m, with_track
 from cabtrace.sources.scratch import materialize
 
@@ -22,17 +22,17 @@ SIGNS = {
     "gps_jump": "ln(longest_step_m + 100)",
 }
 
-_MOVE = ["source", "target"]
 _QUARTILES_APART = 1.349
 _MIN_SPREAD = 0.05
 
 
 def route_shapes(raw: DataFrame, cells_per_degree: int = 256) -> DataFrame:
-    """What the model needs of each valid trip: its lengths, duration and moves between cells."""
-    moves = """
-        transform(slice(cells, 2, size(cells)), (cell, i) -> (
-            cells[i] AS source, cell AS target
-        ))"""
+    """What the model needs of each valid trip: its lengths, duration and moves between cells.
+
+    A move is one number: the hash of the cell that it leaves, then that of the cell it enters.
+    """
+    move = "if(cells[i] = cell, NULL, shiftleft(bigint(hash(cells[i])), 32) + (hash(cell) >>> 1))"
+    moves = f"array_compact(transform(slice(cells, 2, size(cells)), (cell, i) -> {move}))"
     return (
         with_track(raw, MIN_VALID_FIXES)
         .withColumns(
@@ -45,22 +45,29 @@ def route_shapes(raw: DataFrame, cells_per_degree: int = 256) -> DataFrame:
             straight_m().alias("straight_m"),
             array_sum("steps").alias("route_m"),
             F.array_max("steps").alias("longest_step_m"),
-            F.expr(f"array_distinct(filter({moves}, move -> move.source != move.target)) AS moves"),
+            F.expr(f"array_distinct({moves}) AS moves"),
         )
     )
 
 
+def _each_move(shapes: DataFrame) -> DataFrame:
+    """One row per `move`, with the `source` cell's hash; a trip without moves keeps a row."""
+    moves = shapes.withColumn("move", F.explode_outer("moves")).drop("moves")
+    return moves.withColumn("source", F.shiftright("move", 32))
+
+
 @dataclass(frozen=True)
 class RouteModel:
-    """A Markov chain over cells: how many trips made each move, and how many left its cell."""
+    """A Markov chain over cells: how many trips `made` each move, and how many `left` each cell."""
 
     moves: DataFrame
+    cells: DataFrame
 
     @classmethod
     def fit(cls, shapes: DataFrame) -> "RouteModel":
-        counts = shapes.selectExpr("inline(moves)").groupBy(_MOVE).agg(F.count("*").alias("made"))
-        leaving = counts.groupBy("source").agg(F.sum("made").alias("leaving"))
-        return cls(materialize(counts.join(leaving, "source"), "route-moves"))
+        counts = _each_move(shapes).groupBy("move", "source").agg(F.count("*").alias("made"))
+        moves = materialize(counts, "route-moves")
+        return cls(moves.drop("source"), moves.groupBy("source").agg(F.sum("made").alias("left")))
 
     def with_surprise(self, shapes: DataFrame, learnt_from: bool = False) -> DataFrame:
         """Replace `moves` with `surprise`: their mean negative log probability, 0 without any.
@@ -69,11 +76,12 @@ class RouteModel:
         taken out of the counts, so that it cannot vouch for itself.
         """
         own = int(learnt_from)
-        chance = f"(coalesce(made - {own}, 0) + 0.05) / (coalesce(leaving - {own}, 0) + 1)"
+        chance = f"(coalesce(made - {own}, 0) + 0.05) / (coalesce(left - {own}, 0) + 1)"
         measures = [name for name in shapes.columns if name not in ("record_no", "moves")]
-        moves = shapes.selectExpr("record_no", *measures, "inline_outer(moves)")
+        moves = lookup_join(_each_move(shapes), self.moves, ["move"], ["record_no"], "left")
+        hot_cells = hot_keys(_each_move(shapes), ["source"])
         return (
-            lookup_join(moves, self.moves, _MOVE, ["record_no"], "left")
+            lookup_join(moves, self.cells, ["source"], ["record_no"], "left", hot_cells)
             .groupBy("record_no")
             .agg(
                 *[F.first(name).alias(name) for name in measures],

@@ -70,7 +70,8 @@ def grid_join(left: DataFrame, right: DataFrame, axes: Sequence[Axis], test: Col
         at_home = _into_parts(at_home, crowded, "array(_own)", f"array_append({second_set}, _own)")
         reaching = _into_parts(reaching, crowded, "array(_parts + _own)", first_set)
     meet = F.expr("a._cell = b._cell AND a.taxi_id != b.taxi_id")
-    return at_home.alias("a").join(reaching.alias("b"), meet & test)
+    # Spark's size estimate does not count the copies, and could lead it to broadcast them.
+    return at_home.alias("a").join(reaching.hint("merge").alias("b"), meet & test)
 
 
 def _crowded_cells(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:

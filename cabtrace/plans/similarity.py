@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrace.functions import polyline
-from cabtrace.functions.geo import GLOBE, Place, box_around, enclosing_box, haversine_m
+from cabtrace.functions.geo import GLOBE, Place, box_around, enclosing_box
 from cabtrace.operators.ordered import with_next
 from cabtrace.operators.relational import spread, top_k
 from cabtrace.operators.shapes import hausdorff_m
@@ -47,8 +47,8 @@ def similar_trip_search(
         measured = readable.select("record_no", distance.alias("hausdorff_m"))
         return top_k(measured, ["hausdorff_m", "record_no"], k)
 
-    likely = candidates.withColumn("ends_apart_m", _ends_apart_m(track[0], track[-1]))
-    likeliest = top_k(likely, ["ends_apart_m", "record_no"], k * _SEEDS_PER_MATCH)
+    likely = candidates.withColumn("ends_apart", _ends_apart(track[0], track[-1]))
+    likeliest = top_k(likely, ["ends_apart", "record_no"], k * _SEEDS_PER_MATCH)
     seeds = nearest(materialize(likeliest, "likely-matches")).collect()
     if len(seeds) == k:
         candidates = candidates.where(_ends_within_reach(track, seeds[-1].hausdorff_m + 1))
@@ -65,13 +65,14 @@ def similar_trip_search(
     )
 
 
-def _ends_apart_m(first: list[float], last: list[float]) -> Column:
-    """How far a trip's ends are from two coordinates, in whichever direction fits better."""
-    start, end = ("start_lon", "start_lat"), ("end_lon", "end_lat")
-    return F.least(
-        F.greatest(haversine_m(*first, *start), haversine_m(*last, *end)),
-        F.greatest(haversine_m(*last, *start), haversine_m(*first, *end)),
-    )
+def _ends_apart(first: list[float], last: list[float]) -> Column:
+    """Roughly how far a trip's ends are from two coordinates, in the direction that fits better."""
+
+    def degrees_from(start: list[float], end: list[float]) -> Column:
+        names = ("start_lon", "start_lat", "end_lon", "end_lat")
+        return F.greatest(*[F.abs(F.col(name) - value) for name, value in zip(names, start + end)])
+
+    return F.least(degrees_from(first, last), degrees_from(last, first))
 
 
 def _ends_within_reach(track: list[list[float]], reach_m: float) -> Column:

@@ -91,7 +91,9 @@ def _with_spikes(raw: DataFrame, spike_m: float) -> DataFrame:
 
 
 def _without_spikes(fixes: str = "track") -> Column:
-    return F.expr(f"filter({fixes}, (fix, idx) -> NOT array_contains(spike_idx, idx))")
+    # Named only inside the lambda, spike_idx would be inlined there and computed for every fix.
+    kept = f"filter({fixes}, (fix, idx) -> NOT array_contains(spike_idx, idx))"
+    return F.expr(f"if(size(spike_idx) = 0, {fixes}, {kept})")
 
 
 def remove_gps_spikes(raw: DataFrame, spike_m: float = MAX_STEP_M) -> DataFrame:

@@ -63,19 +63,18 @@ def frequent_corridors(
 ) -> DataFrame:
     """Sequences of `length` cells that at least two trips, and `min_share` of all, pass through."""
     needed = max(2, math.ceil(Fraction(str(min_share)) * raw.count()))
-    names = [f"cell{n}" for n in range(length)]
-    cells = ", ".join(f"route[i + {n}] AS {name}" for n, name in enumerate(names))
-    stretches = f"transform(slice(route, {length}, size(route)), (last, i) -> struct({cells}))"
-    label = F.concat_ws(">", *[F.concat_ws(":", cell_x(name), cell_y(name)) for name in names])
+    entered = F.expr("filter(cells, (cell, i) -> NOT cell <=> get(cells, i - 1))")
+    route = F.transform(entered, lambda packed: F.concat_ws(":", cell_x(packed), cell_y(packed)))
+    stretch = f"array_join(slice(route, i + 1, {length}), '>')"
+    stretches = f"transform(slice(route, {length}, size(route)), (last, i) -> {stretch})"
     return (
         with_track(raw, min_fixes=length)
         .withColumn("cells", polyline.track_cells(cells_per_degree))
-        .selectExpr("taxi_id", "filter(cells, (c, i) -> NOT c <=> get(cells, i - 1)) AS route")
-        .selectExpr("taxi_id", f"inline(array_distinct({stretches}))")
-        .groupBy(names)
+        .withColumn("route", route)
+        .selectExpr("taxi_id", f"explode(array_distinct({stretches})) AS corridor")
+        .groupBy("corridor")
         .agg(F.expr("count(*) AS trips"), F.expr("count(DISTINCT taxi_id) AS taxis"))
         .where(f"trips >= {needed}")
-        .select(label.alias("corridor"), "trips", "taxis")
     )
 
 

@@ -5,11 +5,11 @@ import re
 import pytest
 
 from cabtrace.functions.geo import CENTRE_BOX
-from cabtrace.plans import extracts, fleet, profile, schedule, sketches, tracks, traffic
+from cabtrace.plans import encounters, extracts, fleet, profile, schedule, sketches, tracks, traffic
 from cabtrace.sources.scratch import materialize, scratch_folder
 from cabtrace.sources.tables import read_table
 from cabtrace.store import Store
-from tests.helpers import plan_of, rows_of
+from tests.helpers import at, plan_of, raw_trips, record, rows_of
 
 
 @pytest.fixture
@@ -83,6 +83,25 @@ def test_a_taxis_trips_are_shuffled_by_block_and_only_once(store):
     assert "ReusedExchange" in final_plan
 
 
+def test_copied_fixes_are_never_broadcast(spark, tiny_dir):
+    assert "Broadcast" not in plan_of(encounters.taxi_encounters(Store(spark, tiny_dir)))
+
+
+def test_the_work_on_a_track_is_linear_in_its_length(spark):
+    # An array expression that Spark inlined into a lambda would keep these busy for hours.
+    track = [at(n // 8 % 900 * 50) for n in range(100_000)]
+    long_trips = raw_trips(spark, [record(1, track), record(2, track)])
+    for analysis in (
+        tracks.remove_gps_spikes,
+        tracks.missing_flag_audit,
+        tracks.trip_stops,
+        tracks.simplify_trajectories,
+        traffic.frequent_corridors,
+        sketches.monthly_summaries,
+    ):
+        assert rows_of(analysis(long_trips))
+
+
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark, raw):
     shared = scratch_folder(spark, "any").rpartition("/")[0]
     files = materialize(raw.select("taxi_id"), "taxis").inputFiles()
