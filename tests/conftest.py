@@ -1,17 +1,20 @@
+import inspect
 import os
-from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from cabtrace.session import MAX_ROWS_PER_KEY
-
-pytest.register_assert_rewrite("tests.helpers")
+from tests import awkward
+from tests.helpers import session_with, write_folder
 
 # The tests run many tiny jobs, for which the JVM's optimising compiler only costs time.
 QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
+OUTCOME = pytest.StashKey[Future]()
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -32,15 +35,10 @@ def spark() -> SparkSession:
     return session
 
 
-@pytest.fixture
-def cramped(spark: SparkSession) -> Iterator[SparkSession]:
-    """The session set up so that a few rows take the routes meant for huge tables and hot keys."""
-    settings = {MAX_ROWS_PER_KEY: "10", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield spark
-    for key in settings:
-        spark.conf.unset(key)
+@pytest.fixture(scope="session")
+def cramped(spark: SparkSession) -> SparkSession:
+    """A session in which a few rows take the routes meant for huge tables and hot keys."""
+    return session_with(spark, {MAX_ROWS_PER_KEY: 10, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +54,45 @@ def tiny_dir(data_root: Path) -> str:
 @pytest.fixture(scope="session")
 def small_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def folders(tiny_dir: str, small_dir: str, tmp_path_factory) -> dict[str, str]:
+    """Folders of input tables, by name."""
+    return {
+        "tiny": tiny_dir,
+        "small": small_dir,
+        "awkward": write_folder(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
+        "empty": write_folder(tmp_path_factory.mktemp("empty")),
+    }
+
+
+@pytest.fixture(scope="module", autouse=True)
+def run_side_by_side(request, tmp_path_factory) -> None:
+    """Run a module's tests that are marked `side_by_side` at once: tiny Spark jobs mostly wait.
+
+    Such a test may use its own parameters, `tmp_path`, and fixtures of module or session scope.
+    """
+
+    def argument(item: pytest.Function, name: str):
+        if hasattr(item, "callspec") and name in item.callspec.params:
+            return item.callspec.params[name]
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        return request.getfixturevalue(name)
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        for item in request.session.items:
+            if item.module is request.module and item.get_closest_marker("side_by_side"):
+                names = inspect.signature(item.function).parameters
+                arguments = {name: argument(item, name) for name in names}
+                item.stash[OUTCOME] = pool.submit(item.function, **arguments)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Report the outcome of a test that has already run side by side with others."""
+    if OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[OUTCOME].result()
+    return True

@@ -61,6 +61,14 @@ def record(record_no: int, track: list | str | None = (), **fields) -> tuple:
     return tuple({**row, **fields}.values())
 
 
+def session_with(spark: SparkSession, settings: dict) -> SparkSession:
+    """A session with settings of its own, so that other tests don't see them."""
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def raw_trips(spark: SparkSession, records: Iterable[tuple]) -> DataFrame:
     return small_table(spark, list(records), SCHEMAS["raw_trips"])
 

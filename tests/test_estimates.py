@@ -9,15 +9,12 @@ import pytest
 
 from cabtrace.plans import queries, sketches, traffic
 from cabtrace.sources.tables import read_table
-from tests import awkward, brute_force
-from tests.helpers import assert_rows, delivered, rows_of, tracks_of, write_folder
+from tests import brute_force
+from tests.helpers import assert_rows, delivered, rows_of, tracks_of
 
+pytestmark = pytest.mark.side_by_side
 
-@pytest.fixture(scope="module", params=["sample", "awkward"])
-def folder(request, small_dir, tmp_path_factory) -> str:
-    if request.param == "sample":
-        return small_dir
-    return write_folder(tmp_path_factory.mktemp("awkward"), raw_trips=awkward.raw_rows())
+on_sample_and_odd_rows = pytest.mark.parametrize("tables", ["small", "awkward"])
 
 
 def cell_of(fix: list[float], per_degree: int) -> tuple[int, int]:
@@ -29,7 +26,9 @@ def flows(folder: str, per_degree: int) -> Counter:
     return Counter((cell_of(t[0], per_degree), cell_of(t[-1], per_degree)) for t in tracks)
 
 
-def test_endpoint_geodesic(spark, folder):
+@on_sample_and_odd_rows
+def test_endpoint_geodesic(spark, folders, tables):
+    folder = folders[tables]
     tracks = tracks_of(folder)
     distances = rows_of(queries.endpoint_geodesic(spark, folder))
     assert len(distances) == delivered(folder, "SELECT count(*) FROM records")[0][0]
@@ -43,7 +42,9 @@ def test_endpoint_geodesic(spark, folder):
             assert distance == pytest.approx(brute_force.vincenty_m(track[0], track[-1]), rel=1e-5)
 
 
-def test_simplified_tracks_keep_their_shape_with_few_fixes(spark, folder):
+@on_sample_and_odd_rows
+def test_simplified_tracks_keep_their_shape_with_few_fixes(spark, folders, tables):
+    folder = folders[tables]
     tracks, kept_here, kept_by_recursion = tracks_of(folder), 0, 0
     simplified = rows_of(queries.simplify_trajectories(spark, folder))
     assert sorted(row[:2] for row in simplified) == sorted((n, len(t)) for n, t in tracks.items())
@@ -57,7 +58,9 @@ def test_simplified_tracks_keep_their_shape_with_few_fixes(spark, folder):
     assert kept_here <= kept_by_recursion * 1.01
 
 
-def test_cell_flow_rank(spark, folder):
+@on_sample_and_odd_rows
+def test_cell_flow_rank(spark, folders, tables):
+    folder = folders[tables]
     links = flows(folder, 256)
     ranked = rows_of(queries.cell_flow_rank(spark, folder))
     scores = {row[:2]: row[4] for row in ranked}
@@ -67,7 +70,9 @@ def test_cell_flow_rank(spark, folder):
         assert counted == Counter(link[end] for link in links.elements())
 
 
-def test_flow_districts_rival_louvain_and_repeat(spark, folder):
+@on_sample_and_odd_rows
+def test_flow_districts_rival_louvain_and_repeat(spark, folders, tables):
+    folder = folders[tables]
     links = Counter({link: n for link, n in flows(folder, 128).items() if link[0] != link[1]})
     districts = rows_of(queries.flow_districts(spark, folder))
     strengths = Counter(cell for link in links.elements() for cell in link)
@@ -78,7 +83,9 @@ def test_flow_districts_rival_louvain_and_repeat(spark, folder):
     assert_rows(traffic.flow_districts(reshuffled), districts)
 
 
-def test_similar_routes_are_true_and_nearly_the_best(spark, folder):
+@on_sample_and_odd_rows
+def test_similar_routes_are_true_and_nearly_the_best(spark, folders, tables):
+    folder = folders[tables]
     ids = dict(delivered(folder, "SELECT record_no, original_trip_id FROM records"))
     routes = {n: {cell_of(fix, 256) for fix in track} for n, track in tracks_of(folder).items()}
     routes = {n: cells for n, cells in routes.items() if len(cells) >= 5}
@@ -100,7 +107,10 @@ def test_similar_routes_are_true_and_nearly_the_best(spark, folder):
     assert np.mean(good_enough) >= 0.95
 
 
-def test_distinct_counts_per_month_and_for_any_months(spark, folder, tmp_path):
+@on_sample_and_odd_rows
+def test_distinct_counts_per_month_and_for_any_months(spark, folders, tables, tmp_path):
+    folder = folders[tables]
+
     def exact(months: str) -> tuple:
         counts = "count(DISTINCT record_no), count(idx), count(DISTINCT (longitude, latitude))"
         return delivered(
@@ -124,7 +134,9 @@ def test_distinct_counts_per_month_and_for_any_months(spark, folder, tmp_path):
     assert_close(merged[0], exact("2023-03|2023-10"))
 
 
-def test_quantiles_are_values_of_the_right_rank(spark, folder):
+@on_sample_and_odd_rows
+def test_quantiles_are_values_of_the_right_rank(spark, folders, tables):
+    folder = folders[tables]
     trips = delivered(
         folder,
         """SELECT CASE WHEN origin_call NOTNULL THEN 'A' WHEN origin_stand NOTNULL THEN 'B' ELSE 'C'
@@ -153,5 +165,5 @@ def test_quantiles_are_values_of_the_right_rank(spark, folder):
         (queries.approx_distinct_counts, [("all", 0, 0, 0, 0)]),
     ],
 )
-def test_no_records(spark, tmp_path, query, expected):
-    assert_rows(query(spark, write_folder(tmp_path)), expected)
+def test_no_records(spark, folders, query, expected):
+    assert_rows(query(spark, folders["empty"]), expected)

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
@@ -14,7 +15,9 @@ from cabtrace.sources.csv import read_csv_lines, read_trips_csv, split_lines, wr
 from cabtrace.sources.tables import read_table, small_table
 from cabtrace.store import Store
 from tests import awkward
-from tests.helpers import assert_rows, at, raw_trips, record, rows_of, write_folder
+from tests.helpers import assert_rows, at, raw_trips, record, rows_of, session_with, write_folder
+
+pytestmark = pytest.mark.side_by_side
 
 HEADER = ",".join(CSV_HEADER.values())
 
@@ -80,21 +83,27 @@ def test_two_batches_equal_one_and_a_repeat_adds_nothing(spark, tmp_path, loaded
     assert data_files(tmp_path) == files
 
 
+@pytest.fixture(scope="module")
+def stops() -> Iterator[set[tuple[str, str]]]:
+    """The (folder, table) pairs whose next write dies after only part of its rows have arrived."""
+    pending, write_table = set(), load.write_table
+
+    def write_or_stop(rows, folder, name, mode):
+        if (folder, name) not in pending:
+            return write_table(rows, folder, name, mode)
+        pending.remove((folder, name))
+        write_table(rows.limit(1), folder, name, mode)
+        raise Stop
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(load, "write_table", write_or_stop)
+        yield pending
+
+
 @pytest.mark.parametrize("table", ["trips", "gps_points", "trip_paths"])
-def test_a_stopped_load_is_completed_with_its_own_ids(
-    spark, tmp_path, monkeypatch, loaded_at_once, table
-):
-    write_table = load.write_table
-
-    def stop_at_table(rows, folder, name, mode):
-        if name == table:
-            # As if the job had died while committing: only part of its rows arrived.
-            write_table(rows.limit(1), folder, name, mode)
-            raise Stop
-        write_table(rows, folder, name, mode)
-
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(load, "write_table", stop_at_table)
+def test_a_stopped_load_keeps_its_ids_and_completes(spark, tmp_path, stops, loaded_at_once, table):
+    stops.add((str(tmp_path), table))
+    with pytest.raises(Stop):
         load.load_batch(raw_trips(spark, FIRST_BATCH), str(tmp_path))
     load.load_batch(raw_trips(spark, SECOND_BATCH), str(tmp_path))
     assert not load.load_batch(raw_trips(spark, FIRST_BATCH), str(tmp_path)).repeated
@@ -113,11 +122,8 @@ def test_csv_records_are_numbered_across_files_and_splits(spark, tmp_path):
     for name, trip_ids in ids.items():
         lines = [f'{n},A,117.0,,1,1372636800,A,False,"[[-8.6,41.1]]"' for n in trip_ids]
         (tmp_path / name).write_text("\r\n".join([HEADER, *lines]))
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "7000")
-    try:
-        records = read_trips_csv(spark, str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    small_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": 7_000})
+    records = read_trips_csv(small_splits, str(tmp_path))
     in_file_order = enumerate((n for trip_ids in ids.values() for n in trip_ids), start=1)
     found = records.select("record_no", "original_trip_id", "origin_call", "polyline")
     assert_rows(found, [(*numbered, 117, "[[-8.6,41.1]]") for numbered in in_file_order])

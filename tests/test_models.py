@@ -16,6 +16,8 @@ from cabtrace.sources.tables import read_table
 from tests import awkward, brute_force
 from tests.helpers import at, delivered, metres, raw_trips, record, rows_of, write_folder
 
+pytestmark = pytest.mark.side_by_side
+
 TRAINING = "start_time < '2024-01-01'"
 
 

@@ -22,29 +22,29 @@ from cabtrace.session import MAX_ROWS_PER_KEY
 from cabtrace.sources.tables import small_table
 from tests import brute_force
 from tests.awkward import ACROSS_THE_DATE_LINE, ACROSS_THE_POLE
-from tests.helpers import assert_rows, at, metres, rows_of
+from tests.helpers import assert_rows, at, metres, rows_of, session_with
 
+pytestmark = pytest.mark.side_by_side
 
-@pytest.fixture
-def chance() -> random.Random:
-    return random.Random(5)
 
-
-def test_rows_are_numbered_in_order_across_blocks(cramped, chance):
+def test_rows_are_numbered_in_order_across_blocks(cramped):
+    chance = random.Random(5)
     keys = chance.sample(range(-(10**12), 10**12), 2_000) + [2**63 - 1, -(2**63)]
     rows = small_table(cramped, [(key,) for key in keys], "k bigint")
     expected = [(key, n) for n, key in enumerate(sorted(keys), start=1)]
     assert_rows(number_rows(rows, ["k"], "n"), expected)
 
 
-def test_running_maximum_carries_across_blocks(cramped, chance):
+def test_running_maximum_carries_across_blocks(cramped):
+    chance = random.Random(5)
     values = [chance.randrange(-5_000, -4_000) + n for n in range(2_000)]
     rows = small_table(cramped, list(enumerate(values)), "k bigint, v bigint").repartition(5)
     expected = zip(range(2_000), values, accumulate(values, max))
     assert_rows(running_max(rows, ["k"], "v", "highest"), expected)
 
 
-def test_next_row_of_a_group_that_holds_most_rows_and_one_time(cramped, chance):
+def test_next_row_of_a_group_that_holds_most_rows_and_one_time(cramped):
+    chance = random.Random(5)
     rows = [(chance.choice([1] * 8 + [2, 3]), chance.choice([7, 7, 7, n]), n) for n in range(2_000)]
     rows.append((4, 0, 0))
     linked = with_next(small_table(cramped, rows, "g int, t int, n int"), ["g"], ["t", "n"], ["n"])
@@ -56,7 +56,8 @@ def test_next_row_of_a_group_that_holds_most_rows_and_one_time(cramped, chance):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_one(cramped, chance, how):
+def test_salted_join_equals_a_plain_one(cramped, how):
+    chance = random.Random(5)
     keys = [chance.choice([1, 1, 2, None, chance.randrange(300)]) for _ in range(900)]
     facts = small_table(cramped, list(enumerate(keys)), "n int, k bigint")
     lookup = small_table(cramped, [(1, -1), *((k, k) for k in range(1, 300, 2))], "k bigint, v int")
@@ -65,7 +66,8 @@ def test_salted_join_equals_a_plain_one(cramped, chance, how):
     assert_rows(salted, rows_of(facts.join(lookup, "k", how)))
 
 
-def test_medians_of_large_small_tied_and_lopsided_groups(cramped, chance):
+def test_medians_of_large_small_tied_and_lopsided_groups(cramped):
+    chance = random.Random(5)
     groups = {
         1: [chance.gauss(41.15, 1e-6) for _ in range(1_500)],
         2: [chance.lognormvariate(0, 2) for _ in range(801)],
@@ -82,7 +84,8 @@ def test_medians_of_large_small_tied_and_lopsided_groups(cramped, chance):
 FIXES = "n bigint, taxi_id bigint, fix_epoch bigint, longitude double, latitude double"
 
 
-def test_proximity_join_finds_each_close_pair_once_also_in_a_crowded_cell(cramped, chance):
+def test_proximity_join_finds_each_close_pair_once_also_in_a_crowded_cell(cramped):
+    chance = random.Random(5)
     edges = [(n, 0, *place) for n, place in enumerate(ACROSS_THE_DATE_LINE + ACROSS_THE_POLE)]
     crowd = [(chance.choice([7, 7, 7, n]), 0, *at()) for n in range(90)]
     scattered = [
@@ -116,7 +119,8 @@ def scattered_places(chance: random.Random, count: int) -> list[tuple]:
     return [(n, *place) for n, place in enumerate(in_town + anywhere)]
 
 
-def test_circles_of_every_size(cramped, chance):
+def test_circles_of_every_size(cramped):
+    chance = random.Random(5)
     spots = scattered_places(chance, 300)
     circles = [(*place, 10 ** chance.uniform(1, 8)) for place in scattered_places(chance, 60)]
     inside = circle_join(
@@ -127,7 +131,8 @@ def test_circles_of_every_size(cramped, chance):
     assert_rows(inside.select("s", "c"), expected)
 
 
-def test_nearest_target_however_far(cramped, chance):
+def test_nearest_target_however_far(cramped):
+    chance = random.Random(5)
     spots, targets = scattered_places(chance, 400), scattered_places(chance, 80)[:44]
     targets.append((-1, *targets[0][1:]))
     nearest = nearest_join(
@@ -140,7 +145,8 @@ def test_nearest_target_however_far(cramped, chance):
     assert_rows(nearest.select("s", "t"), expected)
 
 
-def test_components_of_a_chain_a_star_and_scattered_links(cramped, chance):
+def test_components_of_a_chain_a_star_and_scattered_links(cramped):
+    chance = random.Random(5)
     chain = [(0, n, n + 1) for n in range(150)]
     star = [(1, 75, n) for n in range(100)]
     scattered = [(2, chance.randrange(200), chance.randrange(200)) for _ in range(120)]
@@ -151,7 +157,9 @@ def test_components_of_a_chain_a_star_and_scattered_links(cramped, chance):
     assert len(labels) == sum(map(len, found))
 
 
-def test_dense_clusters_where_cubes_must_be_cut_finer(cramped, chance):
+def test_dense_clusters_where_cubes_must_be_cut_finer(cramped):
+    chance = random.Random(5)
+
     def blob(east: float, deviation: float, count: int) -> list[list[float]]:
         return [at(chance.gauss(east, deviation), chance.gauss(0, deviation)) for _ in range(count)]
 
@@ -168,7 +176,8 @@ def test_dense_clusters_where_cubes_must_be_cut_finer(cramped, chance):
     assert brute_force.groups_of((row[:2], row[2]) for row in found) == expected
 
 
-def test_page_rank_with_loops_dead_ends_and_a_closed_pair(spark, chance):
+def test_page_rank_with_loops_dead_ends_and_a_closed_pair(spark):
+    chance = random.Random(5)
     links = Counter((chance.randrange(20), chance.randrange(30)) for _ in range(150))
     links.update({(40, 40): 3, (41, 42): 1, (42, 41): 1, (0, 41): 2, (1, 1): 500})
     rows = [(*link, weight) for link, weight in links.items()]
@@ -178,7 +187,8 @@ def test_page_rank_with_loops_dead_ends_and_a_closed_pair(spark, chance):
     assert sum(scores.values()) == pytest.approx(1)
 
 
-def test_least_costs_when_the_best_path_leaves_a_tile_and_returns(spark, chance):
+def test_least_costs_when_the_best_path_leaves_a_tile_and_returns(spark):
+    chance = random.Random(5)
     cells = [(x, y) for x in range(-4, 4) for y in range(-4, 4)]
     links = [
         (*a, *b, chance.choice([1.0, 2.5, 40.0]))
@@ -200,14 +210,15 @@ def test_least_costs_when_the_best_path_leaves_a_tile_and_returns(spark, chance)
     assert_rows(found, [(*cell, cost) for cell, cost in expected.items()])
 
 
-def test_communities_found_by_several_blocks_rival_louvain(cramped, chance):
+def test_communities_found_by_several_blocks_rival_louvain(spark):
+    chance = random.Random(5)
     links = Counter()
     while len(links) < 900:
         a, b = sorted(chance.sample(range(120), 2))
         if a // 20 == b // 20 or chance.random() < 0.08:
             links[a, b] += 1
-    cramped.conf.set(MAX_ROWS_PER_KEY, "400")
+    in_five_blocks = session_with(spark, {MAX_ROWS_PER_KEY: 400})
     rows = [(*link, weight) for link, weight in links.items()]
-    found = communities(small_table(cramped, rows, "a bigint, b bigint, weight bigint"))
+    found = communities(small_table(in_five_blocks, rows, "a bigint, b bigint, weight bigint"))
     reached = brute_force.modularity(links, dict(rows_of(found.select("node", "community"))))
     assert reached >= brute_force.modularity(links, brute_force.louvain(links)) - 0.05

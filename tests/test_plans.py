@@ -87,19 +87,22 @@ def test_copied_fixes_are_never_broadcast(spark, tiny_dir):
     assert "Broadcast" not in plan_of(encounters.taxi_encounters(Store(spark, tiny_dir)))
 
 
-def test_the_work_on_a_track_is_linear_in_its_length(spark):
-    # An array expression that Spark inlined into a lambda would keep these busy for hours.
-    track = [at(n // 8 % 900 * 50) for n in range(100_000)]
-    long_trips = raw_trips(spark, [record(1, track), record(2, track)])
-    for analysis in (
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    "analysis",
+    [
         tracks.remove_gps_spikes,
         tracks.missing_flag_audit,
         tracks.trip_stops,
         tracks.simplify_trajectories,
         traffic.frequent_corridors,
         sketches.monthly_summaries,
-    ):
-        assert rows_of(analysis(long_trips))
+    ],
+)
+def test_the_work_on_a_track_is_linear_in_its_length(spark, analysis):
+    # An array expression that Spark inlined into a lambda would keep this busy for hours.
+    track = [at(n // 8 % 900 * 50) for n in range(100_000)]
+    assert rows_of(analysis(raw_trips(spark, [record(1, track), record(2, track)])))
 
 
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark, raw):

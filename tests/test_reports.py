@@ -9,16 +9,13 @@ from cabtrace import cli
 from cabtrace.jobs import reports, sql
 from cabtrace.schemas import CSV_HEADER
 from tests import awkward
-from tests.helpers import connect, rows_of, write_rows
+from tests.helpers import connect, rows_of, session_with, write_rows
 
 
 def test_a_report_is_saved_in_order_and_replaces_the_last(spark, small_dir, tiny_dir, tmp_path):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        for folder in (small_dir, tiny_dir):
-            sizes = reports.run_fleet_report(spark, folder, str(tmp_path), ["taxi_totals"])
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    many_files = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False})
+    for folder in (small_dir, tiny_dir):
+        sizes = reports.run_fleet_report(many_files, folder, str(tmp_path), ["taxi_totals"])
     files = sorted((tmp_path / "taxi_totals").glob("part-*"))
     saved = [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()]
     assert len(files) > 1

@@ -1,14 +1,11 @@
 """Every query against its SQL statement: on sample tables, on odd rows, and on no rows at all."""
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
 from cabtrace.jobs import queries as jobs
 from cabtrace.plans import queries as plans
-from tests import awkward
-from tests.helpers import assert_as_stated, write_folder
+from cabtrace.streaming import queries as streaming
+from tests.helpers import assert_as_stated
 from tests.statements import STATED
 
 ORDERED = {
@@ -24,27 +21,30 @@ ORDERED = {
 }
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark, tiny_dir, tmp_path_factory) -> Iterator[dict[tuple, Future]]:
-    """The selected comparisons, started side by side: on tables this small they mostly wait."""
-    folders = {
-        "sample": tiny_dir,
-        "awkward": write_folder(tmp_path_factory.mktemp("awkward"), **awkward.tables()),
-        "empty": write_folder(tmp_path_factory.mktemp("empty")),
-    }
-
-    def compare(query, tables: str) -> None:
-        folder = folders[tables]
-        assert_as_stated(query(spark, folder), STATED[query], folder, query in ORDERED)
-
-    items = [item for item in request.session.items if item.module is request.module]
-    selected = [item.callspec.params for item in items]
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield {(case["query"], case["tables"]): pool.submit(compare, **case) for case in selected}
-    pool.shutdown(cancel_futures=True)
-
-
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
-@pytest.mark.parametrize("tables", ["awkward", "sample", "empty"])
-def test_query_gives_its_stated_result(comparisons, query, tables):
-    comparisons[query, tables].result()
+@pytest.mark.parametrize("tables", ["awkward", "tiny", "empty"])
+def test_query_gives_its_stated_result(spark, folders, tables, query):
+    folder = folders[tables]
+    assert_as_stated(query(spark, folder), STATED[query], folder, query in ORDERED)
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    "query",
+    [
+        jobs.taxi_totals,
+        jobs.close_pairs_by_start,
+        jobs.delete_cascade,
+        plans.stand_profile,
+        plans.detour_trips,
+        plans.landmark_visits,
+        plans.convoy_trips,
+        plans.encounter_groups,
+        streaming.stream_taxi_encounters,
+    ],
+)
+def test_splitting_hot_keys_changes_no_result(cramped, folders, query):
+    result = query(cramped, folders["awkward"])
+    assert not result.isEmpty()
+    assert_as_stated(result, STATED[query], folders["awkward"])

@@ -16,6 +16,8 @@ from cabtrace.streaming.tables import AppendTable, UpsertTable
 from tests import awkward
 from tests.helpers import assert_as_stated, assert_rows, write_folder, write_rows
 
+pytestmark = pytest.mark.side_by_side
+
 JOBS = {
     IngestTrips: sql.INGESTED_PER_DATE,
     LatestTrips: sql.LATEST_TRIPS,
