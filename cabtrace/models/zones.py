@@ -1,7 +1,9 @@
 """Dispatch zones: k-means centres of the pick-ups."""
 
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -9,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cabtrace.functions.geo import TOWN_PLANE, Plane
 from cabtrace.operators.relational import top_k
+from cabtrace.sources.tables import side_by_side
 
 # Pick-ups are summed into cells this wide before clustering: far finer than any zone.
 _CELL_M = 50
@@ -16,6 +19,9 @@ _CELL_M = 50
 # A fixed number, because MLlib's choice of first centres depends on the partitions.
 _TRAINING_PARTITIONS = 8
 
+# A single run can settle on poor centres.
+_K_MEANS_RUNS = 3
+
 
 @dataclass(frozen=True)
 class ZoneModel:
@@ -43,8 +49,7 @@ class ZoneModel:
         )
         try:
             if zones > 1 and cells.count() > zones:
-                k_means = KMeans(k=zones, weightCol="weight", seed=1, tol=_CELL_M / 2, maxIter=30)
-                centres = k_means.fit(cells).clusterCenters()
+                centres = _k_means_centres(cells, zones)
             else:
                 heaviest = top_k(cells, ["-weight", "x", "y"], zones)
                 centres = [row.features for row in heaviest.collect()]
@@ -92,6 +97,16 @@ def in_service_area(pickups: DataFrame, radius_m: float, plane: Plane = TOWN_PLA
     return pickups.where(F.hypot(plane.east("longitude"), plane.north("latitude")) <= radius_m)
 
 
+def _k_means_centres(cells: DataFrame, zones: int) -> np.ndarray:
+    """The best of several runs, to the centimetre, which hides the order that sums were made in."""
+    runs = [
+        partial(KMeans(k=zones, weightCol="weight", seed=seed, tol=_CELL_M).fit, cells)
+        for seed in range(_K_MEANS_RUNS)
+    ]
+    best = min(side_by_side(cells.sparkSession, runs), key=lambda run: run.summary.trainingCost)
+    return np.round(best.clusterCenters(), 2)
+
+
 def _on_plane(pickups: DataFrame, plane: Plane) -> DataFrame:
     return pickups.withColumns({"east": plane.east("longitude"), "north": plane.north("latitude")})
 
