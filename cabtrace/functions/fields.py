@@ -33,7 +33,7 @@ def first_character(text: Value) -> Column:
 
 
 def call_type(caller: Value, stand: Value, labels: Sequence[str] = CALL_TYPE_LETTERS) -> Column:
-    """How a trip was hailed, judged by its origins. A caller wins over a stand."""
+    """How a trip was hailed, going by its origins. A caller wins over a stand."""
     by_phone, at_stand, in_street = labels
     return (
         F.when(F.isnotnull(column(caller)), by_phone)

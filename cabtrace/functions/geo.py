@@ -12,6 +12,9 @@ from cabtrace.functions.columns import Value, column
 EARTH_RADIUS_M = 6_371_000.0
 METRES_PER_DEGREE = 111_195.0
 
+# Added to a search radius, so that rounding never hides a grid cell that is just within it.
+SLACK_M = 0.001
+
 # Seven decimals of a degree are about a centimetre.
 COORDINATE_DECIMALS = 7
 

@@ -49,21 +49,21 @@ def _strict_problem() -> Column:
     )
 
 
-def _judged(lines: DataFrame, problem: Column) -> DataFrame:
+def _checked(lines: DataFrame, problem: Column) -> DataFrame:
     """The split lines with their `problem`, computed once. Only refused lines keep their text."""
-    judged = split_lines(lines).withColumn("problem", problem)
+    checked = split_lines(lines).withColumn("problem", problem)
     refused_text = F.when(F.isnotnull("problem"), F.col("line_text"))
-    return materialize(judged.withColumn("line_text", refused_text), "judged-lines")
+    return materialize(checked.withColumn("line_text", refused_text), "checked-lines")
 
 
-def _refused(judged: DataFrame) -> DataFrame:
-    return judged.where("problem IS NOT NULL").select(_REFUSED_COLUMNS)
+def _refused(checked: DataFrame) -> DataFrame:
+    return checked.where("problem IS NOT NULL").select(_REFUSED_COLUMNS)
 
 
-def _typed(judged: DataFrame, **repairs: Column) -> DataFrame:
+def _typed(checked: DataFrame, **repairs: Column) -> DataFrame:
     numbers = {name: to_integer(name) for name in INTEGER_FIELDS}
     flag = to_flag(F.trim("missing_data"))
-    typed = judged.withColumns({**numbers, "missing_data": flag, **repairs})
+    typed = checked.withColumns({**numbers, "missing_data": flag, **repairs})
     return typed.where("problem IS NULL").select("line_no", *RECORD_FIELDS)
 
 
@@ -73,11 +73,11 @@ def validate_lines(lines: DataFrame, out_dir: str, strict: bool = False) -> Data
     They are saved unchanged as `<out_dir>/quarantine`, and the others as typed `<out_dir>/records`.
     With `strict`, any refused line raises `RefusedLinesError` before a record is written.
     """
-    judged = _judged(lines, _strict_problem())
-    refused = save_result(_refused(judged), out_dir, "quarantine")
+    checked = _checked(lines, _strict_problem())
+    refused = save_result(_refused(checked), out_dir, "quarantine")
     if strict and (count := refused.count()):
         raise RefusedLinesError(f"{count} lines were refused; see {out_dir}/quarantine.")
-    save_result(_typed(judged), out_dir, "records")
+    save_result(_typed(checked), out_dir, "records")
     return refused
 
 
@@ -87,16 +87,16 @@ def stage_lines(lines: DataFrame, out_dir: str) -> DataFrame:
     An unreadable number or flag becomes null, an unreadable polyline '[]', and the two types keep
     their first character. Lines without nine fields go to `<out_dir>/quarantine/fields`.
     """
-    judged = _judged(lines, first_problem({"fields": ~F.col("has_nine_fields")}))
+    checked = _checked(lines, first_problem({"fields": ~F.col("has_nine_fields")}))
     repaired = _typed(
-        judged,
+        checked,
         call_type=first_character("call_type"),
         day_type=first_character("day_type"),
         polyline=polyline.or_empty(),
     )
     saves = [
         partial(save_result, repaired, out_dir, "staged_trips"),
-        partial(save_result, _refused(judged), f"{out_dir}/quarantine", "fields"),
+        partial(save_result, _refused(checked), f"{out_dir}/quarantine", "fields"),
     ]
     return side_by_side(lines.sparkSession, saves)[0]
 

@@ -1,4 +1,4 @@
-"""How a trip was hailed, judged by where and when it began."""
+"""How a trip was hailed, going by where and when it began."""
 
 from dataclasses import dataclass
 

@@ -33,7 +33,7 @@ def _starts_before(day: date) -> Column:
 
 
 def predict_destination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each held-out trip will end, judged by its first three minutes, and the error made."""
+    """Where each held-out trip will end, going by its first three minutes, and the error made."""
     raw, is_training = read_table(spark, data_dir, "raw_trips"), _starts_before(HELD_OUT_FROM)
     model = DestinationModel.fit(raw.where(is_training))
     return model.predict(with_ends(raw.where(~is_training), model.MIN_FIXES)).select(
@@ -47,7 +47,7 @@ def predict_destination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each held-out trip takes, judged by its ends and start, beside how long it took."""
+    """How long each held-out trip takes, going by its ends and start, beside how long it took."""
     raw, is_training = read_table(spark, data_dir, "raw_trips"), _starts_before(HELD_OUT_FROM)
     model = DurationModel.fit(raw.where(is_training))
     predicted = model.predict(with_ends(raw.where(~is_training), MIN_VALID_FIXES))

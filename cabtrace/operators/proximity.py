@@ -1,4 +1,4 @@
-"""Joins on closeness, written as equi-joins on grid cells followed by the exact test."""
+"""Fixes that are close to each other, by an equi-join on grid cells and then the exact test."""
 
 import math
 from collections.abc import Sequence
@@ -7,50 +7,39 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabtrace.functions.columns import Value, column
-from cabtrace.functions.geo import EARTH_RADIUS_M, haversine_m, space_position
-from cabtrace.operators.skew import lookup_join, weighted_sample
+from cabtrace.functions.geo import SLACK_M, haversine_m, space_position
+from cabtrace.operators.skew import weighted_sample
 from cabtrace.session import max_rows_per_key
 from cabtrace.sources.scratch import materialize
 
 # In cells this many reaches wide, few rows lie near enough to an edge to be copied across it.
-CELL_REACHES = 10
-
-# Cubes for circles of any size: level 0 is 256 m wide, each level four times the one below, and
-# the top level holds the whole globe.
-_SMALLEST_CUBE_M = 256
-_TOP_LEVEL = 9
-
-# Added to a reach in metres, so that rounding never hides a cell that is just within it.
-_SLACK_M = 0.001
+_CELL_REACHES = 10
 
 
 class Axis(NamedTuple):
     """One direction of a grid. Rows can only match if their `value` differs by at most `reach`."""
 
     value: Column
-    reach: Value
-    width: Value
-
-
-def home_cell(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:
-    """Add `_cell`, the hash of the grid cell that the row lies in."""
-    numbers = [F.floor(axis.value / column(axis.width)) for axis in axes]
-    return rows.withColumn("_cell", F.xxhash64(*numbers))
+    reach: float
 
 
-def reached_cells(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:
-    """Copy each row to every `_cell` within its reach.
+def _in_cells(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:
+    """Each row in its `_cell`, and copied to the higher neighbouring cells within its reach.
 
-    Joined with `home_cell` rows, every pair within reach meets exactly once.
+    `_moved` has a bit for each axis along which the copy moved. Two rows within reach share exactly
+    one cell that they have not both moved to along the same axis.
     """
     names = [f"_axis{n}" for n in range(len(axes))]
-    rows = rows.withColumns({name: axis.value for name, axis in zip(names, axes)})
-    for name, axis in zip(names, axes):
-        value, reach, width = F.col(name), column(axis.reach), column(axis.width)
-        numbers = F.sequence(F.floor((value - reach) / width), F.floor((value + reach) / width))
-        rows = rows.withColumn(name, F.explode(numbers))
-    return rows.withColumn("_cell", F.xxhash64(*names)).drop(*names)
+    copies = rows.withColumns({name: axis.value for name, axis in zip(names, axes)})
+    for name, (_, reach) in zip(names, axes):
+        width = reach * _CELL_REACHES or 1
+        numbers = f"sequence(floor({name} / {width}D), floor(({name} + {reach}D) / {width}D))"
+        copies = copies.selectExpr("*", f"posexplode({numbers}) AS ({name}_moved, {name}_no)")
+    return copies.selectExpr(
+        *rows.columns,
+        f"xxhash64({', '.join(f'{name}_no' for name in names)}) AS _cell",
+        f"{' + '.join(f'{name}_moved * {2**n}' for n, name in enumerate(names))} AS _moved",
+    )
 
 
 def grid_join(left: DataFrame, right: DataFrame, axes: Sequence[Axis], test: Column) -> DataFrame:
@@ -58,8 +47,9 @@ def grid_join(left: DataFrame, right: DataFrame, axes: Sequence[Axis], test: Col
 
     `test` must imply that the rows are within reach on every axis. Equal rows may count as one.
     `right` includes the rows of `left`; it is scanned twice and should be stored or materialized.
+    If both are the same table, Spark shuffles it only once.
     """
-    at_home, reaching = home_cell(left, axes), reached_cells(right, axes)
+    a, b = _in_cells(left, axes), _in_cells(right, axes)
     crowded = _crowded_cells(right, axes)
     if not crowded.isEmpty():
         # A crowded cell is cut into two sets of parts. The first shares out all left rows and gets
@@ -67,11 +57,11 @@ def grid_join(left: DataFrame, right: DataFrame, axes: Sequence[Axis], test: Col
         # of the other taxis' left rows. So the main taxi is never copied, and never meets itself.
         crowded = materialize(crowded, "crowded-cells")
         first_set, second_set = "sequence(0L, _parts - 1)", "sequence(_parts, 2 * _parts - 1)"
-        at_home = _into_parts(at_home, crowded, "array(_own)", f"array_append({second_set}, _own)")
-        reaching = _into_parts(reaching, crowded, "array(_parts + _own)", first_set)
-    meet = F.expr("a._cell = b._cell AND a.taxi_id != b.taxi_id")
+        a = _into_parts(a, crowded, "array(_own)", f"array_append({second_set}, _own)")
+        b = _into_parts(b, crowded, "array(_parts + _own)", first_set)
+    meet = F.expr("a._cell = b._cell AND a.taxi_id != b.taxi_id AND a._moved & b._moved = 0")
     # Spark's size estimate does not count the copies, and could lead it to broadcast them.
-    return at_home.alias("a").join(reaching.hint("merge").alias("b"), meet & test)
+    return a.alias("a").join(b.hint("merge").alias("b"), meet & test)
 
 
 def _crowded_cells(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:
@@ -79,7 +69,7 @@ def _crowded_cells(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:
     # The work in a cell is the square of its rows, so it is a problem long before its bytes are.
     rows_per_part = math.isqrt(max_rows_per_key(rows.sparkSession) * 20)
     return (
-        reached_cells(weighted_sample(rows, rows_per_part), axes)
+        _in_cells(weighted_sample(rows, rows_per_part), axes)
         .groupBy("_cell", "taxi_id")
         .agg(F.expr("sum(stands_for) AS rows"))
         .groupBy("_cell")
@@ -111,78 +101,8 @@ def proximity_join(
     Fixes have a taxi_id, a longitude, a latitude and a fix_epoch. `condition` is SQL over `a` and
     `b`, such as "a.taxi_id < b.taxi_id", and is checked before the distance is computed.
     """
-    reach_m = radius_m + _SLACK_M
-    axes = [Axis(value, reach_m, reach_m * CELL_REACHES) for value in space_position()]
-    axes.append(Axis(F.col("fix_epoch"), within_s, max(within_s * CELL_REACHES, 1)))
+    axes = [Axis(value, radius_m + SLACK_M) for value in space_position()]
+    axes.append(Axis(F.col("fix_epoch"), within_s))
     in_time = F.expr(f"({condition}) AND abs(a.fix_epoch - b.fix_epoch) <= {within_s}")
     distance = haversine_m("a.longitude", "a.latitude", "b.longitude", "b.latitude")
     return grid_join(left, right, axes, in_time & (distance <= radius_m))
-
-
-def _cube_axes(reach: Value) -> list[Axis]:
-    width = F.expr(f"double(shiftleft({_SMALLEST_CUBE_M}, 2 * _level))")
-    return [Axis(value + 2 * EARTH_RADIUS_M, reach, width) for value in space_position()]
-
-
-def _at_levels(spots: DataFrame, levels: Sequence[int]) -> DataFrame:
-    listed = F.expr(f"cast(array({', '.join(map(str, levels))}) AS array<int>)")
-    return home_cell(spots.withColumn("_level", F.explode(listed)), _cube_axes(0))
-
-
-def _circle_level() -> Column:
-    """The lowest level whose cubes are as wide as the circle, which then touches at most eight."""
-    level = f"ceil(log(4, greatest(2 * radius_m / {_SMALLEST_CUBE_M}, 1)))"
-    return F.expr(f"int(least({level}, {_TOP_LEVEL}))")
-
-
-def _in_circles(spots: DataFrame, circles: DataFrame, levels: Sequence[int]) -> DataFrame:
-    reach = F.least(F.col("radius_m") + _SLACK_M, F.lit(2 * EARTH_RADIUS_M + _SLACK_M))
-    covered = reached_cells(circles.withColumn("_level", _circle_level()), _cube_axes(reach))
-    distance = haversine_m("spot.longitude", "spot.latitude", "circle.longitude", "circle.latitude")
-    return (
-        _at_levels(spots, levels)
-        .alias("spot")
-        .join(covered.alias("circle"), ["_level", "_cell"])
-        .withColumn("distance_m", distance)
-        .where("distance_m <= circle.radius_m")
-    )
-
-
-def circle_join(spots: DataFrame, circles: DataFrame) -> DataFrame:
-    """Each `spot` with every `circle` it lies in, under those aliases, and their distance_m.
-
-    Both have a longitude and a latitude, and each circle its own radius_m. Circles are filed in a
-    grid that suits their size, so one wide circle does not coarsen the search for all the others.
-    """
-    circles = circles.where("radius_m >= 0")
-    levels = [row[0] for row in circles.select(_circle_level()).distinct().collect()]
-    return _in_circles(spots, circles, levels)
-
-
-def nearest_join(spots: DataFrame, spot_id: str, targets: DataFrame, target_id: str) -> DataFrame:
-    """`spot_id`, and the `target_id` and distance_m of the nearest target, however far it is.
-
-    The lowest id wins a tie; without targets there are no rows. One target from each cube around
-    a spot bounds the distance, and only the targets within that bound are then measured.
-    """
-    levels = range(_TOP_LEVEL + 1)
-    place = ["longitude", "latitude"]
-    targets = targets.groupBy(place).agg(F.min(target_id).alias(target_id))
-    witnesses = (
-        _at_levels(targets, levels)
-        .groupBy("_level", "_cell")
-        .agg(*[F.min_by(name, target_id).alias(f"_{name}") for name in place])
-    )
-    bound = F.min(haversine_m("_longitude", "_latitude", *place)) + _SLACK_M
-    in_cubes = _at_levels(spots.select(spot_id, *place), levels)
-    searches = (
-        lookup_join(in_cubes, witnesses, ["_level", "_cell"], [spot_id])
-        .groupBy(spot_id)
-        .agg(*[F.first(name).alias(name) for name in place], bound.alias("radius_m"))
-    )
-    return (
-        _in_circles(targets, searches, levels)
-        .groupBy(spot_id)
-        .agg(F.min(F.struct("distance_m", target_id)).alias("nearest"))
-        .select(spot_id, f"nearest.{target_id}", "nearest.distance_m")
-    )

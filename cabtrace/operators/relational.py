@@ -52,10 +52,10 @@ def absent_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataF
     return rows.dropDuplicates(list(key)).join(stored.select(*key), list(key), "left_anti")
 
 
-def with_run(fixes: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Add `run`, which is equal for fixes of a group whose distinct `idx` values are consecutive.
+def with_run(fixes: DataFrame, by: Sequence[str], along: str) -> DataFrame:
+    """Add `run`, which is equal for a group's fixes whose distinct `along` values are consecutive.
 
     `by` must include the trip, so that no group is longer than one track.
     """
-    place = F.row_number().over(Window.partitionBy(*by).orderBy("idx"))
-    return fixes.withColumn("run", F.col("idx").cast("bigint") - place)
+    place = F.row_number().over(Window.partitionBy(*by).orderBy(along))
+    return fixes.withColumn("run", F.col(along).cast("bigint") - place)

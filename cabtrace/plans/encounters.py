@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrace.functions.geo import haversine_m
-from cabtrace.functions.times import DAY_S, epoch_seconds, time_bucket, utc_date
+from cabtrace.functions.times import DAY_S, FIX_INTERVAL_S, epoch_seconds, time_bucket, utc_date
 from cabtrace.operators.components import connected_components
-from cabtrace.operators.proximity import CELL_REACHES, Axis, grid_join, proximity_join
+from cabtrace.operators.proximity import Axis, grid_join, proximity_join
 from cabtrace.operators.relational import with_run
 from cabtrace.operators.skew import lookup_join
 from cabtrace.sources.scratch import materialize
@@ -39,16 +39,21 @@ def close_pairs_by_start(
     seen = materialize(seen, "bucket-fixes")
 
     reach = radius_deg * 1.000001 + 1e-12
-    axes = [Axis(F.col(name), reach, reach * CELL_REACHES) for name in ("longitude", "latitude")]
+    axes = [Axis(F.col(name), reach) for name in ("longitude", "latitude")]
     distance = F.expr("sqrt(pow(a.longitude - b.longitude, 2) + pow(a.latitude - b.latitude, 2))")
     close = F.expr("a.bucket = b.bucket AND a.taxi_id < b.taxi_id") & (distance <= radius_deg)
-    return _distinct_taxi_pairs(grid_join(seen, seen, [*axes, Axis(F.col("bucket"), 0, 1)], close))
+    return _distinct_taxi_pairs(grid_join(seen, seen, [*axes, Axis(F.col("bucket"), 0)], close))
+
+
+def _sightings(store: Store, *keep: str) -> DataFrame:
+    """Which taxi was where and when, with the columns `keep` of each fix."""
+    fixes = store.fixes().select("taxi_id", "fix_epoch", "longitude", "latitude", *keep)
+    return materialize(fixes, "sightings")
 
 
 def _meetings(store: Store, radius_m: float, within_s: int, *keep: str) -> DataFrame:
     """The pairs of fixes `a` and `b` in which a taxi meets one with a higher id."""
-    seen = store.fixes().select("taxi_id", "fix_epoch", "longitude", "latitude", *keep)
-    seen = materialize(seen, "sightings")
+    seen = _sightings(store, *keep)
     return proximity_join(seen, seen, radius_m, within_s, "a.taxi_id < b.taxi_id")
 
 
@@ -114,34 +119,36 @@ def convoy_trips(
     Every fix of a stretch has a fix of the other trip within `radius_m` and `within_s`. Its ends
     must lie `min_distance_m` apart, which rules out taxis that only queue together.
     """
-    fixes = store.fixes().select("trip_id", "idx", "taxi_id", "fix_epoch", "longitude", "latitude")
-    fixes = materialize(fixes, "convoy-fixes")
+    fixes = _sightings(store, "trip_id")
     pair = ["trip_a", "trip_b"]
+    # Counting fixes from 1970 spares carrying idx on one side, so that both share one shuffle.
     accompanied = (
         proximity_join(fixes, fixes, radius_m, within_s, "a.trip_id < b.trip_id")
-        .selectExpr(
-            "a.trip_id AS trip_a",
-            "b.trip_id AS trip_b",
-            "a.taxi_id AS taxi_a",
-            "b.taxi_id AS taxi_b",
-            "a.idx",
+        .select(
+            F.col("a.trip_id").alias("trip_a"),
+            F.col("b.trip_id").alias("trip_b"),
+            F.col("b.taxi_id").alias("taxi_b"),
+            time_bucket("a.fix_epoch", FIX_INTERVAL_S).alias("tick"),
             "a.longitude",
             "a.latitude",
         )
         .repartition(*pair)
         .distinct()
     )
-    start = F.min_by("longitude", "idx"), F.min_by("latitude", "idx")
-    end = F.max_by("longitude", "idx"), F.max_by("latitude", "idx")
+    start = F.min_by("longitude", "tick"), F.min_by("latitude", "tick")
+    end = F.max_by("longitude", "tick"), F.max_by("latitude", "tick")
     is_convoy = (F.count("*") >= min_fixes) & (haversine_m(*start, *end) >= min_distance_m)
-    return (
-        with_run(accompanied, pair)
-        .groupBy(*pair, "taxi_a", "taxi_b", "run")
-        .agg(
-            F.expr("min(idx) AS first_idx"),
-            F.expr("max(idx) AS last_idx"),
-            is_convoy.alias("is_convoy"),
-        )
-        .where("is_convoy")
-        .select(*pair, "first_idx", "last_idx", "taxi_a", "taxi_b")
+    stretches = (
+        with_run(accompanied, pair, along="tick")
+        .groupBy(*pair, "taxi_b", "run")
+        .agg(F.min("tick").alias("first"), F.max("tick").alias("last"), is_convoy.alias("convoy"))
+        .where("convoy")
+    )
+    start_tick = time_bucket("start_epoch", FIX_INTERVAL_S)
+    return stretches.join(store.timed_trips(), F.expr("trip_id = trip_a")).select(
+        *pair,
+        (F.col("first") - start_tick).cast("int").alias("first_idx"),
+        (F.col("last") - start_tick).cast("int").alias("last_idx"),
+        F.col("taxi_id").alias("taxi_a"),
+        "taxi_b",
     )

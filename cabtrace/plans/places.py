@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from cabtrace.functions.geo import TOWN_CENTRE, Place, haversine_m
 from cabtrace.functions.times import FIX_INTERVAL_S, utc_time
+from cabtrace.operators.circles import circle_join, nearest_join
 from cabtrace.operators.density import dense_clusters
 from cabtrace.operators.median import group_medians
-from cabtrace.operators.proximity import circle_join, nearest_join
 from cabtrace.operators.relational import with_run
 from cabtrace.operators.skew import lookup_join
 from cabtrace.operators.tracks import with_ends
@@ -55,7 +55,7 @@ def landmark_visits(store: Store, landmarks: DataFrame) -> DataFrame:
     # Partitioning by trip alone serves the window, both aggregations and the join with trips.
     near_fixes = store.attach_points(store.paths, near).repartition("trip_id")
     per_trip = (
-        with_run(near_fixes, trip_at_landmark)
+        with_run(near_fixes, trip_at_landmark, along="idx")
         .groupBy(*trip_at_landmark, "run")
         .agg(F.expr("count(*) AS fixes"))
         .groupBy(trip_at_landmark)

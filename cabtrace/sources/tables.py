@@ -1,10 +1,11 @@
 """Parquet tables with declared schemas. A folder's table `name` is `<folder>/<name>.parquet`."""
 
 import logging
+import secrets
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
-from typing import TypeVar
+from typing import Literal, TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -20,6 +21,7 @@ from cabtrace.sources.results import require_apart
 log = logging.getLogger(__name__)
 
 Outcome = TypeVar("Outcome")
+WriteMode = Literal["append", "overwrite"]
 
 # By default, Spark cuts files into splits between these sizes.
 SMALLEST_SPLIT_BYTES = 4 << 20
@@ -46,16 +48,28 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str = "raw_trips")
     return table
 
 
-def write_table(rows: DataFrame, folder: str, name: str, mode: str) -> None:
-    """Write the declared columns of one table; `mode` is 'append' or 'overwrite'."""
-    path = table_path(folder, name)
-    if mode == "overwrite":
+def append_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Add files to a Parquet table.
+
+    Writes normally all stage their files in one folder, and a commit publishes whatever lies there,
+    even if a killed application left it. An attempt id gives this write a folder of its own.
+    """
+    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+    rows.write.options(**attempt).parquet(path, mode="append", partitionBy=partition_by)
+
+
+def write_table(rows: DataFrame, folder: str, name: str, mode: WriteMode) -> None:
+    """Write the declared columns of one table."""
+    path, declared = table_path(folder, name), rows.select(SCHEMAS[name].names)
+    if mode == "append":
+        append_parquet(declared, path)
+    else:
         require_apart(rows, path)
-    rows.select(SCHEMAS[name].names).write.mode(mode).parquet(path)
+        declared.write.parquet(path, mode=mode)
     log.info("Wrote %s (%s)", path, mode)
 
 
-def write_tables(tables: Mapping[str, DataFrame], folder: str, mode: str) -> None:
+def write_tables(tables: Mapping[str, DataFrame], folder: str, mode: WriteMode) -> None:
     """Write several tables at the same time."""
     spark = next(iter(tables.values())).sparkSession
     side_by_side(

@@ -1,6 +1,6 @@
 """The trip store: five normalised tables in one folder, and the views that join them back together.
 
-References between the tables are not enforced in the files. A *fix* is therefore a row of
+Foreign keys are not enforced in the files. A *fix* is therefore a row of
 `trip_paths` whose trip and point both exist.
 """
 

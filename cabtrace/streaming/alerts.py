@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrace.functions.times import DAY_S, fix_epoch, time_bucket, utc_time
-from cabtrace.operators.proximity import circle_join, proximity_join
+from cabtrace.operators.circles import circle_join
+from cabtrace.operators.proximity import proximity_join
 from cabtrace.operators.tracks import record_fixes
 from cabtrace.plans.encounters import MEETING_RADIUS_M, MEETING_WITHIN_S
 from cabtrace.plans.places import watched_circles
@@ -21,7 +22,7 @@ def _timed_fixes(records: DataFrame) -> DataFrame:
 class LandmarkAlerts(TripStreamJob):
     """One alert per trip and landmark whose circle it entered.
 
-    A record holds its whole track, so a batch can be judged on its own and the job needs no state.
+    A record holds its whole track, so a batch can be handled on its own and the job needs no state.
     """
 
     def __init__(self, spark: SparkSession, folder: str, landmarks: DataFrame):

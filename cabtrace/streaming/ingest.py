@@ -13,7 +13,7 @@ from cabtrace.operators.relational import top_per_group
 from cabtrace.schemas import RECORD_FIELDS
 from cabtrace.session import shuffle_partitions
 from cabtrace.sources.files import make_folder, matching_paths
-from cabtrace.sources.tables import side_by_side
+from cabtrace.sources.tables import append_parquet, side_by_side
 from cabtrace.streaming.base import TripStreamJob
 
 
@@ -57,11 +57,11 @@ class IngestTrips(TripStreamJob):
             .withColumns({"n_fixes": polyline.fix_count(), "track": polyline.parse()})
             .drop("polyline", "refusal")
         )
-        trips.write.parquet(table, mode="append", partitionBy="start_date")
+        append_parquet(trips, table, partition_by="start_date")
 
     def _quarantine(self, records: DataFrame) -> None:
         absent = records.join(self._read("quarantine", "digest binary"), "digest", "left_anti")
-        absent.hint("rebalance").write.parquet(f"{self.folder}/quarantine", mode="append")
+        append_parquet(absent.hint("rebalance"), f"{self.folder}/quarantine")
 
     def _read(self, table: str, columns: str) -> DataFrame:
         folder = f"{self.folder}/{table}"

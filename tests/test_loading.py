@@ -15,7 +15,16 @@ from cabtrace.sources.csv import read_csv_lines, read_trips_csv, split_lines, wr
 from cabtrace.sources.tables import read_table, small_table
 from cabtrace.store import Store
 from tests import awkward
-from tests.helpers import assert_rows, at, raw_trips, record, rows_of, session_with, write_folder
+from tests.helpers import (
+    assert_rows,
+    at,
+    raw_trips,
+    record,
+    rows_of,
+    session_with,
+    write_folder,
+    write_rows,
+)
 
 pytestmark = pytest.mark.side_by_side
 
@@ -110,6 +119,13 @@ def test_a_stopped_load_keeps_its_ids_and_completes(spark, tmp_path, stops, load
     assert contents(spark, tmp_path) == loaded_at_once
 
 
+def test_files_left_by_a_killed_write_are_not_published_by_the_next(spark, tmp_path):
+    finished_task = tmp_path / "origin_stands.parquet/_temporary/0/task_202401010000_0001_m_000000"
+    write_rows(finished_task / "part-00000-old.parquet", "origin_stands", [(1, 4)])
+    load.load_batch(raw_trips(spark, SECOND_BATCH), str(tmp_path))
+    assert_rows(read_table(spark, str(tmp_path), "origin_stands"), [(1, 4)])
+
+
 def test_a_load_with_a_hot_coordinate(cramped, tmp_path):
     tracks = [[at()] * 20 + [at(n, 5)] for n in range(30)]
     records = [record(*trip) for trip in enumerate(tracks)]

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabtrace.functions.geo import cell_id, cell_x, cell_y
+from cabtrace.operators.circles import circle_join, nearest_join
 from cabtrace.operators.communities import communities
 from cabtrace.operators.components import connected_components
 from cabtrace.operators.density import dense_clusters
 from cabtrace.operators.median import group_medians
 from cabtrace.operators.ordered import number_rows, running_max, with_next
 from cabtrace.operators.pagerank import page_rank
-from cabtrace.operators.proximity import circle_join, nearest_join, proximity_join
+from cabtrace.operators.proximity import proximity_join
 from cabtrace.operators.shortest_paths import least_costs
 from cabtrace.operators.skew import hot_keys, lookup_join
 from cabtrace.session import MAX_ROWS_PER_KEY

@@ -83,8 +83,10 @@ def test_a_taxis_trips_are_shuffled_by_block_and_only_once(store):
     assert "ReusedExchange" in final_plan
 
 
-def test_copied_fixes_are_never_broadcast(spark, tiny_dir):
-    assert "Broadcast" not in plan_of(encounters.taxi_encounters(Store(spark, tiny_dir)))
+def test_the_search_for_encounters_shuffles_fixes_once_and_never_broadcasts_them(spark, tiny_dir):
+    pairs = encounters.taxi_encounters(Store(spark, tiny_dir))
+    pairs.collect()
+    assert "ReusedExchange" in plan_of(pairs) and "Broadcast" not in plan_of(pairs)
 
 
 @pytest.mark.side_by_side
