@@ -103,6 +103,10 @@ def proximity_join(
     """
     axes = [Axis(value, radius_m + SLACK_M) for value in space_position()]
     axes.append(Axis(F.col("fix_epoch"), within_s))
-    in_time = F.expr(f"({condition}) AND abs(a.fix_epoch - b.fix_epoch) <= {within_s}")
+    return grid_join(left, right, axes, F.expr(condition) & are_close(radius_m, within_s))
+
+
+def are_close(radius_m: float, within_s: int) -> Column:
+    """Whether the fixes `a` and `b` are at most `radius_m` and `within_s` seconds apart."""
     distance = haversine_m("a.longitude", "a.latitude", "b.longitude", "b.latitude")
-    return grid_join(left, right, axes, in_time & (distance <= radius_m))
+    return F.expr(f"abs(a.fix_epoch - b.fix_epoch) <= {within_s}") & (distance <= radius_m)

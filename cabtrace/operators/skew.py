@@ -6,7 +6,7 @@ every row is processed, and no result depends on it.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrace.session import max_rows_per_key, shuffle_partitions
@@ -41,6 +41,11 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
     return [row[0] for row in large_keys(rows, key, threshold).select(F.xxhash64(*key)).collect()]
 
 
+def is_hot(key: Sequence[str], hot: Sequence[int]) -> Column:
+    """Whether a row's key is among the `hot_keys`."""
+    return F.xxhash64(*key).isin(list(hot))
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -58,7 +63,7 @@ def lookup_join(
     if not hot:
         return facts.join(lookup, list(key), how)
     partitions = shuffle_partitions(facts.sparkSession)
-    salts = F.when(F.xxhash64(*key).isin(list(hot)), 4 * partitions).otherwise(1)
+    salts = F.when(is_hot(key, hot), 4 * partitions).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")

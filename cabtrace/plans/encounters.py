@@ -1,24 +1,36 @@
-"""Taxis that came close to each other."""
+"""Taxis that came close to each other.
 
-from pyspark.sql import Column, DataFrame
+Taxis in a queue are close again every 15 seconds, for hours. So a fix at a hot point is marked as
+*waiting* if the trip is at that point one fix earlier and one fix later too, and waiting fixes are
+never paired with each other. Nothing is lost: two taxis that meet while both wait have already met
+when the later one arrived.
+"""
+
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabtrace.functions.geo import haversine_m
+from cabtrace.functions.geo import SLACK_M, chord_m, haversine_m, space_position
 from cabtrace.functions.times import DAY_S, FIX_INTERVAL_S, epoch_seconds, time_bucket, utc_date
 from cabtrace.operators.components import connected_components
-from cabtrace.operators.proximity import Axis, grid_join, proximity_join
+from cabtrace.operators.proximity import Axis, are_close, grid_join, proximity_join
 from cabtrace.operators.relational import with_run
-from cabtrace.operators.skew import lookup_join
+from cabtrace.operators.skew import is_hot, lookup_join
 from cabtrace.sources.scratch import materialize
 from cabtrace.store import Store
 
 MEETING_RADIUS_M = 5.0
 MEETING_WITHIN_S = 5
 
+_SIGHTING = ["taxi_id", "fix_epoch", "longitude", "latitude"]
+_TRIP_PAIR = ["trip_a", "trip_b"]
+
 
 def _distinct_taxi_pairs(pairs: DataFrame, *also: Column) -> DataFrame:
-    taxis = [F.col(f"{side}.taxi_id").alias(f"taxi_{side}") for side in "ab"]
-    return pairs.select(*also, *taxis).distinct()
+    taxis = ("a.taxi_id", "b.taxi_id")
+    lower, higher = F.least(*taxis).alias("taxi_a"), F.greatest(*taxis).alias("taxi_b")
+    return pairs.select(*also, lower, higher).distinct()
 
 
 def close_pairs_by_start(
@@ -36,7 +48,7 @@ def close_pairs_by_start(
     # A trip that no other taxi started with cannot be in a pair, so its track is never joined.
     candidates = lookup_join(trips, shared, ["bucket"], ["trip_id"], "left_semi")
     seen = store.fixes(candidates).select("bucket", "taxi_id", "longitude", "latitude")
-    seen = materialize(seen, "bucket-fixes")
+    seen = materialize(seen.distinct(), "bucket-fixes")
 
     reach = radius_deg * 1.000001 + 1e-12
     axes = [Axis(F.col(name), reach) for name in ("longitude", "latitude")]
@@ -45,23 +57,12 @@ def close_pairs_by_start(
     return _distinct_taxi_pairs(grid_join(seen, seen, [*axes, Axis(F.col("bucket"), 0)], close))
 
 
-def _sightings(store: Store, *keep: str) -> DataFrame:
-    """Which taxi was where and when, with the columns `keep` of each fix."""
-    fixes = store.fixes().select("taxi_id", "fix_epoch", "longitude", "latitude", *keep)
-    return materialize(fixes, "sightings")
-
-
-def _meetings(store: Store, radius_m: float, within_s: int, *keep: str) -> DataFrame:
-    """The pairs of fixes `a` and `b` in which a taxi meets one with a higher id."""
-    seen = _sightings(store, *keep)
-    return proximity_join(seen, seen, radius_m, within_s, "a.taxi_id < b.taxi_id")
-
-
 def close_fixes(
     store: Store, radius_m: float = MEETING_RADIUS_M, within_s: int = MEETING_WITHIN_S
 ) -> DataFrame:
-    """The evidence behind `taxi_encounters`: each close pair of fixes, and how close it is."""
-    return _meetings(store, radius_m, within_s, "trip_id", "idx").select(
+    """The evidence behind `taxi_encounters`: every close pair of fixes, waiting or not."""
+    seen = materialize(store.fixes().select(*_SIGHTING, "trip_id", "idx"), "sightings")
+    return proximity_join(seen, seen, radius_m, within_s, "a.taxi_id < b.taxi_id").select(
         *[F.col(f"{side}.taxi_id").alias(f"taxi_{side}") for side in "ab"],
         *[F.col(f"{side}.trip_id").alias(f"trip_{side}") for side in "ab"],
         *[F.col(f"{side}.idx").alias(f"idx_{side}") for side in "ab"],
@@ -70,6 +71,28 @@ def close_fixes(
     )
 
 
+def _sightings(store: Store, *keep: str) -> tuple[DataFrame, DataFrame]:
+    """The fixes that are not `waiting`, and all fixes, each with the further columns `keep`."""
+    paths = store.paths.withColumn("waiting", F.lit(False))
+    if hot := store.hot_points():
+        at_hot_point = is_hot(["point_id"], hot)
+        stay = Window.partitionBy("trip_id", "point_id").orderBy("idx")
+        waiting = (F.lead("idx").over(stay) - F.lag("idx").over(stay)).eqNullSafe(2)
+        queueing = paths.where(at_hot_point).withColumn("waiting", waiting)
+        paths = paths.where(~at_hot_point).unionByName(queueing)
+    # A wait begins anew at midnight, so that a meeting is found on each day that it lasts.
+    same_day = F.expr(f"waiting AND pmod(fix_epoch, {DAY_S}) >= {FIX_INTERVAL_S} AS waiting")
+    seen = materialize(store.fixes(paths=paths).select(*_SIGHTING, *keep, same_day), "sightings")
+    return seen.where("NOT waiting") if hot else seen, seen
+
+
+def _meetings(store: Store, radius_m: float, within_s: int) -> DataFrame:
+    """Close fixes `a` and `b`: at least one such pair for each two taxis and day that have any."""
+    active, seen = _sightings(store)
+    once = "a.waiting != b.waiting OR a.taxi_id < b.taxi_id"
+    return proximity_join(active, seen, radius_m, within_s, once)
+
+
 def taxi_encounters(
     store: Store, radius_m: float = MEETING_RADIUS_M, within_s: int = MEETING_WITHIN_S
 ) -> DataFrame:
@@ -114,41 +137,71 @@ def convoy_trips(
     min_fixes: int = 8,
     min_distance_m: float = 500,
 ) -> DataFrame:
-    """Stretches over which two taxis' trips drove together, bounded by idx of the earlier trip id.
+    """Stretches over which two taxis' trips drove together, as idx bounds in the lower trip id.
 
     Every fix of a stretch has a fix of the other trip within `radius_m` and `within_s`. Its ends
-    must lie `min_distance_m` apart, which rules out taxis that only queue together.
+    must lie a positive `min_distance_m` apart, which rules out taxis that only queue together.
     """
-    fixes = _sightings(store, "trip_id")
-    pair = ["trip_a", "trip_b"]
-    # Counting fixes from 1970 spares carrying idx on one side, so that both share one shuffle.
-    accompanied = (
-        proximity_join(fixes, fixes, radius_m, within_s, "a.trip_id < b.trip_id")
-        .select(
-            F.col("a.trip_id").alias("trip_a"),
-            F.col("b.trip_id").alias("trip_b"),
-            F.col("b.taxi_id").alias("taxi_b"),
-            time_bucket("a.fix_epoch", FIX_INTERVAL_S).alias("tick"),
-            "a.longitude",
-            "a.latitude",
+    active, seen = _sightings(store, "trip_id")
+    lower_first = "a.trip_id < b.trip_id"
+    accompanied = _accompanied(proximity_join(active, seen, radius_m, within_s, lower_first))
+    if store.hot_points():
+        # A stretch includes the arrival at, or the departure from, every place where it waits.
+        # Waiting fixes therefore matter only to the pairs that cover the distance without them.
+        accompanied = materialize(accompanied, "accompanied")
+        waits = seen.where("waiting").join(
+            _far_together(accompanied, min_distance_m), F.expr("trip_id = trip_a")
         )
-        .repartition(*pair)
-        .distinct()
-    )
+        accompanied = accompanied.unionByName(_with_trip_b(waits, seen, radius_m, within_s))
+
     start = F.min_by("longitude", "tick"), F.min_by("latitude", "tick")
     end = F.max_by("longitude", "tick"), F.max_by("latitude", "tick")
     is_convoy = (F.count("*") >= min_fixes) & (haversine_m(*start, *end) >= min_distance_m)
     stretches = (
-        with_run(accompanied, pair, along="tick")
-        .groupBy(*pair, "taxi_b", "run")
+        with_run(accompanied.repartition(*_TRIP_PAIR).distinct(), _TRIP_PAIR, along="tick")
+        .groupBy(*_TRIP_PAIR, "taxi_b", "run")
         .agg(F.min("tick").alias("first"), F.max("tick").alias("last"), is_convoy.alias("convoy"))
         .where("convoy")
     )
-    start_tick = time_bucket("start_epoch", FIX_INTERVAL_S)
     return stretches.join(store.timed_trips(), F.expr("trip_id = trip_a")).select(
-        *pair,
-        (F.col("first") - start_tick).cast("int").alias("first_idx"),
-        (F.col("last") - start_tick).cast("int").alias("last_idx"),
+        *_TRIP_PAIR,
+        (F.col("first") - _tick("start_epoch")).cast("int").alias("first_idx"),
+        (F.col("last") - _tick("start_epoch")).cast("int").alias("last_idx"),
         F.col("taxi_id").alias("taxi_a"),
         "taxi_b",
     )
+
+
+def _tick(epoch: str) -> Column:
+    """Fix intervals since 1970. It counts a trip's fixes as idx does, but alike for all trips."""
+    return time_bucket(epoch, FIX_INTERVAL_S)
+
+
+def _accompanied(close: DataFrame) -> DataFrame:
+    """Pairs of close fixes as the fixes of trip_a that trip_b accompanies."""
+    return close.select(
+        F.col("a.trip_id").alias("trip_a"),
+        F.col("b.trip_id").alias("trip_b"),
+        F.col("b.taxi_id").alias("taxi_b"),
+        _tick("a.fix_epoch").alias("tick"),
+        "a.longitude",
+        "a.latitude",
+    )
+
+
+def _far_together(accompanied: DataFrame, distance_m: float) -> DataFrame:
+    """The pairs of trips whose accompanied fixes fill a box at least `distance_m` across."""
+    sides = [F.max(axis) - F.min(axis) for axis in space_position()]
+    diagonal = F.sqrt(sum(side * side for side in sides)).alias("diagonal")
+    boxes = accompanied.groupBy(_TRIP_PAIR).agg(diagonal)
+    far = boxes.where(F.col("diagonal") >= chord_m(distance_m) - SLACK_M).select(_TRIP_PAIR)
+    return materialize(far, "convoy-candidates")
+
+
+def _with_trip_b(fixes: DataFrame, seen: DataFrame, radius_m: float, within_s: int) -> DataFrame:
+    """Those of `fixes` that the trip_b named beside each accompanies."""
+    reach = math.ceil(within_s / FIX_INTERVAL_S)
+    ticks = F.explode(F.sequence(_tick("fix_epoch") - reach, _tick("fix_epoch") + reach))
+    same_time = F.expr("b.trip_id = a.trip_b") & (_tick("b.fix_epoch") == F.col("a.tick_b"))
+    probes = fixes.withColumn("tick_b", ticks).alias("a")
+    return _accompanied(probes.join(seen.alias("b"), same_time & are_close(radius_m, within_s)))

@@ -1,7 +1,7 @@
 """The trip store: five normalised tables in one folder, and the views that join them back together.
 
-Foreign keys are not enforced in the files. A *fix* is therefore a row of
-`trip_paths` whose trip and point both exist.
+Foreign keys are not enforced in the files. A *fix* is therefore a row of `trip_paths` whose trip
+and point both exist.
 """
 
 from collections.abc import Callable
@@ -75,6 +75,10 @@ class Store:
         with_callers = trips.join(self.table("origin_calls"), "trip_id", "left")
         return with_callers.join(self.table("origin_stands"), "trip_id", "left")
 
+    def hot_points(self) -> list[int]:
+        """The `hot_keys` among the point ids of the paths: where taxis queue."""
+        return self._once("hot-points", lambda: hot_keys(self.paths, ["point_id"]))
+
     def attach_points(
         self, rows: DataFrame, points: DataFrame | None = None, how: str = "inner"
     ) -> DataFrame:
@@ -82,9 +86,8 @@ class Store:
 
         The coordinate of a busy stand holds a large share of all fixes, so such points are salted.
         """
-        hot = self._once("hot-points", lambda: hot_keys(self.paths, ["point_id"]))
         points = self.points if points is None else points
-        return lookup_join(rows, points, ["point_id"], ["trip_id"], how, hot)
+        return lookup_join(rows, points, ["point_id"], ["trip_id"], how, self.hot_points())
 
     def path_bounds(self) -> DataFrame:
         """Per trip_id with path rows: n_fixes, first_idx, last_idx, first_point and last_point."""
