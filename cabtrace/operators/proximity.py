@@ -42,15 +42,15 @@ def _in_cells(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:
     )
 
 
-def grid_join(left: DataFrame, right: DataFrame, axes: Sequence[Axis], test: Column) -> DataFrame:
-    """The pairs of a `left` row `a` and a `right` row `b` of different taxis that pass `test`.
+def grid_join(rows: DataFrame, axes: Sequence[Axis], test: Column, left: str = "true") -> DataFrame:
+    """The pairs of rows `a` and `b` of different taxis that pass `test`.
 
-    `test` must imply that the rows are within reach on every axis. Equal rows may count as one.
-    `right` includes the rows of `left`; it is scanned twice and should be stored or materialized.
-    If both are the same table, Spark shuffles it only once.
+    `test` must imply that the rows are within reach on every axis. Only rows that meet the SQL
+    condition `left` can be `a`; if all can, Spark shuffles them just once. Equal rows may count as
+    one. `rows` is scanned several times and should be a stored or materialized table.
     """
-    a, b = _in_cells(left, axes), _in_cells(right, axes)
-    crowded = _crowded_cells(right, axes)
+    a, b = _in_cells(rows.where(left), axes), _in_cells(rows, axes)
+    crowded = _crowded_cells(rows, axes, left)
     if not crowded.isEmpty():
         # A crowded cell is cut into two sets of parts. The first shares out all left rows and gets
         # copies of the right rows but the main taxi's. The second shares out those and gets copies
@@ -64,17 +64,17 @@ def grid_join(left: DataFrame, right: DataFrame, axes: Sequence[Axis], test: Col
     return a.alias("a").join(b.hint("merge").alias("b"), meet & test)
 
 
-def _crowded_cells(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:
+def _crowded_cells(rows: DataFrame, axes: Sequence[Axis], left: str) -> DataFrame:
     """The cells that need several `_parts`, each with the `_main_taxi` that has most rows in it."""
-    # The work in a cell is the square of its rows, so it is a problem long before its bytes are.
+    # The work in a cell is the product of its two sides: a problem long before its bytes are.
     rows_per_part = math.isqrt(max_rows_per_key(rows.sparkSession) * 20)
     return (
         _in_cells(weighted_sample(rows, rows_per_part), axes)
         .groupBy("_cell", "taxi_id")
-        .agg(F.expr("sum(stands_for) AS rows"))
+        .agg(F.expr("sum(stands_for) AS rows"), F.expr(f"sum(if({left}, stands_for, 0)) AS lefts"))
         .groupBy("_cell")
         .agg(
-            F.expr(f"ceil(sum(rows) / {rows_per_part}) AS _parts"),
+            F.expr(f"ceil(sqrt((sum(lefts) + 1) * sum(rows)) / {rows_per_part}) AS _parts"),
             F.expr("max_by(taxi_id, rows) AS _main_taxi"),
         )
         .where("_parts > 1")
@@ -94,7 +94,7 @@ def _into_parts(rows: DataFrame, crowded: DataFrame, of_main: str, of_others: st
 
 
 def proximity_join(
-    left: DataFrame, right: DataFrame, radius_m: float, within_s: int, condition: str
+    fixes: DataFrame, radius_m: float, within_s: int, condition: str, left: str = "true"
 ) -> DataFrame:
     """A `grid_join` of fixes `a` and `b` that are at most `radius_m` and `within_s` seconds apart.
 
@@ -103,7 +103,7 @@ def proximity_join(
     """
     axes = [Axis(value, radius_m + SLACK_M) for value in space_position()]
     axes.append(Axis(F.col("fix_epoch"), within_s))
-    return grid_join(left, right, axes, F.expr(condition) & are_close(radius_m, within_s))
+    return grid_join(fixes, axes, F.expr(condition) & are_close(radius_m, within_s), left)
 
 
 def are_close(radius_m: float, within_s: int) -> Column:

@@ -54,7 +54,7 @@ def close_pairs_by_start(
     axes = [Axis(F.col(name), reach) for name in ("longitude", "latitude")]
     distance = F.expr("sqrt(pow(a.longitude - b.longitude, 2) + pow(a.latitude - b.latitude, 2))")
     close = F.expr("a.bucket = b.bucket AND a.taxi_id < b.taxi_id") & (distance <= radius_deg)
-    return _distinct_taxi_pairs(grid_join(seen, seen, [*axes, Axis(F.col("bucket"), 0)], close))
+    return _distinct_taxi_pairs(grid_join(seen, [*axes, Axis(F.col("bucket"), 0)], close))
 
 
 def close_fixes(
@@ -62,7 +62,7 @@ def close_fixes(
 ) -> DataFrame:
     """The evidence behind `taxi_encounters`: every close pair of fixes, waiting or not."""
     seen = materialize(store.fixes().select(*_SIGHTING, "trip_id", "idx"), "sightings")
-    return proximity_join(seen, seen, radius_m, within_s, "a.taxi_id < b.taxi_id").select(
+    return proximity_join(seen, radius_m, within_s, "a.taxi_id < b.taxi_id").select(
         *[F.col(f"{side}.taxi_id").alias(f"taxi_{side}") for side in "ab"],
         *[F.col(f"{side}.trip_id").alias(f"trip_{side}") for side in "ab"],
         *[F.col(f"{side}.idx").alias(f"idx_{side}") for side in "ab"],
@@ -71,8 +71,8 @@ def close_fixes(
     )
 
 
-def _sightings(store: Store, *keep: str) -> tuple[DataFrame, DataFrame]:
-    """The fixes that are not `waiting`, and all fixes, each with the further columns `keep`."""
+def _sightings(store: Store, *keep: str) -> DataFrame:
+    """Which taxi was where and when, whether it was `waiting`, and the fix's columns `keep`."""
     paths = store.paths.withColumn("waiting", F.lit(False))
     if hot := store.hot_points():
         at_hot_point = is_hot(["point_id"], hot)
@@ -82,15 +82,18 @@ def _sightings(store: Store, *keep: str) -> tuple[DataFrame, DataFrame]:
         paths = paths.where(~at_hot_point).unionByName(queueing)
     # A wait begins anew at midnight, so that a meeting is found on each day that it lasts.
     same_day = F.expr(f"waiting AND pmod(fix_epoch, {DAY_S}) >= {FIX_INTERVAL_S} AS waiting")
-    seen = materialize(store.fixes(paths=paths).select(*_SIGHTING, *keep, same_day), "sightings")
-    return seen.where("NOT waiting") if hot else seen, seen
+    return materialize(store.fixes(paths=paths).select(*_SIGHTING, *keep, same_day), "sightings")
+
+
+def _not_waiting(store: Store) -> str:
+    """Without hot points nobody waits, and leaving out the filter saves a shuffle."""
+    return "NOT waiting" if store.hot_points() else "true"
 
 
 def _meetings(store: Store, radius_m: float, within_s: int) -> DataFrame:
     """Close fixes `a` and `b`: at least one such pair for each two taxis and day that have any."""
-    active, seen = _sightings(store)
     once = "a.waiting != b.waiting OR a.taxi_id < b.taxi_id"
-    return proximity_join(active, seen, radius_m, within_s, once)
+    return proximity_join(_sightings(store), radius_m, within_s, once, _not_waiting(store))
 
 
 def taxi_encounters(
@@ -142,9 +145,9 @@ def convoy_trips(
     Every fix of a stretch has a fix of the other trip within `radius_m` and `within_s`. Its ends
     must lie a positive `min_distance_m` apart, which rules out taxis that only queue together.
     """
-    active, seen = _sightings(store, "trip_id")
-    lower_first = "a.trip_id < b.trip_id"
-    accompanied = _accompanied(proximity_join(active, seen, radius_m, within_s, lower_first))
+    seen = _sightings(store, "trip_id")
+    close = proximity_join(seen, radius_m, within_s, "a.trip_id < b.trip_id", _not_waiting(store))
+    accompanied = _accompanied(close)
     if store.hot_points():
         # A stretch includes the arrival at, or the departure from, every place where it waits.
         # Waiting fixes therefore matter only to the pairs that cover the distance without them.

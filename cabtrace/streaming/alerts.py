@@ -91,7 +91,7 @@ class TaxiEncounters(TripStreamJob):
         known = self.fixes.read().where(occurring(days_in_reach, "day"))
 
         once = "b.arrived_in < a.arrived_in OR a.record_no < b.record_no"
-        met = proximity_join(arrived, known, self.radius_m, self.within_s, once)
+        met = proximity_join(known, self.radius_m, self.within_s, once, f"arrived_in = {batch_id}")
         pairs = met.groupBy(
             F.expr("least(a.record_no, b.record_no) AS record_a"),
             F.expr("greatest(a.record_no, b.record_no) AS record_b"),

@@ -95,7 +95,7 @@ def test_proximity_join_finds_each_close_pair_once_also_in_a_crowded_cell(crampe
     ]
     fixes = [(n, *fix) for n, fix in enumerate(edges + crowd + scattered)]
     table = small_table(cramped, fixes, FIXES)
-    pairs = proximity_join(table, table, 5, 5, "a.n < b.n").selectExpr("a.n AS a", "b.n AS b")
+    pairs = proximity_join(table, 5, 5, "a.n < b.n").selectExpr("a.n AS a", "b.n AS b")
     expected = [
         (a[0], b[0])
         for a, b in combinations(fixes, 2)
@@ -110,7 +110,7 @@ def test_a_taxi_with_very_many_fixes_in_one_spot_is_not_paired_with_itself(spark
     fixes = spark.range(500_000).selectExpr(
         "id", "least(id, 1) AS taxi_id", "0 AS fix_epoch", "-8.6D AS longitude", "41.1D AS latitude"
     )
-    assert proximity_join(fixes, fixes, 5, 5, "true").count() == 2 * 499_999
+    assert proximity_join(fixes, 5, 5, "true").count() == 2 * 499_999
 
 
 def scattered_places(chance: random.Random, count: int) -> list[tuple]:
