@@ -1,7 +1,7 @@
 """Encounters in a queue, where pairing only the arrivals must lose no meeting and no convoy."""
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -9,7 +9,7 @@ from cabtrace.jobs import queries as jobs
 from cabtrace.plans import queries as plans
 from cabtrace.session import MAX_ROWS_PER_KEY
 from cabtrace.store import Store
-from tests.helpers import assert_as_stated, at, session_with, write_folder
+from tests.helpers import assert_as_stated, assert_rows, at, session_with, write_folder
 from tests.statements import STATED
 
 
@@ -41,3 +41,15 @@ def test_waiting_fixes_are_skipped_without_loss(spark, queue, query):
     result = query(session, queue)
     assert result.count() > 10
     assert_as_stated(result, STATED[query], queue)
+
+
+@pytest.mark.side_by_side
+def test_a_meeting_counts_on_a_day_on_which_both_taxis_only_wait(spark, tmp_path):
+    folder = write_folder(
+        tmp_path,
+        trips=[(n, n, n, datetime(2022, 6, 1, 23, 0, n), "A", False) for n in (1, 2)],
+        trip_paths=[(taxi, 0, idx) for taxi in (1, 2) for idx in range(6_500)],
+        gps_points=[(0, *reversed(at()))],
+    )
+    groups = plans.encounter_groups(session_with(spark, {MAX_ROWS_PER_KEY: 500}), folder)
+    assert_rows(groups, [(date(2022, 6, d), taxi, 1, 2, 1) for d in (1, 2, 3) for taxi in (1, 2)])
