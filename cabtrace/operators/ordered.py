@@ -46,9 +46,14 @@ def _task_per_block(blocked: DataFrame) -> DataFrame:
     return blocked.repartitionById(shuffle_partitions(blocked.sparkSession), "_block")
 
 
-def running_total(rows: DataFrame, order: Sequence[str], value: Value, name: str) -> DataFrame:
-    """Add `name`: the sum of an integer `value` over this row and all before it."""
-    return _running(rows, order, value, name, F.sum, add, add, 0)
+def running_total(
+    rows: DataFrame, order: Sequence[str], value: Value, name: str, ties: Sequence[str] = ()
+) -> DataFrame:
+    """Add `name`: the sum of an integer `value` over this row and all before it.
+
+    The columns `ties`, which may be long texts, rank rows that are equal in `order`.
+    """
+    return _running(rows, order, value, name, F.sum, add, add, 0, ties)
 
 
 def running_max(rows: DataFrame, order: Sequence[str], value: Value, name: str) -> DataFrame:
@@ -70,6 +75,7 @@ def _running(
     merge_numbers: Callable[[int, int], int],
     merge_columns: Callable[[Column, Column], Column],
     neutral: int,
+    ties: Sequence[str] = (),
 ) -> DataFrame:
     blocked = _in_blocks(rows, order, rows)
     total = aggregate(column(value))
@@ -77,7 +83,8 @@ def _running(
     totals = [by_block.get(block, neutral) for block in range(max(by_block, default=0))]
     carried = array_literal(accumulate(totals, merge_numbers, initial=neutral), T.LongType())
 
-    so_far = Window.partitionBy("_block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    in_block = Window.partitionBy("_block").orderBy(*order, *ties)
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
     running = merge_columns(carried[F.col("_block")], total.over(so_far))
     return _task_per_block(blocked).withColumn(name, running).drop("_block")
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabtrace.session import max_rows_per_key, shuffle_partitions
+from cabtrace.session import max_broadcast_bytes, max_rows_per_key, shuffle_partitions
 
 # How many rows of a key that is just large enough are expected in the sample.
 _SAMPLED_AT_THRESHOLD = 50
@@ -67,3 +67,27 @@ def lookup_join(
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*key, "_salt"], how).drop("_salt")
+
+
+def fits_in_broadcast(table: DataFrame) -> bool:
+    """Whether a stored table of flat columns, measured row by row, may go to every executor."""
+    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
+    fixed = F.lit(8 * (1 + len(table.columns)))
+    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes(table.sparkSession)
+
+
+def sized_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+) -> DataFrame:
+    """Join facts with a stored table, without moving the facts if that table is small.
+
+    A larger one goes through `lookup_join`. Give `spread_by` if a key can be hot among the facts.
+    """
+    if fits_in_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(key), how)
+    return lookup_join(facts, lookup, key, spread_by, how, hot=None if spread_by else [])

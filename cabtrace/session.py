@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 MAX_ROWS_PER_KEY = "spark.cabtrace.maxRowsPerKey"
+MAX_BROADCAST_BYTES = "spark.cabtrace.maxBroadcastBytes"
 
 
 def get_session(app_name: str = "cabtrace") -> SparkSession:
@@ -29,3 +30,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def max_rows_per_key(spark: SparkSession) -> int:
     """The number of rows above which one key's rows are spread over several tasks."""
     return int(spark.conf.get(MAX_ROWS_PER_KEY, "200000"))
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    """The measured size above which a table is shuffled instead of sent to every executor."""
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 << 20)))

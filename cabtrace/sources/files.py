@@ -35,3 +35,10 @@ def discard_at_exit(spark: SparkSession, path: str) -> None:
     """Remove a scratch folder, which this application has made, when the application ends."""
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a scratch folder, which this application has made, now."""
+    file_system, location = _locate(spark, path)
+    file_system.cancelDeleteOnExit(location)
+    file_system.delete(location, True)

@@ -2,13 +2,20 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabtrace.sources.files import discard_at_exit
+from cabtrace.sources.files import discard, discard_at_exit
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_scope: ContextVar[list[DataFrame]] = ContextVar("scratch_scope")
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -27,14 +34,43 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{_shared_root(spark)}/cabtrace-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute `rows` once and return them as a table without lineage, which lasts for this run.
+def materialize(rows: DataFrame, label: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Compute `rows` once and return them as a table without lineage.
 
     Unlike a cached or checkpointed DataFrame, a Parquet table tells Spark its size, so later joins
-    pick their strategy from it, and scans of it read only the columns they use.
+    pick their strategy from it, and scans of it read only the columns they use. It lasts until it
+    is released, or its `scratch_scope` or the application ends. `options` go to the Parquet writer.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
-    rows.write.parquet(folder, mode="errorifexists")
+    rows.write.options(**options or {}).parquet(folder, mode="errorifexists")
     discard_at_exit(spark, folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folders[table] = folder
+    _scope.get([]).append(table)
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables from `materialize` that nothing will read again.
+
+    Any other DataFrame is left alone, so this can never remove a caller's data.
+    """
+    for table in tables:
+        if folder := _folders.pop(table, None):
+            discard(table.sparkSession, folder)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[list[DataFrame]]:
+    """Release, at the end of the block, every table that this thread materializes within it.
+
+    A table that is taken off the list given here outlives the block.
+    """
+    tables: list[DataFrame] = []
+    outer = _scope.set(tables)
+    try:
+        yield tables
+    finally:
+        _scope.reset(outer)
+        release(*tables)
