@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cabtrace.operators.skew import hot_keys, large_keys, lookup_join
 from cabtrace.session import max_rows_per_key
-from cabtrace.sources.scratch import materialize
+from cabtrace.sources.scratch import materialize, supersede
 
 _BINS = 64
 
@@ -57,7 +57,7 @@ def _by_narrowing(rows: DataFrame, by: list[str], hot: list[int]) -> DataFrame:
             .agg(*map(F.expr, summary))
         )
         narrower = _middle_bins(bins, by).unionByName(ranges.where("low = high"))
-        ranges = materialize(narrower, "median-ranges")
+        ranges = supersede(ranges, narrower, "median-ranges")
 
     middle = f"(sorted[int({_LOWER} - below)] + sorted[int({_UPPER} - below)]) / 2"
     return (

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtrace.sources.scratch import materialize
+from cabtrace.sources.scratch import materialize, release, supersede
 
 _STEPS_PER_CHECKPOINT = 5
 _RESCALED_CHECKPOINTS = 12
@@ -37,12 +37,12 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     state = nodes.selectExpr("node AS target", "double(1 + arrivals) AS visits")
     scale = nodes.selectExpr(f"count(*) / sum((1 + arrivals) * {_leak(damping)})").first()[0]
     for checkpoints in count(1):
-        state = state.withColumn("visits", F.col("visits") * scale)
+        last, state = state, state.withColumn("visits", F.col("visits") * scale)
         for _ in range(_STEPS_PER_CHECKPOINT):
             # Each step leaves the visits partitioned by node, ready for the next one's join.
-            visits = state.selectExpr("target AS source", "visits").hint("shuffle_hash")
+            visits = state.selectExpr("target AS source", "visits")
             state = terms.join(visits, "source").groupBy("target").agg(*summed)
-        state = materialize(state, "rank-state")
+        state = supersede(last, state, "rank-state")
         misfit, total, balance = state.selectExpr(
             "greatest(max(visits - previous), 0) - least(min(visits - previous), 0)",
             "sum(visits)",
@@ -54,6 +54,7 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
         # removes the slowest part of the error; plain steps then make sure of convergence.
         scale = balance if checkpoints <= _RESCALED_CHECKPOINTS else 1.0
 
+    release(terms)
     scores = state.select(F.col("target").alias("node"), (F.col("visits") / total).alias("score"))
     return nodes.join(scores, "node")
 

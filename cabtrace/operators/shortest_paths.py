@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrace.functions.geo import cell_id, cell_x, cell_y
-from cabtrace.sources.scratch import materialize
+from cabtrace.sources.scratch import materialize, release, supersede
 
 
 def least_costs(links: DataFrame, origins: DataFrame, tile_cells: int = 32) -> DataFrame:
@@ -38,12 +38,14 @@ def least_costs(links: DataFrame, origins: DataFrame, tile_cells: int = 32) -> D
             .applyInPandas(_spread_through_tile, "tile bigint, cell bigint, cost double")
             .select("cell", "cost", (F.col("tile") == cell_tile).alias("spread"))
         )
-        best = materialize(
+        best = supersede(
+            best,
             best.unionByName(reached)
             .groupBy("cell")
             .agg(F.min("cost").alias("cost"), F.expr("min_by(spread, (cost, NOT spread)) spread")),
             "least-costs",
         )
+    release(links)
     return best.select("cell", "cost")
 
 

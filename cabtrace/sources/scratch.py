@@ -61,9 +61,16 @@ def release(*tables: DataFrame) -> None:
             discard(table.sparkSession, folder)
 
 
+def supersede(table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """`materialize` the next state of an iteration, and `release` the last."""
+    following = materialize(rows, label)
+    release(table)
+    return following
+
+
 @contextmanager
 def scratch_scope() -> Iterator[list[DataFrame]]:
-    """Release, at the end of the block, every table that this thread materializes within it.
+    """Release, at the end of the block, every table that is materialized within it.
 
     A table that is taken off the list given here outlives the block.
     """

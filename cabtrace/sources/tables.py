@@ -4,6 +4,7 @@ import logging
 import secrets
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Literal, TypeVar
 
@@ -83,7 +84,10 @@ def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], Outcome]])
     All of them run to their end before the first failure, if there is one, is raised.
     """
     with ThreadPoolExecutor(max_workers=6) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]
 
 
