@@ -24,9 +24,6 @@ HELD_OUT_FROM = date(2024, 1, 1)
 FORECAST_MONTH = (date(2024, 2, 1), date(2024, 3, 1))
 SERVICE_RADIUS_M = 30_000
 
-# A street is believed once three trips, and one in this many, have driven along it.
-_TRIPS_PER_STREET_PASS = 10_000
-
 
 def _starts_before(day: date) -> Column:
     return F.col("start_epoch") < (day - date(1970, 1, 1)).days * DAY_S
@@ -85,7 +82,7 @@ def infer_road_network(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Save the `streets` and `junctions` that the tracks show, and list each trip's streets."""
     raw = read_for_parsing(spark, data_dir)
     crossings = materialize(line_crossings(raw), "crossings")
-    network = RoadNetwork.fit(crossings, min_passes=max(3, raw.count() // _TRIPS_PER_STREET_PASS))
+    network = RoadNetwork.fit(crossings)
 
     folder = out_dir or scratch_folder(spark, "roads")
     matched = save_result(network.match(crossings), folder, "matched_trips")

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabtrace.functions.columns import equal_runs
+from cabtrace.functions import polyline
+from cabtrace.functions.columns import array_sum, equal_runs
 from cabtrace.functions.geo import TOWN_PLANE, Plane
 from cabtrace.operators.components import connected_components
 from cabtrace.operators.skew import lookup_join
@@ -25,12 +26,18 @@ BIN_M = 6
 # A node gathers the crossings up to this many bins to either side; GPS noise is about one bin.
 _CATCH_BINS = 2
 
+# A pile must be this many times as high as the bins beside it, and some passes more. Stray fixes
+# grow with the traffic, but so does that bar, and only right where they are.
+MIN_PASSES = 3
+_CONTRAST = 2
+
 # A shorter step shows no heading, and a longer one may skip whole streets.
 _STEP_RANGE_M = (15, 400)
 _MAX_BEND_DEGREES = 20
 _MIN_STREET_NODES = 3
 _MAX_TURN_M = 250
 
+_TRIP = ["record_no", "traced_share"]
 _LINE = ["direction", "line"]
 _COS, _SIN = "cos(direction * pi() / 4)", "sin(direction * pi() / 4)"
 _EAST = f"line * {LINE_SPACING_M} * {_COS} - across * {_SIN}"
@@ -41,18 +48,22 @@ def line_crossings(raw: DataFrame, plane: Plane = TOWN_PLANE) -> DataFrame:
     """Where each trip's steps cross the lines of their direction.
 
     `progress` orders a trip's crossings, and `across` and `bin` are the place along the line. A
-    step is `straight` if the next one keeps its heading; the others may be cutting a corner.
+    step is `straight` if the next one keeps its heading; the others may be cutting a corner. Steps
+    of under 15 m or over 400 m cross nothing; `traced_share` is the part of the route in the rest.
     """
+    traced = F.filter("steps", lambda step: step.between(*_STEP_RANGE_M))
+    traced_share = F.try_divide(array_sum(traced), array_sum("steps"))
     on_plane = F.transform("track", lambda fix: F.array(plane.east(fix[0]), plane.north(fix[1])))
     triples = F.arrays_zip(
         *[F.expr(f"slice(xy, {n + 1}, size(xy))").alias(name) for n, name in enumerate("abc")]
     )
     steps = (
         with_track(raw, min_fixes=2)
-        .withColumn("xy", on_plane)
-        .select("record_no", F.posexplode(triples).alias("idx", "fix"))
+        .withColumns({"xy": on_plane, "steps": polyline.step_lengths_m()})
+        .withColumn("traced_share", traced_share)
+        .select(*_TRIP, F.posexplode(triples).alias("idx", "fix"))
         .selectExpr(
-            "record_no",
+            *_TRIP,
             "idx",
             *[f"fix.a[{n}] AS {axis}" for n, axis in enumerate("xy")],
             *[f"fix.b[{n}] - fix.a[{n}] AS d{axis}" for n, axis in enumerate("xy")],
@@ -65,7 +76,7 @@ def line_crossings(raw: DataFrame, plane: Plane = TOWN_PLANE) -> DataFrame:
     first, end = "ceil(least(begin, begin + lines))", "ceil(greatest(begin, begin + lines))"
     return (
         steps.selectExpr(
-            "record_no",
+            *_TRIP,
             "idx",
             "direction",
             f"(x * {_COS} + y * {_SIN}) / {LINE_SPACING_M} AS begin",
@@ -76,7 +87,7 @@ def line_crossings(raw: DataFrame, plane: Plane = TOWN_PLANE) -> DataFrame:
         )
         .selectExpr("*", f"explode(if({first} < {end}, sequence({first}, {end} - 1), NULL)) line")
         .selectExpr(
-            "record_no",
+            *_TRIP,
             "idx + (line - begin) / lines AS progress",
             *_LINE,
             "side + drift * (line - begin) / lines AS across",
@@ -94,8 +105,14 @@ class RoadNetwork:
     plane: Plane = TOWN_PLANE
 
     @classmethod
-    def fit(cls, crossings: DataFrame, min_passes: int, plane: Plane = TOWN_PLANE) -> "RoadNetwork":
-        """Learn from `line_crossings`. A node needs `min_passes` of them from straight steps."""
+    def fit(
+        cls, crossings: DataFrame, min_passes: int = MIN_PASSES, plane: Plane = TOWN_PLANE
+    ) -> "RoadNetwork":
+        """Learn from the `line_crossings` of straight steps.
+
+        A node needs `min_passes` of them over and above its surroundings. Whether a street is found
+        thus depends on the tracks within some 30 m of it, and on no others.
+        """
         nodes = materialize(_piles(crossings.where("straight"), min_passes), "road-nodes")
         # A street has at most one node per line, so the map bounds this window.
         street = Window.partitionBy("component")
@@ -123,7 +140,7 @@ class RoadNetwork:
         )
 
     def match(self, crossings: DataFrame) -> DataFrame:
-        """Per record_no: the matched_share of its crossings, and its `legs`, one per street driven.
+        """Per record_no: the matched_share of its route, and its `legs`, one per street driven.
 
         A leg has the street_id and where the trip `entered` and `left` the street.
         """
@@ -138,7 +155,7 @@ class RoadNetwork:
             lookup_join(crossings, catchments, [*_LINE, "bin"], ["record_no"], "left")
             .groupBy("record_no")
             .agg(
-                F.expr("count(street_id) / count(*) AS matched_share"),
+                F.expr("count(street_id) / count(*) * max(traced_share) AS matched_share"),
                 F.expr(f"sort_array(collect_list(if(street_id IS NULL, NULL, {hit}))) AS hits"),
             )
             .withColumn("streets", F.transform("hits", lambda each: each["street_id"]))
@@ -174,10 +191,11 @@ class RoadNetwork:
 
 
 def _piles(crossings: DataFrame, min_passes: int) -> DataFrame:
-    """The bins that, with their neighbours, hold more crossings than any other bin nearby."""
+    """The bins that, with their neighbours, hold the most crossings nearby and stand out."""
     along = Window.partitionBy(*_LINE).orderBy("bin")
     beside = along.rangeBetween(-1, 1)
     nearby = along.rangeBetween(-2 * _CATCH_BINS, 2 * _CATCH_BINS)
+    flanks = [along.rangeBetween(at - 1, at + 1) for at in (-2 * _CATCH_BINS, 2 * _CATCH_BINS)]
     height = F.struct("passes", "own", "bin")
     return (
         crossings.groupBy(*_LINE, "bin")
@@ -185,7 +203,8 @@ def _piles(crossings: DataFrame, min_passes: int) -> DataFrame:
         .withColumn("passes", F.sum("own").over(beside))
         .withColumn("across", F.sum("summed").over(beside) / F.col("passes"))
         .withColumn("is_peak", height == F.max(height).over(nearby))
-        .where(f"is_peak AND passes >= {min_passes}")
+        .withColumn("flank", F.greatest(F.lit(0), *(F.sum("own").over(side) for side in flanks)))
+        .where(f"is_peak AND passes >= {min_passes} + {_CONTRAST} * flank")
         .select(*_LINE, "bin", "across", "passes")
         .withColumn("node", F.expr("shiftrightunsigned(xxhash64(direction, line, bin), 1)"))
     )

@@ -1,22 +1,22 @@
-"""Communities of high modularity: the Louvain method, with the nodes dealt out to blocks.
+"""Communities of high modularity: the Louvain method, with the nodes dealt out to small blocks.
 
 In a sweep, each block moves its own nodes to the neighbouring communities that suit them best,
-taking the rest of the graph as it stood before the sweep. Spark keeps a sweep only if it raised the
-modularity, then shrinks each community to a node and starts over on that smaller graph.
+taking the rest of the graph as it stood before the sweep. Sweeps go on until they stop raising the
+modularity. Each community of the best division then shrinks to a node, and all starts over on that
+smaller graph. Blocks follow from the graph alone, so no setting or cluster changes the result.
 """
 
-import math
 from collections import defaultdict
+from itertools import count
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtrace.session import max_rows_per_key
-from cabtrace.sources.scratch import materialize
+from cabtrace.sources.scratch import materialize, release, scratch_scope, supersede
 
+_NODES_PER_BLOCK = 32
 _MIN_GAIN = 1e-3
-_MAX_SWEEPS = 10
 
 
 def communities(links: DataFrame) -> DataFrame:
@@ -26,21 +26,23 @@ def communities(links: DataFrame) -> DataFrame:
     made in integers and in the order of the nodes, so the same links give the same communities.
     """
     both_ways = links.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight")
-    graph = _summed(both_ways)
-    members = _strengths(graph).withColumn("community", F.col("node"))
+    graph = materialize(_summed(both_ways), "community-graph")
+    members = _each_alone(graph)
     while (labels := _improve(graph)) is not None:
-        members = materialize(_relabel(members, "community", labels), "community-members")
-        graph = _summed(_relabel(_relabel(graph, "node", labels), "other", labels))
+        members = supersede(members, _relabel(members, "community", labels), "community-members")
+        shrunk = _summed(_relabel(_relabel(graph, "node", labels), "other", labels))
+        graph = supersede(graph, shrunk, "community-graph")
+        release(labels)
     return members
 
 
 def _summed(links: DataFrame) -> DataFrame:
-    summed = links.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
-    return materialize(summed, "community-graph")
+    return links.groupBy("node", "other").agg(F.sum("weight").alias("weight"))
 
 
-def _strengths(graph: DataFrame) -> DataFrame:
-    return graph.groupBy("node").agg(F.sum("weight").alias("strength"))
+def _each_alone(graph: DataFrame) -> DataFrame:
+    strengths = graph.groupBy("node").agg(F.sum("weight").alias("strength"))
+    return strengths.withColumn("community", F.col("node"))
 
 
 def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
@@ -49,66 +51,67 @@ def _relabel(rows: DataFrame, name: str, labels: DataFrame) -> DataFrame:
     return rows.join(renames, name).withColumn(name, F.col("_label")).select(rows.columns)
 
 
-def _modularity(graph: DataFrame, total: int) -> float:
-    """The modularity of a graph whose nodes are communities."""
-    per_community = graph.groupBy("node").agg(
-        F.expr(f"sum(if(node = other, weight, 0)) / {total} - pow(sum(weight) / {total}, 2) AS q")
-    )
-    return per_community.agg(F.sum(F.col("q").cast("decimal(20,15)")).cast("double")).first()[0]
-
-
 def _improve(graph: DataFrame) -> DataFrame | None:
-    """Communities for the nodes of `graph`, or None if leaving each on its own is as good."""
-    links, total = graph.selectExpr("count(*)", "sum(weight)").first()
-    if not links:
+    """Communities for the nodes of `graph`, or None if leaving each on its own is as good.
+
+    Modularity is at most 1 and has to rise by `_MIN_GAIN` at least every other sweep, so this ends.
+    """
+    nodes, total = graph.selectExpr("count(DISTINCT node)", "sum(weight)").first()
+    if not nodes:
         return None
-    blocks = math.ceil(links / max_rows_per_key(graph.sparkSession))
-    placed = _strengths(graph).selectExpr("node", "node AS community", "strength AS volume")
-    if blocks == 1:
-        # No other block moves meanwhile, so every move is a gain and one sweep finds them all.
-        labels = _sweep(graph, placed, total, blocks, seed=0)
-        return None if labels.where("community != node").isEmpty() else labels
-
-    best, best_modularity = None, _modularity(graph, total)
-    for sweep in range(_MAX_SWEEPS):
-        labels = _sweep(graph, placed, total, blocks, seed=sweep)
-        modularity = _modularity(_relabel(_relabel(graph, "node", labels), "other", labels), total)
-        if modularity >= best_modularity + _MIN_GAIN:
-            best, best_modularity = labels, modularity
-        elif sweep > 0:
-            break
-        volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
-        placed = labels.join(volumes, "community").select(placed.columns)
-    return best
-
-
-def _sweep(graph: DataFrame, placed: DataFrame, total: int, blocks: int, seed: int) -> DataFrame:
-    """New labels, given each `node` with its `community` and that community's `volume`."""
+    labels, best, best_modularity, best_sweep = _each_alone(graph), None, None, 0
+    with scratch_scope() as tables:
+        for sweep in count():
+            following = _sweep(graph, labels, total, -(-nodes // _NODES_PER_BLOCK), sweep)
+            modularity, restless = following.selectExpr(
+                "double(sum(cast(share_before AS decimal(20, 15))))", "bool_or(restless)"
+            ).first()
+            if sweep == 0:
+                best_modularity = modularity
+            elif modularity >= best_modularity + _MIN_GAIN:
+                best, best_modularity, best_sweep = labels, modularity, sweep
+            if not restless or sweep - best_sweep == 2:
+                tables[:] = [table for table in tables if table is not best]
+                return best
+            labels = following
+
+
+def _sweep(graph: DataFrame, labels: DataFrame, total: int, blocks: int, sweep: int) -> DataFrame:
+    """New labels, each with the node's share of the modularity that the old ones had."""
+    volumes = labels.groupBy("community").agg(F.sum("strength").alias("volume"))
+    placed = labels.join(volumes, "community").select("node", "community", "volume")
 
     def move_nodes(links: pd.DataFrame) -> pd.DataFrame:
-        return _move_nodes(links, total)
+        return _move_nodes(links, total, downwards=sweep % 2 == 0)
 
-    labels = (
+    schema = "node bigint, strength bigint, community bigint, share_before double, restless boolean"
+    moved = (
         graph.join(placed, "node")
         .join(placed.toDF("other", "other_community", "other_volume"), "other")
-        .groupBy(F.expr(f"pmod(xxhash64(node, {seed}), {blocks})"))
-        .applyInPandas(move_nodes, "node bigint, strength bigint, community bigint")
+        .groupBy(F.expr(f"pmod(xxhash64(node, {sweep}), {blocks})"))
+        .applyInPandas(move_nodes, schema)
     )
-    return materialize(labels, "community-labels")
+    return materialize(moved, "community-labels")
+
 
+def _move_nodes(links: pd.DataFrame, total: int, downwards: bool) -> pd.DataFrame:
+    """Move one block's nodes, one at a time, until none can raise the modularity.
 
-def _move_nodes(links: pd.DataFrame, total: int) -> pd.DataFrame:
-    """Move one block's nodes, one at a time, until none can raise the modularity."""
-    community, volume = {}, {}
-    strength, neighbours = defaultdict(int), defaultdict(list)
+    Two blocks could swap their nodes' places unseen. So a node may join a community that has no
+    node of this block only if its label is lower, or in every other sweep higher. A node is
+    `restless` if it moved or would have liked to.
+    """
+    community, volume, restless = {}, {}, set()
+    strength, share, neighbours = defaultdict(int), defaultdict(int), defaultdict(list)
     for link in links.itertuples():
         community |= {link.node: link.community, link.other: link.other_community}
         volume |= {link.community: link.volume, link.other_community: link.other_volume}
         strength[link.node] += link.weight
+        inside = link.community == link.other_community
+        share[link.node] += link.weight * (inside * total - link.volume)
         if link.other != link.node:
             neighbours[link.node].append((link.other, link.weight))
     nodes = sorted(strength)
-    # Two blocks could swap their nodes' places unseen, so only one of them may make such a move.
     local = {community[node] for node in nodes}
 
     moved = True
@@ -119,13 +122,15 @@ def _move_nodes(links: pd.DataFrame, total: int) -> pd.DataFrame:
             volume[own] -= strength[node]
             pull = defaultdict(int, {own: 0})
             for other, weight in neighbours[node]:
-                if community[other] in local or community[other] <= own:
-                    pull[community[other]] += weight
-            gains = ((w * total - volume[c] * strength[node], c == own, c) for c, w in pull.items())
-            community[node] = max(gains)[2]
+                pull[community[other]] += weight
+            gains = [(w * total - volume[c] * strength[node], c == own, c) for c, w in pull.items()]
+            if max(gains)[2] != own:
+                restless.add(node)
+            community[node] = max(g for g in gains if g[2] in local or (g[2] < own) == downwards)[2]
+            local.add(community[node])
             volume[community[node]] += strength[node]
             moved |= community[node] != own
     return pd.DataFrame(
-        [(node, strength[node], community[node]) for node in nodes],
-        columns=["node", "strength", "community"],
+        [(n, strength[n], community[n], share[n] / total**2, n in restless) for n in nodes],
+        columns=["node", "strength", "community", "share_before", "restless"],
     )

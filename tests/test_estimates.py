@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 
 from cabtrace.plans import queries, sketches, traffic
+from cabtrace.session import MAX_ROWS_PER_KEY
 from cabtrace.sources.tables import read_table
 from tests import brute_force
-from tests.helpers import assert_rows, delivered, rows_of, tracks_of
+from tests.helpers import assert_rows, delivered, rows_of, session_with, tracks_of
 
 pytestmark = pytest.mark.side_by_side
 
@@ -79,7 +80,8 @@ def test_flow_districts_rival_louvain_and_repeat(spark, folders, tables):
     assert {row[:2]: row[2] for row in districts} == strengths
     reached = brute_force.modularity(links, {row[:2]: row[3] for row in districts})
     assert reached >= brute_force.modularity(links, brute_force.louvain(links)) - 0.05
-    reshuffled = read_table(spark, folder, "raw_trips").repartition(3, "start_epoch")
+    tuned = session_with(spark, {MAX_ROWS_PER_KEY: 10, "spark.sql.shuffle.partitions": 3})
+    reshuffled = read_table(tuned, folder, "raw_trips").repartition(3, "start_epoch")
     assert_rows(traffic.flow_districts(reshuffled), districts)
 
 
