@@ -41,6 +41,7 @@ def route_shapes(raw: DataFrame, cells_per_degree: int = 256) -> DataFrame:
         .select(
             "record_no",
             "taxi_id",
+            F.xxhash64("taxi_id", "start_epoch").alias("departure"),
             duration_s().alias("duration_s"),
             straight_m().alias("straight_m"),
             array_sum("steps").alias("route_m"),
@@ -65,7 +66,9 @@ class RouteModel:
 
     @classmethod
     def fit(cls, shapes: DataFrame) -> "RouteModel":
-        counts = _each_move(shapes).groupBy("move", "source").agg(F.count("*").alias("made"))
+        """Count the moves of `route_shapes`. Records of one taxi and start are one trip."""
+        made = F.count_distinct("departure").alias("made")
+        counts = _each_move(shapes).groupBy("move", "source").agg(made)
         moves = materialize(counts, "route-moves")
         return cls(moves.drop("source"), moves.groupBy("source").agg(F.sum("made").alias("left")))
 
@@ -90,12 +93,12 @@ class RouteModel:
         )
 
 
-def score_unusual_routes(raw: DataFrame) -> DataFrame:
+def score_unusual_routes(raw: DataFrame, min_excess: float = 4) -> DataFrame:
     """Every valid trip with a `score`, its `unusual_rank` from 1, and the main `reason`.
 
     Each of `SIGNS` is measured in spreads above the median of all trips. Both come from quartiles,
-    so the outliers sought do not shift the yardstick. The score is the root of the summed squares;
-    above about 4 a trip is clearly odd.
+    so the outliers sought do not shift the yardstick. The score is the root of the summed squares.
+    The reason is the strongest sign if that is over `min_excess` spreads, and otherwise "usual".
     """
     shapes = materialize(route_shapes(raw), "route-shapes")
     trips = RouteModel.fit(shapes).with_surprise(shapes, learnt_from=True)
@@ -110,7 +113,7 @@ def score_unusual_routes(raw: DataFrame) -> DataFrame:
     scored = signs.withColumns(excess).selectExpr(
         "*",
         f"-sqrt({' + '.join(f'{name} * {name}' for name in SIGNS)}) AS negated_score",
-        f"greatest((0D AS excess, 'usual' AS sign), {named}).sign AS reason",
+        f"greatest(({min_excess}D AS excess, 'usual' AS sign), {named}).sign AS reason",
     )
     return number_rows(scored, ["negated_score", "record_no"], "unusual_rank").selectExpr(
         "record_no",

@@ -122,12 +122,29 @@ def test_planted_oddities_rank_first_with_their_reasons(spark):
         1_003: drive(chance, (0, 0), (0, 1_000), (2_000, 1_000)),
     }
     trips = {n: drive(chance, *usual[:: 1 if n % 2 else -1]) for n in range(200)} | odd
-    scored = score_unusual_routes(raw_trips(spark, [record(*trip) for trip in trips.items()]))
+    records = [record(*trip) for trip in trips.items()]
+    resent = [(record_no, *records[-1][1:]) for record_no in (1_004, 1_005)]
+    scored = score_unusual_routes(raw_trips(spark, records + resent))
     ranked = rows_of(scored.sort("unusual_rank").select("record_no", "reason", "unusual_rank"))
-    assert [row[2] for row in ranked] == list(range(1, 205))
-    assert sorted(row[:2] for row in ranked[:4]) == list(
-        zip(odd, ["detour", "standstill", "gps_jump", "rare_route"])
-    )
+    assert [row[2] for row in ranked] == list(range(1, 207))
+    reasons = ["detour", "standstill", "gps_jump", *["rare_route"] * 3]
+    assert sorted(row[:2] for row in ranked[:6]) == list(enumerate(reasons, start=1_000))
+    assert {row[1] for row in ranked[6:]} == {"usual"}
+
+
+def test_a_quiet_street_survives_beside_a_busy_one_and_among_other_records(spark, tmp_path):
+    chance = random.Random(8)
+    quiet = [drive(chance, (0, 70), (900, 70)) for _ in range(5)]
+    busy = [drive(chance, (0, 0), (900, 0)) for _ in range(5_000)]
+    others = [[]] * 60_000 + [drive(chance, (0, 90_000), (300, 90_000))]
+    records = [record(*trip) for trip in enumerate(quiet + busy + others)]
+    folder = write_folder(tmp_path / "tables", raw_trips=records)
+    for _ in range(2):
+        matched = queries.infer_road_network(spark, folder, str(tmp_path))
+    streets = spark.read.parquet(str(tmp_path / "streets")).sort("passes")
+    assert [row.length_m for row in streets.collect()] == pytest.approx([800] * 2, abs=120)
+    of_quiet_trips = matched.where("record_no < 5").select("street_ids")
+    assert rows_of(of_quiet_trips) == [([streets.first().street_id],)] * 5
 
 
 def test_a_planted_street_plan_is_recovered(spark, tmp_path):
@@ -141,11 +158,13 @@ def test_a_planted_street_plan_is_recovered(spark, tmp_path):
     chance = random.Random(7)
     trips = [record(n, drive(chance, *routes[n % 4])) for n in range(160)]
     strays = [record(200, drive(chance, (0, 5_000), (900, 5_000))), record(201, None)]
+    strays.append(record(202, [*drive(chance, (0, 0), (1_200, 0)), at(1_200, 3_600)]))
     folder = write_folder(tmp_path / "tables", raw_trips=trips + strays)
     matched = rows_of(queries.infer_road_network(spark, folder, str(tmp_path)))
 
     sequences = {row[0]: tuple(row[2]) for row in matched}
     assert sequences[200] == sequences[201] == ()
+    assert {row[0]: row[3] for row in matched}[202] == pytest.approx(0.25, abs=0.04)
     usual = [Counter(sequences[n] for n in range(r, 160, 4)).most_common(1)[0] for r in range(4)]
     assert all(trips_alike >= 36 for _, trips_alike in usual)
     (main,), (_, cross), (_, parallel), (_, avenue) = (sequence for sequence, _ in usual)
