@@ -73,12 +73,16 @@ class _Grid:
 
         `settle` gets the compared pairs of one level, and returns those to look into further.
         """
-        size = max(places.count(), max_rows_per_key(places.sparkSession))
+        per_task = max_rows_per_key(places.sparkSession)
+        size = max(places.count(), per_task)
         cubes = self._adjacent_top_cubes(places)
         for level in range(_FINEST_LEVEL + 1):
             pairs = settle(self._compare(cubes, level), level)
-            comparisons = pairs.selectExpr("coalesce(sum(comparisons), 0)").first()[0]
-            if level == _FINEST_LEVEL or comparisons <= _COMPARISONS_PER_PLACE * size:
+            # All comparisons with one cube's places are made by one task.
+            per_cube = pairs.groupBy("b_top", "b_part").agg(F.sum("comparisons").alias("work"))
+            load = f"greatest(sum(work) / {size}, max(work) / {per_task}, 0)"
+            affordable = per_cube.selectExpr(load).first()[0] <= _COMPARISONS_PER_PLACE
+            if affordable or level == _FINEST_LEVEL:
                 break
             finer = materialize(self._cubes(places, level + 1), "finer-cubes")
             cubes = self._contents(pairs, finer, level)

@@ -75,19 +75,26 @@ def hausdorff_m(track: Column | str, example: Sequence[Sequence[float]]) -> Colu
 
     def measure(tracks: pa.Array) -> pa.Array:
         fixes, offsets = _unpack(tracks)
-        vectors = _unit_vectors(fixes) - origin
-        squared = [_furthest_squared(vectors[a:b], model) for a, b in zip(offsets, offsets[1:])]
+        squared = _furthest_squared(_unit_vectors(fixes) - origin, offsets, model)
         return pa.array(2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(np.clip(squared, 0, 4)) / 2))
 
     return F.arrow_udf(measure, "double")(F.flatten(track))
 
 
-def _furthest_squared(track: np.ndarray, model: np.ndarray) -> float:
-    from_track, nearest_to_model = 0.0, np.full(len(model), np.inf)
+def _furthest_squared(fixes: np.ndarray, offsets: np.ndarray, model: np.ndarray) -> np.ndarray:
+    """The squared Hausdorff chord of every track, over parts of all their fixes at a time."""
+    track_of = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    from_track, from_model = np.zeros((2, len(offsets) - 1))
     model_norms, rows = (model * model).sum(axis=1), max(1, _PAIRS_AT_ONCE // len(model))
-    for start in range(0, len(track), rows):
-        part = track[start : start + rows]
+    open_track, open_nearest = -1, None
+    for start in range(0, len(fixes), rows):
+        part = fixes[start : start + rows]
         squared = (part * part).sum(axis=1)[:, None] + model_norms - 2 * part @ model.T
-        from_track = max(from_track, squared.min(axis=1).max())
-        nearest_to_model = np.minimum(nearest_to_model, squared.min(axis=0))
-    return max(from_track, nearest_to_model.max())
+        tracks, firsts = np.unique(track_of[start : start + rows], return_index=True)
+        np.maximum.at(from_track, track_of[start : start + rows], squared.min(axis=1))
+        nearest = np.minimum.reduceat(squared, firsts)
+        if tracks[0] == open_track:
+            nearest[0] = np.minimum(nearest[0], open_nearest)
+        from_model[tracks] = nearest.max(axis=1)
+        open_track, open_nearest = tracks[-1], nearest[-1]
+    return np.maximum(from_track, from_model)
