@@ -10,12 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabtrace.jobs import csv_exports, load, maintain, reports
 from cabtrace.jobs import queries as job_queries
+from cabtrace.jobs.merge import merge_exports
+from cabtrace.jobs.summaries import TripSummaries
 from cabtrace.models import queries as model_queries
 from cabtrace.plans import audit
 from cabtrace.plans import queries as plan_queries
 from cabtrace.schemas import SCHEMAS
 from cabtrace.session import get_session
-from cabtrace.sources.csv import read_csv_lines, read_trips_csv
+from cabtrace.sources.csv import HeaderError, read_csv_lines, read_trips_csv
 from cabtrace.sources.results import FORMAT_OPTIONS, save_result
 from cabtrace.store import Store
 from cabtrace.streaming import alerts, boards, idle, ingest
@@ -52,7 +54,10 @@ def _delivery(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add a delivery to a store, creating the store if need be. Safe to repeat."""
-    batch = load.load_batch(_delivery(spark, args), args.store)
+    if args.parquet:
+        batch = load.load_batch(_delivery(spark, args), args.store)
+    else:
+        batch = load.load_csv(spark, args.source, args.store, args.multi_line)
     outcome = "was loaded before" if batch.repeated else "loaded"
     print(
         f"Batch {batch.batch_id} {outcome}: {batch.trips} trips from id {batch.first_trip_id}, "
@@ -84,21 +89,43 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return audit.table_sizes(csv_exports.rebuild_store(lines, args.store))
 
 
+def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge a folder of CSV exports with differing columns into one typed table."""
+    return merge_exports(spark, args.source, args.out).groupBy("export_name").count()
+
+
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a delivery as CSV without its trips of fewer than three fixes."""
-    kept = maintain.write_clean_csv(_delivery(spark, args), args.out)
-    return kept.selectExpr("count(*) AS kept_records")
+    records, unreadable = maintain.readable_records(_delivery(spark, args), args.out)
+    kept = maintain.write_clean_csv(records, args.out)
+    return kept.selectExpr("count(*) AS kept_records", f"{unreadable} AS unreadable_records")
 
 
 def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save the profile of a delivery."""
-    return reports.profile_delivery(_delivery(spark, args), args.out, args.format)
+    records, unreadable = maintain.readable_records(_delivery(spark, args), args.out)
+    figures = reports.profile_delivery(records, args.out, args.format)
+    return figures.selectExpr("*", f"{unreadable} AS unreadable_records")
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save the fleet report of a store: all twelve analyses, or the chosen ones."""
     names = args.only or reports.FLEET_REPORT
-    return reports.run_fleet_report(spark, args.store, args.out, names, args.format)
+    return reports.run_fleet_report(
+        spark, args.store, args.out, names, args.format, args.zone, args.trip_ids
+    )
+
+
+def _summarise(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Recompute a store's saved trip summaries, or amend them with late fixes and deletions."""
+    summaries = TripSummaries(Store(spark, args.store), args.out)
+    if not summaries.exist() or not (args.late_fixes or args.deletions):
+        summaries.recompute(args.trip_ids)
+    if args.late_fixes:
+        summaries.add_fixes(_parquet(spark, args.late_fixes, "staged_fixes"))
+    if args.deletions:
+        summaries.delete(_parquet(spark, args.deletions, "delete_requests"))
+    return summaries.read().selectExpr("count(*) AS trips", "count_if(changed) AS changed")
 
 
 def _delete(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -148,6 +175,10 @@ def _parser() -> argparse.ArgumentParser:
         "--strict": {"action": "store_true", "help": "write no record if any line is refused"},
         "--format": {"choices": FORMAT_OPTIONS, "default": "parquet"},
         "--only": {"nargs": "+", "choices": reports.ANALYSES, "metavar": "analysis"},
+        "--zone": {"default": "UTC", "help": "time zone of the bands and dates"},
+        "--trip-ids": {"nargs": 2, "type": int, "metavar": ("lowest", "highest")},
+        "--late-fixes": {"help": "Parquet fixes to add"},
+        "--deletions": {"help": "Parquet requests to remove trips and points"},
         "--every": {"help": "keep running, with a batch every '1 minute', say"},
         "--landmarks": {"help": "Parquet list of landmarks, for the job landmark-alerts"},
     }
@@ -157,9 +188,11 @@ def _parser() -> argparse.ArgumentParser:
         (_validate, "source out --strict"),
         (_stage, "source out"),
         (_rebuild, "source store"),
+        (_merge, "source out"),
         (_clean, "source out --parquet --multi-line"),
         (_profile, "source out --parquet --multi-line --format"),
-        (_report, "store out --only --format"),
+        (_report, "store out --only --format --zone --trip-ids"),
+        (_summarise, "store out --trip-ids --late-fixes --deletions"),
         (_delete, "source store out"),
         (_repair, "store out"),
         (_stream, "job source out --every --landmarks"),
@@ -185,7 +218,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("cabtrace").setLevel(logging.INFO)
     try:
         summary = args.run(get_session(), args)
-    except (csv_exports.RefusedLinesError, reports.ReportError) as error:
+    except (HeaderError, csv_exports.RefusedLinesError, reports.ReportError) as error:
         print(error, file=sys.stderr)
         return 1
     if summary is not None:

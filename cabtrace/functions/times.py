@@ -15,6 +15,7 @@ FIX_INTERVAL_S = 15
 HOUR_S = 3_600
 DAY_S = 86_400
 BAND_HOURS = 6
+TOWN_ZONE = "Europe/Lisbon"
 
 # The fixed public holidays and the two eves, as month-day.
 HOLIDAYS = (
@@ -61,7 +62,19 @@ def epoch_seconds(time: Value) -> Column:
 
 def wall_clock(epoch: Value, zone: str) -> Column:
     """Seconds since 1970 as the time that clocks in `zone` show, summer time included."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_time(epoch))
+    return in_zone(utc_time(epoch), zone)
+
+
+def in_zone(time: Value, zone: str) -> Column:
+    """A time in UTC as the time that clocks in `zone` show."""
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), column(time))
+
+
+def crosses_midnight(start: Value, seconds: Value, zone: str) -> Column:
+    """Whether so many elapsed seconds from a time in UTC lead to another date in `zone`."""
+    end = plus_seconds(start, seconds)
+    first, last = (in_zone(time, zone).cast("date") for time in (start, end))
+    return first != last
 
 
 def time_bucket(epoch: Value, width_s: int) -> Column:
@@ -85,14 +98,19 @@ def time_band(time: Value) -> Column:
     return (F.hour(column(time)) / BAND_HOURS).cast("int")
 
 
+def band_counts(time: Value) -> dict[str, Column]:
+    """The aggregates that count a group's rows in each band, by its name from 00_06 to 18_24."""
+    return {
+        f"{hour:02}_{hour + BAND_HOURS:02}": F.count_if(time_band(time) == hour // BAND_HOURS)
+        for hour in range(0, 24, BAND_HOURS)
+    }
+
+
 def band_percentages(time: Value) -> list[Column]:
     """The aggregates pct_00_06 to pct_18_24: the percentage of a group's rows in each band."""
-    band, rows = time_band(time), F.count("*")
     return [
-        rounded_ratio(F.count_if(band == hour // BAND_HOURS) * 100, rows).alias(
-            f"pct_{hour:02}_{hour + BAND_HOURS:02}"
-        )
-        for hour in range(0, 24, BAND_HOURS)
+        rounded_ratio(count * 100, F.count("*")).alias(f"pct_{band}")
+        for band, count in band_counts(time).items()
     ]
 
 

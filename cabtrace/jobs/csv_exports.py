@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from cabtrace.functions import polyline
 from cabtrace.functions.fields import first_character, first_problem, to_flag, to_integer
 from cabtrace.functions.geo import COORDINATE_DECIMALS, as_decimal
+from cabtrace.jobs.maintain import forget_batches
 from cabtrace.jobs.normalize import batch_fixes, build_paths, build_points, trip_tables
 from cabtrace.operators.ordered import number_rows
-from cabtrace.schemas import COORDINATE, RECORD_FIELDS, SCHEMAS
+from cabtrace.schemas import COORDINATE, RECORD_FIELDS
 from cabtrace.sources.csv import INTEGER_FIELDS, split_lines
 from cabtrace.sources.results import save_result
 from cabtrace.sources.scratch import materialize
-from cabtrace.sources.tables import read_table, side_by_side, small_table, write_table, write_tables
+from cabtrace.sources.tables import read_table, side_by_side, write_table, write_tables
 from cabtrace.store import Store
 
 _REFUSED_COLUMNS = ["line_no", "file_name", "line_text", "problem"]
@@ -124,13 +125,12 @@ def rebuild_store(lines: DataFrame, folder: str, decimals: int = COORDINATE_DECI
         paths = build_paths(fixes, read_table(spark, folder, "gps_points"))
         write_table(paths, folder, "trip_paths", "overwrite")
 
-    # The batches of the old store are gone, so they must not count as loaded any more.
-    tables = {**trip_tables(batch), "load_log": small_table(spark, [], SCHEMAS["load_log"])}
+    forget_batches(spark, folder)
     side_by_side(
         spark,
         [
             replace_tracks,
-            partial(write_tables, tables, folder, "overwrite"),
+            partial(write_tables, trip_tables(batch), folder, "overwrite"),
             partial(save_result, not_trips, f"{folder}/quarantine", "not_trips"),
         ],
     )
@@ -140,7 +140,8 @@ def rebuild_store(lines: DataFrame, folder: str, decimals: int = COORDINATE_DECI
 def point_usage(store: Store, decimals: int = COORDINATE_DECIMALS) -> DataFrame:
     """Every fix with its coordinate as a decimal and the number of path rows at its point."""
     uses = store.paths.groupBy("point_id").agg(F.count("*").alias("point_uses"))
-    return store.fixes_at(store.points.join(uses, "point_id")).select(
+    fixes = store.attach_points(store.paths, store.points.join(uses, "point_id"))
+    return fixes.join(store.trips, "trip_id").select(
         "trip_id",
         "idx",
         "original_trip_id",

@@ -4,6 +4,9 @@ Five Parquet tables cannot be written in one transaction, so a load is made safe
 A batch is known by a fingerprint of its records. Its range of trip ids goes into the table
 `load_log` before any row is written, and a second entry marks it complete. After a stop, run the
 same load again: it finds its ids and adds only the rows that are absent. One writer at a time.
+
+Records are checked and parsed on their way into one staging table, and only their keys are sorted
+to number them. The log also knows the ids in use, so a load reads nothing of the stored paths.
 """
 
 import logging
@@ -15,18 +18,21 @@ from pyspark.sql import functions as F
 
 from cabtrace.functions import polyline
 from cabtrace.jobs.normalize import (
-    absent_points,
-    assign_trip_ids,
     batch_fixes,
-    build_paths,
+    build_points,
+    by_trip,
+    number_accepted,
+    refusal_reason,
     trip_tables,
+    with_point_ids,
 )
 from cabtrace.operators.relational import absent_rows, union_all
-from cabtrace.schemas import RECORD_FIELDS, SCHEMAS, STORE_KEYS
-from cabtrace.sources.csv import read_trips_csv
+from cabtrace.operators.skew import hot_keys_by_count, sized_join
+from cabtrace.schemas import COORDINATE, RECORD_FIELDS, SCHEMAS, STORE_KEYS
+from cabtrace.sources.csv import number_in_file_order, scan_delivery
 from cabtrace.sources.files import make_folder
 from cabtrace.sources.results import save_result
-from cabtrace.sources.scratch import materialize
+from cabtrace.sources.scratch import materialize, scratch_scope
 from cabtrace.sources.tables import read_table, side_by_side, small_table, table_path, write_table
 from cabtrace.store import Store
 
@@ -55,7 +61,9 @@ def load_csv(
     spark: SparkSession, source: str, folder: str, multi_line: bool = False
 ) -> LoadedBatch:
     """Load the CSV files at `source` as one batch into the store in `folder`."""
-    return load_batch(read_trips_csv(spark, source, multi_line), folder)
+    with scratch_scope():
+        records = scan_delivery(spark, source, multi_line)
+        return _load_staged(number_in_file_order(_checked(records), "record_no"), folder)
 
 
 def load_batch(records: DataFrame, folder: str) -> LoadedBatch:
@@ -64,60 +72,95 @@ def load_batch(records: DataFrame, folder: str) -> LoadedBatch:
     Trip ids continue above the highest in any table, and stored points are reused. Refused records
     go to `<folder>/quarantine/<batch id>` with their reason. Stored rows never change.
     """
-    store = create_store(records.sparkSession, folder)
-    batch_id = _fingerprint(records)
-    entries = store.table("load_log").where(F.col("batch_id") == batch_id).collect()
-    if any(entry.complete for entry in entries):
-        return LoadedBatch(*entries[0][:-1], repeated=True)
+    with scratch_scope():
+        placed = records.withColumn("place", F.monotonically_increasing_id())
+        return _load_staged(materialize(_checked(placed), "staged-batch"), folder)
+
+
+def _checked(records: DataFrame) -> DataFrame:
+    """Add each record's hash and `refusal`. Accepted ones trade their polyline for its `track`."""
+    # CSV cannot tell empty text from null, so neither does the hash.
+    fields = [F.coalesce(F.col(name).cast("string"), F.lit("")) for name in RECORD_FIELDS]
+    accepted = F.isnull("refusal")
+    return records.withColumns(
+        {"record_hash": F.xxhash64(*fields), "refusal": refusal_reason(records)}
+    ).withColumns(
+        {
+            "track": F.when(accepted, polyline.parse()),
+            "polyline": F.when(~accepted, F.col("polyline")),
+        }
+    )
+
+
+def _load_staged(staged: DataFrame, folder: str) -> LoadedBatch:
+    """Load stored, `_checked` records that each have a unique `place`."""
+    store = create_store(staged.sparkSession, folder)
+    numbered = number_accepted(staged.drop("track", "polyline", "unreadable_line"), first_trip_id=0)
+    numbered = materialize(numbered, "numbered-batch")
+    batch_id, trips, refused = _identify(numbered)
 
-    first_trip_id = entries[0].first_trip_id if entries else _next_trip_id(store)
-    staged = _stage(records, first_trip_id)
-    trips, refused = staged.selectExpr("count(trip_id)", "count(refusal)").first()
+    entries = store.load_log().where(F.col("batch_id") == batch_id).collect()
+    if any(entry.complete for entry in entries):
+        return LoadedBatch(batch_id, entries[0].first_trip_id, trips, refused, repeated=True)
+    last_trip, last_point = _highest_ids(store)
+    first_trip_id = entries[0].first_trip_id if entries else last_trip + 1
     batch = LoadedBatch(batch_id, first_trip_id, trips, refused)
+
     log.info("%s %s", "Resuming" if entries else "Loading", batch)
     if not entries:
-        _record(store, batch, complete=False)
-    _write_batch(staged, store, batch, resuming=bool(entries))
-    _record(store, batch, complete=True)
+        _record(store, batch, last_point, complete=False)
+    _write_batch(staged, numbered, store, batch, last_point, resuming=bool(entries))
+    _record(store, batch, last_point, complete=True)
     return batch
 
 
-def _fingerprint(records: DataFrame) -> str:
-    """A name for the batch that depends on its records, but not on their files or partitions."""
-    # The hash passes over nulls, so it is also told where they are.
-    record_hash = F.xxhash64("record_no", *RECORD_FIELDS, *map(F.isnull, RECORD_FIELDS))
-    summary = F.concat_ws(":", F.count("*"), F.sum(record_hash.cast("decimal(28,0)")))
-    return records.agg(F.substring(F.sha2(summary, 256), 1, 32)).first()[0]
+def _identify(numbered: DataFrame) -> tuple[str, int, int]:
+    """The batch's name, trips and refused records.
 
+    The name depends on the records and their order, but not on their format, files or record_no.
+    """
+    hashes = F.sum(F.xxhash64("record_hash", "trip_id").cast("decimal(38,0)"))
+    name = F.substring(F.sha2(F.concat_ws(":", F.count("*"), hashes), 256), 1, 32)
+    return tuple(numbered.agg(name, F.count("trip_id"), F.count("refusal")).first())
 
-def _next_trip_id(store: Store) -> int:
-    """One above every id that a table uses or an unfinished batch has reserved."""
-    used = [rows.select("trip_id") for rows in store.tables().values() if "trip_id" in rows.columns]
-    reserved = store.table("load_log").selectExpr("first_trip_id + trips - 1 AS trip_id")
-    return union_all([*used, reserved]).selectExpr("coalesce(max(trip_id), 0) + 1").first()[0]
 
+def _highest_ids(store: Store) -> tuple[int, int]:
+    """The highest trip id and point id that any row uses or a batch has reserved, or 0.
 
-def _stage(records: DataFrame, first_trip_id: int) -> DataFrame:
-    """The batch, checked, numbered and parsed once for all tables. Only refused text is kept."""
-    accepted = F.isnull("refusal")
-    parsed = assign_trip_ids(records, first_trip_id).withColumns(
-        {
-            "track": F.when(accepted, polyline.parse()),
-            "polyline": F.when(~accepted, F.col("polyline")),
-        }
+    A row that names a lost trip or point must not come to name a new one. Loads leave no such rows,
+    so the tables that might have them are searched only until the log has an entry.
+    """
+    logged = store.load_log().selectExpr(
+        "first_trip_id + trips - 1 AS trip_id", "points_above AS point_id"
     )
-    return materialize(parsed, "staged-batch")
+    searched = STORE_KEYS if logged.dropna().isEmpty() else ["trips", "gps_points"]
+    keys = ["trip_id", "point_id"]
+    used = union_all(
+        rows.select([key if key in rows.columns else F.lit(None).alias(key) for key in keys])
+        for rows in [logged, *map(store.table, searched)]
+    )
+    return tuple(used.agg(*(F.zeroifnull(F.max(key)) for key in keys)).first())
 
 
-def _record(store: Store, batch: LoadedBatch, complete: bool) -> None:
-    entry = (batch.batch_id, batch.first_trip_id, batch.trips, batch.refused, complete)
+def _record(store: Store, batch: LoadedBatch, points_above: int, complete: bool) -> None:
+    counts = (batch.trips, batch.refused)
+    entry = (batch.batch_id, batch.first_trip_id, *counts, points_above, complete)
     rows = small_table(store.spark, [entry], SCHEMAS["load_log"])
     write_table(rows, store.folder, "load_log", "append")
 
 
-def _write_batch(staged: DataFrame, store: Store, batch: LoadedBatch, resuming: bool) -> None:
-    accepted = staged.where("refusal IS NULL")
-    in_batch = F.col("trip_id").between(batch.first_trip_id, batch.first_trip_id + batch.trips - 1)
+def _write_batch(
+    staged: DataFrame,
+    numbered: DataFrame,
+    store: Store,
+    batch: LoadedBatch,
+    last_point: int,
+    resuming: bool,
+) -> None:
+    trip_id = F.col("trip_id")
+    shifted = numbered.withColumn("trip_id", trip_id + batch.first_trip_id)
+    accepted = shifted.where("refusal IS NULL")
+    in_batch = trip_id.between(batch.first_trip_id, batch.first_trip_id + batch.trips - 1)
 
     def append(name: str, rows: DataFrame) -> None:
         if resuming:
@@ -125,23 +168,33 @@ def _write_batch(staged: DataFrame, store: Store, batch: LoadedBatch, resuming:
         write_table(rows, store.folder, name, "append")
 
     def append_tracks() -> None:
-        fixes = batch_fixes(accepted)
-        append("trip_paths", build_paths(fixes, _add_points(fixes, store)))
+        fixes = _at_stored_points(batch_fixes(staged, key="place"), store, last_point)
+        append("trip_paths", by_trip(fixes.join(accepted.select("place", "trip_id"), "place")))
 
     def quarantine() -> None:
-        refused = staged.where("refusal IS NOT NULL").drop("trip_id", "track")
+        refused = staged.where("refusal IS NOT NULL").drop("place", "record_hash", "track")
         save_result(refused, f"{store.folder}/quarantine", batch.batch_id)
 
     small_tables = [partial(append, name, rows) for name, rows in trip_tables(accepted).items()]
     side_by_side(store.spark, [append_tracks, *small_tables, quarantine])
 
 
-def _add_points(fixes: DataFrame, store: Store) -> DataFrame:
-    """Store the absent coordinates of `fixes`, and return the point table as it then is."""
-    write_table(absent_points(fixes, store), store.folder, "gps_points", "append")
-    return read_table(store.spark, store.folder, "gps_points")
+def _at_stored_points(fixes: DataFrame, store: Store, last_point: int) -> DataFrame:
+    """Store the absent coordinates of `fixes`, and give each fix its point_id.
+
+    The stored points are filtered once, so the fixes join a dictionary of the batch's own size.
+    """
+    uses = materialize(fixes.groupBy(COORDINATE).count(), "batch-coordinates")
+    absent, known = uses.select(COORDINATE), []
+    if store.points.inputFiles():
+        shared = materialize(sized_join(store.points, absent, COORDINATE, "left_semi"), "shared")
+        absent, known = absent.join(shared, COORDINATE, "left_anti"), [shared]
+    write_table(build_points(absent, last_point), store.folder, "gps_points", "append")
+    added = read_table(store.spark, store.folder, "gps_points").where(f"point_id > {last_point}")
+    return with_point_ids(fixes, union_all([added, *known]), hot_keys_by_count(uses, COORDINATE))
 
 
+@scratch_scope()
 def merge_staged_fixes(staged: DataFrame, folder: str) -> None:
     """Finish a load from its staged fixes (trip_id, idx, latitude, longitude).
 
@@ -159,8 +212,9 @@ def merge_staged_fixes(staged: DataFrame, folder: str) -> None:
 
     def merge() -> None:
         known = fixes.where("known")
-        absent = known.join(store.paths_around(known), key, "left_anti")
-        write_table(build_paths(absent, _add_points(known, store)), folder, "trip_paths", "append")
+        at_points = _at_stored_points(known, store, last_point=_highest_ids(store)[1])
+        absent = at_points.join(store.paths_around(known), key, "left_anti")
+        write_table(by_trip(absent), folder, "trip_paths", "append")
 
     side_by_side(store.spark, [merge, quarantine])
 

@@ -1,24 +1,47 @@
 """Copies of the store and of deliveries: whole, without deleted rows, nested, or cleaned."""
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrace.functions.fields import call_type
 from cabtrace.functions.times import month_label
 from cabtrace.jobs.normalize import by_trip
 from cabtrace.operators.tracks import MIN_VALID_FIXES, valid_trips
-from cabtrace.schemas import STORE_KEYS
+from cabtrace.schemas import SCHEMAS, STORE_KEYS
 from cabtrace.sources.csv import write_trips_csv
-from cabtrace.sources.results import save_result
-from cabtrace.sources.tables import write_table, write_tables
+from cabtrace.sources.results import require_apart, save_result
+from cabtrace.sources.tables import small_table, table_path, write_table, write_tables
 from cabtrace.store import Store
 
+log = logging.getLogger(__name__)
+
+
+def forget_batches(spark: SparkSession, folder: str) -> None:
+    """Empty the load log of a store whose tables are about to be replaced."""
+    write_table(small_table(spark, [], SCHEMAS["load_log"]), folder, "load_log", "overwrite")
+
+
+@contextmanager
+def _replacing(folder: str, source: Store) -> Iterator[None]:
+    """Give `folder` the log of `source` once its tables are written, and an empty one until then.
+
+    Wherever the job stops, no log claims a batch that the tables lack.
+    """
+    require_apart(source.trips, table_path(folder, "trips"))
+    forget_batches(source.spark, folder)
+    yield
+    if (entries := source.load_log()).inputFiles():
+        write_table(entries, folder, "load_log", "overwrite")
+
 
 def copy_store(store: Store, folder: str, names: Iterable[str] = STORE_KEYS) -> Store:
     """Write the store's tables, by default all five, to another folder."""
-    write_tables({name: store.table(name) for name in names} | store.logs(), folder, "overwrite")
+    with _replacing(folder, store):
+        write_tables({name: store.table(name) for name in names}, folder, "overwrite")
     return Store(store.spark, folder)
 
 
@@ -37,7 +60,8 @@ def delete_cascade(store: Store, requests: DataFrame, folder: str) -> Store:
     }
     remaining["trip_paths"] = store.attach_points(remaining["trip_paths"], points, "left_anti")
     remaining["gps_points"] = store.points.join(points, "point_id", "left_anti")
-    write_tables(remaining | store.logs(), folder, "overwrite")
+    with _replacing(folder, store):
+        write_tables(remaining, folder, "overwrite")
     return Store(store.spark, folder)
 
 
@@ -52,11 +76,11 @@ def repair_store(store: Store, folder: str) -> Store:
         for name in ("trip_paths", "origin_calls", "origin_stands")
     }
     tables["trip_paths"] = by_trip(store.attach_points(tables["trip_paths"], how="left_semi"))
-    write_tables({"trips": store.trips, **tables, **store.logs()}, folder, "overwrite")
-
     repaired = Store(store.spark, folder)
-    used_points = store.points.join(repaired.paths.select("point_id").distinct(), "point_id")
-    write_table(used_points, folder, "gps_points", "overwrite")
+    with _replacing(folder, store):
+        write_tables({"trips": store.trips, **tables}, folder, "overwrite")
+        used_points = store.points.join(repaired.paths.select("point_id").distinct(), "point_id")
+        write_table(used_points, folder, "gps_points", "overwrite")
     return repaired
 
 
@@ -92,3 +116,17 @@ def export_nested_trips(store: Store, out_dir: str) -> DataFrame:
 def write_clean_csv(raw: DataFrame, out_dir: str, min_fixes: int = MIN_VALID_FIXES) -> DataFrame:
     """Save the records with at least `min_fixes` fixes as CSV files in `<out_dir>/clean_trips`."""
     return write_trips_csv(valid_trips(raw, min_fixes), out_dir, "clean_trips")
+
+
+def readable_records(records: DataFrame, out_dir: str) -> tuple[DataFrame, int]:
+    """Save the records with an `unreadable_line` as `<out_dir>/quarantine`.
+
+    Returns the others and the number set aside. Records that did not come from CSV are all
+    readable.
+    """
+    if "unreadable_line" not in records.columns:
+        return records, 0
+    unreadable = records.select("record_no", "unreadable_line").dropna()
+    if count := save_result(unreadable, out_dir, "quarantine").count():
+        log.warning("%d records are unreadable; see %s/quarantine", count, out_dir)
+    return records.where("unreadable_line IS NULL").drop("unreadable_line"), count

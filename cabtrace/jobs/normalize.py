@@ -7,12 +7,10 @@ from cabtrace.functions import polyline
 from cabtrace.functions.fields import first_problem
 from cabtrace.functions.times import utc_time
 from cabtrace.operators.ordered import running_total
-from cabtrace.operators.relational import absent_rows, union_all
 from cabtrace.operators.skew import lookup_join
 from cabtrace.operators.tracks import track_fixes
 from cabtrace.schemas import COORDINATE
 from cabtrace.session import shuffle_partitions
-from cabtrace.store import Store
 
 # Path rows are written in runs of this many consecutive trips.
 _TRIPS_PER_RUN = 1024
@@ -40,7 +38,11 @@ def assign_trip_ids(records: DataFrame, first_trip_id: int = 1) -> DataFrame:
 
     Records that share an original trip id stay separate trips.
     """
-    checked = records.withColumn("refusal", refusal_reason(records))
+    return number_accepted(records.withColumn("refusal", refusal_reason(records)), first_trip_id)
+
+
+def number_accepted(checked: DataFrame, first_trip_id: int) -> DataFrame:
+    """Add a trip_id, consecutive in record_no order, to the rows that have no `refusal`."""
     counted = running_total(checked, ["record_no"], F.expr("int(refusal IS NULL)"), "trip_id")
     trip_id = F.when(F.isnull("refusal"), F.col("trip_id") + (first_trip_id - 1))
     return counted.withColumn("trip_id", trip_id)
@@ -65,10 +67,10 @@ def trip_tables(batch: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def batch_fixes(batch: DataFrame) -> DataFrame:
-    """trip_id, idx, longitude and latitude for records that have a trip_id and a track."""
+def batch_fixes(batch: DataFrame, key: str = "trip_id") -> DataFrame:
+    """`key`, idx, longitude and latitude for each fix in the records' `track`."""
     # Spark takes the fixes to be no larger than their compressed tracks, and might broadcast them.
-    return track_fixes(batch, ["trip_id"]).hint("merge")
+    return track_fixes(batch, [key]).hint("merge")
 
 
 def build_points(coordinates: DataFrame, after_id: int = 0) -> DataFrame:
@@ -85,20 +87,15 @@ def build_points(coordinates: DataFrame, after_id: int = 0) -> DataFrame:
     return in_lanes.select(point_id.alias("point_id"), *COORDINATE)
 
 
-def absent_points(fixes: DataFrame, store: Store) -> DataFrame:
-    """New points for the coordinates that the store lacks.
-
-    Their ids lie above those in trip_paths too: a path row whose point is gone must not come to
-    name a new one.
-    """
-    used = union_all(table.select("point_id") for table in (store.points, store.paths))
-    highest = used.agg(F.max("point_id")).first()[0] or 0
-    return build_points(absent_rows(fixes.select(COORDINATE), store.points, COORDINATE), highest)
+def with_point_ids(fixes: DataFrame, points: DataFrame, hot: list[int] | None = None) -> DataFrame:
+    """Replace the coordinate of each fix with the point_id that it has in `points`."""
+    spread_by = fixes.drop(*COORDINATE).columns
+    return lookup_join(fixes, points, COORDINATE, spread_by, hot=hot).drop(*COORDINATE)
 
 
 def build_paths(fixes: DataFrame, points: DataFrame) -> DataFrame:
     """Path rows for fixes (trip_id, idx, longitude, latitude) whose coordinates are in `points`."""
-    return by_trip(lookup_join(fixes, points, COORDINATE, spread_by=["trip_id", "idx"]))
+    return by_trip(with_point_ids(fixes, points))
 
 
 def by_trip(paths: DataFrame) -> DataFrame:

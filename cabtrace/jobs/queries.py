@@ -4,26 +4,37 @@ None of them changes `data_dir`. Each writes to `out_dir`, by default a new fold
 cluster's checkpoint folder, and returns what it reads back from there.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cabtrace.functions.times import TOWN_ZONE
 from cabtrace.jobs import csv_exports, load, maintain, normalize, reports
+from cabtrace.jobs.summaries import TripSummaries
 from cabtrace.plans import audit
 from cabtrace.sources import csv
+from cabtrace.sources.files import discard
 from cabtrace.sources.scratch import scratch_folder
 from cabtrace.sources.tables import read_for_parsing, read_table
 from cabtrace.store import Store
 
 
-def _as_csv_delivery(spark: SparkSession, data_dir: str) -> str:
-    """Export `raw_trips` in the format and order that deliveries have, and return the folder."""
+@contextmanager
+def _as_csv_delivery(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, bool]]:
+    """`raw_trips`, for a while, as a folder of CSV files; and whether those are multi-line."""
     folder = scratch_folder(spark, "csv")
-    csv.write_trips_csv(read_table(spark, data_dir, "raw_trips").sort("record_no"), folder, "trips")
-    return f"{folder}/trips"
+    try:
+        in_order = read_table(spark, data_dir, "raw_trips").sort("record_no")
+        yield f"{folder}/trips", csv.export_trips_csv(in_order, folder, "trips")
+    finally:
+        discard(spark, folder)
 
 
 def read_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery as the loader sees it in CSV files: typed, and numbered in file order."""
-    return csv.read_trips_csv(spark, _as_csv_delivery(spark, data_dir), multi_line=True)
+    with _as_csv_delivery(spark, data_dir) as (source, multi_line):
+        return csv.read_trips_csv(spark, source, multi_line)
 
 
 def assign_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +46,8 @@ def assign_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_trip_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the delivery, as CSV files, into a new store, and list the loaded trips."""
     folder = out_dir or scratch_folder(spark, "store")
-    load.load_csv(spark, _as_csv_delivery(spark, data_dir), folder, multi_line=True)
+    with _as_csv_delivery(spark, data_dir) as (source, multi_line):
+        load.load_csv(spark, source, folder, multi_line)
     return load.loaded_trips(Store(spark, folder))
 
 
@@ -137,6 +149,25 @@ def run_fleet_report(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return reports.run_fleet_report(spark, data_dir, out_dir or scratch_folder(spark, "report"))
 
 
+def daily_fleet_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, zone: str = TOWN_ZONE
+) -> DataFrame:
+    """The fleet's work per calendar day and call type, on the town's own clock."""
+    folder = out_dir or scratch_folder(spark, "report")
+    return reports.save_analysis("daily_fleet_report", Store(spark, data_dir), folder, zone=zone)
+
+
+def refresh_trip_summaries(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Summarise every trip, then bring the summaries up to date with late fixes and deletions."""
+    summaries = TripSummaries(Store(spark, data_dir), out_dir or scratch_folder(spark, "summaries"))
+    summaries.start_over()
+    summaries.add_fixes(read_table(spark, data_dir, "staged_fixes"))
+    summaries.delete(read_table(spark, data_dir, "delete_requests"))
+    return summaries.read()
+
+
 def _saved(name: str, spark: SparkSession, data_dir: str, out_dir: str | None) -> DataFrame:
     folder = out_dir or scratch_folder(spark, "report")
     return reports.save_analysis(name, Store(spark, data_dir), folder)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabtrace.operators.relational import sort_result, union_all
 from cabtrace.plans import encounters, fleet, places, profile, schedule
 from cabtrace.sources.results import save_result
+from cabtrace.sources.scratch import scratch_scope
 from cabtrace.sources.tables import side_by_side
 from cabtrace.store import Store
 
@@ -17,8 +18,9 @@ log = logging.getLogger(__name__)
 
 
 class Analysis(NamedTuple):
-    compute: Callable[[Store], DataFrame]
+    compute: Callable[..., DataFrame]
     order: Sequence[str] = ()
+    reads_the_clock: bool = False
 
 
 FLEET_REPORT = {
@@ -26,18 +28,26 @@ FLEET_REPORT = {
     "avg_trips_per_taxi": Analysis(fleet.avg_trips_per_taxi),
     "top_taxis": Analysis(fleet.top_taxis, fleet.MOST_TRIPS_FIRST),
     "top_call_type": Analysis(fleet.top_call_type),
-    "call_type_profile": Analysis(fleet.call_type_profile, ["call_type"]),
+    "call_type_profile": Analysis(fleet.call_type_profile, ["call_type"], reads_the_clock=True),
     "taxi_totals": Analysis(fleet.taxi_totals, ["-total_hours", "taxi_id"]),
     "trips_near_landmark": Analysis(places.trips_near_landmark, ["original_trip_id"]),
     "invalid_trip_count": Analysis(fleet.invalid_trip_count),
     "close_pairs_by_start": Analysis(encounters.close_pairs_by_start),
-    "midnight_crossers": Analysis(schedule.midnight_crossers, ["original_trip_id"]),
+    "midnight_crossers": Analysis(
+        schedule.midnight_crossers, ["original_trip_id"], reads_the_clock=True
+    ),
     "circular_trips": Analysis(places.circular_trips, ["original_trip_id"]),
     "top_idle_taxis": Analysis(schedule.top_idle_taxis, schedule.MOST_IDLE_FIRST),
 }
 
-# The exact search for encounters reads every fix, so the report runs it only when it is named.
-ANALYSES = {**FLEET_REPORT, "taxi_encounters": Analysis(encounters.taxi_encounters)}
+# The report runs these further analyses only when they are named.
+ANALYSES = {
+    **FLEET_REPORT,
+    "taxi_encounters": Analysis(encounters.taxi_encounters),
+    "daily_fleet_report": Analysis(
+        fleet.daily_fleet_report, ["local_date", "call_type"], reads_the_clock=True
+    ),
+}
 
 
 class ReportError(RuntimeError):
@@ -48,26 +58,34 @@ class ReportError(RuntimeError):
         self.failures = dict(failures)
 
 
-def save_analysis(name: str, store: Store, out_dir: str, file_format: str = "parquet") -> DataFrame:
+def save_analysis(
+    name: str, store: Store, out_dir: str, file_format: str = "parquet", zone: str = "UTC"
+) -> DataFrame:
     """Run one of `ANALYSES`, save it in its order as `<out_dir>/<name>`, and read it back."""
-    compute, order = ANALYSES[name]
-    saved = save_result(sort_result(compute(store), order), out_dir, name, file_format)
-    return sort_result(saved, order)
+    compute, order, reads_the_clock = ANALYSES[name]
+    result = compute(store, zone=zone) if reads_the_clock else compute(store)
+    return sort_result(save_result(sort_result(result, order), out_dir, name, file_format), order)
 
 
+@scratch_scope()
 def run_fleet_report(
     spark: SparkSession,
     store_dir: str,
     out_dir: str,
     names: Iterable[str] = FLEET_REPORT,
     file_format: str = "parquet",
+    zone: str = "UTC",
+    trip_ids: tuple[int, int] | None = None,
 ) -> DataFrame:
-    """Save the named analyses of a store; return each `analysis` with its saved `result_rows`."""
+    """Save the named analyses of a store; return each `analysis` with its saved `result_rows`.
+
+    Time bands and midnight are those of `zone`. `trip_ids` limits the report to a closed range.
+    """
     names = list(names)
     if unknown := [name for name in names if name not in ANALYSES]:
         raise ValueError(f"Unknown analyses {unknown}; choose from {list(ANALYSES)}.")
-    store = Store(spark, store_dir, share_views=len(names) > 1)
-    saves = {name: partial(save_analysis, name, store, out_dir, file_format) for name in names}
+    store = Store(spark, store_dir, share_views=len(names) > 1, trip_ids=trip_ids)
+    saves = {n: partial(save_analysis, n, store, out_dir, file_format, zone) for n in names}
     return union_all(
         saved.selectExpr(f"'{name}' AS analysis", "count(*) AS result_rows")
         for name, saved in _save_all(spark, saves).items()

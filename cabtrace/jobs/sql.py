@@ -3,10 +3,12 @@
 from cabtrace.functions.sql import (
     BAND_PERCENTAGES,
     DELIVERY,
+    END_TO_END_M,
     FROM_CENTRE_M,
     STORE,
     fixes_within,
     hundredths,
+    metres,
     on_holiday,
     well_formed,
 )
@@ -281,3 +283,47 @@ rounded AS (
           FROM numbered)
 )
 SELECT *, count(*) OVER (PARTITION BY longitude, latitude) AS point_uses FROM rounded"""
+
+_IN_TOWN = "timezone('Europe/Lisbon', timezone('UTC', {}))"
+
+DAILY_FLEET_REPORT = f"""
+WITH {STORE},
+local AS (
+    SELECT *, 15 * greatest(n_fixes - 1, 0) AS seconds, {_IN_TOWN.format("start_time")} AS began,
+           {_IN_TOWN.format("start_time + to_seconds(seconds)")} AS ended
+    FROM typed_trips JOIN ends USING (trip_id)
+)
+SELECT began::DATE AS local_date,
+       CASE call_type WHEN 'A' THEN 'Call' WHEN 'B' THEN 'Stand' ELSE 'Street' END AS call_type,
+       count(*) AS trips, count(DISTINCT taxi_id) AS taxis,
+       count(*) FILTER (hour(began) // 6 = 0) AS starts_00_06,
+       count(*) FILTER (hour(began) // 6 = 1) AS starts_06_12,
+       count(*) FILTER (hour(began) // 6 = 2) AS starts_12_18,
+       count(*) FILTER (hour(began) // 6 = 3) AS starts_18_24,
+       sum(seconds)::BIGINT AS trip_s,
+       count(*) FILTER (began::DATE != ended::DATE) AS midnight_crossers,
+       coalesce(sum({END_TO_END_M}), 0) / 1000 AS total_km
+FROM local GROUP BY 1, 2"""
+
+AMENDED_TRIP_SUMMARIES = f"""
+WITH before AS (
+    SELECT trip_id, idx, latitude, longitude FROM trip_paths JOIN gps_points USING (point_id)
+), after AS (
+    FROM (FROM before UNION (FROM staged_fixes ANTI JOIN trip_paths USING (trip_id, idx)))
+    ANTI JOIN (FROM gps_points SEMI JOIN delete_requests USING (point_id))
+    USING (latitude, longitude)
+), differences AS (
+    (FROM before EXCEPT FROM after) UNION (FROM after EXCEPT FROM before)
+), stepped AS (
+    SELECT *, lag(longitude) OVER w AS from_lon, lag(latitude) OVER w AS from_lat
+    FROM after WINDOW w AS (PARTITION BY trip_id ORDER BY idx)
+), figures AS (
+    SELECT trip_id, count(*) AS n, 15 * (max(idx)::BIGINT - min(idx)) AS duration_s,
+           min_by(longitude, idx) AS start_lon, min_by(latitude, idx) AS start_lat,
+           max_by(longitude, idx) AS end_lon, max_by(latitude, idx) AS end_lat,
+           coalesce(sum({metres("from_lon", "from_lat", "longitude", "latitude")}), 0) AS route_m
+    FROM stepped GROUP BY trip_id
+)
+SELECT trip_id, taxi_id, coalesce(n, 0) AS n_fixes, duration_s, {END_TO_END_M} AS distance_m,
+       route_m, trip_id IN (SELECT trip_id FROM differences) AS changed
+FROM trips ANTI JOIN delete_requests USING (trip_id) LEFT JOIN figures USING (trip_id)"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cabtrace.functions.fields import call_type
 from cabtrace.functions.times import (
     FIX_INTERVAL_S,
+    TOWN_ZONE,
     is_holiday,
     month_label,
     seconds_between,
@@ -16,10 +17,8 @@ from cabtrace.functions.times import (
 )
 from cabtrace.store import Store
 
-LOCAL_ZONE = "Europe/Lisbon"
 
-
-def local_calendar(raw: DataFrame, zone: str = LOCAL_ZONE) -> DataFrame:
+def local_calendar(raw: DataFrame, zone: str = TOWN_ZONE) -> DataFrame:
     """Each start on the clocks of `zone`. The offset tells the passes of a repeated hour apart."""
     return raw.withColumn("local_start", wall_clock("start_epoch", zone)).select(
         "record_no",

@@ -49,7 +49,7 @@ def trips_in_period(store: Store, start: datetime, end: datetime) -> DataFrame:
 
 def trips_in_id_range(store: Store, lowest: int, highest: int) -> DataFrame:
     """The trips of one closed range of ids, such as a range that `id_range_progress` points to."""
-    return store.trips.where(F.col("trip_id").between(lowest, highest))
+    return Store(store.spark, store.folder, trip_ids=(lowest, highest)).trips
 
 
 def _as_tracks(fixes: DataFrame) -> DataFrame:

@@ -5,9 +5,16 @@ from pyspark.sql import functions as F
 
 from cabtrace.functions.columns import rounded_ratio
 from cabtrace.functions.fields import CALL_TYPE_NAMES, call_type
-from cabtrace.functions.times import HOUR_S, band_percentages
+from cabtrace.functions.times import (
+    HOUR_S,
+    band_counts,
+    band_percentages,
+    crosses_midnight,
+    duration_s,
+    in_zone,
+)
 from cabtrace.operators.relational import top_k, top_per_group
-from cabtrace.operators.tracks import MIN_VALID_FIXES
+from cabtrace.operators.tracks import MIN_VALID_FIXES, straight_m
 from cabtrace.store import Store
 
 MOST_TRIPS_FIRST = ("-trips", "taxi_id")
@@ -45,7 +52,7 @@ def top_call_type(store: Store) -> DataFrame:
     return top_per_group(counts, ["taxi_id"], ["-call_count", "call_type"])
 
 
-def call_type_profile(store: Store) -> DataFrame:
+def call_type_profile(store: Store, zone: str = "UTC") -> DataFrame:
     """Per call type: mean minutes, mean start-to-end km and the percentage of starts per band."""
     return (
         store.attach_origins(store.measured_trips())
@@ -53,7 +60,7 @@ def call_type_profile(store: Store) -> DataFrame:
         .agg(
             rounded_ratio(F.sum("duration_s"), F.count("*") * 60).alias("avg_minutes"),
             F.expr("round(avg(distance_m) / 1000, 2) AS avg_km"),
-            *band_percentages("start_time"),
+            *band_percentages(in_zone("start_time", zone)),
         )
     )
 
@@ -87,6 +94,27 @@ def invalid_trip_count(store: Store, min_fixes: int = MIN_VALID_FIXES) -> DataFr
     return points_per_trip(store).agg(F.count_if(too_short).alias("invalid_trips"))
 
 
-def time_band_shares(store: Store, by: str = "taxi_id") -> DataFrame:
+def time_band_shares(store: Store, by: str = "taxi_id", zone: str = "UTC") -> DataFrame:
     """How the trips of each taxi, or other group, spread over the six-hour bands of the day."""
-    return store.trips.groupBy(by).agg(F.count("*").alias("trips"), *band_percentages("start_time"))
+    shares = band_percentages(in_zone("start_time", zone))
+    return store.trips.groupBy(by).agg(F.count("*").alias("trips"), *shares)
+
+
+def daily_fleet_report(store: Store, zone: str = "UTC") -> DataFrame:
+    """Per start date in `zone` and call type: trips, taxis, starts per band, time and distance.
+
+    Every trip counts. One without path rows lasts no time, and one with an unknown end adds no km.
+    """
+    trips = store.attach_origins(store.trips).join(store.path_ends(), "trip_id", "left")
+    start, seconds = in_zone("start_time", zone), F.zeroifnull(duration_s())
+    return trips.groupBy(
+        start.cast("date").alias("local_date"),
+        call_type("caller_id", "stand_id", CALL_TYPE_NAMES).alias("call_type"),
+    ).agg(
+        F.count("*").alias("trips"),
+        F.count_distinct("taxi_id").alias("taxis"),
+        *(count.alias(f"starts_{band}") for band, count in band_counts(start).items()),
+        F.sum(seconds).alias("trip_s"),
+        F.count_if(crosses_midnight("start_time", seconds, zone)).alias("midnight_crossers"),
+        (F.zeroifnull(F.sum(straight_m())) / 1000).alias("total_km"),
+    )

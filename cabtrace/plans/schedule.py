@@ -13,8 +13,8 @@ from cabtrace.functions.times import (
     DAY_S,
     FIX_INTERVAL_S,
     HOUR_S,
+    crosses_midnight,
     duration_s,
-    plus_seconds,
     time_bucket,
     utc_date,
     utc_time,
@@ -28,12 +28,11 @@ from cabtrace.store import Store
 MOST_IDLE_FIRST = ("-avg_idle_minutes", "taxi_id")
 
 
-def midnight_crossers(store: Store) -> DataFrame:
-    """The original id of each trip whose path rows, 15 s apart, run into another calendar day."""
-    end_time = plus_seconds("start_time", duration_s())
+def midnight_crossers(store: Store, zone: str = "UTC") -> DataFrame:
+    """The original id of each trip whose path rows, 15 s apart, run into another day in `zone`."""
     return (
         store.trips.join(store.path_bounds(), "trip_id")
-        .where(end_time.cast("date") != F.col("start_time").cast("date"))
+        .where(crosses_midnight("start_time", duration_s(), zone))
         .select("original_trip_id")
     )
 

@@ -44,7 +44,12 @@ SCHEMAS = {
     "origin_calls": _schema(trip_id=_BIGINT, caller_id=_BIGINT),
     "origin_stands": _schema(trip_id=_BIGINT, stand_id=_BIGINT),
     "load_log": _schema(
-        batch_id=_STRING, first_trip_id=_BIGINT, trips=_BIGINT, refused=_BIGINT, complete=_BOOLEAN
+        batch_id=_STRING,
+        first_trip_id=_BIGINT,
+        trips=_BIGINT,
+        refused=_BIGINT,
+        points_above=_BIGINT,
+        complete=_BOOLEAN,
     ),
     "staged_fixes": _schema(trip_id=_BIGINT, idx=_INT, latitude=_DOUBLE, longitude=_DOUBLE),
     "delete_requests": _schema(

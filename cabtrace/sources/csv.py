@@ -1,67 +1,171 @@
-"""Trip deliveries as CSV: nine fields under a header, in files whose names give their order."""
+"""Trip deliveries as CSV: nine fields found by header name, in files ordered by their names."""
 
+import csv
+import re
+from collections.abc import Sequence
 from functools import reduce
-from itertools import accumulate
 from operator import or_
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrace.functions.fields import to_flag, to_integer
+from cabtrace.functions.fields import first_problem, to_flag, to_integer
+from cabtrace.operators.ordered import running_total
 from cabtrace.schemas import CSV_HEADER, RECORD_FIELDS
 from cabtrace.sources.results import CSV_DIALECT, FORMAT_OPTIONS, save_result
 from cabtrace.sources.scratch import materialize
-from cabtrace.sources.tables import small_table
 
 INTEGER_FIELDS = ("original_trip_id", "origin_call", "origin_stand", "taxi_id", "start_epoch")
+_TEXT_FIELDS = ("call_type", "day_type", "polyline")
 
 # Spark's CSV parser mends unclosed quotes and pads short lines, so a line's shape is checked apart.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
 _NINE_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RECORD_FIELDS) - 1}}}\z"
 
+# Where a row of a file scan comes from. `place` is unique, and consecutive within a split.
+_ORIGIN = {
+    "file": "_metadata.file_path",
+    "split_start": "_metadata.file_block_start",
+    "place": "monotonically_increasing_id()",
+}
+
+
+class HeaderError(ValueError):
+    """The first line of a delivery does not name all nine fields."""
+
+
+class Layout(NamedTuple):
+    """Files with one header. Spark cannot split a file that has line breaks inside fields."""
+
+    paths: Sequence[str]
+    header: Sequence[str]
+    multi_line: bool = False
+    crlf: bool = False
+
+    @classmethod
+    def of(cls, paths: Sequence[str], first_line: str, multi_line: bool) -> "Layout":
+        """A first line that is too long or odd to be a header names no field."""
+        try:
+            header = next(csv.reader([first_line]))
+        except csv.Error:
+            header = []
+        return cls(paths, header, multi_line, crlf=first_line.endswith("\r"))
+
+    @property
+    def missing(self) -> list[str]:
+        return [name for name in CSV_HEADER.values() if name not in self.header]
+
 
 def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Typed records shaped like `raw_trips`, with `record_no` counting from 1 in file order.
 
     The extra column `unreadable_line` holds the text of a record that has too few or too many
-    fields or an unreadable number, and is null otherwise. Pass `multi_line` for files with line
-    breaks inside quoted fields; Spark can then no longer split a file between tasks.
+    fields or one that doesn't fit its type, and is null otherwise. Pass `multi_line` for files with
+    line breaks inside quoted fields.
+    """
+    return number_in_file_order(scan_delivery(spark, path, multi_line), "record_no").drop("place")
+
+
+def scan_delivery(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The typed records of a delivery, for `number_in_file_order`.
+
+    Fields may come in any order and among others, but all files must have the same header. A file
+    that lacks a field, or differs from the rest, fails the job with its name.
+    """
+    first = spark.read.text(path, lineSep="\n").select("_metadata.file_path", "value").first()
+    layout = Layout.of([path], first.value if first else ",".join(CSV_HEADER.values()), multi_line)
+    if layout.missing:
+        raise HeaderError(f"The first line of {first.file_path} lacks {', '.join(layout.missing)}.")
+    return scan_layout(spark, layout, check_headers=True).drop("problem")
+
+
+def find_layouts(spark: SparkSession, folder: str) -> list[Layout]:
+    """Group the files in and below a folder by the field names in their first line.
+
+    A file counts as multi-line if it has lines that leave a quote open, and they pair up.
+    """
+    lines = _with_origin(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
+    line = F.col("value")
+    names_a_field = reduce(or_, map(line.contains, CSV_HEADER.values()))
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    files = (
+        lines.groupBy("file", F.when(names_a_field, line).otherwise("").alias("header"))
+        .agg(F.min("place").alias("place"), F.sum(quotes % 2).alias("open"))
+        .groupBy("file")
+        .agg(
+            F.expr("min_by(header, place) AS header"),
+            F.expr("sum(open) > 0 AND sum(open) % 2 = 0 AS multi_line"),
+        )
+    )
+    # Only paths are collected, which Spark has listed in this process anyway.
+    grouped = files.groupBy("header", "multi_line").agg(F.collect_list("file")).collect()
+    return [Layout.of(sorted(map(unquote, uris)), *shape) for *shape, uris in grouped]
+
+
+def scan_files(spark: SparkSession, layout: Layout) -> DataFrame:
+    """`scan_layout` for one of `find_layouts`. Of two columns with one name, the first counts."""
+    header = [
+        name if name in CSV_HEADER.values() and name not in layout.header[:n] else f"other_{n}"
+        for n, name in enumerate(layout.header)
+    ]
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in layout.paths]
+    return scan_layout(spark, layout._replace(paths=literal, header=header))
+
+
+def scan_layout(spark: SparkSession, layout: Layout, check_headers: bool = False) -> DataFrame:
+    """Each record's nine typed fields and `file`, with any `problem` and `unreadable_line`.
+
+    The problem is "fields" for a wrong number of them, or else the first that doesn't fit its type.
     """
-    names = [*CSV_HEADER.values(), "unreadable_line"]
-    options = FORMAT_OPTIONS["csv"] if multi_line else {**CSV_DIALECT, "header": "true"}
+    names = [name.replace("`", "``") for name in (*layout.header, "unreadable_line")]
     scan = (
         spark.read.schema(", ".join(f"`{name}` string" for name in names))
-        .options(columnNameOfCorruptRecord="unreadable_line", **options)
-        .csv(path)
+        .options(**CSV_DIALECT, header=True, multiLine=layout.multi_line, columnPruning=False)
+        .options(columnNameOfCorruptRecord="unreadable_line", enforceSchema=not check_headers)
+        .csv(list(layout.paths), lineSep="\n" if layout.multi_line and not layout.crlf else None)
     )
-    text = scan.withColumnsRenamed({header: name for name, header in CSV_HEADER.items()})
-
-    numbers = {name: to_integer(name) for name in INTEGER_FIELDS}
-    bad_number = reduce(or_, [F.isnotnull(name) & F.isnull(n) for name, n in numbers.items()])
-    line = F.when(bad_number, F.to_csv(F.struct(*RECORD_FIELDS), CSV_DIALECT))
-    typed = text.withColumns(
-        {
-            **numbers,
-            "missing_data": to_flag("missing_data"),
-            "unreadable_line": F.coalesce("unreadable_line", line),
-        }
+    text = _with_origin(scan).select(
+        *(F.col(header).alias(name) for name, header in CSV_HEADER.items()),
+        "unreadable_line",
+        *_ORIGIN,
     )
-    return _number_in_file_order(typed).withColumnRenamed("row_no", "record_no")
+    typed = {name: to_integer(name) for name in INTEGER_FIELDS}
+    typed["missing_data"] = to_flag("missing_data")
+    misfits = {CSV_HEADER[name]: F.isnotnull(name) & F.isnull(cast) for name, cast in typed.items()}
+    problem = first_problem({"fields": F.isnotnull("unreadable_line"), **misfits})
+    line = F.when(F.isnotnull("problem"), F.to_csv(F.struct(*RECORD_FIELDS), CSV_DIALECT))
+    return text.withColumn("problem", problem).withColumns(
+        {**typed, "unreadable_line": F.coalesce("unreadable_line", line)}
+    )
+
+
+def export_trips_csv(records: DataFrame, out_dir: str, name: str) -> bool:
+    """Save the nine fields as CSV files in `<out_dir>/<name>`; say whether they are multi-line."""
+    has_break = reduce(or_, (F.col(text).contains(end) for text in _TEXT_FIELDS for end in "\n\r"))
+    written = Observation()
+    fields = records.select(RECORD_FIELDS).observe(written, F.count_if(has_break).alias("breaks"))
+    save_result(fields.toDF(*CSV_HEADER.values()), out_dir, name, "csv")
+    return written.get["breaks"] > 0
 
 
 def write_trips_csv(records: DataFrame, out_dir: str, name: str) -> DataFrame:
-    """Save the nine fields as CSV files in `<out_dir>/<name>`, and read them back typed.
+    """`export_trips_csv`, and read the files back typed.
 
     Every value survives unchanged, except that empty text comes back as null.
     """
-    fields = records.select(RECORD_FIELDS).toDF(*CSV_HEADER.values())
-    return save_result(fields, out_dir, name, "csv").toDF(*RECORD_FIELDS)
+    options = {**FORMAT_OPTIONS["csv"], "multiLine": export_trips_csv(records, out_dir, name)}
+    schema = records.select(RECORD_FIELDS).toDF(*CSV_HEADER.values()).schema
+    saved = records.sparkSession.read.load(f"{out_dir}/{name}", "csv", schema, **options)
+    return saved.toDF(*RECORD_FIELDS)
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     """The unparsed lines of CSV files, shaped like `trip_csv_lines`."""
-    scan = spark.read.text(path).selectExpr("_metadata.file_path", "value")
-    return _number_in_file_order(scan).toDF("line_no", "file_name", "line_text")
+    lines = _with_origin(spark.read.text(path)).withColumn("file_name", F.col("file"))
+    numbered = number_in_file_order(lines, "line_no")
+    return numbered.selectExpr("line_no", "file_name", "value AS line_text")
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -81,27 +185,19 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _number_in_file_order(scan: DataFrame) -> DataFrame:
-    """A file scan with a first column that counts its rows from 1, without shuffling them.
+def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
+    """Store the rows of a scan from this module, with a first column that counts them from 1.
 
-    Each row's place in its split is frozen in a table. One row per split is then enough to work
-    out where each split begins.
+    The rows are not sorted. Each has its `place` in its split, so the table of the splits' sizes is
+    enough to work out where each split begins.
     """
-    placed = materialize(
-        scan.selectExpr(
-            "*",
-            "_metadata.file_path AS split_file",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS place",
-        ),
-        "file-rows",
-    )
-    split = ["split_file", "split_start"]
-    splits = sorted(placed.groupBy(split).agg(F.count("*"), F.min("place")).collect())
-    first_numbers = accumulate((rows for _, _, rows, _ in splits), initial=1)
-    shifts = small_table(
-        scan.sparkSession,
-        [(file, start, n - place) for (file, start, _, place), n in zip(splits, first_numbers)],
-        "split_file string, split_start bigint, shift bigint",
-    )
-    return placed.join(shifts, split).select(F.expr("place + shift AS row_no"), *scan.columns)
+    placed, split = materialize(scan, "file-rows"), ["file", "split_start"]
+    sizes = placed.groupBy(split).agg(F.count("*").alias("size"), F.max("place").alias("last"))
+    ends = running_total(materialize(sizes, "split-sizes"), split, "size", "end")
+    shifts = materialize(ends.selectExpr(*split, "end - last AS shift"), "split-shifts")
+    number = F.expr("place + shift").alias(name)
+    return placed.join(shifts, split).select(number, *placed.drop(*split).columns)
+
+
+def _with_origin(scan: DataFrame) -> DataFrame:
+    return scan.withColumns({name: F.expr(source) for name, source in _ORIGIN.items()})

@@ -12,12 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrace.functions.times import FIX_INTERVAL_S, epoch_seconds, fix_epoch
-from cabtrace.operators.skew import hot_keys, lookup_join
+from cabtrace.operators.skew import fits_in_broadcast, hot_keys, lookup_join
 from cabtrace.operators.tracks import straight_m
-from cabtrace.schemas import STORE_KEYS
+from cabtrace.schemas import SCHEMAS, STORE_KEYS
 from cabtrace.sources.files import matching_paths
 from cabtrace.sources.scratch import materialize
-from cabtrace.sources.tables import read_table, table_path
+from cabtrace.sources.tables import read_table, small_table, table_path
 
 Kept = TypeVar("Kept")
 
@@ -26,12 +26,20 @@ class Store:
     """A snapshot of the store in `folder`: each table's files are listed at its first use.
 
     Pass `share_views` when several analyses will run. The per-trip summaries of the two large
-    tables are then computed once and kept in the checkpoint folder.
+    tables are then computed once and kept in the checkpoint folder. With `trip_ids`, a closed
+    range, the snapshot holds only those trips, though still all points.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, share_views: bool = False):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        share_views: bool = False,
+        trip_ids: tuple[int, int] | None = None,
+    ):
         self.spark = spark
         self.folder = folder
+        self._trip_ids = trip_ids
         self._share_views = share_views
         self._kept: dict[str, object] = {}
         self._locks: dict[str, RLock] = {}
@@ -48,15 +56,19 @@ class Store:
         return build()
 
     def table(self, name: str) -> DataFrame:
-        return self._once(name, lambda: read_table(self.spark, self.folder, name))
+        rows = self._once(name, lambda: read_table(self.spark, self.folder, name))
+        if self._trip_ids and "trip_id" in rows.columns:
+            return rows.where(F.col("trip_id").between(*self._trip_ids))
+        return rows
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in STORE_KEYS}
 
-    def logs(self) -> dict[str, DataFrame]:
-        """The loader's `load_log` by name, if this store has one."""
-        has_log = matching_paths(self.spark, table_path(self.folder, "load_log"))
-        return {"load_log": self.table("load_log")} if has_log else {}
+    def load_log(self) -> DataFrame:
+        """The loader's entries; none for a store that it has not added to."""
+        if matching_paths(self.spark, table_path(self.folder, "load_log")):
+            return self.table("load_log")
+        return small_table(self.spark, [], SCHEMAS["load_log"])
 
     @property
     def trips(self) -> DataFrame:
@@ -89,6 +101,12 @@ class Store:
         points = self.points if points is None else points
         return lookup_join(rows, points, ["point_id"], ["trip_id"], how, self.hot_points())
 
+    def paths_at(self, points: DataFrame) -> DataFrame:
+        """The path rows at a selection of points. For a small one, the paths are just scanned."""
+        if fits_in_broadcast(points):
+            return self.paths.join(F.broadcast(points), "point_id")
+        return self.attach_points(self.paths, points)
+
     def path_bounds(self) -> DataFrame:
         """Per trip_id with path rows: n_fixes, first_idx, last_idx, first_point and last_point."""
         return self._view("path-bounds", self._path_bounds)
@@ -105,8 +123,7 @@ class Store:
     def path_ends(self) -> DataFrame:
         """`path_bounds` with start_lon, start_lat, end_lon and end_lat, null for a missing point.
 
-        Only two rows per trip meet the point table, in a single join. They are the much smaller
-        side, so they are hashed and the points need not be sorted.
+        Only two rows per trip meet the point table, in a single join.
         """
         return self._view("path-ends", self._path_ends)
 
@@ -116,7 +133,7 @@ class Store:
             *bounds, "posexplode(array(first_point, last_point)) AS (side, point_id)"
         )
         return (
-            self.attach_points(ends.hint("shuffle_hash"), how="left")
+            self.attach_points(ends, how="left")
             .groupBy("trip_id")
             .agg(
                 *[F.expr(f"max({name}) AS {name}") for name in bounds[1:]],
@@ -169,5 +186,5 @@ class Store:
 
     def fixes_at(self, points: DataFrame) -> DataFrame:
         """Like `fixes`, for a selection of points. It is applied first, as it drops most rows."""
-        at_points = self.attach_points(self.paths, points)
+        at_points = self.paths_at(points)
         return at_points.join(self.timed_trips(), "trip_id").withColumn("fix_epoch", fix_epoch())

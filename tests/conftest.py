@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from cabtrace.session import MAX_ROWS_PER_KEY
+from cabtrace.session import MAX_BROADCAST_BYTES, MAX_ROWS_PER_KEY
 from tests import awkward
 from tests.helpers import session_with, write_folder
 
@@ -38,7 +38,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def cramped(spark: SparkSession) -> SparkSession:
     """A session in which a few rows take the routes meant for huge tables and hot keys."""
-    return session_with(spark, {MAX_ROWS_PER_KEY: 10, "spark.sql.autoBroadcastJoinThreshold": -1})
+    limits = {MAX_ROWS_PER_KEY: 10, MAX_BROADCAST_BYTES: 0}
+    return session_with(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": -1})
 
 
 @pytest.fixture(scope="session")

@@ -89,8 +89,8 @@ def write_folder(folder: Path, **tables: Iterable[tuple]) -> str:
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table of `folder`."""
     database = duckdb.connect()
-    for name in SCHEMAS.keys() - {"load_log"}:
-        database.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
+    for table in Path(folder).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return database
 
 

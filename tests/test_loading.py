@@ -9,9 +9,17 @@ from pathlib import Path
 import pytest
 
 from cabtrace.jobs import csv_exports, load, maintain
+from cabtrace.jobs.merge import merge_exports
 from cabtrace.plans.audit import check_store_constraints
 from cabtrace.schemas import CSV_HEADER, RECORD_FIELDS, SCHEMAS
-from cabtrace.sources.csv import read_csv_lines, read_trips_csv, split_lines, write_trips_csv
+from cabtrace.sources.csv import (
+    HeaderError,
+    export_trips_csv,
+    read_csv_lines,
+    read_trips_csv,
+    split_lines,
+    write_trips_csv,
+)
 from cabtrace.sources.tables import read_table, small_table
 from cabtrace.store import Store
 from tests import awkward
@@ -166,14 +174,18 @@ def odd_text(chance: random.Random, letters: str) -> str:
     return "".join(chance.choices(letters, k=chance.randrange(5)))
 
 
-def test_any_text_survives_a_csv_round_trip(spark, tmp_path):
-    chance, letters = random.Random(8), "a ,\"'\\#\t\n\r\x00\x85﻿é😀"
+@pytest.mark.parametrize("line_breaks", ["\n\r", ""])
+def test_any_text_survives_a_csv_round_trip(spark, tmp_path, line_breaks):
+    chance, letters = random.Random(8), f"a ,\"'\\#\t{line_breaks}\x00\x85\ufeffé😀"
     records = [
         record(n, odd_text(chance, letters), call_type=odd_text(chance, letters), missing_data=None)
         for n in range(2_000)
     ]
-    written = write_trips_csv(raw_trips(spark, records), str(tmp_path), "trips")
-    assert_rows(written, [[None if value == "" else value for value in row[1:]] for row in records])
+    written = write_trips_csv(raw_trips(spark, records), str(tmp_path / "exports"), "trips")
+    expected = [[None if value == "" else value for value in row[1:]] for row in records]
+    assert_rows(written, expected)
+    merged = merge_exports(spark, str(tmp_path / "exports"), str(tmp_path / "merged"))
+    assert_rows(merged.drop("export_name"), expected)
 
 
 def test_lines_are_split_as_python_splits_csv(spark):
@@ -244,3 +256,91 @@ def test_deleting_twice_changes_nothing_and_never_touches_the_input(spark, tmp_p
     assert data_files(tmp_path) == files
     for name, table in once.tables().items():
         assert_rows(twice.table(name), rows_of(table))
+
+
+def test_the_same_records_as_parquet_and_as_csv_are_one_batch(spark, tmp_path):
+    records = raw_trips(spark, [*FIRST_BATCH, record(70, "", call_type="")])
+    assert not export_trips_csv(records.sort("record_no"), str(tmp_path), "csv")
+    first = load.load_batch(records, str(tmp_path / "store"))
+    again = load.load_csv(spark, str(tmp_path / "csv"), str(tmp_path / "store"))
+    assert (again.batch_id, again.repeated) == (first.batch_id, True)
+
+
+@pytest.mark.parametrize("job", ["copy", "delete", "repair"])
+def test_a_store_written_over_a_used_folder_takes_its_old_batch_anew(spark, tmp_path, job):
+    source, used = Store(spark, write_folder(tmp_path / "source")), str(tmp_path / "used")
+    load.load_batch(raw_trips(spark, SECOND_BATCH), used)
+    if job == "delete":
+        maintain.delete_cascade(source, source.table("delete_requests"), used)
+    else:
+        {"copy": maintain.copy_store, "repair": maintain.repair_store}[job](source, used)
+    assert not load.load_batch(raw_trips(spark, SECOND_BATCH), used).repeated
+    assert Store(spark, used).paths.count() == 3
+
+
+def test_an_append_to_a_logged_store_reads_no_stored_path(spark, tmp_path, loaded_at_once):
+    load.load_batch(raw_trips(spark, FIRST_BATCH), str(tmp_path))
+    stored = {file: file.read_bytes() for file in data_files(tmp_path / "trip_paths.parquet")}
+    for file, content in stored.items():
+        file.write_bytes(bytes(len(content)))
+    load.load_batch(raw_trips(spark, SECOND_BATCH), str(tmp_path))
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert contents(spark, tmp_path) == loaded_at_once
+
+
+ONE_TRIP = dict(zip(CSV_HEADER.values(), [1, "B", None, 15, 7, 100, "A", False, "[[1,2]]"]))
+
+
+def write_export(path: Path, names: list[str], header: bool = True, **changed) -> str:
+    """A CSV file with `ONE_TRIP` under these names, and once more with the `changed` fields."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    trips = [ONE_TRIP, ONE_TRIP | changed] if changed else [ONE_TRIP]
+    with path.open("w", newline="") as file:
+        rows = [[trip.get(name, "other") for name in names] for trip in trips]
+        csv.writer(file).writerows([names] * header + rows)
+    return str(path)
+
+
+def test_fields_are_found_by_name_among_other_columns(spark, tmp_path):
+    path = write_export(tmp_path / "a.csv", ["a.note", *reversed(ONE_TRIP)])
+    with open(path, "a") as file:
+        file.write("x,[],False,A,100,7,,,B,1,one too many")
+    records = read_trips_csv(spark, path)
+    assert_rows(records.where("unreadable_line IS NULL"), [(1, *ONE_TRIP.values(), None)])
+    assert records.count() == 2
+
+
+def test_a_file_with_a_missing_or_different_header_fails_by_name(spark, tmp_path):
+    names = list(ONE_TRIP)
+    with pytest.raises(HeaderError, match="short.csv lacks POLYLINE"):
+        read_trips_csv(spark, write_export(tmp_path / "short.csv", names[:-1]))
+    with pytest.raises(HeaderError, match="headless.csv lacks TRIP_ID"):
+        read_trips_csv(spark, write_export(tmp_path / "headless.csv", names, header=False))
+    write_export(tmp_path / "mixed" / "large.csv", names, TRIP_ID=2)
+    write_export(tmp_path / "mixed" / "other.csv", names[::-1])
+    with pytest.raises(Exception, match="other.csv"):
+        load.load_csv(spark, str(tmp_path / "mixed"), str(tmp_path / "store"))
+    assert not (tmp_path / "store").exists()
+
+
+def test_exports_of_any_layout_are_merged_and_the_rest_is_listed(spark, tmp_path):
+    source, out, names = tmp_path / "the exports", tmp_path / "out", list(ONE_TRIP)
+    write_export(source / "a+b [1].csv", [*names, "trip_id"], TAXI_ID="seven")
+    write_export(source / "nested" / "deep" / "x.csv", names[::-1], CALL_TYPE="two\nlines")
+    write_export(source / "flags.csv", ["x", "x", *sorted(names)], MISSING_DATA="maybe")
+    write_export(source / "short.csv", [name.replace("TAXI_ID", "taxi_id") for name in names])
+    write_export(source / "headless.csv", names, header=False)
+    for _ in range(2):
+        merged = merge_exports(spark, str(source), str(out))
+
+    expected = [(name, *ONE_TRIP.values()) for name in ("a+b [1]", "nested", "flags")]
+    assert_rows(merged, [*expected, ("nested", *(ONE_TRIP | {"CALL_TYPE": "two\nlines"}).values())])
+    set_aside = spark.read.parquet(str(out / "quarantine"))
+    assert_rows(set_aside.select("problem"), [("TAXI_ID",), ("MISSING_DATA",)])
+    refused = rows_of(spark.read.parquet(str(out / "refused_files")))
+    lacking = {Path(file).name: missing for file, missing in refused}
+    assert lacking == {"short.csv": ["TAXI_ID"], "headless.csv": names}
+
+    write_export(tmp_path / "useless" / "headless.csv", names, header=False)
+    assert merge_exports(spark, str(tmp_path / "useless"), str(out)).isEmpty()

@@ -71,6 +71,17 @@ def test_the_profile_saves_every_table(spark, delivery, tmp_path):
     assert filled == set(reports.PROFILE)
 
 
+@pytest.mark.parametrize("command", ["clean", "profile"])
+def test_unreadable_records_are_counted_and_set_aside(spark, delivery, tmp_path, capsys, command):
+    bad = 'x5,C,,,8,1372637700,A,False,"[[1,2],[1,2],[1,2]]"'
+    with open(delivery, "a") as file:
+        file.write(f"\n{bad}")
+    assert cli.main([command, delivery, str(tmp_path / "out")]) == 0
+    names, values = (line for line in capsys.readouterr().out.splitlines() if line.startswith("|"))
+    assert names.endswith("|unreadable_records|") and values.endswith(" 1|")
+    assert rows_of(spark.read.parquet(str(tmp_path / "out" / "quarantine"))) == [(5, bad)]
+
+
 def test_strict_validation_fails_the_command(spark, delivery, tmp_path, capsys):
     assert cli.main(["validate", delivery, str(tmp_path / "out"), "--strict"]) == 1
     assert "1 lines were refused" in capsys.readouterr().err
