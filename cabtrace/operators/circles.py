@@ -10,10 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrace.functions.geo import EARTH_RADIUS_M, SLACK_M, haversine_m, space_position
-from cabtrace.operators.skew import lookup_join
+from cabtrace.operators.skew import fits_in_broadcast, lookup_join
 
 _SMALLEST_CUBE_M = 256
 _TOP_LEVEL = 9
+_SALTS = 32
 _AXES = ("_x", "_y", "_z")
 _WIDTH = f"shiftleft({_SMALLEST_CUBE_M}, 2 * _level)"
 
@@ -48,12 +49,11 @@ def _touched_cubes(circles: DataFrame) -> DataFrame:
     return cubes.withColumn("_cell", F.xxhash64(*_AXES)).drop(*_AXES)
 
 
-def _in_circles(spots: DataFrame, circles: DataFrame, levels: Sequence[int]) -> DataFrame:
+def _in_circles(spots: DataFrame, cubes: DataFrame, *also: str) -> DataFrame:
     distance = haversine_m("spot.longitude", "spot.latitude", "circle.longitude", "circle.latitude")
     return (
-        _at_levels(spots, levels)
-        .alias("spot")
-        .join(_touched_cubes(circles).alias("circle"), ["_level", "_cell"])
+        spots.alias("spot")
+        .join(cubes.alias("circle"), ["_level", "_cell", *also])
         .withColumn("distance_m", distance)
         .where("distance_m <= circle.radius_m")
     )
@@ -67,7 +67,33 @@ def circle_join(spots: DataFrame, circles: DataFrame) -> DataFrame:
     """
     circles = circles.where("radius_m >= 0")
     levels = [row[0] for row in circles.select(_circle_level()).distinct().collect()]
-    return _in_circles(spots, circles, levels)
+    placed, cubes = _at_levels(spots, levels), _touched_cubes(circles)
+    if fits_in_broadcast(cubes):
+        return _in_circles(placed, F.broadcast(cubes))
+    # One cube may hold most spots, and a stream of them cannot be sampled, so all are salted.
+    salted = placed.withColumn("_salt", F.pmod(F.hash(*spots.columns), F.lit(_SALTS)))
+    copied = cubes.withColumn("_salt", F.expr(f"explode(sequence(0, {_SALTS - 1}))"))
+    return _in_circles(salted, copied, "_salt")
+
+
+def with_nearest_of_few(spots: DataFrame, targets: DataFrame, *keep: str) -> DataFrame:
+    """Add the struct `nearest`: distance_m to the nearest of a few targets, and its columns `keep`.
+
+    The targets become one array that every spot scans, with no shuffle. The lowest first column of
+    `keep` wins a tie; without targets the struct is null.
+    """
+    listed = targets.agg(F.collect_list(F.struct("longitude", "latitude", *keep))).scalar()
+
+    def nearest_to(spot: Column) -> Column:
+        def measured(target: Column) -> Column:
+            distance = haversine_m(spot.longitude, spot.latitude, target.longitude, target.latitude)
+            return F.struct(distance.alias("distance_m"), *(target[n].alias(n) for n in keep))
+
+        return F.array_min(F.transform("_targets", measured))
+
+    # Passing the spot through a lambda has it computed once, not once for each target.
+    nearest = F.transform(F.array(F.struct("longitude", "latitude")), nearest_to)[0]
+    return spots.withColumn("_targets", listed).withColumn("nearest", nearest).drop("_targets")
 
 
 def nearest_join(spots: DataFrame, spot_id: str, targets: DataFrame, target_id: str) -> DataFrame:
@@ -92,7 +118,7 @@ def nearest_join(spots: DataFrame, spot_id: str, targets: DataFrame, target_id:
         .agg(*[F.first(name).alias(name) for name in place], bound.alias("radius_m"))
     )
     return (
-        _in_circles(targets, searches, levels)
+        _in_circles(_at_levels(targets, levels), _touched_cubes(searches))
         .groupBy(spot_id)
         .agg(F.min(F.struct("distance_m", target_id)).alias("nearest"))
         .select(spot_id, f"nearest.{target_id}", "nearest.distance_m")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cabtrace.functions.geo import TOWN_CENTRE, Place, haversine_m
 from cabtrace.functions.times import FIX_INTERVAL_S, utc_time
-from cabtrace.operators.circles import circle_join, nearest_join
+from cabtrace.operators.circles import circle_join, nearest_join, with_nearest_of_few
 from cabtrace.operators.density import dense_clusters
 from cabtrace.operators.median import group_medians
 from cabtrace.operators.relational import with_run
@@ -20,13 +20,16 @@ from cabtrace.store import Store
 
 DEFAULT_WATCH_RADIUS_M = 100.0
 
+# Up to this many landmarks, measuring the distance to each costs less than a search on a grid.
+_FEW_LANDMARKS = 1_000
+
 
 def trips_near_landmark(
     store: Store, landmark: Place = TOWN_CENTRE, radius_m: float = DEFAULT_WATCH_RADIUS_M
 ) -> DataFrame:
     """The distinct original ids of trips with a recorded fix at most `radius_m` from a landmark."""
     near = points_in_radius(store, landmark, radius_m).select("point_id")
-    passing = store.attach_points(store.paths, near).select("trip_id").distinct()
+    passing = store.paths_at(near).select("trip_id").distinct()
     return store.trips.join(passing, "trip_id").select("original_trip_id").distinct()
 
 
@@ -82,13 +85,15 @@ def landmark_visits(store: Store, landmarks: DataFrame) -> DataFrame:
 
 def nearest_landmark(raw: DataFrame, landmarks: DataFrame) -> DataFrame:
     """Each drop-off's nearest landmark and its distance; nulls if no landmark has a coordinate."""
-    drop_offs = materialize(
-        with_ends(raw, min_fixes=1).selectExpr(
-            "record_no", "end_lon AS longitude", "end_lat AS latitude"
-        ),
-        "drop-offs",
+    placed, names = watched_circles(landmarks), ["landmark_id", "landmark_name"]
+    drop_offs = with_ends(raw, min_fixes=1).selectExpr(
+        "record_no", "end_lon AS longitude", "end_lat AS latitude"
     )
-    nearest = nearest_join(drop_offs, "record_no", watched_circles(landmarks), "landmark_id")
+    if placed.count() <= _FEW_LANDMARKS:
+        found = with_nearest_of_few(drop_offs, placed, *names)
+        return found.select("record_no", *(f"nearest.{name}" for name in (*names, "distance_m")))
+    drop_offs = materialize(drop_offs, "drop-offs")
+    nearest = nearest_join(drop_offs, "record_no", placed, "landmark_id")
     return (
         drop_offs.join(nearest, "record_no", "left")
         .join(landmarks, "landmark_id", "left")
