@@ -1,4 +1,8 @@
-"""Fixes that are close to each other, by an equi-join on grid cells and then the exact test."""
+"""Rows that are close to each other, by an equi-join on grid cells and then the exact test.
+
+A *stay* is a run of one trip's consecutive fixes on one coordinate, most often a single fix. Stays
+are joined instead of fixes, so taxis in a queue are paired once however long they wait.
+"""
 
 import math
 from collections.abc import Sequence
@@ -8,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrace.functions.geo import SLACK_M, haversine_m, space_position
+from cabtrace.functions.times import FIX_INTERVAL_S
 from cabtrace.operators.skew import weighted_sample
 from cabtrace.session import max_rows_per_key
 from cabtrace.sources.scratch import materialize
@@ -17,40 +22,48 @@ _CELL_REACHES = 10
 
 
 class Axis(NamedTuple):
-    """One direction of a grid. Rows can only match if their `value` differs by at most `reach`."""
+    """One direction of a grid. Rows can only match if their `value` differs by at most `reach`.
+
+    With `until`, a row spans from its value to there, and `a` can only match a `b` that began no
+    later and ended at most `reach` before.
+    """
 
     value: Column
     reach: float
+    until: Column | None = None
 
 
-def _in_cells(rows: DataFrame, axes: Sequence[Axis]) -> DataFrame:
-    """Each row in its `_cell`, and copied to the higher neighbouring cells within its reach.
+def _in_cells(rows: DataFrame, axes: Sequence[Axis], spanning: bool = True) -> DataFrame:
+    """Each row in its `_cell`, and copied to the higher cells within its reach.
 
     `_moved` has a bit for each axis along which the copy moved. Two rows within reach share exactly
-    one cell that they have not both moved to along the same axis.
+    one cell that they have not both moved to along the same axis. Unless `spanning`, a row is only
+    where its span begins.
     """
     names = [f"_axis{n}" for n in range(len(axes))]
     copies = rows.withColumns({name: axis.value for name, axis in zip(names, axes)})
-    for name, (_, reach) in zip(names, axes):
-        width = reach * _CELL_REACHES or 1
-        numbers = f"sequence(floor({name} / {width}D), floor(({name} + {reach}D) / {width}D))"
-        copies = copies.selectExpr("*", f"posexplode({numbers}) AS ({name}_moved, {name}_no)")
-    return copies.selectExpr(
-        *rows.columns,
-        f"xxhash64({', '.join(f'{name}_no' for name in names)}) AS _cell",
-        f"{' + '.join(f'{name}_moved * {2**n}' for n, name in enumerate(names))} AS _moved",
-    )
-
-
-def grid_join(rows: DataFrame, axes: Sequence[Axis], test: Column, left: str = "true") -> DataFrame:
+    for name, (_, reach, until) in zip(names, axes):
+        width = float(reach * _CELL_REACHES or 1)
+        first = F.floor(F.col(name) / width)
+        last = F.floor(((F.col(name) if until is None else until) + reach) / width)
+        numbers = F.sequence(first, last if spanning or until is None else first)
+        copies = copies.select("*", F.posexplode(numbers).alias(f"{name}_moved", f"{name}_no"))
+    moved = " + ".join(f"least({name}_moved, 1) * {2**n}" for n, name in enumerate(names))
+    cell = f"xxhash64({', '.join(f'{name}_no' for name in names)})"
+    return copies.selectExpr(*rows.columns, f"{cell} AS _cell", f"{moved} AS _moved")
+
+
+def grid_join(
+    rows: DataFrame, axes: Sequence[Axis], test: Column, left: str = "true", right: str = "true"
+) -> DataFrame:
     """The pairs of rows `a` and `b` of different taxis that pass `test`.
 
     `test` must imply that the rows are within reach on every axis. Only rows that meet the SQL
-    condition `left` can be `a`; if all can, Spark shuffles them just once. Equal rows may count as
-    one. `rows` is scanned several times and should be a stored or materialized table.
+    condition `left` can be `a`, and likewise `right` and `b`. Equal rows may count as one. `rows`
+    is scanned several times and should be a stored or materialized table.
     """
-    a, b = _in_cells(rows.where(left), axes), _in_cells(rows, axes)
-    crowded = _crowded_cells(rows, axes, left)
+    a, b = _in_cells(rows.where(left), axes, spanning=False), _in_cells(rows.where(right), axes)
+    crowded = _crowded_cells(rows, axes, left, right)
     if not crowded.isEmpty():
         # A crowded cell is cut into two sets of parts. The first shares out all left rows and gets
         # copies of the right rows but the main taxi's. The second shares out those and gets copies
@@ -64,18 +77,22 @@ def grid_join(rows: DataFrame, axes: Sequence[Axis], test: Column, left: str = "
     return a.alias("a").join(b.hint("merge").alias("b"), meet & test)
 
 
-def _crowded_cells(rows: DataFrame, axes: Sequence[Axis], left: str) -> DataFrame:
+def _crowded_cells(rows: DataFrame, axes: Sequence[Axis], left: str, right: str) -> DataFrame:
     """The cells that need several `_parts`, each with the `_main_taxi` that has most rows in it."""
     # The work in a cell is the product of its two sides: a problem long before its bytes are.
     rows_per_part = math.isqrt(max_rows_per_key(rows.sparkSession) * 20)
+    span_bits = sum(2**n for n, axis in enumerate(axes) if axis.until is not None)
     return (
         _in_cells(weighted_sample(rows, rows_per_part), axes)
         .groupBy("_cell", "taxi_id")
-        .agg(F.expr("sum(stands_for) AS rows"), F.expr(f"sum(if({left}, stands_for, 0)) AS lefts"))
+        .agg(
+            F.expr(f"sum(if(({left}) AND _moved & {span_bits} = 0, stands_for, 0)) AS lefts"),
+            F.expr(f"sum(if({right}, stands_for, 0)) AS rights"),
+        )
         .groupBy("_cell")
         .agg(
-            F.expr(f"ceil(sqrt((sum(lefts) + 1) * sum(rows)) / {rows_per_part}) AS _parts"),
-            F.expr("max_by(taxi_id, rows) AS _main_taxi"),
+            F.expr(f"ceil(sqrt((sum(lefts) + 1) * (sum(rights) + 1)) / {rows_per_part}) AS _parts"),
+            F.expr("max_by(taxi_id, lefts + rights) AS _main_taxi"),
         )
         .where("_parts > 1")
     )
@@ -94,19 +111,46 @@ def _into_parts(rows: DataFrame, crowded: DataFrame, of_main: str, of_others: st
 
 
 def proximity_join(
-    fixes: DataFrame, radius_m: float, within_s: int, condition: str, left: str = "true"
+    stays: DataFrame, radius_m: float, within_s: int, left: str = "true", right: str = "true"
 ) -> DataFrame:
-    """A `grid_join` of fixes `a` and `b` that are at most `radius_m` and `within_s` seconds apart.
+    """The pairs of fixes of different taxis at most `radius_m` and `within_s` seconds apart.
 
-    Fixes have a taxi_id, a longitude, a latitude and a fix_epoch. `condition` is SQL over `a` and
-    `b`, such as "a.taxi_id < b.taxi_id", and is checked before the distance is computed.
+    Stays have a trip_id, taxi_id, longitude, latitude, first_epoch and last_epoch. Their fixes are
+    evenly spaced, so the pairs come in series: a row stands for `meetings` pairs in a row. Its
+    structs `a` and `b` are the two stays, cut down to the fixes concerned. `a` arrived last; `left`
+    and `right` limit the two sides as in `grid_join`.
     """
     axes = [Axis(value, radius_m + SLACK_M) for value in space_position()]
-    axes.append(Axis(F.col("fix_epoch"), within_s))
-    return grid_join(fixes, axes, F.expr(condition) & are_close(radius_m, within_s), left)
+    axes.append(Axis(F.col("first_epoch"), within_s, until=F.col("last_epoch")))
+    distance = haversine_m("a.longitude", "a.latitude", "b.longitude", "b.latitude")
+    arrives_in_time = F.expr(f"""
+        a.first_epoch <= b.last_epoch + {within_s}
+        AND a.first_epoch >= b.first_epoch + if(a.trip_id > b.trip_id, 0, 1)""")
+    close = grid_join(stays, axes, arrives_in_time & (distance <= radius_m), left, right)
+
+    # `lag` is how long after a fix of `a` the fix of `b` is taken.
+    least_lag = f"pmod(b.first_epoch - a.first_epoch + {within_s}, {FIX_INTERVAL_S}) - {within_s}"
+    lags = [F.expr(least_lag) + more for more in range(0, 2 * within_s + 1, FIX_INTERVAL_S)]
+    first = F.expr("greatest(a.first_epoch, b.first_epoch - lag)")
+    last = F.expr("least(a.last_epoch, b.last_epoch - lag)")
+
+    def cut_down(side: str, lag: Column | int) -> Column:
+        others = [f"{side}.{name}" for name in stays.drop("first_epoch", "last_epoch").columns]
+        epochs = (first + lag).alias("first_epoch"), (last + lag).alias("last_epoch")
+        return F.struct(*others, *epochs).alias(side)
+
+    series = close.withColumn("lag", F.explode(F.array(*lags)))
+    return series.where((F.col("lag") <= within_s) & (first <= last)).select(
+        cut_down("a", 0),
+        cut_down("b", F.col("lag")),
+        ((last - first) / FIX_INTERVAL_S + 1).cast("bigint").alias("meetings"),
+        distance.alias("distance_m"),
+    )
 
 
-def are_close(radius_m: float, within_s: int) -> Column:
-    """Whether the fixes `a` and `b` are at most `radius_m` and `within_s` seconds apart."""
-    distance = haversine_m("a.longitude", "a.latitude", "b.longitude", "b.latitude")
-    return F.expr(f"abs(a.fix_epoch - b.fix_epoch) <= {within_s}") & (distance <= radius_m)
+def lower_first(series: DataFrame, field: str) -> DataFrame:
+    """Swap the sides of a `proximity_join` where need be, so that `a` has the lower `field`."""
+    in_order = f"a.{field} < b.{field}"
+    return series.withColumns(
+        {"a": F.expr(f"if({in_order}, a, b)"), "b": F.expr(f"if({in_order}, b, a)")}
+    )

@@ -1,31 +1,28 @@
-"""Taxis that came close to each other.
-
-Taxis in a queue are close again every 15 seconds, for hours. So a fix at a hot point is marked as
-*waiting* if the trip is at that point one fix earlier and one fix later too, and waiting fixes are
-never paired with each other. Nothing is lost: two taxis that meet while both wait have already met
-when the later one arrived.
-"""
-
-import math
+"""Taxis that came close to each other."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabtrace.functions.geo import SLACK_M, chord_m, haversine_m, space_position
-from cabtrace.functions.times import DAY_S, FIX_INTERVAL_S, epoch_seconds, time_bucket, utc_date
+from cabtrace.functions.geo import haversine_m
+from cabtrace.functions.times import (
+    DAY_S,
+    FIX_INTERVAL_S,
+    epoch_seconds,
+    fix_epoch,
+    time_bucket,
+    utc_date,
+    utc_time,
+)
 from cabtrace.operators.components import connected_components
-from cabtrace.operators.proximity import Axis, are_close, grid_join, proximity_join
+from cabtrace.operators.proximity import Axis, grid_join, lower_first, proximity_join
 from cabtrace.operators.relational import with_run
-from cabtrace.operators.skew import is_hot, lookup_join
+from cabtrace.operators.skew import lookup_join
 from cabtrace.sources.scratch import materialize
 from cabtrace.store import Store
 
 MEETING_RADIUS_M = 5.0
 MEETING_WITHIN_S = 5
 
-_SIGHTING = ["taxi_id", "fix_epoch", "longitude", "latitude"]
-_TRIP_PAIR = ["trip_a", "trip_b"]
-
 
 def _distinct_taxi_pairs(pairs: DataFrame, *also: Column) -> DataFrame:
     taxis = ("a.taxi_id", "b.taxi_id")
@@ -57,43 +54,54 @@ def close_pairs_by_start(
     return _distinct_taxi_pairs(grid_join(seen, [*axes, Axis(F.col("bucket"), 0)], close))
 
 
-def close_fixes(
-    store: Store, radius_m: float = MEETING_RADIUS_M, within_s: int = MEETING_WITHIN_S
-) -> DataFrame:
-    """The evidence behind `taxi_encounters`: every close pair of fixes, waiting or not."""
-    seen = materialize(store.fixes().select(*_SIGHTING, "trip_id", "idx"), "sightings")
-    return proximity_join(seen, radius_m, within_s, "a.taxi_id < b.taxi_id").select(
-        *[F.col(f"{side}.taxi_id").alias(f"taxi_{side}") for side in "ab"],
-        *[F.col(f"{side}.trip_id").alias(f"trip_{side}") for side in "ab"],
-        *[F.col(f"{side}.idx").alias(f"idx_{side}") for side in "ab"],
-        F.expr("abs(a.fix_epoch - b.fix_epoch) AS apart_s"),
-        haversine_m("a.longitude", "a.latitude", "b.longitude", "b.latitude").alias("distance_m"),
+def stays(store: Store) -> DataFrame:
+    """Each trip's runs of consecutive fixes on one point, shaped for `proximity_join`."""
+    at_point = ["trip_id", "point_id"]
+    # Partitioning by trip alone serves the window, the aggregation and the join with trips.
+    runs = (
+        with_run(store.paths.repartition("trip_id"), at_point, along="idx")
+        .groupBy(*at_point, "run")
+        .agg(F.min("idx").alias("first_idx"), F.max("idx").alias("last_idx"))
+    )
+    return store.attach_points(runs.join(store.timed_trips(), "trip_id")).select(
+        "trip_id",
+        "taxi_id",
+        "longitude",
+        "latitude",
+        fix_epoch(idx="first_idx").alias("first_epoch"),
+        fix_epoch(idx="last_idx").alias("last_epoch"),
     )
 
 
-def _sightings(store: Store, *keep: str) -> DataFrame:
-    """Which taxi was where and when, whether it was `waiting`, and the fix's columns `keep`."""
-    paths = store.paths.withColumn("waiting", F.lit(False))
-    if hot := store.hot_points():
-        at_hot_point = is_hot(["point_id"], hot)
-        stay = Window.partitionBy("trip_id", "point_id").orderBy("idx")
-        waiting = (F.lead("idx").over(stay) - F.lag("idx").over(stay)).eqNullSafe(2)
-        queueing = paths.where(at_hot_point).withColumn("waiting", waiting)
-        paths = paths.where(~at_hot_point).unionByName(queueing)
-    # A wait begins anew at midnight, so that a meeting is found on each day that it lasts.
-    same_day = F.expr(f"waiting AND pmod(fix_epoch, {DAY_S}) >= {FIX_INTERVAL_S} AS waiting")
-    return materialize(store.fixes(paths=paths).select(*_SIGHTING, *keep, same_day), "sightings")
+def _meetings(store: Store, radius_m: float, within_s: int) -> DataFrame:
+    return proximity_join(materialize(stays(store), "stays"), radius_m, within_s)
+
 
+def per_trip_pair(series: DataFrame) -> DataFrame:
+    """Sum a `proximity_join` up for each two trips, of which trip_a has the lower id.
 
-def _not_waiting(store: Store) -> str:
-    """Without hot points nobody waits, and leaving out the filter saves a shuffle."""
-    return "NOT waiting" if store.hot_points() else "true"
+    `meetings` counts their close pairs of fixes, first_met and last_met are the earliest and latest
+    time of any fix in those, and closest_m is the least distance.
+    """
+    trips = [F.col(f"{side}.trip_id").alias(f"trip_{side}") for side in "ab"]
+    taxis = [F.col(f"{side}.taxi_id").alias(f"taxi_{side}") for side in "ab"]
+    return (
+        lower_first(series, "trip_id")
+        .groupBy(*trips, *taxis)
+        .agg(
+            F.sum("meetings").alias("meetings"),
+            utc_time(F.min(F.least("a.first_epoch", "b.first_epoch"))).alias("first_met"),
+            utc_time(F.max(F.greatest("a.last_epoch", "b.last_epoch"))).alias("last_met"),
+            F.min("distance_m").alias("closest_m"),
+        )
+    )
 
 
-def _meetings(store: Store, radius_m: float, within_s: int) -> DataFrame:
-    """Close fixes `a` and `b`: at least one such pair for each two taxis and day that have any."""
-    once = "a.waiting != b.waiting OR a.taxi_id < b.taxi_id"
-    return proximity_join(_sightings(store), radius_m, within_s, once, _not_waiting(store))
+def trip_encounters(
+    store: Store, radius_m: float = MEETING_RADIUS_M, within_s: int = MEETING_WITHIN_S
+) -> DataFrame:
+    """The evidence behind `taxi_encounters`: `per_trip_pair` for every two trips that met."""
+    return per_trip_pair(_meetings(store, radius_m, within_s))
 
 
 def taxi_encounters(
@@ -107,7 +115,8 @@ def encounter_groups(
     store: Store, radius_m: float = MEETING_RADIUS_M, within_s: int = MEETING_WITHIN_S
 ) -> DataFrame:
     """Per day and taxi with a meeting: its direct partners, and the group that chains lead to."""
-    day = time_bucket(F.least("a.fix_epoch", "b.fix_epoch"), DAY_S).alias("day")
+    ends = [F.least(f"a.{end}_epoch", f"b.{end}_epoch") for end in ("first", "last")]
+    day = F.explode(F.sequence(*(time_bucket(end, DAY_S) for end in ends)))
     links = _distinct_taxi_pairs(_meetings(store, radius_m, within_s), day).toDF("day", "a", "b")
     links = materialize(links, "daily-meetings")
     partners = (
@@ -145,66 +154,30 @@ def convoy_trips(
     Every fix of a stretch has a fix of the other trip within `radius_m` and `within_s`. Its ends
     must lie a positive `min_distance_m` apart, which rules out taxis that only queue together.
     """
-    seen = _sightings(store, "trip_id")
-    close = proximity_join(seen, radius_m, within_s, "a.trip_id < b.trip_id", _not_waiting(store))
-    accompanied = _accompanied(close)
-    if store.hot_points():
-        # A stretch includes the arrival at, or the departure from, every place where it waits.
-        # Waiting fixes therefore matter only to the pairs that cover the distance without them.
-        accompanied = materialize(accompanied, "accompanied")
-        waits = seen.where("waiting").join(
-            _far_together(accompanied, min_distance_m), F.expr("trip_id = trip_a")
-        )
-        accompanied = accompanied.unionByName(_with_trip_b(waits, seen, radius_m, within_s))
-
-    start = F.min_by("longitude", "tick"), F.min_by("latitude", "tick")
-    end = F.max_by("longitude", "tick"), F.max_by("latitude", "tick")
-    is_convoy = (F.count("*") >= min_fixes) & (haversine_m(*start, *end) >= min_distance_m)
+    accompanied = lower_first(_meetings(store, radius_m, within_s), "trip_id").selectExpr(
+        "a.*", "b.trip_id AS trip_b", "b.taxi_id AS taxi_b"
+    )
+    in_order = Window.partitionBy("trip_id", "trip_b").orderBy("first_epoch")
+    reached = F.max("last_epoch").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    start = (F.min_by(axis, "first_epoch") for axis in ("longitude", "latitude"))
+    end = (F.max_by(axis, "last_epoch") for axis in ("longitude", "latitude"))
     stretches = (
-        with_run(accompanied.repartition(*_TRIP_PAIR).distinct(), _TRIP_PAIR, along="tick")
-        .groupBy(*_TRIP_PAIR, "taxi_b", "run")
-        .agg(F.min("tick").alias("first"), F.max("tick").alias("last"), is_convoy.alias("convoy"))
-        .where("convoy")
+        accompanied.withColumn("after_break", F.col("first_epoch") > reached + FIX_INTERVAL_S)
+        .withColumn("stretch", F.count_if("after_break").over(in_order))
+        .groupBy("trip_id", "trip_b", "taxi_b", "stretch")
+        .agg(
+            F.min("first_epoch").alias("first"),
+            F.max("last_epoch").alias("last"),
+            haversine_m(*start, *end).alias("distance_m"),
+        )
+        .where(F.expr("last - first") >= (min_fixes - 1) * FIX_INTERVAL_S)
+        .where(F.col("distance_m") >= min_distance_m)
     )
-    return stretches.join(store.timed_trips(), F.expr("trip_id = trip_a")).select(
-        *_TRIP_PAIR,
-        (F.col("first") - _tick("start_epoch")).cast("int").alias("first_idx"),
-        (F.col("last") - _tick("start_epoch")).cast("int").alias("last_idx"),
-        F.col("taxi_id").alias("taxi_a"),
+    return stretches.join(store.timed_trips(), "trip_id").selectExpr(
+        "trip_id AS trip_a",
+        "trip_b",
+        f"int((first - start_epoch) DIV {FIX_INTERVAL_S}) AS first_idx",
+        f"int((last - start_epoch) DIV {FIX_INTERVAL_S}) AS last_idx",
+        "taxi_id AS taxi_a",
         "taxi_b",
     )
-
-
-def _tick(epoch: str) -> Column:
-    """Fix intervals since 1970. It counts a trip's fixes as idx does, but alike for all trips."""
-    return time_bucket(epoch, FIX_INTERVAL_S)
-
-
-def _accompanied(close: DataFrame) -> DataFrame:
-    """Pairs of close fixes as the fixes of trip_a that trip_b accompanies."""
-    return close.select(
-        F.col("a.trip_id").alias("trip_a"),
-        F.col("b.trip_id").alias("trip_b"),
-        F.col("b.taxi_id").alias("taxi_b"),
-        _tick("a.fix_epoch").alias("tick"),
-        "a.longitude",
-        "a.latitude",
-    )
-
-
-def _far_together(accompanied: DataFrame, distance_m: float) -> DataFrame:
-    """The pairs of trips whose accompanied fixes fill a box at least `distance_m` across."""
-    sides = [F.max(axis) - F.min(axis) for axis in space_position()]
-    diagonal = F.sqrt(sum(side * side for side in sides)).alias("diagonal")
-    boxes = accompanied.groupBy(_TRIP_PAIR).agg(diagonal)
-    far = boxes.where(F.col("diagonal") >= chord_m(distance_m) - SLACK_M).select(_TRIP_PAIR)
-    return materialize(far, "convoy-candidates")
-
-
-def _with_trip_b(fixes: DataFrame, seen: DataFrame, radius_m: float, within_s: int) -> DataFrame:
-    """Those of `fixes` that the trip_b named beside each accompanies."""
-    reach = math.ceil(within_s / FIX_INTERVAL_S)
-    ticks = F.explode(F.sequence(_tick("fix_epoch") - reach, _tick("fix_epoch") + reach))
-    same_time = F.expr("b.trip_id = a.trip_b") & (_tick("b.fix_epoch") == F.col("a.tick_b"))
-    probes = fixes.withColumn("tick_b", ticks).alias("a")
-    return _accompanied(probes.join(seen.alias("b"), same_time & are_close(radius_m, within_s)))

@@ -8,6 +8,7 @@ from cabtrace.operators import tracks as track_views
 from cabtrace.plans import (
     audit,
     demand,
+    dispatch,
     encounters,
     extracts,
     fleet,
@@ -71,6 +72,11 @@ def empty_running(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.empty_running(_raw(spark, data_dir))
 
 
+def plan_minimum_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's trips given to as few vehicles as can reach them all in time."""
+    return dispatch.plan_minimum_fleet(_raw(spark, data_dir))
+
+
 def shared_taxi_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence, per taxi id, that several vehicles use it."""
     return schedule.shared_taxi_ids(_raw(spark, data_dir))
@@ -155,8 +161,8 @@ def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def proximity_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every pair of fixes of different taxis within 5 m and 5 seconds of each other."""
-    return encounters.close_fixes(Store(spark, data_dir))
+    """Every two trips that came within 5 m and 5 seconds: how often, when and how close."""
+    return encounters.trip_encounters(Store(spark, data_dir))
 
 
 def encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -238,12 +238,12 @@ SELECT hotspot_id, count(*) AS pickups, count(DISTINCT taxi_id) AS taxis,
 FROM (SELECT node AS record_no, min(label) AS hotspot_id FROM reach GROUP BY 1)
 JOIN pickups USING (record_no) GROUP BY 1"""
 
-CLOSE_FIXES = f"""
+CLOSE_TRIPS = f"""
 WITH {STORE}
-SELECT a.taxi_id AS taxi_a, b.taxi_id AS taxi_b, a.trip_id AS trip_a, b.trip_id AS trip_b,
-       a.idx AS idx_a, b.idx AS idx_b, abs(a.fix_epoch - b.fix_epoch) AS apart_s,
-       {apart("a", "b")} AS distance_m
-FROM {fixes_within("fixes", 5, 5)} WHERE a.taxi_id < b.taxi_id"""
+SELECT a.trip_id AS trip_a, b.trip_id AS trip_b, a.taxi_id AS taxi_a, b.taxi_id AS taxi_b,
+       count(*) AS meetings, min(least(a.fix_time, b.fix_time)) AS first_met,
+       max(greatest(a.fix_time, b.fix_time)) AS last_met, min({apart("a", "b")}) AS closest_m
+FROM {fixes_within("fixes", 5, 5)} WHERE a.trip_id < b.trip_id GROUP BY 1, 2, 3, 4"""
 
 ENCOUNTER_GROUPS = f"""
 WITH RECURSIVE {STORE},

@@ -1,16 +1,20 @@
 """Alerts on arriving trips: entering a watched circle, and meeting another taxi."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrace.functions.times import DAY_S, fix_epoch, time_bucket, utc_time
+from cabtrace.functions.columns import equal_runs
+from cabtrace.functions.times import DAY_S, FIX_INTERVAL_S, fix_epoch, time_bucket, utc_time
 from cabtrace.operators.circles import circle_join
 from cabtrace.operators.proximity import proximity_join
-from cabtrace.operators.tracks import record_fixes
-from cabtrace.plans.encounters import MEETING_RADIUS_M, MEETING_WITHIN_S
+from cabtrace.operators.tracks import record_fixes, with_track
+from cabtrace.plans.encounters import MEETING_RADIUS_M, MEETING_WITHIN_S, per_trip_pair
 from cabtrace.plans.places import watched_circles
-from cabtrace.streaming.base import TripStreamJob, occurring
-from cabtrace.streaming.tables import AppendTable
+from cabtrace.sources.scratch import materialize
+from cabtrace.streaming.base import TripStreamJob
+from cabtrace.streaming.tables import AppendTable, DailyHistory
 
 
 def _timed_fixes(records: DataFrame) -> DataFrame:
@@ -19,6 +23,33 @@ def _timed_fixes(records: DataFrame) -> DataFrame:
     )
 
 
+def _days_within(seconds: int) -> Column:
+    """A row for each day that a stay comes this close to."""
+    ends = F.col("first_epoch") - seconds, F.col("last_epoch") + seconds
+    return F.explode(F.sequence(*(time_bucket(end, DAY_S) for end in ends))).alias("day")
+
+
+def _daily_stays(records: DataFrame) -> DataFrame:
+    """The stays of each track, cut at midnight so that each lies within its `day`."""
+    runs = f"""transform(runs, run -> (
+        track[run.first][0] AS longitude, track[run.first][1] AS latitude,
+        start_epoch + {FIX_INTERVAL_S}L * run.first AS first_epoch,
+        start_epoch + {FIX_INTERVAL_S}L * run.last AS last_epoch))"""
+    first_of_day = F.expr(f"day * {DAY_S} + pmod(first_epoch, {FIX_INTERVAL_S})")
+    return (
+        with_track(records, min_fixes=1)
+        .withColumn("runs", equal_runs("track"))
+        .selectExpr("record_no AS trip_id", "taxi_id", f"inline({runs})")
+        .select("*", _days_within(0))
+        .withColumns(
+            {
+                "first_epoch": F.greatest("first_epoch", first_of_day),
+                "last_epoch": F.least("last_epoch", first_of_day + (DAY_S - FIX_INTERVAL_S)),
+            }
+        )
+    )
+
+
 class LandmarkAlerts(TripStreamJob):
     """One alert per trip and landmark whose circle it entered.
 
@@ -52,7 +83,7 @@ class LandmarkAlerts(TripStreamJob):
 class TaxiEncounters(TripStreamJob):
     """One row per pair of trips by different taxis that met, however far apart the two arrived.
 
-    The table `fixes` keeps all that has arrived. A batch is matched with the days of it that the
+    The table `stays` keeps all that has arrived. A batch is matched with the days of it that the
     batch touches, so a pair is found exactly once: when the later of its trips arrives. A
     stream-stream join would hold the same rows in executor state, with no watermark to free them.
     """
@@ -67,11 +98,11 @@ class TaxiEncounters(TripStreamJob):
         super().__init__(spark, folder)
         self.radius_m = radius_m
         self.within_s = within_s
-        self.fixes = AppendTable(
+        self.stays = DailyHistory(
             spark,
-            f"{self.folder}/fixes",
-            "record_no bigint, taxi_id bigint, fix_epoch bigint, "
-            "longitude double, latitude double, day bigint, arrived_in bigint",
+            f"{self.folder}/stays",
+            "trip_id bigint, taxi_id bigint, longitude double, latitude double, "
+            "first_epoch bigint, last_epoch bigint",
         )
         self.encounters = AppendTable(
             spark,
@@ -81,27 +112,17 @@ class TaxiEncounters(TripStreamJob):
         )
 
     def transform(self, records: DataFrame) -> DataFrame:
-        return _timed_fixes(records).withColumn("day", time_bucket("fix_epoch", DAY_S))
+        return _daily_stays(records)
 
     def save_batch(self, rows: DataFrame, batch_id: int) -> None:
-        marked = rows.withColumn("arrived_in", F.lit(batch_id).cast("bigint"))
-        arrived = self.fixes.write(marked.sortWithinPartitions("day"), batch_id)
-        edges = [time_bucket(F.col("fix_epoch") + side * self.within_s, DAY_S) for side in (-1, 1)]
-        days_in_reach = arrived.select(F.explode(F.sequence(*edges)).alias("day"))
-        known = self.fixes.read().where(occurring(days_in_reach, "day"))
-
-        once = "b.arrived_in < a.arrived_in OR a.record_no < b.record_no"
-        met = proximity_join(known, self.radius_m, self.within_s, once, f"arrived_in = {batch_id}")
-        pairs = met.groupBy(
-            F.expr("least(a.record_no, b.record_no) AS record_a"),
-            F.expr("greatest(a.record_no, b.record_no) AS record_b"),
-            F.expr("if(a.record_no < b.record_no, a.taxi_id, b.taxi_id) AS taxi_a"),
-            F.expr("if(a.record_no < b.record_no, b.taxi_id, a.taxi_id) AS taxi_b"),
-        ).agg(
-            F.count("*").alias("meetings"),
-            utc_time(F.expr("min(least(a.fix_epoch, b.fix_epoch))")).alias("first_met"),
-        )
-        self.encounters.write(pairs, batch_id)
+        arrived = materialize(rows, "arrived-stays")
+        self.stays.write(arrived, batch_id)
+        in_reach = self.stays.read(arrived.select(_days_within(self.within_s)))
+        join = partial(proximity_join, materialize(in_reach, "stays"), self.radius_m, self.within_s)
+        new, old = f"batch_id = {batch_id}", f"batch_id < {batch_id}"
+        pairs = per_trip_pair(join(left=new).union(join(left=old, right=new)))
+        named = pairs.withColumnsRenamed({"trip_a": "record_a", "trip_b": "record_b"})
+        self.encounters.write(named.drop("last_met", "closest_m"), batch_id)
 
     def result(self) -> DataFrame:
         return self.encounters.read()

@@ -2,14 +2,11 @@
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cabtrace.schemas import SCHEMAS
-
-# Beyond this many distinct values, `occurring` names their range instead of listing them.
-_MAX_LISTED = 1_000
+from cabtrace.sources.scratch import scratch_scope
 
 
 def read_trip_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1_000) -> DataFrame:
@@ -18,17 +15,6 @@ def read_trip_stream(spark: SparkSession, inbox: str, files_per_batch: int = 1_0
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(inbox)
 
 
-def occurring(rows: DataFrame, name: str) -> Column:
-    """A filter on a calendar column that keeps at least the values which occur in `rows`.
-
-    It is made of constants, so it prunes the scan of a job's history to the days of one batch.
-    """
-    values = [row[0] for row in rows.select(name).distinct().limit(_MAX_LISTED + 1).collect()]
-    if len(values) <= _MAX_LISTED:
-        return F.col(name).isin(values)
-    return F.col(name).between(*rows.agg(F.min(name), F.max(name)).first())
-
-
 class TripStreamJob(ABC):
     """A job that keeps tables in `folder` up to date with a stream of trip records."""
 
@@ -57,11 +43,15 @@ class TripStreamJob(ABC):
             self.transform(records)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.save_batch)
+            .foreachBatch(self._save_and_tidy_up)
             .trigger(**trigger)
             .start()
         )
 
+    def _save_and_tidy_up(self, rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self.save_batch(rows, batch_id)
+
     def catch_up(self, records: DataFrame) -> DataFrame:
         """Process what has arrived, and return the result."""
         self.start(records).awaitTermination()

@@ -7,8 +7,9 @@ from cabtrace.functions.times import DAY_S, duration_s, time_bucket
 from cabtrace.operators.ordered import with_next
 from cabtrace.operators.skew import lookup_join
 from cabtrace.operators.tracks import with_fix_count
-from cabtrace.streaming.base import TripStreamJob, occurring
-from cabtrace.streaming.tables import AppendTable, UpsertTable
+from cabtrace.sources.scratch import materialize
+from cabtrace.streaming.base import TripStreamJob
+from cabtrace.streaming.tables import DailyHistory, UpsertTable
 
 _TAXI_DAY = ["taxi_id", "day"]
 
@@ -23,10 +24,10 @@ class IdleTime(TripStreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.spans = AppendTable(
+        self.spans = DailyHistory(
             spark,
             f"{self.folder}/spans",
-            "taxi_id bigint, day bigint, start_epoch bigint, record_no bigint, end_epoch bigint",
+            "taxi_id bigint, start_epoch bigint, record_no bigint, end_epoch bigint",
         )
         self.days = UpsertTable(
             spark,
@@ -53,11 +54,11 @@ class IdleTime(TripStreamJob):
         )
 
     def save_batch(self, rows: DataFrame, batch_id: int) -> None:
-        arrived = self.spans.write(rows.sortWithinPartitions("day"), batch_id)
-        same_days = self.spans.read().where(occurring(arrived, "day"))
+        arrived = materialize(rows, "arrived-spans")
+        self.spans.write(arrived, batch_id)
         changed = arrived.select(_TAXI_DAY).distinct()
-        touched = lookup_join(same_days, changed, _TAXI_DAY, ["record_no"], "left_semi")
-        self.days.write(_per_day(touched, cut_from=same_days), batch_id)
+        touched = lookup_join(self.spans.read(arrived), changed, _TAXI_DAY, ["record_no"], "semi")
+        self.days.write(_per_day(materialize(touched, "touched-spans")), batch_id)
         days = self.days.read().join(changed.select("taxi_id").distinct(), "taxi_id", "left_semi")
         self.figures.write(_per_taxi(days), batch_id)
 
@@ -66,9 +67,9 @@ class IdleTime(TripStreamJob):
         return self.figures.read()
 
 
-def _per_day(spans: DataFrame, cut_from: DataFrame) -> DataFrame:
+def _per_day(spans: DataFrame) -> DataFrame:
     return (
-        with_next(spans, _TAXI_DAY, ["start_epoch", "record_no"], ["start_epoch"], cut_from)
+        with_next(spans, _TAXI_DAY, ["start_epoch", "record_no"], ["start_epoch"])
         .withColumn("gap_s", F.expr("next.start_epoch - end_epoch"))
         .groupBy(_TAXI_DAY)
         .agg(

@@ -5,11 +5,13 @@ A job's tables go to `out_dir`, by default a new folder under the cluster's chec
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cabtrace.functions.columns import digest
 from cabtrace.sources.files import matching_paths, size_in_bytes
-from cabtrace.sources.scratch import scratch_folder
+from cabtrace.sources.scratch import materialize, scratch_folder, scratch_scope
 from cabtrace.sources.tables import (
     LARGEST_SPLIT_BYTES,
     SMALLEST_SPLIT_BYTES,
+    append_parquet,
     read_table,
     table_path,
 )
@@ -18,26 +20,37 @@ from cabtrace.streaming.base import TripStreamJob, read_trip_stream
 from cabtrace.streaming.boards import LatestTrips, StandDemand, TaxiStatus
 from cabtrace.streaming.idle import IdleTime
 from cabtrace.streaming.ingest import IngestTrips
-from cabtrace.streaming.tables import MARK_SUCCESS
 
 
 def _backfill(job: TripStreamJob, data_dir: str, batches: int = 3) -> DataFrame:
-    """Feed `raw_trips` through a job in several batches; a second call takes up where it stopped.
+    """Feed `raw_trips` through a job in several batches.
 
     A file stream cannot split a file between batches, so the records are first laid out, unchanged,
-    as files of consecutive record numbers in the job's own inbox.
+    as files of consecutive record numbers in the job's own inbox. A later call takes up where the
+    last one stopped and adds the records that are new since.
     """
     spark, inbox = job.spark, f"{job.folder}/inbox"
     size = size_in_bytes(spark, table_path(data_dir, "raw_trips"))
     busy_cores = min(spark.sparkContext.defaultParallelism, size // SMALLEST_SPLIT_BYTES + 1)
     files_per_batch = max(busy_cores, size // (batches * LARGEST_SPLIT_BYTES))
-    if not matching_paths(spark, f"{inbox}/_SUCCESS"):
-        raw = read_table(spark, data_dir, "raw_trips")
-        files = raw.repartitionByRange(batches * files_per_batch, "record_no")
-        files.write.options(**MARK_SUCCESS).parquet(inbox, mode="overwrite")
+    records = read_table(spark, data_dir, "raw_trips")
+    with scratch_scope():
+        if resuming := matching_paths(spark, f"{inbox}/part-*"):
+            records = _not_yet_fed(records, inbox)
+        if not (resuming and records.isEmpty()):
+            files = records.repartitionByRange(batches * files_per_batch, "record_no")
+            append_parquet(files, inbox)
     return job.catch_up(read_trip_stream(spark, inbox, files_per_batch))
 
 
+def _not_yet_fed(records: DataFrame, inbox: str) -> DataFrame:
+    """The records that `inbox` lacks. A stream cannot take one back, so none may have changed."""
+    fed, whole = records.sparkSession.read.schema(records.schema).parquet(inbox), records.columns
+    if not fed.select(digest(whole)).subtract(records.select(digest(whole))).isEmpty():
+        raise ValueError(f"Records in {inbox} have left the source or differ; use a new folder.")
+    return materialize(records.join(fed, "record_no", "left_anti"), "new-records")
+
+
 def _folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir or scratch_folder(spark, "stream")
 

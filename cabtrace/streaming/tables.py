@@ -1,4 +1,4 @@
-"""Parquet tables that a micro-batch can safely write twice: each batch owns one folder."""
+"""Parquet tables that a micro-batch can safely write twice: each batch owns its folders."""
 
 from collections.abc import Sequence
 
@@ -30,6 +30,10 @@ class AppendTable:
     def read(self) -> DataFrame:
         return self._scan(self._finished_batches()).drop("batch_id")
 
+    def next_batch_id(self) -> int:
+        """The id for a batch that no stream has numbered."""
+        return max(self._finished_batches(), default=-1) + 1
+
     def _finished_batches(self) -> list[int]:
         markers = matching_paths(self.spark, f"{self.folder}/batch_id=*/_SUCCESS")
         return sorted(int(marker.split("/")[-2].removeprefix("batch_id=")) for marker in markers)
@@ -71,3 +75,29 @@ class UpsertTable(AppendTable):
 
     def _latest(self, versions: DataFrame) -> DataFrame:
         return top_per_group(versions, self.key, ["-batch_id"]).drop("batch_id")
+
+
+class DailyHistory:
+    """Everything that has arrived, filed by its `day`, so that a batch opens only its own days.
+
+    A batch's cost thus follows the traffic of those days, not the age of the stream.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self.spark = spark
+        self.folder = folder
+        self.schema = f"{schema}, day bigint, batch_id bigint"
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch's rows. A repeated batch has the same days, and replaces its part of each."""
+        by_day = rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "day")
+        writer = by_day.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.folder, mode="overwrite", partitionBy=["day", "batch_id"])
+
+    def read(self, days: DataFrame) -> DataFrame:
+        """All rows of each `day` in `days`. The calendar bounds their number."""
+        wanted = {str(day) for (day,) in days.select("day").distinct().collect()}
+        folders = matching_paths(self.spark, f"{self.folder}/day=*")
+        if chosen := [folder for folder in folders if folder.rpartition("=")[2] in wanted]:
+            return self.spark.read.schema(self.schema).load(chosen, "parquet", basePath=self.folder)
+        return small_table(self.spark, [], self.schema)

@@ -22,6 +22,8 @@ STATED = {
     jobs.delete_cascade: jobs_sql.SIZES_AFTER_DELETE,
     jobs.repair_store: jobs_sql.SIZES_AFTER_REPAIR,
     jobs.profile_raw_trips: jobs_sql.DELIVERY_HEADLINES,
+    jobs.daily_fleet_report: jobs_sql.DAILY_FLEET_REPORT,
+    jobs.refresh_trip_summaries: jobs_sql.AMENDED_TRIP_SUMMARIES,
     jobs.run_fleet_report: jobs_sql.FLEET_REPORT_SIZES,
     jobs.dataset_counts: jobs_sql.DATASET_COUNTS,
     jobs.avg_trips_per_taxi: jobs_sql.AVG_TRIPS_PER_TAXI,
@@ -60,7 +62,7 @@ STATED = {
     plans.nearest_landmark: plans_sql.NEAREST_LANDMARK,
     plans.stand_profile: plans_sql.STAND_PROFILE,
     plans.pickup_hotspots: plans_sql.PICKUP_HOTSPOTS,
-    plans.proximity_join: plans_sql.CLOSE_FIXES,
+    plans.proximity_join: plans_sql.CLOSE_TRIPS,
     plans.encounter_groups: plans_sql.ENCOUNTER_GROUPS,
     plans.convoy_trips: plans_sql.CONVOY_TRIPS,
     plans.column_profile: plans_sql.COLUMN_PROFILE,

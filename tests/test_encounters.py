@@ -1,4 +1,4 @@
-"""Encounters in a queue, where pairing only the arrivals must lose no meeting and no convoy."""
+"""Encounters in a queue, where pairing whole stays must lose no meeting and no convoy."""
 
 import random
 from datetime import date, datetime, timedelta
@@ -6,10 +6,13 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from cabtrace.jobs import queries as jobs
+from cabtrace.operators.proximity import proximity_join
 from cabtrace.plans import queries as plans
+from cabtrace.plans.encounters import stays
 from cabtrace.session import MAX_ROWS_PER_KEY
 from cabtrace.store import Store
-from tests.helpers import assert_as_stated, assert_rows, at, session_with, write_folder
+from cabtrace.streaming import queries as streaming
+from tests.helpers import assert_as_stated, assert_rows, at, record, session_with, write_folder
 from tests.statements import STATED
 
 
@@ -32,13 +35,13 @@ def queue(tmp_path_factory) -> str:
 
 
 @pytest.mark.side_by_side
+@pytest.mark.parametrize("rows_per_key", [500, 200_000])
 @pytest.mark.parametrize(
-    "query", [jobs.taxi_encounters, plans.encounter_groups, plans.convoy_trips]
+    "query",
+    [jobs.taxi_encounters, plans.proximity_join, plans.encounter_groups, plans.convoy_trips],
 )
-def test_waiting_fixes_are_skipped_without_loss(spark, queue, query):
-    session = session_with(spark, {MAX_ROWS_PER_KEY: 500})
-    assert len(Store(session, queue).hot_points()) == 3
-    result = query(session, queue)
+def test_waiting_fixes_are_joined_as_stays_without_loss(spark, queue, query, rows_per_key):
+    result = query(session_with(spark, {MAX_ROWS_PER_KEY: rows_per_key}), queue)
     assert result.count() > 10
     assert_as_stated(result, STATED[query], queue)
 
@@ -53,3 +56,28 @@ def test_a_meeting_counts_on_a_day_on_which_both_taxis_only_wait(spark, tmp_path
     )
     groups = plans.encounter_groups(session_with(spark, {MAX_ROWS_PER_KEY: 500}), folder)
     assert_rows(groups, [(date(2022, 6, d), taxi, 1, 2, 1) for d in (1, 2, 3) for taxi in (1, 2)])
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("fixes", [24, 240])
+def test_a_longer_wait_gives_no_more_joined_rows(spark, tmp_path, fixes):
+    folder = write_folder(
+        tmp_path,
+        trips=[(n, n, n, datetime(2022, 6, 1, 12, 0, n % 5), "A", False) for n in range(20)],
+        trip_paths=[(taxi, 0, idx) for taxi in range(20) for idx in range(fixes)],
+        gps_points=[(0, *reversed(at()))],
+    )
+    joined = proximity_join(stays(Store(spark, folder)), radius_m=5, within_s=5)
+    assert_rows(joined.select("meetings"), [(fixes,)] * 190)
+
+
+@pytest.mark.side_by_side
+def test_the_stream_counts_every_meeting_of_a_queue_around_midnight(spark, tmp_path):
+    chance = random.Random(12)
+    waits = [[at(chance.choice([0, 4]))] * chance.choice([1, 3, 50, 6_000]) for _ in range(30)]
+    records = [
+        record(n, [*wait, at(90), at()], taxi_id=n % 25, start_epoch=chance.randrange(-100, 20))
+        for n, wait in enumerate(waits)
+    ]
+    folder, query = write_folder(tmp_path, raw_trips=records), streaming.stream_taxi_encounters
+    assert_as_stated(query(spark, folder), STATED[query], folder)

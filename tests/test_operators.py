@@ -9,21 +9,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from cabtrace.functions.geo import cell_id, cell_x, cell_y
-from cabtrace.operators.circles import circle_join, nearest_join
+from cabtrace.operators.circles import circle_join, nearest_join, with_nearest_of_few
 from cabtrace.operators.communities import communities
 from cabtrace.operators.components import connected_components
 from cabtrace.operators.density import dense_clusters
 from cabtrace.operators.median import group_medians
 from cabtrace.operators.ordered import number_rows, running_max, with_next
 from cabtrace.operators.pagerank import page_rank
-from cabtrace.operators.proximity import proximity_join
+from cabtrace.operators.proximity import lower_first, proximity_join
 from cabtrace.operators.shortest_paths import least_costs
 from cabtrace.operators.skew import hot_keys, lookup_join
-from cabtrace.session import MAX_ROWS_PER_KEY
 from cabtrace.sources.tables import small_table
 from tests import brute_force
 from tests.awkward import ACROSS_THE_DATE_LINE, ACROSS_THE_POLE
-from tests.helpers import assert_rows, at, metres, rows_of, session_with
+from tests.helpers import assert_rows, at, metres, rows_of
 
 pytestmark = pytest.mark.side_by_side
 
@@ -82,7 +81,10 @@ def test_medians_of_large_small_tied_and_lopsided_groups(cramped):
     assert medians == {group: statistics.median(values) for group, values in groups.items()}
 
 
-FIXES = "n bigint, taxi_id bigint, fix_epoch bigint, longitude double, latitude double"
+STAYS = (
+    "trip_id bigint, taxi_id bigint, first_epoch bigint, last_epoch bigint, "
+    "longitude double, latitude double"
+)
 
 
 def test_proximity_join_finds_each_close_pair_once_also_in_a_crowded_cell(cramped):
@@ -94,8 +96,8 @@ def test_proximity_join_finds_each_close_pair_once_also_in_a_crowded_cell(crampe
         for n in range(700)
     ]
     fixes = [(n, *fix) for n, fix in enumerate(edges + crowd + scattered)]
-    table = small_table(cramped, fixes, FIXES)
-    pairs = proximity_join(table, 5, 5, "a.n < b.n").selectExpr("a.n AS a", "b.n AS b")
+    table = small_table(cramped, [(*fix[:3], *fix[2:]) for fix in fixes], STAYS)
+    pairs = lower_first(proximity_join(table, 5, 5), "trip_id").select("a.trip_id", "b.trip_id")
     expected = [
         (a[0], b[0])
         for a, b in combinations(fixes, 2)
@@ -107,10 +109,25 @@ def test_proximity_join_finds_each_close_pair_once_also_in_a_crowded_cell(crampe
 
 def test_a_taxi_with_very_many_fixes_in_one_spot_is_not_paired_with_itself(spark):
     # Comparing all of these fixes with each other would take hours.
-    fixes = spark.range(500_000).selectExpr(
-        "id", "least(id, 1) AS taxi_id", "0 AS fix_epoch", "-8.6D AS longitude", "41.1D AS latitude"
-    )
-    assert proximity_join(fixes, 5, 5, "true").count() == 2 * 499_999
+    stays = spark.range(500_000).selectExpr("id", "least(id, 1)", "0", "0", "-8.6D", "41.1D")
+    names = [field.split()[0] for field in STAYS.split(",")]
+    assert proximity_join(stays.toDF(*names), 5, 5).count() == 499_999
+
+
+@pytest.mark.parametrize("within_s", [0, 5, 15, 40])
+def test_the_series_of_two_stays_are_exactly_their_close_fixes(spark, within_s):
+    chance = random.Random(within_s)
+    starts = [chance.randrange(-400, 400) for _ in range(60)]
+    stays = [(n, n, t, t + 15 * chance.choice([0, 1, 30]), *at()) for n, t in enumerate(starts)]
+    series = lower_first(proximity_join(small_table(spark, stays, STAYS), 5, within_s), "trip_id")
+    found = [
+        (a["trip_id"], a["first_epoch"] + 15 * n, b["trip_id"], b["first_epoch"] + 15 * n)
+        for a, b, count, _ in rows_of(series)
+        for n in range(count)
+    ]
+    fixes = [(n, t) for n, _, first, last, *_ in stays for t in range(first, last + 1, 15)]
+    close = [(*a, *b) for a, b in combinations(fixes, 2) if abs(a[1] - b[1]) <= within_s]
+    assert sorted(found) == [pair for pair in close if pair[0] != pair[2]]
 
 
 def scattered_places(chance: random.Random, count: int) -> list[tuple]:
@@ -136,14 +153,11 @@ def test_nearest_target_however_far(cramped):
     chance = random.Random(5)
     spots, targets = scattered_places(chance, 400), scattered_places(chance, 80)[:44]
     targets.append((-1, *targets[0][1:]))
-    nearest = nearest_join(
-        small_table(cramped, spots, "s int, longitude double, latitude double"),
-        "s",
-        small_table(cramped, targets, "t int, longitude double, latitude double"),
-        "t",
-    )
+    spot_rows = small_table(cramped, spots, "s int, longitude double, latitude double")
+    target_rows = small_table(cramped, targets, "t int, longitude double, latitude double")
     expected = [(s[0], min((metres(s[1:], t[1:]), t[0]) for t in targets)[1]) for s in spots]
-    assert_rows(nearest.select("s", "t"), expected)
+    assert_rows(nearest_join(spot_rows, "s", target_rows, "t").select("s", "t"), expected)
+    assert_rows(with_nearest_of_few(spot_rows, target_rows, "t").select("s", "nearest.t"), expected)
 
 
 def test_components_of_a_chain_a_star_and_scattered_links(cramped):
@@ -218,8 +232,7 @@ def test_communities_found_by_several_blocks_rival_louvain(spark):
         a, b = sorted(chance.sample(range(120), 2))
         if a // 20 == b // 20 or chance.random() < 0.08:
             links[a, b] += 1
-    in_five_blocks = session_with(spark, {MAX_ROWS_PER_KEY: 400})
     rows = [(*link, weight) for link, weight in links.items()]
-    found = communities(small_table(in_five_blocks, rows, "a bigint, b bigint, weight bigint"))
+    found = communities(small_table(spark, rows, "a bigint, b bigint, weight bigint"))
     reached = brute_force.modularity(links, dict(rows_of(found.select("node", "community"))))
     assert reached >= brute_force.modularity(links, brute_force.louvain(links)) - 0.05

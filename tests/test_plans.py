@@ -5,8 +5,19 @@ import re
 import pytest
 
 from cabtrace.functions.geo import CENTRE_BOX
-from cabtrace.plans import encounters, extracts, fleet, profile, schedule, sketches, tracks, traffic
-from cabtrace.sources.scratch import materialize, scratch_folder
+from cabtrace.plans import (
+    encounters,
+    extracts,
+    fleet,
+    places,
+    profile,
+    schedule,
+    sketches,
+    tracks,
+    traffic,
+)
+from cabtrace.sources.files import matching_paths
+from cabtrace.sources.scratch import materialize, release, scratch_folder, scratch_scope, supersede
 from cabtrace.sources.tables import read_table
 from cabtrace.store import Store
 from tests.helpers import at, plan_of, raw_trips, record, rows_of
@@ -83,12 +94,31 @@ def test_a_taxis_trips_are_shuffled_by_block_and_only_once(store):
     assert "ReusedExchange" in final_plan
 
 
-def test_the_search_for_encounters_shuffles_fixes_once_and_never_broadcasts_them(spark, tiny_dir):
+def test_the_search_for_encounters_is_one_join_of_stays_and_never_broadcasts_them(spark, tiny_dir):
     pairs = encounters.taxi_encounters(Store(spark, tiny_dir))
+    assert plan_of(pairs).count("Exchange hashpartitioning(_cell") == 2
+    pairs.collect()
+    assert "Broadcast" not in plan_of(pairs)
+
+
+def test_the_screen_for_close_tracks_shuffles_fixes_once(spark, tiny_dir):
+    pairs = encounters.close_pairs_by_start(Store(spark, tiny_dir))
     pairs.collect()
     assert "ReusedExchange" in plan_of(pairs) and "Broadcast" not in plan_of(pairs)
 
 
+def test_drop_offs_find_their_nearest_landmark_without_a_shuffle(spark, tiny_dir, raw):
+    nearest = places.nearest_landmark(raw, read_table(spark, tiny_dir, "landmarks"))
+    outside_the_subquery = re.sub(r"(?m)^ *:.*", "", plan_of(nearest))
+    assert "polyline:string" in outside_the_subquery and "Exchange" not in outside_the_subquery
+
+
+def test_paths_are_not_shuffled_for_a_few_points(spark, tiny_dir):
+    store = Store(spark, tiny_dir)
+    in_the_centre = store.points.where(CENTRE_BOX.contains())
+    assert "hashpartitioning" not in plan_of(store.paths_at(in_the_centre))
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize(
     "analysis",
@@ -111,3 +141,16 @@ def test_intermediate_tables_lie_in_the_checkpoint_folder(spark, raw):
     shared = scratch_folder(spark, "any").rpartition("/")[0]
     files = materialize(raw.select("taxi_id"), "taxis").inputFiles()
     assert files and all(shared.removeprefix("file:") in file for file in files)
+
+
+def test_only_superseded_intermediate_tables_are_removed(spark, raw):
+    def exists(table) -> bool:
+        return bool(matching_paths(spark, table.inputFiles()[0]))
+
+    outside = materialize(raw.select("taxi_id"), "outside")
+    with scratch_scope():
+        first = materialize(outside, "first")
+        second = supersede(first, first.distinct(), "second")
+        release(outside.distinct(), spark.read.parquet(*outside.inputFiles()))
+        assert (exists(first), exists(second)) == (False, True)
+    assert (exists(outside), exists(second)) == (True, False)

@@ -1,5 +1,7 @@
 """Every query against its SQL statement: on sample tables, on odd rows, and on no rows at all."""
 
+import inspect
+
 import pytest
 
 from cabtrace.jobs import queries as jobs
@@ -24,9 +26,13 @@ ORDERED = {
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("query", STATED, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("tables", ["awkward", "tiny", "empty"])
-def test_query_gives_its_stated_result(spark, folders, tables, query):
-    folder = folders[tables]
-    assert_as_stated(query(spark, folder), STATED[query], folder, query in ORDERED)
+def test_query_gives_its_stated_result(spark, folders, tmp_path, tables, query):
+    folder, out_dir = folders[tables], []
+    if tables == "awkward" and "out_dir" in inspect.signature(query).parameters:
+        # A second run into the same folder has to give the stated result too.
+        out_dir = [str(tmp_path)]
+        query(spark, folder, *out_dir)
+    assert_as_stated(query(spark, folder, *out_dir), STATED[query], folder, query in ORDERED)
 
 
 @pytest.mark.side_by_side
@@ -36,6 +42,8 @@ def test_query_gives_its_stated_result(spark, folders, tables, query):
         jobs.taxi_totals,
         jobs.close_pairs_by_start,
         jobs.delete_cascade,
+        jobs.append_trip_batch,
+        jobs.trips_near_landmark,
         plans.stand_profile,
         plans.detour_trips,
         plans.landmark_visits,

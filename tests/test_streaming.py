@@ -5,16 +5,18 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cabtrace.sources.files import matching_paths
+from cabtrace.sources.scratch import materialize
 from cabtrace.sources.tables import read_table, small_table
-from cabtrace.streaming import sql
+from cabtrace.streaming import queries, sql
 from cabtrace.streaming.alerts import LandmarkAlerts, TaxiEncounters
 from cabtrace.streaming.base import read_trip_stream
 from cabtrace.streaming.boards import LatestTrips, StandDemand, TaxiStatus
 from cabtrace.streaming.idle import IdleTime
 from cabtrace.streaming.ingest import IngestTrips
-from cabtrace.streaming.tables import AppendTable, UpsertTable
+from cabtrace.streaming.tables import AppendTable, DailyHistory, UpsertTable
 from tests import awkward
-from tests.helpers import assert_as_stated, assert_rows, write_folder, write_rows
+from tests.helpers import assert_as_stated, assert_rows, at, record, write_folder, write_rows
 
 pytestmark = pytest.mark.side_by_side
 
@@ -74,3 +76,35 @@ def test_a_half_written_batch_is_not_read(spark, tmp_path):
     table.write(small_table(spark, [(1, 1)], table.schema), batch_id=0)
     write_rows(tmp_path / "batch_id=1" / "part-0.parquet", "origin_stands", [(2, 2)])
     assert_rows(table.read(), [(1, 1)])
+
+
+@pytest.mark.parametrize(("kind", "history"), [(IdleTime, "spans"), (TaxiEncounters, "stays")])
+def test_a_batch_opens_only_its_own_days_and_leaves_no_scratch(spark, tmp_path, kind, history):
+    job, opened, scratch = kind(spark, str(tmp_path / "job")), [], []
+    table = getattr(job, history)
+
+    def watched_read(days):
+        rows = DailyHistory.read(table, days)
+        opened.append({"/".join(file.split("/")[-3:-1]) for file in rows.inputFiles()})
+        scratch.extend(materialize(days, "probe").inputFiles())
+        return rows
+
+    table.read = watched_read
+    for n, day in enumerate([5, 9, 5]):
+        trip = record(n, [at()], start_epoch=day * 86_400 + 600)
+        write_rows(tmp_path / "inbox" / f"{n}.parquet", "raw_trips", [trip])
+        job.catch_up(read_trip_stream(spark, str(tmp_path / "inbox")))
+    first = "day=5/batch_id=0"
+    assert opened == [{first}, {"day=9/batch_id=1"}, {first, "day=5/batch_id=2"}]
+    assert scratch and not any(matching_paths(spark, file) for file in scratch)
+
+
+def test_a_backfill_takes_in_new_records_and_refuses_changed_ones(spark, tmp_path):
+    def backfill(name: str, records: list[tuple]):
+        source = write_folder(tmp_path / name, raw_trips=records)
+        return queries.stream_taxi_status(spark, source, str(tmp_path / "job")).select("trips")
+
+    assert_rows(backfill("first", [record(5)]), [(1,)])
+    assert_rows(backfill("grown", [record(2), record(5), record(9)]), [(3,)])
+    with pytest.raises(ValueError, match="differ"):
+        backfill("changed", [record(2), record(5, taxi_id=8), record(9)])
