@@ -47,9 +47,9 @@ def format_conversations(
     """conv_id, part, text and loss_spans for rows of (conv_id, turn, role, text).
 
     loss_spans are the code points [start, end) of each text of `loss_role`, without the markers. A
-    conversation is one row, with a null `part`. Only if it weighs over `part_bytes`, at 1 KiB a turn
-    plus its texts, is it cut between turns into rows of about that weight, ordered by `part`; no task
-    then needs all of it.
+    conversation is one row, with a null `part`. Only if it weighs over `part_bytes`, at 1 KiB a
+    turn plus its texts, is it cut between turns into rows of about that weight, ordered by `part`;
+    no task then needs all of it.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and then text, and
     repeated rows stay. Rows without a conv_id form one conversation.

@@ -47,8 +47,8 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, whose text has no match with any item of `benchmark`.
 
-    Rows are indexed under a hash of doc_id and text together, so each is judged by its own text even
-    if its doc_id is null or repeats.
+    Rows are indexed under a hash of doc_id and text together, so each is judged by its own text
+    even if its doc_id is null or repeats.
     """
     row_key = F.xxhash64("doc_id", "text")
     index = build_index(documents.select(row_key.alias("doc_id"), "text"))

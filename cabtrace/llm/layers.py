@@ -43,7 +43,7 @@ _COMPRESSED = (_ZSTANDARD, *(magic for magics, _ in _FORMATS.values() for magic
 
 
 class Decoded(NamedTuple):
-    """Unwrapped `data`; `source` maps a span of it to the span of the outer text that encodes it."""
+    """Unwrapped `data`; `source` maps a span of it to the span that encodes it one level up."""
 
     encoding: str
     data: bytes
@@ -120,7 +120,7 @@ def _part_map(parts: list[bytes], sources: list[int]) -> Callable[[int, int], Sp
 
 
 def _from_base64(run: re.Match) -> Iterator[Decoded]:
-    """The run from each of its first four characters on, as other text may be glued to its front."""
+    """The run from each of its first four characters on, as text may be glued to its front."""
     digits = run[0].translate(_URL_SAFE, b"\r\n")
     for skipped in range(4):
         usable = len(digits) - ((len(digits) - skipped) % 4 == 1)

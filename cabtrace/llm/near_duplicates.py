@@ -42,12 +42,13 @@ def near_duplicate_classes(
     """doc_id, n_shingles, component_id and kept for each row of (doc_id, text).
 
     Words are split at ASCII white space, with A to Z in lower case. Two documents are linked if
-    their shingle sets have a Jaccard similarity of `min_percent` or more. component_id is the lowest
-    doc_id that links lead to, and that document is the one kept. No link is false. The bands miss a
-    pair at 80% with a chance below 1 in 100,000, at 85% below 1 in 100 million, but at 70% of 2%.
+    their shingle sets have a Jaccard similarity of `min_percent` or more. component_id is the
+    lowest doc_id that links lead to, and that document is the one kept. No link is false. The bands
+    miss a pair at 80% with a chance below 1 in 100,000, at 85% below 1 in 100 million, but at 70%
+    of 2%.
 
-    A text without words, or a row without a doc_id, is linked with nothing and kept. Rows that share
-    a doc_id count as one document with the links of all their texts.
+    A text without words, or a row without a doc_id, is linked with nothing and kept. Rows that
+    share a doc_id count as one document with the links of all their texts.
     """
     texts = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     summary = per_block(

@@ -55,7 +55,8 @@ def build_index(
     """Index every word of (doc_id, text), store the index, and return it.
 
     It goes to the new `folder`, from which `spark.read.parquet` opens it again, or else lasts for
-    this run. A null text has no words. Each row is a document, even if its doc_id is null or repeats.
+    this run. A null text has no words. Each row is a document, even if its doc_id is null or
+    repeats.
     """
     texts = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     postings = texts.mapInArrow(partial(_invert, segment_bytes=segment_bytes), INDEX_SCHEMA)
@@ -83,7 +84,8 @@ def find_matches(
 
     Items are sought in blocks of about `query_bytes` of text, each with one scan of the index.
     """
-    texts = materialize(items.select("item_id", valid_text("text").alias("text")).distinct(), "items")
+    distinct = items.select("item_id", valid_text("text").alias("text")).distinct()
+    texts = materialize(distinct, "items")
     n_blocks = (texts.agg(F.sum(F.octet_length("text") + 64)).first()[0] or 0) // query_bytes + 1
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks))
     found = [
@@ -147,7 +149,7 @@ def _search(index: DataFrame, items: DataFrame, window: int, slop: int) -> DataF
 
     item_type = items.schema["item_id"].dataType.simpleString()
     schema = f"segment long, place long, doc_id long, item_id {item_type}, start long, end long"
-    matches = materialize(postings.groupBy("segment").applyInArrow(search_segment, schema), "matches")
+    matches = materialize(postings.groupBy("segment").applyInArrow(search_segment, schema), "found")
     shared.destroy()
     return matches
 

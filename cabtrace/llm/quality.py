@@ -174,6 +174,7 @@ def _assess_block(block: Block, model: ChainModel, limits: Limits) -> list:
     words, chars, repeats = map(per_text, (lines.words, lines.chars, lines.repeat_words))
     failed = (words < limits.min_words) | (100 * repeats > limits.max_repeat_percent * words)
     share = per_text(lines.chars * ~is_boilerplate) / np.maximum(chars, 1)
+    listed = bounds_of(per_text(is_boilerplate))
     return [
         words,
         chars,
@@ -183,5 +184,5 @@ def _assess_block(block: Block, model: ChainModel, limits: Limits) -> list:
         failed,
         ~failed & (share >= limits.min_content_share),
         share,
-        pa.ListArray.from_arrays(bounds_of(per_text(is_boilerplate)), lines.numbers[is_boilerplate]),
+        pa.ListArray.from_arrays(listed, lines.numbers[is_boilerplate]),
     ]

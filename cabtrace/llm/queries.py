@@ -51,7 +51,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.select("doc_id", "report.*", counted).drop("boilerplate_lines")
 
 
-def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def bpe_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     ranks = bpe.read_ranks(tokenizer_file(RANKS, tokenizer_dir))
     encoded = read_corpus(spark, data_dir).select("doc_id", bpe.encode("text", ranks).alias("ids"))
@@ -146,7 +148,8 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
     )
     cut = parts.where("part IS NOT NULL").repartition("conv_id")
     schema = whole.schema.toNullable()
-    return whole.union(cut.sortWithinPartitions("conv_id", "part").mapInArrow(_digest_parts, schema))
+    streamed = cut.sortWithinPartitions("conv_id", "part").mapInArrow(_digest_parts, schema)
+    return whole.union(streamed)
 
 
 def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,8 @@
 """Finding and masking credentials, also under nested layers of encoding and compression.
 
-A worklist starts with the text itself. Each layer is scanned, and whatever one more decoding reveals
-joins the list, until nothing new appears. Findings are mapped back to the text's own characters.
+A worklist starts with the text itself. Each layer is scanned, and whatever one more decoding
+reveals joins the list, until nothing new appears. Findings are mapped back to the text's own
+characters.
 """
 
 import hashlib
@@ -64,8 +65,9 @@ def find_secrets(text: Column | str, max_layer_bytes: int = MAX_LAYER_BYTES) ->
     """The `Secret`s of a whole text, in code points, by start and then kind; none for null.
 
     Matches of one kind in one layer are leftmost and do not overlap. Those in the text itself have
-    no encodings and are always reported. A text's layers together may take `max_layer_bytes` plus 16
-    times its size. What does not fit, such as a compression bomb, is reported as kind "unscanned".
+    no encodings and are always reported. A text's layers together may take `max_layer_bytes` plus
+    16 times its size. What does not fit, such as a compression bomb, is reported as kind
+    "unscanned".
     """
 
     def scan_block(block: Block) -> list:
@@ -77,8 +79,8 @@ def find_secrets(text: Column | str, max_layer_bytes: int = MAX_LAYER_BYTES) ->
 def redact_secrets(documents: DataFrame, mask: str = MASK) -> DataFrame:
     """Every row, with `mask` in place of each stretch of its text that `find_secrets` reports.
 
-    Rows without findings, null texts among them, are unchanged. In the others a column `n_chars`, if
-    there is one, is brought up to date.
+    Rows without findings, null texts among them, are unchanged. In the others a column `n_chars`,
+    if there is one, is brought up to date.
     """
 
     def redact_block(block: Block) -> list:

@@ -3,8 +3,8 @@
     data frame ... data frame | directory | seek table
 
 Every data frame is compressed on its own. The directory and the seek table are skippable frames, so
-`zstd -d` gives the bare little-endian ids. The seek table has the two sizes and the checksum of each
-frame; the directory has the width of an id, and each document's id and length.
+`zstd -d` gives the bare little-endian ids. The seek table has the two sizes and the checksum of
+each frame; the directory has the width of an id, and each document's id and length.
 """
 
 import struct
@@ -16,7 +16,7 @@ import zstandard
 
 from cabtrace.llm.blocks import bounds_of
 
-# Magic numbers and the checksum flag of the seekable format. The directory takes a free skippable one.
+# The magic numbers and checksum flag of the seekable format; the directory takes a free number.
 _DIRECTORY_MAGIC, _SEEK_TABLE_MAGIC, _FOOTER_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 _HAS_CHECKSUMS = 0x80
 

@@ -99,7 +99,11 @@ def write_token_files(
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = BlockTokenizer(definition)
-        blocks = ((b["doc_id"][rows], block) for b in batches for rows, block in blocks_of(b["text"]))
+        blocks = (
+            (batch["doc_id"][rows], block)
+            for batch in batches
+            for rows, block in blocks_of(batch["text"])
+        )
         for number, first in enumerate(blocks):
             name = task_file_name(number, ".tokens.zst")
             with create_file(f"{uri}/{name}") as sink:
@@ -121,7 +125,9 @@ def write_token_files(
     append_parquet(catalog, f"{folder}/{CATALOG}")
 
 
-def read_token_files(spark: SparkSession, folder: str, wanted: DataFrame | None = None) -> DataFrame:
+def read_token_files(
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None
+) -> DataFrame:
     """doc_id, start and ids of every document, or of those whose doc_id is in `wanted`.
 
     `start` counts the ids of all documents before it in the folder. Only the files and frames that

@@ -1,9 +1,10 @@
 """URL filters whose lists change over time: each capture is judged by the entries then in force.
 
 An entry has list_name, pattern, action, listed_at and expires_at. A pattern is a domain, which also
-covers its subdomains, with an optional path, which covers everything below it. The action `block` or
-`allow` holds from listed_at until the entry expires or its list has another entry for the pattern;
-`remove` only ends the one before. Times are `timestamp_ntz`. Everything runs as Spark expressions.
+covers its subdomains, with an optional path, which covers everything below it. The action `block`
+or `allow` holds from listed_at until the entry expires or its list has another entry for the
+pattern; `remove` only ends the one before. Times are `timestamp_ntz`. Everything runs as Spark
+expressions.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,10 @@ from cabtrace.sources.scratch import materialize
 ACTIONS = ("remove", "allow", "block")
 
 # Optional scheme and user, the host (group 1), an optional port, and the path (group 2).
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+_URL = (
+    r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?"
+    r"(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#\s]*)"
+)
 _NEVER = 2**62
 
 
@@ -57,7 +61,8 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     ).where("n_labels > 0 AND precedence > 0 AND valid_from IS NOT NULL")
     once = dated.groupBy(dated.columns[:-1]).agg(F.max("expiry").alias("expiry"))
     history = materialize(once, "list-entries")
-    linked = with_next(history, ["pattern", "list_name"], ["valid_from", "precedence"], ["valid_from"])
+    order = ["valid_from", "precedence"]
+    linked = with_next(history, ["pattern", "list_name"], order, ["valid_from"])
     ended = linked.withColumns(
         {
             "action": F.get(F.lit(list(ACTIONS)), F.col("precedence").cast("int") - 1),
@@ -101,7 +106,9 @@ def _covering_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     ).where("size(labels) > 0 AND at IS NOT NULL")
     depths = parsed.withColumn(
         "up", F.expr(f"explode(sequence(1, least(size(labels), {max_labels or 1})))")
-    ).withColumn("down", F.expr(f"explode(sequence(0, least(size(segments), {max_segments or 0})))"))
+    )
+    deepest = f"least(size(segments), {max_segments or 0})"
+    depths = depths.withColumn("down", F.expr(f"explode(sequence(0, {deepest}))"))
     pattern = _pattern(F.expr("slice(labels, -up, up)"), F.expr("slice(segments, 1, down)"))
     return depths.select("url", "fetched_at", "at", pattern.alias("pattern"))
 

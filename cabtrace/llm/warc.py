@@ -54,10 +54,10 @@ def write_archives(
 ) -> DataFrame:
     """Write a record, in its own gzip member, for each row of (page_id, url, html).
 
-    Of pages with the same html of at least `min_revisit_bytes`, the lowest page_id is a response and
-    the others are revisits of it. Rows that share that page_id are all responses, and a null page_id
-    is never revisited. A null html is empty and a null url is about:blank. Records are dated
-    `captured_at`, by default now. Returns the URI of each `file`.
+    Of pages with the same html of at least `min_revisit_bytes`, the lowest page_id is a response
+    and the others are revisits of it. Rows that share that page_id are all responses, and a null
+    page_id is never revisited. A null html is empty and a null url is about:blank. Records are
+    dated `captured_at`, by default now. Returns the URI of each `file`.
     """
     spark = pages.sparkSession
     uri = new_output_folder(spark, folder)
@@ -97,9 +97,9 @@ def matching_files(spark: SparkSession, pattern: str) -> DataFrame:
 def read_archives(files: DataFrame, max_record_bytes: int = 256 << 20) -> DataFrame:
     """An entry for each sound record, and for each gap between them, of the archives in `file`.
 
-    Both have the bytes [start, end) of their file; only a gap has a `gap_reason`. A record's payload
-    is its block after any HTTP header, and payload_digest is the base32 SHA-1 of what was read. A
-    file is streamed by one task, which holds one batch of records at a time.
+    Both have the bytes [start, end) of their file; only a gap has a `gap_reason`. A record's
+    payload is its block after any HTTP header, and payload_digest is the base32 SHA-1 of what was
+    read. A file is streamed by one task, which holds one batch of records at a time.
     """
     schema = T.StructType.fromDDL(ENTRY_SCHEMA)
     read = partial(_read_files, schema=to_arrow_schema(schema), max_record_bytes=max_record_bytes)

@@ -56,7 +56,7 @@ def sha1_base32(data: bytes) -> str:
 def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record with the `fields` that are not None, and the digest and length of its block."""
     checks = {"WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
-    lines = [f"{name}: {value}" for name, value in {**fields, **checks}.items() if value is not None]
+    lines = [f"{name}: {text}" for name, text in {**fields, **checks}.items() if text is not None]
     return b"".join(["\r\n".join(["WARC/1.1", *lines]).encode(), BLANK_LINE, block, BLANK_LINE])
 
 
@@ -172,4 +172,5 @@ def _matches_digest(block: bytes, labelled: str) -> bool:
     if algorithm not in ("sha1", "sha256", "md5"):
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return stated.rstrip("=") in (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+    in_base32 = base64.b32encode(digest).decode().lower().rstrip("=")
+    return stated.rstrip("=") in (in_base32, digest.hex())
