@@ -5,7 +5,6 @@ All but the last return the columns that they were given. An empty input gives a
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabtrace.llm import bpe, quality
 from cabtrace.llm.corpus import read_corpus
@@ -47,7 +46,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """doc_id, ids and n_tokens of every row; a null text has no ids."""
     ids = bpe.encode("text", bpe.read_ranks(tokenizer_file(RANKS)))
-    return docs.select("doc_id", ids.alias("ids")).withColumn("n_tokens", F.size("ids").cast("long"))
+    return docs.select("doc_id", ids.alias("ids")).selectExpr("*", "bigint(size(ids)) AS n_tokens")
 
 
 STAGES = [
