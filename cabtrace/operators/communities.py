@@ -6,6 +6,7 @@ modularity. Each community of the best division then shrinks to a node, and all
 smaller graph. Blocks follow from the graph alone, so no setting or cluster changes the result.
 """
 
+import math
 from collections import defaultdict
 from itertools import count
 
@@ -13,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabtrace.sources.scratch import materialize, release, scratch_scope, supersede
+from cabtrace.sources.scratch import materialize, release, supersede
 
 _NODES_PER_BLOCK = 32
 _MIN_GAIN = 1e-3
@@ -59,21 +60,20 @@ def _improve(graph: DataFrame) -> DataFrame | None:
     nodes, total = graph.selectExpr("count(DISTINCT node)", "sum(weight)").first()
     if not nodes:
         return None
-    labels, best, best_modularity, best_sweep = _each_alone(graph), None, None, 0
-    with scratch_scope() as tables:
-        for sweep in count():
-            following = _sweep(graph, labels, total, -(-nodes // _NODES_PER_BLOCK), sweep)
-            modularity, restless = following.selectExpr(
-                "double(sum(cast(share_before AS decimal(20, 15))))", "bool_or(restless)"
-            ).first()
-            if sweep == 0:
-                best_modularity = modularity
-            elif modularity >= best_modularity + _MIN_GAIN:
-                best, best_modularity, best_sweep = labels, modularity, sweep
-            if not restless or sweep - best_sweep == 2:
-                tables[:] = [table for table in tables if table is not best]
-                return best
-            labels = following
+    labels = best = _each_alone(graph)
+    best_modularity, best_sweep = -math.inf, 0
+    for sweep in count():
+        following = _sweep(graph, labels, total, math.ceil(nodes / _NODES_PER_BLOCK), sweep)
+        modularity, restless = following.selectExpr(
+            "double(sum(cast(share_before AS decimal(20, 15))))", "bool_or(restless)"
+        ).first()
+        if modularity >= best_modularity + _MIN_GAIN:
+            best, labels, best_modularity, best_sweep = labels, best, modularity, sweep
+        release(labels)
+        if not restless or sweep - best_sweep == 2:
+            release(following)
+            return best if best_sweep else None
+        labels = following
 
 
 def _sweep(graph: DataFrame, labels: DataFrame, total: int, blocks: int, sweep: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from weakref import WeakKeyDictionary
@@ -68,16 +68,22 @@ def supersede(table: DataFrame, rows: DataFrame, label: str) -> DataFrame:
     return following
 
 
-@contextmanager
-def scratch_scope() -> Iterator[list[DataFrame]]:
-    """Release, at the end of the block, every table that is materialized within it.
+def materialize_only(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """`materialize` what `build` returns, and release every table that it made on the way."""
+    with scratch_scope():
+        table = materialize(build(), label)
+        _scope.get().remove(table)
+    _scope.get([]).append(table)
+    return table
 
-    A table that is taken off the list given here outlives the block.
-    """
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Release, at the end of the block, every table that is materialized within it."""
     tables: list[DataFrame] = []
     outer = _scope.set(tables)
     try:
-        yield tables
+        yield
     finally:
         _scope.reset(outer)
         release(*tables)
