@@ -4,6 +4,9 @@ Each stage takes the session, the documents that the stage before it kept, and t
 All but the last return the columns that they were given. An empty input gives an empty output.
 """
 
+import argparse
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtrace.llm import bpe, quality
@@ -13,7 +16,9 @@ from cabtrace.llm.files import tokenizer_file
 from cabtrace.llm.near_duplicates import drop_near_duplicates
 from cabtrace.llm.queries import RANKS
 from cabtrace.llm.secret_scan import redact_secrets
-from cabtrace.sources.scratch import materialize, release, scratch_scope
+from cabtrace.session import get_session
+from cabtrace.sources.results import save_result
+from cabtrace.sources.scratch import materialize_only, release
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,9 +71,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        with scratch_scope() as temporary:
-            output = materialize(stage(spark, docs, sf_dir), name)
-            temporary.remove(output)
+        output = materialize_only(partial(stage, spark, docs, sf_dir), name)
         release(docs)
         docs = output
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("out", help="folder for the table token_ids")
+    args = parser.parse_args()
+    save_result(run(get_session("corpus pipeline"), args.tables), args.out, "token_ids")
+
+
+if __name__ == "__main__":
+    main()
