@@ -142,8 +142,8 @@ def measure_lines(block: Block) -> Lines:
     # Shares are damped on short lines, where one character says little.
     features = [
         np.ones(len(ids)),
-        *(count / (chars + 20) for count in (symbols, *others)),
-        repeats / (n_words + 3),
+        *(count / (chars + 20) for count in others),
+        *(np.minimum(count / (n_words + 3), 1) for count in (symbols, repeats)),
         is_duplicate,
         is_short,
         is_short & (places == bounds[texts]),
