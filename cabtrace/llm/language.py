@@ -25,6 +25,7 @@ _IN_WORD = byte_class(string.ascii_letters.encode() + NON_ASCII)
 _LETTER = regex.compile(r"\p{L}")
 _LONGEST_NGRAM = 4
 _LONGEST_EXCERPT = 128
+_MIN_FAMILIAR_SHARE = 0.5
 _HASH_FACTOR = np.uint32(0x9E3779B1)
 _ONE_CALIBRATION_TEXT_IN = 5
 _CALIBRATION_EXCERPTS = 3_000
@@ -67,8 +68,8 @@ class Subwords(NamedTuple):
             columns.append(((hashes >> 32 - hash_bits) + 1) * (offset < room))
         return cls(words, np.column_stack(columns), bounds)
 
-    def mean_embeddings(self, embeddings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's mean over all its n-grams, and their number."""
+    def means(self, embeddings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's mean over all its n-grams of their rows of `embeddings`, and their number."""
         table = np.column_stack([embeddings, np.arange(len(embeddings)) > 0])
         by_character = sum(table.take(column, axis=0) for column in self.buckets.T)
         by_word = sums(by_character, self.bounds, np.float32)
@@ -108,20 +109,23 @@ class LanguageModel(NamedTuple):
     calibration: Calibration
 
     def predict(self, block: Block) -> list[np.ndarray]:
-        means, n_grams = Subwords.of(block, self.hash_bits).mean_embeddings(self.embeddings)
-        chances = self.calibration.probabilities(means @ self.output, n_grams)
+        with_familiarity = np.column_stack([self.embeddings, self.embeddings.any(axis=1)])
+        means, n_grams = Subwords.of(block, self.hash_bits).means(with_familiarity)
+        chances = self.calibration.probabilities(means[:, :-1] @ self.output, n_grams)
         has_letter = [bool(_LETTER.search(text.decode())) for text in block.texts()]
         languages = np.where(has_letter, self.languages[chances.argmax(axis=1)], UNDETERMINED)
         known = languages != UNDETERMINED
         scores = chances.max(axis=1) * known
-        return [languages, scores, known & (scores >= self.calibration.min_score)]
+        familiar = means[:, -1] >= _MIN_FAMILIAR_SHARE
+        return [languages, scores, known & familiar & (scores >= self.calibration.min_score)]
 
 
 def identify(text: Column | str, model: LanguageModel) -> Column:
-    """A struct for a whole text: its likeliest `language`, that one's probability as `score`, and
-    whether the score is high enough to be `accepted`.
+    """A struct of a whole text's likeliest `language`, its probability as `score`, and `accepted`.
 
-    A text that is null or has no letter is "und" with score 0, and is not accepted.
+    A guess is rejected if its score is below the calibrated bar, or if training never met most of
+    the text's n-grams, as with another script. A text that is null or has no letter is "und" with
+    score 0, and is rejected too.
     """
     return per_block(text, model.predict, "language string, score double, accepted boolean")
 

@@ -36,6 +36,11 @@ def test_scores_of_single_words_are_calibrated_and_doubtful_ones_rejected(exampl
     assert right[accepted].mean() > 0.93 and right[(scores > 0) & (scores < 0.7)].mean() < 0.75
 
 
+def test_another_script_gets_a_learned_language_but_is_rejected(model):
+    guesses, _, accepted = model.predict(Block.of(["Это написано совсем другими буквами. " * 50]))
+    assert guesses[0] in model.languages and not accepted[0]
+
+
 def test_a_stricter_precision_rejects_more(examples):
     words = Block.of([word for text, _ in examples[500:600] for word in text.split()[:20]])
     trainings = (language.Training(steps=1_500, min_precision=bar) for bar in (0.5, 0.995))
