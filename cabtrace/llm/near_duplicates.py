@@ -5,15 +5,17 @@
 3. Bucket mates are dealt into *blocks* of bounded size, and each block is linked up in one task.
    The blocks of a large group overlap a little, so a group of near copies becomes one component
    for work that is linear in its size.
-4. In buckets that still hold several components, the members outside the largest meet all the
-   others, block against block. No pair of bucket mates is thus left both unconnected and unchecked.
+4. In buckets that still hold several components, the *strays* outside the largest meet all other
+   members, block against block. No two bucket mates are thus left both unconnected and unchecked.
+   Where strays abound, as in pages from one template, an exact bound first rules out the hopeless.
 
 A task skips pairs that it has already connected, estimates the rest from their registers, verifies
 the plausible ones on their full shingle sets, and returns a spanning forest, never all pairs.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +27,7 @@ from cabtrace.llm.corpus import shared_keys, without_documents
 from cabtrace.llm.set_sketch import REGISTERS, may_reach, shingle_sets, sketch
 from cabtrace.operators.components import connected_components
 from cabtrace.operators.skew import sized_join
-from cabtrace.sources.scratch import materialize, release
+from cabtrace.sources.scratch import materialize, materialize_only, release
 
 BANDS = REGISTERS // 8
 
@@ -33,7 +35,11 @@ BANDS = REGISTERS // 8
 _DOCUMENT_BYTES = 2048
 _ONE_VISITOR_IN = 8
 
-Linker = Callable[[DataFrame], DataFrame]
+
+class _Settings(NamedTuple):
+    shingle_words: int
+    min_percent: int
+    block_bytes: int
 
 
 def near_duplicate_classes(
@@ -51,28 +57,8 @@ def near_duplicate_classes(
     share a doc_id count as one document with the links of all their texts.
     """
     texts = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
-    summary = per_block(
-        "text", partial(_summarise, width=shingle_words), "n_shingles long, bands array<long>"
-    )
-    digest = F.unhex(F.sha2("text", 256))
-    summaries = texts.select("doc_id", digest.alias("digest"), summary.alias("summary"))
-    sketches = materialize(summaries.select("doc_id", "digest", "summary.*"), "sketches")
-    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-
-    copies = _sharing(linkable.select("doc_id", "digest"), "digest").where("doc_id != first_id")
-    originals = sized_join(linkable, copies.drop("first_id"), ["doc_id", "digest"], "left_anti")
-    bands = originals.select("doc_id", F.posexplode("bands"))
-    members = _sharing(bands.select("doc_id", F.xxhash64("pos", "col").alias("bucket")), "bucket")
-
-    link = partial(_link_tiles, width=shingle_words, min_percent=min_percent)
-    links = _link_bucket_mates(members, texts, link, block_bytes)
-    labels = _lowest_reachable(links.union(copies.select("doc_id", "first_id")))
-    return sketches.join(labels, "doc_id", "left").selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(first_id, doc_id) AS component_id",
-        "coalesce(first_id = doc_id, true) AS kept",
-    )
+    settings = _Settings(shingle_words, min_percent, block_bytes)
+    return materialize_only(partial(_classify, texts, settings), "duplicate-classes")
 
 
 def drop_near_duplicates(
@@ -89,6 +75,27 @@ def drop_near_duplicates(
     return single.unionByName(again.dropDuplicates(["doc_id", "text"]))
 
 
+def _classify(texts: DataFrame, settings: _Settings) -> DataFrame:
+    summarise = partial(_summarise, width=settings.shingle_words)
+    summary = per_block("text", summarise, "n_shingles long, bands array<long>").alias("summary")
+    summaries = texts.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), summary)
+    sketches = materialize(summaries.select("doc_id", "digest", "summary.*"), "sketches")
+    linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
+
+    copies = _sharing(linkable.select("doc_id", "digest"), "digest").where("doc_id != first_id")
+    originals = sized_join(linkable, copies.drop("first_id"), ["doc_id", "digest"], "left_anti")
+    bands = originals.select("doc_id", F.posexplode("bands"))
+    members = _sharing(bands.select("doc_id", F.xxhash64("pos", "col").alias("bucket")), "bucket")
+
+    links = _link_bucket_mates(members, texts, settings).union(copies.select("doc_id", "first_id"))
+    return sketches.join(_lowest_reachable(links), "doc_id", "left").selectExpr(
+        "doc_id",
+        "n_shingles",
+        "coalesce(first_id, doc_id) AS component_id",
+        "coalesce(first_id = doc_id, true) AS kept",
+    )
+
+
 def _summarise(block: Block, width: int) -> list:
     sets = shingle_sets(block, width)
     bands = sketch(sets).view(np.int64).ravel()
@@ -109,9 +116,7 @@ def _lowest_reachable(links: DataFrame) -> DataFrame:
     return sized_join(labels, lowest, ["component"], spread_by=["doc_id"]).drop("component")
 
 
-def _link_bucket_mates(
-    members: DataFrame, texts: DataFrame, link: Linker, block_bytes: int
-) -> DataFrame:
+def _link_bucket_mates(members: DataFrame, texts: DataFrame, settings: _Settings) -> DataFrame:
     """Links (a, b) that connect whatever similar pairs of bucket mates connect."""
     # Near copies nearly always have the same lowest bucket mate, so it names their family.
     families = materialize(members.groupBy("doc_id").agg(F.min("first_id").alias("family")), "kin")
@@ -119,12 +124,18 @@ def _link_bucket_mates(
     weight = F.octet_length("text") + _DOCUMENT_BYTES
     suspects = materialize(suspects.withColumn("weight", weight), "suspects")
 
-    within_blocks = link(_overlapping_blocks(suspects, block_bytes))
+    within_blocks = _link_tiles(_overlapping_blocks(suspects, settings.block_bytes), settings)
     labels = materialize(connected_components(within_blocks).toDF("doc_id", "component"), "labels")
     contested = _contested_buckets(members, labels)
-    if contested.isEmpty():
+    is_crowded = F.col("strays") * _DOCUMENT_BYTES > settings.block_bytes
+    seats, crowded_seats = contested.agg(F.count("*"), F.count_if(is_crowded)).first()
+    if not seats:
         return labels.toDF("a", "b")
-    return link(_block_pairs(contested, suspects, block_bytes)).union(labels)
+    if crowded_seats:
+        hopeful = _within_reach(contested.where(is_crowded), suspects, settings)
+        contested = materialize(contested.where(~is_crowded).unionByName(hopeful), "contested")
+    tiles = _block_pairs(contested, suspects, settings.block_bytes)
+    return _link_tiles(tiles, settings).union(labels)
 
 
 def _dealt(documents: DataFrame, group: Sequence[str], block_bytes: int) -> DataFrame:
@@ -154,12 +165,42 @@ def _contested_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
     )
     sizes = seats.groupBy("bucket", "component").count().groupBy("bucket")
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    mixed = sizes.agg(largest, F.count("*").alias("components")).where("components > 1")
-    mixed = materialize(mixed.drop("components"), "mixed-buckets")
+    strays = (F.sum("count") - F.max("count")).alias("strays")
+    mixed = materialize(sizes.agg(largest, strays).where("strays > 0"), "mixed-buckets")
     contested = sized_join(seats, mixed, ["bucket"], spread_by=["doc_id"])
     return materialize(contested.withColumn("stray", F.expr("component != largest")), "contested")
 
 
+def _within_reach(contested: DataFrame, suspects: DataFrame, settings: _Settings) -> DataFrame:
+    """The members that could still be similar enough to one of another component in their bucket.
+
+    A shingle that no other component here has is *private*, and counts against every such pair.
+    At best a document shares all the rest with the bucket mate that has the fewest private ones.
+    """
+
+    def hashes(block: Block) -> list:
+        sets = shingle_sets(block, settings.shingle_words)
+        return [pa.ListArray.from_arrays(sets.bounds, sets.hash_of_id[sets.ids].view(np.int64))]
+
+    texts = contested.select("doc_id", "component").distinct().join(suspects, "doc_id")
+    shingle = F.explode(per_block("text", hashes, "all array<long>")["all"]).alias("shingle")
+    version = F.xxhash64("text").alias("version")
+    shingles = materialize(texts.select("doc_id", "component", version, shingle), "shingles")
+    common = shared_keys(shingles, "shingle", "component")
+    counts = (
+        sized_join(shingles, common, ["shingle"], "left", ["doc_id"])
+        .groupBy("doc_id", "version")
+        .agg(F.count("first_id").alias("common"), F.expr("count_if(first_id IS NULL) AS private"))
+        .groupBy("doc_id")
+        .agg(F.max("common").alias("common"), F.min("private").alias("private"))
+    )
+    counted = materialize(contested.join(counts, "doc_id"), "private-counts")
+    fewest = counted.groupBy("bucket").agg(F.min("private").alias("fewest"))
+    reaches = f"100 * common >= {settings.min_percent} * (common + private + fewest)"
+    bounded = sized_join(counted, fewest, ["bucket"], spread_by=["doc_id"])
+    return bounded.where(reaches).select(contested.columns)
+
+
 def _block_pairs(contested: DataFrame, suspects: DataFrame, block_bytes: int) -> DataFrame:
     """Tiles in which every stray meets every other member of its buckets.
 
@@ -188,10 +229,10 @@ def _as_tiles(visits: DataFrame, block: Column, host: Column) -> DataFrame:
     return visits.select(low, high, block.alias("block"), "doc_id", "component", "text")
 
 
-def _link_tiles(tiles: DataFrame, width: int, min_percent: int) -> DataFrame:
+def _link_tiles(tiles: DataFrame, settings: _Settings) -> DataFrame:
     def link_tile(tile: pa.Table) -> pa.Table:
         before = tile["component"].to_numpy()
-        after = _merge_similar(tile, width, min_percent)
+        after = _merge_similar(tile, settings.shingle_words, settings.min_percent)
         return pa.table({"a": before[before != after], "b": after[before != after]})
 
     return tiles.groupBy("low", "high").applyInArrow(link_tile, "a long, b long")
