@@ -61,9 +61,8 @@ def format_conversations(
         valid_text("role").alias("role"),
         valid_text("text").alias("text"),
     )
-    collected = _in_parts(rows, part_bytes).agg(
-        F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
+    collected = _in_parts(rows, part_bytes).groupBy("conv_id", "part").agg(in_order)
     blocks = F.aggregate("turns", F.array().cast(_BLOCKS), _with_turn)
     pieces = F.flatten(F.transform(blocks, lambda block: _pieces(block, loss_role)))
     return collected.withColumn("pieces", pieces).select(
@@ -98,8 +97,8 @@ def text_under_loss(text: Column, loss_spans: Column) -> Column:
     return F.array_join(F.transform(loss_spans, covered), "")
 
 
-def _in_parts(rows: DataFrame, part_bytes: int):
-    """The rows grouped by conv_id and part."""
+def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """Add `part`. Only the turns of conversations that need several are sorted for it."""
     weight = F.octet_length("role") + F.octet_length("text").cast("long") + _TURN_BYTES
     weights = rows.groupBy("conv_key").agg(F.sum(weight).alias("weight"))
     heavy = materialize(weights.where(f"weight > {part_bytes}").drop("weight"), "long-chats")
@@ -109,7 +108,7 @@ def _in_parts(rows: DataFrame, part_bytes: int):
         long = sized_join(rows, heavy, ["conv_key"], "left_semi", ["turn"])
         long = running_total(long, ["conv_key", "turn"], weight, "part", ties=["role", "text"])
         parted = parted.unionByName(long.withColumn("part", F.expr(f"part DIV {part_bytes}")))
-    return parted.groupBy("conv_id", "part")
+    return parted
 
 
 def _with_turn(blocks: Column, turn: Column) -> Column:
