@@ -127,13 +127,11 @@ def _link_bucket_mates(members: DataFrame, texts: DataFrame, settings: _Settings
     within_blocks = _link_tiles(_overlapping_blocks(suspects, settings.block_bytes), settings)
     labels = materialize(connected_components(within_blocks).toDF("doc_id", "component"), "labels")
     contested = _contested_buckets(members, labels)
-    is_crowded = F.col("strays") * _DOCUMENT_BYTES > settings.block_bytes
-    seats, crowded_seats = contested.agg(F.count("*"), F.count_if(is_crowded)).first()
-    if not seats:
+    most_strays = contested.agg(F.max("strays")).first()[0]
+    if most_strays is None:
         return labels.toDF("a", "b")
-    if crowded_seats:
-        hopeful = _within_reach(contested.where(is_crowded), suspects, settings)
-        contested = materialize(contested.where(~is_crowded).unionByName(hopeful), "contested")
+    if most_strays * _DOCUMENT_BYTES > settings.block_bytes:
+        contested = materialize(_within_reach(contested, suspects, settings), "within-reach")
     tiles = _block_pairs(contested, suspects, settings.block_bytes)
     return _link_tiles(tiles, settings).union(labels)
 
@@ -174,8 +172,10 @@ def _contested_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
 def _within_reach(contested: DataFrame, suspects: DataFrame, settings: _Settings) -> DataFrame:
     """The members that could still be similar enough to one of another component in their bucket.
 
-    A shingle that no other component here has is *private*, and counts against every such pair.
-    At best a document shares all the rest with the bucket mate that has the fewest private ones.
+    A shingle that no other component here has is *private*, and counts against every such pair. At
+    best a document shares all the rest with the bucket mate that has the fewest private ones. And
+    of two similar documents, one is *central*: it would also reach a mate with as many private
+    shingles as its own. Where a bucket has fewer of those than strays, they take the strays' part.
     """
 
     def hashes(block: Block) -> list:
@@ -194,11 +194,21 @@ def _within_reach(contested: DataFrame, suspects: DataFrame, settings: _Settings
         .groupBy("doc_id")
         .agg(F.max("common").alias("common"), F.min("private").alias("private"))
     )
+
+    def reaches_mate_with(private: str) -> Column:
+        return F.expr(f"100 * common >= {settings.min_percent} * (common + private + {private})")
+
+    counts = counts.withColumn("central", reaches_mate_with("private"))
     counted = materialize(contested.join(counts, "doc_id"), "private-counts")
-    fewest = counted.groupBy("bucket").agg(F.min("private").alias("fewest"))
-    reaches = f"100 * common >= {settings.min_percent} * (common + private + fewest)"
-    bounded = sized_join(counted, fewest, ["bucket"], spread_by=["doc_id"])
-    return bounded.where(reaches).select(contested.columns)
+    per_bucket = counted.groupBy("bucket").agg(
+        F.min("private").alias("fewest"), F.count_if("central").alias("centrals")
+    )
+    return (
+        sized_join(counted, per_bucket, ["bucket"], spread_by=["doc_id"])
+        .where(reaches_mate_with("fewest"))
+        .withColumn("stray", F.expr("if(centrals < strays, central, stray)"))
+        .select(contested.columns)
+    )
 
 
 def _block_pairs(contested: DataFrame, suspects: DataFrame, block_bytes: int) -> DataFrame:

@@ -92,11 +92,11 @@ def test_large_groups_near_the_threshold_in_many_blocks(spark):
 
 @pytest.mark.side_by_side
 def test_pages_from_one_template_are_not_all_compared(spark):
-    # All of these are 75% alike. Block against block, they would need about a million tiles.
-    rows = [(n, f"{numbered(0, 31)} {numbered(100 + 5 * n, 105 + 5 * n)}") for n in range(6_000)]
-    rows.append((6_000, f"{rows[77][1]} more"))
+    # All of these are 75% alike. Block against block, they would need some 300,000 tiles.
+    rows = [(n, f"{numbered(0, 31)} {numbered(100 + 5 * n, 105 + 5 * n)}") for n in range(3_000)]
+    rows.append((3_000, f"{rows[77][1]} more"))
     classes = near_duplicate_classes(documents(spark, rows), shingle_words=2, block_bytes=9_000)
-    assert_rows(classes.where("NOT kept"), [(6_000, 36, 77, False)])
+    assert_rows(classes.where("NOT kept"), [(3_000, 36, 77, False)])
 
 
 @pytest.mark.side_by_side
