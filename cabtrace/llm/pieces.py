@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from cabtrace.llm.blocks import NON_ASCII, Block, all_but, binary_array, byte_class
 
@@ -20,8 +21,7 @@ _NEVER_LETTER = all_but(string.ascii_letters.encode() + NON_ASCII)
 # Every white-space character begins, in UTF-8, with one of the bytes left out here.
 _NEVER_SPACE = all_but([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
-_CACHED_PIECES = 750_000
-_LONGEST_CACHED = 32
+_CACHE_BYTES = 24 << 20
 
 
 def cut_points(block: Block) -> np.ndarray:
@@ -40,25 +40,26 @@ class PieceCache:
 
     def __init__(self, encode_pieces: Callable[[list[str]], Iterable[bytes]]):
         self._encode_pieces = encode_pieces
-        self._known: dict[bytes, bytes] = {}
+        self._pieces = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts of the block, and the bounds between the texts among them."""
         cuts = cut_points(block)
         pieces = binary_array(block.data, cuts).dictionary_encode()
-        distinct = pa.array(self._look_up(pieces.dictionary.to_pylist()), pa.large_binary())
-        ids = Block.of(distinct.take(pieces.indices))
+        ids = Block.of(self._look_up(pieces.dictionary).take(pieces.indices))
         bounds = ids.bounds[np.searchsorted(cuts, block.bounds)] // 4
         return np.frombuffer(ids.data, np.int32), bounds
 
-    def _look_up(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > _CACHED_PIECES:
-            self._known.clear()
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        encoded = self._encode_pieces([pieces[place].decode() for place in missing])
-        for place, ids in zip(missing, encoded, strict=True):
-            found[place] = ids
-            if len(pieces[place]) <= _LONGEST_CACHED:
-                self._known[pieces[place]] = ids
-        return found
+    def _look_up(self, pieces: pa.Array) -> pa.Array:
+        """The ids of distinct pieces. The cache keeps those met first, as common ones are."""
+        # The last place takes the cached pieces that this block lacks.
+        places = np.full(len(pieces) + 1, -1)
+        places[pc.index_in(self._pieces, pieces).fill_null(-1)] = np.arange(len(self._pieces))
+        missing = np.flatnonzero(places[:-1] < 0)
+        places[missing] = len(self._pieces) + np.arange(len(missing))
+        new = pieces.take(missing)
+        encoded = self._encode_pieces(new.cast(pa.large_string()).to_pylist())
+        ids = pa.concat_arrays([self._ids, pa.array(encoded, pa.large_binary())])
+        if ids.nbytes + self._pieces.nbytes + new.nbytes <= _CACHE_BYTES:
+            self._pieces, self._ids = pa.concat_arrays([self._pieces, new]), ids
+        return ids.take(places[:-1])
