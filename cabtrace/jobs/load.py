@@ -10,6 +10,7 @@ to number them. The log also knows the ids in use, so a load reads nothing of th
 """
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -124,8 +125,8 @@ def _identify(numbered: DataFrame) -> tuple[str, int, int]:
     return tuple(numbered.agg(name, F.count("trip_id"), F.count("refusal")).first())
 
 
-def _highest_ids(store: Store) -> tuple[int, int]:
-    """The highest trip id and point id that any row uses or a batch has reserved, or 0.
+def _highest_ids(store: Store, tables: Iterable[str] = STORE_KEYS) -> tuple[int, int]:
+    """The highest trip id and point id that the `tables` use or a batch has reserved, or 0.
 
     A row that names a lost trip or point must not come to name a new one. Loads leave no such rows,
     so the tables that might have them are searched only until the log has an entry.
@@ -133,7 +134,7 @@ def _highest_ids(store: Store) -> tuple[int, int]:
     logged = store.load_log().selectExpr(
         "first_trip_id + trips - 1 AS trip_id", "points_above AS point_id"
     )
-    searched = STORE_KEYS if logged.dropna().isEmpty() else ["trips", "gps_points"]
+    searched = tables if logged.dropna().isEmpty() else ["trips", "gps_points"]
     keys = ["trip_id", "point_id"]
     used = union_all(
         rows.select([key if key in rows.columns else F.lit(None).alias(key) for key in keys])
@@ -212,7 +213,8 @@ def merge_staged_fixes(staged: DataFrame, folder: str) -> None:
 
     def merge() -> None:
         known = fixes.where("known")
-        at_points = _at_stored_points(known, store, last_point=_highest_ids(store)[1])
+        _, last_point = _highest_ids(store, ["gps_points", "trip_paths"])
+        at_points = _at_stored_points(known, store, last_point)
         absent = at_points.join(store.paths_around(known), key, "left_anti")
         write_table(by_trip(absent), folder, "trip_paths", "append")
 
