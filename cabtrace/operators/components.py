@@ -2,7 +2,7 @@
 
 Each task merges the nodes that its own links connect. A node that several tasks saw then links
 their results, which gives a much smaller graph to treat in the same way. No task ever needs a whole
-component or all the links of one node.
+component or all the links of one node. The rounds end when what is left fits in one chunk.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabtrace.operators.skew import sized_join
 from cabtrace.session import max_rows_per_key
 from cabtrace.sources.scratch import materialize
 
@@ -33,14 +34,19 @@ def _label(links: DataFrame, within: list[str], depth: int) -> DataFrame:
     # Sorted links fall into the same chunks when a lost task is run again.
     merged_locally = links.sortWithinPartitions(links.columns).mapInPandas(merge, schema)
     # A node has at most one row per chunk here, however many links it has.
-    lowest_root = F.min("root").over(Window.partitionBy(*within, "node"))
-    roots = materialize(merged_locally.withColumn("component", lowest_root), "component-roots")
-    labels = roots.select(*within, "node", "component").distinct()
+    by_root = Window.partitionBy(*within, "node").orderBy("root")
+    ranked = {"component": F.min("root").over(by_root), "place": F.row_number().over(by_root)}
+    roots = materialize(merged_locally.withColumns(ranked), "component-roots")
+    labels = roots.where("place = 1").select(*within, "node", "component")
     disputed = roots.where("root != component").selectExpr(*within, "root AS a", "component AS b")
-    if disputed.isEmpty():
+    if not (remaining := disputed.count()):
         return labels
-    merged = _label(disputed.distinct(), within, depth + 1).toDF(*within, "component", "merged")
-    return labels.join(merged, [*within, "component"], "left").selectExpr(
+    if remaining <= chunk_rows:
+        merged = disputed.coalesce(1).mapInPandas(merge, schema)
+    else:
+        merged = _label(disputed.distinct(), within, depth + 1)
+    merged = materialize(merged.toDF(*within, "component", "merged"), "merged-components")
+    return sized_join(labels, merged, [*within, "component"], "left", ["node"]).selectExpr(
         *within, "node", "coalesce(merged, component) AS component"
     )
 
