@@ -96,33 +96,58 @@ def _checked(records: DataFrame) -> DataFrame:
 def _load_staged(staged: DataFrame, folder: str) -> LoadedBatch:
     """Load stored, `_checked` records that each have a unique `place`."""
     store = create_store(staged.sparkSession, folder)
-    numbered = number_accepted(staged.drop("track", "polyline", "unreadable_line"), first_trip_id=0)
-    numbered = materialize(numbered, "numbered-batch")
-    batch_id, trips, refused = _identify(numbered)
-
+    numbering, uses, (last_trip, last_point) = side_by_side(
+        store.spark,
+        [
+            partial(_number, staged),
+            partial(_coordinate_uses, batch_fixes(staged, key="place")),
+            partial(_highest_ids, store),
+        ],
+    )
+    numbered, (batch_id, trips, refused) = numbering
     entries = store.load_log().where(F.col("batch_id") == batch_id).collect()
-    if any(entry.complete for entry in entries):
-        return LoadedBatch(batch_id, entries[0].first_trip_id, trips, refused, repeated=True)
-    last_trip, last_point = _highest_ids(store)
     first_trip_id = entries[0].first_trip_id if entries else last_trip + 1
-    batch = LoadedBatch(batch_id, first_trip_id, trips, refused)
+    repeated = any(entry.complete for entry in entries)
+    batch = LoadedBatch(batch_id, first_trip_id, trips, refused, repeated)
+    if repeated:
+        return batch
 
     log.info("%s %s", "Resuming" if entries else "Loading", batch)
     if not entries:
         _record(store, batch, last_point, complete=False)
-    _write_batch(staged, numbered, store, batch, last_point, resuming=bool(entries))
+    trip_id = F.col("trip_id")
+    accepted = numbered.where("refusal IS NULL").withColumn("trip_id", trip_id + first_trip_id)
+    in_batch = trip_id.between(first_trip_id, first_trip_id + trips - 1)
+
+    def append(name: str, rows: DataFrame) -> None:
+        if entries:
+            rows = absent_rows(rows, store.table(name).where(in_batch), STORE_KEYS[name])
+        write_table(rows, folder, name, "append")
+
+    def append_tracks() -> None:
+        fixes = _at_stored_points(batch_fixes(staged, key="place"), uses, store, last_point)
+        append("trip_paths", by_trip(fixes.join(accepted.select("place", "trip_id"), "place")))
+
+    def quarantine() -> None:
+        set_aside = staged.where("refusal IS NOT NULL").drop("place", "record_hash", "track")
+        save_result(set_aside, f"{folder}/quarantine", batch_id)
+
+    small_tables = [partial(append, name, rows) for name, rows in trip_tables(accepted).items()]
+    side_by_side(store.spark, [append_tracks, *small_tables, quarantine])
     _record(store, batch, last_point, complete=True)
     return batch
 
 
-def _identify(numbered: DataFrame) -> tuple[str, int, int]:
-    """The batch's name, trips and refused records.
+def _number(staged: DataFrame) -> tuple[DataFrame, tuple[str, int, int]]:
+    """The records with trip ids from 0 but no tracks; and the batch's name, trips and refusals.
 
     The name depends on the records and their order, but not on their format, files or record_no.
     """
+    narrow = staged.drop("track", "polyline", "unreadable_line")
+    numbered = materialize(number_accepted(narrow, first_trip_id=0), "numbered-batch")
     hashes = F.sum(F.xxhash64("record_hash", "trip_id").cast("decimal(38,0)"))
     name = F.substring(F.sha2(F.concat_ws(":", F.count("*"), hashes), 256), 1, 32)
-    return tuple(numbered.agg(name, F.count("trip_id"), F.count("refusal")).first())
+    return numbered, tuple(numbered.agg(name, F.count("trip_id"), F.count("refusal")).first())
 
 
 def _highest_ids(store: Store, tables: Iterable[str] = STORE_KEYS) -> tuple[int, int]:
@@ -150,42 +175,17 @@ def _record(store: Store, batch: LoadedBatch, points_above: int, complete: bool)
     write_table(rows, store.folder, "load_log", "append")
 
 
-def _write_batch(
-    staged: DataFrame,
-    numbered: DataFrame,
-    store: Store,
-    batch: LoadedBatch,
-    last_point: int,
-    resuming: bool,
-) -> None:
-    trip_id = F.col("trip_id")
-    shifted = numbered.withColumn("trip_id", trip_id + batch.first_trip_id)
-    accepted = shifted.where("refusal IS NULL")
-    in_batch = trip_id.between(batch.first_trip_id, batch.first_trip_id + batch.trips - 1)
-
-    def append(name: str, rows: DataFrame) -> None:
-        if resuming:
-            rows = absent_rows(rows, store.table(name).where(in_batch), STORE_KEYS[name])
-        write_table(rows, store.folder, name, "append")
-
-    def append_tracks() -> None:
-        fixes = _at_stored_points(batch_fixes(staged, key="place"), store, last_point)
-        append("trip_paths", by_trip(fixes.join(accepted.select("place", "trip_id"), "place")))
-
-    def quarantine() -> None:
-        refused = staged.where("refusal IS NOT NULL").drop("place", "record_hash", "track")
-        save_result(refused, f"{store.folder}/quarantine", batch.batch_id)
-
-    small_tables = [partial(append, name, rows) for name, rows in trip_tables(accepted).items()]
-    side_by_side(store.spark, [append_tracks, *small_tables, quarantine])
+def _coordinate_uses(fixes: DataFrame) -> DataFrame:
+    return materialize(fixes.groupBy(COORDINATE).count(), "batch-coordinates")
 
 
-def _at_stored_points(fixes: DataFrame, store: Store, last_point: int) -> DataFrame:
-    """Store the absent coordinates of `fixes`, and give each fix its point_id.
+def _at_stored_points(
+    fixes: DataFrame, uses: DataFrame, store: Store, last_point: int
+) -> DataFrame:
+    """Store the absent coordinates of `fixes`, which `uses` counts, and give each fix its point_id.
 
     The stored points are filtered once, so the fixes join a dictionary of the batch's own size.
     """
-    uses = materialize(fixes.groupBy(COORDINATE).count(), "batch-coordinates")
     absent, known = uses.select(COORDINATE), []
     if store.points.inputFiles():
         shared = materialize(sized_join(store.points, absent, COORDINATE, "left_semi"), "shared")
@@ -214,7 +214,7 @@ def merge_staged_fixes(staged: DataFrame, folder: str) -> None:
     def merge() -> None:
         known = fixes.where("known")
         _, last_point = _highest_ids(store, ["gps_points", "trip_paths"])
-        at_points = _at_stored_points(known, store, last_point)
+        at_points = _at_stored_points(known, _coordinate_uses(known), store, last_point)
         absent = at_points.join(store.paths_around(known), key, "left_anti")
         write_table(by_trip(absent), folder, "trip_paths", "append")
 

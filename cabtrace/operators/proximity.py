@@ -24,13 +24,13 @@ _CELL_REACHES = 10
 class Axis(NamedTuple):
     """One direction of a grid. Rows can only match if their `value` differs by at most `reach`.
 
-    With `until`, a row spans from its value to there, and `a` can only match a `b` that began no
-    later and ended at most `reach` before.
+    With the column `until`, a row spans from its value to there, and `a` can only match a `b` that
+    began no later and ended at most `reach` before.
     """
 
     value: Column
     reach: float
-    until: Column | None = None
+    until: str | None = None
 
 
 def _in_cells(rows: DataFrame, axes: Sequence[Axis], spanning: bool = True) -> DataFrame:
@@ -43,11 +43,10 @@ def _in_cells(rows: DataFrame, axes: Sequence[Axis], spanning: bool = True) -> D
     names = [f"_axis{n}" for n in range(len(axes))]
     copies = rows.withColumns({name: axis.value for name, axis in zip(names, axes)})
     for name, (_, reach, until) in zip(names, axes):
-        width = float(reach * _CELL_REACHES or 1)
-        first = F.floor(F.col(name) / width)
-        last = F.floor(((F.col(name) if until is None else until) + reach) / width)
-        numbers = F.sequence(first, last if spanning or until is None else first)
-        copies = copies.select("*", F.posexplode(numbers).alias(f"{name}_moved", f"{name}_no"))
+        width = reach * _CELL_REACHES or 1
+        first, last = f"floor({name} / {width}D)", f"floor(({until or name} + {reach}D) / {width}D)"
+        numbers = f"array({first})" if until and not spanning else f"sequence({first}, {last})"
+        copies = copies.selectExpr("*", f"posexplode({numbers}) AS ({name}_moved, {name}_no)")
     moved = " + ".join(f"least({name}_moved, 1) * {2**n}" for n, name in enumerate(names))
     cell = f"xxhash64({', '.join(f'{name}_no' for name in names)})"
     return copies.selectExpr(*rows.columns, f"{cell} AS _cell", f"{moved} AS _moved")
@@ -121,7 +120,7 @@ def proximity_join(
     and `right` limit the two sides as in `grid_join`.
     """
     axes = [Axis(value, radius_m + SLACK_M) for value in space_position()]
-    axes.append(Axis(F.col("first_epoch"), within_s, until=F.col("last_epoch")))
+    axes.append(Axis(F.col("first_epoch"), within_s, until="last_epoch"))
     distance = haversine_m("a.longitude", "a.latitude", "b.longitude", "b.latitude")
     arrives_in_time = F.expr(f"""
         a.first_epoch <= b.last_epoch + {within_s}
@@ -130,20 +129,20 @@ def proximity_join(
 
     # `lag` is how long after a fix of `a` the fix of `b` is taken.
     least_lag = f"pmod(b.first_epoch - a.first_epoch + {within_s}, {FIX_INTERVAL_S}) - {within_s}"
-    lags = [F.expr(least_lag) + more for more in range(0, 2 * within_s + 1, FIX_INTERVAL_S)]
-    first = F.expr("greatest(a.first_epoch, b.first_epoch - lag)")
-    last = F.expr("least(a.last_epoch, b.last_epoch - lag)")
-
-    def cut_down(side: str, lag: Column | int) -> Column:
-        others = [f"{side}.{name}" for name in stays.drop("first_epoch", "last_epoch").columns]
-        epochs = (first + lag).alias("first_epoch"), (last + lag).alias("last_epoch")
-        return F.struct(*others, *epochs).alias(side)
-
-    series = close.withColumn("lag", F.explode(F.array(*lags)))
-    return series.where((F.col("lag") <= within_s) & (first <= last)).select(
-        cut_down("a", 0),
-        cut_down("b", F.col("lag")),
-        ((last - first) / FIX_INTERVAL_S + 1).cast("bigint").alias("meetings"),
+    lags = [f"{least_lag} + {more}" for more in range(0, 2 * within_s + 1, FIX_INTERVAL_S)]
+    first = "greatest(a.first_epoch, b.first_epoch - lag)"
+    last = "least(a.last_epoch, b.last_epoch - lag)"
+    untimed = [name for name in stays.columns if name not in ("first_epoch", "last_epoch")]
+
+    def cut_down(side: str, lag: str) -> Column:
+        epochs = f"{first} + {lag} AS first_epoch, {last} + {lag} AS last_epoch"
+        return F.expr(f"({', '.join(f'{side}.{name}' for name in untimed)}, {epochs}) AS {side}")
+
+    series = close.withColumn("lag", F.expr(f"explode(array({', '.join(lags)}))"))
+    return series.where(f"lag <= {within_s} AND {first} <= {last}").select(
+        cut_down("a", "0"),
+        cut_down("b", "lag"),
+        F.expr(f"({last} - {first}) DIV {FIX_INTERVAL_S} + 1 AS meetings"),
         distance.alias("distance_m"),
     )
 

@@ -8,11 +8,10 @@ from operator import or_
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabtrace.functions.fields import first_problem, to_flag, to_integer
-from cabtrace.operators.ordered import running_total
 from cabtrace.schemas import CSV_HEADER, RECORD_FIELDS
 from cabtrace.sources.results import CSV_DIALECT, FORMAT_OPTIONS, save_result
 from cabtrace.sources.scratch import materialize
@@ -193,8 +192,9 @@ def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     """
     placed, split = materialize(scan, "file-rows"), ["file", "split_start"]
     sizes = placed.groupBy(split).agg(F.count("*").alias("size"), F.max("place").alias("last"))
-    ends = running_total(materialize(sizes, "split-sizes"), split, "size", "end")
-    shifts = materialize(ends.selectExpr(*split, "end - last AS shift"), "split-shifts")
+    # This window has one row per split, as many as Spark had to plan for the scan.
+    shift = F.sum("size").over(Window.orderBy(split)) - F.col("last")
+    shifts = materialize(sizes.select(*split, shift.alias("shift")), "split-shifts")
     number = F.expr("place + shift").alias(name)
     return placed.join(shifts, split).select(number, *placed.drop(*split).columns)
 
