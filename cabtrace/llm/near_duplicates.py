@@ -27,7 +27,7 @@ from cabtrace.llm.corpus import shared_keys, without_documents
 from cabtrace.llm.set_sketch import REGISTERS, may_reach, shingle_sets, sketch
 from cabtrace.operators.components import connected_components
 from cabtrace.operators.skew import sized_join
-from cabtrace.sources.scratch import materialize, materialize_only, release
+from cabtrace.sources.scratch import materialize, materialize_only, release, supersede
 
 BANDS = REGISTERS // 8
 
@@ -88,7 +88,7 @@ def _classify(texts: DataFrame, settings: _Settings) -> DataFrame:
     members = _sharing(bands.select("doc_id", F.xxhash64("pos", "col").alias("bucket")), "bucket")
 
     links = _link_bucket_mates(members, texts, settings).union(copies.select("doc_id", "first_id"))
-    return sketches.join(_lowest_reachable(links), "doc_id", "left").selectExpr(
+    return sized_join(sketches, _lowest_reachable(links), ["doc_id"], "left").selectExpr(
         "doc_id",
         "n_shingles",
         "coalesce(first_id, doc_id) AS component_id",
@@ -112,36 +112,36 @@ def _sharing(rows: DataFrame, key: str) -> DataFrame:
 
 def _lowest_reachable(links: DataFrame) -> DataFrame:
     labels = materialize(connected_components(links).toDF("doc_id", "component"), "components")
-    lowest = shared_keys(labels, "component", "doc_id")
-    return sized_join(labels, lowest, ["component"], spread_by=["doc_id"]).drop("component")
+    return _sharing(labels, "component").drop("component")
 
 
 def _link_bucket_mates(members: DataFrame, texts: DataFrame, settings: _Settings) -> DataFrame:
     """Links (a, b) that connect whatever similar pairs of bucket mates connect."""
     # Near copies nearly always have the same lowest bucket mate, so it names their family.
     families = materialize(members.groupBy("doc_id").agg(F.min("first_id").alias("family")), "kin")
-    suspects = sized_join(texts, families, ["doc_id"]).distinct()
-    weight = F.octet_length("text") + _DOCUMENT_BYTES
-    suspects = materialize(suspects.withColumn("weight", weight), "suspects")
+    weighed = texts.withColumn("weight", F.octet_length("text") + _DOCUMENT_BYTES)
+    suspects = materialize(sized_join(weighed, families, ["doc_id"]), "suspects")
+    if suspects.count() > families.count():
+        suspects = supersede(suspects, suspects.distinct(), "suspects")
 
     within_blocks = _link_tiles(_overlapping_blocks(suspects, settings.block_bytes), settings)
     labels = materialize(connected_components(within_blocks).toDF("doc_id", "component"), "labels")
-    contested = _contested_buckets(members, labels)
+    placed = _blocks_by_component(suspects, labels, settings.block_bytes)
+    contested = _contested_buckets(sized_join(members, placed, ["doc_id"]))
     most_strays = contested.agg(F.max("strays")).first()[0]
     if most_strays is None:
         return labels.toDF("a", "b")
     if most_strays * _DOCUMENT_BYTES > settings.block_bytes:
         contested = materialize(_within_reach(contested, suspects, settings), "within-reach")
-    tiles = _block_pairs(contested, suspects, settings.block_bytes)
-    return _link_tiles(tiles, settings).union(labels)
+    return _link_tiles(_block_pairs(contested, suspects), settings).union(labels)
 
 
-def _dealt(documents: DataFrame, group: Sequence[str], block_bytes: int) -> DataFrame:
+def _with_parts(documents: DataFrame, group: Sequence[str], block_bytes: int) -> DataFrame:
     """Add the number of `parts` that a document's group needs, and its own `part`."""
     parts = documents.groupBy(*group).agg(F.ceil(F.sum("weight") / block_bytes).alias("parts"))
-    large = materialize(parts.where("parts > 1"), "large-families")
-    counted = sized_join(documents, large, group, "left", ["doc_id"]).fillna(1, ["parts"])
-    return counted.withColumn("part", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    large = materialize(parts.where("parts > 1"), "large-groups")
+    counted = sized_join(documents, large, group, "left", ["doc_id"])
+    return counted.fillna(1, ["parts"]).withColumn("part", F.expr("pmod(xxhash64(doc_id), parts)"))
 
 
 def _overlapping_blocks(suspects: DataFrame, block_bytes: int) -> DataFrame:
@@ -151,16 +151,31 @@ def _overlapping_blocks(suspects: DataFrame, block_bytes: int) -> DataFrame:
              WHEN parts > 1 AND pmod(hash(doc_id), {_ONE_VISITOR_IN}) = 0
                  THEN array(part, (part + 1) % parts)
              ELSE array(part) END""")
-    seats = _dealt(suspects, ["family"], block_bytes).withColumn("part", F.explode(visited))
+    seats = _with_parts(suspects, ["family"], block_bytes).withColumn("part", F.explode(visited))
     block = F.xxhash64("family", "part")
     return _as_tiles(seats.withColumn("component", F.col("doc_id")), block, block)
 
 
-def _contested_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of buckets with several components; those outside the largest are `stray`."""
-    seats = members.join(labels, "doc_id", "left").selectExpr(
-        "bucket", "doc_id", "coalesce(component, doc_id) AS component"
+def _blocks_by_component(suspects: DataFrame, labels: DataFrame, block_bytes: int) -> DataFrame:
+    """Each document's component and a new block.
+
+    A large component gets blocks of its own and a family's small ones share others, so that a few
+    strays beside a huge class add few tiles.
+    """
+    labelled = sized_join(suspects, labels, ["doc_id"], "left").selectExpr(
+        "doc_id", "family", "weight", "coalesce(component, doc_id) AS component"
+    )
+    labelled = materialize(labelled, "labelled")
+    grouped = _with_parts(labelled, ["component"], block_bytes // 4).selectExpr(
+        *labelled.columns, "if(parts > 1, xxhash64(component), family) AS group"
     )
+    block = F.xxhash64("group", "part").alias("block")
+    placed = _with_parts(grouped, ["group"], block_bytes).select("doc_id", "component", block)
+    return materialize(placed, "placed")
+
+
+def _contested_buckets(seats: DataFrame) -> DataFrame:
+    """The members of buckets with several components; those outside the largest are `stray`."""
     sizes = seats.groupBy("bucket", "component").count().groupBy("bucket")
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
     strays = (F.sum("count") - F.max("count")).alias("strays")
@@ -211,26 +226,19 @@ def _within_reach(contested: DataFrame, suspects: DataFrame, settings: _Settings
     )
 
 
-def _block_pairs(contested: DataFrame, suspects: DataFrame, block_bytes: int) -> DataFrame:
+def _block_pairs(seats: DataFrame, suspects: DataFrame) -> DataFrame:
     """Tiles in which every stray meets every other member of its buckets.
 
-    Strays get blocks of their own, so a few of them beside a huge class add few tiles. A document
-    travels only to the blocks in which it has such a bucket mate.
+    A document travels only to the blocks in which it has such a bucket mate.
     """
-    roles = contested.groupBy("doc_id", "component").agg(F.max("stray").alias("apart"))
-    weights = suspects.groupBy("doc_id", "family").agg(F.sum("weight").alias("weight"))
-    involved = materialize(roles.join(weights, "doc_id"), "involved")
-    block = F.xxhash64("family", "apart", "part").alias("block")
-    blocks = _dealt(involved, ["family", "apart"], block_bytes).select("doc_id", block)
-    seats = materialize(contested.join(blocks, "doc_id"), "seats")
-
     hosts = seats.groupBy("bucket", F.col("block").alias("host"))
     hosts = materialize(hosts.agg(F.max("stray").alias("hosts_stray")), "bucket-blocks")
     with_strays = hosts.where("hosts_stray")
     visits = sized_join(seats.where("stray"), hosts, ["bucket"], spread_by=["doc_id"]).union(
         sized_join(seats.where("NOT stray"), with_strays, ["bucket"], spread_by=["doc_id"])
     )
-    visits = visits.select("doc_id", "component", "block", "host").distinct()
+    # Partitioning by document serves both the removal of repeats and the join.
+    visits = visits.select("doc_id", "component", "block", "host").repartition("doc_id").distinct()
     return _as_tiles(visits.join(suspects, "doc_id"), F.col("block"), F.col("host"))
 
 
