@@ -2,7 +2,7 @@
 
 Each task merges the nodes that its own links connect. A node that several tasks saw then links
 their results, which gives a much smaller graph to treat in the same way. No task ever needs a whole
-component or all the links of one node. The rounds end when what is left fits in one chunk.
+component or all the links of one node. The passes end when what is left fits in one chunk.
 """
 
 from collections.abc import Iterator, Sequence
