@@ -253,7 +253,9 @@ def _link_tiles(tiles: DataFrame, settings: _Settings) -> DataFrame:
         after = _merge_similar(tile, settings.shingle_words, settings.min_percent)
         return pa.table({"a": before[before != after], "b": after[before != after]})
 
-    return tiles.groupBy("low", "high").applyInArrow(link_tile, "a long, b long")
+    links = tiles.groupBy("low", "high").applyInArrow(link_tile, "a long, b long")
+    # Unless the links are stored, the next step needs a second Python worker in the same task.
+    return materialize(links, "links")
 
 
 def _merge_similar(tile: pa.Table, width: int, min_percent: int) -> np.ndarray:
