@@ -1,9 +1,8 @@
 """Each operator applied to a whole table, with digests of its output that can be compared."""
 
 import hashlib
-import zlib
 from collections.abc import Iterator
-from itertools import groupby, pairwise
+from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -30,16 +29,9 @@ def token_file_round_trip(
     folder = out_dir or scratch_folder(spark, "tokens")
     tokenizer = tokenizer_file(TOKENIZER, tokenizer_dir)
     write_token_files(read_corpus(spark, data_dir), folder, tokenizer, END_ID)
-    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return read_token_files(spark, folder).mapInArrow(_with_checksums, schema)
-
-
-def _with_checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = batch["ids"].values.to_numpy().astype("<i4", copy=False)
-        each = [ids[start:end] for start, end in pairwise(batch["ids"].offsets.to_pylist())]
-        figures = {"n_tokens": list(map(len, each)), "ids_crc32": list(map(zlib.crc32, each))}
-        yield pa.record_batch({"doc_id": batch["doc_id"], "start": batch["start"], **figures})
+    return read_token_files(spark, folder, packed=True).selectExpr(
+        "doc_id", "start", "length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
+    )
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

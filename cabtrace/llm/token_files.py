@@ -1,19 +1,27 @@
 """A tokenized corpus as seekable files in doc_id order, from which any document can be read."""
 
 import json
+import os
 from array import array
-from collections.abc import Iterator
-from functools import cached_property, partial
-from itertools import batched, chain
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import batched, chain, compress
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-
-from cabtrace.llm.blocks import Block, blocks_of, bounded_slices, bounds_of, valid_text
+from tokenizers import Tokenizer, pre_tokenizers
+
+from cabtrace.llm.blocks import (
+    Block,
+    binary_array,
+    blocks_of,
+    bounded_slices,
+    bounds_of,
+    valid_text,
+)
 from cabtrace.llm.files import (
     CATALOG,
     create_file,
@@ -31,53 +39,74 @@ from cabtrace.sources.scratch import materialize
 from cabtrace.sources.tables import append_parquet
 
 _TOKENS_PER_BATCH = 1 << 20
-_TEXTS_PER_CALL = 1024
+_TEXTS_PER_CALL = 128
+# How a byte-level vocabulary spells the byte 0.
+_NUL_SYMBOL = "\u0100"
 
 
-class BlockTokenizer:
-    """A tokenizer of the `tokenizers` library that neither cuts nor pads nor adds anything.
+def block_encoder(definition: str) -> Callable[[Block], tuple[np.ndarray, np.ndarray]]:
+    """A function that gives the ids of a block's texts, and the bounds between the texts.
 
-    The string of a special token is ordinary text to it, so no document can forge one.
+    `definition` is the JSON of a `tokenizers` tokenizer. It neither cuts nor pads nor adds
+    anything, and the string of a special token is ordinary text to it, so no document can forge
+    one.
     """
-
-    def __init__(self, definition: str):
-        self._definition = definition
-        self._cache = PieceCache(self._encode_each) if _splits_by_pattern(definition) else None
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.encode_special_tokens = True
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts of the block, and the bounds between the texts among them."""
-        if self._cache:
-            return self._cache.encode(block)
-        each = list(self._encode_each([text.decode() for text in block.texts()]))
+    # A task has one core, on which the library's own threads would only cost time and memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.encode_special_tokens = True
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    if _is_plain_byte_level(json.loads(definition)):
+        return PieceCache(partial(_encode_pieces, tokenizer)).encode
+
+    def encode_whole_texts(block: Block) -> tuple[np.ndarray, np.ndarray]:
+        each = list(_encode_each(tokenizer, [text.decode() for text in block.texts()]))
         return np.frombuffer(b"".join(each), np.int32), bounds_of(list(map(len, each))) // 4
 
-    def _encode_each(self, texts: list[str]) -> Iterator[bytes]:
-        for some in batched(texts, _TEXTS_PER_CALL):
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield array("i", encoding.ids).tobytes()
+    return encode_whole_texts
 
 
-def _splits_by_pattern(definition: str) -> bool:
-    """Whether the tokenizer does nothing to a text before its byte-level split."""
-    parts = json.loads(definition)
-    split = parts.get("pre_tokenizer") or {}
+def _is_plain_byte_level(parts: dict) -> bool:
+    """Whether a tokenizer only splits by the usual pattern and merges bytes, but never byte 0."""
+    split, model = parts.get("pre_tokenizer") or {}, parts["model"]
+    extras = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
     return (
         not parts.get("normalizer")
         and all(token["special"] for token in parts.get("added_tokens", []))
         and split.get("type") == "ByteLevel"
         and split.get("use_regex", True)
         and not split["add_prefix_space"]
+        and "merges" in model
+        and not any(map(model.get, extras))
+        and [token for token in model["vocab"] if _NUL_SYMBOL in token] == [_NUL_SYMBOL]
     )
 
 
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
+    for some in batched(texts, _TEXTS_PER_CALL):
+        for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
+            yield array("i", encoding.ids).tobytes()
+
+
+def _encode_pieces(tokenizer: Tokenizer, pieces: list[str]) -> Iterator[bytes]:
+    """`_encode_each`, but faster for the pieces that are one word and need no further split.
+
+    The library spends longer on setting a short text up than on merging it. So words go to its
+    model many at a time, kept apart by the byte 0.
+    """
+    unsplit = Tokenizer(tokenizer.model)
+    unsplit.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+    is_word = [piece.removeprefix(" ").isalpha() for piece in pieces]
+    runs = ["\0".join([*some, ""]) for some in batched(compress(pieces, is_word), _TEXTS_PER_CALL)]
+    ids = np.frombuffer(b"".join(_encode_each(unsplit, runs)), np.int32)
+    ends = np.flatnonzero(ids == tokenizer.token_to_id(_NUL_SYMBOL))
+    bounds = 4 * np.append(0, ends - np.arange(len(ends)))
+    words = Block(np.delete(ids, ends).tobytes(), bounds).texts()
+    others = _encode_each(tokenizer, [piece for piece, word in zip(pieces, is_word) if not word])
+    return (next(words if word else others) for word in is_word)
+
+
 def write_token_files(
     documents: DataFrame,
     folder: str,
@@ -98,7 +127,7 @@ def write_token_files(
     uri = new_output_folder(documents.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = BlockTokenizer(definition)
+        encode = block_encoder(definition)
         blocks = (
             (batch["doc_id"][rows], block)
             for batch in batches
@@ -109,7 +138,7 @@ def write_token_files(
             with create_file(f"{uri}/{name}") as sink:
                 writer = TokenWriter(sink, id_bytes, frame_tokens)
                 for doc_ids, block in chain([first], blocks):
-                    ids, bounds = tokenizer.encode(block)
+                    ids, bounds = encode(block)
                     lengths = np.diff(bounds) + 1
                     writer.add(doc_ids, np.insert(ids, bounds[1:], end_id), lengths)
                     names = pa.repeat(name, len(lengths))
@@ -126,12 +155,13 @@ def write_token_files(
 
 
 def read_token_files(
-    spark: SparkSession, folder: str, wanted: DataFrame | None = None
+    spark: SparkSession, folder: str, wanted: DataFrame | None = None, packed: bool = False
 ) -> DataFrame:
     """doc_id, start and ids of every document, or of those whose doc_id is in `wanted`.
 
     `start` counts the ids of all documents before it in the folder. Only the files and frames that
-    hold a wanted document are read. A frame that fails its checksum fails the job.
+    hold a wanted document are read. A frame that fails its checksum fails the job. The ids are an
+    array, or if `packed` a binary of little-endian 32-bit integers.
     """
     catalog = read_catalog(spark, folder)
     sizes = materialize(catalog.groupBy("file").agg(F.sum("n_tokens").alias("size")), "file-sizes")
@@ -140,21 +170,25 @@ def read_token_files(
         asked = catalog.join(wanted.select("doc_id").distinct(), "doc_id", "left_semi")
         per_file = asked.groupBy("file").agg(F.collect_set("doc_id").alias("doc_ids"))
         files = files.join(per_file, "file").repartition(shuffle_partitions(spark))
-    read = partial(_read_files, uri=full_uri(spark, folder))
-    return files.mapInArrow(read, "doc_id long, start long, ids array<int>")
+    read = partial(_read_files, uri=full_uri(spark, folder), packed=packed)
+    ids_type = "binary" if packed else "array<int>"
+    return files.mapInArrow(read, f"doc_id long, start long, ids {ids_type}")
 
 
-def _read_files(batches: Iterator[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+def _read_files(
+    batches: Iterator[pa.RecordBatch], uri: str, packed: bool
+) -> Iterator[pa.RecordBatch]:
     for row in chain.from_iterable(batch.to_pylist() for batch in batches):
         try:
             with open_file(f"{uri}/{row['file']}") as source:
-                yield from _read_documents(TokenReader(source), row["start"], row.get("doc_ids"))
+                reader = TokenReader(source)
+                yield from _read_documents(reader, row["start"], row.get("doc_ids"), packed)
         except DamagedFile as error:
             raise DamagedFile(f"{row['file']}: {error}") from error
 
 
 def _read_documents(
-    reader: TokenReader, file_start: int, doc_ids: list[int] | None
+    reader: TokenReader, file_start: int, doc_ids: list[int] | None, packed: bool
 ) -> Iterator[pa.RecordBatch]:
     listed = reader.documents
     places = np.arange(len(listed))
@@ -162,11 +196,13 @@ def _read_documents(
         places = places[np.isin(listed["doc_id"], doc_ids) & ~listed["id_is_null"]]
     for rows in bounded_slices(listed["n_tokens"][places], _TOKENS_PER_BATCH):
         some = places[rows]
-        ids = np.concatenate([reader.ids(place) for place in some]).astype(np.int32)
+        ids = np.concatenate([reader.ids(place) for place in some]).astype("<i4")
+        bounds = bounds_of(listed["n_tokens"][some])
+        each = binary_array(ids, 4 * bounds) if packed else pa.ListArray.from_arrays(bounds, ids)
         yield pa.record_batch(
             {
                 "doc_id": pa.array(listed["doc_id"][some], mask=listed["id_is_null"][some]),
                 "start": file_start + reader.starts[some],
-                "ids": pa.ListArray.from_arrays(bounds_of(listed["n_tokens"][some]), ids),
+                "ids": each.cast(pa.binary()) if packed else each,
             }
         )

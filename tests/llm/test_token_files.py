@@ -14,7 +14,7 @@ from cabtrace.llm import queries
 from cabtrace.llm.blocks import Block
 from cabtrace.llm.files import tokenizer_file
 from cabtrace.llm.seekable import DamagedFile, TokenReader, TokenWriter
-from cabtrace.llm.token_files import BlockTokenizer, read_token_files, write_token_files
+from cabtrace.llm.token_files import block_encoder, read_token_files, write_token_files
 from tests.helpers import assert_rows, rows_of
 from tests.llm.texts import ODD_TEXTS, documents, prose
 
@@ -29,8 +29,8 @@ def whole_ids():
 
 
 @pytest.fixture(scope="module")
-def by_pieces() -> BlockTokenizer:
-    return BlockTokenizer(PATH.read_text(encoding="utf-8"))
+def by_pieces():
+    return block_encoder(PATH.read_text(encoding="utf-8"))
 
 
 def three_documents(id_bytes: int = 2) -> bytearray:
@@ -45,13 +45,13 @@ def three_documents(id_bytes: int = 2) -> bytearray:
 @settings(deadline=None, max_examples=300)
 @given(text=st.text(" \n\t\r'stdlre.,0éß中\u00a0\u0085\u2003—\u3000\x1c\x00") | st.text())
 def test_pieces_give_the_ids_of_the_whole_text(whole_ids, by_pieces, text):
-    assert by_pieces.encode(Block.of([text]))[0].tolist() == whole_ids(text)
+    assert by_pieces(Block.of([text]))[0].tolist() == whole_ids(text)
 
 
 def test_a_tokenizer_with_another_split_sees_whole_texts():
     definition, text = tokenizer_file("word_bpe_49k.json").read_text("utf-8"), "It's  A test,\nok"
     expected = Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids
-    assert BlockTokenizer(definition).encode(Block.of([text]))[0].tolist() == expected
+    assert block_encoder(definition)(Block.of([text]))[0].tolist() == expected
 
 
 @pytest.mark.parametrize("id_bytes", [2, 4])
