@@ -119,6 +119,9 @@ class Block(NamedTuple):
 
 def blocks_of(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[slice, Block]]:
     """Blocks of up to `limit` bytes, or of one longer text, each with the rows that it holds."""
+    # Spark reuses its Python workers, which would otherwise keep what earlier tasks have freed.
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
     for rows in bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), limit):
         yield rows, Block.of(texts[rows])
 

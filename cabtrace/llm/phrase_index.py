@@ -50,7 +50,7 @@ def words_of(block: Block) -> Runs:
 
 
 def build_index(
-    documents: DataFrame, folder: str | None = None, segment_bytes: int = 8 << 20
+    documents: DataFrame, folder: str | None = None, segment_bytes: int = 4 << 20
 ) -> DataFrame:
     """Index every word of (doc_id, text), store the index, and return it.
 
