@@ -7,9 +7,8 @@ import lzma
 import re
 import unicodedata
 import zlib
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterator
-from contextlib import suppress
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -142,20 +141,34 @@ def _base64_map(run: re.Match, skipped: int) -> Callable[[int, int], Span]:
 
 
 def _decompressed(data: bytes, max_bytes: int) -> Iterator[Decoded]:
-    """The content of a compressed stream. No part of the stream can be told from the rest."""
+    """The content of a compressed stream. No part of the stream can be told from the rest.
+
+    A damaged stream gives what comes before the damage, so a wrong checksum hides nothing.
+    """
     if not data.startswith(_COMPRESSED):
         return
 
-    def whole(_start: int, _end: int) -> Span:
-        return 0, len(data)
-
-    with suppress(zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-        if data.startswith(_ZSTANDARD):
-            reader = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True)
-            yield Decoded("zstd", reader.read(max_bytes), whole)
-        for name, (magics, new_decompressor) in _FORMATS.items():
-            if data.startswith(magics):
-                decompressor = new_decompressor()
-                yield Decoded(name, decompressor.decompress(data, max_bytes), whole)
-                if decompressor.unused_data.startswith(_COMPRESSED):
-                    yield Decoded("next stream", decompressor.unused_data, whole)
+    def content_up_to(end: int) -> list[tuple[str, bytes]] | None:
+        try:
+            return list(_unpacked(data[:end], max_bytes))
+        except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
+            return None
+
+    if (content := content_up_to(len(data))) is None:
+        # Decompressors drop their output on an error, but accept a stream that merely stops early.
+        damage = bisect_left(range(len(data)), True, key=lambda end: content_up_to(end) is None)
+        content = content_up_to(damage - 1)
+    for encoding, unpacked in content:
+        yield Decoded(encoding, unpacked, lambda *_: (0, len(data)))
+
+
+def _unpacked(data: bytes, max_bytes: int) -> Iterator[tuple[str, bytes]]:
+    if data.startswith(_ZSTANDARD):
+        reader = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True)
+        yield "zstd", reader.read(max_bytes)
+    for name, (magics, new_decompressor) in _FORMATS.items():
+        if data.startswith(magics):
+            decompressor = new_decompressor()
+            yield name, decompressor.decompress(data, max_bytes)
+            if decompressor.unused_data.startswith(_COMPRESSED):
+                yield "next stream", decompressor.unused_data
