@@ -64,23 +64,35 @@ def salvage(source: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | G
     """The records and gaps of a file, in order. Together they cover all its bytes.
 
     Records may be plain or in gzip members. A record or member of over `max_record_bytes` is a gap.
+    An intact member with both sound and unsound records gives the sound ones and also one gap, all
+    with the bytes of the whole member.
     """
-    read, size = _buffered(source), source.size()
+    read = _buffered(source)
+
+    def read_entries(at: int) -> list[Record | Gap]:
+        if read(at, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
+            return _read_member(read, at, max_record_bytes)
+        return [_read_record(read, at, max_record_bytes)]
+
+    return _skipping_damage(read, source.size(), read_entries)
+
+
+def _skipping_damage(
+    read: Read, size: int, read_entries: Callable[[int], list[Record | Gap]]
+) -> Iterator[Record | Gap]:
+    """What `read_entries` gives from place to place, and a gap for each stretch where it fails."""
     at, gap = 0, None
     while at < size:
         try:
-            if read(at, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
-                records = _read_member(read, at, max_record_bytes)
-            else:
-                records = [_read_record(read, at, max_record_bytes)]
+            entries = read_entries(at)
         except _Unsound as failure:
             gap = gap or Gap(at, size, str(failure))
             at = _next_start(read, at + 1, size)
             continue
         if gap:
             yield gap._replace(end=at)
-        yield from records
-        at, gap = records[-1].end, None
+        yield from entries
+        at, gap = entries[-1].end, None
     if gap:
         yield gap
 
@@ -109,7 +121,7 @@ def _next_start(read: Read, at: int, size: int) -> int:
     return size
 
 
-def _read_member(read: Read, start: int, max_bytes: int) -> list[Record]:
+def _read_member(read: Read, start: int, max_bytes: int) -> list[Record | Gap]:
     inflater, content, end = zlib.decompressobj(wbits=31), bytearray(), start
     while not inflater.eof:
         chunk = read(end, _STEP)
@@ -126,10 +138,15 @@ def _read_member(read: Read, start: int, max_bytes: int) -> list[Record]:
     def read_content(at: int, length: int) -> bytes:
         return bytes(content[at : at + length])
 
-    records = [_read_record(read_content, 0, max_bytes)]
-    while records[-1].end < len(content):
-        records.append(_read_record(read_content, records[-1].end, max_bytes))
-    return [Record(start, end, record.fields, record.block) for record in records]
+    def read_entries(at: int) -> list[Record | Gap]:
+        return [_read_record(read_content, at, max_bytes)]
+
+    records, gaps = [], []
+    for entry in _skipping_damage(read_content, len(content), read_entries):
+        (gaps if isinstance(entry, Gap) else records).append(entry._replace(start=start, end=end))
+    if not records:
+        raise _Unsound(gaps[0].reason if gaps else "no version line")
+    return records + gaps[:1]
 
 
 def _read_record(read: Read, start: int, max_bytes: int) -> Record:

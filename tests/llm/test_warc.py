@@ -67,6 +67,17 @@ def test_each_check_names_its_gap():
     assert outline(b"") == []
 
 
+def test_a_file_compressed_as_a_whole_keeps_the_records_around_an_unsound_one():
+    records = list(map(record, BLOCKS))
+    records[1] = records[1][:-9] + b"?" + records[1][-8:]
+    records[3] = records[3][:50]
+    whole, after = gzip.compress(b"".join(records)), gzip.compress(record(b"after"))
+    assert outline(whole + after) == [*BLOCKS[::2], "block fails its digest", b"after"]
+    assert {entry[:2] for entry in read(whole + after)[:-1]} == {(0, len(whole))}
+    assert outline(gzip.compress(records[1]) + after) == ["block fails its digest", b"after"]
+    assert outline(gzip.compress(b"") + after) == ["no version line", b"after"]
+
+
 @pytest.mark.side_by_side
 def test_a_lost_response_is_quarantined_and_its_revisit_left_unresolved(spark, tmp_path):
     pages = [(1, "http://a.example/ é\r\nX: y", "same"), (2, None, "same")]
