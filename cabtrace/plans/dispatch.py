@@ -7,25 +7,27 @@ saves a vehicle.
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtrace.functions.geo import EARTH_RADIUS_M
 from cabtrace.functions.times import DAY_S, duration_s, time_bucket, utc_date
-from cabtrace.operators.skew import sized_join
 from cabtrace.operators.tracks import MIN_VALID_FIXES, with_ends
-from cabtrace.sources.scratch import materialize, release
+from cabtrace.sources.scratch import materialize
 
-_POOL = ["day", "pool"]
+# How many of the trips after a drop-off have their answer worked out ahead, memory permitting.
+_HELD_PER_TRIP = 4096
 
 
-def plan_minimum_fleet(raw: DataFrame, speed_m_s: float = 5, pool_trips: int = 30_000) -> DataFrame:
+def plan_minimum_fleet(
+    raw: DataFrame, speed_m_s: float = 5, held_pairs: int = 30_000**2
+) -> DataFrame:
     """Give each valid trip a vehicle_no within its start_date, and its trip_no on that vehicle.
 
     Vehicles go straight from a drop-off to the next pick-up at `speed_m_s`, and may wait any time.
-    A day is dealt at random into pools of about `pool_trips` at most, which bounds a task's memory
-    at one bit per pair. Each pool's plan is the best possible; several pools need a few percent
-    more vehicles than one would, as they do not lend them to each other.
+    Each day's plan is the best possible, however busy the day. One task makes it, from the ends of
+    the day's trips and one bit for each of at most `held_pairs` pairs. Other pairs are measured
+    when they are needed, so that setting trades memory for time and never changes the plan.
     """
     trips = with_ends(raw, MIN_VALID_FIXES).select(
         "record_no",
@@ -34,82 +36,106 @@ def plan_minimum_fleet(raw: DataFrame, speed_m_s: float = 5, pool_trips: int = 3
         (F.col("start_epoch") + duration_s()).alias("end_epoch"),
         *("start_lon", "start_lat", "end_lon", "end_lat"),
     )
-    trips = materialize(trips, "trips-to-plan")
-    pools = trips.groupBy("day").agg(F.ceil(F.count("*") / pool_trips).alias("pools"))
-    pooled = sized_join(trips, pools, ["day"], spread_by=["record_no"])
-
-    def plan_pool(pool: pd.DataFrame) -> pd.DataFrame:
-        return _plan_pool(pool, speed_m_s)
-
-    schema = "day bigint, pool bigint, record_no bigint, vehicle_no bigint, trip_no bigint"
-    by_pool = pooled.withColumn("pool", F.expr("pmod(xxhash64(record_no), pools)")).groupBy(_POOL)
-    planned = materialize(by_pool.applyInPandas(plan_pool, schema), "planned-trips")
-    release(trips)
-
-    so_far = F.sum("vehicles").over(Window.partitionBy("day").orderBy("pool"))
-    fleets = planned.groupBy(_POOL).agg(F.max("vehicle_no").alias("vehicles"))
-    offsets = fleets.select(*_POOL, (so_far - F.col("vehicles")).alias("earlier"))
-    return planned.join(offsets, _POOL).select(
-        "record_no",
-        utc_date(F.col("day") * DAY_S).alias("start_date"),
-        F.expr("earlier + vehicle_no AS vehicle_no"),
-        "trip_no",
-    )
 
+    def plan_day(day: pd.DataFrame) -> pd.DataFrame:
+        return _plan_day(day, speed_m_s, held_pairs)
+
+    schema = "day bigint, record_no bigint, vehicle_no bigint, trip_no bigint"
+    planned = materialize(trips.groupBy("day").applyInPandas(plan_day, schema), "planned-trips")
+    start_date = utc_date(F.col("day") * DAY_S).alias("start_date")
+    return planned.select("record_no", start_date, "vehicle_no", "trip_no")
 
-def _plan_pool(trips: pd.DataFrame, speed_m_s: float) -> pd.DataFrame:
+
+def _plan_day(trips: pd.DataFrame, speed_m_s: float, held_pairs: int) -> pd.DataFrame:
     trips = trips.sort_values(["start_epoch", "record_no"])
     vehicle_no, trip_no, vehicles = [], [], 0
-    for before in _maximum_matching(_successors(trips, speed_m_s)):
+    for before in _maximum_matching(_Successors(trips, speed_m_s, held_pairs)):
         vehicles += before is None
         vehicle_no.append(vehicles if before is None else vehicle_no[before])
         trip_no.append(1 if before is None else trip_no[before] + 1)
-    return trips[[*_POOL, "record_no"]].assign(vehicle_no=vehicle_no, trip_no=trip_no)
-
-
-def _successors(trips: pd.DataFrame, speed_m_s: float) -> list[int]:
-    """For each trip, an integer with a bit for every trip that may follow it."""
-    starts = trips["start_epoch"].to_numpy()
-    lons, lats = (np.radians(trips[name].to_numpy()) for name in ("start_lon", "start_lat"))
-    cosines, successors = np.cos(lats), []
-    drop_offs = np.radians(trips[["end_lon", "end_lat"]].to_numpy())
-    for end, (lon, lat) in zip(trips["end_epoch"], drop_offs):
-        later = slice(int(starts.searchsorted(end)), None)
-        across = cosines[later] * np.cos(lat) * np.sin((lons[later] - lon) / 2) ** 2
-        haversine = (np.sin((lats[later] - lat) / 2) ** 2 + across).clip(0, 1)
+    return trips[["day", "record_no"]].assign(vehicle_no=vehicle_no, trip_no=trip_no)
+
+
+class _Successors:
+    """Which trips may follow which. They are numbered by start, and a set has a bit for each."""
+
+    def __init__(self, trips: pd.DataFrame, speed_m_s: float, held_pairs: int):
+        self.speed_m_s = speed_m_s
+        self.starts, self.ends = (trips[name].to_numpy() for name in ("start_epoch", "end_epoch"))
+        self.lons, self.lats = (np.radians(trips[n].to_numpy()) for n in ("start_lon", "start_lat"))
+        self.cosines = np.cos(self.lats)
+        self.drop_offs = np.radians(trips[["end_lon", "end_lat"]].to_numpy())
+        self.first_byte = (self.starts.searchsorted(self.ends) // 8).tolist()
+        self.held_bytes = min(_HELD_PER_TRIP, held_pairs // len(trips)) // 8
+        self.held = []
+        for trip, at in enumerate(self.first_byte):
+            in_time = self._in_time(trip, slice(8 * at, 8 * (at + self.held_bytes)))
+            self.held.append(int.from_bytes(_as_set(in_time), "little"))
+
+    def earliest(self, trip: int, among: bytearray) -> int | None:
+        """The first trip of a set that may follow `trip`."""
+        at = self.first_byte[trip]
+        if options := self.held[trip] & int.from_bytes(among[at : at + self.held_bytes], "little"):
+            return 8 * at + (options & -options).bit_length() - 1
+        at, step = at + self.held_bytes, 128
+        while at < len(among):
+            bits = np.unpackbits(np.frombuffer(among[at : at + step], np.uint8), bitorder="little")
+            later = 8 * at + bits.view(bool).nonzero()[0]
+            if len(later) and len(later := later[self._in_time(trip, later)]):
+                return int(later[0])
+            at, step = at + step, 16 * step
+        return None
+
+    def _in_time(self, trip: int, later: slice | np.ndarray) -> np.ndarray:
+        lon, lat = self.drop_offs[trip]
+        across = self.cosines[later] * np.cos(lat) * np.sin((self.lons[later] - lon) / 2) ** 2
+        haversine = (np.sin((self.lats[later] - lat) / 2) ** 2 + across).clip(0, 1)
         metres = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(haversine))
-        in_time = np.packbits(metres <= (starts[later] - end) * speed_m_s, bitorder="little")
-        successors.append(int.from_bytes(in_time.tobytes(), "little") << later.start)
-    return successors
+        return metres <= (self.starts[later] - self.ends[trip]) * self.speed_m_s
+
 
+def _as_set(members: np.ndarray) -> bytearray:
+    return bytearray(np.packbits(members, bitorder="little").tobytes())
 
-def _maximum_matching(successors: list[int]) -> list[int | None]:
+
+def _maximum_matching(successors: _Successors) -> list[int | None]:
     """Each trip's predecessor, if it has one, by augmenting paths until there is none left."""
-    before: list[int | None] = [None] * len(successors)
-    everyone = unclaimed = (1 << len(successors)) - 1
-    unmatched, left_before = list(range(len(successors))), None
+    count = len(successors.ends)
+    before: list[int | None] = [None] * count
+    everyone = _as_set(np.ones(count, bool))
+    # A claimed trip stays claimed, so a trip that once finds no unclaimed one need not look again.
+    unclaimed, may_claim = everyone.copy(), [True] * count
+
+    def claim(taker: int) -> bool:
+        """Give `taker` a successor that has no predecessor yet."""
+        trip = successors.earliest(taker, unclaimed) if may_claim[taker] else None
+        if trip is None:
+            may_claim[taker] = False
+            return False
+        unclaimed[trip // 8] ^= 1 << trip % 8
+        before[trip] = taker
+        return True
 
     def augment(root: int) -> bool:
         """Find `root` a successor, taking it from a trip that can find another in turn."""
-        nonlocal unclaimed, unvisited
         takers, taken = [root], []
         while takers:
-            options = successors[takers[-1]] & unclaimed or successors[takers[-1]] & unvisited
-            if not options:
-                del takers[-1:], taken[-1:]
-                continue
-            earliest = options & -options
-            taken.append(earliest.bit_length() - 1)
-            if earliest & unclaimed:
-                unclaimed ^= earliest
+            if claim(takers[-1]):
                 for taker, trip in zip(takers, taken):
                     before[trip] = taker
                 return True
-            unvisited ^= earliest
-            takers.append(before[taken[-1]])
+            trip = successors.earliest(takers[-1], unvisited)
+            if trip is None:
+                del takers[-1:], taken[-1:]
+                continue
+            unvisited[trip // 8] ^= 1 << trip % 8
+            taken.append(trip)
+            takers.append(before[trip])
         return False
 
+    latest_first = np.argsort(-successors.ends, kind="stable").tolist()
+    unmatched, left_before = [trip for trip in latest_first if not claim(trip)][::-1], None
     while len(unmatched) != left_before:
-        unvisited, left_before = everyone, len(unmatched)
+        unvisited, left_before = everyone.copy(), len(unmatched)
         unmatched = [trip for trip in unmatched if not augment(trip)]
     return before

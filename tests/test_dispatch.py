@@ -55,12 +55,21 @@ def test_the_plan_is_the_best_possible(spark, folders, tables):
     assert planned == fewest
 
 
-@pytest.mark.parametrize(("pool_trips", "slack"), [(600, 1), (300, 1.1)])
-def test_a_rush_hour_in_one_pool_and_in_two(spark, tmp_path, pool_trips, slack):
+@pytest.mark.parametrize("held_pairs", [600**2, 300**2, 0])
+def test_a_rush_hour_gets_the_best_plan_however_few_pairs_are_held(spark, tmp_path, held_pairs):
     chance = random.Random(13)
     places = [at(chance.gauss(0, 600), chance.gauss(0, 600)) for _ in range(50)]
     tracks = [chance.choices(places, k=chance.randint(10, 80)) for _ in range(600)]
     records = [record(*trip, start_epoch=chance.randrange(3_600)) for trip in enumerate(tracks)]
     folder = write_folder(tmp_path, raw_trips=records)
-    planned, fewest = planned_and_fewest(spark, folder, pool_trips=pool_trips)
-    assert fewest <= planned <= slack * fewest
+    planned, fewest = planned_and_fewest(spark, folder, held_pairs=held_pairs)
+    assert planned == fewest
+
+
+def test_a_very_busy_day_needs_one_vehicle_for_each_stand(spark, tmp_path):
+    # Made up for the test: at each of 21 stands, one-minute round trips back to back all day.
+    tracks = [[at(1_000 * stand, 0)] * 5 for stand in range(21)]
+    records = [record(n, tracks[n % 21], start_epoch=n // 21 * 60) for n in range(21 * 1_440)]
+    folder = write_folder(tmp_path, raw_trips=records)
+    plan = plan_minimum_fleet(read_table(spark, folder, "raw_trips"))
+    assert sorted(rows_of(plan.groupBy("vehicle_no").count())) == [(n, 1_440) for n in range(1, 22)]
