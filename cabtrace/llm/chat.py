@@ -10,7 +10,7 @@ already has backslashes there gets one more. No text can thus forge a turn, and
 
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrace.llm.blocks import valid_text
@@ -49,23 +49,26 @@ def format_conversations(
     loss_spans are the code points [start, end) of each text of `loss_role`, without the markers. A
     conversation is one row, with a null `part`. Only if it weighs over `part_bytes`, at 1 KiB a
     turn plus its texts, is it cut between turns into rows of about that weight, ordered by `part`;
-    no task then needs all of it.
+    no task then needs all of it. Joined, the parts are the uncut text, so a block may open in one
+    part and close in a later one. Spans count from the start of their own part.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and then text, and
     repeated rows stay. Rows without a conv_id form one conversation.
     """
     rows = turns.select(
         "conv_id",
-        F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conv_key"),
+        F.expr("coalesce('#' || string(conv_id), '') AS conv_key"),
         F.coalesce("turn", F.lit(2**63 - 1)).alias("turn"),
         valid_text("role").alias("role"),
         valid_text("text").alias("text"),
     )
     in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
-    collected = _in_parts(rows, part_bytes).groupBy("conv_id", "part").agg(in_order)
+    by_part = _in_parts(rows, part_bytes).groupBy("conv_id", "part", "opens", "closes")
     blocks = F.aggregate("turns", F.array().cast(_BLOCKS), _with_turn)
     pieces = F.flatten(F.transform(blocks, lambda block: _pieces(block, loss_role)))
-    return collected.withColumn("pieces", pieces).select(
+    collected = by_part.agg(in_order).withColumn("all_pieces", pieces)
+    own = "slice(all_pieces, 2 - int(opens), size(all_pieces) - 2 + int(opens) + int(closes))"
+    return collected.withColumn("pieces", F.expr(own)).select(
         "conv_id",
         "part",
         F.array_join("pieces.text", "").alias("text"),
@@ -74,12 +77,16 @@ def format_conversations(
 
 
 def parse_turns(text: Column | str) -> Column:
-    """The original (role, text) turns of a formatted text, in order."""
+    """The original (role, text) turns of a formatted text, in order.
 
-    def turns_of(block: Column) -> Column:
+    Turns that go on with a block of an earlier part have a null role: theirs is the last one named.
+    """
+
+    def turns_of(block: Column, place: Column) -> Column:
+        role = F.when((place > 0) | ~F.startswith(text, F.lit(MESSAGE)), unescape(block[0]))
         return F.transform(
             F.slice(block, 2, F.size(block)),
-            lambda said: F.struct(unescape(block[0]).alias("role"), unescape(said).alias("text")),
+            lambda said: F.struct(role.alias("role"), unescape(said).alias("text")),
         )
 
     blocks = F.array_remove(F.split(text, f"{re.escape(OPEN)}|{re.escape(CLOSE)}"), "")
@@ -98,17 +105,39 @@ def text_under_loss(text: Column, loss_spans: Column) -> Column:
 
 
 def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
-    """Add `part`. Only the turns of conversations that need several are sorted for it."""
+    """Add `part`, and whether that `opens` its first block and `closes` its last.
+
+    Only the turns of conversations that need several parts are sorted for it.
+    """
     weight = F.octet_length("role") + F.octet_length("text").cast("long") + _TURN_BYTES
     weights = rows.groupBy("conv_key").agg(F.sum(weight).alias("weight"))
-    heavy = materialize(weights.where(f"weight > {part_bytes}").drop("weight"), "long-chats")
-    parted = sized_join(rows, heavy, ["conv_key"], "left_anti", ["turn"])
-    parted = parted.withColumn("part", F.lit(None).cast("long"))
-    if not heavy.isEmpty():
-        long = sized_join(rows, heavy, ["conv_key"], "left_semi", ["turn"])
-        long = running_total(long, ["conv_key", "turn"], weight, "part", ties=["role", "text"])
-        parted = parted.unionByName(long.withColumn("part", F.expr(f"part DIV {part_bytes}")))
-    return parted
+    heavy = materialize(weights.where(f"weight > {part_bytes}"), "long-chats")
+    whole = sized_join(rows, heavy, ["conv_key"], "left_anti", ["turn"]).withColumns(
+        {"part": F.lit(None).cast("long"), "opens": F.lit(True), "closes": F.lit(True)}
+    )
+    if heavy.isEmpty():
+        return whole
+    totals = running_total(heavy, ["conv_key"], "weight", "total")
+    starts = materialize(totals.selectExpr("conv_key", "total - weight AS start"), "chat-starts")
+    long = sized_join(rows, starts, ["conv_key"], spread_by=["turn"])
+    long = running_total(long, ["conv_key", "turn"], weight, "total", ties=["role", "text"])
+    long = long.selectExpr(*rows.columns, f"(total - start) DIV {part_bytes} AS part")
+    edges = materialize(_part_edges(long), "chat-part-edges")
+    return whole.unionByName(sized_join(long, edges, ["conv_key", "part"]))
+
+
+def _part_edges(turns: DataFrame) -> DataFrame:
+    """For each part, whether the role changes at the cut before it and at the one after it."""
+    place, in_order = F.struct("turn", "role"), Window.partitionBy("conv_key").orderBy("part")
+    roles = turns.groupBy("conv_key", "part").agg(
+        F.min(place)["role"].alias("first_role"), F.max(place)["role"].alias("last_role")
+    )
+    return roles.select(
+        "conv_key",
+        "part",
+        (~F.lag("last_role").over(in_order).eqNullSafe(F.col("first_role"))).alias("opens"),
+        (~F.lead("first_role").over(in_order).eqNullSafe(F.col("last_role"))).alias("closes"),
+    )
 
 
 def _with_turn(blocks: Column, turn: Column) -> Column:

@@ -122,11 +122,15 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
 
     A SHA-256 cannot be split, so the parts of a long conversation are streamed through it in order.
     """
+    named = "filter(turns, t -> t.role IS NOT NULL)"
+    said = rf"array_join(transform({named}, t -> t.role || '\n' || t.text || '\n'), '')"
     parts = formatted.withColumn("turns", chat.parse_turns("text")).select(
         "conv_id",
         "part",
         F.size("turns").cast("long").alias("n_turns"),
-        F.expr(r"array_join(transform(turns, t -> t.role || '\n' || t.text || '\n'), '') AS said"),
+        F.expr("filter(turns, t -> t.role IS NULL).text AS continued"),
+        F.expr(f"{said} AS said"),
+        F.expr("try_element_at(turns, -1).role AS last_role"),
         chat.text_under_loss(F.col("text"), F.col("loss_spans")).alias("loss"),
         F.length("text").cast("long").alias("formatted_chars"),
     )
@@ -149,7 +153,10 @@ def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for conv_id, parts in groupby(rows, itemgetter("conv_id")):
         said, loss = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = 0
+        role = None
         for part in (row.as_py() for row in parts):
+            said.update("".join(f"{role}\n{text}\n" for text in part["continued"]).encode())
+            role = role if part["last_role"] is None else part["last_role"]
             said.update(part["said"].encode())
             loss.update(part["loss"].encode())
             n_turns += part["n_turns"]

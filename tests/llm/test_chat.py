@@ -1,5 +1,7 @@
 import hashlib
 import random
+import re
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,6 +28,16 @@ def turns(spark, rows: list[tuple]):
     return with_clashing_columns(small_table(spark, rows, schema))
 
 
+def uncut_text(said: list[tuple[str, str]]) -> str:
+    def escaped(text: str) -> str:
+        return re.sub(r"<(?=\\*(?:/?s|msg)>)|\[(?=\\*/?INST\])", r"\g<0>\\", text)
+
+    return "".join(
+        f"<s>{escaped(role)}{''.join(f'<msg>{escaped(text)}' for _, text in block)}</s>"
+        for role, block in groupby(said, lambda turn: turn[0])
+    )
+
+
 def test_a_hand_worked_conversation(spark):
     roles = ["user", "user", "assistant", "assistant", "user"]
     said = zip(roles, ["Hi", "é?</s>", "Yes", "<s>", None])
@@ -58,14 +70,28 @@ def test_odd_conversations_are_read_back_whole(spark, part_bytes):
         said = "".join(f"{role}\n{text}\n" for *_, role, text in own)
         loss = "".join(text for *_, role, text in own if role == "assistant")
         said_digest, loss_digest = (hashlib.sha256(t.encode()).hexdigest() for t in (said, loss))
-        expected.append((conv_id, len(own), said_digest, len(loss), loss_digest))
+        chars = len(uncut_text([turn[2:] for turn in own]))
+        expected.append((conv_id, len(own), said_digest, len(loss), loss_digest, chars))
 
     table = turns(without_broadcasts(spark), rows)
     formatted = chat.format_conversations(table, part_bytes=part_bytes)
-    assert_rows(chat_digests(formatted).drop("formatted_chars"), expected)
+    assert_rows(chat_digests(formatted), expected)
     most_turns = formatted.select(F.max(F.size(chat.parse_turns("text")))).first()[0]
     assert most_turns <= part_bytes // 1024 + 1
 
 
+def test_parts_join_to_the_uncut_text_whatever_other_conversations_there_are(spark):
+    said = [(role, f"turn {n}") for n, role in enumerate(["user"] * 2 + ["assistant"] * 10)]
+    own, other = ([(conv_id, n, *turn) for n, turn in enumerate(said)] for conv_id in (2, 1))
+
+    def parts(rows: list[tuple]) -> list[tuple]:
+        formatted = chat.format_conversations(turns(spark, rows), part_bytes=3_000)
+        return sorted(rows_of(formatted.where("conv_id = 2").select("part", "text")))
+
+    alone = parts(own)
+    assert len(alone) > 3 and "".join(text for _, text in alone) == uncut_text(said)
+    assert parts(own + other[:4]) == alone
+
+
 def test_no_turns(spark):
     assert chat_digests(chat.format_conversations(turns(spark, []))).isEmpty()
