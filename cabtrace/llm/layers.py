@@ -42,16 +42,23 @@ _COMPRESSED = (_ZSTANDARD, *(magic for magics, _ in _FORMATS.values() for magic
 
 
 class Decoded(NamedTuple):
-    """Unwrapped `data`; `source` maps a span of it to the span that encodes it one level up."""
+    """Unwrapped `data`; `source` maps a span of it to the span that encodes it one level up.
+
+    It is `unpacked` if it comes from a compressed stream, and so can be far larger than its source.
+    """
 
     encoding: str
     data: bytes
     source: Callable[[int, int], Span]
+    unpacked: bool = False
 
 
-def unwrap(data: bytes, max_bytes: int) -> Iterator[Decoded]:
-    """Everything that one more level of decoding reveals. Decompression stops at `max_bytes`."""
-    yield from _decompressed(data, max_bytes)
+def unwrap(data: bytes, room: Callable[[int], int]) -> Iterator[Decoded]:
+    """Everything that one more level of decoding reveals.
+
+    The stream at an offset is unpacked until it has given more than `room(offset)` bytes.
+    """
+    yield from _decompressed(data, room)
     yield from _unescaped("url", _PERCENT, _from_percent, data)
     yield from _unescaped("unicode", _BACKSLASH, _from_backslash, data)
     yield from _unescaped("html", _ENTITY, _from_entity, data)
@@ -140,7 +147,7 @@ def _base64_map(run: re.Match, skipped: int) -> Callable[[int, int], Span]:
     return lambda start, end: (place_of(8 * start // 6), place_of((8 * end - 1) // 6) + 1)
 
 
-def _decompressed(data: bytes, max_bytes: int) -> Iterator[Decoded]:
+def _decompressed(data: bytes, room: Callable[[int], int]) -> Iterator[Decoded]:
     """The content of a compressed stream. No part of the stream can be told from the rest.
 
     A damaged stream gives what comes before the damage, so a wrong checksum hides nothing.
@@ -150,7 +157,7 @@ def _decompressed(data: bytes, max_bytes: int) -> Iterator[Decoded]:
 
     def content_up_to(end: int) -> list[tuple[str, bytes]] | None:
         try:
-            return list(_unpacked(data[:end], max_bytes))
+            return list(_unpacked(data[:end], room(0) + 1))
         except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
             return None
 
@@ -159,7 +166,7 @@ def _decompressed(data: bytes, max_bytes: int) -> Iterator[Decoded]:
         damage = bisect_left(range(len(data)), True, key=lambda end: content_up_to(end) is None)
         content = content_up_to(damage - 1)
     for encoding, unpacked in content:
-        yield Decoded(encoding, unpacked, lambda *_: (0, len(data)))
+        yield Decoded(encoding, unpacked, lambda *_: (0, len(data)), encoding != "next stream")
 
 
 def _unpacked(data: bytes, max_bytes: int) -> Iterator[tuple[str, bytes]]:

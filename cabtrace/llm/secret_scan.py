@@ -7,8 +7,10 @@ characters.
 
 import hashlib
 import re
-from collections import deque
-from collections.abc import Iterator
+from collections import Counter, deque
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -46,28 +48,38 @@ class Secret(NamedTuple):
     encodings: tuple[str, ...]
 
 
-class _Layer(NamedTuple):
-    """A text, or what was decoded from its `outer` layer."""
+@dataclass(eq=False, slots=True)
+class _Layer:
+    """The way back from decoded bytes to the `outer` layer. It does not keep the bytes alive."""
 
-    decoded: Decoded
+    encoding: str
+    source: Callable[[int, int], Span]
+    unpacked: bool
     outer: "_Layer | None"
 
     def finding(self, kind: str, span: Span) -> Secret:
         layer, encodings = self, []
         while layer.outer:
-            span = layer.decoded.source(*span)
-            encodings.append(layer.decoded.encoding)
+            span = layer.source(*span)
+            encodings.append(layer.encoding)
             layer = layer.outer
         return Secret(kind, *span, tuple(reversed(encodings)))
 
+    def place(self, at: int) -> "tuple[_Layer, int]":
+        """Where a byte lies in the nearest decompressed layer around it, or else in the text."""
+        layer = self
+        while layer.outer and not layer.unpacked:
+            layer, at = layer.outer, layer.source(at, at + 1)[0]
+        return layer, at
+
 
 def find_secrets(text: Column | str, max_layer_bytes: int = MAX_LAYER_BYTES) -> Column:
     """The `Secret`s of a whole text, in code points, by start and then kind; none for null.
 
     Matches of one kind in one layer are leftmost and do not overlap. Those in the text itself have
-    no encodings and are always reported. A text's layers together may take `max_layer_bytes` plus
-    16 times its size. What does not fit, such as a compression bomb, is reported as kind
-    "unscanned".
+    no encodings and are always reported. Only decompression is bounded: a text's streams together
+    may unpack to `max_layer_bytes` plus 16 times its size. One that does not fit, such as a
+    compression bomb, is matched as far as it was unpacked and also reported as kind "unscanned".
     """
 
     def scan_block(block: Block) -> list:
@@ -97,29 +109,44 @@ def redact_secrets(documents: DataFrame, mask: str = MASK) -> DataFrame:
 def scan(data: bytes, max_layer_bytes: int = MAX_LAYER_BYTES) -> list[Secret]:
     """The findings in a text and all its layers, as spans of its bytes."""
     allowance = max_layer_bytes + _ALLOWANCE_PER_BYTE * len(data)
-    worklist = deque([_Layer(Decoded("", data, lambda *span: span), None)])
+    charged: Counter[tuple[_Layer, int]] = Counter()
     seen: set[tuple[bytes, int, int]] = set()
     found: dict[tuple[str, int, int], Secret] = {}
-    while worklist:
-        layer = worklist.popleft()
-        for kind, span in _matches(layer.decoded.data):
+
+    def report(layer: _Layer, matches: Iterator[tuple[str, Span]]) -> None:
+        for kind, span in matches:
             secret = layer.finding(kind, span)
             found.setdefault(secret[:3], secret)
-        for decoded in unwrap(layer.decoded.data, allowance + 1):
+
+    def room(layer: _Layer, at: int) -> int:
+        """What a stream may unpack to. It pays once, however many copies of its line hold it."""
+        return allowance + charged[layer.place(at)]
+
+    text = _Layer("", lambda *span: span, False, None)
+    report(text, _matches(data))
+    worklist = deque([(text, data)])
+    while worklist:
+        layer, content = worklist.popleft()
+        for decoded in unwrap(content, partial(room, layer)):
             if not decoded.data:
                 continue
-            inner = _Layer(decoded, layer)
+            inner = _Layer(decoded.encoding, decoded.source, decoded.unpacked, layer)
             extent = inner.finding(UNSCANNED, (0, len(decoded.data)))
             # The same bytes from the same place mean a cycle, or decodings in another order.
             identity = (hashlib.sha256(decoded.data).digest(), extent.start, extent.end)
             if identity in seen:
                 continue
             seen.add(identity)
-            if len(decoded.data) > allowance:
-                found.setdefault(extent[:3], extent)
-            else:
-                allowance -= len(decoded.data)
-                worklist.append(inner)
+            report(inner, _matches(decoded.data))
+            if decoded.unpacked:
+                place = layer.place(decoded.source(0, 1)[0])
+                cost = max(len(decoded.data) - charged[place], 0)
+                if cost > allowance:
+                    found.setdefault(extent[:3], extent)
+                    continue
+                allowance -= cost
+                charged[place] += cost
+            worklist.append((inner, decoded.data))
     return sorted(found.values(), key=lambda one: (one.start, KINDS.index(one.kind), one.end))
 
 
