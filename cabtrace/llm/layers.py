@@ -7,9 +7,9 @@ import lzma
 import re
 import unicodedata
 import zlib
-from bisect import bisect_left, bisect_right
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
-from itertools import accumulate
+from itertools import accumulate, chain, pairwise
 from typing import NamedTuple
 
 import zstandard
@@ -30,27 +30,33 @@ _URL_SAFE = bytes.maketrans(b"-_", b"+/")
 _READABLE = re.compile(rb"[\t-\r -~]{14}|(?:[ -~]\0){14}|" + _DISGUISED.pattern)
 _UTF_16 = re.compile(rb"(?:[\t-\r -~]\0){13,}[\t-\r -~]?")
 
+_ZSTANDARD = b"\x28\xb5\x2f\xfd"
 # How each compressed format begins, and its decompressor.
 _FORMATS = {
     "gzip": ((b"\x1f\x8b\x08",), lambda: zlib.decompressobj(wbits=31)),
     "zlib": ((b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"), zlib.decompressobj),
     "bzip2": ((b"BZh",), bz2.BZ2Decompressor),
     "xz": ((b"\xfd7zXZ\x00",), lambda: lzma.LZMADecompressor(memlimit=1 << 27)),
+    "zstd": ((_ZSTANDARD,), lambda: zstandard.ZstdDecompressor().decompressobj()),
 }
-_ZSTANDARD = b"\x28\xb5\x2f\xfd"
-_COMPRESSED = (_ZSTANDARD, *(magic for magics, _ in _FORMATS.values() for magic in magics))
+_FORMAT_OF = {magic: name for name, (magics, _) in _FORMATS.items() for magic in magics}
+_COMPRESSED = re.compile(b"|".join(map(re.escape, _FORMAT_OF)))
+# Zstandard takes no bound on its output, but makes about 8 MiB at most of so many bytes.
+_FEED_BYTES = 256
 
 
 class Decoded(NamedTuple):
     """Unwrapped `data`; `source` maps a span of it to the span that encodes it one level up.
 
     It is `unpacked` if it comes from a compressed stream, and so can be far larger than its source.
+    It is `doubtful` if that stream may be mere chance: zlib's magic is two bytes, such as "x^".
     """
 
     encoding: str
     data: bytes
     source: Callable[[int, int], Span]
     unpacked: bool = False
+    doubtful: bool = False
 
 
 def unwrap(data: bytes, room: Callable[[int], int]) -> Iterator[Decoded]:
@@ -131,7 +137,7 @@ def _from_base64(run: re.Match) -> Iterator[Decoded]:
     for skipped in range(4):
         usable = len(digits) - ((len(digits) - skipped) % 4 == 1)
         data = binascii.a2b_base64(digits[skipped:usable] + b"==")
-        if data.startswith(_COMPRESSED) or _READABLE.search(data):
+        if _COMPRESSED.search(data) or _READABLE.search(data):
             yield Decoded("base64", data, _base64_map(run, skipped))
 
 
@@ -148,34 +154,52 @@ def _base64_map(run: re.Match, skipped: int) -> Callable[[int, int], Span]:
 
 
 def _decompressed(data: bytes, room: Callable[[int], int]) -> Iterator[Decoded]:
-    """The content of a compressed stream. No part of the stream can be told from the rest.
+    """The content of compressed streams at any offset. No part of one can be told from the rest.
 
-    A damaged stream gives what comes before the damage, so a wrong checksum hides nothing.
+    A damaged stream gives what comes before the damage, so a wrong checksum hides nothing. As its
+    end is unknown, it is taken to reach as far as `data`.
     """
-    if not data.startswith(_COMPRESSED):
-        return
-
-    def content_up_to(end: int) -> list[tuple[str, bytes]] | None:
+    at = 0
+    while magic := _COMPRESSED.search(data, at):
+        name, start = _FORMAT_OF[magic[0]], magic.start()
+        content, end, at, max_bytes = bytearray(), start, start + 1, room(start) + 1
+        # Zstandard frames that follow each other are one stream.
+        while end == start or name == "zstd" and data.startswith(_ZSTANDARD, end):
+            frame, end = _unpacked(name, data, end, max_bytes - len(content))
+            content += frame
+            if end is None:
+                break
+            at = end
+        extent, doubtful = (start, end or len(data)), name == "zlib" and start > 0 and end is None
+        yield Decoded(name, bytes(content), lambda *_, extent=extent: extent, True, doubtful)
+
+
+def _unpacked(
+    name: str, data: bytes, start: int, max_bytes: int, damage: int | None = None
+) -> tuple[bytearray, int | None]:
+    """Up to `max_bytes` of a stream's content, and the stream's end if that was reached intact."""
+    decompressor, content = _FORMATS[name][1](), bytearray()
+    bytewise = len(data) if damage is None else damage
+    cuts = chain(range(start, bytewise, _FEED_BYTES), range(bytewise, len(data) + 1))
+
+    def take(chunk: bytes) -> bool:
+        bound = () if name == "zstd" else (max_bytes - len(content),)
+        content.extend(piece := decompressor.decompress(chunk, *bound))
+        return bool(piece) and not decompressor.eof and len(content) < max_bytes
+
+    for at, end in pairwise(cuts):
         try:
-            return list(_unpacked(data[:end], room(0) + 1))
+            may_hold_more = take(data[at:end])
+            while may_hold_more:
+                may_hold_more = take(b"")
         except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-            return None
-
-    if (content := content_up_to(len(data))) is None:
-        # Decompressors drop their output on an error, but accept a stream that merely stops early.
-        damage = bisect_left(range(len(data)), True, key=lambda end: content_up_to(end) is None)
-        content = content_up_to(damage - 1)
-    for encoding, unpacked in content:
-        yield Decoded(encoding, unpacked, lambda *_: (0, len(data)), encoding != "next stream")
-
-
-def _unpacked(data: bytes, max_bytes: int) -> Iterator[tuple[str, bytes]]:
-    if data.startswith(_ZSTANDARD):
-        reader = zstandard.ZstdDecompressor().stream_reader(data, read_across_frames=True)
-        yield "zstd", reader.read(max_bytes)
-    for name, (magics, new_decompressor) in _FORMATS.items():
-        if data.startswith(magics):
-            decompressor = new_decompressor()
-            yield name, decompressor.decompress(data, max_bytes)
-            if decompressor.unused_data.startswith(_COMPRESSED):
-                yield "next stream", decompressor.unused_data
+            if damage is not None:
+                break
+            # A call that fails drops its output, so its bytes are fed again one at a time.
+            return _unpacked(name, data, start, max_bytes, at)
+        if len(content) >= max_bytes:
+            break
+        if decompressor.eof:
+            return content, end - len(decompressor.unused_data)
+    del content[max_bytes:]
+    return content, None

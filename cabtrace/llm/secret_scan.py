@@ -35,6 +35,7 @@ MASK = "[REDACTED]"
 MAX_LAYER_BYTES = 32 << 20
 
 _SHORTEST_ASSIGNED_VALUE = 8
+_FEWEST_DISTINCT_IN_DOUBT = 5
 _ALLOWANCE_PER_BYTE = 16
 _SECRET = "struct<kind: string, start: long, end: long, encodings: array<string>>"
 
@@ -137,7 +138,7 @@ def scan(data: bytes, max_layer_bytes: int = MAX_LAYER_BYTES) -> list[Secret]:
             if identity in seen:
                 continue
             seen.add(identity)
-            report(inner, _matches(decoded.data))
+            report(inner, _matches(decoded.data, decoded.doubtful))
             if decoded.unpacked:
                 place = layer.place(decoded.source(0, 1)[0])
                 cost = max(len(decoded.data) - charged[place], 0)
@@ -150,9 +151,12 @@ def scan(data: bytes, max_layer_bytes: int = MAX_LAYER_BYTES) -> list[Secret]:
     return sorted(found.values(), key=lambda one: (one.start, KINDS.index(one.kind), one.end))
 
 
-def _matches(data: bytes) -> Iterator[tuple[str, Span]]:
+def _matches(data: bytes, doubtful: bool = False) -> Iterator[tuple[str, Span]]:
     for kind, pattern in PATTERNS.items():
         for match in pattern.finditer(data):
+            # Bytes that only look like a stream often inflate to a digit or two, repeated.
+            if doubtful and kind == "hex" and len(set(match[0])) < _FEWEST_DISTINCT_IN_DOUBT:
+                continue
             if kind != "assign" or len(match[2]) >= _SHORTEST_ASSIGNED_VALUE:
                 yield kind, match.span()
 
