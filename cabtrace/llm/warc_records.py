@@ -9,7 +9,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Callable, Iterator, Mapping
+from bisect import bisect_right
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,6 +25,7 @@ _LENGTH = re.compile(r"[0-9]{1,18}")
 _LONGEST_HEADER = 1 << 20
 _READ_AHEAD = 4 << 20
 _STEP = 8 << 10
+_MOST_MARKS = 1024
 
 Read = Callable[[int, int], bytes]
 
@@ -45,6 +47,14 @@ class Gap(NamedTuple):
     reason: str
 
 
+class _Mark(NamedTuple):
+    """An `inflater` that has read a file up to `at`, and given `offset` bytes of content."""
+
+    offset: int
+    at: int
+    inflater: "zlib._Decompress"
+
+
 class _Unsound(Exception):
     """A check failed."""
 
@@ -63,13 +73,13 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
 def salvage(source: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap]:
     """The records and gaps of a file, in order. Together they cover all its bytes.
 
-    Records may be plain or in gzip members. A record or member of over `max_record_bytes` is a gap.
-    An intact member with both sound and unsound records gives the sound ones and also one gap, all
-    with the bytes of the whole member.
+    Records may be plain or in gzip members of any size. A record of over `max_record_bytes` is
+    unsound. An intact member with both sound and unsound records gives the sound ones and also one
+    gap, all with the bytes of the whole member.
     """
-    read = _buffered(source)
+    read = _buffered(lambda at, length: source.read_at(length, at), source.size(), _READ_AHEAD)
 
-    def read_entries(at: int) -> list[Record | Gap]:
+    def read_entries(at: int) -> Iterable[Record | Gap]:
         if read(at, len(_GZIP_MAGIC)) == _GZIP_MAGIC:
             return _read_member(read, at, max_record_bytes)
         return [_read_record(read, at, max_record_bytes)]
@@ -78,28 +88,33 @@ def salvage(source: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | G
 
 
 def _skipping_damage(
-    read: Read, size: int, read_entries: Callable[[int], list[Record | Gap]]
+    read: Read, size: int, read_entries: Callable[[int], Iterable[Record | Gap]]
 ) -> Iterator[Record | Gap]:
-    """What `read_entries` gives from place to place, and a gap for each stretch where it fails."""
+    """What `read_entries` gives from place to place, and a gap for each stretch where it fails.
+
+    The entries of one place share their end, and a failure comes before the first of them.
+    """
     at, gap = 0, None
     while at < size:
         try:
-            entries = read_entries(at)
+            entries = iter(read_entries(at))
+            first = next(entries)
         except _Unsound as failure:
             gap = gap or Gap(at, size, str(failure))
             at = _next_start(read, at + 1, size)
             continue
         if gap:
             yield gap._replace(end=at)
+        yield first
         yield from entries
-        at, gap = entries[-1].end, None
+        at, gap = first.end, None
     if gap:
         yield gap
 
 
-def _buffered(source: pa.NativeFile) -> Read:
-    """Reading at any offset, with few requests to the store as long as it moves forward."""
-    size, base, held = source.size(), 0, b""
+def _buffered(fetch: Read, size: int, read_ahead: int) -> Read:
+    """Reading at any offset, with few calls of `fetch` as long as it moves forward."""
+    base, held = 0, b""
 
     def read(at: int, length: int) -> bytes:
         nonlocal base, held
@@ -107,7 +122,7 @@ def _buffered(source: pa.NativeFile) -> Read:
         if length <= 0:
             return b""
         if not base <= at <= base + len(held) - length:
-            base, held = at, source.read_at(min(max(length, _READ_AHEAD), size - at), at)
+            base, held = at, fetch(at, min(max(length, read_ahead), size - at))
         return held[at - base : at - base + length]
 
     return read
@@ -121,32 +136,68 @@ def _next_start(read: Read, at: int, size: int) -> int:
     return size
 
 
-def _read_member(read: Read, start: int, max_bytes: int) -> list[Record | Gap]:
-    inflater, content, end = zlib.decompressobj(wbits=31), bytearray(), start
+def _read_member(read: Read, start: int, max_bytes: int) -> Iterator[Record | Gap]:
+    read_content, size, end = _open_member(read, start)
+
+    def read_entries(at: int) -> list[Record | Gap]:
+        return [_read_record(read_content, at, max_bytes)]
+
+    has_records, gap = False, None
+    for entry in _skipping_damage(read_content, size, read_entries):
+        if isinstance(entry, Gap):
+            gap = gap or entry
+        else:
+            has_records = True
+            yield entry._replace(start=start, end=end)
+    if not has_records:
+        raise _Unsound(gap.reason if gap else "no version line")
+    if gap:
+        yield gap._replace(start=start, end=end)
+
+
+def _open_member(read: Read, start: int) -> tuple[Read, int, int]:
+    """Check a gzip member. Return a reader of its content, the size of that, and the member's end.
+
+    Small content is kept. Larger content is inflated again on demand, from the nearest mark.
+    """
+    marks, spacing, kept = [_Mark(0, start, zlib.decompressobj(wbits=31))], _READ_AHEAD, []
+    for piece, reached in _inflated(read, marks[0]):
+        if reached.offset <= _READ_AHEAD:
+            kept.append(piece)
+        if reached.offset - marks[-1].offset >= spacing:
+            marks.append(reached._replace(inflater=reached.inflater.copy()))
+            if len(marks) > _MOST_MARKS:
+                marks, spacing = marks[::2], 2 * spacing
+    size, end = reached.offset, reached.at
+    if size <= _READ_AHEAD:
+        content = b"".join(kept)
+        return lambda at, length: content[at : at + length], size, end
+
+    def fetch(at: int, length: int) -> bytes:
+        nearest, pieces = marks[bisect_right(marks, at, key=lambda mark: mark.offset) - 1], []
+        for piece, after in _inflated(read, nearest):
+            base = after.offset - len(piece)
+            pieces.append(piece[max(at - base, 0) : at + length - base])
+            if after.offset >= at + length:
+                break
+        return b"".join(pieces)
+
+    return _buffered(fetch, size, spacing), size, end
+
+
+def _inflated(read: Read, mark: _Mark) -> Iterator[tuple[bytes, _Mark]]:
+    """The pieces of a member's content after `mark`, each with a mark that lasts until the next."""
+    offset, at, inflater = mark.offset, mark.at, mark.inflater.copy()
     while not inflater.eof:
-        chunk = read(end, _STEP)
+        chunk = read(at, _STEP)
         if not chunk:
             raise _Unsound("gzip member is cut off")
         try:
-            content += inflater.decompress(chunk)
+            piece = inflater.decompress(chunk)
         except zlib.error as error:
             raise _Unsound("gzip member is corrupt") from error
-        if len(content) > max_bytes:
-            raise _Unsound("record is too large")
-        end += len(chunk) - len(inflater.unused_data)
-
-    def read_content(at: int, length: int) -> bytes:
-        return bytes(content[at : at + length])
-
-    def read_entries(at: int) -> list[Record | Gap]:
-        return [_read_record(read_content, at, max_bytes)]
-
-    records, gaps = [], []
-    for entry in _skipping_damage(read_content, len(content), read_entries):
-        (gaps if isinstance(entry, Gap) else records).append(entry._replace(start=start, end=end))
-    if not records:
-        raise _Unsound(gaps[0].reason if gaps else "no version line")
-    return records + gaps[:1]
+        offset, at = offset + len(piece), at + len(chunk) - len(inflater.unused_data)
+        yield piece, _Mark(offset, at, inflater)
 
 
 def _read_record(read: Read, start: int, max_bytes: int) -> Record:

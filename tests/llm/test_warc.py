@@ -1,6 +1,8 @@
 import base64
 import gzip
 import hashlib
+import random
+import tracemalloc
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
@@ -8,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cabtrace.llm import queries, warc
+from cabtrace.llm import queries, warc, warc_records
 from cabtrace.llm.warc_records import Gap, Record, record_bytes, salvage
 from cabtrace.sources.tables import small_table
 from tests.helpers import assert_rows, rows_of
@@ -78,6 +80,30 @@ def test_a_file_compressed_as_a_whole_keeps_the_records_around_an_unsound_one():
     assert outline(gzip.compress(b"") + after) == ["no version line", b"after"]
 
 
+def test_the_size_bound_holds_for_each_record_of_a_member():
+    records = list(map(record, BLOCKS))
+    bound = max(map(len, BLOCKS))
+    assert outline(gzip.compress(b"".join(records)), max_record_bytes=bound) == BLOCKS
+    records.insert(2, record(bytes(10_000_000)))
+    found = outline(gzip.compress(b"".join(records)), max_record_bytes=bound)
+    assert found == [*BLOCKS, "record is too large"]
+
+
+def test_a_large_member_is_read_without_being_held(monkeypatch):
+    monkeypatch.setattr(warc_records, "_READ_AHEAD", 20_000)
+    monkeypatch.setattr(warc_records, "_MOST_MARKS", 32)
+    draw = random.Random(5)
+    blocks = [draw.randbytes(draw.randrange(40_000)) for _ in range(600)]
+    whole = gzip.compress(b"".join(map(record, blocks)), 1)
+    tracemalloc.start()
+    try:
+        for entry, block in zip(salvage(pa.BufferReader(whole), 1 << 20), blocks, strict=True):
+            assert entry[:2] == (0, len(whole)) and entry[-1] == block
+        assert tracemalloc.get_traced_memory()[1] < len(whole) / 2
+    finally:
+        tracemalloc.stop()
+
+
 @pytest.mark.side_by_side
 def test_a_lost_response_is_quarantined_and_its_revisit_left_unresolved(spark, tmp_path):
     pages = [(1, "http://a.example/ é\r\nX: y", "same"), (2, None, "same")]
