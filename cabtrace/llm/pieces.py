@@ -26,12 +26,14 @@ _CACHE_BYTES = 24 << 20
 
 def cut_points(block: Block) -> np.ndarray:
     """Offsets at which the block can be cut without changing a match, its bounds among them."""
-    data, solid_follows = np.frombuffer(block.data, np.uint8), block.mask(_NEVER_SPACE)[1:]
-    last_break = (data[:-1] == ord("\n")) & solid_follows
+    data = np.frombuffer(block.data, np.uint8)
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = last_break | block.mask(_LETTER)[:-1] & block.mask(_NEVER_LETTER)[1:]
-    cut[:-2] |= last_break | (data[:-1] == ord(" ")) & solid_follows
     cut[block.bounds] = True
+    # Nothing follows the last byte of a text, whatever the next text begins with.
+    solid_follows = block.mask(_NEVER_SPACE)[1:] & ~cut[1:-1]
+    last_break = (data[:-1] == ord("\n")) & solid_follows
+    cut[1:-1] |= last_break | block.mask(_LETTER)[:-1] & block.mask(_NEVER_LETTER)[1:]
+    cut[:-2] |= last_break | (data[:-1] == ord(" ")) & solid_follows
     return np.flatnonzero(cut)
 
 
