@@ -82,10 +82,13 @@ def lookup_join(
 
 
 def fits_in_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table of flat columns, measured row by row, may go to every executor."""
-    texts = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-    fixed = F.lit(8 * (1 + len(table.columns)))
-    row_bytes = sum((F.zeroifnull(F.octet_length(name)) for name in texts), fixed)
+    """Whether a stored table, measured row by row, may go to every executor.
+
+    Its columns must be flat, or arrays of numbers.
+    """
+    sizes = [F.octet_length(name) for name, kind in table.dtypes if kind in ("string", "binary")]
+    sizes += [8 * (F.size(name) + 2) for name, kind in table.dtypes if kind.startswith("array")]
+    row_bytes = sum(map(F.zeroifnull, sizes), F.lit(8 * (1 + len(table.columns))))
     return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= max_broadcast_bytes(table.sparkSession)
 
 
