@@ -5,7 +5,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 import tiktoken
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from cabtrace.llm.blocks import Block
 from cabtrace.llm.files import tokenizer_file
 from cabtrace.llm.pieces import SPLIT_PATTERN, PieceCache
 from tests.helpers import assert_rows
-from tests.llm.texts import ODD_TEXTS, applied
+from tests.llm.texts import ODD_TEXTS, OPEN_ENDED, applied, documents
 
 TRICKY = st.text(" \n\t\r'stdlre.,0éß中\u00a0\u0085\u2003—\u3000\x1c\x00", max_size=30)
 
@@ -40,6 +40,8 @@ def both(ranks) -> tuple[bpe.Merger, tiktoken.Encoding]:
 
 @settings(deadline=None, max_examples=300)
 @given(texts=st.lists(TRICKY, min_size=1, max_size=8))
+@example(texts=["\n\n", "0"])
+@example(texts=["End.  ", "Next"])
 def test_ids_equal_those_of_tiktoken(both, texts):
     assert encoded(both[0], texts) == list(map(both[1].encode_ordinary, texts))
 
@@ -79,6 +81,14 @@ def test_columns_make_a_round_trip(spark, ranks, both, texts):
     assert found == [{"ids": both[1].encode_ordinary(t), "data": t.encode()} for t in wholes]
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_ids_do_not_depend_on_the_next_text(spark, ranks, both, partitions):
+    rows = documents(spark, enumerate(OPEN_ENDED)).repartition(partitions)
+    expected = enumerate(map(both[1].encode_ordinary, OPEN_ENDED))
+    assert_rows(rows.select("doc_id", bpe.encode("text", ranks)), expected)
+
+
 @pytest.mark.side_by_side
 def test_decoding_refuses_an_unknown_id(spark):
     with pytest.raises(Exception, match="not in the vocabulary"):

@@ -10,8 +10,9 @@ from cabtrace.llm import bpe
 from cabtrace.llm.files import tokenizer_file
 from cabtrace.llm.queries import RANKS
 from cabtrace.sources.scratch import materialize
-from tests.helpers import rows_of
-from tests.llm.texts import ODD_TEXTS, documents, prose
+from tests.helpers import assert_rows, rows_of
+from tests.llm.test_bpe import library
+from tests.llm.texts import ODD_TEXTS, OPEN_ENDED, documents, prose
 
 pytestmark = pytest.mark.side_by_side
 
@@ -46,6 +47,14 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_clean_documents(spark, tiny
     assert dict(decoded(docs)) == dict([*clean, (7, f"{prose(7)} [REDACTED]")])
 
 
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_token_ids_equal_the_library_s_for_texts_that_end_in_space(spark, tiny_dir, partitions):
+    docs = documents(spark, enumerate(OPEN_ENDED)).repartition(partitions)
+    encode = library(bpe.read_ranks(tokenizer_file(RANKS))).encode_ordinary
+    tokens = corpus_pipeline.tokenize(spark, docs, tiny_dir).select("doc_id", "ids")
+    assert_rows(tokens, enumerate(map(encode, OPEN_ENDED)))
+
+
 @pytest.mark.parametrize("count", [0, 60])
 def test_a_whole_run(spark, tiny_dir, tmp_path, count):
     given: pa.Table = pq.read_table(f"{tiny_dir}/documents.parquet")[:count]

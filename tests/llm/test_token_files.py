@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import zstandard
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -15,10 +15,11 @@ from cabtrace.llm.blocks import Block
 from cabtrace.llm.files import tokenizer_file
 from cabtrace.llm.seekable import DamagedFile, TokenReader, TokenWriter
 from cabtrace.llm.token_files import block_encoder, read_token_files, write_token_files
-from tests.helpers import assert_rows, rows_of
-from tests.llm.texts import ODD_TEXTS, documents, prose
+from tests.helpers import assert_rows, rows_of, session_with
+from tests.llm.texts import ODD_TEXTS, OPEN_ENDED, documents, prose
 
 PATH = tokenizer_file(queries.TOKENIZER)
+TRICKY = st.text(" \n\t\r'stdlre.,0éß中 \u0085 —　\x1c\x00")
 
 
 @pytest.fixture(scope="module")
@@ -43,9 +44,11 @@ def three_documents(id_bytes: int = 2) -> bytearray:
 
 
 @settings(deadline=None, max_examples=300)
-@given(text=st.text(" \n\t\r'stdlre.,0éß中\u00a0\u0085\u2003—\u3000\x1c\x00") | st.text())
-def test_pieces_give_the_ids_of_the_whole_text(whole_ids, by_pieces, text):
-    assert by_pieces(Block.of([text]))[0].tolist() == whole_ids(text)
+@given(texts=st.lists(TRICKY | st.text(), min_size=1, max_size=8))
+@example(texts=["\n\n", "0"])
+def test_pieces_give_the_ids_of_each_whole_text(whole_ids, by_pieces, texts):
+    ids, bounds = by_pieces(Block.of(texts))
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(whole_ids, texts))
 
 
 def test_a_tokenizer_with_another_split_sees_whole_texts():
@@ -114,6 +117,16 @@ def test_a_full_file_is_followed_by_a_new_one(spark, tmp_path):
     )
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("partitions", [1, 5])
+def test_ids_do_not_depend_on_the_next_text(spark, tmp_path, whole_ids, partitions):
+    apart = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    session = session_with(spark, {"spark.sql.shuffle.partitions": partitions, **apart})
+    write_token_files(documents(session, enumerate(OPEN_ENDED)), str(tmp_path), PATH, end_id=2)
+    expected = [(n, [*whole_ids(text), 2]) for n, text in enumerate(OPEN_ENDED)]
+    assert_rows(read_token_files(session, str(tmp_path)).select("doc_id", "ids"), expected)
+
+
 @pytest.mark.side_by_side
 def test_no_documents(spark, tmp_path):
     write_token_files(documents(spark, []), str(tmp_path), PATH, end_id=2)
