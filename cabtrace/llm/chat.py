@@ -13,8 +13,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabtrace.llm.blocks import valid_text
-from cabtrace.operators.ordered import running_total
+from cabtrace.functions.columns import equal_runs
+from cabtrace.llm.turns import IN_ORDER, PART_BYTES, in_parts
 from cabtrace.operators.skew import sized_join
 from cabtrace.sources.scratch import materialize
 
@@ -22,10 +22,8 @@ OPEN, MESSAGE, CLOSE = "<s>", "<msg>", "</s>"
 # The template's markers, and the instruction markers that common chat tokenizers reserve.
 CONTROL_STRINGS = (OPEN, MESSAGE, CLOSE, "[INST]", "[/INST]")
 
-# What a turn weighs in a part beside its text, which bounds the turns per part.
-_TURN_BYTES = 1024
-_BLOCKS = "array<struct<role: string, texts: array<string>>>"
-_SPANS = "array<struct<start: long, end: long>>"
+# Set before each piece of UTF-32, so that decoding drops this mark and none of the text's own.
+_BYTE_ORDER_MARK = "\ufeff".encode("utf-32-be")
 
 # The place just after the first character of a control string, however often it is escaped.
 _ESCAPE_POINT = "|".join(
@@ -42,37 +40,43 @@ def unescape(text: Column) -> Column:
 
 
 def format_conversations(
-    turns: DataFrame, loss_role: str = "assistant", part_bytes: int = 1 << 20
+    turns: DataFrame, loss_role: str = "assistant", part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """conv_id, part, text and loss_spans for rows of (conv_id, turn, role, text).
 
     loss_spans are the code points [start, end) of each text of `loss_role`, without the markers. A
-    conversation is one row, with a null `part`. Only if it weighs over `part_bytes`, at 1 KiB a
-    turn plus its texts, is it cut between turns into rows of about that weight, ordered by `part`;
-    no task then needs all of it. Joined, the parts are the uncut text, so a block may open in one
-    part and close in a later one. Spans count from the start of their own part.
+    conversation is one row, with a null `part`. Only if its roles, texts and markers take over
+    `part_bytes` is it cut between turns into rows of about that size, ordered by `part`; no task
+    then needs all of it. Joined, the parts are the uncut text, so a block may open in one part and
+    close in a later one. Spans count from the start of their own part.
 
     A null role or text is empty. Null turn numbers come last, ties go by role and then text, and
-    repeated rows stay. Rows without a conv_id form one conversation.
+    repeated rows stay. Rows without a conv_id form one conversation. One turn has to fit in a
+    task's memory.
     """
-    rows = turns.select(
-        "conv_id",
-        F.expr("coalesce('#' || string(conv_id), '') AS conv_key"),
-        F.coalesce("turn", F.lit(2**63 - 1)).alias("turn"),
-        valid_text("role").alias("role"),
-        valid_text("text").alias("text"),
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
-    by_part = _in_parts(rows, part_bytes).groupBy("conv_id", "part", "opens", "closes")
-    blocks = F.aggregate("turns", F.array().cast(_BLOCKS), _with_turn)
-    pieces = F.flatten(F.transform(blocks, lambda block: _pieces(block, loss_role)))
-    collected = by_part.agg(in_order).withColumn("all_pieces", pieces)
+    whole, long = in_parts(turns, part_bytes)
+    rows = whole.selectExpr("*", "true AS opens", "true AS closes")
+    if long is not None:
+        edges = materialize(_part_edges(long), "chat-part-edges")
+        rows = rows.unionByName(sized_join(long, edges, ["conv_key", "part"]))
+
+    def block(run: Column) -> Column:
+        merged = F.slice("turns", run["first"] + 1, run["last"] - run["first"] + 1)
+        return _pieces(F.col("roles")[run["first"]], merged["text"], loss_role)
+
     own = "slice(all_pieces, 2 - int(opens), size(all_pieces) - 2 + int(opens) + int(closes))"
-    return collected.withColumn("pieces", F.expr(own)).select(
-        "conv_id",
-        "part",
-        F.array_join("pieces.text", "").alias("text"),
-        _loss_spans(F.col("pieces")).alias("loss_spans"),
+    return (
+        rows.groupBy("conv_id", "part", "opens", "closes")
+        .agg(F.sort_array(F.collect_list(F.struct(*IN_ORDER))).alias("turns"))
+        .withColumn("roles", F.transform("turns", lambda turn: turn["role"]))
+        .withColumn("all_pieces", F.flatten(F.transform(equal_runs("roles"), block)))
+        .withColumn("pieces", F.expr(own))
+        .select(
+            "conv_id",
+            "part",
+            F.array_join("pieces.text", "").alias("text"),
+            _loss_spans(F.col("pieces")).alias("loss_spans"),
+        )
     )
 
 
@@ -95,40 +99,25 @@ def parse_turns(text: Column | str) -> Column:
 
 
 def text_under_loss(text: Column, loss_spans: Column) -> Column:
-    """What the loss mask covers, unescaped and joined."""
-
-    def covered(span: Column) -> Column:
-        start, length = span["start"] + 1, span["end"] - span["start"]
-        return unescape(F.substring(text, start.cast("int"), length.cast("int")))
+    """What the loss mask covers, unescaped and joined.
 
-    return F.array_join(F.transform(loss_spans, covered), "")
+    The text is recoded once to four bytes a code point, so that no span is sought from its start.
+    """
 
+    def covered(wide: Column, span: Column) -> Column:
+        start, length = 4 * span["start"] + 1, 4 * (span["end"] - span["start"])
+        piece = F.substring(wide, start.cast("int"), length.cast("int"))
+        return unescape(F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), piece), "UTF-32"))
 
-def _in_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
-    """Add `part`, and whether that `opens` its first block and `closes` its last.
+    def joined(wide: Column) -> Column:
+        return F.array_join(F.transform(loss_spans, lambda span: covered(wide, span)), "")
 
-    Only the turns of conversations that need several parts are sorted for it.
-    """
-    weight = F.octet_length("role") + F.octet_length("text").cast("long") + _TURN_BYTES
-    weights = rows.groupBy("conv_key").agg(F.sum(weight).alias("weight"))
-    heavy = materialize(weights.where(f"weight > {part_bytes}"), "long-chats")
-    whole = sized_join(rows, heavy, ["conv_key"], "left_anti", ["turn"]).withColumns(
-        {"part": F.lit(None).cast("long"), "opens": F.lit(True), "closes": F.lit(True)}
-    )
-    if heavy.isEmpty():
-        return whole
-    totals = running_total(heavy, ["conv_key"], "weight", "total")
-    starts = materialize(totals.selectExpr("conv_key", "total - weight AS start"), "chat-starts")
-    long = sized_join(rows, starts, ["conv_key"], spread_by=["turn"])
-    long = running_total(long, ["conv_key", "turn"], weight, "total", ties=["role", "text"])
-    long = long.selectExpr(*rows.columns, f"(total - start) DIV {part_bytes} AS part")
-    edges = materialize(_part_edges(long), "chat-part-edges")
-    return whole.unionByName(sized_join(long, edges, ["conv_key", "part"]))
+    return F.transform(F.array(F.encode(text, "UTF-32")), joined)[0]
 
 
 def _part_edges(turns: DataFrame) -> DataFrame:
     """For each part, whether the role changes at the cut before it and at the one after it."""
-    place, in_order = F.struct("turn", "role"), Window.partitionBy("conv_key").orderBy("part")
+    place, in_order = F.struct("place", "role"), Window.partitionBy("conv_key").orderBy("part")
     roles = turns.groupBy("conv_key", "part").agg(
         F.min(place)["role"].alias("first_role"), F.max(place)["role"].alias("last_role")
     )
@@ -140,34 +129,33 @@ def _part_edges(turns: DataFrame) -> DataFrame:
     )
 
 
-def _with_turn(blocks: Column, turn: Column) -> Column:
-    """The blocks with one more turn, which joins the last block if that has the same role."""
-    last = F.try_element_at(blocks, F.lit(-1))
-    continues = last["role"].eqNullSafe(turn["role"])
-    texts = F.array_append(F.when(continues, last["texts"]).otherwise(F.array()), turn["text"])
-    earlier = F.slice(blocks, 1, F.size(blocks) - continues.cast("int"))
-    return F.array_append(earlier, F.struct(turn["role"].alias("role"), texts.alias("texts")))
-
-
-def _pieces(block: Column, loss_role: str) -> Column:
+def _pieces(role: Column, texts: Column, loss_role: str) -> Column:
     """The markers and texts of a block, each with whether it is `trained` on."""
 
     def piece(text: Column, trained: Column | bool = False) -> Column:
         return F.array(F.struct(text.alias("text"), F.lit(trained).alias("trained")))
 
     def message(text: Column) -> Column:
-        return F.concat(piece(F.lit(MESSAGE)), piece(escape(text), block["role"] == loss_role))
+        return F.concat(piece(F.lit(MESSAGE)), piece(escape(text), role == loss_role))
 
-    header = piece(F.concat(F.lit(OPEN), escape(block["role"])))
-    return F.concat(header, F.flatten(F.transform(block["texts"], message)), piece(F.lit(CLOSE)))
+    header = piece(F.concat(F.lit(OPEN), escape(role)))
+    return F.concat(header, F.flatten(F.transform(texts, message)), piece(F.lit(CLOSE)))
 
 
 def _loss_spans(pieces: Column) -> Column:
-    def advance(so_far: Column, piece: Column) -> Column:
-        end = so_far["end"] + F.length(piece["text"])
-        span = F.struct(so_far["end"].alias("start"), end.alias("end"))
-        spans = F.when(piece["trained"], F.array_append(so_far["spans"], span))
-        return F.struct(end.alias("end"), spans.otherwise(so_far["spans"]).alias("spans"))
-
-    nothing = F.struct(F.lit(0).cast("long").alias("end"), F.array().cast(_SPANS).alias("spans"))
-    return F.aggregate(pieces, nothing, advance)["spans"]
+    def span(piece: Column, end: Column) -> Column:
+        start = end - F.length(piece["text"])
+        return F.when(piece["trained"], F.struct(start.alias("start"), end.alias("end")))
+
+    lengths = F.transform(pieces, lambda piece: F.length(piece["text"]).cast("long"))
+    return F.array_compact(F.zip_with(pieces, _running_sums(lengths, F.size(pieces)), span))
+
+
+def _running_sums(values: Column, count: Column) -> Column:
+    """Each pass doubles the number of values in every sum. Appending one by one is quadratic."""
+
+    def widened(sums: Column, level: Column) -> Column:
+        reach = F.pow(2, level).cast("int")
+        return F.transform(sums, lambda own, at: own + F.zeroifnull(F.get(sums, at - reach)))
+
+    return F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(count))), values, widened)

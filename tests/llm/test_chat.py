@@ -16,6 +16,7 @@ pytestmark = pytest.mark.side_by_side
 
 # All chat turns in this module are made up for the tests.
 FRAGMENTS = [*chat.CONTROL_STRINGS, "<", "[", "\\", "s>", "/s>", "msg>", "INST]", "$1", "\n", "😀"]
+FRAGMENTS.append("\ufeff")
 
 
 def hostile_texts(count: int) -> list[str]:
@@ -56,7 +57,7 @@ def test_escaping_hides_control_strings_reversibly(spark):
     assert not any(control in text for control in chat.CONTROL_STRINGS for text in hidden)
 
 
-@pytest.mark.parametrize("part_bytes", [1 << 30, 20_000])
+@pytest.mark.parametrize("part_bytes", [1 << 30, 600])
 def test_odd_conversations_are_read_back_whole(spark, part_bytes):
     draw, roles = random.Random(4), ["user", "assistant", "assistant", None, "", "<msg>\n</s>"]
     rows = [
@@ -77,7 +78,7 @@ def test_odd_conversations_are_read_back_whole(spark, part_bytes):
     formatted = chat.format_conversations(table, part_bytes=part_bytes)
     assert_rows(chat_digests(formatted), expected)
     most_turns = formatted.select(F.max(F.size(chat.parse_turns("text")))).first()[0]
-    assert most_turns <= part_bytes // 1024 + 1
+    assert most_turns <= part_bytes // len("<s><msg></s>") + 1
 
 
 def test_parts_join_to_the_uncut_text_whatever_other_conversations_there_are(spark):
@@ -85,7 +86,7 @@ def test_parts_join_to_the_uncut_text_whatever_other_conversations_there_are(spa
     own, other = ([(conv_id, n, *turn) for n, turn in enumerate(said)] for conv_id in (2, 1))
 
     def parts(rows: list[tuple]) -> list[tuple]:
-        formatted = chat.format_conversations(turns(spark, rows), part_bytes=3_000)
+        formatted = chat.format_conversations(turns(spark, rows), part_bytes=80)
         return sorted(rows_of(formatted.where("conv_id = 2").select("part", "text")))
 
     alone = parts(own)
@@ -93,5 +94,15 @@ def test_parts_join_to_the_uncut_text_whatever_other_conversations_there_are(spa
     assert parts(own + other[:4]) == alone
 
 
+def test_ten_thousand_short_turns_are_one_row(spark):
+    said = [(("user", "assistant", "assistant")[n % 3], f"é{n}") for n in range(10_000)]
+    rows = [(1, n, *turn) for n, turn in enumerate(said)]
+    formatted = chat.format_conversations(turns(spark, rows))
+    loss = chat.text_under_loss(F.col("text"), F.col("loss_spans"))
+    answers = "".join(text for role, text in said if role == "assistant")
+    assert "Python" not in plan_of(formatted)
+    assert rows_of(formatted.select("part", "text", loss)) == [(None, uncut_text(said), answers)]
+
+
 def test_no_turns(spark):
     assert chat_digests(chat.format_conversations(turns(spark, []))).isEmpty()
