@@ -54,6 +54,13 @@ def sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64) -> np.n
     return totals
 
 
+def mix(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finaliser."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
+
+
 def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive items in groups of at most `limit` in total; a larger item stands alone."""
     bounds, first = bounds_of(sizes), 0
@@ -104,6 +111,13 @@ class Block(NamedTuple):
         """Whether each byte is in a `byte_class`."""
         return np.frombuffer(self.data.translate(members), bool)
 
+    def run_starts(self, members: bytes) -> np.ndarray:
+        """Where the `runs` of a `byte_class` begin."""
+        inside = self.mask(members)
+        continues = np.append(False, inside)
+        continues[self.bounds] = False
+        return np.flatnonzero(inside & ~continues[:-1])
+
     def runs(self, members: bytes) -> Runs:
         """The longest runs of a `byte_class` within each text. Only equal runs share an id."""
         inside = self.mask(members)

@@ -40,7 +40,7 @@ DIRECTORY = ""
 
 _IN_WORD = byte_class((string.ascii_lowercase + string.digits).encode() + NON_ASCII)
 # These make Parquet store the rising positions as bit-packed differences.
-_DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
+DELTA_ENCODING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 _POSITION = 0xFFFFFFFF
 _CANDIDATES_AT_ONCE = 1 << 20
 
@@ -61,8 +61,8 @@ def build_index(
     texts = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     postings = texts.mapInArrow(partial(_invert, segment_bytes=segment_bytes), INDEX_SCHEMA)
     if folder is None:
-        return materialize(postings, "phrase-index", _DELTA_ENCODING)
-    postings.write.options(**_DELTA_ENCODING).parquet(folder)
+        return materialize(postings, "phrase-index", DELTA_ENCODING)
+    postings.write.options(**DELTA_ENCODING).parquet(folder)
     return documents.sparkSession.read.schema(INDEX_SCHEMA).parquet(folder)
 
 

@@ -1,25 +1,32 @@
 """Each operator applied to a whole table, with digests of its output that can be compared."""
 
 import hashlib
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from cabtrace.llm import bpe, chat, language, quality, warc
+from cabtrace.llm.blocks import valid_text
 from cabtrace.llm.corpus import read_corpus
 from cabtrace.llm.decontamination import contamination
 from cabtrace.llm.files import tokenizer_file
 from cabtrace.llm.near_duplicates import near_duplicate_classes
 from cabtrace.llm.phrase_index import build_index
+from cabtrace.llm.ranked_search import build_term_index, search
+from cabtrace.llm.repair import FAULTS
+from cabtrace.llm.repeats import remove_repeats
 from cabtrace.llm.secret_scan import PATTERNS, find_secrets
 from cabtrace.llm.token_files import read_token_files, write_token_files
 from cabtrace.sources.scratch import scratch_folder
 
 TOKENIZER, RANKS, END_ID = "byte_bpe_50k.json", "byte_bpe_50k.tiktoken", 2
+REPAIR_COUNTS = ["gaps", *FAULTS, "illegal", "cost"]
 
 
 def token_file_round_trip(
@@ -117,6 +124,44 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
+def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut repeated passages of 50 words from every document, and give a digest of what is left."""
+    single_spaced = F.regexp_replace(valid_text("text"), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    return remove_repeats(read_corpus(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.trim(single_spaced), 256).alias("kept_sha256")
+    )
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item, and list its 20 best."""
+    index = build_term_index(read_corpus(spark, data_dir))
+    return search(index, read_corpus(spark, data_dir, "benchmark"), k=20)
+
+
+def repair_digests(repaired: DataFrame) -> DataFrame:
+    """One row for each repaired conversation, with a digest in place of its turns.
+
+    A SHA-256 cannot be split, so the parts of a long conversation are streamed through it in order.
+    """
+    lines = r"array_join(transform(turns, t -> t.role || ':' || t.text), '\n') AS lines"
+    parts = repaired.selectExpr("conv_id", "part", *REPAIR_COUNTS, "audit", lines)
+    whole = parts.where("part IS NULL").selectExpr(
+        "conv_id", *REPAIR_COUNTS, "audit", "sha2(lines, 256) AS repaired_sha256"
+    )
+    return _with_streamed(whole, parts, _join_repairs)
+
+
+def _join_repairs(parts: Iterator[dict]) -> dict:
+    counts, audits, lines, separator = Counter(), [], hashlib.sha256(), b""
+    for part in parts:
+        counts.update({name: part[name] or 0 for name in REPAIR_COUNTS})
+        audits.append(part["audit"])
+        if part["lines"]:
+            lines.update(separator + part["lines"].encode())
+            separator = b"\n"
+    return {**counts, "audit": "".join(audits), "repaired_sha256": lines.hexdigest()}
+
+
 def chat_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, and give sizes and digests of their turns and loss masks.
 
@@ -142,33 +187,32 @@ def chat_digests(formatted: DataFrame) -> DataFrame:
         "sha2(loss, 256) AS loss_sha256",
         "formatted_chars",
     )
-    cut = parts.where("part IS NOT NULL").repartition("conv_id")
+    return _with_streamed(whole, parts, _digest_parts)
+
+
+def _digest_parts(parts: Iterator[dict]) -> dict:
+    said, loss, counts, role = hashlib.sha256(), hashlib.sha256(), Counter(), None
+    for part in parts:
+        said.update("".join(f"{role}\n{text}\n" for text in part["continued"]).encode())
+        role = role if part["last_role"] is None else part["last_role"]
+        said.update(part["said"].encode())
+        loss.update(part["loss"].encode())
+        counts.update({name: part[name] for name in ("n_turns", "formatted_chars")})
+        counts["loss_chars"] += len(part["loss"])
+    return {**counts, "turns_sha256": said.hexdigest(), "loss_sha256": loss.hexdigest()}
+
+
+def _with_streamed(
+    whole: DataFrame, parts: DataFrame, fold: Callable[[Iterator[dict]], dict]
+) -> DataFrame:
+    """Add a row to `whole` for each conversation in several `parts`, which `fold` gets in order."""
     schema = whole.schema.toNullable()
-    streamed = cut.sortWithinPartitions("conv_id", "part").mapInArrow(_digest_parts, schema)
-    return whole.union(streamed)
-
-
-def _digest_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in batch.to_struct_array())
-    for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-        said, loss = hashlib.sha256(), hashlib.sha256()
-        n_turns = loss_chars = formatted_chars = 0
-        role = None
-        for part in (row.as_py() for row in parts):
-            said.update("".join(f"{role}\n{text}\n" for text in part["continued"]).encode())
-            role = role if part["last_role"] is None else part["last_role"]
-            said.update(part["said"].encode())
-            loss.update(part["loss"].encode())
-            n_turns += part["n_turns"]
-            loss_chars += len(part["loss"])
-            formatted_chars += part["formatted_chars"]
-        yield pa.record_batch(
-            {
-                "conv_id": pa.repeat(conv_id, 1),
-                "n_turns": [n_turns],
-                "turns_sha256": [said.hexdigest()],
-                "loss_chars": [loss_chars],
-                "loss_sha256": [loss.hexdigest()],
-                "formatted_chars": [formatted_chars],
-            }
-        )
+    layout = to_arrow_schema(schema)
+
+    def fold_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
+        for conv_id, own in groupby(rows, itemgetter("conv_id")):
+            yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **fold(own)}], layout)
+
+    cut = parts.where("part IS NOT NULL").repartition("conv_id")
+    return whole.union(cut.sortWithinPartitions("conv_id", "part").mapInArrow(fold_each, schema))

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 
-from cabtrace.llm.blocks import NOT_SPACE, Block, owners
+from cabtrace.llm.blocks import NOT_SPACE, Block, mix, owners
 
 REGISTERS = 512
 BASE, RATE = 1.1, 20
@@ -31,13 +31,6 @@ class ShingleSets(NamedTuple):
     hash_of_id: np.ndarray
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
-    """The SplitMix64 finaliser."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31
-
-
 def shingle_sets(block: Block, width: int) -> ShingleSets:
     """Each text's distinct runs of `width` words; a shorter text that has words is one shingle."""
     words = block.lower().runs(NOT_SPACE)
@@ -51,7 +44,7 @@ def shingle_sets(block: Block, width: int) -> ShingleSets:
     for offset in range(width):
         word = np.where(offset < room, words.ids.take(starts + offset, mode="clip"), no_word)
         ids, longer = pd.factorize(ids * len(spelled) + word)
-        hashes = _mix(hashes[longer // len(spelled)] + word_hashes[longer % len(spelled)])
+        hashes = mix(hashes[longer // len(spelled)] + word_hashes[longer % len(spelled)])
     members = np.sort(texts[starts] << 32 | ids)
     members = members[np.diff(members, prepend=-1) > 0]
     bounds = np.searchsorted(members, np.arange(len(block.bounds)) << 32)
@@ -79,7 +72,7 @@ def _minima(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     sets, reached, drawn = owners(bounds), np.zeros(len(hashes)), 0
     while len(hashes):
         draws = np.arange(drawn, drawn + drawn // 2 + 1, dtype=np.uint64)
-        bits = _mix(hashes + draws[:, None] * _GOLDEN_RATIO)
+        bits = mix(hashes + draws[:, None] * _GOLDEN_RATIO)
         gaps = np.log(((bits >> 12).view(np.int64) + 0.5) / 2**52) / (-RATE * REGISTERS)
         values = reached + gaps.cumsum(axis=0)
         registers = sets * REGISTERS + (bits.view(np.int64) & REGISTERS - 1)

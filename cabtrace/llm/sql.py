@@ -1,4 +1,4 @@
-"""DuckDB statements of what the near-duplicate and contamination reports return, by brute force."""
+"""DuckDB statements of what some of the text reports return, by brute force."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -54,3 +54,52 @@ SELECT doc_id, n_words, count(DISTINCT place) AS n_hit, count(DISTINCT item) AS
 FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc_id)
 GROUP BY doc_id, n_words
 """
+
+WORDS_LEFT_BY_REPEATS = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM texts
+), windows AS (
+    SELECT *, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS phrase
+    FROM placed
+), judged AS (
+    SELECT doc_id, place, word,
+           place + 49 <= n AND doc_id > min(doc_id) OVER (PARTITION BY phrase) AS repeated
+    FROM windows
+), covered AS (
+    SELECT *, bool_or(repeated) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN 49 PRECEDING AND CURRENT ROW) AS removed
+    FROM judged
+)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+       AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
+
+BEST_DOCUMENTS = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf
+    FROM (SELECT doc_id, unnest({_WORDS}) AS term FROM documents) GROUP BY ALL
+), lengths AS (
+    SELECT doc_id, sum(tf) AS n FROM postings GROUP BY ALL
+), corpus AS (
+    SELECT count(*) AS documents, sum(n) AS terms FROM lengths
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+    FROM postings, corpus GROUP BY term, documents
+), scores AS (
+    SELECT item_id, doc_id, sum(weight * (
+        1000000000 * tf // (1000 * tf + 12 * (75 + 25 * n * documents // terms))))::BIGINT AS score
+    FROM (SELECT item_id, unnest({_WORDS}) AS term FROM (SELECT DISTINCT * FROM benchmark))
+    JOIN weights USING (term) JOIN postings USING (term) JOIN lengths USING (doc_id), corpus
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
