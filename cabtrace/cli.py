@@ -49,7 +49,7 @@ def _parquet(spark: SparkSession, path: str, shaped_like: str) -> DataFrame:
 def _delivery(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.parquet:
         return _parquet(spark, args.source, "raw_trips")
-    return read_trips_csv(spark, args.source, args.multi_line)
+    return read_trips_csv(spark, args.source)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -57,7 +57,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.parquet:
         batch = load.load_batch(_delivery(spark, args), args.store)
     else:
-        batch = load.load_csv(spark, args.source, args.store, args.multi_line)
+        batch = load.load_csv(spark, args.source, args.store)
     outcome = "was loaded before" if batch.repeated else "loaded"
     print(
         f"Batch {batch.batch_id} {outcome}: {batch.trips} trips from id {batch.first_trip_id}, "
@@ -171,7 +171,6 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": QUERIES, "metavar": "name", "help": "see the command 'list'"},
         "--out": {"help": "keep the result, and all that the query writes, in <out>/<name>"},
         "--parquet": {"action": "store_true", "help": "the source is Parquet, not CSV"},
-        "--multi-line": {"action": "store_true", "help": "quoted CSV fields hold line breaks"},
         "--strict": {"action": "store_true", "help": "write no record if any line is refused"},
         "--format": {"choices": FORMAT_OPTIONS, "default": "parquet"},
         "--only": {"nargs": "+", "choices": reports.ANALYSES, "metavar": "analysis"},
@@ -183,14 +182,14 @@ def _parser() -> argparse.ArgumentParser:
         "--landmarks": {"help": "Parquet list of landmarks, for the job landmark-alerts"},
     }
     for run, names in (
-        (_load, "source store --parquet --multi-line"),
+        (_load, "source store --parquet"),
         (_resume, "source store"),
         (_validate, "source out --strict"),
         (_stage, "source out"),
         (_rebuild, "source store"),
         (_merge, "source out"),
-        (_clean, "source out --parquet --multi-line"),
-        (_profile, "source out --parquet --multi-line --format"),
+        (_clean, "source out --parquet"),
+        (_profile, "source out --parquet --format"),
         (_report, "store out --only --format --zone --trip-ids"),
         (_summarise, "store out --trip-ids --late-fixes --deletions"),
         (_delete, "source store out"),

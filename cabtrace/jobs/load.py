@@ -30,7 +30,7 @@ from cabtrace.jobs.normalize import (
 from cabtrace.operators.relational import absent_rows, union_all
 from cabtrace.operators.skew import hot_keys_by_count, sized_join
 from cabtrace.schemas import COORDINATE, RECORD_FIELDS, SCHEMAS, STORE_KEYS
-from cabtrace.sources.csv import number_in_file_order, scan_delivery
+from cabtrace.sources.csv import scan_delivery
 from cabtrace.sources.files import make_folder
 from cabtrace.sources.results import save_result
 from cabtrace.sources.scratch import materialize, scratch_scope
@@ -58,13 +58,10 @@ def create_store(spark: SparkSession, folder: str) -> Store:
     return Store(spark, folder)
 
 
-def load_csv(
-    spark: SparkSession, source: str, folder: str, multi_line: bool = False
-) -> LoadedBatch:
+def load_csv(spark: SparkSession, source: str, folder: str) -> LoadedBatch:
     """Load the CSV files at `source` as one batch into the store in `folder`."""
     with scratch_scope():
-        records = scan_delivery(spark, source, multi_line)
-        return _load_staged(number_in_file_order(_checked(records), "record_no"), folder)
+        return _load_staged(scan_delivery(spark, source, prepare=_checked), folder)
 
 
 def load_batch(records: DataFrame, folder: str) -> LoadedBatch:

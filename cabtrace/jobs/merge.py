@@ -7,18 +7,17 @@ from urllib.parse import urlparse
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrace.operators.relational import union_all
-from cabtrace.schemas import CSV_HEADER, RECORD_FIELDS
-from cabtrace.sources.csv import Layout, find_layouts, scan_files
+from cabtrace.operators.skew import sized_join
+from cabtrace.schemas import RECORD_FIELDS
+from cabtrace.sources.csv import TRIP_FILES, with_typed_fields
+from cabtrace.sources.csv_lines import file_headers, scan_lines
 from cabtrace.sources.files import full_uri
 from cabtrace.sources.results import save_result
 from cabtrace.sources.scratch import materialize, scratch_scope
-from cabtrace.sources.tables import side_by_side, small_table
+from cabtrace.sources.tables import side_by_side
 
 log = logging.getLogger(__name__)
 
-_NO_FILES = Layout(paths=[], header=[*CSV_HEADER.values()])
-
 
 @scratch_scope()
 def merge_exports(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
@@ -26,31 +25,55 @@ def merge_exports(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
 
     An export is a file or a folder of files, and gives its records their export_name. Each file's
     fields are found by their exact names in its first line, and other columns are ignored. Beside
-    the result go `refused_files`, with the names that they lack, and the `quarantine` of records
-    with a wrong number of fields or one that doesn't fit its type. Each replaces that of the last
-    run.
+    the result go `refused_files`, with the names that they lack, and the `quarantine` of lines that
+    are malformed, have a wrong number of fields or one that doesn't fit its type. Each replaces
+    that of the last run. The files are read once, in one scan, however many layouts they have.
     """
     source, target = (f"{full_uri(spark, path)}/" for path in (folder, out_dir))
     if target.startswith(source):
         raise ValueError(f"{out_dir} lies among the exports and cannot take the output.")
-    layouts = find_layouts(spark, folder)
-    refused = [(path, one.missing) for one in layouts if one.missing for path in one.paths]
-    if refused:
-        log.warning("%d files lack fields; see %s/refused_files", len(refused), out_dir)
 
-    accepted = [layout for layout in layouts if not layout.missing] or [_NO_FILES]
-    records = materialize(union_all(scan_files(spark, one) for one in accepted), "exported-records")
+    def keep_fields(lines: DataFrame) -> DataFrame:
+        return lines.selectExpr("*", "fields AS given", "nvl2(fields, NULL, text) AS malformed")
+
+    lines = scan_lines(spark, folder, TRIP_FILES, keep_fields, recursive=True)
+    wanted = F.lit(TRIP_FILES.names)
+    headers = file_headers(lines).withColumn("missing", F.array_except(wanted, "names"))
+    headers = materialize(headers, "export-headers")
+    records = _records(lines, headers.where("size(missing) = 0"))
+    file = _decoded(F.col("file")).alias("file")
     outputs = {
         "merged_trips": records.where("problem IS NULL").select(_export(source), *RECORD_FIELDS),
-        "quarantine": records.select("file", "problem", "unreadable_line").dropna(),
-        "refused_files": small_table(spark, refused, "file string, missing array<string>"),
+        "quarantine": records.where("problem IS NOT NULL")["file", "problem", "unreadable_line"],
+        "refused_files": headers.where("size(missing) > 0").select(file, "missing"),
     }
     saves = [partial(save_result, rows, out_dir, name) for name, rows in outputs.items()]
-    return side_by_side(spark, saves)[0]
+    merged, _, refused = side_by_side(spark, saves)
+    if count := refused.count():
+        log.warning("%d files lack fields; see %s/refused_files", count, out_dir)
+    return merged
+
+
+def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The typed records of the files with these headers."""
+    places = F.array(*(F.array_position("names", name) - 1 for name in TRIP_FILES.names))
+    layouts = headers.select(
+        "file", "header_place", F.size("names").alias("width"), places.alias("places")
+    )
+    bodies = (
+        sized_join(lines.where("NOT blank"), layouts, ["file"], spread_by=["place"])
+        .where("place != header_place")
+        .selectExpr("*", "given AS fields", "coalesce(malformed, array_join(given, ',')) AS text")
+    )
+    by_name = {name: F.col("places")[n].cast("int") for n, name in enumerate(RECORD_FIELDS)}
+    return with_typed_fields(bodies, by_name, F.col("width"))
+
+
+def _decoded(uri: Column) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 def _export(source: str) -> Column:
     """The step of a file's URI just below the folder `source`, without a .csv ending."""
-    steps = F.split(F.parse_url("file", F.lit("PATH")), "/")
-    step = F.replace(steps[urlparse(source).path.count("/")], F.lit("+"), F.lit("%2B"))
-    return F.regexp_replace(F.url_decode(step), r"(?i)\.csv(\.\w+)?$", "").alias("export_name")
+    step = F.split(F.parse_url("file", F.lit("PATH")), "/")[urlparse(source).path.count("/")]
+    return F.regexp_replace(_decoded(step), r"(?i)\.csv(\.\w+)?$", "").alias("export_name")

@@ -21,20 +21,21 @@ from cabtrace.store import Store
 
 
 @contextmanager
-def _as_csv_delivery(spark: SparkSession, data_dir: str) -> Iterator[tuple[str, bool]]:
-    """`raw_trips`, for a while, as a folder of CSV files; and whether those are multi-line."""
+def _as_csv_delivery(spark: SparkSession, data_dir: str) -> Iterator[str]:
+    """`raw_trips`, for a while, as a folder of CSV files."""
     folder = scratch_folder(spark, "csv")
     try:
         in_order = read_table(spark, data_dir, "raw_trips").sort("record_no")
-        yield f"{folder}/trips", csv.export_trips_csv(in_order, folder, "trips")
+        csv.export_trips_csv(in_order, folder, "trips")
+        yield f"{folder}/trips"
     finally:
         discard(spark, folder)
 
 
 def read_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivery as the loader sees it in CSV files: typed, and numbered in file order."""
-    with _as_csv_delivery(spark, data_dir) as (source, multi_line):
-        return csv.read_trips_csv(spark, source, multi_line)
+    with _as_csv_delivery(spark, data_dir) as source:
+        return csv.read_trips_csv(spark, source)
 
 
 def assign_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,8 +47,8 @@ def assign_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_trip_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the delivery, as CSV files, into a new store, and list the loaded trips."""
     folder = out_dir or scratch_folder(spark, "store")
-    with _as_csv_delivery(spark, data_dir) as (source, multi_line):
-        load.load_csv(spark, source, folder, multi_line)
+    with _as_csv_delivery(spark, data_dir) as source:
+        load.load_csv(spark, source, folder)
     return load.loaded_trips(Store(spark, folder))
 
 

@@ -1,143 +1,96 @@
 """Trip deliveries as CSV: nine fields found by header name, in files ordered by their names."""
 
 import csv
-import re
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 from operator import or_
-from typing import NamedTuple
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrace.functions.fields import first_problem, to_flag, to_integer
 from cabtrace.schemas import CSV_HEADER, RECORD_FIELDS
+from cabtrace.sources.csv_lines import (
+    FIELD,
+    Vocabulary,
+    field_value,
+    file_headers,
+    number_in_file_order,
+    scan_lines,
+)
 from cabtrace.sources.results import CSV_DIALECT, FORMAT_OPTIONS, save_result
-from cabtrace.sources.scratch import materialize
+from cabtrace.sources.tables import side_by_side
 
+TRIP_FILES = Vocabulary(names=[*CSV_HEADER.values()], keys=["TRIP_ID", "TAXI_ID", "TIMESTAMP"])
 INTEGER_FIELDS = ("original_trip_id", "origin_call", "origin_stand", "taxi_id", "start_epoch")
 _TEXT_FIELDS = ("call_type", "day_type", "polyline")
 
 # Spark's CSV parser mends unclosed quotes and pads short lines, so a line's shape is checked apart.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
-_NINE_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{{len(RECORD_FIELDS) - 1}}}\z"
-
-# Where a row of a file scan comes from. `place` is unique, and consecutive within a split.
-_ORIGIN = {
-    "file": "_metadata.file_path",
-    "split_start": "_metadata.file_block_start",
-    "place": "monotonically_increasing_id()",
-}
+_NINE_FIELDS = rf"\A{FIELD}(?:,{FIELD}){{{len(RECORD_FIELDS) - 1}}}\z"
 
 
 class HeaderError(ValueError):
-    """The first line of a delivery does not name all nine fields."""
-
-
-class Layout(NamedTuple):
-    """Files with one header. Spark cannot split a file that has line breaks inside fields."""
-
-    paths: Sequence[str]
-    header: Sequence[str]
-    multi_line: bool = False
-    crlf: bool = False
-
-    @classmethod
-    def of(cls, paths: Sequence[str], first_line: str, multi_line: bool) -> "Layout":
-        """A first line that is too long or odd to be a header names no field."""
-        try:
-            header = next(csv.reader([first_line]))
-        except csv.Error:
-            header = []
-        return cls(paths, header, multi_line, crlf=first_line.endswith("\r"))
-
-    @property
-    def missing(self) -> list[str]:
-        return [name for name in CSV_HEADER.values() if name not in self.header]
+    """The first line of a delivered file lacks a field, or differs from that of the others."""
 
 
-def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     """Typed records shaped like `raw_trips`, with `record_no` counting from 1 in file order.
 
-    The extra column `unreadable_line` holds the text of a record that has too few or too many
-    fields or one that doesn't fit its type, and is null otherwise. Pass `multi_line` for files with
-    line breaks inside quoted fields.
+    Quoted fields may hold line breaks, and blank lines are skipped. The extra column
+    `unreadable_line` holds the text of a line that is cut off, has a stray quote, too few or too
+    many fields or one that doesn't fit its type, and is null otherwise.
     """
-    return number_in_file_order(scan_delivery(spark, path, multi_line), "record_no").drop("place")
+    return scan_delivery(spark, path).drop("place")
 
 
-def scan_delivery(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """The typed records of a delivery, for `number_in_file_order`.
+def scan_delivery(
+    spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Store `read_trips_csv`, with a unique `place` and what `prepare` makes of the typed fields.
 
     Fields may come in any order and among others, but all files must have the same header. A file
     that lacks a field, or differs from the rest, fails the job with its name.
     """
-    first = spark.read.text(path, lineSep="\n").select("_metadata.file_path", "value").first()
-    layout = Layout.of([path], first.value if first else ",".join(CSV_HEADER.values()), multi_line)
-    if layout.missing:
-        raise HeaderError(f"The first line of {first.file_path} lacks {', '.join(layout.missing)}.")
-    return scan_layout(spark, layout, check_headers=True).drop("problem")
+    header = _first_header(spark, path)
+    places = {name: F.lit(header.index(title)) for name, title in CSV_HEADER.items()}
 
+    def shape(lines: DataFrame) -> DataFrame:
+        return prepare(with_typed_fields(lines, places, F.lit(len(header))).drop("problem"))
 
-def find_layouts(spark: SparkSession, folder: str) -> list[Layout]:
-    """Group the files in and below a folder by the field names in their first line.
+    def check_headers() -> None:
+        if other := file_headers(lines).where(F.col("names") != F.lit(header)).first():
+            raise HeaderError(f"The first line of {other.file} differs from that of other files.")
 
-    A file counts as multi-line if it has lines that leave a quote open, and they pair up.
-    """
-    lines = _with_origin(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
-    line = F.col("value")
-    names_a_field = reduce(or_, map(line.contains, CSV_HEADER.values()))
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    files = (
-        lines.groupBy("file", F.when(names_a_field, line).otherwise("").alias("header"))
-        .agg(F.min("place").alias("place"), F.sum(quotes % 2).alias("open"))
-        .groupBy("file")
-        .agg(
-            F.expr("min_by(header, place) AS header"),
-            F.expr("sum(open) > 0 AND sum(open) % 2 = 0 AS multi_line"),
-        )
-    )
-    # Only paths are collected, which Spark has listed in this process anyway.
-    grouped = files.groupBy("header", "multi_line").agg(F.collect_list("file")).collect()
-    return [Layout.of(sorted(map(unquote, uris)), *shape) for *shape, uris in grouped]
+    lines = scan_lines(spark, path, TRIP_FILES, shape)
+    number = partial(number_in_file_order, lines.where("NOT blank"), "record_no", skip_headers=True)
+    records, _ = side_by_side(spark, [number, check_headers])
+    return records.drop("file", "split_start", "blank", "heading", "loose")
 
 
-def scan_files(spark: SparkSession, layout: Layout) -> DataFrame:
-    """`scan_layout` for one of `find_layouts`. Of two columns with one name, the first counts."""
-    header = [
-        name if name in CSV_HEADER.values() and name not in layout.header[:n] else f"other_{n}"
-        for n, name in enumerate(layout.header)
-    ]
-    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in layout.paths]
-    return scan_layout(spark, layout._replace(paths=literal, header=header))
+def _first_header(spark: SparkSession, path: str) -> list[str]:
+    first = spark.read.text(path, lineSep="\n").select("_metadata.file_path", "value").first()
+    try:
+        header = next(csv.reader([first.value])) if first else list(TRIP_FILES.names)
+    except csv.Error:
+        header = []
+    if missing := [name for name in TRIP_FILES.names if name not in header]:
+        raise HeaderError(f"The first line of {first.file_path} lacks {', '.join(missing)}.")
+    return header
 
 
-def scan_layout(spark: SparkSession, layout: Layout, check_headers: bool = False) -> DataFrame:
-    """Each record's nine typed fields and `file`, with any `problem` and `unreadable_line`.
+def with_typed_fields(lines: DataFrame, places: Mapping[str, Column], width: Column) -> DataFrame:
+    """Add the nine values at these `places` of a line's `fields`, and any `problem` with them.
 
-    The problem is "fields" for a wrong number of them, or else the first that doesn't fit its type.
+    The problem is "fields" unless there are `width` of them, or else the first that doesn't fit its
+    type. A line with a problem has its `text` as `unreadable_line`.
     """
-    names = [name.replace("`", "``") for name in (*layout.header, "unreadable_line")]
-    scan = (
-        spark.read.schema(", ".join(f"`{name}` string" for name in names))
-        .options(**CSV_DIALECT, header=True, multiLine=layout.multi_line, columnPruning=False)
-        .options(columnNameOfCorruptRecord="unreadable_line", enforceSchema=not check_headers)
-        .csv(list(layout.paths), lineSep="\n" if layout.multi_line and not layout.crlf else None)
-    )
-    text = _with_origin(scan).select(
-        *(F.col(header).alias(name) for name, header in CSV_HEADER.items()),
-        "unreadable_line",
-        *_ORIGIN,
-    )
+    values = {name: field_value(F.get("fields", place)) for name, place in places.items()}
     typed = {name: to_integer(name) for name in INTEGER_FIELDS}
     typed["missing_data"] = to_flag("missing_data")
     misfits = {CSV_HEADER[name]: F.isnotnull(name) & F.isnull(cast) for name, cast in typed.items()}
-    problem = first_problem({"fields": F.isnotnull("unreadable_line"), **misfits})
-    line = F.when(F.isnotnull("problem"), F.to_csv(F.struct(*RECORD_FIELDS), CSV_DIALECT))
-    return text.withColumn("problem", problem).withColumns(
-        {**typed, "unreadable_line": F.coalesce("unreadable_line", line)}
-    )
+    problem = first_problem({"fields": ~F.array_size("fields").eqNullSafe(width), **misfits})
+    judged = lines.withColumns(values).withColumns({**typed, "problem": problem})
+    return judged.withColumn("unreadable_line", F.when(F.isnotnull("problem"), F.col("text")))
 
 
 def export_trips_csv(records: DataFrame, out_dir: str, name: str) -> bool:
@@ -160,11 +113,17 @@ def write_trips_csv(records: DataFrame, out_dir: str, name: str) -> DataFrame:
     return saved.toDF(*RECORD_FIELDS)
 
 
-def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The unparsed lines of CSV files, shaped like `trip_csv_lines`."""
-    lines = _with_origin(spark.read.text(path)).withColumn("file_name", F.col("file"))
-    numbered = number_in_file_order(lines, "line_no")
-    return numbered.selectExpr("line_no", "file_name", "value AS line_text")
+def read_csv_lines(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+    """The unparsed lines of CSV files, shaped like `trip_csv_lines`.
+
+    A record with line breaks inside quotes is one line. The default `line_end` also covers CRLF.
+    """
+
+    def shape(lines: DataFrame) -> DataFrame:
+        return lines.withColumn("line_text", F.col("text"))
+
+    lines = number_in_file_order(scan_lines(spark, path, TRIP_FILES, shape, line_end), "line_no")
+    return lines.selectExpr("line_no", "file AS file_name", "line_text")
 
 
 def split_lines(lines: DataFrame) -> DataFrame:
@@ -182,22 +141,3 @@ def split_lines(lines: DataFrame) -> DataFrame:
         .withColumn("fields", F.when(F.col("has_nine_fields"), fields))
         .select(*lines.columns, "has_nine_fields", "fields.*")
     )
-
-
-def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Store the rows of a scan from this module, with a first column that counts them from 1.
-
-    The rows are not sorted. Each has its `place` in its split, so the table of the splits' sizes is
-    enough to work out where each split begins.
-    """
-    placed, split = materialize(scan, "file-rows"), ["file", "split_start"]
-    sizes = placed.groupBy(split).agg(F.count("*").alias("size"), F.max("place").alias("last"))
-    # This window has one row per split, as many as Spark had to plan for the scan.
-    shift = F.sum("size").over(Window.orderBy(split)) - F.col("last")
-    shifts = materialize(sizes.select(*split, shift.alias("shift")), "split-shifts")
-    number = F.expr("place + shift").alias(name)
-    return placed.join(shifts, split).select(number, *placed.drop(*split).columns)
-
-
-def _with_origin(scan: DataFrame) -> DataFrame:
-    return scan.withColumns({name: F.expr(source) for name, source in _ORIGIN.items()})
