@@ -6,6 +6,7 @@ block carries the rest across. Order columns must be numbers or text and never n
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import accumulate
 from operator import add
 
@@ -14,21 +15,27 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabtrace.functions.columns import Value, array_literal, column
+from cabtrace.operators.skew import sized_join
 from cabtrace.session import shuffle_partitions
+from cabtrace.sources.scratch import materialize
+from cabtrace.sources.tables import side_by_side
 
 _SAMPLED_PER_BLOCK = 100
 _MAX_SAMPLED = 500_000
 _LOWEST_BIGINT = -(2**63)
 
 
-def _in_blocks(rows: DataFrame, order: Sequence[str], cut_from: DataFrame) -> DataFrame:
+def in_blocks(
+    rows: DataFrame, order: Sequence[str], cut_from: DataFrame, blocks: int | None = None
+) -> DataFrame:
     """Add `_block`, a number that never falls along `order`, with about as many rows for each.
 
     As in Spark's own range partitioning, the cut points come from a sample of bounded size. They
-    are fixed in the plan, so a task that is run again computes the same blocks.
+    are fixed in the plan, so a task that is run again computes the same blocks. By default there is
+    one block for each shuffle partition.
     """
     keys = cut_from.select(*order)
-    blocks = shuffle_partitions(rows.sparkSession)
+    blocks = blocks or shuffle_partitions(rows.sparkSession)
     fraction = min(1.0, min(blocks * _SAMPLED_PER_BLOCK, _MAX_SAMPLED) / max(keys.count(), 1))
     sample = sorted(set(keys.sample(fraction, seed=1).collect()))
     cuts = sample[:: len(sample) // blocks + 1][1:]
@@ -66,6 +73,21 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return running_total(rows, order, 1, name)
 
 
+def number_within(rows: DataFrame, by: str, order: Sequence[str], name: str) -> DataFrame:
+    """`number_rows` within each of a few groups of any size, such as days; also add group_size."""
+    sizes = rows.groupBy(by).agg(F.count("*").alias("group_size"))
+    before = F.sum("group_size").over(Window.orderBy(by)) - F.col("group_size")
+    offsets, numbered = side_by_side(
+        rows.sparkSession,
+        [
+            partial(materialize, sizes.withColumn("_before", before), "group-offsets"),
+            partial(number_rows, rows, [by, *order], name),
+        ],
+    )
+    joined = sized_join(numbered, offsets, [by], spread_by=[name])
+    return joined.withColumn(name, F.col(name) - F.col("_before")).drop("_before")
+
+
 def _running(
     rows: DataFrame,
     order: Sequence[str],
@@ -77,7 +99,7 @@ def _running(
     neutral: int,
     ties: Sequence[str] = (),
 ) -> DataFrame:
-    blocked = _in_blocks(rows, order, rows)
+    blocked = in_blocks(rows, order, rows)
     total = aggregate(column(value))
     by_block = dict(blocked.groupBy("_block").agg(total).collect())
     totals = [by_block.get(block, neutral) for block in range(max(by_block, default=0))]
@@ -101,7 +123,7 @@ def with_next(
     The blocks are cut from `cut_from`, a table with the same keys that is cheaper to scan than
     `rows`. Only the first and last row of each block meet in a window over the whole group.
     """
-    blocked = _in_blocks(rows, [*by, *order], rows if cut_from is None else cut_from)
+    blocked = in_blocks(rows, [*by, *order], rows if cut_from is None else cut_from)
     following = F.lead(F.struct(*values))
     in_block = Window.partitionBy("_block", *by).orderBy(*order)
     linked = _task_per_block(blocked).withColumns(

@@ -33,23 +33,23 @@ def hot_keys(rows: DataFrame, key: Sequence[str]) -> list[int]:
     A hot key holds over half of a task's fair share, so there are at most about two per shuffle
     partition. `rows` is scanned twice and should be a stored or materialized table.
     """
-    threshold = _hot_threshold(rows.sparkSession, rows.count())
-    return [] if threshold is None else _hashes(large_keys(rows, key, threshold), key)
+    threshold = hot_threshold(rows.sparkSession, rows.count())
+    return [] if threshold is None else key_hashes(large_keys(rows, key, threshold), key)
 
 
 def hot_keys_by_count(counts: DataFrame, key: Sequence[str]) -> list[int]:
     """`hot_keys` for rows that are already summed up as a stored `count` per key."""
-    threshold = _hot_threshold(counts.sparkSession, counts.agg(F.sum("count")).first()[0] or 0)
-    return [] if threshold is None else _hashes(counts.where(F.col("count") > threshold), key)
+    threshold = hot_threshold(counts.sparkSession, counts.agg(F.sum("count")).first()[0] or 0)
+    return [] if threshold is None else key_hashes(counts.where(F.col("count") > threshold), key)
 
 
-def _hot_threshold(spark: SparkSession, total: int) -> int | None:
+def hot_threshold(spark: SparkSession, total: int) -> int | None:
     """The rows above which a key is hot; None if even a third of them would not matter."""
     limit = max_rows_per_key(spark)
     return max(limit, total // (2 * shuffle_partitions(spark))) if total > 3 * limit else None
 
 
-def _hashes(keys: DataFrame, key: Sequence[str]) -> list[int]:
+def key_hashes(keys: DataFrame, key: Sequence[str]) -> list[int]:
     return [row[0] for row in keys.select(F.xxhash64(*key)).collect()]
 
 

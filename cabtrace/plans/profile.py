@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cabtrace.functions import polyline
 from cabtrace.functions.columns import digest
 from cabtrace.functions.times import DAY_S, HOUR_S, fix_epoch, is_holiday, utc_date, utc_time
+from cabtrace.operators.gauss import Grid, gauss_transform
 from cabtrace.operators.ordered import running_max
-from cabtrace.operators.relational import spread, top_k
+from cabtrace.operators.relational import top_k
 from cabtrace.operators.tracks import MIN_VALID_FIXES, record_fixes
 from cabtrace.schemas import RECORD_FIELDS
 
@@ -135,7 +136,7 @@ def preview_trips(raw: DataFrame, n: int = 10) -> DataFrame:
 def start_time_density(raw: DataFrame, grid_size: int = 200) -> DataFrame:
     """The exact Gaussian kernel density of start times, per day, with Scott's bandwidth.
 
-    Starts are counted per second first, so the work of the kernel is bounded by the calendar.
+    It comes from a few moments of each short stretch of time, so no record meets the grid.
     """
     n, deviation, first, last = raw.selectExpr(
         "count(*)", "stddev_samp(start_epoch)", "min(start_epoch)", "max(start_epoch)"
@@ -144,19 +145,10 @@ def start_time_density(raw: DataFrame, grid_size: int = 200) -> DataFrame:
         return raw.limit(0).selectExpr("0 AS grid_no", "0D AS at_epoch", "0D AS density_per_day")
     bandwidth = deviation * n**-0.2
     lowest, highest = first - 3 * bandwidth, last + 3 * bandwidth
-    at_epoch = F.col("grid_no") * ((highest - lowest) / (grid_size - 1)) + lowest
-    kernel = F.exp(F.pow((at_epoch - F.col("start_epoch")) / bandwidth, 2) * -0.5)
+    grid = Grid(lowest, (highest - lowest) / (grid_size - 1), grid_size)
     per_day = DAY_S / (n * bandwidth * math.sqrt(2 * math.pi))
-    return (
-        raw.groupBy("start_epoch")
-        .agg(F.count("*").alias("starts"))
-        .transform(spread, "start_epoch")
-        .selectExpr("*", f"explode(sequence(0, {grid_size - 1})) AS grid_no")
-        .groupBy("grid_no")
-        .agg(
-            at_epoch.alias("at_epoch"),
-            (F.sum(kernel * F.col("starts")) * per_day).alias("density_per_day"),
-        )
+    return gauss_transform(raw, "start_epoch", bandwidth, grid).select(
+        "grid_no", grid.at().alias("at_epoch"), (F.col("total") * per_day).alias("density_per_day")
     )
 
 

@@ -1,0 +1,97 @@
+"""The curve, the Bloom filter, the heavy hitters and the Gauss transform, against plain versions."""
+
+import math
+from collections import Counter
+from functools import reduce
+from itertools import pairwise
+
+import numpy as np
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+
+from cabtrace.operators.bloom import BloomFilter, likely_rows, rows_with_keys
+from cabtrace.operators.curve import AXIS_BITS, with_curve_position
+from cabtrace.operators.gauss import Grid, bin_moments, gauss_transform
+from cabtrace.operators.heavy_hitters import HeavyHitters
+from cabtrace.schemas import COORDINATE
+from cabtrace.sources.scratch import materialize
+from cabtrace.sources.tables import small_table
+from tests.helpers import assert_rows, plan_of, rows_of
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("cell_bits", [6, 15, AXIS_BITS])
+def test_the_curve_goes_from_each_cell_to_a_neighbour(spark, cell_bits):
+    corner = (2**cell_bits * 5 // 7) & -64
+    cells = spark.range(64 * 64).selectExpr(
+        f"({corner} + id % 64 + 0.5D) / {2**cell_bits} * 360 - 180 AS longitude",
+        f"({corner} + id DIV 64 + 0.5D) / {2**cell_bits} * 180 - 90 AS latitude",
+        "array(id % 64, id DIV 64) AS cell",
+    )
+    walk = [cell for _, cell in sorted(rows_of(with_curve_position(cells)["curve", "cell"]))]
+    assert {math.dist(*step) for step in pairwise(walk)} == {1}
+
+
+@pytest.mark.side_by_side
+def test_impossible_coordinates_have_a_place_on_the_curve(spark):
+    odd = [(math.inf, -math.inf), (math.nan, 1e300), (180.0, 90.0), (-180.0, -90.0)]
+    placed = with_curve_position(small_table(spark, odd, "longitude double, latitude double"))
+    assert all(0 <= curve < 4**AXIS_BITS for *_, curve in rows_of(placed))
+
+
+def coordinates(spark, *span: int):
+    return spark.range(*span).selectExpr("id % 997 / 7 AS latitude", "id / 3 AS longitude")
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 8_192])
+def test_what_passes_the_filters_follows_the_keys_and_loses_none(cramped, filter_bytes):
+    keys = coordinates(cramped, 0, 300_000, 20)
+    for stored in (200_000, 2_000_000):
+        rows = coordinates(cramped, stored)
+        likely, shared = likely_rows(rows, keys, COORDINATE, filter_bytes), min(stored // 20, 15_000)
+        assert likely.join(keys, COORDINATE, "left_semi").count() == shared
+        assert likely.count() < shared + 0.6 * 15_000
+
+
+@pytest.mark.side_by_side
+def test_probing_a_filter_shuffles_nothing(cramped):
+    shape = BloomFilter.sized(100, 0.01)
+    pages = materialize(shape.build(coordinates(cramped, 100), COORDINATE), "pages")
+    assert "Exchange hash" not in plan_of(shape.passing(coordinates(cramped, 9), COORDINATE, pages))
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("keys", [[], [(-0.0, -0.0), (None, 0.0), (math.inf, 1.0)]])
+def test_the_filtered_join_is_exact_for_odd_keys(cramped, keys):
+    table = small_table(cramped, keys, "latitude double, longitude double")
+    found = rows_with_keys(coordinates(cramped, 5_000), table, COORDINATE)
+    assert_rows(found, [(0.0, 0.0)] * bool(keys))
+
+
+@given(st.lists(st.lists(st.integers(0, 12)), min_size=1), st.integers(1, 6))
+def test_merged_heavy_hitters_keep_their_bound(batches, room):
+    summaries = (HeavyHitters(len(batch), 0, Counter(batch)).pruned(room) for batch in batches)
+    merged = reduce(lambda whole, part: whole.merge(part, room), summaries)
+    exact = Counter(key for batch in batches for key in batch)
+    assert len(merged.counts) <= room and merged.error <= exact.total() / (room + 1)
+    assert all(0 <= n - merged.counts.get(key, 0) <= merged.error for key, n in exact.items())
+    assert {key for key, n in exact.items() if n > merged.error} <= set(merged.above(merged.error))
+    assert merged.above(merged.error - 1) is None
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("bandwidth", [3.0, 40.0, 5_000.0])
+def test_the_gauss_transform_equals_the_direct_sum_even_in_the_tails(spark, bandwidth):
+    values = np.append(np.random.default_rng(1).normal(0, 50, 3_000), [2_500.0] * 500)
+    grid, table = Grid(-400.0, 17.3, 200), small_table(spark, [*zip(values), (None,)], "x double")
+    points = grid.first + grid.step * np.arange(grid.size)
+    direct = np.exp(-(((points[:, None] - values) / bandwidth) ** 2) / 2).sum(axis=1)
+    totals = [total for _, total in sorted(rows_of(gauss_transform(table, "x", bandwidth, grid)))]
+    assert totals == pytest.approx(direct, rel=1e-10, abs=1e-300)
+
+
+@pytest.mark.side_by_side
+def test_the_bins_do_not_grow_with_the_rows(spark):
+    assert bin_moments(spark.range(500_000).selectExpr("id / 1e5 AS scaled")).count() == 80
