@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -108,6 +109,15 @@ def haversine_m(lon1: Value, lat1: Value, lon2: Value, lat2: Value) -> Column:
     return _central_angle(haversine) * EARTH_RADIUS_M
 
 
+def metres_between(
+    lon1: np.ndarray, lat1: np.ndarray, lon2: np.ndarray, lat2: np.ndarray
+) -> np.ndarray:
+    """`haversine_m` for arrays inside a task."""
+    along, across = (np.sin(d * math.radians(0.5)) ** 2 for d in (lat2 - lat1, lon2 - lon1))
+    haversine = along + np.cos(np.radians(lat1)) * np.cos(np.radians(lat2)) * across
+    return np.arcsin(np.sqrt(np.fmin(np.abs(haversine), 1))) * 2 * EARTH_RADIUS_M
+
+
 def geodesic_m(lon1: Value, lat1: Value, lon2: Value, lat2: Value) -> Column:
     """The distance in metres on the WGS-84 ellipsoid; null for a latitude outside -90 to 90.
 

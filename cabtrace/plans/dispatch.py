@@ -1,141 +1,193 @@
 """How few vehicles could have served each day's trips.
 
 A vehicle's day is a chain of trips, each of which it can reach in time from the one before. The
-fewest chains come from a maximum matching of trips with their successors, since every matched pair
-saves a vehicle.
+plan is a table of *links*, from one trip's drop-off to the next one's pick-up. A link without a
+drop-off begins a chain, so those count the vehicles, and one without a pick-up ends it.
+
+Any set of links can be matched anew without touching the others. Each pass therefore cuts every
+day's links into blocks of bounded size, by time and place, and finds a largest matching in each.
+No pass adds a vehicle, and the cuts keep changing, so that spare vehicles find the work that is
+left elsewhere.
 """
 
+import math
+import random
+from functools import partial
+from typing import NamedTuple
+
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabtrace.functions.geo import EARTH_RADIUS_M
-from cabtrace.functions.times import DAY_S, duration_s, time_bucket, utc_date
+from cabtrace.functions.geo import metres_between
+from cabtrace.functions.times import DAY_S, HOUR_S, duration_s, time_bucket, utc_date
+from cabtrace.operators.curve import with_curve_position
+from cabtrace.operators.matching import largest_bipartite_matching
+from cabtrace.operators.ordered import number_within
 from cabtrace.operators.tracks import MIN_VALID_FIXES, with_ends
-from cabtrace.sources.scratch import materialize
+from cabtrace.session import shuffle_partitions
+from cabtrace.sources.scratch import materialize, materialize_only, release, supersede
+
+_ROWS_AT_ONCE = 64
+
+
+class _Cut(NamedTuple):
+    """Links are sorted by the slot of time of one `side`, and then by place or at random."""
+
+    side: str
+    slot_s: int
+    by_place: bool
+    links: str = "true"
+
 
-# How many of the trips after a drop-off have their answer worked out ahead, memory permitting.
-_HELD_PER_TRIP = 4096
+_LOOSE_ENDS = _Cut("pick_up", 100 * DAY_S, False, "pick_up IS NULL OR drop_off IS NULL")
+# The last cut takes all links, which leaves every one with a current `anchor`.
+_CUTS = (
+    _LOOSE_ENDS,
+    _Cut("drop_off", 2 * HOUR_S, by_place=True),
+    _Cut("pick_up", 2 * HOUR_S, by_place=False),
+    _Cut("drop_off", HOUR_S // 2, by_place=True),
+    _LOOSE_ENDS,
+    _Cut("pick_up", 2 * HOUR_S, by_place=True),
+    _Cut("drop_off", 2 * HOUR_S, by_place=False),
+    _Cut("pick_up", HOUR_S // 2, by_place=True),
+)
 
 
 def plan_minimum_fleet(
-    raw: DataFrame, speed_m_s: float = 5, held_pairs: int = 30_000**2
+    raw: DataFrame, speed_m_s: float = 5, block_links: int = 2048, tolerance: float = 0.01
 ) -> DataFrame:
     """Give each valid trip a vehicle_no within its start_date, and its trip_no on that vehicle.
 
     Vehicles go straight from a drop-off to the next pick-up at `speed_m_s`, and may wait any time.
-    Each day's plan is the best possible, however busy the day. One task makes it, from the ends of
-    the day's trips and one bit for each of at most `held_pairs` pairs. Other pairs are measured
-    when they are needed, so that setting trades memory for time and never changes the plan.
+    No task holds more than `block_links` links. Passes go on until a whole cycle of cuts saves at
+    most the share `tolerance` of the vehicles. A day that lies in one block, at two links a trip,
+    has its best plan after the first pass and sits out the others.
     """
-    trips = with_ends(raw, MIN_VALID_FIXES).select(
-        "record_no",
-        time_bucket("start_epoch", DAY_S).alias("day"),
-        "start_epoch",
-        (F.col("start_epoch") + duration_s()).alias("end_epoch"),
-        *("start_lon", "start_lat", "end_lon", "end_lat"),
+
+    def end(epoch: Column, side: str) -> Column:
+        place = [F.col(f"{side}_{axis}").alias(axis) for axis in ("lon", "lat")]
+        return F.struct("record_no", epoch.alias("epoch"), *place)
+
+    start, nothing = F.col("start_epoch"), F.lit(None)
+    unlinked = with_ends(raw, MIN_VALID_FIXES).select(
+        time_bucket(start, DAY_S).alias("day"),
+        F.stack(F.lit(2), end(start + duration_s(), "end"), nothing, nothing, end(start, "start")),
     )
+    improve = partial(_improved, block_links, speed_m_s, random.Random(0))
+    first = improve(materialize(unlinked.toDF("day", "drop_off", "pick_up"), "links"), _CUTS[-1])
 
-    def plan_day(day: pd.DataFrame) -> pd.DataFrame:
-        return _plan_day(day, speed_m_s, held_pairs)
-
-    schema = "day bigint, record_no bigint, vehicle_no bigint, trip_no bigint"
-    planned = materialize(trips.groupBy("day").applyInPandas(plan_day, schema), "planned-trips")
-    start_date = utc_date(F.col("day") * DAY_S).alias("start_date")
-    return planned.select("record_no", start_date, "vehicle_no", "trip_no")
-
-
-def _plan_day(trips: pd.DataFrame, speed_m_s: float, held_pairs: int) -> pd.DataFrame:
-    trips = trips.sort_values(["start_epoch", "record_no"])
-    vehicle_no, trip_no, vehicles = [], [], 0
-    for before in _maximum_matching(_Successors(trips, speed_m_s, held_pairs)):
-        vehicles += before is None
-        vehicle_no.append(vehicles if before is None else vehicle_no[before])
-        trip_no.append(1 if before is None else trip_no[before] + 1)
-    return trips[["day", "record_no"]].assign(vehicle_no=vehicle_no, trip_no=trip_no)
-
-
-class _Successors:
-    """Which trips may follow which. They are numbered by start, and a set has a bit for each."""
-
-    def __init__(self, trips: pd.DataFrame, speed_m_s: float, held_pairs: int):
-        self.speed_m_s = speed_m_s
-        self.starts, self.ends = (trips[name].to_numpy() for name in ("start_epoch", "end_epoch"))
-        self.lons, self.lats = (np.radians(trips[n].to_numpy()) for n in ("start_lon", "start_lat"))
-        self.cosines = np.cos(self.lats)
-        self.drop_offs = np.radians(trips[["end_lon", "end_lat"]].to_numpy())
-        self.first_byte = (self.starts.searchsorted(self.ends) // 8).tolist()
-        self.held_bytes = min(_HELD_PER_TRIP, held_pairs // len(trips)) // 8
-        self.held = []
-        for trip, at in enumerate(self.first_byte):
-            in_time = self._in_time(trip, slice(8 * at, 8 * (at + self.held_bytes)))
-            self.held.append(int.from_bytes(_as_set(in_time), "little"))
-
-    def earliest(self, trip: int, among: bytearray) -> int | None:
-        """The first trip of a set that may follow `trip`."""
-        at = self.first_byte[trip]
-        if options := self.held[trip] & int.from_bytes(among[at : at + self.held_bytes], "little"):
-            return 8 * at + (options & -options).bit_length() - 1
-        at, step = at + self.held_bytes, 128
-        while at < len(among):
-            bits = np.unpackbits(np.frombuffer(among[at : at + step], np.uint8), bitorder="little")
-            later = 8 * at + bits.view(bool).nonzero()[0]
-            if len(later) and len(later := later[self._in_time(trip, later)]):
-                return int(later[0])
-            at, step = at + step, 16 * step
-        return None
-
-    def _in_time(self, trip: int, later: slice | np.ndarray) -> np.ndarray:
-        lon, lat = self.drop_offs[trip]
-        across = self.cosines[later] * np.cos(lat) * np.sin((self.lons[later] - lon) / 2) ** 2
-        haversine = (np.sin((self.lats[later] - lat) / 2) ** 2 + across).clip(0, 1)
-        metres = 2 * EARTH_RADIUS_M * np.arcsin(np.sqrt(haversine))
-        return metres <= (self.starts[later] - self.ends[trip]) * self.speed_m_s
-
-
-def _as_set(members: np.ndarray) -> bytearray:
-    return bytearray(np.packbits(members, bitorder="little").tobytes())
-
-
-def _maximum_matching(successors: _Successors) -> list[int | None]:
-    """Each trip's predecessor, if it has one, by augmenting paths until there is none left."""
-    count = len(successors.ends)
-    before: list[int | None] = [None] * count
-    everyone = _as_set(np.ones(count, bool))
-    # A claimed trip stays claimed, so a trip that once finds no unclaimed one need not look again.
-    unclaimed, may_claim = everyone.copy(), [True] * count
-
-    def claim(taker: int) -> bool:
-        """Give `taker` a successor that has no predecessor yet."""
-        trip = successors.earliest(taker, unclaimed) if may_claim[taker] else None
-        if trip is None:
-            may_claim[taker] = False
-            return False
-        unclaimed[trip // 8] ^= 1 << trip % 8
-        before[trip] = taker
-        return True
-
-    def augment(root: int) -> bool:
-        """Find `root` a successor, taking it from a trip that can find another in turn."""
-        takers, taken = [root], []
-        while takers:
-            if claim(takers[-1]):
-                for taker, trip in zip(takers, taken):
-                    before[trip] = taker
-                return True
-            trip = successors.earliest(takers[-1], unvisited)
-            if trip is None:
-                del takers[-1:], taken[-1:]
-                continue
-            unvisited[trip // 8] ^= 1 << trip % 8
-            taken.append(trip)
-            takers.append(before[trip])
-        return False
-
-    latest_first = np.argsort(-successors.ends, kind="stable").tolist()
-    unmatched, left_before = [trip for trip in latest_first if not claim(trip)][::-1], None
-    while len(unmatched) != left_before:
-        unvisited, left_before = everyone.copy(), len(unmatched)
-        unmatched = [trip for trip in unmatched if not augment(trip)]
-    return before
+    links, before = first.where("NOT settled"), math.inf
+    while 0 < (vehicles := links.where("drop_off IS NULL").count()) * (1 + tolerance) < before:
+        before = vehicles
+        for cut in _CUTS:
+            links = improve(links, cut)
+    return _number_chains(first.where("settled").union(links))
+
+
+def _improved(
+    block_links: int, speed_m_s: float, chance: random.Random, links: DataFrame, cut: _Cut
+) -> DataFrame:
+    """The stored links after one pass. They take the place of those given."""
+    lead = F.coalesce(cut.side, "pick_up", "drop_off")
+    shift, seed = chance.randrange(cut.slot_s), chance.getrandbits(31)
+    lot = F.xxhash64("drop_off.record_no", F.lit(seed), "pick_up.record_no")
+    placed = links.where(cut.links).select(
+        "day",
+        "drop_off",
+        "pick_up",
+        time_bucket(lead["epoch"] + shift, cut.slot_s).alias("slot"),
+        lot.alias("lot"),
+        (lead["lon"] + chance.random()).alias("longitude"),
+        (lead["lat"] + chance.random()).alias("latitude"),
+    )
+    order = ["slot", *["curve"] * cut.by_place, "lot"]
+    kept = placed.select("day", "drop_off", "pick_up").schema.toNullable().toDDL()
+    schema = f"{kept}, settled boolean, anchor bigint, hops bigint, anchored boolean"
+
+    def match_block(block: pa.Table) -> pa.Table:
+        return _rematched(block, speed_m_s)
+
+    def one_pass() -> DataFrame:
+        blocks = number_within(with_curve_position(placed), "day", order, "rank").selectExpr(
+            "day",
+            f"(rank - 1) DIV {block_links} AS block",
+            "drop_off",
+            "pick_up",
+            f"group_size <= {block_links} AS settled",
+        )
+        dealt = blocks.repartition(shuffle_partitions(links.sparkSession), "day", "block")
+        matched = dealt.groupBy("day", "block").applyInArrow(match_block, schema)
+        return matched if cut.links == "true" else matched.union(links.where(f"NOT ({cut.links})"))
+
+    improved = materialize_only(one_pass, "links")
+    release(links)
+    return improved
+
+
+def _rematched(block: pa.Table, speed_m_s: float) -> pa.Table:
+    """A block's drop-offs and pick-ups in as few links as possible.
+
+    Early drop-offs and late pick-ups are the ones left over, as other blocks can best use those.
+    Each chain is also followed back as far as the block allows, by `hops` trips to its `anchor`.
+    """
+    drop_offs = block["drop_off"].drop_null().combine_chunks().sort("descending", by="epoch")
+    pick_ups = block["pick_up"].drop_null().combine_chunks().sort(by="epoch")
+    sources = largest_bipartite_matching(_in_time(drop_offs, pick_ups, speed_m_s))
+    spare = sorted(set(range(len(drop_offs))) - set(sources.values()))
+
+    chains, earlier_trips = {}, drop_offs.field("record_no").to_pylist()
+    for at, trip in enumerate(pick_ups.field("record_no").to_pylist()):
+        before = earlier_trips[sources[at]] if at in sources else None
+        anchor, hops, anchored = chains.get(before, (before, 0, False))
+        chains[trip] = (trip, 0, True) if before is None else (anchor, hops + 1, anchored)
+    anchors, hops, anchored = zip(*chains.values(), *[(0, 0, True)] * len(spare))
+    return pa.table(
+        {
+            **{name: pa.repeat(block[name][0], len(hops)) for name in ("day", "settled")},
+            "drop_off": _taken(drop_offs, [*map(sources.get, range(len(pick_ups))), *spare]),
+            "pick_up": _taken(pick_ups, [*range(len(pick_ups)), *[None] * len(spare)]),
+            "anchor": anchors,
+            "hops": hops,
+            "anchored": anchored,
+        }
+    )
+
+
+def _taken(ends: pa.Array, places: list[int | None]) -> pa.Array:
+    return ends.take(pa.array(places, pa.int64()))
+
+
+def _in_time(drop_offs: pa.StructArray, pick_ups: pa.StructArray, speed_m_s: float) -> np.ndarray:
+    """Whether a vehicle at each drop-off can reach each pick-up."""
+    ended, *origin = (field.to_numpy() for field in drop_offs.flatten()[1:])
+    started, *destination = (field.to_numpy() for field in pick_ups.flatten()[1:])
+    allowed = np.zeros((len(ended), len(started)), bool)
+    for first in range(0, len(ended), _ROWS_AT_ONCE):
+        rows = slice(first, first + _ROWS_AT_ONCE)
+        later = slice(started.searchsorted(ended[rows].min()), None)
+        metres = metres_between(*(a[rows, None] for a in origin), *(b[later] for b in destination))
+        allowed[rows, later] = metres <= (started[later] - ended[rows, None]) * speed_m_s
+    return allowed
+
+
+def _number_chains(links: DataFrame) -> DataFrame:
+    """Follow every chain back to its first trip, twice as far with each join, and number them."""
+    trips = links.where("pick_up IS NOT NULL").select(
+        "day", "pick_up.record_no", "pick_up.epoch", "anchor", "hops", "anchored"
+    )
+    while not trips.where("NOT anchored").isEmpty():
+        further = trips.selectExpr("record_no AS anchor", "(anchor, hops, anchored) AS further")
+        jumped = trips.join(further, "anchor").selectExpr(
+            *trips.columns[:3], "further.anchor", "hops + further.hops AS hops", "further.anchored"
+        )
+        trips = supersede(trips, jumped, "chains")
+    firsts = trips.where("hops = 0").select("day", "epoch", "anchor")
+    vehicles = number_within(firsts, "day", ["epoch", "anchor"], "vehicle_no")
+    return trips.join(vehicles.select("anchor", "vehicle_no"), "anchor").select(
+        "record_no",
+        utc_date(F.col("day") * DAY_S).alias("start_date"),
+        "vehicle_no",
+        F.expr("hops + 1 AS trip_no"),
+    )

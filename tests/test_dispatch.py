@@ -55,15 +55,15 @@ def test_the_plan_is_the_best_possible(spark, folders, tables):
     assert planned == fewest
 
 
-@pytest.mark.parametrize("held_pairs", [600**2, 300**2, 0])
-def test_a_rush_hour_gets_the_best_plan_however_few_pairs_are_held(spark, tmp_path, held_pairs):
+@pytest.mark.parametrize(("block_links", "excess"), [(2048, 0), (128, 0.02)])
+def test_a_rush_hour_is_planned_well_in_one_block_or_many(spark, tmp_path, block_links, excess):
     chance = random.Random(13)
     places = [at(chance.gauss(0, 600), chance.gauss(0, 600)) for _ in range(50)]
     tracks = [chance.choices(places, k=chance.randint(10, 80)) for _ in range(600)]
     records = [record(*trip, start_epoch=chance.randrange(3_600)) for trip in enumerate(tracks)]
     folder = write_folder(tmp_path, raw_trips=records)
-    planned, fewest = planned_and_fewest(spark, folder, held_pairs=held_pairs)
-    assert planned == fewest
+    planned, fewest = planned_and_fewest(spark, folder, block_links=block_links)
+    assert fewest <= planned <= fewest * (1 + excess)
 
 
 def test_a_very_busy_day_needs_one_vehicle_for_each_stand(spark, tmp_path):
