@@ -10,6 +10,7 @@ to number them. The log also knows the ids in use, so a load reads nothing of th
 """
 
 import logging
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
@@ -21,17 +22,22 @@ from cabtrace.functions import polyline
 from cabtrace.jobs.normalize import (
     batch_fixes,
     build_points,
-    by_trip,
+    most_used_points,
     number_accepted,
     refusal_reason,
     trip_tables,
     with_point_ids,
+    with_start_month,
 )
+from cabtrace.operators.bloom import rows_with_keys
+from cabtrace.operators.heavy_hitters import HeavyHitters
 from cabtrace.operators.relational import absent_rows, union_all
-from cabtrace.operators.skew import hot_keys_by_count, sized_join
+from cabtrace.operators.skew import hot_keys_by_count
 from cabtrace.schemas import COORDINATE, RECORD_FIELDS, SCHEMAS, STORE_KEYS
+from cabtrace.sources.buckets import MONTH, start_month
 from cabtrace.sources.csv import scan_delivery
 from cabtrace.sources.files import make_folder
+from cabtrace.sources.point_uses import add_point_uses
 from cabtrace.sources.results import save_result
 from cabtrace.sources.scratch import materialize, scratch_scope
 from cabtrace.sources.tables import read_table, side_by_side, small_table, table_path, write_table
@@ -97,7 +103,7 @@ def _load_staged(staged: DataFrame, folder: str) -> LoadedBatch:
         store.spark,
         [
             partial(_number, staged),
-            partial(_coordinate_uses, batch_fixes(staged, key="place")),
+            partial(_coordinate_uses, batch_fixes(staged, ["place"])),
             partial(_highest_ids, store),
         ],
     )
@@ -122,8 +128,14 @@ def _load_staged(staged: DataFrame, folder: str) -> LoadedBatch:
         write_table(rows, folder, name, "append")
 
     def append_tracks() -> None:
-        fixes = _at_stored_points(batch_fixes(staged, key="place"), uses, store, last_point)
-        append("trip_paths", by_trip(fixes.join(accepted.select("place", "trip_id"), "place")))
+        points, hot = _store_points(uses, store, last_point)
+        fixes = with_point_ids(batch_fixes(staged, ["place"]), points, hot)
+        paths = fixes.join(with_start_month(accepted).select("place", "trip_id", MONTH), "place")
+
+        def summarise() -> None:
+            add_point_uses(store.spark, folder, most_used_points(uses, points), batch_id)
+
+        side_by_side(store.spark, [partial(append, "trip_paths", paths), summarise])
 
     def quarantine() -> None:
         set_aside = staged.where("refusal IS NOT NULL").drop("place", "record_hash", "track")
@@ -176,20 +188,24 @@ def _coordinate_uses(fixes: DataFrame) -> DataFrame:
     return materialize(fixes.groupBy(COORDINATE).count(), "batch-coordinates")
 
 
-def _at_stored_points(
-    fixes: DataFrame, uses: DataFrame, store: Store, last_point: int
-) -> DataFrame:
-    """Store the absent coordinates of `fixes`, which `uses` counts, and give each fix its point_id.
+def _store_points(uses: DataFrame, store: Store, last_point: int) -> tuple[DataFrame, list[int]]:
+    """Store the absent coordinates of `uses`. Return the points of all of them, and the hot ones.
 
-    The stored points are filtered once, so the fixes join a dictionary of the batch's own size.
+    The stored points are only scanned, through a filter of these coordinates. What is shuffled, and
+    the dictionary that the fixes join, are thus of the batch's own size.
     """
-    absent, known = uses.select(COORDINATE), []
-    if store.points.inputFiles():
-        shared = materialize(sized_join(store.points, absent, COORDINATE, "left_semi"), "shared")
-        absent, known = absent.join(shared, COORDINATE, "left_anti"), [shared]
-    write_table(build_points(absent, last_point), store.folder, "gps_points", "append")
-    added = read_table(store.spark, store.folder, "gps_points").where(f"point_id > {last_point}")
-    return with_point_ids(fixes, union_all([added, *known]), hot_keys_by_count(uses, COORDINATE))
+
+    def add_absent() -> DataFrame:
+        absent, known = uses.select(COORDINATE), []
+        if store.points.inputFiles():
+            known = [materialize(rows_with_keys(store.points, absent, COORDINATE), "shared")]
+            absent = materialize(absent.join(known[0], COORDINATE, "left_anti"), "new-coordinates")
+        write_table(build_points(absent, last_point), store.folder, "gps_points", "append")
+        points = read_table(store.spark, store.folder, "gps_points")
+        return union_all([points.where(f"point_id > {last_point}"), *known])
+
+    steps = [add_absent, partial(hot_keys_by_count, uses, COORDINATE)]
+    return tuple(side_by_side(store.spark, steps))
 
 
 @scratch_scope()
@@ -201,7 +217,7 @@ def merge_staged_fixes(staged: DataFrame, folder: str) -> None:
     """
     store = Store(staged.sparkSession, folder)
     key = STORE_KEYS["trip_paths"]
-    known_trips = store.trips.selectExpr("trip_id", "true AS known")
+    known_trips = store.trips.select("trip_id", start_month(), F.lit(True).alias("known"))
     fixes = materialize(staged.dropDuplicates(key).join(known_trips, "trip_id", "left"), "staged")
 
     def quarantine() -> None:
@@ -211,9 +227,12 @@ def merge_staged_fixes(staged: DataFrame, folder: str) -> None:
     def merge() -> None:
         known = fixes.where("known")
         _, last_point = _highest_ids(store, ["gps_points", "trip_paths"])
-        at_points = _at_stored_points(known, _coordinate_uses(known), store, last_point)
-        absent = at_points.join(store.paths_around(known), key, "left_anti")
-        write_table(by_trip(absent), folder, "trip_paths", "append")
+        paths = with_point_ids(known, *_store_points(_coordinate_uses(known), store, last_point))
+        absent = materialize(paths.join(store.paths_around(known), key, "left_anti"), "absent")
+        if added := absent.count():
+            write_table(absent, folder, "trip_paths", "append")
+            uses = HeavyHitters.of(absent.groupBy("point_id").count(), "point_id", added)
+            add_point_uses(store.spark, folder, uses, uuid.uuid4().hex)
 
     side_by_side(store.spark, [merge, quarantine])
 

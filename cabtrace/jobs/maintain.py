@@ -1,24 +1,45 @@
-"""Copies of the store and of deliveries: whole, without deleted rows, nested, or cleaned."""
+"""Copies of the store and of deliveries: whole, clustered, less deleted rows, nested or cleaned."""
 
 import logging
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrace.functions.fields import call_type
 from cabtrace.functions.times import month_label
-from cabtrace.jobs.normalize import by_trip
+from cabtrace.operators.curve import along_curve
+from cabtrace.operators.heavy_hitters import HeavyHitters
+from cabtrace.operators.skew import fits_in_broadcast
 from cabtrace.operators.tracks import MIN_VALID_FIXES, valid_trips
 from cabtrace.schemas import SCHEMAS, STORE_KEYS
+from cabtrace.sources.buckets import MONTH, start_month
+from cabtrace.sources.copies import copy_files, tasks_can_open
 from cabtrace.sources.csv import write_trips_csv
+from cabtrace.sources.files import full_uri
+from cabtrace.sources.point_uses import add_point_uses, read_point_uses
 from cabtrace.sources.results import require_apart, save_result
-from cabtrace.sources.tables import small_table, table_path, write_table, write_tables
+from cabtrace.sources.scratch import materialize, scratch_scope
+from cabtrace.sources.tables import (
+    buckets_of,
+    side_by_side,
+    small_table,
+    table_path,
+    write_in_layout,
+    write_table,
+    write_tables,
+)
 from cabtrace.store import Store
 
 log = logging.getLogger(__name__)
 
+Marker = Callable[[DataFrame], DataFrame]
+
+# Where a table that is a single file goes in the folder of its copy.
+_SOLE_FILE = "/part-copied.parquet"
+
 
 def forget_batches(spark: SparkSession, folder: str) -> None:
     """Empty the load log of a store whose tables are about to be replaced."""
@@ -39,34 +60,96 @@ def _replacing(folder: str, source: Store) -> Iterator[None]:
 
 
 def copy_store(store: Store, folder: str, names: Iterable[str] = STORE_KEYS) -> Store:
-    """Write the store's tables, by default all five, to another folder."""
-    with _replacing(folder, store):
-        write_tables({name: store.table(name) for name in names}, folder, "overwrite")
-    return Store(store.spark, folder)
+    """Copy the files of the store's tables, by default all five, to another folder."""
+    return _carry_over(store, folder, names, None)
 
 
+@scratch_scope()
 def delete_cascade(store: Store, requests: DataFrame, folder: str) -> Store:
     """Write the store to another folder without the requested trips and points.
 
     A request's trip_id and point_id each remove every row that names them, in any table. Nothing
     else changes: idx is not renumbered, and unused points and emptied trips stay. The load log is
     carried over, so delivering an old batch again does not bring deleted trips back.
+
+    A scan of the ids finds the files that hold such rows. Only those are decoded and rewritten.
     """
-    trips, points = (requests.select(key).dropna().distinct() for key in ("trip_id", "point_id"))
-    remaining = {
-        name: table.join(trips, "trip_id", "left_anti")
-        for name, table in store.tables().items()
-        if "trip_id" in table.columns
-    }
-    remaining["trip_paths"] = store.attach_points(remaining["trip_paths"], points, "left_anti")
-    remaining["gps_points"] = store.points.join(points, "point_id", "left_anti")
+
+    def requested(key: str) -> tuple[DataFrame, bool]:
+        ids = materialize(requests.select(key).dropna().distinct(), "requested")
+        return ids.withColumn(f"named_{key}", F.lit(True)), fits_in_broadcast(ids)
+
+    keys = ("trip_id", "point_id")
+    named = dict(zip(keys, side_by_side(store.spark, [partial(requested, key) for key in keys])))
+
+    def marked(rows: DataFrame) -> DataFrame:
+        own = [key for key in keys if key in rows.columns]
+        for key in own:
+            ids, are_few = named[key]
+            if key == "point_id" and "trip_id" in own and not are_few:
+                rows = store.attach_points(rows, ids, "left")
+            else:
+                rows = rows.join(F.broadcast(ids) if are_few else ids, key, "left")
+        return rows.withColumn("gone", F.coalesce(*(f"named_{key}" for key in own), F.lit(False)))
+
+    return _carry_over(store, folder, STORE_KEYS, marked)
+
+
+def _carry_over(store: Store, folder: str, names: Iterable[str], marked: Marker | None) -> Store:
+    """Write tables to `folder` in the layout that they have, without rows `marked` as `gone`.
+
+    Files without such rows are copied as bytes. That needs a whole store, and file systems that
+    tasks can open; otherwise all rows are rewritten.
+    """
+    spark, reachable = store.spark, partial(tasks_can_open, store.spark)
+    may_copy = not store.trip_ids and reachable(store.folder) and reachable(folder)
+
+    def carry(name: str) -> None:
+        rows, untouched = store.as_stored(name), {}
+        require_apart(rows, table_path(folder, name))
+        if may_copy:
+            rows, untouched = _affected_files(rows, name, marked)
+        remaining = marked(rows).where("NOT gone") if marked else rows
+        write_in_layout(remaining, folder, name, "overwrite", buckets_of(spark, store.folder, name))
+        target = full_uri(spark, table_path(folder, name))
+        copy_files(spark, {uri: target + (at or _SOLE_FILE) for at, uri in untouched.items()})
+
     with _replacing(folder, store):
-        write_tables(remaining, folder, "overwrite")
+        side_by_side(spark, [partial(carry, name) for name in names])
+        if uses := read_point_uses(spark, store.folder):
+            add_point_uses(spark, folder, uses, "copy")
+    return Store(spark, folder)
+
+
+def _affected_files(
+    rows: DataFrame, name: str, marked: Marker | None
+) -> tuple[DataFrame, dict[str, str]]:
+    """All rows of the files with a marked row; and the other files' URIs, by place in the table."""
+    root = table_path("", name)
+    file, affected = F.substring_index("_metadata.file_path", root, -1), []
+    others = {uri.rpartition(root)[2]: uri for uri in rows.inputFiles()}
+    if marked:
+        # Only names of files are collected, which Spark has listed in this process anyway.
+        hits = marked(rows.withColumn("file", file)).where("gone")
+        affected = [row.file for row in hits.select("file").distinct().collect()]
+    log.info("Rewriting %d of the %d files of %s", len(affected), len(others), name)
+    for place in affected:
+        del others[place]
+    return rows.where(file.isin(affected)), others
+
+
+def cluster_store(store: Store, folder: str) -> Store:
+    """Write any store to another folder in the layout of a freshly loaded one, with the same rows.
+
+    This also merges the small files of many loads, and applies a new number of buckets.
+    """
+    with _replacing(folder, store):
+        _write_clustered({**store.tables(), "gps_points": along_curve(store.points)}, folder)
     return Store(store.spark, folder)
 
 
 def repair_store(store: Store, folder: str) -> Store:
-    """Write the store to another folder without rows that name a lost trip or point.
+    """`cluster_store` without the rows that name a lost trip or point.
 
     Points that no path uses any more go too. The copy has no foreign key left to break.
     """
@@ -75,15 +158,26 @@ def repair_store(store: Store, folder: str) -> Store:
         name: store.table(name).join(known_trips, "trip_id", "left_semi")
         for name in ("trip_paths", "origin_calls", "origin_stands")
     }
-    tables["trip_paths"] = by_trip(store.attach_points(tables["trip_paths"], how="left_semi"))
+    tables["trip_paths"] = store.attach_points(tables["trip_paths"], how="left_semi")
     repaired = Store(store.spark, folder)
     with _replacing(folder, store):
-        write_tables({"trips": store.trips, **tables}, folder, "overwrite")
+        _write_clustered({"trips": store.trips, **tables}, folder)
         used_points = store.points.join(repaired.paths.select("point_id").distinct(), "point_id")
-        write_table(used_points, folder, "gps_points", "overwrite")
+        write_table(along_curve(used_points), folder, "gps_points", "overwrite")
     return repaired
 
 
+def _write_clustered(tables: Mapping[str, DataFrame], folder: str) -> None:
+    """Replace these tables, and count the uses of points. Paths of lost trips have no month."""
+    spark = tables["trips"].sparkSession
+    months = tables["trips"].groupBy("trip_id").agg(F.min(start_month()).alias(MONTH))
+    dated = tables["trip_paths"].join(months, "trip_id", "left")
+    write_tables({**tables, "trip_paths": dated}, folder, "overwrite")
+    paths = Store(spark, folder).paths
+    uses = HeavyHitters.of(paths.groupBy("point_id").count(), "point_id", paths.count())
+    add_point_uses(spark, folder, uses, "clustering")
+
+
 def nested_trips(store: Store) -> DataFrame:
     """One record per trip, with its origins and its track as two lists in idx order."""
     tracks = (

@@ -1,22 +1,20 @@
 """From trip records to the rows of the store's five tables. Nothing here writes."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrace.functions import polyline
 from cabtrace.functions.fields import first_problem
 from cabtrace.functions.times import utc_time
+from cabtrace.operators.curve import with_curve_position
+from cabtrace.operators.heavy_hitters import HeavyHitters, most_frequent
 from cabtrace.operators.ordered import running_total
 from cabtrace.operators.skew import lookup_join
 from cabtrace.operators.tracks import track_fixes
 from cabtrace.schemas import COORDINATE
-from cabtrace.session import shuffle_partitions
-
-# Path rows are written in runs of this many consecutive trips.
-_TRIPS_PER_RUN = 1024
-
-# Enough lanes of new points that hashing them to tasks comes out even.
-_LANES_PER_PARTITION = 16
+from cabtrace.sources.buckets import start_month
 
 
 def refusal_reason(records: DataFrame) -> Column:
@@ -67,24 +65,26 @@ def trip_tables(batch: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def batch_fixes(batch: DataFrame, key: str = "trip_id") -> DataFrame:
-    """`key`, idx, longitude and latitude for each fix in the records' `track`."""
+def with_start_month(records: DataFrame) -> DataFrame:
+    """Add the month under which a record's path rows are filed."""
+    return records.select("*", start_month(utc_time("start_epoch")))
+
+
+def batch_fixes(batch: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The columns `keep`, idx, longitude and latitude for each fix in the records' `track`."""
     # Spark takes the fixes to be no larger than their compressed tracks, and might broadcast them.
-    return track_fixes(batch, [key]).hint("merge")
+    return track_fixes(batch, keep).hint("merge")
 
 
 def build_points(coordinates: DataFrame, after_id: int = 0) -> DataFrame:
-    """Give each of the distinct coordinates its own point_id above `after_id`.
+    """Number the distinct coordinates of a stored table from `after_id` + 1, along the curve.
 
-    Coordinates are hashed into lanes that take turns at the ids. That needs no running count across
-    tasks, leaves few ids unused, and gives the same ids when a task is run again. Each lane is
-    sorted by latitude, which lets searches for an area skip most of a file.
+    The rows come out in that order too, so each file and row group covers one compact area and one
+    range of ids. The ids do not depend on how the coordinates are partitioned.
     """
-    lanes = shuffle_partitions(coordinates.sparkSession) * _LANES_PER_PARTITION
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy(COORDINATE)).cast("bigint") - 1
-    in_lanes = coordinates.withColumn("lane", F.pmod(F.xxhash64(*COORDINATE), F.lit(lanes)))
-    point_id = turn * lanes + F.col("lane") + (after_id + 1)
-    return in_lanes.select(point_id.alias("point_id"), *COORDINATE)
+    on_curve = with_curve_position(coordinates.select(COORDINATE))
+    numbered = running_total(on_curve, ["curve"], 1, "point_id", ties=COORDINATE)
+    return numbered.selectExpr(f"point_id + {after_id} AS point_id", *COORDINATE)
 
 
 def with_point_ids(fixes: DataFrame, points: DataFrame, hot: list[int] | None = None) -> DataFrame:
@@ -93,15 +93,8 @@ def with_point_ids(fixes: DataFrame, points: DataFrame, hot: list[int] | None =
     return lookup_join(fixes, points, COORDINATE, spread_by, hot=hot).drop(*COORDINATE)
 
 
-def build_paths(fixes: DataFrame, points: DataFrame) -> DataFrame:
-    """Path rows for fixes (trip_id, idx, longitude, latitude) whose coordinates are in `points`."""
-    return by_trip(with_point_ids(fixes, points))
-
-
-def by_trip(paths: DataFrame) -> DataFrame:
-    """Path rows laid out for writing: trip by trip, so that summaries shrink before a shuffle."""
-    return (
-        paths.select("trip_id", "point_id", "idx")
-        .repartition(F.expr(f"trip_id div {_TRIPS_PER_RUN}"))
-        .sortWithinPartitions("trip_id", "idx")
-    )
+def most_used_points(uses: DataFrame, points: DataFrame) -> HeavyHitters:
+    """The summary, by point_id, of a stored table with the `count` of fixes at each coordinate."""
+    total = uses.agg(F.zeroifnull(F.sum("count"))).first()[0]
+    busiest = points.join(F.broadcast(most_frequent(uses)), COORDINATE)
+    return HeavyHitters.of(busiest, "point_id", total)

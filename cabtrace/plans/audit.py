@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cabtrace.operators.relational import union_all
 from cabtrace.schemas import COORDINATE, STORE_KEYS
+from cabtrace.sources.buckets import MONTH
 from cabtrace.store import Store
 
 # Per foreign key: the name of its rule, the table that it points to, and the tables that use it.
@@ -85,6 +86,20 @@ def table_sizes(store: Store) -> DataFrame:
     )
 
 
+def monthly_paths(store: Store) -> DataFrame:
+    """The trips, path rows and range of trip ids in each month of a store with partitioned paths.
+
+    Rows of lost trips have no month.
+    """
+    per_trip = store.as_stored("trip_paths").groupBy("trip_id", MONTH).count()
+    return per_trip.groupBy(MONTH).agg(
+        F.expr("count(*) AS trips"),
+        F.expr("sum(count) AS path_rows"),
+        F.expr("min(trip_id) AS min_trip_id"),
+        F.expr("max(trip_id) AS max_trip_id"),
+    )
+
+
 def size_changes(before: Store, after: Store) -> DataFrame:
     """Per table of two stores: table_name, rows_before, rows_after and the later max_trip_id."""
     earlier = table_sizes(before).selectExpr("table_name", "rows AS rows_before")

@@ -17,7 +17,6 @@ from cabtrace.operators.components import connected_components
 from cabtrace.operators.proximity import Axis, grid_join, lower_first, proximity_join
 from cabtrace.operators.relational import with_run
 from cabtrace.operators.skew import lookup_join
-from cabtrace.session import shuffle_partitions
 from cabtrace.sources.scratch import materialize
 from cabtrace.store import Store
 
@@ -59,9 +58,8 @@ def stays(store: Store) -> DataFrame:
     """Each trip's runs of consecutive fixes on one point, shaped for `proximity_join`."""
     at_point = ["trip_id", "point_id"]
     # Partitioning by trip alone serves the window, the aggregation and the join with trips.
-    by_trip = store.paths.repartition(shuffle_partitions(store.spark), "trip_id")
     runs = (
-        with_run(by_trip, at_point, along="idx")
+        with_run(store.paths_by_trip(), at_point, along="idx")
         .groupBy(*at_point, "run")
         .agg(F.min("idx").alias("first_idx"), F.max("idx").alias("last_idx"))
     )

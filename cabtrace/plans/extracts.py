@@ -64,7 +64,7 @@ def resolve_fixes(store: Store) -> DataFrame:
 def fixes_in_period(store: Store, start: datetime, end: datetime) -> DataFrame:
     """The full tracks of the trips that start in a period, also where they run past its end."""
     trips = trips_in_period(store, start, end)
-    return _as_tracks(store.fixes(trips, store.paths_around(trips)))
+    return _as_tracks(store.fixes(trips, store.paths_of(trips)))
 
 
 def trip_endpoints(store: Store) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 
 MAX_ROWS_PER_KEY = "spark.cabtrace.maxRowsPerKey"
 MAX_BROADCAST_BYTES = "spark.cabtrace.maxBroadcastBytes"
+STORE_BUCKETS = "spark.cabtrace.storeBuckets"
 
 
 def get_session(app_name: str = "cabtrace") -> SparkSession:
@@ -27,6 +28,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def store_buckets(spark: SparkSession) -> int:
+    """The number of buckets that the tables of a new store get."""
+    return int(spark.conf.get(STORE_BUCKETS, str(shuffle_partitions(spark))))
+
+
 def max_rows_per_key(spark: SparkSession) -> int:
     """The number of rows above which one key's rows are spread over several tasks."""
     return int(spark.conf.get(MAX_ROWS_PER_KEY, "200000"))

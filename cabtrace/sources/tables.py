@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from cabtrace.schemas import SCHEMAS
-from cabtrace.sources.files import size_in_bytes
+from cabtrace.schemas import SCHEMAS, STORE_KEYS
+from cabtrace.session import store_buckets
+from cabtrace.sources.buckets import BY_TRIP, MONTH, bucket_count, read_bucketed, write_bucketed
+from cabtrace.sources.files import matching_paths, size_in_bytes
 from cabtrace.sources.results import require_apart
 
 log = logging.getLogger(__name__)
@@ -28,13 +30,29 @@ WriteMode = Literal["append", "overwrite"]
 SMALLEST_SPLIT_BYTES = 4 << 20
 LARGEST_SPLIT_BYTES = 128 << 20
 
+_TRIPS_PER_RUN = 1024
+# Small row groups cover small areas of the map, which a search can skip.
+_WRITE_OPTIONS = {"gps_points": {"parquet.block.row.count.limit": 1 << 16}}
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return read_as_stored(spark, folder, name).drop(MONTH)
+
+
+def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table with what Spark can use of its layout: buckets, and the start_month of paths."""
+    path = table_path(folder, name)
+    if buckets := buckets_of(spark, folder, name):
+        return read_bucketed(spark, path, name, buckets)
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
+
+
+def buckets_of(spark: SparkSession, folder: str, name: str) -> int | None:
+    return bucket_count(spark, table_path(folder, name)) if name in BY_TRIP else None
 
 
 def read_for_parsing(spark: SparkSession, folder: str, name: str = "raw_trips") -> DataFrame:
@@ -49,24 +67,50 @@ def read_for_parsing(spark: SparkSession, folder: str, name: str = "raw_trips")
     return table
 
 
-def append_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
-    """Add files to a Parquet table.
+def _own_attempt() -> dict[str, int]:
+    """Options that give a write a staging folder of its own.
 
     Writes normally all stage their files in one folder, and a commit publishes whatever lies there,
-    even if a killed application left it. An attempt id gives this write a folder of its own.
+    even if a killed application left it.
     """
-    attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
-    rows.write.options(**attempt).parquet(path, mode="append", partitionBy=partition_by)
+    return {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+
+
+def append_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> None:
+    """Add files to a Parquet table."""
+    rows.write.options(**_own_attempt()).parquet(path, mode="append", partitionBy=partition_by)
 
 
 def write_table(rows: DataFrame, folder: str, name: str, mode: WriteMode) -> None:
-    """Write the declared columns of one table."""
-    path, declared = table_path(folder, name), rows.select(SCHEMAS[name].names)
-    if mode == "append":
-        append_parquet(declared, path)
-    else:
+    """Write the declared columns of one table. Path rows also need their start_month.
+
+    A table that is keyed by trip is bucketed when it is begun or replaced. An append keeps to the
+    layout that the table has.
+    """
+    spark, buckets = rows.sparkSession, None
+    if name in BY_TRIP:
+        buckets = buckets_of(spark, folder, name) if mode == "append" else store_buckets(spark)
+        if not buckets and not matching_paths(spark, f"{table_path(folder, name)}/[^_.]*"):
+            of_others = filter(None, (buckets_of(spark, folder, other) for other in BY_TRIP))
+            buckets = next(of_others, store_buckets(spark))
+        elif not buckets:
+            # Trip by trip, so that summaries shrink before a shuffle and id ranges skip files.
+            runs = rows.repartition(F.expr(f"trip_id div {_TRIPS_PER_RUN}"))
+            rows = runs.sortWithinPartitions(STORE_KEYS[name])
+    write_in_layout(rows, folder, name, mode, buckets)
+
+
+def write_in_layout(
+    rows: DataFrame, folder: str, name: str, mode: WriteMode, buckets: int | None
+) -> None:
+    """`write_table` with so many buckets, or as plain files."""
+    path, options = table_path(folder, name), _own_attempt() | _WRITE_OPTIONS.get(name, {})
+    if mode == "overwrite":
         require_apart(rows, path)
-        declared.write.parquet(path, mode=mode)
+    if buckets:
+        write_bucketed(rows, path, name, buckets, mode == "overwrite", options)
+    else:
+        rows.select(SCHEMAS[name].names).write.options(**options).parquet(path, mode=mode)
     log.info("Wrote %s (%s)", path, mode)
 
 

@@ -2,6 +2,10 @@
 
 Foreign keys are not enforced in the files. A *fix* is therefore a row of `trip_paths` whose trip
 and point both exist.
+
+A store may consist of any Parquet files. One that this library has loaded or clustered is laid out
+for its queries: the tables keyed by trip are bucketed alike, paths lie in a folder for each month,
+points follow a Hilbert curve, and the most used points are on record.
 """
 
 from collections.abc import Callable
@@ -12,12 +16,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrace.functions.times import FIX_INTERVAL_S, epoch_seconds, fix_epoch
-from cabtrace.operators.skew import fits_in_broadcast, hot_keys, lookup_join
+from cabtrace.operators.skew import (
+    fits_in_broadcast,
+    hot_keys,
+    hot_threshold,
+    key_hashes,
+    lookup_join,
+)
 from cabtrace.operators.tracks import straight_m
 from cabtrace.schemas import SCHEMAS, STORE_KEYS
+from cabtrace.session import shuffle_partitions
+from cabtrace.sources.buckets import MONTH, start_month
 from cabtrace.sources.files import matching_paths
+from cabtrace.sources.point_uses import read_point_uses
 from cabtrace.sources.scratch import materialize
-from cabtrace.sources.tables import read_table, small_table, table_path
+from cabtrace.sources.tables import buckets_of, read_as_stored, small_table, table_path
 
 Kept = TypeVar("Kept")
 
@@ -39,7 +52,7 @@ class Store:
     ):
         self.spark = spark
         self.folder = folder
-        self._trip_ids = trip_ids
+        self.trip_ids = trip_ids
         self._share_views = share_views
         self._kept: dict[str, object] = {}
         self._locks: dict[str, RLock] = {}
@@ -56,9 +69,13 @@ class Store:
         return build()
 
     def table(self, name: str) -> DataFrame:
-        rows = self._once(name, lambda: read_table(self.spark, self.folder, name))
-        if self._trip_ids and "trip_id" in rows.columns:
-            return rows.where(F.col("trip_id").between(*self._trip_ids))
+        return self.as_stored(name).drop(MONTH)
+
+    def as_stored(self, name: str) -> DataFrame:
+        """A table, with the column start_month if it is partitioned by that."""
+        rows = self._once(name, lambda: read_as_stored(self.spark, self.folder, name))
+        if self.trip_ids and "trip_id" in rows.columns:
+            return rows.where(F.col("trip_id").between(*self.trip_ids))
         return rows
 
     def tables(self) -> dict[str, DataFrame]:
@@ -89,7 +106,17 @@ class Store:
 
     def hot_points(self) -> list[int]:
         """The `hot_keys` among the point ids of the paths: where taxis queue."""
-        return self._once("hot-points", lambda: hot_keys(self.paths, ["point_id"]))
+        return self._once("hot-points", self._hot_points)
+
+    def _hot_points(self) -> list[int]:
+        if uses := read_point_uses(self.spark, self.folder):
+            threshold = hot_threshold(self.spark, uses.total)
+            if threshold is None:
+                return []
+            if (points := uses.above(threshold)) is not None:
+                listed = small_table(self.spark, list(zip(points)), "point_id bigint")
+                return key_hashes(listed, ["point_id"])
+        return hot_keys(self.paths, ["point_id"])
 
     def attach_points(
         self, rows: DataFrame, points: DataFrame | None = None, how: str = "inner"
@@ -178,6 +205,23 @@ class Store:
         lowest, highest = trips.selectExpr("min(trip_id)", "max(trip_id)").first()
         return self.paths.where(F.col("trip_id").between(lowest, highest))
 
+    def paths_of(self, trips: DataFrame) -> DataFrame:
+        """Path rows that include those of a selection of `trips`, from as few files as possible.
+
+        Where paths are partitioned, Spark opens only the folders of the months that the trips turn
+        out to have. That list is broadcast, as the calendar bounds it.
+        """
+        paths = self.as_stored("trip_paths")
+        if MONTH not in paths.columns:
+            return self.paths_around(trips)
+        months = F.broadcast(trips.select(start_month()).distinct())
+        return paths.join(months, MONTH, "left_semi").drop(MONTH)
+
+    def paths_by_trip(self) -> DataFrame:
+        """The paths with each trip in one partition. Bucketed ones need no shuffle for it."""
+        buckets = buckets_of(self.spark, self.folder, "trip_paths")
+        return self.paths.repartition(buckets or shuffle_partitions(self.spark), "trip_id")
+
     def fixes(self, trips: DataFrame | None = None, paths: DataFrame | None = None) -> DataFrame:
         """The fixes of some trips, by default all, with trip and point columns and fix_epoch."""
         paths = self.paths if paths is None else paths
