@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabtrace.jobs import csv_exports, load, maintain, reports
+from cabtrace.jobs import csv_exports, drift, load, maintain, release, reports
 from cabtrace.jobs import queries as job_queries
 from cabtrace.jobs.merge import merge_exports
 from cabtrace.jobs.summaries import TripSummaries
@@ -108,6 +108,22 @@ def _profile(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return figures.selectExpr("*", f"{unreadable} AS unreadable_records")
 
 
+def _drift(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Test whether a delivery is distributed like the trips of a store."""
+    records, _ = maintain.readable_records(_delivery(spark, args), args.out)
+    report = drift.check_delivery_drift(records, Store(spark, args.store), args.out)
+    return report.sort("measure", "call_type")
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a delivery as open data: flows between cells, without ids."""
+    records = _delivery(spark, args)
+    if "unreadable_line" in records.columns:
+        records = records.where("unreadable_line IS NULL")
+    flows = release.publish_trip_flows(records, args.out)
+    return flows.groupBy("level_no").sum("trips").sort("level_no")
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save the fleet report of a store: all twelve analyses, or the chosen ones."""
     names = args.only or reports.FLEET_REPORT
@@ -134,6 +150,11 @@ def _delete(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return audit.size_changes(store, maintain.delete_cascade(store, requests, args.out))
 
 
+def _cluster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a store to a new folder, bucketed by trip, filed by month and sorted by place."""
+    return audit.monthly_paths(maintain.cluster_store(Store(spark, args.store), args.out))
+
+
 def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write a store to a new folder without orphaned rows and unused points."""
     store = Store(spark, args.store)
@@ -190,9 +211,12 @@ def _parser() -> argparse.ArgumentParser:
         (_merge, "source out"),
         (_clean, "source out --parquet"),
         (_profile, "source out --parquet --format"),
+        (_drift, "source store out --parquet"),
+        (_publish, "source out --parquet"),
         (_report, "store out --only --format --zone --trip-ids"),
         (_summarise, "store out --trip-ids --late-fixes --deletions"),
         (_delete, "source store out"),
+        (_cluster, "store out"),
         (_repair, "store out"),
         (_stream, "job source out --every --landmarks"),
         (_query, "name tables --out --format"),

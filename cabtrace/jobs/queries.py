@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtrace.functions.times import TOWN_ZONE
-from cabtrace.jobs import csv_exports, load, maintain, normalize, reports
+from cabtrace.jobs import csv_exports, drift, load, maintain, normalize, release, reports
 from cabtrace.jobs.summaries import TripSummaries
 from cabtrace.plans import audit
 from cabtrace.sources import csv
@@ -58,6 +58,12 @@ def copy_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     return audit.table_sizes(maintain.copy_store(Store(spark, data_dir), folder))
 
 
+def cluster_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Lay a copy of the store out for its queries, and show what each month's folder holds."""
+    folder = out_dir or scratch_folder(spark, "store")
+    return audit.monthly_paths(maintain.cluster_store(Store(spark, data_dir), folder))
+
+
 def append_trip_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the delivery to a copy of the store, offer it again, and compare the tables' sizes."""
     before, folder = Store(spark, data_dir), out_dir or scratch_folder(spark, "store")
@@ -145,6 +151,20 @@ def profile_raw_trips(spark: SparkSession, data_dir: str, out_dir: str | None =
     return reports.profile_delivery(raw, out_dir or scratch_folder(spark, "profile"))
 
 
+def check_delivery_drift(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Whether the delivery's times, track sizes and distances are spread like the stored ones."""
+    raw, folder = read_for_parsing(spark, data_dir), out_dir or scratch_folder(spark, "report")
+    return drift.check_delivery_drift(raw, Store(spark, data_dir), folder)
+
+
+def publish_trip_flows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The delivery as open data: flows between cells, coarse enough to single nobody out."""
+    raw = read_table(spark, data_dir, "raw_trips")
+    return release.publish_trip_flows(raw, out_dir or scratch_folder(spark, "release"))
+
+
 def run_fleet_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the twelve analyses of the fleet report, and count the rows of each."""
     return reports.run_fleet_report(spark, data_dir, out_dir or scratch_folder(spark, "report"))

@@ -153,6 +153,12 @@ UNION ALL SELECT 'trip_paths', count(*), max(trip_id) FROM trip_paths
 UNION ALL SELECT 'origin_calls', count(*), max(trip_id) FROM origin_calls
 UNION ALL SELECT 'origin_stands', count(*), max(trip_id) FROM origin_stands"""
 
+MONTHLY_PATHS = """
+SELECT (year(start_time) * 100 + month(start_time))::INT AS start_month,
+       count(DISTINCT trip_id) AS trips, count(*) AS path_rows,
+       min(trip_id) AS min_trip_id, max(trip_id) AS max_trip_id
+FROM trip_paths LEFT JOIN trips USING (trip_id) GROUP BY 1"""
+
 SIZES_AFTER_APPEND = f"""
 WITH {DELIVERY}, {_ACCEPTED}, sizes AS ({TABLE_SIZES}),
 batch AS (
@@ -327,3 +333,74 @@ WITH before AS (
 SELECT trip_id, taxi_id, coalesce(n, 0) AS n_fixes, duration_s, {END_TO_END_M} AS distance_m,
        route_m, trip_id IN (SELECT trip_id FROM differences) AS changed
 FROM trips ANTI JOIN delete_requests USING (trip_id) LEFT JOIN figures USING (trip_id)"""
+
+DELIVERY_DRIFT = f"""
+WITH {DELIVERY}, {STORE},
+stored_steps AS (
+    SELECT *, lag(longitude) OVER w AS last_lon, lag(latitude) OVER w AS last_lat
+    FROM fixes WINDOW w AS (PARTITION BY trip_id ORDER BY idx)
+),
+stored_tracks AS (
+    SELECT trip_id, count(*) AS n,
+           arg_min(longitude, idx) AS start_lon, arg_min(latitude, idx) AS start_lat,
+           arg_max(longitude, idx) AS end_lon, arg_max(latitude, idx) AS end_lat,
+           coalesce(sum({metres("last_lon", "last_lat", "longitude", "latitude")} ORDER BY idx), 0)
+           AS route_m
+    FROM stored_steps GROUP BY trip_id
+),
+both_sides AS (
+    SELECT true AS old, call_type, epoch(start_time::TIME) AS start_second,
+           coalesce(n, 0)::DOUBLE AS n_fixes, round({END_TO_END_M}) AS distance_m,
+           round(route_m) AS route_m
+    FROM typed_trips LEFT JOIN stored_tracks USING (trip_id)
+    UNION ALL
+    SELECT false, if(origin_call IS NULL, if(origin_stand IS NULL, 'C', 'B'), 'A'),
+           epoch(start_time::TIME), n, round({END_TO_END_M}), round(route_m)
+    FROM records LEFT JOIN routes USING (record_no)
+),
+listed AS (
+    SELECT old, unnest([call_type, 'all']) AS call_type, measure, value
+    FROM both_sides UNPIVOT (value FOR measure IN (start_second, n_fixes, distance_m, route_m))
+),
+shares AS (
+    SELECT *, sum(old::INT) OVER below / sum(old::INT) OVER whole
+              - sum(1 - old::INT) OVER below / sum(1 - old::INT) OVER whole AS gap
+    FROM listed WINDOW whole AS (PARTITION BY call_type, measure),
+                       below AS (PARTITION BY call_type, measure ORDER BY value)
+)
+SELECT call_type, measure, count(*) FILTER (old) AS stored_trips,
+       count(*) FILTER (NOT old) AS delivered_trips, avg(value) FILTER (old) AS stored_mean,
+       avg(value) FILTER (NOT old) AS delivered_mean, max(abs(gap)) AS ks,
+       ks > 1.63 * sqrt(1 / stored_trips + 1 / delivered_trips) AS drifted
+FROM shares GROUP BY call_type, measure HAVING stored_trips > 0 AND delivered_trips > 0"""
+
+
+def _flow_level(level_no: int, period: str, cells: int) -> str:
+    """The trips that the level before left open, each with whether its group here is `safe`."""
+    return f"""
+level_{level_no} AS (
+    SELECT *, count(*) OVER flow >= 5 AND count(DISTINCT taxi_id) OVER flow >= 3
+              AND count(DISTINCT coalesce(origin_call::VARCHAR, 'trip ' || record_no)) OVER flow >= 3
+              AS safe
+    FROM (SELECT *, {level_no} AS level_no, date_trunc('{period}', start_time)::DATE AS period_start,
+                 floor(start_lon * {cells}) AS origin_x, floor(start_lat * {cells}) AS origin_y,
+                 floor(end_lon * {cells}) AS dest_x, floor(end_lat * {cells}) AS dest_y
+          FROM latest SEMI JOIN (FROM level_{level_no - 1} WHERE NOT safe) USING (record_no))
+    WINDOW flow AS (PARTITION BY period_start, origin_x, origin_y, dest_x, dest_y)
+)"""
+
+
+TRIP_FLOWS = f"""
+WITH {DELIVERY},
+latest AS (
+    SELECT * EXCLUDE (polyline, track) FROM records
+    QUALIFY record_no = max(record_no) OVER (PARTITION BY original_trip_id) AND n >= 3
+),
+level_0 AS (SELECT record_no, false AS safe FROM latest),
+{_flow_level(1, "day", 256)}, {_flow_level(2, "month", 128)},
+{_flow_level(3, "quarter", 64)}, {_flow_level(4, "year", 32)}
+SELECT level_no, period_start, origin_x::INT AS origin_x, origin_y::INT AS origin_y,
+       dest_x::INT AS dest_x, dest_y::INT AS dest_y, count(*) AS trips,
+       sum(duration_s)::BIGINT AS trip_s
+FROM (FROM level_1 UNION ALL FROM level_2 UNION ALL FROM level_3 UNION ALL FROM level_4)
+WHERE safe GROUP BY ALL"""

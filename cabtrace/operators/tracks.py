@@ -1,4 +1,4 @@
-"""Views of delivered records by trip, by fix and by step. None of them shuffles.
+"""Views of delivered records by trip, by fix and by step. Only `latest_trips` shuffles.
 
 Each takes `min_fixes` rather than leaving the filter to its caller: Spark would push such a filter
 below the parsing, and parse every polyline twice.
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cabtrace.functions import polyline
 from cabtrace.functions.geo import haversine_m
+from cabtrace.operators.relational import top_per_group
 
 # A trip with fewer fixes says too little about where it went.
 MIN_VALID_FIXES = 3
@@ -47,6 +48,16 @@ def with_ends(raw: DataFrame, min_fixes: int = 0) -> DataFrame:
     return with_fix_count(raw, min_fixes).withColumns(end_columns())
 
 
+def latest_trips(raw: DataFrame, min_fixes: int = MIN_VALID_FIXES) -> DataFrame:
+    """`with_ends` for each original trip id whose last record is valid, without the polyline.
+
+    Only each task's last record of an id is shuffled, and no track.
+    """
+    ends = with_ends(raw).drop("polyline")
+    last = top_per_group(ends, ["original_trip_id"], ["-record_no"])
+    return last.where(F.col("n_fixes") >= min_fixes)
+
+
 def with_track(raw: DataFrame, min_fixes: int = 0) -> DataFrame:
     """`with_ends`, plus the parsed `track`."""
     return with_ends(raw, min_fixes).withColumn("track", polyline.parse())

@@ -13,6 +13,7 @@ from cabtrace.plans import (
     extracts,
     fleet,
     places,
+    pooling,
     profile,
     schedule,
     similarity,
@@ -77,6 +78,11 @@ def plan_minimum_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispatch.plan_minimum_fleet(_raw(spark, data_dir))
 
 
+def pool_shared_rides(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of trips that could have shared a taxi, chosen to save the most driving."""
+    return pooling.pool_shared_rides(_raw(spark, data_dir))
+
+
 def shared_taxi_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence, per taxi id, that several vehicles use it."""
     return schedule.shared_taxi_ids(_raw(spark, data_dir))

@@ -12,6 +12,7 @@ STATED = {
     jobs.assign_trip_ids: jobs_sql.ASSIGNED_TRIP_IDS,
     jobs.load_trip_store: jobs_sql.LOADED_TRIPS,
     jobs.copy_store: jobs_sql.TABLE_SIZES,
+    jobs.cluster_store: jobs_sql.MONTHLY_PATHS,
     jobs.append_trip_batch: jobs_sql.SIZES_AFTER_APPEND,
     jobs.resume_stopped_load: jobs_sql.MERGED_PATHS,
     jobs.validate_csv_lines: jobs_sql.REFUSED_LINES,
@@ -22,6 +23,8 @@ STATED = {
     jobs.delete_cascade: jobs_sql.SIZES_AFTER_DELETE,
     jobs.repair_store: jobs_sql.SIZES_AFTER_REPAIR,
     jobs.profile_raw_trips: jobs_sql.DELIVERY_HEADLINES,
+    jobs.check_delivery_drift: jobs_sql.DELIVERY_DRIFT,
+    jobs.publish_trip_flows: jobs_sql.TRIP_FLOWS,
     jobs.daily_fleet_report: jobs_sql.DAILY_FLEET_REPORT,
     jobs.refresh_trip_summaries: jobs_sql.AMENDED_TRIP_SUMMARIES,
     jobs.run_fleet_report: jobs_sql.FLEET_REPORT_SIZES,
