@@ -1,150 +1,151 @@
-"""Unwrapping one level of encoding from a text, with a way back to the bytes that it came from."""
+"""Unwrapping one level of encoding from a text, with a way back to the bytes that it came from.
+
+The content of a compressed stream comes in overlapping windows, so memory is bounded and coverage
+is not. Whatever runs past the end of a window can `replay` the layers around it to read on.
+"""
 
 import binascii
-import bz2
-import html
-import lzma
 import re
-import unicodedata
-import zlib
 from bisect import bisect_right
-from collections.abc import Callable, Iterator
-from itertools import accumulate, chain, pairwise
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
-import zstandard
+from cabtrace.llm import escapes
+from cabtrace.llm.escapes import ANY_ESCAPE, SpanMap
+from cabtrace.llm.streams import MAGIC, Pieces, Stream, skip
+
+WINDOW_BYTES = 4 << 20
+OVERLAP_BYTES = 256 << 10
 
-Span = tuple[int, int]
+# So many levels of escapes become layers of their own. All that lie deeper are peeled at once.
+_STEPWISE_LEVELS = 16
+_MIXED = "escapes"
 
-_PERCENT = re.compile(rb"%[0-9A-Fa-f]{2}")
-_BACKSLASH = re.compile(rb"\\(?:u[0-9A-Fa-f]{4}|U000[0-9A-Fa-f]{5}|x[0-9A-Fa-f]{2}|[\\\"'/])")
-_ENTITY = re.compile(rb"&(?:#[0-9]{1,7}|#[Xx][0-9A-Fa-f]{1,6}|[A-Za-z]{2,8});")
-# In UTF-8: full-width forms of ASCII, then the byte-order mark, zero-width marks and soft hyphen.
-_DISGUISED = re.compile(
-    rb"\xef\xbc[\x81-\xbf]|\xef\xbd[\x80-\x9e]"
-    rb"|\xef\xbb\xbf|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xc2\xad"
-)
-# A run of either base64 alphabet, which goes on over a line break after a full line.
-_BASE64 = re.compile(rb"[\w+/-]{16,}(?:(?<=[\w+/-]{60})\r?\n[\w+/-]+)*")
+# A run of either base64 alphabet, which goes on over a line break and any indentation.
+_BASE64 = re.compile(rb"[\w+/-]{16,}(?:(?<=[\w+/-]{16})[ \t]*+\r?\n[ \t]*+[\w+/-]++)*+")
+_BLANKS = b" \t\r\n"
+_ONLY_BLANKS = re.compile(rb"[ \t\r\n]*+\Z")
+_DIGITS = re.compile(rb"[A-Za-z0-9+/]*")
 _URL_SAFE = bytes.maketrans(b"-_", b"+/")
-_READABLE = re.compile(rb"[\t-\r -~]{14}|(?:[ -~]\0){14}|" + _DISGUISED.pattern)
-_UTF_16 = re.compile(rb"(?:[\t-\r -~]\0){13,}[\t-\r -~]?")
-
-_ZSTANDARD = b"\x28\xb5\x2f\xfd"
-# How each compressed format begins, and its decompressor.
-_FORMATS = {
-    "gzip": ((b"\x1f\x8b\x08",), lambda: zlib.decompressobj(wbits=31)),
-    "zlib": ((b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda"), zlib.decompressobj),
-    "bzip2": ((b"BZh",), bz2.BZ2Decompressor),
-    "xz": ((b"\xfd7zXZ\x00",), lambda: lzma.LZMADecompressor(memlimit=1 << 27)),
-    "zstd": ((_ZSTANDARD,), lambda: zstandard.ZstdDecompressor().decompressobj()),
-}
-_FORMAT_OF = {magic: name for name, (magics, _) in _FORMATS.items() for magic in magics}
-_COMPRESSED = re.compile(b"|".join(map(re.escape, _FORMAT_OF)))
-# Zstandard takes no bound on its output, but makes about 8 MiB at most of so many bytes.
-_FEED_BYTES = 256
+_READABLE = re.compile(rb"[\t-\r -~]{14}|(?:[ -~]\0){14}|" + escapes.DISGUISED.pattern)
+_UTF_16 = re.compile(rb"[\t-\r -~]\0(?:[\t-\r -~]\0){12,}+[\t-\r -~]?")
 
 
 class Decoded(NamedTuple):
     """Unwrapped `data`; `source` maps a span of it to the span that encodes it one level up.
 
-    It is `unpacked` if it comes from a compressed stream, and so can be far larger than its source.
-    It is `doubtful` if that stream may be mere chance: zlib's magic is two bytes, such as "x^".
+    - replay: where `data` is only the beginning, it gives all, from that beginning on.
+    - stream: the compressed stream of which this is a window.
+    - doubtful: that stream may be mere chance, as zlib's magic is two bytes such as "x^".
+    - peeled: the levels of escapes just over it, or None if another layer goes on with them.
+    - levels: how many times the `encoding` lay over a span.
     """
 
     encoding: str
     data: bytes
-    source: Callable[[int, int], Span]
-    unpacked: bool = False
+    source: SpanMap
+    replay: Pieces | None = None
+    stream: Stream | None = None
     doubtful: bool = False
+    peeled: int | None = 0
+    levels: Callable[[int, int], int] = lambda start, end: 1
 
-
-def unwrap(data: bytes, room: Callable[[int], int]) -> Iterator[Decoded]:
-    """Everything that one more level of decoding reveals.
-
-    The stream at an offset is unpacked until it has given more than `room(offset)` bytes.
-    """
-    yield from _decompressed(data, room)
-    yield from _unescaped("url", _PERCENT, _from_percent, data)
-    yield from _unescaped("unicode", _BACKSLASH, _from_backslash, data)
-    yield from _unescaped("html", _ENTITY, _from_entity, data)
-    if not data.isascii():
-        yield from _unescaped("unicode", _DISGUISED, _from_disguise, data)
-    if b"\0" in data:
-        yield from map(_from_utf_16, _UTF_16.finditer(data))
-    for run in _BASE64.finditer(data):
-        yield from _from_base64(run)
-
-
-def _from_percent(escape: bytes) -> bytes:
-    return binascii.unhexlify(escape[1:])
-
-
-def _from_backslash(escape: bytes) -> bytes:
-    if len(escape) == 2:
-        return escape[1:]
-    if escape.startswith(b"\\x"):
-        return binascii.unhexlify(escape[2:])
-    return chr(int(escape[2:], 16)).encode(errors="replace")
-
-
-def _from_entity(escape: bytes) -> bytes:
-    return html.unescape(escape.decode()).encode()
+    def onward(self, start: int) -> Iterator[bytes]:
+        """The replay from an offset on; nothing if there is none."""
+        if self.replay:
+            yield from skip(self.replay(), start)
 
 
-def _from_disguise(character: bytes) -> bytes:
-    return unicodedata.normalize("NFKC", character.decode()).encode("ascii", "ignore")
+def unwrap(layer: Decoded) -> Iterator[Decoded]:
+    """Everything that one more level of decoding reveals."""
+    yield from _decompressed(layer)
+    if layer.peeled is not None and escapes.kinds_in(layer.data):
+        yield from _unescaped(layer)
+    if b"\0" in layer.data:
+        yield from (_from_utf_16(layer, run) for run in _UTF_16.finditer(layer.data))
+    for run in _BASE64.finditer(layer.data):
+        yield from _from_base64(layer, run)
 
 
-def _from_utf_16(run: re.Match) -> Decoded:
-    at = run.start()
-    return Decoded("unicode", run[0][::2], lambda start, end: (at + 2 * start, at + 2 * end - 1))
+def _continued(
+    layer: Decoded, start: int, is_last: bool, decode: Callable[[Iterator[bytes]], Iterator[bytes]]
+) -> Pieces | None:
+    """The replay of what begins at `start`, if that is the last thing in an unfinished layer."""
+    return (lambda: decode(layer.onward(start))) if layer.replay and is_last else None
 
 
-def _unescaped(
-    encoding: str, escape: re.Pattern, replace: Callable[[bytes], bytes], data: bytes
-) -> Iterator[Decoded]:
-    """Each line that has such escapes, with all of them replaced."""
-    end = 0
-    while first := escape.search(data, end):
-        at = data.rfind(b"\n", 0, first.start()) + 1
-        end = data.find(b"\n", first.end())
-        end = len(data) if end < 0 else end
-        # Plain and replaced parts alternate, and each begins at its place in `sources`.
-        parts, sources = [], [at]
-        for found in escape.finditer(data, first.start(), end):
-            parts += data[sources[-1] : found.start()], replace(found[0])
-            sources += found.span()
-        parts.append(data[sources[-1] : end])
-        if (line := b"".join(parts)) != data[at:end]:
-            yield Decoded(encoding, line, _part_map(parts, sources))
+def _unescaped(layer: Decoded) -> Iterator[Decoded]:
+    """Each line that has escapes, with one level of all kinds replaced.
 
+    Levels thus form a chain, not a lattice. As one kind may be meant and another mere chance, the
+    line also comes with each kind alone replaced, but those layers are not unescaped further.
+    """
+    data, end = layer.data, 0
+    while first := ANY_ESCAPE.search(data, end):
+        start = data.rfind(b"\n", 0, first.start()) + 1
+        end = data.find(b"\n", first.end()) % (len(data) + 1)
+        kinds = escapes.kinds_in(line := data[start:end])
+        name = escapes.NAMES[kinds[0]] if len(kinds) == 1 else _MIXED
+        if layer.peeled == _STEPWISE_LEVELS:
+            plain, source, levels = escapes.peel_all_levels(line, start)
+            yield Decoded(name, plain, source, peeled=None, levels=levels)
+            continue
+        alone = [(escapes.NAMES[kind], kind, None) for kind in kinds if len(kinds) > 1]
+        for encoding, kind, peeled in [*alone, (name, ANY_ESCAPE, layer.peeled + 1)]:
+            decode = partial(escapes.peel_pieces, kind=kind)
+            replay = _continued(layer, start, end == len(data), decode)
+            settled = line[: escapes.settled_length(line, kind)] if replay else line
+            plain, source = escapes.peel_one_level(settled, kind, start)
+            if plain != settled:
+                yield Decoded(encoding, plain, source, replay, peeled=peeled)
+
+
+def _from_utf_16(layer: Decoded, run: re.Match) -> Decoded:
+    def narrowed(pieces: Iterable[bytes]) -> Iterator[bytes]:
+        parity = 0
+        for piece in pieces:
+            yield piece[parity::2]
+            parity = (parity + len(piece)) % 2
+
+    at, data = run.start(), run[0][::2]
+    replay = _continued(layer, at, run.end() == len(layer.data), narrowed)
+    return Decoded("unicode", data, lambda start, end: (at + 2 * start, at + 2 * end - 1), replay)
+
+
+def _from_base64(layer: Decoded, run: re.Match) -> Iterator[Decoded]:
+    """The run from each of its first four characters on, as text may be glued to its front."""
+    digits = run[0].translate(_URL_SAFE, _BLANKS)
+    for skipped in range(4):
+        data = _base64_bytes(digits[skipped:])
+        if MAGIC.search(data) or _READABLE.search(data):
+            is_last = bool(_ONLY_BLANKS.match(layer.data, run.end()))
+            replay = _continued(layer, run.start() + skipped, is_last, _base64_pieces)
+            yield Decoded("base64", data, _base64_map(run, skipped), replay)
 
-def _part_map(parts: list[bytes], sources: list[int]) -> Callable[[int, int], Span]:
-    starts = list(accumulate(map(len, parts), initial=0))
-
-    def source_of(at: int) -> Span:
-        part = bisect_right(starts, at) - 1
-        plain_at = sources[part] + at - starts[part]
-        return (sources[part], sources[part + 1]) if part % 2 else (plain_at, plain_at + 1)
 
-    return lambda start, end: (source_of(start)[0], source_of(end - 1)[1])
+def _base64_bytes(digits: bytes) -> bytes:
+    return binascii.a2b_base64(digits[: len(digits) - (len(digits) % 4 == 1)] + b"==")
 
 
-def _from_base64(run: re.Match) -> Iterator[Decoded]:
-    """The run from each of its first four characters on, as text may be glued to its front."""
-    digits = run[0].translate(_URL_SAFE, b"\r\n")
-    for skipped in range(4):
-        usable = len(digits) - ((len(digits) - skipped) % 4 == 1)
-        data = binascii.a2b_base64(digits[skipped:usable] + b"==")
-        if _COMPRESSED.search(data) or _READABLE.search(data):
-            yield Decoded("base64", data, _base64_map(run, skipped))
+def _base64_pieces(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    held = b""
+    for piece in pieces:
+        text = held + piece.translate(_URL_SAFE, _BLANKS)
+        held = _DIGITS.match(text)[0]
+        if len(held) < len(text):
+            break
+        whole = len(held) // 4 * 4
+        yield _base64_bytes(held[:whole])
+        held = held[whole:]
+    yield _base64_bytes(held)
 
 
-def _base64_map(run: re.Match, skipped: int) -> Callable[[int, int], Span]:
-    lines = run[0].splitlines(keepends=True)
-    digits_before = list(accumulate((len(line.rstrip()) for line in lines), initial=-skipped))
-    line_starts = list(accumulate(map(len, lines), initial=run.start()))
+def _base64_map(run: re.Match, skipped: int) -> SpanMap:
+    lines = [line.span() for line in re.finditer(rb"\S+", run[0])]
+    digits_before = list(accumulate((end - start for start, end in lines), initial=-skipped))
+    line_starts = [run.start() + start for start, _ in lines]
 
     def place_of(digit: int) -> int:
         line = bisect_right(digits_before, digit) - 1
@@ -153,53 +154,24 @@ def _base64_map(run: re.Match, skipped: int) -> Callable[[int, int], Span]:
     return lambda start, end: (place_of(8 * start // 6), place_of((8 * end - 1) // 6) + 1)
 
 
-def _decompressed(data: bytes, room: Callable[[int], int]) -> Iterator[Decoded]:
-    """The content of compressed streams at any offset. No part of one can be told from the rest.
-
-    A damaged stream gives what comes before the damage, so a wrong checksum hides nothing. As its
-    end is unknown, it is taken to reach as far as `data`.
-    """
+def _decompressed(layer: Decoded) -> Iterator[Decoded]:
+    """The content of compressed streams at any offset. No part of one can be told from the rest."""
     at = 0
-    while magic := _COMPRESSED.search(data, at):
-        name, start = _FORMAT_OF[magic[0]], magic.start()
-        content, end, at, max_bytes = bytearray(), start, start + 1, room(start) + 1
-        # Zstandard frames that follow each other are one stream.
-        while end == start or name == "zstd" and data.startswith(_ZSTANDARD, end):
-            frame, end = _unpacked(name, data, end, max_bytes - len(content))
-            content += frame
-            if end is None:
-                break
-            at = end
-        extent, doubtful = (start, end or len(data)), name == "zlib" and start > 0 and end is None
-        yield Decoded(name, bytes(content), lambda *_, extent=extent: extent, True, doubtful)
-
-
-def _unpacked(
-    name: str, data: bytes, start: int, max_bytes: int, damage: int | None = None
-) -> tuple[bytearray, int | None]:
-    """Up to `max_bytes` of a stream's content, and the stream's end if that was reached intact."""
-    decompressor, content = _FORMATS[name][1](), bytearray()
-    bytewise = len(data) if damage is None else damage
-    cuts = chain(range(start, bytewise, _FEED_BYTES), range(bytewise, len(data) + 1))
-
-    def take(chunk: bytes) -> bool:
-        bound = () if name == "zstd" else (max_bytes - len(content),)
-        content.extend(piece := decompressor.decompress(chunk, *bound))
-        return bool(piece) and not decompressor.eof and len(content) < max_bytes
-
-    for at, end in pairwise(cuts):
-        try:
-            may_hold_more = take(data[at:end])
-            while may_hold_more:
-                may_hold_more = take(b"")
-        except (zlib.error, OSError, lzma.LZMAError, zstandard.ZstdError):
-            if damage is not None:
-                break
-            # A call that fails drops its output, so its bytes are fed again one at a time.
-            return _unpacked(name, data, start, max_bytes, at)
-        if len(content) >= max_bytes:
-            break
-        if decompressor.eof:
-            return content, end - len(decompressor.unused_data)
-    del content[max_bytes:]
-    return content, None
+    while magic := MAGIC.search(layer.data, at):
+        stream = Stream(magic, partial(layer.onward, len(layer.data)))
+        yield from _windows(stream)
+        at = stream.extent[1] if stream.intact else magic.start() + 1
+
+
+def _windows(stream: Stream) -> Iterator[Decoded]:
+    held, offset, extent = bytearray(), 0, stream.extent
+    window = partial(Decoded, stream.name, source=lambda *_: tuple(extent), stream=stream)
+    for piece in stream.content():
+        held += piece
+        while len(held) > WINDOW_BYTES:
+            yield window(bytes(held[:WINDOW_BYTES]), replay=partial(stream.content, offset))
+            if stream.abandoned:
+                return
+            del held[: WINDOW_BYTES - OVERLAP_BYTES]
+            offset += WINDOW_BYTES - OVERLAP_BYTES
+    yield window(bytes(held), doubtful=stream.name == "zlib" and extent[0] > 0 and not stream.intact)

@@ -1,16 +1,15 @@
 """Finding and masking credentials, also under nested layers of encoding and compression.
 
 A worklist starts with the text itself. Each layer is scanned, and whatever one more decoding
-reveals joins the list, until nothing new appears. Findings are mapped back to the text's own
-characters.
+reveals joins the list, until nothing new appears. The newest layer is taken first, so only one
+layer of each depth is held. Findings are mapped back to the text's own characters.
 """
 
 import hashlib
+import math
 import re
-from collections import Counter, deque
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -18,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtrace.llm.blocks import Block, per_block
-from cabtrace.llm.layers import Decoded, Span, unwrap
+from cabtrace.llm.escapes import Span, SpanMap
+from cabtrace.llm.layers import Decoded, unwrap
 
 # A value assigned to a secret's name, an access key id, and a long hexadecimal string.
 PATTERNS = {
@@ -32,11 +32,9 @@ PATTERNS = {
 UNSCANNED = "unscanned"
 KINDS = (*PATTERNS, UNSCANNED)
 MASK = "[REDACTED]"
-MAX_LAYER_BYTES = 32 << 20
 
 _SHORTEST_ASSIGNED_VALUE = 8
 _FEWEST_DISTINCT_IN_DOUBT = 5
-_ALLOWANCE_PER_BYTE = 16
 _SECRET = "struct<kind: string, start: long, end: long, encodings: array<string>>"
 
 
@@ -54,42 +52,67 @@ class _Layer:
     """The way back from decoded bytes to the `outer` layer. It does not keep the bytes alive."""
 
     encoding: str
-    source: Callable[[int, int], Span]
+    source: SpanMap
+    levels: Callable[[int, int], int]
     unpacked: bool
+    digest: bytes
     outer: "_Layer | None"
 
-    def finding(self, kind: str, span: Span) -> Secret:
-        layer, encodings = self, []
+    def chain(self) -> "Iterator[_Layer]":
+        """This layer and those around it, without the text itself."""
+        layer = self
         while layer.outer:
-            span = layer.source(*span)
-            encodings.append(layer.encoding)
+            yield layer
             layer = layer.outer
+
+    def finding(self, kind: str, span: Span) -> Secret:
+        encodings = []
+        for layer in self.chain():
+            encodings += [layer.encoding] * layer.levels(*span)
+            span = layer.source(*span)
         return Secret(kind, *span, tuple(reversed(encodings)))
 
-    def place(self, at: int) -> "tuple[_Layer, int]":
-        """Where a byte lies in the nearest decompressed layer around it, or else in the text."""
-        layer = self
-        while layer.outer and not layer.unpacked:
-            layer, at = layer.outer, layer.source(at, at + 1)[0]
-        return layer, at
+    def identity(self) -> tuple[bytes, int]:
+        """Its bytes, and where they begin in the nearest unpacked layer around, or in the text."""
+        at = 0
+        for layer in self.chain():
+            at = layer.source(at, at + 1)[0]
+            if layer.outer.unpacked:
+                break
+        return self.digest, at
 
 
-def find_secrets(text: Column | str, max_layer_bytes: int = MAX_LAYER_BYTES) -> Column:
+@dataclass(slots=True)
+class _Visit:
+    """A layer on the worklist, and the identities that were `seen` in its window or text."""
+
+    layer: _Layer
+    inner: Iterator[Decoded]
+    seen: set[tuple[bytes, int]]
+    is_unfinished: bool = False
+
+
+def find_secrets(text: Column | str, max_unpacked_bytes: float = math.inf) -> Column:
     """The `Secret`s of a whole text, in code points, by start and then kind; none for null.
 
     Matches of one kind in one layer are leftmost and do not overlap. Those in the text itself have
-    no encodings and are always reported. Only decompression is bounded: a text's streams together
-    may unpack to `max_layer_bytes` plus 16 times its size. One that does not fit, such as a
-    compression bomb, is matched as far as it was unpacked and also reported as kind "unscanned".
+    no encodings and are always reported. Neither depth nor size is limited. Compressed content is
+    scanned in windows of 4 MiB, which find any secret that takes up to 256 KiB of it. Besides
+    those, a task needs about 30 bytes for each byte of its longest text.
+
+    The time grows with what a text unpacks to. For hostile input, `max_unpacked_bytes` bounds that:
+    a stream that does not fit is left after one more window, and reported as kind "unscanned".
     """
 
     def scan_block(block: Block) -> list:
-        return [[_in_code_points(data, scan(data, max_layer_bytes)) for data in block.texts()]]
+        return [[_in_code_points(data, scan(data, max_unpacked_bytes)) for data in block.texts()]]
 
     return per_block(text, scan_block, f"secrets array<{_SECRET}>")["secrets"]
 
 
-def redact_secrets(documents: DataFrame, mask: str = MASK) -> DataFrame:
+def redact_secrets(
+    documents: DataFrame, mask: str = MASK, max_unpacked_bytes: float = math.inf
+) -> DataFrame:
     """Every row, with `mask` in place of each stretch of its text that `find_secrets` reports.
 
     Rows without findings, null texts among them, are unchanged. In the others a column `n_chars`,
@@ -97,7 +120,8 @@ def redact_secrets(documents: DataFrame, mask: str = MASK) -> DataFrame:
     """
 
     def redact_block(block: Block) -> list:
-        return [[_masked(data, scan(data), mask.encode()) for data in block.texts()]]
+        found = ((data, scan(data, max_unpacked_bytes)) for data in block.texts())
+        return [[_masked(data, secrets, mask.encode()) for data, secrets in found]]
 
     masked = per_block("text", redact_block, "text string")["text"]
     changes = {"text": F.coalesce(masked, "text")}
@@ -107,48 +131,50 @@ def redact_secrets(documents: DataFrame, mask: str = MASK) -> DataFrame:
     return documents.withColumns(changes)
 
 
-def scan(data: bytes, max_layer_bytes: int = MAX_LAYER_BYTES) -> list[Secret]:
+def scan(data: bytes, max_unpacked_bytes: float = math.inf) -> list[Secret]:
     """The findings in a text and all its layers, as spans of its bytes."""
-    allowance = max_layer_bytes + _ALLOWANCE_PER_BYTE * len(data)
-    charged: Counter[tuple[_Layer, int]] = Counter()
-    seen: set[tuple[bytes, int, int]] = set()
-    found: dict[tuple[str, int, int], Secret] = {}
-
-    def report(layer: _Layer, matches: Iterator[tuple[str, Span]]) -> None:
-        for kind, span in matches:
-            secret = layer.finding(kind, span)
-            found.setdefault(secret[:3], secret)
-
-    def room(layer: _Layer, at: int) -> int:
-        """What a stream may unpack to. It pays once, however many copies of its line hold it."""
-        return allowance + charged[layer.place(at)]
-
-    text = _Layer("", lambda *span: span, False, None)
-    report(text, _matches(data))
-    worklist = deque([(text, data)])
+    matches: dict[tuple[str, int, int], tuple[_Layer, str, Span]] = {}
+    for layer, kind, span in _all_matches(data, max_unpacked_bytes):
+        matches.setdefault(layer.finding(kind, span)[:3], (layer, kind, span))
+    # Only now is the end of every stream known.
+    secrets = [layer.finding(kind, span) for layer, kind, span in matches.values()]
+    distinct = {secret[:3]: secret for secret in reversed(secrets)}.values()
+    return sorted(distinct, key=lambda one: (one.start, KINDS.index(one.kind), one.end))
+
+
+def _all_matches(data: bytes, allowance: float) -> Iterator[tuple[_Layer, str, Span]]:
+    def below(outer: _Layer | None, decoded: Decoded, digest: bytes = b"") -> _Layer:
+        is_unpacked = decoded.stream is not None
+        return _Layer(decoded.encoding, decoded.source, decoded.levels, is_unpacked, digest, outer)
+
+    text = Decoded("", data, lambda *span: span)
+    worklist = [_Visit(below(None, text), iter(unwrap(text)), set())]
+    yield from ((worklist[0].layer, *match) for match in _matches(data))
     while worklist:
-        layer, content = worklist.popleft()
-        for decoded in unwrap(content, partial(room, layer)):
-            if not decoded.data:
-                continue
-            inner = _Layer(decoded.encoding, decoded.source, decoded.unpacked, layer)
-            extent = inner.finding(UNSCANNED, (0, len(decoded.data)))
-            # The same bytes from the same place mean a cycle, or decodings in another order.
-            identity = (hashlib.sha256(decoded.data).digest(), extent.start, extent.end)
-            if identity in seen:
-                continue
-            seen.add(identity)
-            report(inner, _matches(decoded.data, decoded.doubtful))
-            if decoded.unpacked:
-                place = layer.place(decoded.source(0, 1)[0])
-                cost = max(len(decoded.data) - charged[place], 0)
-                if cost > allowance:
-                    found.setdefault(extent[:3], extent)
-                    continue
-                allowance -= cost
-                charged[place] += cost
-            worklist.append((inner, decoded.data))
-    return sorted(found.values(), key=lambda one: (one.start, KINDS.index(one.kind), one.end))
+        visit = worklist[-1]
+        if (decoded := next(visit.inner, None)) is None:
+            worklist.pop()
+            continue
+        if visit.is_unfinished:
+            # What lies in a window may go on differently behind an equal one.
+            worklist[-2].seen.discard(visit.layer.identity())
+            visit.is_unfinished = False
+        layer = below(visit.layer, decoded, hashlib.sha256(decoded.data).digest())
+        is_cycle = any(layer.digest == outer.digest for outer in visit.layer.chain())
+        if is_cycle or not decoded.data:
+            continue
+        if is_new := layer.identity() not in visit.seen:
+            visit.seen.add(layer.identity())
+            yield from ((layer, *match) for match in _matches(decoded.data, decoded.doubtful))
+        cost = len(decoded.data) if layer.unpacked and (is_new or decoded.replay) else 0
+        if cost > allowance:
+            decoded.stream.abandoned = True
+            yield layer, UNSCANNED, (0, len(decoded.data))
+            continue
+        allowance -= cost
+        if is_new:
+            seen = set() if layer.unpacked else visit.seen
+            worklist.append(_Visit(layer, iter(unwrap(decoded)), seen, bool(decoded.replay)))
 
 
 def _matches(data: bytes, doubtful: bool = False) -> Iterator[tuple[str, Span]]:
