@@ -38,7 +38,7 @@ log = logging.getLogger(__name__)
 
 ENTRY_SCHEMA = """file string, start long, end long, gap_reason string, record_type string,
     record_id string, refers_to_record string, page_id string, url string, date string,
-    payload_digest string, payload binary"""
+    rescued boolean, payload_digest string, payload binary, payload_bytes long"""
 
 # The profile by which the WARC standard marks a revisit of an unchanged payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -99,17 +99,14 @@ def read_archives(files: DataFrame, max_record_bytes: int = 256 << 20) -> DataFr
 
     Both have the bytes [start, end) of their file; only a gap has a `gap_reason`. A record's
     payload is its block after any HTTP header, and payload_digest is the base32 SHA-1 of what was
-    read. A file is streamed by one task, which holds one batch of records at a time.
+    read. A record of over `max_record_bytes` has a null payload, but its size and digest. One that
+    is `rescued` from a damaged gzip member has a verified block but an unverified header. A file is
+    streamed by one task, which holds one batch of records at a time.
     """
     schema = T.StructType.fromDDL(ENTRY_SCHEMA)
     read = partial(_read_files, schema=to_arrow_schema(schema), max_record_bytes=max_record_bytes)
     spread = files.select("file").dropna().repartition(shuffle_partitions(files.sparkSession))
-    return spread.mapInArrow(read, schema).withColumns(
-        {
-            "page_id": F.col("page_id").try_cast("long"),
-            "payload_bytes": F.length("payload").cast("long"),
-        }
-    )
+    return spread.mapInArrow(read, schema).withColumn("page_id", F.col("page_id").try_cast("long"))
 
 
 def quarantine_gaps(entries: DataFrame, out_dir: str) -> DataFrame:
@@ -169,7 +166,7 @@ def _read_files(
         with open_file(file) as source:
             for entry in salvage(source, max_record_bytes):
                 rows.append({"file": file, "start": entry.start, "end": entry.end, **_facts(entry)})
-                held += 1024 + len(rows[-1].get("payload", b""))
+                held += 1024 + len(rows[-1].get("payload") or b"")
                 if held >= BLOCK_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, held = [], 0
@@ -180,9 +177,7 @@ def _read_files(
 def _facts(entry: Record | Gap) -> dict:
     if isinstance(entry, Gap):
         return {"gap_reason": entry.reason}
-    field = entry.fields.get
-    is_http = field("content-type", "").startswith("application/http")
-    payload = entry.block.partition(BLANK_LINE)[2] if is_http else entry.block
+    field, block = entry.fields.get, entry.block
     return {
         "record_type": field("warc-type"),
         "record_id": field("warc-record-id"),
@@ -190,6 +185,8 @@ def _facts(entry: Record | Gap) -> dict:
         "page_id": field("page-id"),
         "url": field("warc-target-uri"),
         "date": field("warc-date"),
-        "payload_digest": sha1_base32(payload),
-        "payload": payload,
+        "rescued": entry.rescued,
+        "payload_digest": entry.payload_digest,
+        "payload": block and block[len(block) - entry.payload_bytes :],
+        "payload_bytes": entry.payload_bytes,
     }

@@ -2,15 +2,18 @@
 
 Every record is checked: its gzip member's CRC and length, its version line, its mandatory fields,
 its closing blank lines and its block digest. After a failure the reader searches on, byte by byte,
-for the next gzip member or version line that passes, and reports the bytes between as a gap.
+for the next gzip member or version line that passes, and reports the bytes between as a gap. Of a
+damaged member, the records that inflate and match their own digest are kept.
 """
 
 import base64
 import hashlib
+import math
 import re
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,17 +29,27 @@ _LONGEST_HEADER = 1 << 20
 _READ_AHEAD = 4 << 20
 _STEP = 8 << 10
 _MOST_MARKS = 1024
+_DIGESTS = ("sha1", "sha256", "md5")
+# The last bits of a record may, by chance, be completed by whatever follows a cut.
+_DOUBTFUL_BYTES = 8
 
 Read = Callable[[int, int], bytes]
 
 
 class Record(NamedTuple):
-    """A sound record from the bytes [start, end) of a file. Field names are in lower case."""
+    """A sound record from the bytes [start, end) of a file. Field names are in lower case.
+
+    Its payload is its block after any HTTP header. A block too large to hold is None. If the record
+    is `rescued` from a damaged gzip member, no checksum vouches for its fields.
+    """
 
     start: int
     end: int
     fields: dict[str, str]
-    block: bytes
+    rescued: bool
+    payload_bytes: int
+    payload_digest: str
+    block: bytes | None
 
 
 class Gap(NamedTuple):
@@ -73,9 +86,10 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
 def salvage(source: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap]:
     """The records and gaps of a file, in order. Together they cover all its bytes.
 
-    Records may be plain or in gzip members of any size. A record of over `max_record_bytes` is
-    unsound. An intact member with both sound and unsound records gives the sound ones and also one
-    gap, all with the bytes of the whole member.
+    Records may be plain or in gzip members of any size. One of over `max_record_bytes` is checked
+    and measured piece by piece, and comes without its block. A member with both sound and unsound
+    records gives the sound ones and also one gap, all with the same bytes: those of the whole
+    member, or of a damaged one up to its last sound record.
     """
     read = _buffered(lambda at, length: source.read_at(length, at), source.size(), _READ_AHEAD)
 
@@ -92,22 +106,19 @@ def _skipping_damage(
 ) -> Iterator[Record | Gap]:
     """What `read_entries` gives from place to place, and a gap for each stretch where it fails.
 
-    The entries of one place share their end, and a failure comes before the first of them.
+    The entries of one place share their end. After a failure, the search goes on from there.
     """
     at, gap = 0, None
     while at < size:
         try:
-            entries = iter(read_entries(at))
-            first = next(entries)
+            for entry in read_entries(at):
+                if gap:
+                    yield gap._replace(end=at)
+                yield entry
+                at, gap = entry.end, None
         except _Unsound as failure:
             gap = gap or Gap(at, size, str(failure))
             at = _next_start(read, at + 1, size)
-            continue
-        if gap:
-            yield gap._replace(end=at)
-        yield first
-        yield from entries
-        at, gap = first.end, None
     if gap:
         yield gap
 
@@ -137,10 +148,18 @@ def _next_start(read: Read, at: int, size: int) -> int:
 
 
 def _read_member(read: Read, start: int, max_bytes: int) -> Iterator[Record | Gap]:
-    read_content, size, end = _open_member(read, start)
+    marks = [_Mark(0, start, zlib.decompressobj(wbits=31))]
+    read_content, (size, end, _), damage = _open_member(read, marks)
 
     def read_entries(at: int) -> list[Record | Gap]:
-        return [_read_record(read_content, at, max_bytes)]
+        return [_read_record(read_content, at, max_bytes, rescued=bool(damage))]
+
+    if damage:
+        entries = _skipping_damage(read_content, size, read_entries)
+        size = max((entry.end for entry in entries if isinstance(entry, Record)), default=0)
+        if not size:
+            raise _Unsound(damage)
+        end = _packed_end(read, marks, size) - _DOUBTFUL_BYTES
 
     has_records, gap = False, None
     for entry in _skipping_damage(read_content, size, read_entries):
@@ -153,54 +172,76 @@ def _read_member(read: Read, start: int, max_bytes: int) -> Iterator[Record | Ga
         raise _Unsound(gap.reason if gap else "no version line")
     if gap:
         yield gap._replace(start=start, end=end)
+    if damage:
+        raise _Unsound(damage)
 
 
-def _open_member(read: Read, start: int) -> tuple[Read, int, int]:
-    """Check a gzip member. Return a reader of its content, the size of that, and the member's end.
+def _open_member(read: Read, marks: list[_Mark]) -> tuple[Read, _Mark, str | None]:
+    """Inflate a member from its one mark. Return a reader of its content, its end, and any damage.
 
-    Small content is kept. Larger content is inflated again on demand, from the nearest mark.
+    Small content is kept. Larger content is inflated again on demand, from the nearest of the
+    `marks` that are added on the way.
     """
-    marks, spacing, kept = [_Mark(0, start, zlib.decompressobj(wbits=31))], _READ_AHEAD, []
-    for piece, reached in _inflated(read, marks[0]):
-        if reached.offset <= _READ_AHEAD:
-            kept.append(piece)
-        if reached.offset - marks[-1].offset >= spacing:
-            marks.append(reached._replace(inflater=reached.inflater.copy()))
-            if len(marks) > _MOST_MARKS:
-                marks, spacing = marks[::2], 2 * spacing
-    size, end = reached.offset, reached.at
-    if size <= _READ_AHEAD:
+    reached, spacing, kept, damage = marks[0], _READ_AHEAD, [], None
+    try:
+        for piece, reached in _inflated(read, marks[0]):
+            if reached.offset <= _READ_AHEAD:
+                kept.append(piece)
+            if reached.offset - marks[-1].offset >= spacing:
+                marks.append(reached._replace(inflater=reached.inflater.copy()))
+                if len(marks) > _MOST_MARKS:
+                    marks[:], spacing = marks[::2], 2 * spacing
+    except _Unsound as failure:
+        damage = str(failure)
+    if reached.offset <= _READ_AHEAD:
         content = b"".join(kept)
-        return lambda at, length: content[at : at + length], size, end
+        return lambda at, length: content[at : at + length], reached, damage
 
     def fetch(at: int, length: int) -> bytes:
-        nearest, pieces = marks[bisect_right(marks, at, key=lambda mark: mark.offset) - 1], []
-        for piece, after in _inflated(read, nearest):
+        pieces = []
+        for piece, after in _inflated(read, _mark_before(marks, at)):
             base = after.offset - len(piece)
             pieces.append(piece[max(at - base, 0) : at + length - base])
             if after.offset >= at + length:
                 break
         return b"".join(pieces)
 
-    return _buffered(fetch, size, spacing), size, end
+    return _buffered(fetch, reached.offset, spacing), reached, damage
+
+
+def _mark_before(marks: list[_Mark], offset: int) -> _Mark:
+    return marks[bisect_right(marks, offset, key=lambda mark: mark.offset) - 1]
 
 
-def _inflated(read: Read, mark: _Mark) -> Iterator[tuple[bytes, _Mark]]:
+def _packed_end(read: Read, marks: list[_Mark], size: int) -> int:
+    """How far a member has to be read to give `size` bytes of content."""
+    mark = _mark_before(marks, size - 1)
+    before = takewhile(lambda step: step[1].offset < size, _inflated(read, mark))
+    steps = _inflated(read, mark, max((after.at for _, after in before), default=mark.at))
+    return next(after.at for _, after in steps if after.offset >= size)
+
+
+def _inflated(
+    read: Read, mark: _Mark, bytewise_from: float = math.inf
+) -> Iterator[tuple[bytes, _Mark]]:
     """The pieces of a member's content after `mark`, each with a mark that lasts until the next."""
     offset, at, inflater = mark.offset, mark.at, mark.inflater.copy()
     while not inflater.eof:
-        chunk = read(at, _STEP)
+        chunk = read(at, _STEP if at < bytewise_from else 1)
         if not chunk:
             raise _Unsound("gzip member is cut off")
         try:
             piece = inflater.decompress(chunk)
         except zlib.error as error:
+            if at < bytewise_from:
+                # A call that fails drops its output, so its bytes are fed again one at a time.
+                yield from (step for step in _inflated(read, mark, at) if step[1].at > at)
             raise _Unsound("gzip member is corrupt") from error
         offset, at = offset + len(piece), at + len(chunk) - len(inflater.unused_data)
         yield piece, _Mark(offset, at, inflater)
 
 
-def _read_record(read: Read, start: int, max_bytes: int) -> Record:
+def _read_record(read: Read, start: int, max_bytes: int, rescued: bool = False) -> Record:
     opening = read(start, _STEP)
     if not opening.startswith(_VERSIONS):
         raise _Unsound("no version line")
@@ -212,12 +253,26 @@ def _read_record(read: Read, start: int, max_bytes: int) -> Record:
     block_start, length = start + len(header) + len(BLANK_LINE), int(fields["content-length"])
     if read(block_start + length, len(BLANK_LINE)) != BLANK_LINE:
         raise _Unsound("block does not end at its length")
-    if length > max_bytes:
-        raise _Unsound("record is too large")
-    block = read(block_start, length)
-    if not _matches_digest(block, fields.get("warc-block-digest", "")):
+    end = block_start + length
+    block = read(block_start, length) if length <= max_bytes else None
+
+    def digest(algorithm: str, skipped: int = 0) -> bytes:
+        running = hashlib.new(algorithm, memoryview(block or b"")[skipped:])
+        for at in range(block_start + skipped, end, _READ_AHEAD) if block is None else ():
+            running.update(read(at, min(_READ_AHEAD, end - at)))
+        return running.digest()
+
+    algorithm, _, stated = fields.get("warc-block-digest", "").lower().partition(":")
+    if algorithm in _DIGESTS and not _is_spelled(digest(algorithm), stated):
         raise _Unsound("block fails its digest")
-    return Record(start, block_start + length + len(BLANK_LINE), fields, block)
+    if rescued and algorithm not in _DIGESTS:
+        raise _Unsound("block has no digest")
+    skipped = 0
+    if fields.get("content-type", "").startswith("application/http"):
+        blank = (block or read(block_start, min(length, _LONGEST_HEADER))).find(BLANK_LINE)
+        skipped = length if blank < 0 else blank + len(BLANK_LINE)
+    payload = (length - skipped, base64.b32encode(digest("sha1", skipped)).decode())
+    return Record(start, end + len(BLANK_LINE), fields, rescued, *payload, block)
 
 
 def _parse_fields(header: str) -> dict[str, str]:
@@ -234,11 +289,6 @@ def _parse_fields(header: str) -> dict[str, str]:
     return fields
 
 
-def _matches_digest(block: bytes, labelled: str) -> bool:
-    """True also if there is no digest, or none by a common algorithm."""
-    algorithm, _, stated = labelled.lower().partition(":")
-    if algorithm not in ("sha1", "sha256", "md5"):
-        return True
-    digest = hashlib.new(algorithm, block).digest()
+def _is_spelled(digest: bytes, lower_case: str) -> bool:
     in_base32 = base64.b32encode(digest).decode().lower().rstrip("=")
-    return stated.rstrip("=") in (in_base32, digest.hex())
+    return lower_case.rstrip("=") in (in_base32, digest.hex())

@@ -3,6 +3,8 @@ import gzip
 import hashlib
 import random
 import tracemalloc
+import zlib
+from bisect import bisect_right
 from itertools import accumulate, pairwise
 
 import pyarrow as pa
@@ -58,12 +60,13 @@ def test_each_check_names_its_gap():
         (good.replace(b"WARC-Date", b"Other-Date"), "mandatory field is missing or malformed"),
         (good[:50], "header is malformed"),
         (bytes(20_000), "no version line"),
-        (packed[:-8] + bytes(8), "gzip member is corrupt"),
+        (packed[:10] + b"\xff" + packed[11:], "gzip member is corrupt"),
     ]:
         assert outline(good + bad + good) == [block, reason, block]
     assert outline(packed + packed[:-20]) == [block, "gzip member is cut off"]
+    assert outline(packed[:-8] + bytes(8) + good) == [block, "gzip member is corrupt", block]
     bomb = gzip.compress(record(bytes(50_000)))
-    assert outline(bomb + packed, max_record_bytes=10_000) == ["record is too large", block]
+    assert outline(bomb + packed, max_record_bytes=10_000) == [None, block]
     assert outline(gzip.compress(good + good)) == [block, block]
     assert outline(record(good + packed)) == [good + packed]
     assert outline(b"") == []
@@ -86,7 +89,40 @@ def test_the_size_bound_holds_for_each_record_of_a_member():
     assert outline(gzip.compress(b"".join(records)), max_record_bytes=bound) == BLOCKS
     records.insert(2, record(bytes(10_000_000)))
     found = outline(gzip.compress(b"".join(records)), max_record_bytes=bound)
-    assert found == [*BLOCKS, "record is too large"]
+    assert found == [*BLOCKS[:2], None, *BLOCKS[2:]]
+
+
+@pytest.mark.parametrize("read_ahead", [4 << 20, 9_000])
+def test_a_damaged_member_gives_every_record_before_the_damage(monkeypatch, read_ahead):
+    monkeypatch.setattr(warc_records, "_READ_AHEAD", read_ahead)
+    blocks = [prose(seed, 40).encode() for seed in range(150)]
+    ends = list(accumulate(len(record(block)) for block in blocks))
+    whole, after = (gzip.compress(b"".join(map(record, own)), mtime=0) for own in (blocks, [b"x"]))
+    for at in [*range(11, len(whole), 1_511), len(whole) - 4]:
+        inflated = len(zlib.decompressobj(wbits=31).decompress(whole[:at]))
+        intact = blocks[: bisect_right(ends, inflated)]
+        assert outline(whole[:at]) == [*intact, "gzip member is cut off"]
+        *rescued, gap = read(whole[:at])
+        assert all(one.rescued for one in rescued) and at - 600 < gap.start < gap.end == at
+        for damaged in (whole[:at], whole[:at] + b"\xff" * 4 + whole[at + 4 :]):
+            found = outline(damaged + after)
+            assert found[: len(intact)] == intact and found[-1] == b"x" and "gzip" in found[-2]
+
+
+def test_a_record_without_a_digest_is_not_rescued():
+    packed = gzip.compress(record(BLOCKS[0]).replace(b"WARC-Block-Digest", b"Note"))
+    assert (outline(packed), outline(packed[:-4])) == (BLOCKS[:1], ["gzip member is cut off"])
+
+
+@pytest.mark.side_by_side
+def test_a_record_too_large_to_hold_has_its_size_and_digest_and_so_has_its_revisit(spark, tmp_path):
+    html = prose(1) * 12_000
+    pages = small_table(spark, [(1, "", html), (2, "", html)], PAGES)
+    entries = warc.read_archives(warc.write_archives(pages, str(tmp_path)), max_record_bytes=1_000)
+    records = warc.resolve_revisits(warc.quarantine_gaps(entries, str(tmp_path)))
+    facts = (len(html), warc_records.sha1_base32(html.encode()))
+    found = records["page_id", "payload", "refers_to", "payload_bytes", "payload_digest"]
+    assert_rows(found, [(1, None, None, *facts), (2, b"", 1, *facts)])
 
 
 def test_a_large_member_is_read_without_being_held(monkeypatch):
