@@ -23,7 +23,9 @@ UNDETERMINED = "und"
 
 _IN_WORD = byte_class(string.ascii_letters.encode() + NON_ASCII)
 _LETTER = regex.compile(r"\p{L}")
+_CHARACTER_START = regex.compile(rb"(?![\x80-\xbf])")
 _LONGEST_NGRAM = 4
+_SLICE_BYTES = 1 << 20
 _LONGEST_EXCERPT = 128
 _MIN_FAMILIAR_SHARE = 0.5
 _HASH_FACTOR = np.uint32(0x9E3779B1)
@@ -68,13 +70,12 @@ class Subwords(NamedTuple):
             columns.append(((hashes >> 32 - hash_bits) + 1) * (offset < room))
         return cls(words, np.column_stack(columns), bounds)
 
-    def means(self, embeddings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's mean over all its n-grams of their rows of `embeddings`, and their number."""
-        table = np.column_stack([embeddings, np.arange(len(embeddings)) > 0])
+    def totals(self, table: np.ndarray) -> np.ndarray:
+        """Each text's sum over all its n-grams of their rows of `table`."""
         by_character = sum(table.take(column, axis=0) for column in self.buckets.T)
-        by_word = sums(by_character, self.bounds, np.float32)
+        by_word = sums(by_character, self.bounds, float)
         by_text = [sums(column[self.words.ids], self.words.bounds, float) for column in by_word.T]
-        return np.column_stack(by_text[:-1]) / np.maximum(by_text[-1], 1)[:, None], by_text[-1]
+        return np.column_stack(by_text)
 
     def excerpts(self, texts: np.ndarray, random: np.random.Generator) -> Iterator[np.ndarray]:
         """The buckets of a random run of words from each of the `texts`, most of them short."""
@@ -109,10 +110,14 @@ class LanguageModel(NamedTuple):
     calibration: Calibration
 
     def predict(self, block: Block) -> list[np.ndarray]:
-        with_familiarity = np.column_stack([self.embeddings, self.embeddings.any(axis=1)])
-        means, n_grams = Subwords.of(block, self.hash_bits).means(with_familiarity)
+        is_gram = np.arange(len(self.embeddings)) > 0
+        table = np.column_stack([self.embeddings, self.embeddings.any(axis=1), is_gram])
+        totals, has_letter = 0, False
+        for sign, part in _slices(block):
+            totals = totals + sign * Subwords.of(part, self.hash_bits).totals(table)
+            has_letter |= np.array([bool(_LETTER.search(text.decode())) for text in part.texts()])
+        means, n_grams = totals[:, :-1] / np.maximum(totals[:, -1:], 1), totals[:, -1]
         chances = self.calibration.probabilities(means[:, :-1] @ self.output, n_grams)
-        has_letter = [bool(_LETTER.search(text.decode())) for text in block.texts()]
         languages = np.where(has_letter, self.languages[chances.argmax(axis=1)], UNDETERMINED)
         known = languages != UNDETERMINED
         scores = chances.max(axis=1) * known
@@ -125,7 +130,8 @@ def identify(text: Column | str, model: LanguageModel) -> Column:
 
     A guess is rejected if its score is below the calibrated bar, or if training never met most of
     the text's n-grams, as with another script. A text that is null or has no letter is "und" with
-    score 0, and is rejected too.
+    score 0, and is rejected too. A long text is summed up slice by slice, so a task needs about
+    100 MB beside a few copies of it.
     """
     return per_block(text, model.predict, "language string, score double, accepted boolean")
 
@@ -169,6 +175,28 @@ def fit_on_texts(examples: Sequence[tuple[str, str]], training: Training) -> Lan
     return LanguageModel(languages, training.hash_bits, embeddings @ basis, output, calibration)
 
 
+def _slices(block: Block) -> Iterator[tuple[int, Block]]:
+    """Small blocks whose n-grams, added or taken away by their sign, are exactly those of `block`.
+
+    Slices overlap by more than an n-gram. Taking the overlaps away also cancels the marks that a
+    cut puts inside a word.
+    """
+
+    def at_character(offset: int) -> int:
+        return _CHARACTER_START.search(block.data, offset).start()
+
+    def between(start: int, end: int) -> Block:
+        return Block(block.data[start:end], np.clip(block.bounds, start, end) - start)
+
+    start = 0
+    for cut in range(_SLICE_BYTES, len(block.data), _SLICE_BYTES):
+        overlap = at_character(cut), at_character(cut + 4 * _LONGEST_NGRAM)
+        yield 1, between(start, overlap[1])
+        yield -1, between(*overlap)
+        start = overlap[0]
+    yield 1, between(start, len(block.data))
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     weights = np.exp(logits - logits.max(axis=-1, keepdims=True))
     return weights / weights.sum(axis=-1, keepdims=True)

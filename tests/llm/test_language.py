@@ -1,3 +1,5 @@
+import math
+import re
 import zlib
 
 import numpy as np
@@ -36,6 +38,34 @@ def test_scores_of_single_words_are_calibrated_and_doubtful_ones_rejected(exampl
     assert right[accepted].mean() > 0.93 and right[(scores > 0) & (scores < 0.7)].mean() < 0.75
 
 
+def guess_by_hand(model: language.LanguageModel, text: str) -> tuple[str, float]:
+    rows = []
+    for word in re.findall(r"[A-Za-z\x80-\U0010ffff]+", text):
+        marked = f"<{''.join(character.lower()[0] for character in word)}>"
+        for start in range(len(marked)):
+            hashed = 0
+            for character in marked[start : start + 4]:
+                hashed = (hashed ^ hashed >> 15 ^ ord(character)) * 0x9E3779B1 % 2**32
+                rows.append(model.embeddings[(hashed >> 32 - model.hash_bits) + 1].tolist())
+    mean = [sum(column) / len(rows) for column in zip(*rows)]
+    scale = model.calibration.scale * len(rows) ** model.calibration.growth
+    logits = [scale * math.sumprod(mean, column) for column in model.output.T.tolist()]
+    score = 1 / sum(math.exp(logit - max(logits)) for logit in logits)
+    return model.languages[logits.index(max(logits))], score
+
+
+@pytest.mark.parametrize("slice_bytes", [1 << 20, 23])
+def test_guesses_equal_those_worked_out_by_hand_however_texts_are_sliced(
+    examples, model, monkeypatch, slice_bytes
+):
+    monkeypatch.setattr(language, "_SLICE_BYTES", slice_bytes)
+    texts = [*(text[: 2 + n] for n, (text, _) in enumerate(examples[500:560])), *ODD_TEXTS[3:]]
+    texts = [text for text in [*texts, "😀é中a" * 40] if any(map(str.isalpha, text))]
+    languages, scores = zip(*(guess_by_hand(model, text) for text in texts))
+    guesses, found_scores, _ = model.predict(Block.of(texts))
+    assert tuple(guesses) == languages and found_scores == pytest.approx(scores, abs=1e-4)
+
+
 def test_another_script_gets_a_learned_language_but_is_rejected(model):
     guesses, _, accepted = model.predict(Block.of(["Это написано совсем другими буквами. " * 50]))
     assert guesses[0] in model.languages and not accepted[0]

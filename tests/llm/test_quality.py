@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 from itertools import pairwise, product
@@ -40,6 +41,30 @@ def all_labellings(model: ChainModel, features: np.ndarray) -> dict[tuple, float
     }
 
 
+def content_share_by_hand(model: ChainModel, text: str) -> float:
+    lines = [line for line in text.split("\n") if line.split()]
+    words = text.split()
+    triples = list(zip(words, words[1:], words[2:]))
+    repeats = {at + n for at, one in enumerate(triples) if triples.count(one) > 1 for n in range(3)}
+    features, sizes, first = [], [], 0
+    for number, line in enumerate(lines):
+        n_words, size = len(line.split()), len("".join(line.split()))
+        classes = ["[A-Z]", "[0-9]", r"[!()+\-/:;=?@\[\\\]^_`{}~]"]
+        repeated = repeats.intersection(range(first, first + n_words))
+        crowding = [len(re.findall("[#*$%&|<>]", line)), len(repeated)]
+        short = n_words <= 15
+        features.append(
+            [1, *(len(re.findall(members, line)) / (size + 20) for members in classes)]
+            + [min(count / (n_words + 3), 1) for count in crowding]
+            + [line in lines[:number], short, short and number == 0]
+            + [short and number == len(lines) - 1]
+        )
+        sizes.append(size)
+        first += n_words
+    scores = all_labellings(model, np.array(features, float))
+    return 1 - np.average(max(scores, key=scores.get), weights=sizes)
+
+
 @pytest.fixture(scope="module")
 def model(spark, small_dir) -> ChainModel:
     labels = read_corpus(spark, small_dir, "labels").where("doc_id % 2 = 0")
@@ -78,6 +103,18 @@ def test_content_share_decides(spark, model):
     assert (symbols["base_failed"], symbols["content_share"]) == (False, 0)
 
 
+@pytest.mark.side_by_side
+def test_verdicts_equal_those_worked_out_by_hand(spark, model):
+    draw, lines = random.Random(1), [*prose(1, 150).split("\n"), *MENU.split("\n")]
+    lines += ["", "HOME (2024) - Log in!", "#### $$$ 100%", "é a b é a b é a b", "Short one."]
+    texts = ["\n".join([*draw.choices(lines, k=draw.randint(1, 8)), "End."]) for _ in range(80)]
+    reports = applied(spark, quality.assess("text", model), texts)
+    shares = [content_share_by_hand(model, text) for text in texts]
+    kept = [share >= 0.5 and not base_figures(text)[-1] for text, share in zip(texts, shares)]
+    assert [report["content_share"] for report in reports] == pytest.approx(shares)
+    assert [report["kept"] for report in reports] == kept and 10 < sum(kept) < 70
+
+
 @pytest.mark.side_by_side
 def test_accuracy_on_documents_that_training_never_saw(spark, small_dir, model):
     unseen = read_corpus(spark, small_dir, "labels").where("doc_id % 2 = 1")
