@@ -32,18 +32,17 @@ def check_delivery_drift(
     The measures are start_second (of the UTC day), n_fixes, and for trips with fixes distance_m and
     route_m in whole metres. A measure that one side lacks has no row. The store is only read.
     """
-    fixes = store.attach_points(store.paths).groupBy("trip_id")
-    tracks = fixes.agg(F.expr("sort_array(collect_list((idx, array(longitude, latitude) AS at))).at"))
-    stored = store.attach_origins(store.timed_trips()).join(
-        tracks.toDF("trip_id", "track"), "trip_id", "left"
-    )
+    track = F.expr("sort_array(collect_list((idx, array(longitude, latitude) AS at))).at AS track")
+    tracks = store.attach_points(store.paths).groupBy("trip_id").agg(track)
+    stored = store.attach_origins(store.timed_trips()).join(tracks, "trip_id", "left")
     delivered = raw.withColumn("track", polyline.parse(polyline.or_empty()))
     values = _measures(stored, call_type("caller_id", "stand_id"), "stored").union(
         _measures(delivered, call_type("origin_call", "origin_stand"), "delivered")
     )
     counts = [F.count_if(F.col("side") == side).alias(side) for side in _SIDES]
-    by_type = materialize(values.groupBy("call_type", "measure", "value").agg(*counts), "histograms")
-    histograms = by_type.dropna().withColumn("call_type", F.expr("explode(array(call_type, 'all'))"))
+    by_type = values.groupBy("call_type", "measure", "value").agg(*counts)
+    also_all = F.expr("explode(array(call_type, 'all'))")
+    histograms = materialize(by_type, "histograms").dropna().withColumn("call_type", also_all)
     limit = critical * F.expr("sqrt(1 / stored_trips + 1 / delivered_trips)")
     report = compare_histograms(histograms, ["call_type", "measure"])
     return save_result(report.withColumn("drifted", F.col("ks") > limit), out_dir, "delivery_drift")

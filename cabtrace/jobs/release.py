@@ -22,7 +22,12 @@ from cabtrace.sources.tables import side_by_side, small_table
 PERIODS = ("day", "month", "quarter", "year")
 FINEST_CELLS_PER_DEGREE = 256
 
-_CELLS = {"origin_x": "start_lon", "origin_y": "start_lat", "dest_x": "end_lon", "dest_y": "end_lat"}
+_CELLS = {
+    "origin_x": "start_lon",
+    "origin_y": "start_lat",
+    "dest_x": "end_lon",
+    "dest_y": "end_lat",
+}
 _GROUP = ["level_no", "period_start", *_CELLS]
 
 
@@ -88,7 +93,7 @@ def trip_flows(raw: DataFrame, least: Anonymity = Anonymity()) -> DataFrame:
 
 
 def _judged(parts: DataFrame, level_no: int, least: Anonymity) -> DataFrame:
-    """Merge the parts of each group, and give this level to the groups that are now large enough."""
+    """Merge the parts of each group, and give this level to those that are now large enough."""
 
     def some(name: str, count: int) -> Column:
         return F.slice(F.array_distinct(F.flatten(F.collect_list(name))), 1, count).alias(name)

@@ -380,9 +380,10 @@ def _flow_level(level_no: int, period: str, cells: int) -> str:
     return f"""
 level_{level_no} AS (
     SELECT *, count(*) OVER flow >= 5 AND count(DISTINCT taxi_id) OVER flow >= 3
-              AND count(DISTINCT coalesce(origin_call::VARCHAR, 'trip ' || record_no)) OVER flow >= 3
-              AS safe
-    FROM (SELECT *, {level_no} AS level_no, date_trunc('{period}', start_time)::DATE AS period_start,
+              AND count(DISTINCT coalesce(origin_call::VARCHAR, 'trip ' || record_no))
+              OVER flow >= 3 AS safe
+    FROM (SELECT *, {level_no} AS level_no,
+                 date_trunc('{period}', start_time)::DATE AS period_start,
                  floor(start_lon * {cells}) AS origin_x, floor(start_lat * {cells}) AS origin_y,
                  floor(end_lon * {cells}) AS dest_x, floor(end_lat * {cells}) AS dest_y
           FROM latest SEMI JOIN (FROM level_{level_no - 1} WHERE NOT safe) USING (record_no))

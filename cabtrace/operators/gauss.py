@@ -8,7 +8,6 @@ and the bracket does not depend on t. One aggregation sums it up for each bin, a
 whose number hardly grows with the rows, meet the grid.
 """
 
-import math
 from functools import reduce
 from typing import NamedTuple
 

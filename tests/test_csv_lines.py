@@ -100,6 +100,14 @@ def test_a_fully_quoted_file_may_hold_records_inside_a_field(spark, tmp_path):
     assert_rows(read_trips_csv(spark, str(tmp_path)), [(1, *trips[0], None)])
 
 
+@pytest.mark.parametrize("text", ["", HEADER])
+def test_a_file_without_records(spark, tmp_path, text):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "trips.csv").write_text(text)
+    assert_rows(read_trips_csv(spark, str(tmp_path / "in")), [])
+    assert_rows(merge_exports(spark, str(tmp_path / "in"), str(tmp_path / "out")), [])
+
+
 def test_a_record_does_not_go_on_in_the_next_file(spark, tmp_path):
     halves = line_of(trip(1, "[[1,\n2]]")).split("\n")
     for name, half in zip("ab", halves):

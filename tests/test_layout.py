@@ -123,7 +123,10 @@ def test_a_small_box_meets_few_row_groups_of_the_points(spark, tmp_path):
     groups = [file.row_group(n) for file in files for n in range(file.num_row_groups)]
     bounds = [[group.column(n).statistics for n in range(3)] for group in groups]
     west, south, east, north = CENTRE_BOX
-    met = [a.min <= north and a.max >= south and b.min <= east and b.max >= west for _, a, b in bounds]
+    met = [
+        lat.min <= north and lat.max >= south and lon.min <= east and lon.max >= west
+        for _, lat, lon in bounds
+    ]
     assert len(groups) > 20 and 1 <= sum(met) <= 4
     assert max(ids.max for ids, *_ in bounds) == 1_500_000
 

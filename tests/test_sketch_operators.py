@@ -1,4 +1,4 @@
-"""The curve, the Bloom filter, the heavy hitters and the Gauss transform, against plain versions."""
+"""The curve, Bloom filter, heavy hitters and Gauss transform, against plain versions."""
 
 import math
 from collections import Counter
@@ -50,7 +50,8 @@ def test_what_passes_the_filters_follows_the_keys_and_loses_none(cramped, filter
     keys = coordinates(cramped, 0, 300_000, 20)
     for stored in (200_000, 2_000_000):
         rows = coordinates(cramped, stored)
-        likely, shared = likely_rows(rows, keys, COORDINATE, filter_bytes), min(stored // 20, 15_000)
+        likely = likely_rows(rows, keys, COORDINATE, filter_bytes)
+        shared = min(stored // 20, 15_000)
         assert likely.join(keys, COORDINATE, "left_semi").count() == shared
         assert likely.count() < shared + 0.6 * 15_000
 
