@@ -32,7 +32,10 @@ def read_ranks(path: Path | str) -> dict[bytes, int]:
 
 
 def encode(text: Column | str, ranks: Mapping[bytes, int]) -> Column:
-    """The ids of a whole text; none for a null or empty one. There are no special tokens."""
+    """The ids of a whole text; none for a null or empty one. There are no special tokens.
+
+    A task needs about 50 bytes for each byte of its longest text, or 100 if that has no spaces.
+    """
     cache = PieceCache(Merger(ranks).encode_pieces)
 
     def encode_block(block: Block) -> list[pa.Array]:

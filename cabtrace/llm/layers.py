@@ -174,4 +174,5 @@ def _windows(stream: Stream) -> Iterator[Decoded]:
                 return
             del held[: WINDOW_BYTES - OVERLAP_BYTES]
             offset += WINDOW_BYTES - OVERLAP_BYTES
-    yield window(bytes(held), doubtful=stream.name == "zlib" and extent[0] > 0 and not stream.intact)
+    doubtful = stream.name == "zlib" and extent[0] > 0 and not stream.intact
+    yield window(bytes(held), doubtful=doubtful)

@@ -56,7 +56,7 @@ def build_index(
 
     It goes to the new `folder`, from which `spark.read.parquet` opens it again, or else lasts for
     this run. A null text has no words. Each row is a document, even if its doc_id is null or
-    repeats.
+    repeats. A task needs about 15 bytes for each byte of its longest text.
     """
     texts = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     postings = texts.mapInArrow(partial(_invert, segment_bytes=segment_bytes), INDEX_SCHEMA)

@@ -85,7 +85,8 @@ def assess(text: Column | str, model: ChainModel, limits: Limits = Limits()) ->
     - boilerplate_lines: the numbers of the other lines, from 0.
     - kept: not base_failed, and content_share is high enough.
 
-    A null or blank text has zeros throughout and is not kept.
+    A null or blank text has zeros throughout and is not kept. A task needs about 20 bytes for each
+    byte of its longest text.
     """
     return per_block(text, partial(_assess_block, model=model, limits=limits), _REPORT)
 

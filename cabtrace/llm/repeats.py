@@ -44,7 +44,7 @@ def remove_repeats(documents: DataFrame, window: int = WINDOW_WORDS, **sizes: in
     within one document. Kept words keep the white space after them. The columns n_words and
     n_removed are added or replaced, and an `n_chars` is brought up to date. A null text stays null
     and has no words. Rows that share a doc_id do not count against each other, and a row without
-    one is left alone. A task needs about 30 bytes for each byte of its longest text.
+    one is left alone. A task needs about 20 bytes for each byte of its longest text.
     """
 
     def later_spans() -> DataFrame:

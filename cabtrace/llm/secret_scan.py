@@ -98,7 +98,7 @@ def find_secrets(text: Column | str, max_unpacked_bytes: float = math.inf) -> Co
     Matches of one kind in one layer are leftmost and do not overlap. Those in the text itself have
     no encodings and are always reported. Neither depth nor size is limited. Compressed content is
     scanned in windows of 4 MiB, which find any secret that takes up to 256 KiB of it. Besides
-    those, a task needs about 30 bytes for each byte of its longest text.
+    those, a task needs a few copies of its longest text, or 50 of a line with deep escapes.
 
     The time grows with what a text unpacks to. For hostile input, `max_unpacked_bytes` bounds that:
     a stream that does not fit is left after one more window, and reported as kind "unscanned".

@@ -120,6 +120,7 @@ def write_token_files(
     A null or empty text is just `end_id`. Every row is written: those without a doc_id come first,
     and those that share one follow the order of their texts' hashes. A file is closed after the
     block of texts that takes it past `file_tokens`. The catalog lists doc_id, file and n_tokens.
+    A task needs about 50 bytes for each byte of its longest text, and more if that has no spaces.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     highest_id = max(end_id, *Tokenizer.from_str(definition).get_vocab().values())

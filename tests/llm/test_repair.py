@@ -63,7 +63,8 @@ def test_a_hand_worked_conversation(spark):
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("part_bytes", [1 << 30, 150])
 def test_odd_conversations_are_mended_alike_whole_and_in_parts(spark, part_bytes):
-    draw, roles = random.Random(6), ["user", "assistant"] * 3 + ["system", "User", "agent", "", None]
+    draw = random.Random(6)
+    roles = ["user", "assistant"] * 3 + ["system", "User", "agent", "", None]
     texts = [*ODD_TEXTS, "Fine. \n", "No! ", *(f"Turn {n}." for n in range(40))]
     rows = [
         (draw.choice([1, None, n // 20]), draw.choice([n, n, 7, None]), draw.choice(roles), text)
