@@ -2,6 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given. An empty input gives an empty output.
+No text is cut, and each operator's docstring says how much memory a very long one takes.
 """
 
 import argparse
@@ -24,7 +25,8 @@ from cabtrace.sources.scratch import materialize_only, release
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, short, repetitive or mostly boilerplate.
 
-    The line model learns from the folder's own labelled documents.
+    The line model learns from the folder's own labelled documents. Each row is judged alone, so
+    repeated rows stay or go together.
     """
     labelled, labels = read_corpus(spark, sf_dir), read_corpus(spark, sf_dir, "labels")
     return quality.keep_good(docs, quality.fit_line_model(labelled, labels))
@@ -39,7 +41,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts with ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop texts with ten consecutive words of a benchmark item, or all of a shorter one.
+
+    A null text, and a null item, have no words. Rows that share a doc_id stay or go together.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
