@@ -7,7 +7,8 @@
    for work that is linear in its size.
 4. In buckets that still hold several components, the *strays* outside the largest meet all other
    members, block against block. No two bucket mates are thus left both unconnected and unchecked.
-   Where strays abound, as in pages from one template, an exact bound first rules out the hopeless.
+   Where strays abound, as in pages from one template, two exact bounds come first. One rules
+   out hopeless documents, and for the other only small bitmaps meet, in far larger blocks.
 
 A task skips pairs that it has already connected, estimates the rest from their registers, verifies
 the plausible ones on their full shingle sets, and returns a spanning forest, never all pairs.
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabtrace.llm.bitmaps import possible_mates, sizes_and_bitmaps
 from cabtrace.llm.blocks import Block, bounds_of, per_block, ranges, sums, valid_text
 from cabtrace.llm.corpus import shared_keys, without_documents
 from cabtrace.llm.set_sketch import REGISTERS, may_reach, shingle_sets, sketch
@@ -31,8 +33,9 @@ from cabtrace.sources.scratch import materialize, materialize_only, release, sup
 
 BANDS = REGISTERS // 8
 
-# What a document weighs in a block beside its text, which bounds the documents per block.
+# What a document weighs in a block beside its text or bitmap, which bounds the documents per block.
 _DOCUMENT_BYTES = 2048
+_BITMAP_ROW_BYTES = 128
 _ONE_VISITOR_IN = 8
 
 
@@ -54,7 +57,8 @@ def near_duplicate_classes(
     of 2%.
 
     A text without words, or a row without a doc_id, is linked with nothing and kept. Rows that
-    share a doc_id count as one document with the links of all their texts.
+    share a doc_id count as one document with the links of all their texts. A task needs about 30
+    bytes for each byte of its longest text.
     """
     texts = documents.select(F.col("doc_id").cast("long"), valid_text("text").alias("text"))
     settings = _Settings(shingle_words, min_percent, block_bytes)
@@ -133,7 +137,11 @@ def _link_bucket_mates(members: DataFrame, texts: DataFrame, settings: _Settings
         return labels.toDF("a", "b")
     if most_strays * _DOCUMENT_BYTES > settings.block_bytes:
         contested = materialize(_within_reach(contested, suspects, settings), "within-reach")
-    return _link_tiles(_block_pairs(contested, suspects), settings).union(labels)
+        visits = _promising_visits(contested, suspects, settings)
+    else:
+        visits = _visits(contested)
+    tiles = _as_tiles(visits.join(suspects, "doc_id"), F.col("block"), F.col("host"), "text")
+    return _link_tiles(tiles, settings).union(labels)
 
 
 def _with_parts(documents: DataFrame, group: Sequence[str], block_bytes: int) -> DataFrame:
@@ -153,7 +161,7 @@ def _overlapping_blocks(suspects: DataFrame, block_bytes: int) -> DataFrame:
              ELSE array(part) END""")
     seats = _with_parts(suspects, ["family"], block_bytes).withColumn("part", F.explode(visited))
     block = F.xxhash64("family", "part")
-    return _as_tiles(seats.withColumn("component", F.col("doc_id")), block, block)
+    return _as_tiles(seats.withColumn("component", F.col("doc_id")), block, block, "text")
 
 
 def _blocks_by_component(suspects: DataFrame, labels: DataFrame, block_bytes: int) -> DataFrame:
@@ -226,8 +234,37 @@ def _within_reach(contested: DataFrame, suspects: DataFrame, settings: _Settings
     )
 
 
-def _block_pairs(seats: DataFrame, suspects: DataFrame) -> DataFrame:
-    """Tiles in which every stray meets every other member of its buckets.
+def _promising_visits(seats: DataFrame, suspects: DataFrame, settings: _Settings) -> DataFrame:
+    """The `_visits` that can lead to a link, found with bitmaps in place of the texts."""
+    summarise = partial(sizes_and_bitmaps, width=settings.shingle_words)
+    members = seats.selectExpr("doc_id", "block AS home").distinct().join(suspects, "doc_id")
+    summary = per_block("text", summarise, "size long, bitmap binary").alias("summary")
+    bitmaps = materialize(members.select("doc_id", "home", "family", summary), "bitmaps")
+    weighed = bitmaps.withColumn("weight", F.length("summary.bitmap") + _BITMAP_ROW_BYTES)
+    parts = _with_parts(weighed, ["family"], settings.block_bytes)
+    placed = parts.select("doc_id", F.xxhash64("family", "part").alias("block")).distinct()
+    reseated = sized_join(seats.drop("block"), materialize(placed, "placed"), ["doc_id"])
+    visits = _visits(reseated).join(bitmaps, "doc_id")
+
+    def screen_tile(tile: pa.Table) -> pa.Table:
+        sizes, homes, *camps = (tile[n].to_numpy() for n in ("size", "home", "component", "block"))
+        camps = camps[:1] if tile["low"][0] == tile["high"][0] else camps
+        found = possible_mates(sizes, tile["bitmap"].to_pylist(), settings.min_percent, *camps)
+        pairs = [(one, host) for one, mates in found for host in np.unique(homes[mates])]
+        rows, hosts = np.array(pairs, np.int64).reshape(-1, 2).T
+        own = tile.select(["doc_id", "component", "home"]).take(rows)
+        return own.append_column("host", pa.array(hosts))
+
+    promising = (
+        _as_tiles(visits, F.col("block"), F.col("host"), "home", "summary.*")
+        .groupBy("low", "high")
+        .applyInArrow(screen_tile, "doc_id long, component long, home long, host long")
+    )
+    return materialize(promising.withColumnRenamed("home", "block").distinct(), "visits")
+
+
+def _visits(seats: DataFrame) -> DataFrame:
+    """The `host` blocks to which documents go, so that every stray meets all its bucket mates.
 
     A document travels only to the blocks in which it has such a bucket mate.
     """
@@ -238,13 +275,12 @@ def _block_pairs(seats: DataFrame, suspects: DataFrame) -> DataFrame:
         sized_join(seats.where("NOT stray"), with_strays, ["bucket"], spread_by=["doc_id"])
     )
     # Partitioning by document serves both the removal of repeats and the join.
-    visits = visits.select("doc_id", "component", "block", "host").repartition("doc_id").distinct()
-    return _as_tiles(visits.join(suspects, "doc_id"), F.col("block"), F.col("host"))
+    return visits.select("doc_id", "component", "block", "host").repartition("doc_id").distinct()
 
 
-def _as_tiles(visits: DataFrame, block: Column, host: Column) -> DataFrame:
+def _as_tiles(visits: DataFrame, block: Column, host: Column, *carried: str) -> DataFrame:
     low, high = F.least(block, host).alias("low"), F.greatest(block, host).alias("high")
-    return visits.select(low, high, block.alias("block"), "doc_id", "component", "text")
+    return visits.select(low, high, block.alias("block"), "doc_id", "component", *carried)
 
 
 def _link_tiles(tiles: DataFrame, settings: _Settings) -> DataFrame:

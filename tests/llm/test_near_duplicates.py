@@ -1,11 +1,12 @@
 import random
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
 
 from cabtrace.llm import queries, set_sketch, sql
+from cabtrace.llm.bitmaps import possible_mates, sizes_and_bitmaps
 from cabtrace.llm.blocks import Block
 from cabtrace.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
 from tests.helpers import assert_as_stated, assert_rows, rows_of
@@ -23,6 +24,10 @@ def edited(text: str, edits: int, draw: random.Random) -> str:
     return " ".join(words)
 
 
+def template_page(draw: random.Random) -> str:
+    return " ".join(f"w{n}" if n % 6 else f"w{n}-{draw.randrange(4)}" for n in range(300))
+
+
 def sketches(*texts: str) -> np.ndarray:
     return set_sketch.sketch(set_sketch.shingle_sets(Block.of(texts), 1))
 
@@ -67,6 +72,30 @@ def test_pairs_exactly_at_the_threshold_share_a_band_and_pass_the_estimate():
         assert set_sketch.may_reach(a, 40, b[None], np.array([50]), 0.8).all()
 
 
+@pytest.mark.parametrize("min_percent", [30, 80])
+def test_bitmaps_rule_out_no_similar_pair_but_most_others(min_percent):
+    draw = random.Random(3)
+    spans = [(first, first + draw.randint(1, 300)) for first in draw.choices(range(40), k=150)]
+    texts = [*(numbered(*span) for span in spans), *(template_page(draw) for _ in range(50))]
+    sizes, bitmaps = sizes_and_bitmaps(Block.of(texts), 2)
+    mates = possible_mates(sizes, bitmaps.to_pylist(), min_percent, np.arange(len(texts)))
+    passed = {(one, other) for one, others in mates for other in others}
+    sets = [set(pairwise(text.split())) or {text} for text in texts]
+    pairs = permutations(enumerate(sets), 2)
+    similar = {(i, j) for (i, a), (j, b) in pairs if 100 * len(a & b) >= min_percent * len(a | b)}
+    assert similar <= passed
+    assert min_percent < 80 or len(passed) < 1.3 * len(similar) and max(passed)[0] < len(spans)
+
+
+@pytest.mark.side_by_side
+def test_pages_that_differ_only_in_a_few_values_per_slot(spark):
+    draw = random.Random(4)
+    pages = [template_page(draw) for _ in range(250)]
+    rows = list(enumerate([*pages, *(edited(page, n, draw) for n, page in enumerate(pages[:25]))]))
+    classes = near_duplicate_classes(documents(spark, rows), shingle_words=2, block_bytes=20_000)
+    assert_rows(classes, classes_by_brute_force(rows, 2))
+
+
 @pytest.mark.side_by_side
 def test_odd_texts_chains_and_the_exact_threshold(spark):
     long = prose(9, 150_000)
