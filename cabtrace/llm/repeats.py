@@ -4,6 +4,7 @@
    can hold a repeat, and equal excerpts are worked on once.
 2. The windows that do recur are confirmed, and neighbours that always occur together are joined
    into one *passage*. Every occurrence of such a window thus lies in an occurrence of its passage.
+   A stretch that is the same wherever its anchor occurs is confirmed whole, as one *unit*.
 3. The passages are dealt to shards of bounded size, and each is compiled into an automaton.
 4. Each excerpt runs through the automata that have a passage which could begin in it. They compare
    the words themselves and say where the passages lie. A busy shard is compiled by several tasks.
@@ -20,9 +21,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabtrace.llm.blocks import NOT_SPACE, Block, blocks_of, bounds_of, owners, ranges, valid_text
-from cabtrace.llm.corpus import shared_keys
-from cabtrace.llm.windows import Windows
+from cabtrace.llm.blocks import (
+    NOT_SPACE,
+    Block,
+    binary_array,
+    blocks_of,
+    bounds_of,
+    owners,
+    sums,
+    valid_text,
+)
+from cabtrace.llm.windows import LONGEST_STRETCH, Windows
 from cabtrace.operators.skew import sized_join
 from cabtrace.session import shuffle_partitions
 from cabtrace.sources.scratch import materialize, materialize_only, release
@@ -33,6 +42,10 @@ _DOCUMENT = ["doc_id", "text_hash"]
 _FINGERPRINT = ["high", "low"]
 # This bounds a passage too, and so the depth of an automaton.
 _WINDOWS_PER_EXCERPT = 512
+# A stretch travels as one number: its start times this, its length times two, and if it is a unit.
+_START_FACTOR = 4 * LONGEST_STRETCH
+_UNIT_SCHEMA = """excerpt long, first_id long, last_id long, start int, length int, high long,
+    low int, next long"""
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -84,23 +97,23 @@ def find_repeats(
     """
     placed = materialize_only(partial(_excerpts, documents, window), "placed-excerpts")
     ids = [F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")]
-    distinct = placed.groupBy("digest", "words").agg(*ids)
+    distinct = placed.groupBy("digest", "words", "unit_lengths").agg(*ids)
     numbered = distinct.withColumn("excerpt", F.monotonically_increasing_id())
     excerpts = materialize(numbered, "excerpts")
 
-    schema = "excerpt long, first_id long, last_id long, start int, high long, low int, next long"
-    listed = excerpts.drop("digest").mapInArrow(partial(_list_windows, window=window), schema)
-    windows = materialize(listed, "windows")
-    stored = materialize(_passages(windows, excerpts, window), "passages")
+    listed = excerpts.drop("digest").mapInArrow(partial(_list_units, window=window), _UNIT_SCHEMA)
+    units = materialize(listed, "units")
+    stored = materialize(_passages(units, excerpts, window), "passages")
     size = stored.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     shards = max(size // shard_bytes + 1, shuffle_partitions(documents.sparkSession))
     passages = stored.withColumn("shard", F.pmod(F.xxhash64("excerpt"), F.lit(shards)))
 
     heads = passages.select(*_FINGERPRINT, "shard")
-    wanted = sized_join(windows, heads, _FINGERPRINT, spread_by=["excerpt"])
+    wanted = sized_join(units, heads, _FINGERPRINT, spread_by=["excerpt"])
     routes = materialize(wanted.select("excerpt", "shard").distinct(), "excerpt-routes")
-    release(windows)
-    found = materialize(_occurrences(passages, excerpts, routes, excerpts_per_task), "occurrences")
+    release(units)
+    per_task = min(2 * routes.count() // shards + 1, excerpts_per_task)
+    found = materialize(_occurrences(passages, excerpts, routes, per_task), "occurrences")
     release(stored, excerpts, routes)
     located = sized_join(placed.drop("words"), found, ["digest"], spread_by=["doc_id", "offset"])
     return located.selectExpr(
@@ -115,32 +128,36 @@ def _excerpts(documents: DataFrame, window: int) -> DataFrame:
         F.xxhash64("text").alias("text_hash"),
         valid_text("text").alias("text"),
     )
-    schema = "doc_id long, text_hash long, anchor long, start int, end int"
-    runs = materialize(texts.mapInArrow(partial(_list_anchors, window=window), schema), "anchors")
-    shared = shared_keys(runs, "anchor", "doc_id").select("anchor")
-    suspect = sized_join(runs, shared, ["anchor"], "left_semi", spread_by=["doc_id", "start"])
-    stretches = suspect.groupBy(_DOCUMENT).agg(
-        F.expr("sort_array(array_except(collect_list(start), collect_list(end))) AS starts"),
-        F.expr("sort_array(array_except(collect_list(end), collect_list(start))) AS ends"),
+    schema = "doc_id long, text_hash long, anchor long, content long, stretch long"
+    runs = materialize(texts.mapInArrow(partial(_list_stretches, window=window), schema), "anchors")
+    shared = runs.groupBy("anchor").agg(
+        F.expr("min(doc_id) < max(doc_id) AS recurs"),
+        F.expr("int(min(content) = max(content)) AS is_unit"),
+    )
+    shared = materialize(shared.where("recurs").drop("recurs"), "shared-anchors")
+    suspect = (
+        sized_join(runs, shared, ["anchor"], spread_by=["doc_id", "stretch"])
+        .groupBy(_DOCUMENT)
+        .agg(F.expr("sort_array(collect_set(stretch + is_unit)) AS stretches"))
     )
     return (
-        sized_join(texts, materialize(stretches, "suspect-stretches"), _DOCUMENT)
+        sized_join(texts, materialize(suspect, "suspect-stretches"), _DOCUMENT)
         .mapInArrow(
             partial(_cut_excerpts, window=window),
-            "doc_id long, text_hash long, offset long, words string",
+            "doc_id long, text_hash long, offset long, words string, unit_lengths binary",
         )
         .withColumn("digest", F.unhex(F.sha2("words", 256)))
     )
 
 
-def _passages(windows: DataFrame, excerpts: DataFrame, window: int) -> DataFrame:
+def _passages(units: DataFrame, excerpts: DataFrame, window: int) -> DataFrame:
     """Each passage's `words`, first_id and first window's fingerprint, and its `excerpt`.
 
-    A window and the next always occur together if the same word follows it everywhere, and the
+    A unit and the next always occur together if the same word follows it everywhere, and the
     next occurs no more often.
     """
     recurring = (
-        windows.groupBy(_FINGERPRINT)
+        units.groupBy(*_FINGERPRINT, "length")
         .agg(
             F.expr("min_by(excerpt, first_id) AS excerpt"),
             F.expr("min_by(start, first_id) AS start"),
@@ -150,10 +167,10 @@ def _passages(windows: DataFrame, excerpts: DataFrame, window: int) -> DataFrame
         )
         .where("recurs")
     )
-    along = Window.partitionBy("excerpt").orderBy("start")
-    adjacent = F.lead("start").over(along).eqNullSafe(F.col("start") + 1)
+    along, after = Window.partitionBy("excerpt").orderBy("start"), F.expr("start + length")
+    adjacent = F.lead("start").over(along).eqNullSafe(after)
     joined = adjacent & (F.lead("uses").over(along) == F.col("uses")) & ~F.col("forks")
-    last = F.when(F.col("joined"), F.lead("start").over(along)).otherwise(F.col("start"))
+    last = F.when(F.col("joined"), F.lead(after).over(along)).otherwise(after) - 1
     return (
         recurring.withColumn("joined", joined)
         .withColumn("opens", ~F.lag("joined", default=False).over(along))
@@ -217,43 +234,52 @@ def _as_symbols(words: str) -> str:
     return f" {words} ".encode().decode("latin-1")
 
 
-def _list_anchors(batches: Batches, window: int) -> Batches:
-    """A row for each run [start, end) of a text's windows that have one anchor."""
+def _list_stretches(batches: Batches, window: int) -> Batches:
     for batch in batches:
         for rows, block in blocks_of(batch["text"]):
             windows = Windows(block, window)
-            anchors = windows.anchors()
-            firsts = np.flatnonzero((windows.start == 0) | (anchors != np.roll(anchors, 1)))
-            starts = windows.start[firsts].astype(np.int32)
-            ends = starts + np.diff(firsts, append=len(anchors)).astype(np.int32)
+            firsts, lengths, anchors, contents = windows.stretches()
             keys = batch[rows].select(_DOCUMENT).take(windows.owner[firsts])
-            yield _extended(keys, anchor=anchors[firsts], start=starts, end=ends)
+            packed = windows.start[firsts] * _START_FACTOR + 2 * lengths
+            yield _extended(keys, anchor=anchors, content=contents, stretch=packed)
 
 
 def _cut_excerpts(batches: Batches, window: int) -> Batches:
+    """Adjoining stretches as excerpts, each with a byte for the length of each of its units."""
     for batch in batches:
         for rows, block in blocks_of(batch["text"]):
-            starts, ends = (batch[name][rows].flatten().to_numpy() for name in ("starts", "ends"))
-            pieces = (ends - starts - 1) // _WINDOWS_PER_EXCERPT + 1
-            stretch = owners(bounds_of(pieces))
-            texts = owners(bounds_of(batch["starts"][rows].value_lengths().to_numpy()))[stretch]
-            offsets = starts[stretch] + ranges(np.zeros_like(pieces), pieces) * _WINDOWS_PER_EXCERPT
-            counts = np.minimum(ends[stretch] - offsets, _WINDOWS_PER_EXCERPT)
-            words = Windows(block, window).spell(texts, offsets, counts)
-            yield _extended(batch[rows].select(_DOCUMENT).take(texts), offset=offsets, words=words)
-
-
-def _list_windows(batches: Batches, window: int) -> Batches:
-    """A row for each window of each excerpt, with a 96-bit fingerprint."""
+            listed = batch["stretches"][rows]
+            texts = owners(bounds_of(listed.value_lengths().to_numpy()))
+            starts, rest = np.divmod(listed.flatten().to_numpy(), _START_FACTOR)
+            lengths, is_unit = np.divmod(rest, 2)
+            opens = (texts != np.roll(texts, 1)) | (starts != np.roll(starts + lengths, 1))
+            pieces = (starts - starts[opens][opens.cumsum() - 1]) // _WINDOWS_PER_EXCERPT
+            firsts = np.flatnonzero(opens | (pieces != np.roll(pieces, 1)))
+            bounds, n_units = np.append(firsts, len(starts)), np.where(is_unit, 1, lengths)
+            units = np.repeat(lengths // n_units, n_units).astype(np.uint8)
+            place = (texts[firsts], starts[firsts])
+            yield _extended(
+                batch[rows].select(_DOCUMENT).take(place[0]),
+                offset=place[1],
+                words=Windows(block, window).spell(*place, sums(lengths, bounds)),
+                unit_lengths=binary_array(units, bounds_of(n_units)[bounds]).cast(pa.binary()),
+            )
+
+
+def _list_units(batches: Batches, window: int) -> Batches:
+    """A row for each unit of each excerpt, with the 96-bit fingerprint of its first window."""
     for batch in batches:
         for rows, block in blocks_of(batch["words"]):
             windows = Windows(block, window)
+            lengths = np.frombuffer(Block.of(batch["unit_lengths"][rows]).data, np.uint8)
+            firsts = bounds_of(lengths)[:-1]
             yield _extended(
-                batch[rows].select(["excerpt", "first_id", "last_id"]).take(windows.owner),
-                start=windows.start.astype(np.int32),
-                high=windows.fingerprints(),
-                low=windows.fingerprints(seed=1).astype(np.int32),
-                next=windows.followers(),
+                batch[rows].select(["excerpt", "first_id", "last_id"]).take(windows.owner[firsts]),
+                start=windows.start[firsts].astype(np.int32),
+                length=lengths.astype(np.int32),
+                high=windows.fingerprints()[firsts],
+                low=windows.fingerprints(seed=1)[firsts].astype(np.int32),
+                next=windows.followers()[firsts + lengths - 1],
             )
 
 

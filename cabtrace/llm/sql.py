@@ -55,7 +55,9 @@ FROM (SELECT doc_id, len(words) AS n_words FROM texts) LEFT JOIN hits USING (doc
 GROUP BY doc_id, n_words
 """
 
-WORDS_LEFT_BY_REPEATS = r"""
+_FIFTY_WORDS = ", ".join(f"lead(word, {n}) OVER w" for n in range(50))
+
+WORDS_LEFT_BY_REPEATS = rf"""
 WITH texts AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
@@ -63,9 +65,8 @@ WITH texts AS (
     SELECT doc_id, len(words) AS n, unnest(words) AS word, generate_subscripts(words, 1) AS place
     FROM texts
 ), windows AS (
-    SELECT *, string_agg(word, ' ') OVER (
-        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING) AS phrase
-    FROM placed
+    SELECT *, md5_number(concat_ws(' ', {_FIFTY_WORDS})) AS phrase
+    FROM placed WINDOW w AS (PARTITION BY doc_id ORDER BY place)
 ), judged AS (
     SELECT doc_id, place, word,
            place + 49 <= n AND doc_id > min(doc_id) OVER (PARTITION BY phrase) AS repeated

@@ -3,22 +3,33 @@
 A *word* is a run of bytes other than ASCII white space, and a *window* is a fixed number of
 consecutive words of one text. Its *anchor* is the lowest fingerprint among the shorter runs of
 words inside it (Schleimer, Wilkerson and Aiken, "Winnowing", 2003). Neighbouring windows mostly
-have the same anchor, so a text has far fewer anchors than windows.
+have the same anchor and form a *stretch*, so a text has far fewer of those than windows.
 """
 
 import hashlib
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from cabtrace.llm.blocks import NOT_SPACE, Block, bounds_of, mix, owners, ranges
+from cabtrace.llm.blocks import NOT_SPACE, Block, bounds_of, mix, owners, ranges, sums
 
+LONGEST_STRETCH = 64
 _LONGEST_SPELLED_WORD = 64
 
 
+class Stretches(NamedTuple):
+    """Each stretch's first window, number of windows, anchor, and a hash of all its words."""
+
+    firsts: np.ndarray
+    lengths: np.ndarray
+    anchors: np.ndarray
+    contents: np.ndarray
+
+
 class Windows:
     """Window `i` of a block lies in the text `owner[i]`, from its word `start[i]` on."""
 
@@ -38,10 +49,20 @@ class Windows:
         return mix(_by_doubling(seeded, self._width, _chained)[self._places]).view(np.int64)
 
     def anchors(self) -> np.ndarray:
-        words = (self._width + 2) // 3
+        words = (self._width + 1) // 2
         inner = _by_doubling(self._hashes, words, _chained)
         return _by_doubling(inner, self._width - words + 1, np.minimum)[self._places].view(np.int64)
 
+    def stretches(self) -> Stretches:
+        anchors = self.anchors()
+        changes = np.flatnonzero((self.start == 0) | (anchors != np.roll(anchors, 1)))
+        sizes = np.diff(changes, append=len(anchors))
+        places = ranges(np.zeros_like(changes), sizes) % LONGEST_STRETCH
+        bounds = np.append(np.flatnonzero(places == 0), len(anchors))
+        contents = sums(mix((self.fingerprints() + places).view(np.uint64)), bounds, np.uint64)
+        firsts = bounds[:-1]
+        return Stretches(firsts, np.diff(bounds), anchors[firsts], contents.view(np.int64))
+
     def followers(self) -> np.ndarray:
         """A hash of the word after each window, or 0 at the end of a text."""
         after = self._places + self._width
