@@ -2,7 +2,7 @@
 
 Five Parquet tables cannot be written in one transaction, so a load is made safe to repeat instead.
 A batch is known by a fingerprint of its records. Its range of trip ids goes into the table
-`load_log` before any row is written, and a second entry marks it complete. After a stop, run the
+`load_log` before any trip is written, and a second entry marks it complete. After a stop, run the
 same load again: it finds its ids and adds only the rows that are absent. One writer at a time.
 
 Records are checked and parsed on their way into one staging table, and only their keys are sorted
@@ -98,9 +98,10 @@ def _checked(records: DataFrame) -> DataFrame:
 
 def _load_staged(staged: DataFrame, folder: str) -> LoadedBatch:
     """Load stored, `_checked` records that each have a unique `place`."""
-    store = create_store(staged.sparkSession, folder)
+    spark = staged.sparkSession
+    store = create_store(spark, folder)
     numbering, uses, (last_trip, last_point) = side_by_side(
-        store.spark,
+        spark,
         [
             partial(_number, staged),
             partial(_coordinate_uses, batch_fixes(staged, ["place"])),
@@ -116,8 +117,6 @@ def _load_staged(staged: DataFrame, folder: str) -> LoadedBatch:
         return batch
 
     log.info("%s %s", "Resuming" if entries else "Loading", batch)
-    if not entries:
-        _record(store, batch, last_point, complete=False)
     trip_id = F.col("trip_id")
     accepted = numbered.where("refusal IS NULL").withColumn("trip_id", trip_id + first_trip_id)
     in_batch = trip_id.between(first_trip_id, first_trip_id + trips - 1)
@@ -127,22 +126,26 @@ def _load_staged(staged: DataFrame, folder: str) -> LoadedBatch:
             rows = absent_rows(rows, store.table(name).where(in_batch), STORE_KEYS[name])
         write_table(rows, folder, name, "append")
 
-    def append_tracks() -> None:
-        points, hot = _store_points(uses, store, last_point)
-        fixes = with_point_ids(batch_fixes(staged, ["place"]), points, hot)
-        paths = fixes.join(with_start_month(accepted).select("place", "trip_id", MONTH), "place")
-
-        def summarise() -> None:
-            add_point_uses(store.spark, folder, most_used_points(uses, points), batch_id)
-
-        side_by_side(store.spark, [partial(append, "trip_paths", paths), summarise])
+    def append_trips() -> None:
+        if not entries:
+            _record(store, batch, last_point, complete=False)
+        side_by_side(spark, [partial(append, *table) for table in trip_tables(accepted).items()])
 
     def quarantine() -> None:
         set_aside = staged.where("refusal IS NOT NULL").drop("place", "record_hash", "track")
         save_result(set_aside, f"{folder}/quarantine", batch_id)
 
-    small_tables = [partial(append, name, rows) for name, rows in trip_tables(accepted).items()]
-    side_by_side(store.spark, [append_tracks, *small_tables, quarantine])
+    def append_paths() -> None:
+        fixes = with_point_ids(batch_fixes(staged, ["place"]), points, hot)
+        dated = with_start_month(accepted).select("place", "trip_id", MONTH)
+        append("trip_paths", fixes.join(dated, "place"))
+
+    def summarise() -> None:
+        add_point_uses(spark, folder, most_used_points(uses, points), batch_id)
+
+    append_points = partial(_store_points, uses, store, last_point)
+    points, hot = side_by_side(spark, [append_points, append_trips, quarantine])[0]
+    side_by_side(spark, [append_paths, summarise])
     _record(store, batch, last_point, complete=True)
     return batch
 
