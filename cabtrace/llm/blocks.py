@@ -111,22 +111,20 @@ class Block(NamedTuple):
         """Whether each byte is in a `byte_class`."""
         return np.frombuffer(self.data.translate(members), bool)
 
-    def run_starts(self, members: bytes) -> np.ndarray:
-        """Where the `runs` of a `byte_class` begin."""
-        inside = self.mask(members)
-        continues = np.append(False, inside)
-        continues[self.bounds] = False
-        return np.flatnonzero(inside & ~continues[:-1])
-
-    def runs(self, members: bytes) -> Runs:
-        """The longest runs of a `byte_class` within each text. Only equal runs share an id."""
+    def run_extents(self, members: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Where the `runs` of a `byte_class` begin, and their lengths."""
         inside = self.mask(members)
         edge = np.ones(len(inside) + 1, bool)
         edge[1:-1] = inside[1:] != inside[:-1]
         edge[self.bounds] = True
         starts, lasts = np.flatnonzero(edge[:-1] & inside), np.flatnonzero(edge[1:] & inside)
+        return starts, lasts - starts + 1
+
+    def runs(self, members: bytes) -> Runs:
+        """The longest runs of a `byte_class` within each text. Only equal runs share an id."""
+        starts, lengths = self.run_extents(members)
         packed = self.data.translate(None, bytes(byte for byte in range(256) if not members[byte]))
-        coded = binary_array(packed, bounds_of(lasts - starts + 1)).dictionary_encode()
+        coded = binary_array(packed, bounds_of(lengths)).dictionary_encode()
         ids = coded.indices.to_numpy().astype(np.int64)
         return Runs(ids, coded.dictionary, starts, np.searchsorted(starts, self.bounds))
 

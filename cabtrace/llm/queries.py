@@ -126,7 +126,11 @@ def warc_round_trip(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut repeated passages of 50 words from every document, and give a digest of what is left."""
-    single_spaced = F.regexp_replace(valid_text("text"), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    spaced = valid_text("text")
+    # Plain replacements are several times as fast as a pattern for all white space.
+    for control in "\t\n\v\f\r":
+        spaced = F.replace(spaced, F.lit(control), F.lit(" "))
+    single_spaced = F.regexp_replace(spaced, "   *", " ")
     return remove_repeats(read_corpus(spark, data_dir).select("doc_id", "text")).select(
         "doc_id", "n_words", "n_removed", F.sha2(F.trim(single_spaced), 256).alias("kept_sha256")
     )

@@ -31,7 +31,7 @@ from cabtrace.llm.blocks import (
     sums,
     valid_text,
 )
-from cabtrace.llm.windows import LONGEST_STRETCH, Windows
+from cabtrace.llm.windows import LONGEST_STRETCH, Windows, spell
 from cabtrace.operators.skew import sized_join
 from cabtrace.session import shuffle_partitions
 from cabtrace.sources.scratch import materialize, materialize_only, release
@@ -46,6 +46,9 @@ _WINDOWS_PER_EXCERPT = 512
 _START_FACTOR = 4 * LONGEST_STRETCH
 _UNIT_SCHEMA = """excerpt long, first_id long, last_id long, start int, length int, high long,
     low int, next long"""
+_FOR_HASHES = {"parquet.enable.dictionary": "false"}
+# Windows take many passes over their block, which is fastest if it stays in the processor's cache.
+_BLOCK_BYTES = 256 << 10
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -102,7 +105,7 @@ def find_repeats(
     excerpts = materialize(numbered, "excerpts")
 
     listed = excerpts.drop("digest").mapInArrow(partial(_list_units, window=window), _UNIT_SCHEMA)
-    units = materialize(listed, "units")
+    units = materialize(listed, "units", _FOR_HASHES)
     stored = materialize(_passages(units, excerpts, window), "passages")
     size = stored.agg(F.sum(F.octet_length("words"))).first()[0] or 0
     shards = max(size // shard_bytes + 1, shuffle_partitions(documents.sparkSession))
@@ -129,7 +132,8 @@ def _excerpts(documents: DataFrame, window: int) -> DataFrame:
         valid_text("text").alias("text"),
     )
     schema = "doc_id long, text_hash long, anchor long, content long, stretch long"
-    runs = materialize(texts.mapInArrow(partial(_list_stretches, window=window), schema), "anchors")
+    listed = texts.mapInArrow(partial(_list_stretches, window=window), schema)
+    runs = materialize(listed, "anchors", _FOR_HASHES)
     shared = runs.groupBy("anchor").agg(
         F.expr("min(doc_id) < max(doc_id) AS recurs"),
         F.expr("int(min(content) = max(content)) AS is_unit"),
@@ -236,7 +240,7 @@ def _as_symbols(words: str) -> str:
 
 def _list_stretches(batches: Batches, window: int) -> Batches:
     for batch in batches:
-        for rows, block in blocks_of(batch["text"]):
+        for rows, block in blocks_of(batch["text"], _BLOCK_BYTES):
             windows = Windows(block, window)
             firsts, lengths, anchors, contents = windows.stretches()
             keys = batch[rows].select(_DOCUMENT).take(windows.owner[firsts])
@@ -261,7 +265,7 @@ def _cut_excerpts(batches: Batches, window: int) -> Batches:
             yield _extended(
                 batch[rows].select(_DOCUMENT).take(place[0]),
                 offset=place[1],
-                words=Windows(block, window).spell(*place, sums(lengths, bounds)),
+                words=spell(block, *place, sums(lengths, bounds) + window - 1),
                 unit_lengths=binary_array(units, bounds_of(n_units)[bounds]).cast(pa.binary()),
             )
 
@@ -269,7 +273,7 @@ def _cut_excerpts(batches: Batches, window: int) -> Batches:
 def _list_units(batches: Batches, window: int) -> Batches:
     """A row for each unit of each excerpt, with the 96-bit fingerprint of its first window."""
     for batch in batches:
-        for rows, block in blocks_of(batch["words"]):
+        for rows, block in blocks_of(batch["words"], _BLOCK_BYTES):
             windows = Windows(block, window)
             lengths = np.frombuffer(Block.of(batch["unit_lengths"][rows]).data, np.uint8)
             firsts = bounds_of(lengths)[:-1]
@@ -291,7 +295,7 @@ def _without_spans(
     block: Block, starts: list[list[int] | None], ends: list[list[int] | None]
 ) -> pa.Array:
     """Each text without its sorted spans of words, or null if it has none, and both word counts."""
-    offsets = block.run_starts(NOT_SPACE)
+    offsets, _ = block.run_extents(NOT_SPACE)
     bounds = np.searchsorted(offsets, block.bounds)
     texts, removed = [None] * len(starts), np.zeros(len(starts), np.int64)
     for row in (row for row, spans in enumerate(starts) if spans):

@@ -12,13 +12,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
 
 from cabtrace.llm.blocks import NOT_SPACE, Block, bounds_of, mix, owners, ranges, sums
 
 LONGEST_STRETCH = 64
 _LONGEST_SPELLED_WORD = 64
+_MASKS = np.array([256**n - 1 for n in range(9)], np.uint64)
 
 
 class Stretches(NamedTuple):
@@ -34,14 +34,13 @@ class Windows:
     """Window `i` of a block lies in the text `owner[i]`, from its word `start[i]` on."""
 
     def __init__(self, block: Block, width: int):
-        self._words, self._width = block.runs(NOT_SPACE), width
-        self._vocabulary = self._words.vocabulary.to_pylist()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, self._vocabulary), np.uint64)
-        self._hashes = hashes[self._words.ids]
-        counts = np.maximum(np.diff(self._words.bounds) - width + 1, 0)
-        self._places = ranges(self._words.bounds[:-1], counts)
+        offsets, lengths = block.run_extents(NOT_SPACE)
+        self._width, self._bounds = width, np.searchsorted(offsets, block.bounds)
+        self._hashes = _word_hashes(block.data, offsets, lengths)
+        counts = np.maximum(np.diff(self._bounds) - width + 1, 0)
+        self._places = ranges(self._bounds[:-1], counts)
         self.owner = owners(bounds_of(counts))
-        self.start = self._places - self._words.bounds[self.owner]
+        self.start = self._places - self._bounds[self.owner]
 
     def fingerprints(self, seed: int = 0) -> np.ndarray:
         """64 bits for each window; another `seed` gives others."""
@@ -66,22 +65,41 @@ class Windows:
     def followers(self) -> np.ndarray:
         """A hash of the word after each window, or 0 at the end of a text."""
         after = self._places + self._width
-        in_text = after < self._words.bounds[self.owner + 1]
+        in_text = after < self._bounds[self.owner + 1]
         return (self._hashes.take(after, mode="clip") * in_text).view(np.int64)
 
-    def spell(self, texts: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.Array:
-        """The words of `counts` windows from `starts` on, joined by single spaces.
-
-        To bound their size, a very long word is spelled by its SHA-256, longer than any other.
-        """
-        spelled = [
-            word if len(word) <= _LONGEST_SPELLED_WORD else f"#{hashlib.sha256(word).hexdigest()}"
-            for word in self._vocabulary
-        ]
-        lengths = counts + self._width - 1
-        ids = self._words.ids[ranges(self._words.bounds[texts] + starts, lengths)]
-        words = pa.array(spelled, pa.string()).take(ids)
-        return pc.binary_join(pa.ListArray.from_arrays(bounds_of(lengths), words), " ")
+
+def spell(block: Block, texts: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """So many words of these texts, from the `starts` on, joined by single spaces.
+
+    To bound their size, a very long word is spelled by its SHA-256, longer than any other.
+    """
+
+    def short(word: bytes) -> bytes:
+        is_short = len(word) <= _LONGEST_SPELLED_WORD
+        return word if is_short else f"#{hashlib.sha256(word).hexdigest()}".encode()
+
+    offsets, lengths = block.run_extents(NOT_SPACE)
+    firsts = np.searchsorted(offsets, block.bounds[texts]) + starts
+    ends = (offsets + lengths)[firsts + counts - 1]
+    said = (block.data[at:end].split() for at, end in zip(offsets[firsts], ends))
+    if lengths.max() > _LONGEST_SPELLED_WORD:
+        said = (map(short, words) for words in said)
+    return pa.array(map(b" ".join, said), pa.string())
+
+
+def _word_hashes(data: bytes, offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All words are hashed together, eight bytes at a time, and only very long ones one by one."""
+    chunks = np.ndarray(len(data), "<u8", data + bytes(8), strides=(1,))
+    hashes = mix(chunks[offsets] & _MASKS.take(lengths, mode="clip"))
+    longer = np.flatnonzero(lengths > 8)
+    for done in range(8, _LONGEST_SPELLED_WORD, 8):
+        left = lengths[longer] - done
+        chunk = chunks[offsets[longer] + done] & _MASKS.take(left, mode="clip")
+        hashes[longer], longer = mix(hashes[longer] + chunk), longer[left > 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[offsets[word] : offsets[word] + lengths[word]])
+    return mix(hashes + lengths.view(np.uint64))
 
 
 def _chained(earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
