@@ -64,6 +64,11 @@ def test_from_delivery_to_report_on_the_command_line(spark, delivery, tmp_path,
     assert cli.main(["query", "export_nested_trips", store, "--out", out]) == 0
     assert (tmp_path / "out/export_nested_trips/nested_trips/start_month=2013-07").is_dir()
 
+    assert cli.main(["drift", delivery, store, out]) == cli.main(["publish", delivery, out]) == 0
+    assert all((tmp_path / "out" / name).is_dir() for name in ("delivery_drift", "trip_flows"))
+    assert cli.main(["cluster", store, str(tmp_path / "clustered")]) == 0
+    assert "201307" in capsys.readouterr().out
+
 
 def test_the_profile_saves_every_table(spark, delivery, tmp_path):
     assert cli.main(["profile", delivery, str(tmp_path / "out"), "--format", "json"]) == 0
