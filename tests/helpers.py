@@ -6,6 +6,7 @@ import math
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -20,6 +21,9 @@ from cabtrace.sources.tables import small_table
 
 LON, LAT = TOWN_CENTRE
 
+# Tests that run side by side must take turns at it.
+_STANDARD_OUTPUT = Lock()
+
 _SPARK_TYPES = {
     "INTEGER": "int",
     "VARCHAR": "string",
@@ -143,6 +147,6 @@ def tracks_of(folder: str) -> dict[int, list[list[float]]]:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as `explain` prints it."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _STANDARD_OUTPUT, redirect_stdout(io.StringIO()) as printed:
         result.explain()
     return printed.getvalue()
