@@ -26,7 +26,7 @@ def hostile_texts(count: int) -> list[str]:
 
 def turns(spark, rows: list[tuple]):
     schema = "conv_id long, turn long, role string, text string"
-    return with_clashing_columns(small_table(spark, rows, schema))
+    return with_clashing_columns(small_table(spark, rows, schema).withColumn("place", F.lit("x")))
 
 
 def uncut_text(said: list[tuple[str, str]]) -> str:

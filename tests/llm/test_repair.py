@@ -47,16 +47,16 @@ def test_costs_decide_between_edits():
 
 @pytest.mark.side_by_side
 def test_a_hand_worked_conversation(spark):
-    said = [(0, "user", "Hi."), (1, "user", "Yes?"), (1, "user", "Yes?"), (4, "user", "And then")]
+    said = [(0, "assistant", "Hi."), *[(1, "user", "Yes?")] * 2, (4, "user", "And then")]
     repaired = repair_conversations(turns(spark, [(7, *turn) for turn in said]))
     assert plan_of(repaired).count("Exchange hash") == 1
     ((*figures, kept),) = rows_of(repaired)
-    assert figures == [7, None, 2, 0, 1, 1, 3, 13, "KRDKI"]
+    assert figures == [7, None, 2, 0, 1, 1, 2, 13, "IKKDR"]
     assert [tuple(turn.values()) for turn in kept] == [
-        (0, "user", "Hi."),
-        (1, "assistant", "Yes?"),
-        (4, "user", "And then"),
-        (None, "assistant", ""),
+        (None, "user", ""),
+        (0, "assistant", "Hi."),
+        (1, "user", "Yes?"),
+        (4, "assistant", "And then"),
     ]
 
 

@@ -28,8 +28,7 @@ OPEN_ENDED = [f"Text {n}.{end}" for n, end in enumerate(["\n\n", "  ", " \n", "\
 
 # Names that the operators use for their own columns.
 CLASHING = """first_id digest bucket component kept count weight part block row label term segment
-    start ids summary blocked pattern slot at text_hash cut words shard place fault
-    n_words""".split()
+    start ids summary blocked pattern slot at text_hash cut words shard fault n_words""".split()
 
 
 def prose(seed: int, words: int = 120, line_words: int = 30) -> str:
