@@ -29,8 +29,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def store_buckets(spark: SparkSession) -> int:
-    """The number of buckets that the tables of a new store get."""
-    return int(spark.conf.get(STORE_BUCKETS, str(shuffle_partitions(spark))))
+    """The number of buckets of a new store. On one machine, more than its cores only add files."""
+    context, buckets = spark.sparkContext, shuffle_partitions(spark)
+    if context.master.startswith("local"):
+        buckets = min(buckets, context.defaultParallelism)
+    return int(spark.conf.get(STORE_BUCKETS, str(buckets)))
 
 
 def max_rows_per_key(spark: SparkSession) -> int:
