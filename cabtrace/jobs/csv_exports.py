@@ -15,6 +15,7 @@ from cabtrace.jobs.maintain import forget_batches
 from cabtrace.jobs.normalize import (
     batch_fixes,
     build_points,
+    coordinate_uses,
     most_used_points,
     trip_tables,
     with_point_ids,
@@ -130,7 +131,7 @@ def rebuild_store(lines: DataFrame, folder: str, decimals: int = COORDINATE_DECI
 
     def replace_tracks() -> None:
         fixes = batch_fixes(with_start_month(batch), ["trip_id", MONTH])
-        uses = materialize(fixes.groupBy(COORDINATE).count(), "coordinates")
+        uses = materialize(coordinate_uses(fixes), "coordinates")
         write_table(build_points(uses), folder, "gps_points", "overwrite")
         points = read_table(spark, folder, "gps_points")
         paths = with_point_ids(fixes, points, hot_keys_by_count(uses, COORDINATE))

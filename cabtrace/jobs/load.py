@@ -22,6 +22,7 @@ from cabtrace.functions import polyline
 from cabtrace.jobs.normalize import (
     batch_fixes,
     build_points,
+    coordinate_uses,
     most_used_points,
     number_accepted,
     refusal_reason,
@@ -104,7 +105,7 @@ def _load_staged(staged: DataFrame, folder: str) -> LoadedBatch:
         spark,
         [
             partial(_number, staged),
-            partial(_coordinate_uses, batch_fixes(staged, ["place"])),
+            partial(_stored_uses, batch_fixes(staged, ["place"])),
             partial(_highest_ids, store),
         ],
     )
@@ -187,8 +188,8 @@ def _record(store: Store, batch: LoadedBatch, points_above: int, complete: bool)
     write_table(rows, store.folder, "load_log", "append")
 
 
-def _coordinate_uses(fixes: DataFrame) -> DataFrame:
-    return materialize(fixes.groupBy(COORDINATE).count(), "batch-coordinates")
+def _stored_uses(fixes: DataFrame) -> DataFrame:
+    return materialize(coordinate_uses(fixes), "batch-coordinates")
 
 
 def _store_points(uses: DataFrame, store: Store, last_point: int) -> tuple[DataFrame, list[int]]:
@@ -199,10 +200,11 @@ def _store_points(uses: DataFrame, store: Store, last_point: int) -> tuple[DataF
     """
 
     def add_absent() -> DataFrame:
-        absent, known = uses.select(COORDINATE), []
+        absent, known = uses, []
         if store.points.inputFiles():
-            known = [materialize(rows_with_keys(store.points, absent, COORDINATE), "shared")]
-            absent = materialize(absent.join(known[0], COORDINATE, "left_anti"), "new-coordinates")
+            shared = rows_with_keys(store.points, uses.select(COORDINATE), COORDINATE)
+            known = [materialize(shared, "shared")]
+            absent = materialize(uses.join(known[0], COORDINATE, "left_anti"), "new-coordinates")
         write_table(build_points(absent, last_point), store.folder, "gps_points", "append")
         points = read_table(store.spark, store.folder, "gps_points")
         return union_all([points.where(f"point_id > {last_point}"), *known])
@@ -230,7 +232,7 @@ def merge_staged_fixes(staged: DataFrame, folder: str) -> None:
     def merge() -> None:
         known = fixes.where("known")
         _, last_point = _highest_ids(store, ["gps_points", "trip_paths"])
-        paths = with_point_ids(known, *_store_points(_coordinate_uses(known), store, last_point))
+        paths = with_point_ids(known, *_store_points(_stored_uses(known), store, last_point))
         absent = materialize(paths.join(store.paths_around(known), key, "left_anti"), "absent")
         if added := absent.count():
             write_table(absent, folder, "trip_paths", "append")

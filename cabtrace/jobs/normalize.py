@@ -76,13 +76,18 @@ def batch_fixes(batch: DataFrame, keep: Sequence[str]) -> DataFrame:
     return track_fixes(batch, keep).hint("merge")
 
 
+def coordinate_uses(fixes: DataFrame) -> DataFrame:
+    """Each distinct coordinate with its `count` of fixes and its place on the `curve`."""
+    return with_curve_position(fixes.groupBy(COORDINATE).count())
+
+
 def build_points(coordinates: DataFrame, after_id: int = 0) -> DataFrame:
-    """Number the distinct coordinates of a stored table from `after_id` + 1, along the curve.
+    """Number the rows of a stored table of `coordinate_uses` from `after_id` + 1, along the curve.
 
     The rows come out in that order too, so each file and row group covers one compact area and one
     range of ids. The ids do not depend on how the coordinates are partitioned.
     """
-    on_curve = with_curve_position(coordinates.select(COORDINATE))
+    on_curve = coordinates.select("curve", *COORDINATE)
     numbered = running_total(on_curve, ["curve"], 1, "point_id", ties=COORDINATE)
     return numbered.selectExpr(f"point_id + {after_id} AS point_id", *COORDINATE)
 
@@ -94,7 +99,7 @@ def with_point_ids(fixes: DataFrame, points: DataFrame, hot: list[int] | None =
 
 
 def most_used_points(uses: DataFrame, points: DataFrame) -> HeavyHitters:
-    """The summary, by point_id, of a stored table with the `count` of fixes at each coordinate."""
+    """The summary, by point_id, of a stored table of `coordinate_uses`."""
     total = uses.agg(F.zeroifnull(F.sum("count"))).first()[0]
     busiest = points.join(F.broadcast(most_frequent(uses)), COORDINATE)
     return HeavyHitters.of(busiest, "point_id", total)

@@ -54,6 +54,5 @@ def bin_moments(values: DataFrame) -> DataFrame:
     """The `centre` of each bin of the `scaled` values, and its weighted moments m0, m1 and on."""
     centre = (F.floor(F.col("scaled") * _BINS_PER_BANDWIDTH) + 0.5) / _BINS_PER_BANDWIDTH
     offsets = values.dropna().select(centre.alias("centre"), (F.col("scaled") - centre).alias("u"))
-    powers = [f"m{n - 1} * u AS m{n}" for n in range(1, _TERMS)]
-    terms = offsets.selectExpr("centre", "exp(u * u / -2) AS m0", *powers)
-    return terms.groupBy("centre").agg(*(F.expr(f"sum(m{n}) AS m{n}") for n in range(_TERMS)))
+    moments = [F.expr(f"sum(weight{' * u' * n}) AS m{n}") for n in range(_TERMS)]
+    return offsets.withColumn("weight", F.expr("exp(u * u / -2)")).groupBy("centre").agg(*moments)

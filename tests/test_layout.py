@@ -12,6 +12,7 @@ from cabtrace.functions.geo import CENTRE_BOX
 from cabtrace.jobs import load, maintain
 from cabtrace.jobs import queries as jobs
 from cabtrace.jobs.normalize import build_points
+from cabtrace.operators.curve import with_curve_position
 from cabtrace.operators.skew import key_hashes
 from cabtrace.plans import extracts, fleet
 from cabtrace.plans import queries as plans
@@ -118,7 +119,7 @@ def test_a_small_box_meets_few_row_groups_of_the_points(spark, tmp_path):
         f"{LAT}D + (id % 1500 - 750) / 1e4 AS latitude",
         f"{LON}D + (id DIV 1500 - 500) / 1e4 AS longitude",
     )
-    write_table(build_points(town), str(tmp_path), "gps_points", "append")
+    write_table(build_points(with_curve_position(town)), str(tmp_path), "gps_points", "append")
     files = [pq.ParquetFile(file).metadata for file in tmp_path.rglob("part-*")]
     groups = [file.row_group(n) for file in files for n in range(file.num_row_groups)]
     bounds = [[group.column(n).statistics for n in range(3)] for group in groups]
