@@ -131,7 +131,7 @@ def identify(text: Column | str, model: LanguageModel) -> Column:
     A guess is rejected if its score is below the calibrated bar, or if training never met most of
     the text's n-grams, as with another script. A text that is null or has no letter is "und" with
     score 0, and is rejected too. A long text is summed up slice by slice, so a task needs about
-    100 MB beside a few copies of it.
+    150 MB beside a few copies of it.
     """
     return per_block(text, model.predict, "language string, score double, accepted boolean")
 
