@@ -7,6 +7,7 @@ earlier than the threshold algorithm does. Reading goes on directly behind the b
 no document is scored twice.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,8 @@ from cabtrace.llm.blocks import bounds_of, ranges
 
 # So many places of each list are read in the first pass, and half as many again in each later one.
 _FIRST_STRIDE = 4
+# This bounds the memory of a query with very many terms.
+_LOOKUPS_AT_ONCE = 1 << 18
 
 
 class Ranking(NamedTuple):
@@ -39,12 +42,15 @@ class ImpactLists:
         self._places = np.argsort(keys)
         self._keys = keys[self._places]
 
-    def top(self, terms: np.ndarray, weights: np.ndarray, k: int) -> Ranking:
-        """The `k` documents with the highest positive sum of weighted impacts, ties by number.
+    def top(self, terms: np.ndarray, weights: np.ndarray, k: int, floor: int = 1) -> Ranking:
+        """The `k` documents with the highest sum of weighted impacts, ties by number.
 
+        Only sums of at least `floor` count, such as a k-th score that was reached in other lists.
         The threshold must fall strictly below the k-th score, as an unseen document that only ties
         with it might have a lower number.
         """
+        occurs = self._bounds[terms] < self._bounds[terms + 1]
+        terms, weights = terms[occurs], weights[occurs]
         behind_best, ends = self._bounds[terms], self._bounds[terms + 1]
         marks = bytearray(len(self._impacts))
         seen = np.frombuffer(marks, bool)
@@ -53,9 +59,11 @@ class ImpactLists:
         while (behind_best < ends).any():
             read = ranges(behind_best, np.minimum(ends - behind_best, stride))
             new = np.unique(self._docs[read[~seen[read]]])
-            places = self._locate(new, terms)
-            seen[places] = True
-            docs, scores = np.append(docs, new), np.append(scores, self._impacts[places] @ weights)
+            docs, sums = np.append(docs, new), [scores]
+            for places in self._locate(new, terms):
+                seen[places] = True
+                sums.append(self._impacts[places] @ weights)
+            scores = np.concatenate(sums)
             best = np.lexsort((docs, -scores))[:k]
             docs, scores = docs[best], scores[best]
             scored, stride = scored + len(new), stride + stride // 2
@@ -64,12 +72,16 @@ class ImpactLists:
             unseen = np.array([marks.find(0, at, end) for at, end in lists])
             behind_best = np.where(unseen < 0, ends, unseen)
             threshold = (self._impacts[behind_best - 1] * (unseen >= 0)) @ weights
-            if len(docs) == k and threshold < scores[-1]:
+            if len(docs) == k:
+                floor = max(floor, scores[-1])
+            if threshold < floor:
                 break
-        return Ranking(docs[scores > 0], scores[scores > 0], scored)
+        return Ranking(docs[scores >= floor], scores[scores >= floor], scored)
 
-    def _locate(self, docs: np.ndarray, terms: np.ndarray) -> np.ndarray:
-        """The place of each document in the list of each term."""
-        wanted = docs[:, None] * self._n_terms + terms
-        at = np.searchsorted(self._keys, wanted)
-        return np.where(self._keys[at] == wanted, self._places[at], len(self._docs))
+    def _locate(self, docs: np.ndarray, terms: np.ndarray) -> Iterator[np.ndarray]:
+        """The place of each document in the list of each term, for some documents at a time."""
+        step = _LOOKUPS_AT_ONCE // len(terms) + 1
+        for first in range(0, len(docs), step):
+            wanted = docs[first : first + step, None] * self._n_terms + terms
+            at = np.searchsorted(self._keys, wanted)
+            yield np.where(self._keys[at] == wanted, self._places[at], len(self._docs))

@@ -2,8 +2,9 @@
 
 A *segment* of the index covers a few megabytes of whole texts, so the postings of even the
 commonest term are spread evenly. A search deals the segments to shards, turns the postings of the
-sought terms into impact lists, and runs the Best Position Algorithm in each shard. The shards'
-best documents are then merged. Term weights and lengths always refer to the whole corpus.
+sought terms into impact lists, and runs the Best Position Algorithm in each shard. A task carries
+its k-th scores from shard to shard, so later ones stop sooner and give ever fewer documents. Those
+are then merged. Term weights and lengths always refer to the whole corpus.
 
 With N documents that have terms, L terms in all, and k1 = 1.2 and b = 0.25:
 
@@ -15,6 +16,7 @@ A term is a run of digits, ASCII letters and non-ASCII characters, with A to Z i
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -88,6 +90,7 @@ def search(
     `items` count once, and different texts with one item_id, even a null one, form one query.
 
     Items are sought in blocks of about `query_bytes` of text, each with two scans of the index.
+    A very long item costs time for each of its distinct terms, but its lookups take bounded memory.
     """
     lengths = index.where(F.col("term") == DIRECTORY).select(F.explode("counts").alias("n"))
     size = lengths.selectExpr("count_if(n > 0)", "zeroifnull(sum(n))").first()
@@ -133,7 +136,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Itera
 def _search_shards(
     index: DataFrame, items: DataFrame, k: int, scoring: Scoring, shard_postings: int
 ) -> DataFrame:
-    """item_id, doc_id and score of each shard's `k` best documents for one block of items."""
+    """item_id, doc_id and score of documents that include the `k` best, for one block of items."""
     spark = index.sparkSession
     joined = F.array_join(F.collect_list("text"), " ").alias("text")
     queries = items.groupBy("item_id").agg(joined).toArrow()
@@ -149,8 +152,8 @@ def _search_shards(
     item_ids = queries["item_id"].combine_chunks()
     shared = spark.sparkContext.broadcast((item_ids, words.ids, words.bounds, scoring.weights(df)))
 
-    def search_shard(shard: pa.Table) -> pa.Table:
-        return _best_in_shard(shard, *shared.value, scoring, k)
+    def search_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _contenders(_whole_shards(batches), *shared.value, scoring, k)
 
     tasks = shuffle_partitions(spark)
     shards = max(int(df.sum()) // shard_postings + 1, tasks)
@@ -158,30 +161,49 @@ def _search_shards(
     return (
         postings.withColumn("shard", F.pmod(F.xxhash64("segment"), F.lit(shards)).cast("int"))
         .repartitionById(tasks, "shard")
-        .groupBy("shard")
-        .applyInArrow(search_shard, schema)
+        .sortWithinPartitions("shard")
+        .mapInArrow(search_task, schema)
     )
 
 
-def _best_in_shard(
-    shard: pa.Table,
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows that are sorted by shard, as one table for each."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            firsts = np.flatnonzero(np.diff(batch["shard"].to_numpy(), prepend=-1))
+            yield from (batch[first:end] for first, end in pairwise([*firsts, len(batch)]))
+
+    for _, own in groupby(pieces(), lambda piece: piece["shard"][0].as_py()):
+        yield pa.Table.from_batches(own)
+
+
+def _contenders(
+    shards: Iterator[pa.Table],
     item_ids: pa.Array,
     item_terms: np.ndarray,
     item_bounds: np.ndarray,
     weights: np.ndarray,
     scoring: Scoring,
     k: int,
-) -> pa.Table:
-    doc_ids, lists = _impact_lists(shard, len(weights) - 1, scoring)
-    found = [np.empty((3, 0), np.int64)]
-    for item in range(len(item_ids)):
-        own = item_terms[item_bounds[item] : item_bounds[item + 1]]
-        terms, repeats = np.unique(own[weights[own] > 0], return_counts=True)
-        docs, scores, _ = lists.top(terms, weights[terms] * repeats, k)
-        found.append(np.stack([np.full(len(docs), item), docs, scores]))
-    items, docs, scores = np.concatenate(found, axis=1)
-    columns = [item_ids.take(items), doc_ids.take(docs), scores]
-    return pa.table(columns, ["item_id", "doc_id", "score"])
+) -> Iterator[pa.RecordBatch]:
+    """Each shard's `k` best documents for each item, less those that `k` earlier ones beat."""
+    queries = [
+        np.unique(own[weights[own] > 0], return_counts=True)
+        for own in (item_terms[first:end] for first, end in pairwise(item_bounds))
+    ]
+    leading = [np.empty(0, np.int64)] * len(queries)
+    for shard in shards:
+        doc_ids, lists = _impact_lists(shard, len(weights) - 1, scoring)
+        found = [np.empty((3, 0), np.int64)]
+        for item, (terms, repeats) in enumerate(queries):
+            floor = leading[item][0] if len(leading[item]) == k else 1
+            docs, scores, _ = lists.top(terms, weights[terms] * repeats, k, floor)
+            leading[item] = np.sort(np.append(leading[item], scores))[-k:]
+            found.append(np.stack([np.full(len(docs), item), docs, scores]))
+        items, docs, scores = np.concatenate(found, axis=1)
+        columns = [item_ids.take(items), doc_ids.take(docs), scores]
+        yield from pa.table(columns, ["item_id", "doc_id", "score"]).to_batches()
 
 
 def _impact_lists(shard: pa.Table, n_terms: int, scoring: Scoring) -> tuple[pa.Array, ImpactLists]:

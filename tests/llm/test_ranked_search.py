@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -13,7 +14,7 @@ from cabtrace.llm import queries, sql
 from cabtrace.llm.best_position import ImpactLists
 from cabtrace.llm.ranked_search import build_term_index, search
 from cabtrace.sources.tables import small_table
-from tests.helpers import assert_as_stated, assert_rows
+from tests.helpers import assert_as_stated, assert_rows, session_with
 from tests.llm.texts import ODD_TEXTS, documents, prose, with_clashing_columns, without_broadcasts
 
 
@@ -66,6 +67,33 @@ def test_the_best_documents_are_those_of_a_full_scoring(impacts, k):
     assert (list(found.docs), list(found.scores)) == (expected, list(scores[expected]))
 
 
+@given(impacts=arrays(np.int64, (60, 3), elements=st.integers(0, 4)), floor=st.integers(1, 13))
+def test_a_floor_leaves_out_only_lower_scores(impacts, floor):
+    scores = impacts.sum(axis=1)
+    expected = [doc for doc in np.argsort(-scores, kind="stable")[:9] if scores[doc] >= floor]
+    assert list(lists_of(impacts).top(np.arange(3), np.ones(3, int), 9, floor).docs) == expected
+
+
+def test_a_floor_from_other_shards_stops_the_search_sooner():
+    impacts = np.random.default_rng(1).integers(1, 1_000, (200_000, 3))
+    floor, query = np.sort(impacts.sum(axis=1))[-20], (np.arange(3), np.ones(3, int), 20)
+    shard = lists_of(impacts[:2_000])
+    assert 2 * shard.top(*query, floor).scored < shard.top(*query).scored
+
+
+def test_a_query_of_thousands_of_terms_takes_little_memory():
+    size, draw = 5_000, np.random.default_rng(2)
+    docs, terms = np.divmod(draw.choice(size * size, 50_000, replace=False), size)
+    impacts = draw.integers(1, 1_000, len(docs))
+    lists = ImpactLists(terms, docs, impacts, size)
+    tracemalloc.start()
+    found = lists.top(np.arange(size), np.ones(size, int), k=20)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert list(found.docs) == list(np.argsort(-np.bincount(docs, impacts), kind="stable")[:20])
+    assert peak < 20 << 20
+
+
 def test_best_positions_stop_where_the_last_read_positions_would_not():
     # Four places of each list are read, where the impacts are 97 and 97: more than the best score.
     # The lookups fill the next four places of both, where they are only 7 and 7.
@@ -98,6 +126,17 @@ def test_odd_rows_and_ties_rank_as_by_brute_force(spark, tmp_path, small_blocks)
     assert_rows(found, by_brute_force(rows, items, 5))
 
 
+@pytest.mark.side_by_side
+def test_ties_go_by_doc_id_across_the_many_shards_of_one_task(spark):
+    sizes = {"spark.sql.shuffle.partitions": 1, "spark.sql.execution.arrow.maxRecordsPerBatch": 7}
+    session, ids = session_with(spark, sizes), random.Random(5).sample(range(300), 300)
+    rows = [(doc_id, prose(doc_id % 4, 12)) for doc_id in ids]
+    items = [(str(n), prose(n, 6)) for n in range(5)]
+    index = build_term_index(documents(session, rows), segment_bytes=300)
+    found = search(index, items_of(session, items), 3, shard_postings=50)
+    assert_rows(found, by_brute_force(rows, items, 3))
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize(
     ("rows", "items"), [([], [("a", "one")]), ([(1, None)], [("a", "one")]), ([(1, "one")], [])]
