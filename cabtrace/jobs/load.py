@@ -5,15 +5,17 @@ A batch is known by a fingerprint of its records. Its range of trip ids goes int
 `load_log` before any trip is written, and a second entry marks it complete. After a stop, run the
 same load again: it finds its ids and adds only the rows that are absent. One writer at a time.
 
-Records are checked and parsed on their way into one staging table, and only their keys are sorted
-to number them. The log also knows the ids in use, so a load reads nothing of the stored paths.
+Records are checked and parsed on their way into one staging table. Those of CSV files are counted
+there too, so they get their ids without a shuffle; of other records, only the keys are sorted. The
+log also knows the ids in use, so a load reads nothing of the stored paths.
 """
 
 import logging
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +38,8 @@ from cabtrace.operators.relational import absent_rows, union_all
 from cabtrace.operators.skew import hot_keys_by_count
 from cabtrace.schemas import COORDINATE, RECORD_FIELDS, SCHEMAS, STORE_KEYS
 from cabtrace.sources.buckets import MONTH, start_month
-from cabtrace.sources.csv import scan_delivery
+from cabtrace.sources.csv import delivered_records, scan_delivery
+from cabtrace.sources.csv_lines import number_in_file_order
 from cabtrace.sources.files import make_folder
 from cabtrace.sources.point_uses import add_point_uses
 from cabtrace.sources.results import save_result
@@ -46,6 +49,8 @@ from cabtrace.store import Store
 
 log = logging.getLogger(__name__)
 
+_ACCEPTED, _REFUSED = "refusal IS NULL", "refusal IS NOT NULL"
+
 
 @dataclass(frozen=True)
 class LoadedBatch:
@@ -58,6 +63,26 @@ class LoadedBatch:
     repeated: bool = False
 
 
+class _Numbered(NamedTuple):
+    """A batch's `trips`, with ids from 0; the same with their `tracks`; and its other records."""
+
+    trips: DataFrame
+    tracks: DataFrame
+    refused: DataFrame
+
+    def identity(self) -> tuple[str, int, int]:
+        """The batch's name, and its numbers of trips and refusals.
+
+        The name depends on the records and their order, not on their format, files or record_no.
+        """
+        records = self.trips.select("record_hash", "trip_id").unionByName(
+            self.refused.select("record_hash", "refusal"), allowMissingColumns=True
+        )
+        hashes = F.sum(F.xxhash64("record_hash", "trip_id").cast("decimal(38,0)"))
+        name = F.substring(F.sha2(F.concat_ws(":", F.count("*"), hashes), 256), 1, 32)
+        return tuple(records.agg(name, F.count("trip_id"), F.count("refusal")).first())
+
+
 def create_store(spark: SparkSession, folder: str) -> Store:
     """Create whichever of the store's tables are absent, empty."""
     for name in [*STORE_KEYS, "load_log"]:
@@ -68,7 +93,8 @@ def create_store(spark: SparkSession, folder: str) -> Store:
 def load_csv(spark: SparkSession, source: str, folder: str) -> LoadedBatch:
     """Load the CSV files at `source` as one batch into the store in `folder`."""
     with scratch_scope():
-        return _load_staged(scan_delivery(spark, source, prepare=_checked), folder)
+        lines = scan_delivery(spark, source, prepare=_checked, tallied=_ACCEPTED)
+        return _load_staged(lines, _number_lines, folder)
 
 
 def load_batch(records: DataFrame, folder: str) -> LoadedBatch:
@@ -79,7 +105,7 @@ def load_batch(records: DataFrame, folder: str) -> LoadedBatch:
     """
     with scratch_scope():
         placed = records.withColumn("place", F.monotonically_increasing_id())
-        return _load_staged(materialize(_checked(placed), "staged-batch"), folder)
+        return _load_staged(materialize(_checked(placed), "staged-batch"), _number_records, folder)
 
 
 def _checked(records: DataFrame) -> DataFrame:
@@ -97,19 +123,40 @@ def _checked(records: DataFrame) -> DataFrame:
     )
 
 
-def _load_staged(staged: DataFrame, folder: str) -> LoadedBatch:
-    """Load stored, `_checked` records that each have a unique `place`."""
+def _number_lines(lines: DataFrame) -> _Numbered:
+    """Number the staged lines of CSV files by their tally."""
+    steps = [
+        partial(number_in_file_order, lines.where(_ACCEPTED), "trip_id", counter="tally"),
+        partial(delivered_records, lines),
+    ]
+    from_one, records = side_by_side(lines.sparkSession, steps)
+    trips = from_one.withColumn("trip_id", F.col("trip_id") - 1)
+    return _Numbered(trips, trips, records.where(_REFUSED))
+
+
+def _number_records(staged: DataFrame) -> _Numbered:
+    """Number staged records that have a unique `place` and come in any order."""
+    narrow = staged.where(_ACCEPTED).drop("track", "polyline", "unreadable_line")
+    trips = materialize(number_accepted(narrow, first_trip_id=0), "numbered-batch")
+    tracks = staged.select("place", "track").hint("merge")
+    return _Numbered(trips, trips.join(tracks, "place"), staged.where(_REFUSED))
+
+
+def _load_staged(
+    staged: DataFrame, number: Callable[[DataFrame], _Numbered], folder: str
+) -> LoadedBatch:
+    """Load a stored table of `_checked` rows."""
     spark = staged.sparkSession
     store = create_store(spark, folder)
-    numbering, uses, (last_trip, last_point) = side_by_side(
-        spark,
-        [
-            partial(_number, staged),
-            partial(_stored_uses, batch_fixes(staged, ["place"])),
-            partial(_highest_ids, store),
-        ],
+
+    def identify() -> tuple[_Numbered, str, int, int]:
+        records = number(staged)
+        return records, *records.identity()
+
+    count_uses = partial(_stored_uses, batch_fixes(staged, []))
+    (numbered, batch_id, trips, refused), uses, (last_trip, last_point) = side_by_side(
+        spark, [identify, count_uses, partial(_highest_ids, store)]
     )
-    numbered, (batch_id, trips, refused) = numbering
     entries = store.load_log().where(F.col("batch_id") == batch_id).collect()
     first_trip_id = entries[0].first_trip_id if entries else last_trip + 1
     repeated = any(entry.complete for entry in entries)
@@ -118,11 +165,10 @@ def _load_staged(staged: DataFrame, folder: str) -> LoadedBatch:
         return batch
 
     log.info("%s %s", "Resuming" if entries else "Loading", batch)
-    trip_id = F.col("trip_id")
-    accepted = numbered.where("refusal IS NULL").withColumn("trip_id", trip_id + first_trip_id)
-    in_batch = trip_id.between(first_trip_id, first_trip_id + trips - 1)
+    in_batch = F.col("trip_id").between(first_trip_id, first_trip_id + trips - 1)
 
     def append(name: str, rows: DataFrame) -> None:
+        rows = rows.withColumn("trip_id", F.col("trip_id") + first_trip_id)
         if entries:
             rows = absent_rows(rows, store.table(name).where(in_batch), STORE_KEYS[name])
         write_table(rows, folder, name, "append")
@@ -130,16 +176,16 @@ def _load_staged(staged: DataFrame, folder: str) -> LoadedBatch:
     def append_trips() -> None:
         if not entries:
             _record(store, batch, last_point, complete=False)
-        side_by_side(spark, [partial(append, *table) for table in trip_tables(accepted).items()])
+        tables = trip_tables(numbered.trips)
+        side_by_side(spark, [partial(append, *table) for table in tables.items()])
 
     def quarantine() -> None:
-        set_aside = staged.where("refusal IS NOT NULL").drop("place", "record_hash", "track")
+        set_aside = numbered.refused.drop("place", "record_hash", "track")
         save_result(set_aside, f"{folder}/quarantine", batch_id)
 
     def append_paths() -> None:
-        fixes = with_point_ids(batch_fixes(staged, ["place"]), points, hot)
-        dated = with_start_month(accepted).select("place", "trip_id", MONTH)
-        append("trip_paths", fixes.join(dated, "place"))
+        fixes = batch_fixes(with_start_month(numbered.tracks), ["trip_id", MONTH])
+        append("trip_paths", with_point_ids(fixes, points, hot))
 
     def summarise() -> None:
         add_point_uses(spark, folder, most_used_points(uses, points), batch_id)
@@ -151,18 +197,6 @@ def _load_staged(staged: DataFrame, folder: str) -> LoadedBatch:
     return batch
 
 
-def _number(staged: DataFrame) -> tuple[DataFrame, tuple[str, int, int]]:
-    """The records with trip ids from 0 but no tracks; and the batch's name, trips and refusals.
-
-    The name depends on the records and their order, but not on their format, files or record_no.
-    """
-    narrow = staged.drop("track", "polyline", "unreadable_line")
-    numbered = materialize(number_accepted(narrow, first_trip_id=0), "numbered-batch")
-    hashes = F.sum(F.xxhash64("record_hash", "trip_id").cast("decimal(38,0)"))
-    name = F.substring(F.sha2(F.concat_ws(":", F.count("*"), hashes), 256), 1, 32)
-    return numbered, tuple(numbered.agg(name, F.count("trip_id"), F.count("refusal")).first())
-
-
 def _highest_ids(store: Store, tables: Iterable[str] = STORE_KEYS) -> tuple[int, int]:
     """The highest trip id and point id that the `tables` use or a batch has reserved, or 0.
 
@@ -246,7 +280,7 @@ def loaded_trips(store: Store) -> DataFrame:
     """What a load left for each trip: its row, origins, counts of fixes and points, and end."""
     tracks = store.paths.groupBy("trip_id").agg(
         F.expr("count(*) AS n_fixes"),
-        F.expr("bigint(size(collect_set(point_id))) AS n_points"),
+        F.expr("count(DISTINCT point_id) AS n_points"),
         F.expr("max_by(point_id, idx) AS point_id"),
     )
     ends = store.attach_points(tracks, how="left").selectExpr(

@@ -2,7 +2,7 @@
 
 import csv
 from collections.abc import Callable, Mapping
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,7 +19,6 @@ from cabtrace.sources.csv_lines import (
     scan_lines,
 )
 from cabtrace.sources.results import CSV_DIALECT, FORMAT_OPTIONS, save_result
-from cabtrace.sources.tables import side_by_side
 
 TRIP_FILES = Vocabulary(names=[*CSV_HEADER.values()], keys=["TRIP_ID", "TAXI_ID", "TIMESTAMP"])
 INTEGER_FIELDS = ("original_trip_id", "origin_call", "origin_stand", "taxi_id", "start_epoch")
@@ -40,13 +39,16 @@ def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     `unreadable_line` holds the text of a line that is cut off, has a stray quote, too few or too
     many fields or one that doesn't fit its type, and is null otherwise.
     """
-    return scan_delivery(spark, path).drop("place")
+    return delivered_records(scan_delivery(spark, path))
 
 
 def scan_delivery(
-    spark: SparkSession, path: str, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    spark: SparkSession,
+    path: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    tallied: str | None = None,
 ) -> DataFrame:
-    """Store `read_trips_csv`, with a unique `place` and what `prepare` makes of the typed fields.
+    """`scan_lines` for a delivery, with what `prepare` makes of each line's typed fields.
 
     Fields may come in any order and among others, but all files must have the same header. A file
     that lacks a field, or differs from the rest, fails the job with its name.
@@ -57,14 +59,16 @@ def scan_delivery(
     def shape(lines: DataFrame) -> DataFrame:
         return prepare(with_typed_fields(lines, places, F.lit(len(header))).drop("problem"))
 
-    def check_headers() -> None:
-        if other := file_headers(lines).where(F.col("names") != F.lit(header)).first():
-            raise HeaderError(f"The first line of {other.file} differs from that of other files.")
+    lines = scan_lines(spark, path, TRIP_FILES, shape, tallied=tallied)
+    if other := file_headers(lines).where(F.col("names") != F.lit(header)).first():
+        raise HeaderError(f"The first line of {other.file} differs from that of other files.")
+    return lines
 
-    lines = scan_lines(spark, path, TRIP_FILES, shape)
-    number = partial(number_in_file_order, lines.where("NOT blank"), "record_no", skip_headers=True)
-    records, _ = side_by_side(spark, [number, check_headers])
-    return records.drop("file", "split_start", "blank", "heading", "loose")
+
+def delivered_records(lines: DataFrame) -> DataFrame:
+    """The lines of `scan_delivery` that are neither blank nor a header, with their record_no."""
+    records = number_in_file_order(lines.where("NOT blank"), "record_no", skip_headers=True)
+    return records.drop("file", "split_start", "place", "tally", "blank", "heading", "loose")
 
 
 def _first_header(spark: SparkSession, path: str) -> list[str]:

@@ -49,12 +49,16 @@ def scan_lines(
     shape: Callable[[DataFrame], DataFrame],
     line_end: str = "\n",
     recursive: bool = False,
+    tallied: str | None = None,
 ) -> DataFrame:
     """Read the files at `path` once, and store what `shape` makes of each logical line.
 
     `shape` adds columns that it derives from `text`, the line without its ending, and `fields`,
     which are still quoted and are null for a malformed line. Those two are not stored. Each row
     also has its `file`, split_start, a unique `place` that rises within the split, and `blank`.
+
+    The lines that meet the SQL condition `tallied` are counted as they are read, in the column
+    `tally`, so that they can be numbered without a sort. A record of several lines has none.
     """
 
     def shaped(lines: DataFrame) -> DataFrame:
@@ -69,6 +73,9 @@ def scan_lines(
     )
     seen = Observation()
     counted = shaped(physical).observe(seen, F.count_if(_has_odd_quotes("loose")).alias("odd"))
+    if tallied:
+        tally = F.when(F.expr(tallied), F.monotonically_increasing_id())
+        counted = counted.withColumn("tally", tally)
     lines = materialize(counted, "file-lines")
     if not seen.get["odd"]:
         return lines
@@ -79,8 +86,8 @@ def scan_lines(
         *(F.col("lines")[0][name].alias(name) for name in _ORIGIN),
         F.array_join("lines.loose", line_end).alias("value"),
     )
-    loose, taken = lines.where("loose IS NOT NULL"), members.select("place")
-    settled = loose.join(taken, "place", "left_anti").unionByName(shaped(joined))
+    alone = lines.where("loose IS NOT NULL").join(members.select("place"), "place", "left_anti")
+    settled = alone.unionByName(shaped(joined), allowMissingColumns=True)
     return lines.where("loose IS NULL").unionByName(materialize(settled, "settled-lines"))
 
 
@@ -104,15 +111,18 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return firsts.select("file", "header_place", names.alias("names"), quoted.alias("quoted"))
 
 
-def number_in_file_order(lines: DataFrame, name: str, skip_headers: bool = False) -> DataFrame:
+def number_in_file_order(
+    lines: DataFrame, name: str, skip_headers: bool = False, counter: str = "place"
+) -> DataFrame:
     """Lines of `scan_lines`, with a first column that counts them from 1 through all files.
 
-    The table of the splits' sizes says where each split begins, and places count on from there.
-    Only a split whose places have holes is sorted, by itself.
+    The table of the splits' sizes says where each split begins, and the `counter`, place or tally,
+    goes on from there. Only a split whose counter has holes is sorted, by itself.
     """
+    has_holes = f"count({counter}) < count(*) OR max({counter}) - min({counter}) >= count(*)"
     sizes = lines.groupBy(_SPLIT).agg(
-        F.expr("min(place) AS first_place"),
-        F.expr("max(place) - min(place) >= count(*) AS has_holes"),
+        F.min(counter).alias("lowest"),
+        F.expr(has_holes).alias("has_holes"),
         F.expr(f"int({skip_headers} AND split_start = 0) AS skipped"),
         F.expr("count(*) AS size"),
     )
@@ -121,13 +131,12 @@ def number_in_file_order(lines: DataFrame, name: str, skip_headers: bool = False
     seen = Observation()
     shifted = sizes.withColumn("shift", shift).observe(seen, F.count_if("has_holes").alias("holes"))
     placed = lines.join(materialize(shifted.drop("size"), "split-shifts"), _SPLIT)
-    places = {"NOT has_holes": F.expr("place - first_place + 1")}
+    ranks = {"NOT has_holes": F.expr(f"{counter} - lowest + 1")}
     if seen.get["holes"]:
-        places["has_holes"] = F.row_number().over(Window.partitionBy(_SPLIT).orderBy("place"))
-    numbered = union_all(
-        placed.where(which).withColumn(name, F.col("shift") + own) for which, own in places.items()
-    )
-    return numbered.where("place >= first_place + skipped").select(name, *lines.columns)
+        ranks["has_holes"] = F.row_number().over(Window.partitionBy(_SPLIT).orderBy("place"))
+    ranked = union_all(placed.where(which).withColumn(name, rank) for which, rank in ranks.items())
+    numbered = ranked.where(f"{name} > skipped").withColumn(name, F.expr(f"shift + {name}"))
+    return numbered.select(name, *lines.columns)
 
 
 def _without_return(line: str) -> Column:

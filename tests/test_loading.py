@@ -17,15 +17,18 @@ from cabtrace.sources.csv import (
     export_trips_csv,
     read_csv_lines,
     read_trips_csv,
+    scan_delivery,
     split_lines,
     write_trips_csv,
 )
+from cabtrace.sources.csv_lines import number_in_file_order
 from cabtrace.sources.tables import read_table, small_table
 from cabtrace.store import Store
 from tests import awkward
 from tests.helpers import (
     assert_rows,
     at,
+    plan_of,
     raw_trips,
     record,
     rows_of,
@@ -153,6 +156,48 @@ def test_csv_records_are_numbered_across_files_and_splits(spark, tmp_path):
     assert_rows(found, [(*numbered, 117, "[[-8.6,41.1]]") for numbered in in_file_order])
 
 
+def write_delivery(path: Path, records: list[tuple]) -> None:
+    path.parent.mkdir(exist_ok=True)
+    with path.open("w", newline="") as file:
+        csv.writer(file).writerows([CSV_HEADER.values(), *(row[1:] for row in records)])
+
+
+@pytest.mark.parametrize("space", [" ", "\n"], ids=["single lines", "line breaks"])
+def test_csv_trips_get_consecutive_ids_between_refused_records(spark, tmp_path, space):
+    chance, spellings = random.Random(4), ["[[{},1]]"] * 9 + ["[[{}"] * 4 + [f"[[{{}},{space}1]]"]
+    records = [record(n, chance.choice(spellings).format(n), taxi_id=n) for n in range(1, 161)]
+    write_delivery(tmp_path / "csv" / "a.csv", records[:50])
+    write_delivery(tmp_path / "csv" / "b.csv", records[50:])
+    # Each task reads several small splits.
+    sizes = {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.maxPartitionNum": 4}
+    store = Store(spark, str(tmp_path / "store"))
+    batch = load.load_csv(session_with(spark, sizes), str(tmp_path / "csv"), store.folder)
+
+    accepted = [row[0] for row in records if row[-1].endswith("]")]
+    expected = [(trip_id, n, float(n)) for trip_id, n in enumerate(accepted, start=1)]
+    assert_rows(store.fixes().select("trip_id", "taxi_id", "longitude"), expected)
+    refused = spark.read.parquet(f"{store.folder}/quarantine/{batch.batch_id}")
+    assert_rows(refused.select("record_no"), zip(set(range(1, 161)) - set(accepted)))
+    assert load.load_batch(raw_trips(spark, records), store.folder).repeated
+
+
+def test_tallied_lines_are_numbered_without_a_shuffle(spark, tmp_path):
+    write_delivery(tmp_path / "a.csv", [record(n, taxi_id=n) for n in range(1, 31)])
+    chosen = "taxi_id % 3 = 0"
+    lines = scan_delivery(spark, str(tmp_path), tallied=chosen).where(chosen)
+    numbered = number_in_file_order(lines, "n", counter="tally").select("n", "taxi_id")
+    assert "hashpartitioning" not in plan_of(numbered) and "Sort" not in plan_of(numbered)
+    assert_rows(numbered, [(n, 3 * n) for n in range(1, 11)])
+
+
+@pytest.mark.parametrize("records", [[], [record(1, "[[1")]], ids=["no records", "all refused"])
+def test_a_csv_delivery_without_trips_loads_none(spark, tmp_path, records):
+    write_delivery(tmp_path / "a.csv", records)
+    batch = load.load_csv(spark, str(tmp_path / "a.csv"), str(tmp_path / "store"))
+    assert (batch.trips, batch.refused) == (0, len(records))
+    assert Store(spark, str(tmp_path / "store")).trips.isEmpty()
+
+
 def test_unreadable_csv_records_are_quarantined_with_their_text(spark, tmp_path):
     lines = [
         "1,A,,,7,100,A,False,[]",
