@@ -1,11 +1,14 @@
 """Parquet tables that a micro-batch can safely write twice: each batch owns its folders."""
 
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
+from itertools import chain
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtrace.operators.relational import top_per_group
+from cabtrace.operators.relational import top_per_group, union_all
 from cabtrace.sources.files import matching_paths
 from cabtrace.sources.tables import small_table
 
@@ -77,27 +80,101 @@ class UpsertTable(AppendTable):
         return top_per_group(versions, self.key, ["-batch_id"]).drop("batch_id")
 
 
+class _Run(NamedTuple):
+    """A folder with a day's rows of the batches [first, end), which were merged `level` deep."""
+
+    day: int
+    level: int
+    first: int
+    end: int
+    folder: str
+
+    @classmethod
+    def at(cls, folder: str) -> "_Run":
+        day, name = (part.partition("=")[2] for part in folder.split("/")[-2:])
+        numbers = (0, name, int(name) + 1) if name.isdigit() else name.split("-")
+        return cls(int(day), *map(int, numbers), folder)
+
+    @property
+    def written_by(self) -> int:
+        return self.end if self.level else self.first
+
+
 class DailyHistory:
     """Everything that has arrived, filed by its `day`, so that a batch opens only its own days.
 
-    A batch's cost thus follows the traffic of those days, not the age of the stream.
+    A batch's cost thus follows the traffic of those days, not the age of the stream. Each batch
+    adds a folder to its days. Once a day has `MERGE_AT` folders of one level, its next batch merges
+    them into one of the next level. The folders that a reader opens, and the copies made of a row,
+    grow only with the logarithm of the day's batches.
+
+    A merged folder's name says which batches it stands for. Nothing is changed in place or removed,
+    so a stop in the middle of a merge loses nothing: the repeated batch writes it again.
     """
 
+    MERGE_AT = 16
+
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self.spark = spark
         self.folder = folder
         self.schema = f"{schema}, day bigint, batch_id bigint"
+        self._merged = f"{folder}-merged"
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch's rows. A repeated batch has the same days, and replaces its part of each."""
-        by_day = rows.withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "day")
-        writer = by_day.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.folder, mode="overwrite", partitionBy=["day", "batch_id"])
+        _replace_folders(rows.withColumn("batch_id", F.lit(batch_id)), self.folder, "batch_id")
+        if batch_id >= self.MERGE_AT:
+            self._merge([run for run in self._runs(rows) if run.written_by < batch_id], batch_id)
 
     def read(self, days: DataFrame) -> DataFrame:
         """All rows of each `day` in `days`. The calendar bounds their number."""
-        wanted = {str(day) for (day,) in days.select("day").distinct().collect()}
-        folders = matching_paths(self.spark, f"{self.folder}/day=*")
-        if chosen := [folder for folder in folders if folder.rpartition("=")[2] in wanted]:
-            return self.spark.read.schema(self.schema).load(chosen, "parquet", basePath=self.folder)
-        return small_table(self.spark, [], self.schema)
+        return self._scan(list(chain(*_current(self._runs(days)).values())))
+
+    def superseded(self, committed: int) -> list[str]:
+        """The folders that nothing reads again once the stream has `committed` that batch."""
+        runs = [run for run in self._runs() if run.written_by <= committed]
+        return sorted(run.folder for run in set(runs).difference(*_current(runs).values()))
+
+    def _merge(self, runs: Iterable[_Run], batch_id: int) -> None:
+        due, names = [], []
+        for day, current in _current(runs).items():
+            per_level, level = Counter(run.level for run in current), 0
+            while per_level[level] >= self.MERGE_AT:
+                level += 1
+                per_level[level] += 1
+            if lower := [run for run in current if run.level < level]:
+                due += lower
+                names.append((day, f"{level}-{lower[0].first}-{batch_id}"))
+        if due:
+            by_day = F.broadcast(small_table(self.spark, names, "day bigint, run string"))
+            _replace_folders(self._scan(due).join(by_day, "day"), self._merged, "run")
+
+    def _runs(self, days: DataFrame | None = None) -> list[_Run]:
+        wanted = ["*"] if days is None else chain(*days.select("day").distinct().collect())
+        pattern = f"day={{{','.join(map(str, wanted))}}}/*=*"
+        roots = (self.folder, self._merged)
+        folders = (matching_paths(self.spark, f"{root}/{pattern}") for root in roots)
+        return list(map(_Run.at, chain(*folders)))
+
+    def _scan(self, runs: Sequence[_Run]) -> DataFrame:
+        empty, parts = small_table(self.spark, [], self.schema), []
+        for root, is_merged in ((self.folder, False), (self._merged, True)):
+            if folders := [run.folder for run in runs if bool(run.level) == is_merged]:
+                rows = self.spark.read.load(folders, "parquet", self.schema, basePath=root)
+                parts.append(rows.select(empty.columns))
+        return union_all(parts or [empty])
+
+
+def _current(runs: Iterable[_Run]) -> dict[int, list[_Run]]:
+    """Each day's runs that are not part of a larger one, oldest first."""
+    by_day = defaultdict(list)
+    for run in sorted(runs, key=lambda run: (run.first, -run.end)):
+        kept = by_day[run.day]
+        if not kept or kept[-1].end <= run.first:
+            kept.append(run)
+    return by_day
+
+
+def _replace_folders(rows: DataFrame, root: str, within_day: str) -> None:
+    writer = rows.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(root, mode="overwrite", partitionBy=["day", within_day])

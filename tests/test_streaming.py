@@ -1,6 +1,7 @@
 """The streaming jobs give the same result whatever the order, the batches and the stops."""
 
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -85,7 +86,7 @@ def test_a_batch_opens_only_its_own_days_and_leaves_no_scratch(spark, tmp_path,
 
     def watched_read(days):
         rows = DailyHistory.read(table, days)
-        opened.append({"/".join(file.split("/")[-3:-1]) for file in rows.inputFiles()})
+        opened.append(folders_of(rows))
         scratch.extend(materialize(days, "probe").inputFiles())
         return rows
 
@@ -99,6 +100,61 @@ def test_a_batch_opens_only_its_own_days_and_leaves_no_scratch(spark, tmp_path,
     assert scratch and not any(matching_paths(spark, file) for file in scratch)
 
 
+def folders_of(rows) -> set[str]:
+    return {"/".join(file.split("/")[-3:-1]) for file in rows.inputFiles()}
+
+
+def spoil(folder: Path | str) -> None:
+    for file in Path(str(folder).removeprefix("file:")).rglob("part-*"):
+        file.write_bytes(b"unreadable")
+
+
+def test_a_busy_day_is_merged_level_by_level(spark, tmp_path):
+    history, expected = DailyHistory(spark, str(tmp_path / "history"), "n int"), []
+    history.MERGE_AT = 3
+    for batch_id in range(11):
+        # Day 5 is in every batch, with a repeated row, and day -1 in every third.
+        arrived = [(batch_id, 5)] * 2 + [(batch_id, -1)] * (batch_id % 3 == 0)
+        history.write(small_table(spark, arrived, "n int, day bigint"), batch_id)
+        expected += [(*row, batch_id) for row in arrived]
+    history.write(small_table(spark, [], "n int, day bigint"), 11)
+
+    assert [len(history.superseded(committed)) for committed in (2, 8, 11)] == [0, 6, 14]
+    for folder in history.superseded(committed=11):
+        spoil(folder)
+    rows = history.read(small_table(spark, [(5,), (-1,), (7,)], "day bigint"))
+    assert_rows(rows, expected)
+    assert folders_of(rows) == {
+        *("day=5/run=2-0-9", "day=5/batch_id=9", "day=5/batch_id=10"),
+        *("day=-1/run=1-0-9", "day=-1/batch_id=9"),
+    }
+
+
+def test_a_merge_that_was_cut_short_is_written_again(spark, tmp_path):
+    history = DailyHistory(spark, str(tmp_path / "history"), "n int")
+    history.MERGE_AT, arrived = 2, small_table(spark, [(1, 5)], "n int, day bigint")
+    for batch_id in range(3):
+        history.write(arrived, batch_id)
+    spoil(tmp_path / "history-merged")
+    history.write(arrived, batch_id=2)
+    assert_rows(history.read(arrived), [(1, 5, batch_id) for batch_id in range(3)])
+    assert folders_of(history.read(arrived)) == {"day=5/run=1-0-2", "day=5/batch_id=2"}
+
+
+@pytest.mark.parametrize(("kind", "history"), [(IdleTime, "spans"), (TaxiEncounters, "stays")])
+def test_merging_the_history_changes_no_result(spark, tmp_path, kind, history):
+    records = [
+        record(n, [at(), at(), at(n)], taxi_id=n % 3, start_epoch=600 + 16 * n) for n in range(24)
+    ]
+    for part in range(4):
+        write_rows(tmp_path / "inbox" / f"{part}.parquet", "raw_trips", records[part::4])
+    job = kind(spark, str(tmp_path / "job"))
+    getattr(job, history).MERGE_AT = 2
+    result = job.catch_up(read_trip_stream(spark, str(tmp_path / "inbox"), files_per_batch=1))
+    assert (tmp_path / "job" / f"{history}-merged").exists() and not result.isEmpty()
+    assert_as_stated(result, JOBS[kind], write_folder(tmp_path / "tables", raw_trips=records))
+
+
 def test_a_backfill_takes_in_new_records_and_refuses_changed_ones(spark, tmp_path):
     def backfill(name: str, records: list[tuple]):
         source = write_folder(tmp_path / name, raw_trips=records)
