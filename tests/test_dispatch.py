@@ -6,7 +6,9 @@ from itertools import pairwise
 
 import pytest
 
+from cabtrace.operators.curve import curve_positions, with_curve_position
 from cabtrace.plans.dispatch import plan_minimum_fleet
+from cabtrace.sources.scratch import materialize_only
 from cabtrace.sources.tables import read_table
 from tests.helpers import at, delivered, metres, record, rows_of, write_folder
 
@@ -73,3 +75,38 @@ def test_a_very_busy_day_needs_one_vehicle_for_each_stand(spark, tmp_path):
     folder = write_folder(tmp_path, raw_trips=records)
     plan = plan_minimum_fleet(read_table(spark, folder, "raw_trips"))
     assert sorted(rows_of(plan.groupBy("vehicle_no").count())) == [(n, 1_440) for n in range(1, 22)]
+
+
+def busy_hour(folder, trips: int) -> str:
+    chance = random.Random(14)
+    places = [at(chance.gauss(0, 600), chance.gauss(0, 600)) for _ in range(50)]
+    tracks = [chance.choices(places, k=chance.randint(10, 80)) for _ in range(trips)]
+    records = [record(*trip, start_epoch=chance.randrange(3_600)) for trip in enumerate(tracks)]
+    return write_folder(folder, raw_trips=records)
+
+
+def test_a_day_of_several_blocks_is_shuffled_for_one_pass_only(spark, tmp_path):
+    session, passes = spark.newSession(), []
+
+    def counted(build, label: str):
+        passes.append(table := materialize_only(build, label))
+        return table
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("cabtrace.plans.dispatch.materialize_only", counted)
+        planned, fewest = planned_and_fewest(session, busy_hour(tmp_path, 300), block_links=128)
+    assert sum(table.sparkSession is session for table in passes) == 1
+    assert fewest <= planned <= fewest * 1.02
+
+
+def test_a_day_too_large_for_a_task_is_planned_as_well(spark, tmp_path):
+    folder = busy_hour(tmp_path, 150)
+    planned, fewest = planned_and_fewest(spark, folder, block_links=128, task_blocks=2)
+    assert fewest <= planned <= fewest * 1.02
+
+
+def test_tasks_order_places_as_spark_does(spark):
+    places = spark.range(-99, 99).selectExpr("id * 2.01D AS longitude", "id % 9 * 14D AS latitude")
+    placed = with_curve_position(places).toArrow()
+    *axes, expected = (column.to_numpy() for column in placed.columns)
+    assert curve_positions(*axes).tolist() == expected.tolist()
