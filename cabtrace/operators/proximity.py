@@ -1,4 +1,4 @@
-"""Rows that are close to each other, by an equi-join on grid cells and then the exact test.
+"""Rows that are close to each other, by pairing those of each grid cell and then the exact test.
 
 A *stay* is a run of one trip's consecutive fixes on one coordinate, most often a single fix. Stays
 are joined instead of fixes, so taxis in a queue are paired once however long they wait.
@@ -8,17 +8,20 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtrace.functions.geo import SLACK_M, haversine_m, space_position
 from cabtrace.functions.times import FIX_INTERVAL_S
-from cabtrace.operators.skew import weighted_sample
-from cabtrace.session import max_rows_per_key
+from cabtrace.operators.relational import union_all
+from cabtrace.operators.skew import fits_in_broadcast, weighted_sample
+from cabtrace.session import max_rows_per_key, tasks_for
 from cabtrace.sources.scratch import materialize
 
 # In cells this many reaches wide, few rows lie near enough to an edge to be copied across it.
 _CELL_REACHES = 10
+# Cells are shuffled in tiles of 16 a side. A row's copies then lie side by side, and compress away.
+_TILE_BITS = 4
 
 
 class Axis(NamedTuple):
@@ -38,7 +41,7 @@ def _in_cells(rows: DataFrame, axes: Sequence[Axis], spanning: bool = True) -> D
 
     `_moved` has a bit for each axis along which the copy moved. Two rows within reach share exactly
     one cell that they have not both moved to along the same axis. Unless `spanning`, a row is only
-    where its span begins.
+    where its span begins. A cell is also known by its `_tile` and its `_spot` in that.
     """
     names = [f"_axis{n}" for n in range(len(axes))]
     copies = rows.withColumns({name: axis.value for name, axis in zip(names, axes)})
@@ -49,75 +52,139 @@ def _in_cells(rows: DataFrame, axes: Sequence[Axis], spanning: bool = True) -> D
         copies = copies.selectExpr("*", f"posexplode({numbers}) AS ({name}_moved, {name}_no)")
     moved = " + ".join(f"least({name}_moved, 1) * {2**n}" for n, name in enumerate(names))
     cell = f"xxhash64({', '.join(f'{name}_no' for name in names)})"
-    return copies.selectExpr(*rows.columns, f"{cell} AS _cell", f"{moved} AS _moved")
+    tile = f"xxhash64({', '.join(f'{name}_no >> {_TILE_BITS}' for name in names)})"
+    side = 2**_TILE_BITS
+    spot = " + ".join(f"({name}_no & {side - 1}) * {side**n}" for n, name in enumerate(names))
+    places = {"_cell": cell, "_tile": tile, "_spot": spot, "_moved": moved}
+    return copies.selectExpr(*rows.columns, *(f"{sql} AS {name}" for name, sql in places.items()))
+
+
+def _begins_here(axes: Sequence[Axis]) -> str:
+    """The SQL condition for a copy that has not moved along its span."""
+    return f"_moved & {sum(2**n for n, axis in enumerate(axes) if axis.until is not None)} = 0"
 
 
 def grid_join(
-    rows: DataFrame, axes: Sequence[Axis], test: Column, left: str = "true", right: str = "true"
+    rows: DataFrame,
+    axes: Sequence[Axis],
+    test: Column,
+    left: str = "true",
+    right: str = "true",
+    either: str = "true",
 ) -> DataFrame:
-    """The pairs of rows `a` and `b` of different taxis that pass `test`.
+    """The pairs of rows of different taxis, as structs `a` and `b`, that pass `test`.
 
     `test` must imply that the rows are within reach on every axis. Only rows that meet the SQL
-    condition `left` can be `a`, and likewise `right` and `b`. Equal rows may count as one. `rows`
-    is scanned several times and should be a stored or materialized table.
+    condition `left` can be `a`, and likewise `right` and `b`; at least one of the two must meet
+    `either`. Equal rows may count as one. `rows` is scanned several times and should be a stored or
+    materialized table.
     """
-    a, b = _in_cells(rows.where(left), axes, spanning=False), _in_cells(rows.where(right), axes)
-    crowded = _crowded_cells(rows, axes, left, right)
+    marked = rows.withColumn("_wanted", F.expr(f"({either}) IS TRUE"))
+    quiet, found = _in_cells(marked.where(f"({left}) OR ({right})"), axes), []
+    fields = [*marked.columns, "_moved"]
+    crowded = materialize(_crowded_cells(rows, axes, left, right), "crowded-cells")
     if not crowded.isEmpty():
-        # A crowded cell is cut into two sets of parts. The first shares out all left rows and gets
-        # copies of the right rows but the main taxi's. The second shares out those and gets copies
-        # of the other taxis' left rows. So the main taxi is never copied, and never meets itself.
-        crowded = materialize(crowded, "crowded-cells")
-        first_set, second_set = "sequence(0L, _parts - 1)", "sequence(_parts, 2 * _parts - 1)"
-        a = _into_parts(a, crowded, "array(_own)", f"array_append({second_set}, _own)")
-        b = _into_parts(b, crowded, "array(_parts + _own)", first_set)
-    meet = F.expr("a._cell = b._cell AND a.taxi_id != b.taxi_id AND a._moved & b._moved = 0")
+        crowded = F.broadcast(crowded) if fits_in_broadcast(crowded) else crowded
+        quiet = quiet.join(crowded, "_cell", "left_anti")
+        a = _in_cells(marked.where(left), axes, spanning=False)
+        b = _in_cells(marked.where(right), axes)
+        found.append(_crowded_pairs(a.where("_wanted"), b, crowded, fields))
+        found.append(_crowded_pairs(a.where("NOT _wanted"), b.where("_wanted"), crowded, fields))
+    if left == right and all(axis.until is None for axis in axes):
+        found.append(_self_joined(quiet, fields))
+    else:
+        tiles = quiet.repartition(tasks_for(rows.sparkSession, rows.count()), "_tile")
+        found.append(_quiet_pairs(tiles, f"({left}) AND {_begins_here(axes)}", right, fields))
+    meet = F.expr("a.taxi_id != b.taxi_id AND a._moved & b._moved = 0 AND (a._wanted OR b._wanted)")
+    return union_all(found).where(meet & test)
+
+
+def _self_joined(copies: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The pairs within cells, where both sides are the same rows and so share one shuffle."""
+    joined = copies.alias("a").join(copies.hint("merge").alias("b"), F.expr("a._cell = b._cell"))
+    sides = [F.struct(*(f"{side}.{name}" for name in fields)).alias(side) for side in "ab"]
+    return joined.select(sides)
+
+
+def _quiet_pairs(tiles: DataFrame, left: str, right: str, fields: Sequence[str]) -> DataFrame:
+    """The pairs within cells of few rows. A join of unlike sides would shuffle each row twice."""
+    row, cell = F.struct(*fields), Window.partitionBy("_tile", "_spot")
+    listed = tiles.withColumns(
+        {
+            "_others": F.collect_list(F.when(F.expr(right), row)).over(cell),
+            "_has_pairs": F.max("_wanted").over(cell) & (F.count("*").over(cell) > 1),
+        }
+    )
+    paired = listed.where(f"_has_pairs AND {left}")
+    return paired.select(row.alias("a"), F.explode("_others").alias("b"))
+
+
+def _crowded_pairs(
+    a: DataFrame, b: DataFrame, crowded: DataFrame, fields: Sequence[str]
+) -> DataFrame:
+    """The pairs within crowded cells, each of which is cut into two sets of parts.
+
+    The first shares out all left rows and gets copies of the right rows but the main taxi's. The
+    second shares out those and gets copies of the other taxis' left rows. So the main taxi is never
+    copied, and never meets itself.
+    """
+    first_set, second_set = "sequence(0L, _parts - 1)", "sequence(_parts, 2 * _parts - 1)"
+    a = _into_parts(a, crowded, "array(_own)", f"array_append({second_set}, _own)")
+    b = _into_parts(b, crowded, "array(_parts + _own)", first_set)
+    row = F.struct(*fields)
+    a, b = a.select("_cell", row.alias("a")), b.select("_cell", row.alias("b"))
     # Spark's size estimate does not count the copies, and could lead it to broadcast them.
-    return a.alias("a").join(b.hint("merge").alias("b"), meet & test)
+    return a.join(b.hint("merge"), "_cell").drop("_cell")
 
 
 def _crowded_cells(rows: DataFrame, axes: Sequence[Axis], left: str, right: str) -> DataFrame:
-    """The cells that need several `_parts`, each with the `_main_taxi` that has most rows in it."""
+    """The cells too full to list, each with its `_parts` and the `_main_taxi` with most rows."""
     # The work in a cell is the product of its two sides: a problem long before its bytes are.
     rows_per_part = math.isqrt(max_rows_per_key(rows.sparkSession) * 20)
-    span_bits = sum(2**n for n, axis in enumerate(axes) if axis.until is not None)
     return (
         _in_cells(weighted_sample(rows, rows_per_part), axes)
         .groupBy("_cell", "taxi_id")
         .agg(
-            F.expr(f"sum(if(({left}) AND _moved & {span_bits} = 0, stands_for, 0)) AS lefts"),
+            F.expr(f"sum(if(({left}) AND {_begins_here(axes)}, stands_for, 0)) AS lefts"),
             F.expr(f"sum(if({right}, stands_for, 0)) AS rights"),
+            F.expr("sum(stands_for) AS size"),
         )
         .groupBy("_cell")
         .agg(
             F.expr(f"ceil(sqrt((sum(lefts) + 1) * (sum(rights) + 1)) / {rows_per_part}) AS _parts"),
             F.expr("max_by(taxi_id, lefts + rights) AS _main_taxi"),
+            F.expr("sum(size) AS size"),
         )
-        .where("_parts > 1")
+        .where(f"size >= {rows_per_part}")
+        .drop("size")
     )
 
 
 def _into_parts(rows: DataFrame, crowded: DataFrame, of_main: str, of_others: str) -> DataFrame:
-    """Move the distinct rows of crowded cells to the parts that one of two SQL arrays lists."""
-    moved = (
+    """The distinct rows of crowded cells, moved to the parts that one of two SQL arrays lists."""
+    return (
         rows.join(crowded, "_cell")
         .distinct()
         .withColumn("_own", F.pmod(F.xxhash64(*rows.columns), F.col("_parts")))
         .withColumn("_part", F.expr(f"explode(if(taxi_id = _main_taxi, {of_main}, {of_others}))"))
         .withColumn("_cell", F.xxhash64("_cell", "_part"))
     )
-    return rows.join(crowded, "_cell", "left_anti").unionByName(moved.select(rows.columns))
 
 
 def proximity_join(
-    stays: DataFrame, radius_m: float, within_s: int, left: str = "true", right: str = "true"
+    stays: DataFrame,
+    radius_m: float,
+    within_s: int,
+    left: str = "true",
+    right: str = "true",
+    either: str = "true",
 ) -> DataFrame:
     """The pairs of fixes of different taxis at most `radius_m` and `within_s` seconds apart.
 
     Stays have a trip_id, taxi_id, longitude, latitude, first_epoch and last_epoch. Their fixes are
     evenly spaced, so the pairs come in series: a row stands for `meetings` pairs in a row. Its
-    structs `a` and `b` are the two stays, cut down to the fixes concerned. `a` arrived last; `left`
-    and `right` limit the two sides as in `grid_join`.
+    structs `a` and `b` are the two stays, cut down to the fixes concerned. `a` arrived last; `left`,
+    `right` and `either` limit the two sides as in `grid_join`.
     """
     axes = [Axis(value, radius_m + SLACK_M) for value in space_position()]
     axes.append(Axis(F.col("first_epoch"), within_s, until="last_epoch"))
@@ -125,7 +192,7 @@ def proximity_join(
     arrives_in_time = F.expr(f"""
         a.first_epoch <= b.last_epoch + {within_s}
         AND a.first_epoch >= b.first_epoch + if(a.trip_id > b.trip_id, 0, 1)""")
-    close = grid_join(stays, axes, arrives_in_time & (distance <= radius_m), left, right)
+    close = grid_join(stays, axes, arrives_in_time & (distance <= radius_m), left, right, either)
 
     # `lag` is how long after a fix of `a` the fix of `b` is taken.
     least_lag = f"pmod(b.first_epoch - a.first_epoch + {within_s}, {FIX_INTERVAL_S}) - {within_s}"

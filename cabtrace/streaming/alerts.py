@@ -1,18 +1,22 @@
 """Alerts on arriving trips: entering a watched circle, and meeting another taxi."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtrace.functions.columns import equal_runs
-from cabtrace.functions.times import DAY_S, FIX_INTERVAL_S, fix_epoch, time_bucket, utc_time
+from cabtrace.functions.times import (
+    DAY_S,
+    FIX_INTERVAL_S,
+    duration_s,
+    fix_epoch,
+    time_bucket,
+    utc_time,
+)
 from cabtrace.operators.circles import circle_join
 from cabtrace.operators.proximity import proximity_join
-from cabtrace.operators.tracks import record_fixes, with_track
+from cabtrace.operators.tracks import record_fixes, with_fix_count, with_track
 from cabtrace.plans.encounters import MEETING_RADIUS_M, MEETING_WITHIN_S, per_trip_pair
 from cabtrace.plans.places import watched_circles
-from cabtrace.sources.scratch import materialize
 from cabtrace.streaming.base import TripStreamJob
 from cabtrace.streaming.tables import AppendTable, DailyHistory
 
@@ -24,7 +28,7 @@ def _timed_fixes(records: DataFrame) -> DataFrame:
 
 
 def _days_within(seconds: int) -> Column:
-    """A row for each day that a stay comes this close to."""
+    """A row for each day that a stay or a trip comes this close to."""
     ends = F.col("first_epoch") - seconds, F.col("last_epoch") + seconds
     return F.explode(F.sequence(*(time_bucket(end, DAY_S) for end in ends))).alias("day")
 
@@ -111,16 +115,15 @@ class TaxiEncounters(TripStreamJob):
             "meetings bigint, first_met timestamp_ntz",
         )
 
-    def transform(self, records: DataFrame) -> DataFrame:
-        return _daily_stays(records)
-
     def save_batch(self, rows: DataFrame, batch_id: int) -> None:
-        arrived = materialize(rows, "arrived-stays")
-        self.stays.write(arrived, batch_id)
-        in_reach = self.stays.read(arrived.select(_days_within(self.within_s)))
-        join = partial(proximity_join, materialize(in_reach, "stays"), self.radius_m, self.within_s)
-        new, old = f"batch_id = {batch_id}", f"batch_id < {batch_id}"
-        pairs = per_trip_pair(join(left=new).union(join(left=old, right=new)))
+        start = F.col("start_epoch")
+        spans = with_fix_count(rows, min_fixes=1).select(
+            start.alias("first_epoch"), (start + duration_s()).alias("last_epoch")
+        )
+        self.stays.write(_daily_stays(rows), batch_id, spans.select(_days_within(0)))
+        in_reach = self.stays.read(spans.select(_days_within(self.within_s)))
+        is_new = f"batch_id = {batch_id}"
+        pairs = per_trip_pair(proximity_join(in_reach, self.radius_m, self.within_s, either=is_new))
         named = pairs.withColumnsRenamed({"trip_a": "record_a", "trip_b": "record_b"})
         self.encounters.write(named.drop("last_met", "closest_m"), batch_id)
 

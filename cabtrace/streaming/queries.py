@@ -39,7 +39,7 @@ def _backfill(job: TripStreamJob, data_dir: str, batches: int = 3) -> DataFrame:
             records = _not_yet_fed(records, inbox)
         if not (resuming and records.isEmpty()):
             files = records.repartitionByRange(batches * files_per_batch, "record_no")
-            append_parquet(files, inbox)
+            append_parquet(files, inbox, compression="zstd")
     return job.catch_up(read_trip_stream(spark, inbox, files_per_batch))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cabtrace.operators.relational import top_per_group, union_all
 from cabtrace.sources.files import matching_paths
+from cabtrace.sources.scratch import COMPACT
 from cabtrace.sources.tables import small_table
 
 # A folder counts once it has its _SUCCESS file, which some clusters leave out unless asked.
@@ -120,11 +121,15 @@ class DailyHistory:
         self.schema = f"{schema}, day bigint, batch_id bigint"
         self._merged = f"{folder}-merged"
 
-    def write(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a batch's rows. A repeated batch has the same days, and replaces its part of each."""
+    def write(self, rows: DataFrame, batch_id: int, days: DataFrame | None = None) -> None:
+        """Add a batch's rows. A repeated batch has the same days, and replaces its part of each.
+
+        `days` is a table with the same days as `rows` that is cheaper to scan.
+        """
         _replace_folders(rows.withColumn("batch_id", F.lit(batch_id)), self.folder, "batch_id")
         if batch_id >= self.MERGE_AT:
-            self._merge([run for run in self._runs(rows) if run.written_by < batch_id], batch_id)
+            runs = self._runs(rows if days is None else days)
+            self._merge([run for run in runs if run.written_by < batch_id], batch_id)
 
     def read(self, days: DataFrame) -> DataFrame:
         """All rows of each `day` in `days`. The calendar bounds their number."""
@@ -177,4 +182,4 @@ def _current(runs: Iterable[_Run]) -> dict[int, list[_Run]]:
 
 def _replace_folders(rows: DataFrame, root: str, within_day: str) -> None:
     writer = rows.hint("rebalance", "day").write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(root, mode="overwrite", partitionBy=["day", within_day])
+    writer.options(**COMPACT).parquet(root, mode="overwrite", partitionBy=["day", within_day])

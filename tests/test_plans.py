@@ -96,7 +96,7 @@ def test_a_taxis_trips_are_shuffled_by_block_and_only_once(store):
 
 def test_the_search_for_encounters_is_one_join_of_stays_and_never_broadcasts_them(spark, tiny_dir):
     pairs = encounters.taxi_encounters(Store(spark, tiny_dir))
-    assert plan_of(pairs).count("Exchange hashpartitioning(_cell") == 2
+    assert re.findall(r"Exchange hashpartitioning\((_cell|_tile)", plan_of(pairs)) == ["_tile"]
     pairs.collect()
     assert "Broadcast" not in plan_of(pairs)
 
