@@ -12,24 +12,15 @@ from cabtrace.functions import polyline
 from cabtrace.functions.fields import first_character, first_problem, to_flag, to_integer
 from cabtrace.functions.geo import COORDINATE_DECIMALS, as_decimal
 from cabtrace.jobs.maintain import forget_batches
-from cabtrace.jobs.normalize import (
-    batch_fixes,
-    build_points,
-    coordinate_uses,
-    most_used_points,
-    trip_tables,
-    with_point_ids,
-    with_start_month,
-)
+from cabtrace.jobs.normalize import batch_fixes, index_fixes, trip_tables, with_start_month
 from cabtrace.operators.ordered import number_rows
-from cabtrace.operators.skew import hot_keys_by_count
-from cabtrace.schemas import COORDINATE, RECORD_FIELDS
+from cabtrace.schemas import RECORD_FIELDS
 from cabtrace.sources.buckets import MONTH
 from cabtrace.sources.csv import INTEGER_FIELDS, split_lines
 from cabtrace.sources.point_uses import add_point_uses
 from cabtrace.sources.results import save_result
 from cabtrace.sources.scratch import materialize
-from cabtrace.sources.tables import read_table, side_by_side, write_table, write_tables
+from cabtrace.sources.tables import side_by_side, write_table, write_tables
 from cabtrace.store import Store
 
 _REFUSED_COLUMNS = ["line_no", "file_name", "line_text", "problem"]
@@ -130,13 +121,10 @@ def rebuild_store(lines: DataFrame, folder: str, decimals: int = COORDINATE_DECI
     )
 
     def replace_tracks() -> None:
-        fixes = batch_fixes(with_start_month(batch), ["trip_id", MONTH])
-        uses = materialize(coordinate_uses(fixes), "coordinates")
-        write_table(build_points(uses), folder, "gps_points", "overwrite")
-        points = read_table(spark, folder, "gps_points")
-        paths = with_point_ids(fixes, points, hot_keys_by_count(uses, COORDINATE))
-        write_table(paths, folder, "trip_paths", "overwrite")
-        add_point_uses(spark, folder, most_used_points(uses, points), "rebuild")
+        indexed = index_fixes(batch_fixes(with_start_month(batch), ["trip_id", MONTH]))
+        write_table(indexed.new_points, folder, "gps_points", "overwrite")
+        write_table(indexed.paths, folder, "trip_paths", "overwrite", indexed.size)
+        add_point_uses(spark, folder, indexed.most_used_points(), "rebuild")
 
     forget_batches(spark, folder)
     side_by_side(

@@ -22,28 +22,25 @@ from pyspark.sql import functions as F
 
 from cabtrace.functions import polyline
 from cabtrace.jobs.normalize import (
+    IndexedFixes,
     batch_fixes,
-    build_points,
-    coordinate_uses,
-    most_used_points,
+    index_fixes,
     number_accepted,
     refusal_reason,
     trip_tables,
-    with_point_ids,
     with_start_month,
 )
-from cabtrace.operators.bloom import rows_with_keys
 from cabtrace.operators.heavy_hitters import HeavyHitters
 from cabtrace.operators.relational import absent_rows, union_all
-from cabtrace.operators.skew import hot_keys_by_count
 from cabtrace.schemas import COORDINATE, RECORD_FIELDS, SCHEMAS, STORE_KEYS
+from cabtrace.session import tasks_for
 from cabtrace.sources.buckets import MONTH, start_month
 from cabtrace.sources.csv import delivered_records, scan_delivery
 from cabtrace.sources.csv_lines import number_in_file_order
 from cabtrace.sources.files import make_folder
 from cabtrace.sources.point_uses import add_point_uses
 from cabtrace.sources.results import save_result
-from cabtrace.sources.scratch import materialize, scratch_scope
+from cabtrace.sources.scratch import COMPACT, materialize, scratch_scope
 from cabtrace.sources.tables import read_table, side_by_side, small_table, table_path, write_table
 from cabtrace.store import Store
 
@@ -105,7 +102,8 @@ def load_batch(records: DataFrame, folder: str) -> LoadedBatch:
     """
     with scratch_scope():
         placed = records.withColumn("place", F.monotonically_increasing_id())
-        return _load_staged(materialize(_checked(placed), "staged-batch"), _number_records, folder)
+        staged = materialize(_checked(placed), "staged-batch", COMPACT)
+        return _load_staged(staged, _number_records, folder)
 
 
 def _checked(records: DataFrame) -> DataFrame:
@@ -137,9 +135,11 @@ def _number_lines(lines: DataFrame) -> _Numbered:
 def _number_records(staged: DataFrame) -> _Numbered:
     """Number staged records that have a unique `place` and come in any order."""
     narrow = staged.where(_ACCEPTED).drop("track", "polyline", "unreadable_line")
-    trips = materialize(number_accepted(narrow, first_trip_id=0), "numbered-batch")
-    tracks = staged.select("place", "track").hint("merge")
-    return _Numbered(trips, trips.join(tracks, "place"), staged.where(_REFUSED))
+    trips = materialize(number_accepted(narrow, first_trip_id=0), "numbered-batch", COMPACT)
+    tasks = tasks_for(staged.sparkSession, batch_fixes(staged, []).count())
+    tracks = staged.select("place", "track").repartition(tasks, "place").hint("merge")
+    with_tracks = trips.repartition(tasks, "place").join(tracks, "place")
+    return _Numbered(trips, with_tracks, staged.where(_REFUSED))
 
 
 def _load_staged(
@@ -153,9 +153,8 @@ def _load_staged(
         records = number(staged)
         return records, *records.identity()
 
-    count_uses = partial(_stored_uses, batch_fixes(staged, []))
-    (numbered, batch_id, trips, refused), uses, (last_trip, last_point) = side_by_side(
-        spark, [identify, count_uses, partial(_highest_ids, store)]
+    (numbered, batch_id, trips, refused), (last_trip, last_point) = side_by_side(
+        spark, [identify, partial(_highest_ids, store)]
     )
     entries = store.load_log().where(F.col("batch_id") == batch_id).collect()
     first_trip_id = entries[0].first_trip_id if entries else last_trip + 1
@@ -183,16 +182,14 @@ def _load_staged(
         set_aside = numbered.refused.drop("place", "record_hash", "track")
         save_result(set_aside, f"{folder}/quarantine", batch_id)
 
-    def append_paths() -> None:
+    def append_points() -> IndexedFixes:
         fixes = batch_fixes(with_start_month(numbered.tracks), ["trip_id", MONTH])
-        append("trip_paths", with_point_ids(fixes, points, hot))
+        return _store_points(fixes, store, last_point, batch_fixes(staged, []))
 
-    def summarise() -> None:
-        add_point_uses(spark, folder, most_used_points(uses, points), batch_id)
-
-    append_points = partial(_store_points, uses, store, last_point)
-    points, hot = side_by_side(spark, [append_points, append_trips, quarantine])[0]
-    side_by_side(spark, [append_paths, summarise])
+    indexed = side_by_side(spark, [append_points, append_trips, quarantine])[0]
+    append("trip_paths", indexed.paths)
+    # Only now is a new table of paths sure to be marked as bucketed, which its summary needs.
+    add_point_uses(spark, folder, indexed.most_used_points(), batch_id)
     _record(store, batch, last_point, complete=True)
     return batch
 
@@ -222,29 +219,14 @@ def _record(store: Store, batch: LoadedBatch, points_above: int, complete: bool)
     write_table(rows, store.folder, "load_log", "append")
 
 
-def _stored_uses(fixes: DataFrame) -> DataFrame:
-    return materialize(coordinate_uses(fixes), "batch-coordinates")
-
-
-def _store_points(uses: DataFrame, store: Store, last_point: int) -> tuple[DataFrame, list[int]]:
-    """Store the absent coordinates of `uses`. Return the points of all of them, and the hot ones.
-
-    The stored points are only scanned, through a filter of these coordinates. What is shuffled, and
-    the dictionary that the fixes join, are thus of the batch's own size.
-    """
-
-    def add_absent() -> DataFrame:
-        absent, known = uses, []
-        if store.points.inputFiles():
-            shared = rows_with_keys(store.points, uses.select(COORDINATE), COORDINATE)
-            known = [materialize(shared, "shared")]
-            absent = materialize(uses.join(known[0], COORDINATE, "left_anti"), "new-coordinates")
-        write_table(build_points(absent, last_point), store.folder, "gps_points", "append")
-        points = read_table(store.spark, store.folder, "gps_points")
-        return union_all([points.where(f"point_id > {last_point}"), *known])
-
-    steps = [add_absent, partial(hot_keys_by_count, uses, COORDINATE)]
-    return tuple(side_by_side(store.spark, steps))
+def _store_points(
+    fixes: DataFrame, store: Store, last_point: int, coordinates: DataFrame | None = None
+) -> IndexedFixes:
+    """`index_fixes` against the store's points, and store the new ones."""
+    stored = store.points if store.points.inputFiles() else None
+    indexed = index_fixes(fixes, stored, last_point, coordinates)
+    write_table(indexed.new_points, store.folder, "gps_points", "append")
+    return indexed
 
 
 @scratch_scope()
@@ -266,7 +248,7 @@ def merge_staged_fixes(staged: DataFrame, folder: str) -> None:
     def merge() -> None:
         known = fixes.where("known")
         _, last_point = _highest_ids(store, ["gps_points", "trip_paths"])
-        paths = with_point_ids(known, *_store_points(_stored_uses(known), store, last_point))
+        paths = _store_points(known.dropna(subset=COORDINATE), store, last_point).paths
         absent = materialize(paths.join(store.paths_around(known), key, "left_anti"), "absent")
         if added := absent.count():
             write_table(absent, folder, "trip_paths", "append")

@@ -1,20 +1,27 @@
-"""From trip records to the rows of the store's five tables. Nothing here writes."""
+"""From trip records to the rows of the store's five tables. Nothing here writes to a store."""
 
 from collections.abc import Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabtrace.functions import polyline
+from cabtrace.functions.columns import array_literal
 from cabtrace.functions.fields import first_problem
 from cabtrace.functions.times import utc_time
+from cabtrace.operators.bloom import rows_with_keys
 from cabtrace.operators.curve import with_curve_position
-from cabtrace.operators.heavy_hitters import HeavyHitters, most_frequent
-from cabtrace.operators.ordered import running_total
-from cabtrace.operators.skew import lookup_join
+from cabtrace.operators.heavy_hitters import HeavyHitters
+from cabtrace.operators.ordered import in_blocks, running_total
+from cabtrace.operators.skew import hot_keys, is_hot
 from cabtrace.operators.tracks import track_fixes
 from cabtrace.schemas import COORDINATE
+from cabtrace.session import tasks_for
 from cabtrace.sources.buckets import start_month
+from cabtrace.sources.scratch import COMPACT, materialize
 
 
 def refusal_reason(records: DataFrame) -> Column:
@@ -72,34 +79,105 @@ def with_start_month(records: DataFrame) -> DataFrame:
 
 def batch_fixes(batch: DataFrame, keep: Sequence[str]) -> DataFrame:
     """The columns `keep`, idx, longitude and latitude for each fix in the records' `track`."""
-    # Spark takes the fixes to be no larger than their compressed tracks, and might broadcast them.
-    return track_fixes(batch, keep).hint("merge")
+    return track_fixes(batch, keep)
 
 
-def coordinate_uses(fixes: DataFrame) -> DataFrame:
-    """Each distinct coordinate with its `count` of fixes and its place on the `curve`."""
-    return with_curve_position(fixes.groupBy(COORDINATE).count())
+class IndexedFixes(NamedTuple):
+    """`size` fixes as `paths`, with a point_id in place of their coordinate.
 
+    `new_points` are the points that were not stored yet, and `uses` has each point's `count`.
+    """
 
-def build_points(coordinates: DataFrame, after_id: int = 0) -> DataFrame:
-    """Number the rows of a stored table of `coordinate_uses` from `after_id` + 1, along the curve.
+    paths: DataFrame
+    new_points: DataFrame
+    uses: DataFrame
+    size: int
 
-    The rows come out in that order too, so each file and row group covers one compact area and one
-    range of ids. The ids do not depend on how the coordinates are partitioned.
-    """
-    on_curve = coordinates.select("curve", *COORDINATE)
-    numbered = running_total(on_curve, ["curve"], 1, "point_id", ties=COORDINATE)
-    return numbered.selectExpr(f"point_id + {after_id} AS point_id", *COORDINATE)
+    def most_used_points(self) -> HeavyHitters:
+        return HeavyHitters.of(self.uses, "point_id", self.size)
+
+
+def index_fixes(
+    fixes: DataFrame,
+    stored: DataFrame | None = None,
+    after_id: int = 0,
+    coordinates: DataFrame | None = None,
+) -> IndexedFixes:
+    """Give each fix the `stored` point at its coordinate, or else a new one.
 
+    One sort along the curve finds the distinct coordinates, counts their uses, numbers the new ones
+    and tells each fix its point. The stored points are scanned through a filter of the coordinates,
+    so what is shuffled is of the batch's own size. `fixes` is read once if `coordinates` is given:
+    a table with the same coordinates that is cheaper to scan.
+    """
+    carried = fixes.drop(*COORDINATE).columns
+    coordinates = (fixes if coordinates is None else coordinates).select(COORDINATE)
+    hot = is_hot(COORDINATE, hot_keys(coordinates, COORDINATE))
+    # One row stands in for all fixes of a hot coordinate. Those can then go to any task.
+    counted = materialize(coordinates.where(hot).groupBy(COORDINATE).count(), "hot-coordinates")
+    others = counted.withColumn("point_id", F.lit(None).cast("bigint"))
+    keys = coordinates.where(~hot).union(counted.select(COORDINATE))
+    if stored is not None:
+        shared = rows_with_keys(stored, keys, COORDINATE, exact=False)
+        others = others.unionByName(shared, allowMissingColumns=True)
+        keys = keys.union(shared.select(COORDINATE))
+
+    rows = fixes.withColumns({"_hot": hot, "count": F.when(~hot, 1)})
+    rows = with_curve_position(rows.unionByName(others, allowMissingColumns=True))
+    size = coordinates.count()
+    tasks = tasks_for(fixes.sparkSession, size + others.count())
+    anywhere = F.pmod(F.hash(*fixes.columns), F.lit(tasks))
+    dealt = (
+        in_blocks(rows, ["curve"], with_curve_position(keys), tasks)
+        .withColumn("_block", F.when(F.col("_hot"), anywhere).otherwise(F.col("_block")))
+        .select(*COORDINATE, *carried, "_block", "_hot", "count", "point_id")
+        .repartitionById(tasks, "_block")
+    )
+    # Working the curve out again costs less than shuffling it.
+    ranked = materialize(_rank_new_points(with_curve_position(dealt)), "ranked-fixes", COMPACT)
+
+    added = dict(ranked.groupBy("_block").agg(F.max("_rank")).collect())
+    before = accumulate((added.get(block, 0) for block in range(tasks)), initial=after_id)
+    new_id = array_literal(before, T.LongType())[F.col("_block")] + F.col("_rank")
+    numbered = ranked.withColumn("point_id", F.coalesce("point_id", new_id))
+    uses = numbered.where("count IS NOT NULL")
+    paths = numbered.where("NOT _hot").select(*carried, "point_id")
+    if not counted.isEmpty():
+        hot_points = F.broadcast(uses.where(hot).select(*COORDINATE, "point_id"))
+        at_hot_points = ranked.where("_hot").drop("point_id").join(hot_points, COORDINATE)
+        paths = paths.union(at_hot_points.select(paths.columns))
+    new_points = numbered.where("_new").select("point_id", *COORDINATE)
+    return IndexedFixes(paths, new_points, uses.select("point_id", "count"), size)
+
+
+def _rank_new_points(rows: DataFrame) -> DataFrame:
+    """Give each row its coordinate's stored point_id, and its `_rank` among the block's new points.
+
+    Only the first row of a used coordinate keeps it, and has its `count`; so do hot fixes keep it.
+    """
+    along = Window.partitionBy("_block").orderBy("curve", *COORDINATE)
+    alike = along.rangeBetween(Window.currentRow, Window.currentRow)
+    so_far = along.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    is_first = F.row_number().over(along) == F.rank().over(along)
+    summed = {
+        "point_id": F.min("point_id").over(alike),
+        "count": F.when(is_first, F.sum("count").over(alike)),
+    }
+    # Adding zero turns -0.0 into the 0.0 that it equals.
+    kept = {axis: F.expr(f"if(count > 0 OR _hot, {axis} + 0D, NULL)") for axis in COORDINATE}
+    return (
+        rows.withColumns(summed)
+        .withColumn("_new", F.expr("count IS NOT NULL AND point_id IS NULL"))
+        .withColumn("_rank", F.count_if("_new").over(so_far))
+        .withColumns(kept)
+        .drop("curve")
+    )
 
-def with_point_ids(fixes: DataFrame, points: DataFrame, hot: list[int] | None = None) -> DataFrame:
-    """Replace the coordinate of each fix with the point_id that it has in `points`."""
-    spread_by = fixes.drop(*COORDINATE).columns
-    return lookup_join(fixes, points, COORDINATE, spread_by, hot=hot).drop(*COORDINATE)
 
+def build_points(coordinates: DataFrame, after_id: int = 0) -> DataFrame:
+    """Number the distinct coordinates of a stored table from `after_id` + 1, along the curve.
 
-def most_used_points(uses: DataFrame, points: DataFrame) -> HeavyHitters:
-    """The summary, by point_id, of a stored table of `coordinate_uses`."""
-    total = uses.agg(F.zeroifnull(F.sum("count"))).first()[0]
-    busiest = points.join(F.broadcast(most_frequent(uses)), COORDINATE)
-    return HeavyHitters.of(busiest, "point_id", total)
+    The rows come out in long stretches of that order, so a row group covers a compact area and a
+    range of ids. The ids do not depend on how the coordinates are partitioned.
+    """
+    return index_fixes(coordinates.select(COORDINATE), after_id=after_id).new_points

@@ -68,15 +68,21 @@ class BloomFilter(NamedTuple):
 
 
 def rows_with_keys(
-    rows: DataFrame, keys: DataFrame, key: Sequence[str], filter_bytes: int = 32 << 20
+    rows: DataFrame,
+    keys: DataFrame,
+    key: Sequence[str],
+    filter_bytes: int = 32 << 20,
+    exact: bool = True,
 ) -> DataFrame:
     """A semi join of two stored tables that shuffles in proportion to the distinct `keys`.
 
-    Keys that fit in a broadcast are their own filter.
+    Keys that fit in a broadcast are their own filter. A caller that goes on to compare the rows
+    with the keys needs no `exact` result, and is spared the join: it gets the `likely_rows`.
     """
     if fits_in_broadcast(keys):
         return rows.join(F.broadcast(keys), list(key), "left_semi")
-    return likely_rows(rows, keys, key, filter_bytes).join(keys, list(key), "left_semi")
+    likely = likely_rows(rows, keys, key, filter_bytes)
+    return likely.join(keys, list(key), "left_semi") if exact else likely
 
 
 def likely_rows(
