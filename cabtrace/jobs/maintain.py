@@ -12,9 +12,10 @@ from cabtrace.functions.fields import call_type
 from cabtrace.functions.times import month_label
 from cabtrace.operators.curve import along_curve
 from cabtrace.operators.heavy_hitters import HeavyHitters
-from cabtrace.operators.skew import fits_in_broadcast
+from cabtrace.operators.skew import fits_in_broadcast, is_hot
 from cabtrace.operators.tracks import MIN_VALID_FIXES, valid_trips
 from cabtrace.schemas import SCHEMAS, STORE_KEYS
+from cabtrace.session import store_buckets, tasks_for
 from cabtrace.sources.buckets import MONTH, start_month
 from cabtrace.sources.copies import copy_files, tasks_can_open
 from cabtrace.sources.csv import write_trips_csv
@@ -29,7 +30,6 @@ from cabtrace.sources.tables import (
     table_path,
     write_in_layout,
     write_table,
-    write_tables,
 )
 from cabtrace.store import Store
 
@@ -141,10 +141,12 @@ def _affected_files(
 def cluster_store(store: Store, folder: str) -> Store:
     """Write any store to another folder in the layout of a freshly loaded one, with the same rows.
 
-    This also merges the small files of many loads, and applies a new number of buckets.
+    This also merges the small files of many loads, and applies a new number of buckets. A larger
+    store is dealt out to more tasks, so that each holds about as many rows at any size.
     """
+    tables = {**store.tables(), "gps_points": along_curve(store.points)}
     with _replacing(folder, store):
-        _write_clustered({**store.tables(), "gps_points": along_curve(store.points)}, folder)
+        _write_clustered(store, tables, folder)
     return Store(store.spark, folder)
 
 
@@ -161,23 +163,46 @@ def repair_store(store: Store, folder: str) -> Store:
     tables["trip_paths"] = store.attach_points(tables["trip_paths"], how="left_semi")
     repaired = Store(store.spark, folder)
     with _replacing(folder, store):
-        _write_clustered({"trips": store.trips, **tables}, folder)
+        _write_clustered(store, {"trips": store.trips, **tables}, folder)
         used_points = store.points.join(repaired.paths.select("point_id").distinct(), "point_id")
         write_table(along_curve(used_points), folder, "gps_points", "overwrite")
     return repaired
 
 
-def _write_clustered(tables: Mapping[str, DataFrame], folder: str) -> None:
-    """Replace these tables, and count the uses of points. Paths of lost trips have no month."""
-    spark = tables["trips"].sparkSession
-    months = tables["trips"].groupBy("trip_id").agg(F.min(start_month()).alias(MONTH))
-    dated = tables["trip_paths"].join(months, "trip_id", "left")
-    write_tables({**tables, "trip_paths": dated}, folder, "overwrite")
-    paths = Store(spark, folder).paths
-    uses = HeavyHitters.of(paths.groupBy("point_id").count(), "point_id", paths.count())
+def _write_clustered(
+    source: Store, tables: Mapping[str, DataFrame], folder: str, how: str = "left"
+) -> None:
+    """Replace these tables, which are no larger than those of `source`, and count uses of points.
+
+    `how` joins the paths with their trips: those of lost trips have no month, or are left out.
+    """
+    spark, sizes = source.spark, {name: source.table(name).count() for name in tables}
+    # The writer deals the rows out in the same way, so it need not shuffle them again.
+    tasks = tasks_for(spark, sizes["trip_paths"], multiple_of=store_buckets(spark))
+    trips, paths = (tables[name].repartition(tasks, "trip_id") for name in ("trips", "trip_paths"))
+    months = trips.groupBy("trip_id").agg(F.min(start_month()).alias(MONTH))
+    dated = {**tables, "trip_paths": paths.join(months, "trip_id", how)}
+
+    def replace(name: str) -> None:
+        write_table(dated[name], folder, name, "overwrite", sizes[name])
+
+    side_by_side(spark, [partial(replace, name) for name in tables])
+    written = Store(spark, folder)
+    uses = HeavyHitters.of(_point_uses(written, tasks), "point_id", written.paths.count())
     add_point_uses(spark, folder, uses, "clustering")
 
 
+def _point_uses(store: Store, tasks: int) -> DataFrame:
+    """The `count` of path rows at each point_id.
+
+    Only hot points are counted before the shuffle. Most others occur once, so counting them there
+    would hold an entry for nearly every row that a task scans.
+    """
+    ids, hot = store.paths.select("point_id"), is_hot(["point_id"], store.hot_points())
+    others = ids.where(~hot).repartition(tasks, "point_id")
+    return others.groupBy("point_id").count().union(ids.where(hot).groupBy("point_id").count())
+
+
 def nested_trips(store: Store) -> DataFrame:
     """One record per trip, with its origins and its track as two lists in idx order."""
     tracks = (
