@@ -12,7 +12,7 @@ from cabtrace.models import unusual_routes
 from cabtrace.models.call_type import CallTypeModel, trip_starts
 from cabtrace.models.demand import DemandModel, all_slots, slot_counts
 from cabtrace.models.regression import DestinationModel, DurationModel
-from cabtrace.models.roads import RoadNetwork, line_crossings
+from cabtrace.models.roads import RoadNetwork, dealt_by_trip, line_crossings
 from cabtrace.models.zones import ZoneModel, in_service_area
 from cabtrace.operators.tracks import MIN_VALID_FIXES, with_ends
 from cabtrace.plans.places import pickups
@@ -81,8 +81,8 @@ def score_unusual_routes(spark: SparkSession, data_dir: str) -> DataFrame:
 def infer_road_network(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the `streets` and `junctions` that the tracks show, and list each trip's streets."""
     raw = read_for_parsing(spark, data_dir)
-    crossings = materialize(line_crossings(raw), "crossings")
-    network = RoadNetwork.fit(crossings)
+    network = RoadNetwork.fit(line_crossings(raw))
+    crossings = line_crossings(dealt_by_trip(raw))
 
     folder = out_dir or scratch_folder(spark, "roads")
     matched = save_result(network.match(crossings), folder, "matched_trips")

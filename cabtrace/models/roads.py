@@ -16,8 +16,9 @@ from cabtrace.functions import polyline
 from cabtrace.functions.columns import array_sum, equal_runs
 from cabtrace.functions.geo import TOWN_PLANE, Plane
 from cabtrace.operators.components import connected_components
-from cabtrace.operators.skew import lookup_join
+from cabtrace.operators.skew import sized_join
 from cabtrace.operators.tracks import with_track
+from cabtrace.session import tasks_for
 from cabtrace.sources.scratch import materialize
 
 LINE_SPACING_M = 40
@@ -37,6 +38,9 @@ _MAX_BEND_DEGREES = 20
 _MIN_STREET_NODES = 3
 _MAX_TURN_M = 250
 
+# About how many lines a step crosses at town speeds. It only sizes tasks.
+_CROSSINGS_PER_FIX = 2
+
 _TRIP = ["record_no", "traced_share"]
 _LINE = ["direction", "line"]
 _COS, _SIN = "cos(direction * pi() / 4)", "sin(direction * pi() / 4)"
@@ -44,6 +48,15 @@ _EAST = f"line * {LINE_SPACING_M} * {_COS} - across * {_SIN}"
 _NORTH = f"line * {LINE_SPACING_M} * {_SIN} + across * {_COS}"
 
 
+def dealt_by_trip(raw: DataFrame) -> DataFrame:
+    """The records, partitioned so that their `line_crossings` are matched without a shuffle.
+
+    A trip's crossings take many times the room of its polyline.
+    """
+    fixes = raw.agg(F.zeroifnull(F.sum(polyline.fix_count()))).first()[0]
+    return raw.repartition(tasks_for(raw.sparkSession, _CROSSINGS_PER_FIX * fixes), "record_no")
+
+
 def line_crossings(raw: DataFrame, plane: Plane = TOWN_PLANE) -> DataFrame:
     """Where each trip's steps cross the lines of their direction.
 
@@ -142,17 +155,18 @@ class RoadNetwork:
     def match(self, crossings: DataFrame) -> DataFrame:
         """Per record_no: the matched_share of its route, and its `legs`, one per street driven.
 
-        A leg has the street_id and where the trip `entered` and `left` the street.
+        A leg has the street_id and where the trip `entered` and `left` the street. The crossings
+        stay where they are for the join, unless the network is too large to broadcast.
         """
         caught = f"explode(sequence(bin - {_CATCH_BINS}, bin + {_CATCH_BINS})) AS bin"
-        catchments = self.nodes.selectExpr(*_LINE, "street_id", caught)
+        catchments = materialize(self.nodes.selectExpr(*_LINE, "street_id", caught), "catchments")
         hit = f"(progress, street_id, {_EAST} AS east, {_NORTH} AS north)"
         legs = """
             transform(runs, run -> (
                 streets[run.first] AS street_id, hits[run.first] AS entered, hits[run.last] AS left
             ))"""
         return (
-            lookup_join(crossings, catchments, [*_LINE, "bin"], ["record_no"], "left")
+            sized_join(crossings, catchments, [*_LINE, "bin"], "left", spread_by=["record_no"])
             .groupBy("record_no")
             .agg(
                 F.expr("count(street_id) / count(*) * max(traced_share) AS matched_share"),
