@@ -30,6 +30,7 @@ from cabtrace.jobs.normalize import (
     trip_tables,
     with_start_month,
 )
+from cabtrace.operators.bloom import rows_with_keys
 from cabtrace.operators.heavy_hitters import HeavyHitters
 from cabtrace.operators.relational import absent_rows, union_all
 from cabtrace.schemas import COORDINATE, RECORD_FIELDS, SCHEMAS, STORE_KEYS
@@ -260,12 +261,15 @@ def merge_staged_fixes(staged: DataFrame, folder: str) -> None:
 
 def loaded_trips(store: Store) -> DataFrame:
     """What a load left for each trip: its row, origins, counts of fixes and points, and end."""
-    tracks = store.paths.groupBy("trip_id").agg(
+    per_trip = store.paths.groupBy("trip_id").agg(
         F.expr("count(*) AS n_fixes"),
         F.expr("count(DISTINCT point_id) AS n_points"),
         F.expr("max_by(point_id, idx) AS point_id"),
     )
-    ends = store.attach_points(tracks, how="left").selectExpr(
+    tracks = materialize(per_trip, "loaded-tracks")
+    last_points = materialize(tracks.select("point_id").distinct(), "last-points")
+    points = rows_with_keys(store.points, last_points, ["point_id"], exact=False)
+    ends = store.attach_points(tracks, points, how="left").selectExpr(
         "trip_id", "n_fixes", "n_points", "longitude AS end_lon", "latitude AS end_lat"
     )
     trips = store.attach_origins(store.trips).join(ends, "trip_id", "left")

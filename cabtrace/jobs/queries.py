@@ -22,11 +22,11 @@ from cabtrace.store import Store
 
 @contextmanager
 def _as_csv_delivery(spark: SparkSession, data_dir: str) -> Iterator[str]:
-    """`raw_trips`, for a while, as a folder of CSV files."""
+    """`raw_trips`, for a while, as a folder of gzipped CSV files, one for each task."""
     folder = scratch_folder(spark, "csv")
     try:
         in_order = read_table(spark, data_dir, "raw_trips").sort("record_no")
-        csv.export_trips_csv(in_order, folder, "trips")
+        csv.export_trips_csv(in_order, folder, "trips", compression="gzip")
         yield f"{folder}/trips"
     finally:
         discard(spark, folder)

@@ -97,12 +97,14 @@ def with_typed_fields(lines: DataFrame, places: Mapping[str, Column], width: Col
     return judged.withColumn("unreadable_line", F.when(F.isnotnull("problem"), F.col("text")))
 
 
-def export_trips_csv(records: DataFrame, out_dir: str, name: str) -> bool:
+def export_trips_csv(
+    records: DataFrame, out_dir: str, name: str, compression: str | None = None
+) -> bool:
     """Save the nine fields as CSV files in `<out_dir>/<name>`; say whether they are multi-line."""
     has_break = reduce(or_, (F.col(text).contains(end) for text in _TEXT_FIELDS for end in "\n\r"))
     written = Observation()
     fields = records.select(RECORD_FIELDS).observe(written, F.count_if(has_break).alias("breaks"))
-    save_result(fields.toDF(*CSV_HEADER.values()), out_dir, name, "csv")
+    save_result(fields.toDF(*CSV_HEADER.values()), out_dir, name, "csv", compression=compression)
     return written.get["breaks"] > 0
 
 

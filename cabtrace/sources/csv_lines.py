@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from cabtrace.operators.ordered import running_max, running_total
 from cabtrace.operators.relational import union_all
 from cabtrace.operators.skew import sized_join
-from cabtrace.sources.scratch import materialize
+from cabtrace.sources.scratch import COMPACT, materialize
 
 # A field by RFC 4180. It is matched possessively, in linear time and with no stack.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"]*+)'
@@ -76,7 +76,7 @@ def scan_lines(
     if tallied:
         tally = F.when(F.expr(tallied), F.monotonically_increasing_id())
         counted = counted.withColumn("tally", tally)
-    lines = materialize(counted, "file-lines")
+    lines = materialize(counted, "file-lines", COMPACT)
     if not seen.get["odd"]:
         return lines
 

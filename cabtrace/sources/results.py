@@ -55,6 +55,7 @@ def save_result(
     name: str,
     file_format: str = "parquet",
     partition_by: Sequence[str] = (),
+    compression: str | None = None,
 ) -> DataFrame:
     """Save `rows` as `<out_dir>/<name>` in place of the last result, and read them back.
 
@@ -65,6 +66,8 @@ def save_result(
     _require_only_output(rows.sparkSession, folder)
     options = FORMAT_OPTIONS[file_format]
     writer = rows.write.format(file_format).options(partitionOverwriteMode="static", **options)
+    if compression:
+        writer = writer.option("compression", compression)
     writer.save(folder, mode="overwrite", partitionBy=list(partition_by) or None)
     log.info("Saved %s", folder)
     saved = rows.sparkSession.read.load(folder, file_format, rows.schema, **options)
