@@ -12,7 +12,7 @@ from cabtrace.functions.fields import call_type
 from cabtrace.functions.times import month_label
 from cabtrace.operators.curve import along_curve
 from cabtrace.operators.heavy_hitters import HeavyHitters
-from cabtrace.operators.skew import fits_in_broadcast, is_hot
+from cabtrace.operators.skew import fits_in_broadcast, is_hot, lookup_join
 from cabtrace.operators.tracks import MIN_VALID_FIXES, valid_trips
 from cabtrace.schemas import SCHEMAS, STORE_KEYS
 from cabtrace.session import store_buckets, tasks_for
@@ -22,7 +22,7 @@ from cabtrace.sources.csv import write_trips_csv
 from cabtrace.sources.files import full_uri
 from cabtrace.sources.point_uses import add_point_uses, read_point_uses
 from cabtrace.sources.results import require_apart, save_result
-from cabtrace.sources.scratch import materialize, scratch_scope
+from cabtrace.sources.scratch import COMPACT, materialize, scratch_scope
 from cabtrace.sources.tables import (
     buckets_of,
     side_by_side,
@@ -150,6 +150,7 @@ def cluster_store(store: Store, folder: str) -> Store:
     return Store(store.spark, folder)
 
 
+@scratch_scope()
 def repair_store(store: Store, folder: str) -> Store:
     """`cluster_store` without the rows that name a lost trip or point.
 
@@ -158,13 +159,20 @@ def repair_store(store: Store, folder: str) -> Store:
     known_trips = store.trips.select("trip_id")
     tables = {
         name: store.table(name).join(known_trips, "trip_id", "left_semi")
-        for name in ("trip_paths", "origin_calls", "origin_stands")
+        for name in ("origin_calls", "origin_stands")
     }
-    tables["trip_paths"] = store.attach_points(tables["trip_paths"], how="left_semi")
+    key, tasks = ["point_id"], tasks_for(store.spark, store.paths.count() + store.points.count())
+    points = store.points.repartition(tasks, *key)
+    # An inner join with distinct ids, as Spark would move a semi join ahead of the dealing out.
+    known_points = points.select(key).distinct()
+    tables["trip_paths"] = lookup_join(
+        store.paths, known_points, key, ["trip_id"], hot=store.hot_points(), tasks=tasks
+    )
     repaired = Store(store.spark, folder)
     with _replacing(folder, store):
-        _write_clustered(store, {"trips": store.trips, **tables}, folder)
-        used_points = store.points.join(repaired.paths.select("point_id").distinct(), "point_id")
+        _write_clustered(store, {"trips": store.trips, **tables}, folder, "inner")
+        used = points.join(_point_uses(repaired, tasks).select(key).repartition(tasks, *key), key)
+        used_points = materialize(used, "used-points", COMPACT)
         write_table(along_curve(used_points), folder, "gps_points", "overwrite")
     return repaired
 

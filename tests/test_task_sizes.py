@@ -42,3 +42,10 @@ def test_clustering_shares_a_large_bucket_among_tasks(store, tmp_path):
     joined = clustered.paths.join(clustered.trips, "trip_id")
     assert "Exchange" not in plan_of(joined) and joined.count() == 4 * len(TRIPS)
     assert read_point_uses(store.spark, clustered.folder).counts[0] == 301
+
+
+def test_a_repair_shares_a_large_store_among_tasks(store, tmp_path):
+    repaired = maintain.repair_store(store, str(tmp_path))
+    assert largest_file(tmp_path) <= 1.6 * TASK_ROWS
+    assert_rows(repaired.paths, [row for row in PATHS if row[0] != 0 and row[1] != 1])
+    assert_rows(repaired.points, [point for point in POINTS if point[0] < 600])
